@@ -24,8 +24,9 @@ _SAMPLE_LENGTH = 16
 
 
 def stripped(path: str) -> str:
-    """A listing line without the blanks, tabs and line ends around it."""
-    return rf"btrim({path}, ' \t\r\n')"
+    """A listing line without the blanks, tabs and line ends around it; most have none."""
+    is_bare = f"ascii({path}) > 32 AND {is_slide_file(path)}"
+    return rf"if({is_bare}, {path}, btrim({path}, ' \t\r\n'))"
 
 
 def is_slide_file(path: str) -> str:
@@ -35,7 +36,8 @@ def is_slide_file(path: str) -> str:
 
 def slide_name(path: str) -> str:
     """The key of a slide: its file name without the suffix."""
-    return _file_name(f"left({path}, length({path}) - {len(SLIDE_SUFFIX)})")
+    n_bytes = f"octet_length({path}) - {len(SLIDE_SUFFIX)}"
+    return _file_name(f"string(left(binary({path}), {n_bytes}))")
 
 
 def has_barcode(path: str) -> str:
@@ -43,11 +45,15 @@ def has_barcode(path: str) -> str:
     return f"{_file_name(path)} RLIKE {literal(BARCODE_PATTERN)}"
 
 
-def barcode_of(path: str) -> str:
-    """The first barcode in the file name, in upper case."""
-    found = f"regexp_extract({_file_name(path)}, {literal(BARCODE_PATTERN)}, 0)"
-    # Barcodes are ASCII; upper() would first load Unicode case tables, for seconds per JVM.
-    return f"translate({found}, '{ascii_lowercase}', '{ascii_uppercase}')"
+def first_barcode(path: str) -> str:
+    """The first barcode in the file name, as it is written there; empty if there is none."""
+    return f"regexp_extract({_file_name(path)}, {literal(BARCODE_PATTERN)}, 0)"
+
+
+def upper_case(barcode: str) -> str:
+    """Barcodes are ASCII; ``upper`` would first load Unicode tables, for seconds in each JVM."""
+    raised = f"translate({barcode}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if({barcode} RLIKE '[a-z]', {raised}, {barcode})"
 
 
 def barcode_fields(barcode: str, path: str) -> dict[str, str]:

@@ -1,0 +1,81 @@
+"""Readers that take one square at a time out of a slide file, inside a task."""
+
+import math
+from typing import Protocol
+
+import numpy as np
+
+from histomill.functions.numerics import resampling_weights
+from histomill.functions.png import decode_png
+from histomill.functions.storage import open_storage, read_bytes
+
+
+class SlideImage(Protocol):
+    """An open slide. Opening and reading raise OSError if the file is missing or damaged."""
+
+    def __init__(self, location: str, width_px: int, height_px: int): ...
+
+    def square(self, x: int, y: int, side: int, tile_px: int) -> np.ndarray:
+        """The square at (x, y), in scan pixels, as ``(tile_px, tile_px, 3)`` RGB bytes."""
+
+    def close(self) -> None:
+        """Let go of the file."""
+
+
+class ScannerFile:
+    """A pyramid file of any scanner that OpenSlide knows, on storage that executors mount."""
+
+    def __init__(self, location: str, width_px: int, height_px: int):
+        import openslide
+
+        self._damaged = openslide.OpenSlideError
+        try:
+            self._slide = openslide.OpenSlide(open_storage(location)[1])
+        except self._damaged as error:
+            raise OSError(f"Cannot open {location}") from error
+
+    def square(self, x: int, y: int, side: int, tile_px: int) -> np.ndarray:
+        level = self._slide.get_best_level_for_downsample(side / tile_px)
+        length = side / self._slide.level_downsamples[level]
+        try:
+            rgba = np.asarray(self._slide.read_region((x, y), level, (math.ceil(length),) * 2))
+        except self._damaged as error:
+            raise OSError(f"Cannot read the region at {x}, {y}") from error
+        # What the scanner skipped is transparent, and stands for bare glass.
+        region = np.where(rgba[..., 3:] == 0, 255, rgba[..., :3])
+        weights = resampling_weights(len(region), tile_px, 0, length)
+        return _resampled(region, weights, weights)
+
+    def close(self) -> None:
+        self._slide.close()
+
+
+class FlatPicture:
+    """A whole slide exported as one PNG image, at any resolution that fits in memory."""
+
+    def __init__(self, location: str, width_px: int, height_px: int):
+        self._image = decode_png(read_bytes(location))
+        if self._image is None:
+            raise OSError(f"{location} is not a whole PNG image")
+        self._scales = self._image.shape[0] / height_px, self._image.shape[1] / width_px
+
+    def square(self, x: int, y: int, side: int, tile_px: int) -> np.ndarray:
+        spans, weights = [], []
+        for start, scale, size in zip((y, x), self._scales, self._image.shape):
+            first, end = math.floor(start * scale), min(math.ceil((start + side) * scale), size)
+            offset = start * scale - first
+            spans.append(slice(first, end))
+            weights.append(resampling_weights(end - first, tile_px, offset, side * scale))
+        return _resampled(self._image[tuple(spans)], *weights)
+
+    def close(self) -> None:
+        self._image = None
+
+
+READERS: dict[str, type[SlideImage]] = {"scanner": ScannerFile, "png": FlatPicture}
+
+
+def _resampled(region: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+    rows = (across.astype(np.float32) @ region.astype(np.float32)).reshape(len(region), -1)
+    tile = down.astype(np.float32) @ (rows + 0.5)
+    return tile.astype(np.uint8).reshape(len(down), len(across), 3)

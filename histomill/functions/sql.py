@@ -19,6 +19,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def computed_once(**expressions: str) -> str:
+    """SQL for columns that are costly to compute and then filtered or joined on.
+
+    Catalyst pushes a filter through a projection by pasting the column's expression into it,
+    once per condition. A generator of exactly one row is a step that filters do not cross.
+    """
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return f"inline(array(struct({fields})))"
+
+
 def literal(value: Scalar) -> str:
     """A Python value as a SQL literal. Any text is safe to pass."""
     if value is None:

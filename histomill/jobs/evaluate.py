@@ -12,7 +12,7 @@ from histomill.functions.sql import literal, literals, named
 from histomill.operators import ranking
 from histomill.operators.ordering import Ordered
 from histomill.operators.predictions import chosen_rows
-from histomill.operators.thresholds import BEST_POINT, with_error_rates
+from histomill.operators.thresholds import best_point, with_error_rates
 from histomill.sources.runs import RunFolders
 from histomill.workspace import materialise
 
@@ -55,7 +55,7 @@ def evaluate_runs(
     folders: RunFolders, runs: Sequence[str], model_tag: str = MODEL_TAG
 ) -> Evaluation:
     """From the stored pooled predictions, write all curves and one JSON summary per run."""
-    sweep = ranking.sweep_curves(folders.pooled(runs))
+    sweep = ranking.sweep_curves(folders.pooled(runs)).settled()
     folders.write_curves(ranking.roc_points(sweep), runs, "roc_curves")
     folders.write_curves(ranking.precision_recall_points(sweep), runs, "pr_curves")
     summaries = materialise(_summaries(sweep, model_tag))
@@ -73,7 +73,7 @@ def evaluate_runs(
 
 
 def _summaries(sweep: Ordered, model_tag: str) -> DataFrame:
-    curves = with_error_rates(ranking.ranking_metrics(sweep, best=BEST_POINT), "best")
+    curves = with_error_rates(ranking.ranking_metrics(sweep, best=best_point()), "best")
     is_pooled = f"curve = '{ranking.POOLED_CURVE}'"
     of_pooled_curve = {
         "n_patients": "n_rows",

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from histomill.defaults import EXTRACTOR, FOLDS
+from histomill.defaults import FOLDS
 from histomill.jobs.annotate import annotate
 from histomill.jobs.evaluate import evaluate_runs
 from histomill.jobs.extract import ExtractionOptions, extract_features
 from histomill.jobs.train import train_folds
+from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.joins import Lookup
@@ -22,7 +23,7 @@ _METRICS = ("oof_auc", "oof_auprc", "oof_f1", "oof_sensitivity", "oof_specificit
 def run_study(
     tables: StudyTables,
     output_folder: str,
-    extractor_name: str = EXTRACTOR,
+    extractor: Extractor,
     extraction: ExtractionOptions = ExtractionOptions(),
     training: TrainingSettings = TrainingSettings(),
     folds: int = FOLDS,
@@ -32,7 +33,6 @@ def run_study(
     Slides that the working store shows as done bring their vectors from ``tile_features``; all
     others are extracted into ``store`` below the output folder, which a restart reuses.
     """
-    extractor = tables.extractors[extractor_name]
     annotated = annotate(tables["slide_listing"], tables.reports(), output_folder)
 
     store = BagStore(tables.spark, f"{output_folder}/store")

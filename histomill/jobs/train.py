@@ -61,7 +61,8 @@ def train_folds(
         runs.append(run)
         for fold in range(1, folds + 1):
             run_of_trial.append(run)
-            trials.append(Trial(settings.fresh_model(f"{run}_fold{fold}", extractor), settings, fold))
+            model = settings.fresh_model(f"{run}_fold{fold}", extractor)
+            trials.append(Trial(model, settings, held_out=fold))
 
     with cached_bag_parts(cohort, vectors, extractor, common, patient_folds) as parts:
         trials = train(parts, trials)
@@ -167,9 +168,9 @@ def train_final_model(
     run = _start_run(folders, run_name, settings, extractor)
     with cached_bag_parts(materialise(cohort), vectors, extractor, settings) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
-    path = folders.write_model(run, trial.model)
-    log.info("Trained on %d patients and saved the model as %s", parts.count(), path)
-    return folders.read_model(path, trial.model.network, extractor)
+    folders.write_model(run, trial.model)
+    log.info("Trained on %d patients and saved the model in %s", parts.count(), run)
+    return folders.read_model(run, trial.model.network, extractor)
 
 
 def fine_tune(
@@ -192,7 +193,8 @@ def fine_tune(
             [(final_loss, _)] = losses_and_gradients(parts, [trial])
             rates = [None, *map(settings.rate, range(len(trial.losses)))]
             curve = zip(range(len(rates)), rates, [*trial.losses, final_loss])
-    log.info("Saved the tuned model as %s", folders.write_model(run, trial.model))
+    folders.write_model(run, trial.model)
+    log.info("Saved the tuned model in %s", run)
     return small_table(folders.spark, curve, "epoch int, rate double, weighted_loss double")
 
 

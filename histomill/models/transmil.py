@@ -39,14 +39,16 @@ class TransMil:
         embedded = np.maximum(bags.vectors @ weights["embed_w"].T + weights["embed_b"], 0)
         normed, through_first_norm = _layer_norm(embedded)
         context, through_attention = self._self_attention(normed @ weights["qkv_w"].T, bags)
+        # Scaling by the width lets one learning rate suit narrow and wide models.
         scale = embedded.shape[1] ** -0.5
-        tokens, through_last_norm = _layer_norm(embedded + context @ (scale**2 * weights["mix_w"].T))
+        mix = scale**2 * weights["mix_w"]
+        tokens, through_last_norm = _layer_norm(embedded + context @ mix.T)
         tokens = scale * tokens
 
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
             d_tokens = d_logits @ weights["token_w"] + d_values @ weights["head_w"]
             d_sum = through_last_norm(scale * d_tokens)
-            d_qkv = through_attention(d_sum @ (scale**2 * weights["mix_w"]))
+            d_qkv = through_attention(d_sum @ mix)
             d_embedded = (embedded > 0) * (d_sum + through_first_norm(d_qkv @ weights["qkv_w"]))
             gradient = {
                 "embed_w": d_embedded.T @ bags.vectors,

@@ -25,7 +25,7 @@ from histomill.models.bags import BagModel
 from histomill.operators.joins import Lookup, join_splittable
 from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import GATHERED_VECTOR, block_bags, good_vectors, vector_blocks
+from histomill.operators.vectors import block_bags, good_vectors, vector_blocks
 
 TILES_TO_REVIEW = 8
 
@@ -95,19 +95,10 @@ def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> Da
 
     slides = Lookup.of(cohort.select("slide", "patient"), "slide")
     good = slides.prefilter(good_vectors(vectors, [model.extractor]))
-    schema = "slide string, n_tiles int, top double, logit double, means array<double>"
+    schema = "slide string, n_tiles int, top double, logit double, value array<double>"
     blocks = slides.attach(map_batches(vector_blocks(good, ["slide"]), pool_blocks, schema))
-    terms = blocks.selectExpr("*", "posexplode(means) AS (position, value)")
-    return (
-        pool_terms(terms, ["patient", "position"], top="top")
-        .groupBy("patient")
-        .agg(
-            *named(
-                n_tiles="max(n_tiles)",
-                max_attention=f"max({attention_of('top')})",
-                pooled=GATHERED_VECTOR,
-            )
-        )
+    return pool_terms(blocks, ["patient"], top="top").select(
+        "patient", "n_tiles", *named(max_attention=attention_of("top"), pooled="value")
     )
 
 

@@ -27,7 +27,9 @@ def bag_sizes(cohort: DataFrame, vectors: DataFrame, extractor: Extractor) -> Da
     )
 
 
-def slides_with_all(cohort: DataFrame, vectors: DataFrame, extractors: list[Extractor]) -> DataFrame:
+def slides_with_all(
+    cohort: DataFrame, vectors: DataFrame, extractors: list[Extractor]
+) -> DataFrame:
     """The cohort slides that have a good vector from every one of the extractors."""
     covered = (
         good_vectors(vectors, extractors)

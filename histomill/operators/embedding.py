@@ -10,7 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from histomill.functions.arrow import Batches, Columns, from_matrix, joined_bytes, map_batches
+from histomill.functions.arrow import (
+    Batches,
+    Columns,
+    from_matrix,
+    joined_bytes,
+    map_batches,
+    split_by,
+)
 from histomill.models.extractors import Extractor, Forward
 from histomill.operators.tiles import TILE_COLUMNS, TILE_KEY
 

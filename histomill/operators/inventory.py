@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from histomill.defaults import SOURCE_PRIORITY
 from histomill.functions import barcodes
-from histomill.functions.sql import decode, named, total
+from histomill.functions.sql import computed_once, decode, named, total
 from histomill.operators.joins import join_splittable
 
 INVENTORY_COLUMNS = (
@@ -40,13 +40,17 @@ REJECTION_REASON = f"""
 
 def slide_lines(listing: DataFrame, *extra_columns: str) -> DataFrame:
     """The lines that name a study slide, repeats included, with ``slide`` and ``barcode``."""
+    found = computed_once(found=barcodes.first_barcode("gcs_path"))
+    names = computed_once(
+        slide=barcodes.slide_name("gcs_path"), barcode=barcodes.upper_case("found")
+    )
+    kept = ["source_bucket", *extra_columns]
     return (
-        listing.selectExpr(f"{_PATH} AS gcs_path", "source_bucket", *extra_columns)
-        .where(f"{barcodes.is_slide_file('gcs_path')} AND {barcodes.has_barcode('gcs_path')}")
-        .select(
-            "*",
-            *named(slide=barcodes.slide_name("gcs_path"), barcode=barcodes.barcode_of("gcs_path")),
-        )
+        listing.selectExpr(f"{_PATH} AS gcs_path", *kept)
+        .where(barcodes.is_slide_file("gcs_path"))
+        .selectExpr("*", found)
+        .where("found != ''")
+        .selectExpr("gcs_path", *kept, names)
     )
 
 
@@ -106,9 +110,10 @@ def intake_report(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY)
         .groupBy("source_bucket", "reason", "path")
         .agg(*named(n_rows="count(*)"))
     )
-    patient = barcodes.barcode_fields(barcodes.barcode_of("path"), "path")["patient"]
+    patient = barcodes.barcode_fields(barcodes.upper_case("found"), "path")["patient"]
     per_folder = (
-        lines.groupBy("source_bucket", "reason", *named(patient=patient))
+        lines.selectExpr("*", computed_once(found=barcodes.first_barcode("path")))
+        .groupBy("source_bucket", "reason", *named(patient=patient))
         .agg(*named(n_rows="sum(n_rows)", n_files="count(path)"))
         .groupBy("source_bucket")
         .agg(

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from histomill.functions.sql import double_array, named, seeded_draw
-from histomill.workspace import materialise_and_measure
+from histomill.operators.joins import Lookup
+from histomill.workspace import materialise, materialise_and_measure
 
 ROWS_PER_SLICE = 250_000
 MAX_SLICES = 20_000
@@ -49,52 +50,52 @@ class Ordered:
         """Keep some rows, in the same order."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_running(self, **amounts: str) -> "Ordered":
-        """Add per amount ``NAME``, its sum up to this row, and ``NAME_total``, its group's sum."""
-        up_to_here = f"({self._window} ROWS UNBOUNDED PRECEDING)"
-        whole_group = f"(PARTITION BY {', '.join(self.group)})"
-        running = {name: f"sum({amount}) OVER {up_to_here}" for name, amount in amounts.items()}
-        if not self.is_sliced:
-            totals = {f"{n}_total": f"sum({a}) OVER {whole_group}" for n, a in amounts.items()}
-            return replace(self, rows=self.rows.select("*", *named(**running, **totals)))
-
-        per_slice = self._per_slice(**{name: f"sum({amount})" for name, amount in amounts.items()})
-        before = {f"_before_{n}": f"sum({n}) OVER ({self._slice_window}) - {n}" for n in amounts}
-        totals = {f"{name}_total": f"sum({name}) OVER {whole_group}" for name in amounts}
-        offsets = per_slice.select(*self._slice_keys, *named(**before, **totals))
-        rows = self.rows.join(offsets, self._slice_keys).select(
-            "*", *named(**{name: f"_before_{name} + {running[name]}" for name in amounts})
-        )
-        return replace(self, rows=rows.drop(*before))
+    def settled(self) -> "Ordered":
+        """The same rows, computed once if there are too many to compute again for each use."""
+        return replace(self, rows=materialise(self.rows)) if self.is_sliced else self
 
-    def with_next(self, name: str, value: str) -> "Ordered":
-        """Add the expression `value` of the group's next row; null in its last row."""
-        ahead = f"lead({value}) OVER ({self._window})"
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.selectExpr("*", f"{ahead} AS {name}"))
+    def with_running(self, look_ahead: Sequence[str] = (), **amounts: str) -> "Ordered":
+        """Add per amount ``NAME``, its sum up to this row, and ``NAME_total``, its group's sum.
 
-        openers = self._per_slice(opener=f"min_by({value}, struct({', '.join(self.order)}))")
-        following = openers.selectExpr(
-            *self._slice_keys, f"lead(opener) OVER ({self._slice_window}) AS _following"
-        )
-        rows = self.rows.join(following, self._slice_keys)
-        rows = rows.selectExpr("*", f"coalesce({ahead}, _following) AS {name}")
-        return replace(self, rows=rows.drop("_following"))
+        Each column in `look_ahead` gets ``next_COLUMN``, which is null in a group's last row.
+        """
+        within = f"PARTITION BY {', '.join(self._slice_keys)} ORDER BY {', '.join(self.order)}"
+        up_to_here = f"({within} ROWS UNBOUNDED PRECEDING)"
+        sums = {name: f"sum({amount}) OVER {up_to_here}" for name, amount in amounts.items()}
+        ahead = {f"next_{column}": f"lead({column}) OVER ({within})" for column in look_ahead}
+        if self.is_sliced:
+            borders = Lookup.of(self._borders(look_ahead, amounts), *self._slice_keys)
+            rows = borders.attach(self.rows)
+            sums = {name: f"_{name} + {value}" for name, value in sums.items()}
+            ahead = {name: f"coalesce({value}, _{name})" for name, value in ahead.items()}
+            totals = {f"{name}_total": f"{name}_total" for name in amounts}
+        else:
+            rows, totals = self.rows, self._totals(amounts)
+        added = named(**sums, **ahead, **totals)
+        return replace(self, rows=rows.select(*self.rows.columns, *added))
 
     @property
     def _slice_keys(self) -> list[str]:
         return [*self.group, "_slice"] if self.is_sliced else list(self.group)
 
-    @property
-    def _window(self) -> str:
-        return f"PARTITION BY {', '.join(self._slice_keys)} ORDER BY {', '.join(self.order)}"
-
-    @property
-    def _slice_window(self) -> str:
-        return f"PARTITION BY {', '.join(self.group)} ORDER BY _slice"
-
-    def _per_slice(self, **aggregates: str) -> DataFrame:
-        return self.rows.groupBy(*self._slice_keys).agg(*named(**aggregates))
+    def _totals(self, amounts: dict[str, str]) -> dict[str, str]:
+        whole_group = f"(PARTITION BY {', '.join(self.group)})"
+        return {f"{name}_total": f"sum({sql}) OVER {whole_group}" for name, sql in amounts.items()}
+
+    def _borders(self, look_ahead: Sequence[str], amounts: dict[str, str]) -> DataFrame:
+        """Per slice: the sums of the slices before it, the totals, and how the next one opens."""
+        position = self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
+        slices = self.rows.groupBy(*self._slice_keys).agg(
+            *named(**{name: f"sum({amount})" for name, amount in amounts.items()}),
+            *named(**{f"first_{column}": f"min_by({column}, {position})" for column in look_ahead}),
+        )
+        along = f"(PARTITION BY {', '.join(self.group)} ORDER BY _slice)"
+        return slices.select(
+            *self._slice_keys,
+            *named(**{f"_{name}": f"sum({name}) OVER {along} - {name}" for name in amounts}),
+            *named(**{f"_next_{c}": f"lead(first_{c}) OVER {along}" for c in look_ahead}),
+            *named(**self._totals({name: name for name in amounts})),
+        )
 
 
 def shuffled(

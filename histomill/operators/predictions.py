@@ -41,9 +41,8 @@ def fold_files(predictions: DataFrame, model_tag: str = MODEL_TAG) -> DataFrame:
     return (
         candidates.groupBy("run", "fold")
         .agg(*named(best="min(struct(untagged, file_path, n_rows))", n_candidates="count(*)"))
-        .selectExpr(
-            "run", "fold", "best.file_path", "!best.untagged AS tagged", "best.n_rows", "n_candidates"
-        )
+        .select("*", "best.*")
+        .selectExpr("run", "fold", "file_path", "NOT untagged AS tagged", "n_rows", "n_candidates")
     )
 
 

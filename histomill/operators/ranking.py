@@ -34,7 +34,8 @@ RANKING_METRICS = {
 def sweep_scores(rows: DataFrame, keys: Sequence[str]) -> Ordered:
     """The sweep of each group of usable predictions, from the highest ``threshold`` down."""
     counts = rows.groupBy(*keys, *named(threshold="y_pred1")).agg(*named(**CLASS_COUNTS))
-    return Ordered.by(counts, keys, "-threshold").with_running(tp="pos", fp="neg")
+    ordered = Ordered.by(counts, keys, "-threshold")
+    return ordered.with_running(look_ahead=["pos", "neg"], tp="pos", fp="neg", place="1")
 
 
 def sweep_curves(oof: DataFrame) -> Ordered:
@@ -76,22 +77,21 @@ def roc_points(sweep: Ordered) -> DataFrame:
 
     A point in the middle of two equal steps adds nothing to the curve and is left out.
     """
-    step = "struct(pos, neg)"
     corners = (
-        sweep.with_next("next_step", step)
-        .where("tp_total > 0 AND fp_total > 0")
-        .where(f"tp + fp = pos + neg OR NOT ({step} <=> next_step)")
+        sweep.where("tp_total > 0 AND fp_total > 0")
+        .where("place = 1 OR NOT (pos <=> next_pos AND neg <=> next_neg)")
+        .settled()
         .with_running(point_no="1")
     )
-    return _with_start(corners.rows, sweep.group, fpr=("0D", "fp / fp_total"), tpr=("0D", "tp / tp_total"))
+    axes = {"fpr": ("0D", "fp / fp_total"), "tpr": ("0D", "tp / tp_total")}
+    return _with_start(corners.rows, sweep.group, **axes)
 
 
 def precision_recall_points(sweep: Ordered) -> DataFrame:
     """The precision-recall curves of the groups with positives, with their chance baseline."""
-    points = sweep.with_running(point_no="1").rows.where("tp_total > 0")
     baseline = "tp_total / (tp_total + fp_total)"
     return _with_start(
-        points,
+        sweep.rows.where("tp_total > 0").withColumnRenamed("place", "point_no"),
         sweep.group,
         recall=("0D", "tp / tp_total"),
         ppv=("1D", "tp / (tp + fp)"),
@@ -124,4 +124,5 @@ def _with_start(points: DataFrame, keys: Sequence[str], **axes: tuple[str, str])
     own = ", ".join(f"{elsewhere} AS {name}" for name, (_, elsewhere) in axes.items())
     start = f"struct(0 AS point_no, double(NULL) AS threshold, {start})"
     own = f"struct(point_no, threshold, {own})"
-    return points.selectExpr(*keys, f"inline(if(point_no = 1, array({start}, {own}), array({own})))")
+    rows = f"if(point_no = 1, array({start}, {own}), array({own}))"
+    return points.selectExpr(*keys, f"inline({rows})")

@@ -1,12 +1,16 @@
 """Softmax-weighted means over groups of any size, as plain partial aggregates.
 
-Input rows are *terms*: a ``logit``, a ``value``, and the ``n_tiles`` that they stand for. The
-pooled row of a group is again a term, so results can be pooled further or updated later.
+Input rows are *terms*: a ``logit``, a ``value`` that is a number or an array, and the ``n_tiles``
+that they stand for. A pooled group is again a term, so it can be pooled further or updated later.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from histomill.functions.sql import named
 
@@ -18,37 +22,42 @@ POOLED_LOGIT = "shift + ln(mass)"
 
 
 def pool_terms(terms: DataFrame, keys: Sequence[str], **maxima: str) -> DataFrame:
-    """Per key: ``n_tiles``, the weighted mean ``value``, the ``peak`` logit, and further maxima.
+    """Per key: ``n_tiles``, the weighted mean ``value``, and the maxima of further expressions.
 
     The softmax weight of a term is ``exp(logit - shift) / mass`` with the key's ``shift`` and
     ``mass``. Subtracting the largest logit would take a pass of its own. Instead, logits are
     summed in bands narrow enough not to overflow, and then the few bands of a key are rescaled.
     """
-    largest = {"peak": "logit", **maxima}
+    is_vector = isinstance(terms.schema["value"].dataType, ArrayType)
+    mean = weighted_mean_vector if is_vector else _weighted_mean
     bands = (
         terms.selectExpr("*", f"rint(logit / {_BAND_WIDTH}) * {_BAND_WIDTH} AS band")
         .selectExpr("*", "exp(logit - band) AS weight")
         .groupBy(*keys, "band")
         .agg(
-            *named(n_tiles="sum(n_tiles)", mass="sum(weight)", weighted="sum(weight * value)"),
-            *named(**{name: f"max({value})" for name, value in largest.items()}),
+            mean("value", "weight").alias("value"),
+            *named(n_tiles="sum(n_tiles)", mass="sum(weight)"),
+            *named(**{name: f"max({value})" for name, value in maxima.items()}),
         )
     )
     return (
         bands.selectExpr("*", f"max(band) OVER (PARTITION BY {', '.join(keys)}) AS shift")
-        .selectExpr("*", "exp(band - shift) AS scale")
+        .selectExpr("*", "exp(band - shift) * mass AS weight")
         .groupBy(*keys, "shift")
         .agg(
-            *named(
-                n_tiles="sum(n_tiles)",
-                mass="sum(scale * mass)",
-                value="sum(scale * weighted) / sum(scale * mass)",
-            ),
-            *named(**{name: f"max({name})" for name in largest}),
+            mean("value", "weight").alias("value"),
+            *named(n_tiles="sum(n_tiles)", mass="sum(weight)"),
+            *named(**{name: f"max({name})" for name in maxima}),
         )
     )
 
 
+def weighted_mean_vector(vector: str, weight: str) -> Column:
+    """An aggregate for the element-wise weighted mean of an array column."""
+    mean = Summarizer.mean(array_to_vector(F.expr(vector)), F.expr(f"double({weight})"))
+    return vector_to_array(mean)
+
+
 def attention_of(logit: str) -> str:
     """SQL for the softmax weight of a logit, on a row that also has its group's pooled columns."""
     return f"exp({logit} - shift) / mass"
@@ -63,3 +72,7 @@ def cross_entropy(log_odds: str, label: str) -> str:
     """SQL for minus the log of the chance given to the true class; finite for any log-odds."""
     against = f"if({label} = 1, -{log_odds}, {log_odds})"
     return f"greatest({against}, 0) + log1p(exp(-abs({log_odds})))"
+
+
+def _weighted_mean(value: str, weight: str) -> Column:
+    return F.expr(f"sum({weight} * {value}) / sum({weight})")

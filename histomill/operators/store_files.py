@@ -82,11 +82,12 @@ def extraction_plan(
         "is_done IS TRUE AS is_done",
         "has_record IS TRUE AS has_record",
     )
+    step = "if(is_done, if(has_record, 'clean', 'skip'), if(has_record, 'embed', 'tile'))"
     return shuffled(slides, ["is_done"], "slide", SEED).rows.selectExpr(
         "slide",
         "patient",
         "driver",
-        "if(is_done, if(has_record, 'clean', 'skip'), if(has_record, 'embed', 'tile')) AS next_step",
+        f"{step} AS next_step",
         f"if(is_done, NULL, (place - 1) DIV {slides_per_batch} + 1) AS batch_no",
     )
 

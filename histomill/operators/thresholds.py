@@ -18,26 +18,33 @@ ERROR_RATES = {
 # Half of F1 to 25 digits, which tells any two different fractions of up to 10^12 rows apart.
 _EXACT_F1 = "CAST(tp AS decimal(25, 12)) / CAST(tp + fp + tp_total AS decimal(13, 0))"
 
-# An aggregate over a sweep: the highest F1, and among equals the lowest threshold.
-BEST_POINT = f"""
-    max(struct(
-        {_EXACT_F1}, -threshold, threshold, tp, fp, tp_total - tp AS fn, fp_total - fp AS tn
-    ))
-"""
 POINT_COLUMNS = ("threshold", "tp", "fp", "fn", "tn")
 
 
+def best_point(reported_tp: str = "tp", reported_fp: str = "fp") -> str:
+    """SQL that aggregates a sweep to its highest F1, and among equals the lowest threshold.
+
+    Admitting only negatives never helps, so just the scores of positives need to be compared,
+    and the lowest score for a group without any. The result carries the confusion counts that
+    follow from the two named running totals.
+    """
+    tp, fp = reported_tp, reported_fp
+    counts = f"{tp} AS tp, {fp} AS fp, {tp}_total - {tp} AS fn, {fp}_total - {fp} AS tn"
+    is_candidate = "pos > 0 OR (neg > 0 AND fp = fp_total)"
+    return f"max(if({is_candidate}, struct({_EXACT_F1}, -threshold, threshold, {counts}), NULL))"
+
+
 def best_f1_points(sweep: Ordered) -> DataFrame:
     """Per group, the threshold with the best F1.
 
     It is chosen on the rows that it is scored on, so its rates are optimistic.
     """
-    best = sweep.rows.groupBy(*sweep.group).agg(*named(best=BEST_POINT))
+    best = sweep.rows.groupBy(*sweep.group).agg(*named(best=best_point()))
     return with_error_rates(best, "best")
 
 
 def with_error_rates(rows: DataFrame, point: str) -> DataFrame:
-    """Replace a `BEST_POINT` column by its threshold, confusion counts and error rates."""
+    """Replace a `best_point` column by its threshold, confusion counts and error rates."""
     unpacked = rows.selectExpr("*", *(f"{point}.{name}" for name in POINT_COLUMNS))
     return unpacked.drop(point).select("*", *named(**ERROR_RATES))
 
@@ -48,7 +55,7 @@ def patient_decisions(oof: DataFrame) -> DataFrame:
     return (
         Lookup.of(thresholds, "run")
         .attach(oof)
-        .selectExpr("run", "fold", "patient", "y_true", "y_pred1", "int(y_pred1 >= threshold) y_binary")
+        .selectExpr("* EXCEPT (y_pred0, threshold)", "int(y_pred1 >= threshold) AS y_binary")
         .select(
             "*",
             *named(
@@ -83,13 +90,7 @@ def held_out_threshold_metrics(oof: DataFrame) -> DataFrame:
     sweep = Ordered.by(counts, ["run", "held_out"], "-threshold").with_running(
         tp="pos", fp="neg", own_tp="own_pos", own_fp="own_neg"
     )
-    best_point = f"""
-        max(struct(
-            {_EXACT_F1}, -threshold, threshold, own_tp AS tp, own_fp AS fp,
-            own_tp_total - own_tp AS fn, own_fp_total - own_fp AS tn
-        ))
-    """
-    best = sweep.rows.where("pos + neg > 0").groupBy("run", "held_out").agg(*named(best=best_point))
+    best = sweep.rows.groupBy("run", "held_out").agg(*named(best=best_point("own_tp", "own_fp")))
     return with_error_rates(best, "best").selectExpr(
         "run", "held_out AS fold", "threshold", "tp + fp + fn + tn AS n_rows", *ERROR_RATES
     )

@@ -118,7 +118,11 @@ def _class_shares(parts: BagParts, held_out: int | None) -> np.ndarray:
 
 
 def _step_rows(
-    parts: BagParts, scorers: Sequence[Scorer], schedule: TrainingSettings, epoch: int, batch_no: int
+    parts: BagParts,
+    scorers: Sequence[Scorer],
+    schedule: TrainingSettings,
+    epoch: int,
+    batch_no: int,
 ) -> DataFrame:
     """The parts of one step: one per bag if bags are capped, else all with their bag's terms."""
     rows = parts.rows

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from histomill.functions.arrow import (
     Batches,
@@ -21,6 +21,7 @@ from histomill.functions.arrow import (
 from histomill.functions.sql import decode, literals, named
 from histomill.models.bags import Bags
 from histomill.models.extractors import Extractor
+from histomill.operators.softmax import weighted_mean_vector
 
 BAG_KEY = ("extractor", "slide")
 VECTOR_COLUMNS = (*BAG_KEY, "grid_x", "grid_y", "features")
@@ -31,8 +32,6 @@ NORM = "sqrt(aggregate(features, 0D, (squares, value) -> squares + double(value)
 _BLOCK_BITS = 4
 NEIGHBOURHOOD = f"shiftright(grid_x, {_BLOCK_BITS}), shiftright(grid_y, {_BLOCK_BITS})"
 
-GATHERED_VECTOR = "sort_array(collect_list(struct(position, value))).value"
-
 # NaN sorts above infinity, and array_contains gives null rather than false if an element is null.
 _IS_FINITE = "array_max(features) < float('inf') AND NOT array_contains(features, float('-inf'))"
 
@@ -101,20 +100,17 @@ def count_tiles(vectors: DataFrame, keys: Sequence[str], **conditions: str) -> D
 def mean_pool(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
     """Per extractor and slide, the number of good vectors and their mean."""
 
-    def add_up(batches: Batches) -> Iterator[Columns]:
+    def block_means(batches: Batches) -> Iterator[Columns]:
         for _, batch in split_by(batches, "extractor"):
             bags = block_bags(batch)
-            sums = np.add.reduceat(bags.vectors, bags.starts)
-            yield batch["extractor"], batch["slide"], bags.sizes, from_matrix(sums)
-
-    schema = "extractor string, slide string, n_tiles int, sums array<double>"
-    return (
-        map_batches(vector_blocks(good_vectors(vectors, extractors)), add_up, schema)
-        .selectExpr(*BAG_KEY, "n_tiles", "posexplode(sums) AS (position, value)")
-        .groupBy(*BAG_KEY, "position")
-        .agg(*named(n_tiles="sum(n_tiles)", value="sum(value) / sum(n_tiles)"))
-        .groupBy(*BAG_KEY)
-        .agg(*named(n_tiles="max(n_tiles)", mean_features=GATHERED_VECTOR))
+            means = np.add.reduceat(bags.vectors, bags.starts) / bags.sizes[:, None]
+            yield batch["extractor"], batch["slide"], bags.sizes, from_matrix(means)
+
+    schema = "extractor string, slide string, n_tiles int, means array<double>"
+    blocks = map_batches(vector_blocks(good_vectors(vectors, extractors)), block_means, schema)
+    return blocks.groupBy(*BAG_KEY).agg(
+        *named(n_tiles="sum(n_tiles)"),
+        weighted_mean_vector("means", "n_tiles").alias("mean_features"),
     )
 
 
@@ -145,5 +141,5 @@ def audit_bags(
     )
 
 
-def _square(bits: int) -> list:
+def _square(bits: int) -> list[Column]:
     return named(square_x=f"shiftright(grid_x, {bits})", square_y=f"shiftright(grid_y, {bits})")

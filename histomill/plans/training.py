@@ -89,8 +89,8 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slides_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from listing, sheets and raw tiles to one row of results."""
-    tables = StudyTables(spark, data_dir)
-    return run_study(tables, scratch_folder(spark, "study"), training=FULL_BATCH)
+    tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "study")
+    return run_study(tables, folder, tables.extractors[EXTRACTOR], training=FULL_BATCH)
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:

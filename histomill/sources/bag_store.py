@@ -74,7 +74,8 @@ class BagStore:
         write_id = f"w{uuid.uuid4().hex}"
         defect = "defect" if "defect" in vectors.columns else "NULL"
         rows = vectors.selectExpr(*VECTOR_COLUMNS, f"coalesce({defect}, '{_SOUND}') AS defect")
-        rows.write.partitionBy("defect", "extractor").parquet(self._vectors / f"write_id={write_id}")
+        path = self._vectors / f"write_id={write_id}"
+        rows.write.partitionBy("defect", "extractor").parquet(path)
         return write_id
 
     def confirm(self, write_id: str) -> int:
@@ -109,7 +110,4 @@ class BagStore:
         return self._vectors.children_holding(COMPLETE_MARKER)
 
     def _read(self, writes: list[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(_VECTORS_SCHEMA)
-        if writes:
-            reader = reader.option("basePath", self._vectors.path)
-        return reader.parquet(*(self._vectors / name for name in writes))
+        return self._vectors.read_parquet(writes, _VECTORS_SCHEMA, basePath=self._vectors.path)

@@ -71,7 +71,7 @@ class StudyConfig:
         names = folder.glob("*.json") + folder.glob("datasets/*.json")
         if not names:
             raise FileNotFoundError(f"{path} holds no study documents")
-        files = spark.read.text([folder / name for name in names], wholetext=True)
+        files = spark.read.text(folder.for_reading(names), wholetext=True)
         return cls(files.select(*named(file_path=folder.relative_file_path(), body="value")))
 
     def __contains__(self, file_path: str) -> bool:

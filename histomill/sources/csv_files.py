@@ -15,6 +15,7 @@ _UNUSED_SHEET_COLUMNS = {"curator_note"}
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -4,7 +4,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,17 @@ _MAX_NAME_BYTES = 200
 
 def safe_name(name: str) -> str:
     """A name from the data as one visible path segment. Ordinary names stay as they are."""
-    if re.fullmatch(r"[^\W_][\w.+ -]*", name) and len(name.encode()) <= _MAX_NAME_BYTES:
+    if re.fullmatch(r"(?![._])[^/\\:\x00-\x1f]+", name) and len(name.encode()) <= _MAX_NAME_BYTES:
         return name
     readable = re.sub(r"[^A-Za-z0-9_-]", "_", name)[:100]
     return f"x{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
+def decoded_uri(uri: str) -> str:
+    """SQL that undoes the percent-encoding of a file URI, in which a plus sign is no blank."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 class Folder:
     """A folder on shared storage. Methods take paths relative to it."""
 
@@ -37,9 +42,15 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def literal_glob(self, name: str) -> str:
-        """The path of `name` for Spark's readers, which would take brackets for a pattern."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self / name)
+    def for_reading(self, names: Iterable[str]) -> list[str]:
+        """Paths for Spark's readers, which would take brackets and the like for a pattern."""
+        return [_escape_pattern(self / name) for name in names]
+
+    def read_parquet(self, names: Iterable[str], schema: str, **options: str | bool) -> DataFrame:
+        """Several datasets as one. No names give no rows."""
+        reader = self.spark.read.schema(schema)
+        paths = self.for_reading(names)
+        return reader.options(**options).parquet(*paths) if paths else reader.parquet().limit(0)
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
@@ -47,7 +58,8 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, sorted. Meant for runs and commits, not data files."""
-        matches = self._storage.globStatus(self._at(pattern)) or []
+        whole_pattern = self._hadoop_path(f"{_escape_pattern(self.path)}/{pattern}")
+        matches = self._storage.globStatus(whole_pattern) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
@@ -57,20 +69,19 @@ class Folder:
 
     def relative_file_path(self) -> str:
         """SQL for the path, below this folder, of the file that a row was read from."""
-        decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-        return f"substr({decoded}, {len(self.path) + 2})"
+        return f"substr({decoded_uri('_metadata.file_path')}, {len(self.path) + 2})"
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create or replace a small file, and the folders above it."""
         stream = self._storage.create(self._at(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def write_json(self, name: str, document: Any) -> None:
         """Create or replace a JSON document that people will read."""
-        self.write_text(name, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+        self.write_bytes(name, f"{json.dumps(document, indent=2, ensure_ascii=False)}\n".encode())
 
     def write_apart(
         self, rows: DataFrame, by: Sequence[str], targets: Mapping[tuple[Scalar, ...], str]
@@ -117,5 +128,9 @@ class TemporaryFolder(Folder):
         self._storage.delete(self._hadoop_path(self.path), True)
 
 
+def _escape_pattern(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _equal_to(columns: Sequence[str], values: Sequence[Scalar]) -> str:
     return " AND ".join(f"{column} = {literal(value)}" for column, value in zip(columns, values))

@@ -52,7 +52,8 @@ class RunFolders:
 
     def runs(self) -> list[str]:
         """The runs that have fold folders or pooled predictions."""
-        return sorted({*self.folder.children_holding("fold*"), *self._pooled_folders()})
+        names = {*self.folder.children_holding("fold*"), *self._pooled_folders()}
+        return sorted(name for name in names if safe_name(name) == name)
 
     def write_document(self, run: str, name: str, document: Any) -> None:
         """Write a JSON document into a run's folder."""
@@ -71,25 +72,23 @@ class RunFolders:
             targets = {(run, fold): f"{run}/fold{fold}/{model_tag}/{name}" for run, fold in models}
             self.folder.write_apart(rows, ["run", "fold"], targets)
 
-    def write_model(self, run: str, model: BagModel) -> str:
-        """Save the one model of a run without folds, and return its path."""
-        path = self.folder / f"{run}/{MODEL_FILE}"
-        self._model_rows([model]).write.parquet(path)
-        return path
+    def write_model(self, run: str, model: BagModel) -> None:
+        """Save the one model of a run without folds."""
+        self._model_rows([model]).write.parquet(self.folder / f"{run}/{MODEL_FILE}")
 
-    def read_model(self, path: str, network: BagNetwork, extractor: Extractor) -> BagModel:
-        """Load a saved model of a known architecture."""
-        fields = self.spark.read.parquet(path).first().asDict()
+    def read_model(self, place: str, network: BagNetwork, extractor: Extractor) -> BagModel:
+        """Load the model that is saved in a run's folder, or in a fold's folder below it."""
+        paths = self.folder.for_reading([f"{place}/{MODEL_FILE}"])
+        fields = self.spark.read.parquet(*paths).first().asDict()
         name, trained_on = fields.pop("model"), fields.pop("extractor")
         if trained_on != extractor.name:
-            raise ValueError(f"{path} takes vectors of {trained_on}, not of {extractor.name}")
+            raise ValueError(f"{name} takes vectors of {trained_on}, not of {extractor.name}")
         return BagModel(name, extractor, network, {k: np.array(v) for k, v in fields.items()})
 
     def fold_predictions(self, runs: Sequence[str]) -> DataFrame:
         """The rows of every prediction file in these runs, laid out like ``fold_predictions``."""
-        reader = self.spark.read.schema(_SCORES_SCHEMA)
-        files = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(
-            *(self.folder.literal_glob(run) for run in runs)
+        files = self.folder.read_parquet(
+            runs, _SCORES_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
         # A prediction file is either one Parquet file or a folder of parts.
         layout = literal(rf"\A([^/]+)/(fold.*/{PREDICTIONS_FILE})(/[^/]+)?\z")
@@ -119,9 +118,8 @@ class RunFolders:
         """The stored pooled predictions of those runs that have them."""
         missing = set(self.without_pooled(runs))
         by_folder = {safe_name(run): run for run in runs if run not in missing}
-        rows = self.spark.read.schema(f"fold long, {_SCORES_SCHEMA}").parquet(
-            *(self.folder.literal_glob(f"{name}/{POOLED_FILE}") for name in by_folder)
-        )
+        files = [f"{name}/{POOLED_FILE}" for name in by_folder]
+        rows = self.folder.read_parquet(files, f"fold long, {_SCORES_SCHEMA}")
         own_folder = f"substring_index({self.folder.relative_file_path()}, '/', 1)"
         renamed = {name: run for name, run in by_folder.items() if name != run}
         run = decode(own_folder, renamed, default=own_folder)
@@ -138,6 +136,11 @@ class RunFolders:
             .parquet(self.folder / f"{name}.parquet")
         )
 
+    def curves(self, name: str) -> DataFrame:
+        """The points that `write_curves` has stored under that name, for all runs."""
+        paths = self.folder.for_reading([f"{name}.parquet"])
+        return self.spark.read.parquet(*paths).drop("run_folder")
+
     def _pooled_folders(self) -> list[str]:
         return self.folder.children_holding(POOLED_FILE)
 

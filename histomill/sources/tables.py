@@ -13,6 +13,7 @@ from histomill.operators.cohorts import training_cohort
 from histomill.operators.labels import Sheets, stack_sheets
 from histomill.sources import schemas
 from histomill.sources.configs import StudyConfig
+from histomill.sources.files import Folder
 
 
 class StudyTables:
@@ -25,6 +26,9 @@ class StudyTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def reports(self) -> DataFrame:
         """The rows of all three mutation sheets."""
         return stack_sheets(Sheets(*(self[name] for name in schemas.SHEET_TABLES)))

@@ -34,8 +34,8 @@ class TileRecords:
 
     def read(self, sets: list[str] | None = None) -> DataFrame:
         """The tiles of the given sets, by default of all."""
-        paths = [self._folder / name for name in (self.sets() if sets is None else sets)]
-        return self._folder.spark.read.schema(schemas.TABLES["slide_tiles"]).parquet(*paths)
+        names = self.sets() if sets is None else sets
+        return self._folder.read_parquet(names, schemas.TABLES["slide_tiles"])
 
     def write(self, tiles: DataFrame) -> list[str]:
         """Store the tiles as a new set and list its name; without tiles there is no set."""
@@ -65,7 +65,7 @@ class TileRecords:
         """Remove sets whose bags the caller has seen confirmed."""
         for name in sets:
             # Marking comes first, so that a deletion cut short leaves no half set in the store.
-            self._folder.write_text(f"{name}/{RELEASED_MARKER}", "")
+            self._folder.write_bytes(f"{name}/{RELEASED_MARKER}", b"")
             if name in self._own:
                 self._own.pop(name).discard()
             else:

@@ -20,7 +20,7 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._folder = Folder(spark, path)
-        self._reader = spark.read.schema(f"{schema}, version long")
+        self._schema = f"{schema}, version long"
         self._keys = list(keys)
 
     def latest_version(self) -> int | None:
@@ -34,7 +34,7 @@ class UpsertTable:
     def read_with_versions(self, before: int | None = None) -> DataFrame:
         """Like `read`, with the ``version`` that last wrote each row."""
         commits = self._since_snapshot(before)
-        rows = self._reader.parquet(*(self._folder / name for name in commits))
+        rows = self._folder.read_parquet(commits, self._schema)
         return self._newest(rows) if len(commits) > 1 else rows
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:

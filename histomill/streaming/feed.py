@@ -102,7 +102,7 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))})
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].to_numpy())
 
