@@ -1,7 +1,6 @@
 """Stain separation and normalisation in optical density space (Macenko et al. 2009)."""
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 
@@ -29,7 +28,7 @@ def fit(palette: Palette) -> Fit:
 
     The last three are None when the slide does not show two distinct stains.
     """
-    densities = _DENSITY.take(palette.colours.T)
+    densities = _DENSITY.take(palette.planes)
     is_stained = densities.min(axis=0) >= MIN_STAINED_DENSITY
     stained_counts = palette.counts[is_stained]
     n_stained = int(stained_counts.sum())
@@ -46,17 +45,13 @@ def fit(palette: Palette) -> Fit:
     ]
     if min(maxima) <= 0:
         return unfitted
-    mapping = (unmix.T * (TARGET_MAXIMA / maxima)) @ TARGET_STAINS
+    mapping = (TARGET_STAINS.T * (TARGET_MAXIMA / maxima)) @ unmix
     return n_stained, stains.ravel().tolist(), maxima, mapping.ravel().tolist()
 
 
-def recolour(pixels: np.ndarray, mapping: Sequence[float]) -> np.ndarray:
-    """The unrounded RGB values of ``(n, 3)`` pixels under the mapping of their slide's fit."""
-    values = _DENSITY.take(pixels) @ -np.reshape(mapping, (3, 3))
-    np.exp(values, out=values)
-    values *= 256
-    values -= 1
-    return values
+def recolour(planes: np.ndarray, mapping: np.ndarray) -> np.ndarray:
+    """The unrounded values of ``(3, n)`` RGB bytes under the mapping of their slide's fit."""
+    return 256 * np.exp(-mapping.reshape(3, 3) @ _DENSITY.take(planes)) - 1
 
 
 def _extreme_directions(densities: np.ndarray, counts: np.ndarray) -> np.ndarray | None:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Luma weights of red, green and blue in thousandths (ITU-R BT.601).
-GREY_WEIGHTS = (299, 587, 114)
+GREY_WEIGHTS = np.array([299, 587, 114], np.float32)
 
 _MERGE_AT_ENTRIES = 1 << 22
 
@@ -26,8 +26,11 @@ class Palette:
     @classmethod
     def of(cls, pixels: np.ndarray) -> "Palette":
         """The palette of an ``(n, 3)`` array of RGB bytes."""
-        red, green, blue = pixels.T.astype("<u4")
-        return cls(*np.unique(red | green << 8 | blue << 16, return_counts=True))
+        # Four bytes read at every third offset are a pixel and one byte too many.
+        codes = np.ndarray(len(pixels), "<u4", pixels.tobytes() + b"\0", strides=3) & 0xFFFFFF
+        codes.sort()
+        edges = _run_edges(codes)
+        return cls(codes[edges[:-1]], edges[1:] - edges[:-1])
 
     @classmethod
     def of_greys(cls, pixels: np.ndarray) -> "Palette":
@@ -60,9 +63,9 @@ class Palette:
         return self.codes.tobytes(), self.counts.astype(count_type).tobytes()
 
     @property
-    def colours(self) -> np.ndarray:
-        """The colours as an ``(n, 3)`` array of RGB bytes."""
-        return self.codes.view(np.uint8).reshape(-1, 4)[:, :3]
+    def planes(self) -> np.ndarray:
+        """The colours as a ``(3, n)`` array of red, green and blue bytes."""
+        return np.ascontiguousarray(self.codes.view(np.uint8).reshape(-1, 4).T[:3])
 
     @classmethod
     def _sum(cls, parts: list["Palette"]) -> "Palette":
@@ -72,11 +75,18 @@ class Palette:
         counts = np.concatenate([part.counts for part in parts])
         order = codes.argsort(kind="stable")
         codes = codes[order]
-        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        starts = _run_edges(codes)[:-1]
         return cls(codes[starts], np.add.reduceat(counts[order], starts))
 
 
 def grey_levels(pixels: np.ndarray) -> np.ndarray:
     """The grey level, rounded down, of each row of RGB bytes."""
-    red, green, blue = pixels.T.astype(np.int32)
-    return (GREY_WEIGHTS[0] * red + GREY_WEIGHTS[1] * green + GREY_WEIGHTS[2] * blue) // 1000
+    # The sums stay below 2^24, so single precision is exact.
+    return (pixels.astype(np.float32) @ GREY_WEIGHTS).astype(np.int32) // 1000
+
+
+def _run_edges(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_edge = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
+    return is_edge.nonzero()[0]

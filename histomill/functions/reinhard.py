@@ -1,7 +1,5 @@
 """Colour transfer in the decorrelated l-alpha-beta space (Reinhard et al. 2001)."""
 
-from collections.abc import Sequence
-
 import numpy as np
 
 from histomill.functions.palettes import Palette
@@ -24,27 +22,22 @@ _CONES_TO_RGB = np.linalg.inv(RGB_TO_CONES)
 
 
 def fit(palette: Palette) -> tuple[list[float]]:
-    """The affine map of log cone responses that gives a slide the target statistics.
+    """Two matrices that give a slide the target statistics: in log cone space, and back to RGB.
 
     A component that hardly varies is only shifted, since scaling it would amplify noise.
     """
-    components = _log_cones(palette.colours) @ CONES_TO_LAB.T
+    components = CONES_TO_LAB @ np.log10(RGB_TO_CONES @ (palette.planes + 1.0))
     shares = palette.counts / palette.counts.sum()
-    means = shares @ components
-    deviations = np.sqrt(shares @ (components - means) ** 2)
+    means = components @ shares
+    deviations = np.sqrt((components - means[:, None]) ** 2 @ shares)
     scales = TARGET_DEVIATIONS / np.where(deviations < MIN_DEVIATION, TARGET_DEVIATIONS, deviations)
     # CONES_TO_LAB is orthonormal, so its transpose is the way back.
-    matrix = (CONES_TO_LAB.T * scales) @ CONES_TO_LAB
-    offset = (TARGET_MEANS - scales * means) @ CONES_TO_LAB
-    return (matrix.ravel().tolist() + offset.tolist(),)
-
-
-def recolour(pixels: np.ndarray, mapping: Sequence[float]) -> np.ndarray:
-    """The unrounded RGB values of ``(n, 3)`` pixels under the mapping of their slide's fit."""
-    affine = np.reshape(mapping, (4, 3)) * np.log(10)
-    cones = np.exp(_log_cones(pixels) @ affine[:3])
-    return cones @ (np.exp(affine[3:]) * _CONES_TO_RGB).T - 1
+    mixing = (CONES_TO_LAB.T * scales) @ CONES_TO_LAB
+    gains = 10 ** ((TARGET_MEANS - scales * means) @ CONES_TO_LAB)
+    return (np.ravel([mixing, _CONES_TO_RGB * gains]).tolist(),)
 
 
-def _log_cones(pixels: np.ndarray) -> np.ndarray:
-    return np.log10((pixels + 1.0) @ RGB_TO_CONES.T)
+def recolour(planes: np.ndarray, mapping: np.ndarray) -> np.ndarray:
+    """The unrounded values of ``(3, n)`` RGB bytes under the mapping of their slide's fit."""
+    mixing, to_rgb = mapping.reshape(2, 3, 3)
+    return to_rgb @ np.exp(mixing @ np.log(RGB_TO_CONES @ (planes + 1.0))) - 1

@@ -18,7 +18,7 @@ from histomill.sources.archive import list_slide_files
 from histomill.sources.csv_files import read_annotations, read_sheets, write_csv
 from histomill.sources.quarantine import quarantine
 from histomill.sources.upsert_table import UpsertTable
-from histomill.workspace import collect_together, observed
+from histomill.workspace import observed, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -42,19 +42,19 @@ def annotate(
     """Write ``annotations.csv``, replacing an earlier one, and report on the cohort."""
     path = write_csv(build_annotations(listing, reports, priority), output_folder, "annotations")
     rows = read_annotations(listing.sparkSession, path)
-    report = collect_together(
-        summary=summaries.annotation_summary(rows),
-        by_slide_type=summaries.labels_by_slide_type(rows),
-        by_cancer_type=summaries.labels_by_cancer_type(rows),
-        files=inventory.slide_inventory(listing).selectExpr("count(*) AS n_files"),
+    totals, by_slide_type, by_cancer_type, n_files = side_by_side(
+        listing.sparkSession,
+        lambda: summaries.annotation_summary(rows).first(),
+        lambda: summaries.labels_by_slide_type(rows).collect(),
+        lambda: summaries.labels_by_cancer_type(rows).collect(),
+        lambda: inventory.slide_inventory(listing).count(),
     )
-    summary = report["summary"][0]
-    n_copies = report["files"][0]["n_files"] - summary["n_slides"]
-    if summary["n_unmatched"]:
-        log.warning("%d slides have no label and will not be trained on", summary["n_unmatched"])
+    summary, n_copies = totals.asDict(), n_files - totals.n_slides
+    if totals.n_unmatched:
+        log.warning("%d slides have no label and will not be trained on", totals.n_unmatched)
     log.info("Wrote %s, dropping %d redundant copies: %s", path, n_copies, summary)
-    for line in report["by_slide_type"] + report["by_cancer_type"]:
-        log.info("Primary tumour slides: %s", line)
+    for line in sorted(by_slide_type) + sorted(by_cancer_type):
+        log.info("Primary tumour slides: %s", line.asDict())
     return Annotated(path, rows, summary, n_copies)
 
 

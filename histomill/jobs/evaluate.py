@@ -14,7 +14,7 @@ from histomill.operators.ordering import Ordered
 from histomill.operators.predictions import chosen_rows
 from histomill.operators.thresholds import best_point, with_error_rates
 from histomill.sources.runs import RunFolders
-from histomill.workspace import materialise
+from histomill.workspace import materialise, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +56,12 @@ def evaluate_runs(
 ) -> Evaluation:
     """From the stored pooled predictions, write all curves and one JSON summary per run."""
     sweep = ranking.sweep_curves(folders.pooled(runs)).settled()
-    folders.write_curves(ranking.roc_points(sweep), runs, "roc_curves")
-    folders.write_curves(ranking.precision_recall_points(sweep), runs, "pr_curves")
-    summaries = materialise(_summaries(sweep, model_tag))
+    summaries, *_ = side_by_side(
+        folders.spark,
+        lambda: materialise(_summaries(sweep, model_tag)),
+        lambda: folders.write_curves(ranking.roc_points(sweep), runs, "roc_curves"),
+        lambda: folders.write_curves(ranking.precision_recall_points(sweep), runs, "pr_curves"),
+    )
     by_run = {row.run: row.asDict(recursive=True) for row in summaries.collect()}
     for run in runs:
         if run not in by_run:

@@ -11,7 +11,7 @@ from histomill.functions.sql import named
 from histomill.models.extractors import Extractor
 from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.embedding import embed_tiles
-from histomill.operators.joins import Lookup
+from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from histomill.operators.splits import balanced_sample
 from histomill.operators.staining import NORMALISERS, prepare_tiles
 from histomill.operators.store_files import extraction_plan, sighted_progress
@@ -58,6 +58,14 @@ class Plan:
     n_remaining: int
     n_stale_records: int
     n_batches: int
+    slides_per_batch: int
+    name_bytes: int
+
+    def batches(self, first: int, last: int) -> Lookup:
+        """The names of the slides in a range of batches."""
+        rows = self.slides.where(f"batch_no BETWEEN {first} AND {last}").select("slide")
+        n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
+        return Lookup.of_known_size(rows, ["slide"], n_rows, ROW_OVERHEAD_BYTES + self.name_bytes)
 
 
 @dataclass(frozen=True)
@@ -79,13 +87,14 @@ def plan_extraction(
         n_remaining="count(batch_no)",
         n_stale_records="count_if(next_step = 'clean')",
         n_batches="coalesce(max(batch_no), 0)",
+        name_bytes="coalesce(max(octet_length(slide)), 0)",
     )
     log.info(
         "%(n_done)d slides are done, %(n_stale_records)d of them with a stale tile record; "
         "%(n_remaining)d remain, in %(n_batches)d batches",
         counts,
     )
-    return Plan(slides, **counts)
+    return Plan(slides, slides_per_batch=slides_per_batch, **counts)
 
 
 def extract_features(
@@ -120,14 +129,12 @@ def extract_features(
         return Extraction(plan)
 
     store.record_settings([extractor])
-    remaining = _slide_set(plan.slides.where("batch_no IS NOT NULL"))
-    n_bad_tiles = quarantine(_tiles_of(remaining, bad_tiles(tiles)), store.folder.path, "tiles")
+    rejected = _tiles_of(plan.batches(1, plan.n_batches), bad_tiles(tiles))
+    n_bad_tiles = quarantine(rejected, store.folder.path, "tiles")
     n_new_bags = 0
     for first in range(1, plan.n_batches + 1, options.batches_per_commit):
         last = min(first + options.batches_per_commit - 1, plan.n_batches)
-        slides = remaining
-        if (first, last) != (1, plan.n_batches):
-            slides = _slide_set(plan.slides.where(f"batch_no BETWEEN {first} AND {last}"))
+        slides = plan.batches(first, last)
         n_new_bags += _extract_slides(slides, tiles, extractor, store, records, options.normaliser)
         log.info("Confirmed batches %d to %d of %d", first, last, plan.n_batches)
     log.info(
@@ -166,14 +173,15 @@ def _extract_slides(
     if left_over := records.sets():
         inputs.append(_tiles_of(slides, records.read(left_over)))
         recorded = records.read(left_over).select("slide").distinct()
-        to_tile = _slide_set(slides.rows.join(recorded, "slide", "left_anti"))
+        to_tile = Lookup.of(slides.rows.join(recorded, "slide", "left_anti"), "slide")
     fresh = records.write(prepare_tiles(_tiles_of(to_tile, tiles), normaliser))
     if not fresh and not left_over:
         return 0
     prepared = reduce(DataFrame.unionByName, inputs, records.read(fresh))
     n_bags = store.put(embed_tiles(prepared, [extractor]))
     records.remove(fresh)
-    records.remove_finished(store.manifest(extractor.name))
+    if left_over:
+        records.remove_finished(store.manifest(extractor.name))
     return n_bags
 
 
@@ -190,9 +198,5 @@ def _progress(
     return per_slide.agg(*named(is_done="any(is_done)", has_record="any(has_record)"))
 
 
-def _slide_set(rows: DataFrame) -> Lookup:
-    return Lookup.of(rows.select("slide"), "slide")
-
-
 def _tiles_of(slides: Lookup, tiles: DataFrame) -> DataFrame:
     return slides.attach(tiles, "left_semi", spread_by="grid_x, grid_y")

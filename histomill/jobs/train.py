@@ -15,10 +15,9 @@ from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.bag_parts import cached_bag_parts
 from histomill.operators.bags import slides_with_all
-from histomill.operators.splits import stratified_folds
 from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients, train
 from histomill.sources.runs import RunFolders
-from histomill.workspace import materialise, materialise_and_measure, small_table
+from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
@@ -52,8 +51,6 @@ def train_folds(
         raise ValueError("Give one or more settings that differ in rate and decay only")
     common = shared.pop()
     model_tag = f"{common.architecture}-{LABEL_COLUMN}"
-    cohort = materialise(cohort)
-    patient_folds = stratified_folds(cohort, folds, common.seed)
 
     runs, run_of_trial, trials = [], [], []
     for name, settings in named_settings.items():
@@ -64,13 +61,17 @@ def train_folds(
             model = settings.fresh_model(f"{run}_fold{fold}", extractor)
             trials.append(Trial(model, settings, held_out=fold))
 
-    with cached_bag_parts(cohort, vectors, extractor, common, patient_folds) as parts:
+    with cached_bag_parts(cohort, vectors, extractor, common, folds) as parts:
         trials = train(parts, trials)
         run = decode("trial", dict(enumerate(run_of_trial)))
         predictions = materialise(held_out_predictions(parts, trials).select("*", *named(run=run)))
     models = {(run, trial.held_out): trial.model for run, trial in zip(run_of_trial, trials)}
-    folders.write_folds(models, predictions, model_tag)
-    folders.write_pooled(predictions, runs)
+    side_by_side(
+        folders.spark,
+        lambda: folders.write_fold_models(models, model_tag),
+        lambda: folders.write_fold_predictions(predictions, models, model_tag),
+        lambda: folders.write_pooled(predictions, runs),
+    )
     return TrainedFolds(
         runs, model_tag, parts.count(), parts.count(y_true=1), parts.count("n_tiles")
     )
@@ -166,7 +167,7 @@ def train_final_model(
 ) -> BagModel:
     """Train one model on the whole cohort, save it with its settings, and return it as saved."""
     run = _start_run(folders, run_name, settings, extractor)
-    with cached_bag_parts(materialise(cohort), vectors, extractor, settings) as parts:
+    with cached_bag_parts(cohort, vectors, extractor, settings) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
     folders.write_model(run, trial.model)
     log.info("Trained on %d patients and saved the model in %s", parts.count(), run)
@@ -187,7 +188,7 @@ def fine_tune(
     """
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
-    with cached_bag_parts(materialise(cohort), vectors, model.extractor, settings) as parts:
+    with cached_bag_parts(cohort, vectors, model.extractor, settings) as parts:
         [trial] = train(parts, [Trial(replace(model, name=run), settings)])
         if trial.losses:
             [(final_loss, _)] = losses_and_gradients(parts, [trial])

@@ -16,6 +16,8 @@ Forward = Callable[[np.ndarray], np.ndarray]
 class TileNetwork(Protocol):
     """A description of a network that is cheap to send to tasks."""
 
+    precision: type[np.floating]
+
     def load(self) -> Forward:
         """Called once per worker. The result maps ``(n, 3, px, px)`` inputs to ``(n, width)``."""
 
@@ -26,6 +28,7 @@ class DenseNetwork:
 
     weights: np.ndarray
     bias: np.ndarray
+    precision = np.float64
 
     def load(self) -> Forward:
         return lambda x: np.tanh(project(x.reshape(len(x), -1), self.weights) + self.bias)
@@ -40,6 +43,7 @@ class OnnxNetwork:
 
     path: str
     providers: tuple[str, ...] = ("CUDAExecutionProvider", "CPUExecutionProvider")
+    precision = np.float32
 
     def load(self) -> Forward:
         import onnxruntime
@@ -52,7 +56,7 @@ class OnnxNetwork:
         input_name = session.get_inputs()[0].name
 
         def forward(inputs: np.ndarray) -> np.ndarray:
-            output = session.run(None, {input_name: inputs.astype(np.float32)})[0]
+            output = session.run(None, {input_name: inputs})[0]
             return output[:, 0] if output.ndim == 3 else output
 
         return forward
@@ -71,14 +75,14 @@ class Extractor:
 
     def inputs(self, tiles: np.ndarray) -> np.ndarray:
         """Resize and standardise ``(n, px, px, 3)`` RGB bytes into channel planes."""
-        side = tiles.shape[1]
-        weights = resampling_weights(side, self.input_px, start=0, length=side)
-        planes = np.ascontiguousarray(tiles.transpose(0, 3, 1, 2), dtype=np.float64)
+        side, precision = tiles.shape[1], self.network.precision
+        weights = resampling_weights(side, self.input_px, start=0, length=side).astype(precision)
+        planes = np.ascontiguousarray(tiles.transpose(0, 3, 1, 2), dtype=precision)
         # Resampling weights add up to one, so it makes no difference to standardise first.
-        planes /= 255
-        planes -= np.reshape(self.norm_mean, (3, 1, 1))
-        planes /= np.reshape(self.norm_std, (3, 1, 1))
-        return weights @ planes @ weights.T
+        planes -= 255 * np.array(self.norm_mean, precision)[:, None, None]
+        planes /= 255 * np.array(self.norm_std, precision)[:, None, None]
+        narrowed = planes.reshape(-1, 3 * side, side) @ weights.T
+        return weights @ narrowed.reshape(-1, 3, side, self.input_px)
 
     def settings(self) -> dict[str, Any]:
         """What to record beside a set of vectors so that they can be made again."""

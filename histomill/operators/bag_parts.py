@@ -17,22 +17,23 @@ from histomill.functions.arrow import (
     map_batches,
     split_bytes,
 )
-from histomill.functions.sql import named, seeded_draw
+from histomill.functions.sql import literal, named, seeded_draw
 from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
-from histomill.operators.bags import bag_sizes
 from histomill.operators.joins import Lookup, join_splittable
 from histomill.operators.softmax import pool_terms
+from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import NEIGHBOURHOOD, good_vectors
+from histomill.operators.vectors import NEIGHBOURHOOD, count_tiles, good_vectors
+from histomill.workspace import materialise
 
 NO_FOLD = 0
 
 # The size of a part when training sees whole bags.
 WHOLE_BAG_PART_BYTES = 1 << 20
 
-# With this many tiles to expect, no part of a bag is ever left empty by chance (e^-64).
+# With this many tiles to expect, chance leaves no part empty, so no bag misses an epoch.
 MIN_PART_TILES = 64
 
 # Tiles per numpy call: enough to hide its overhead, few enough to stay in the processor's cache.
@@ -80,27 +81,16 @@ def cached_bag_parts(
     vectors: DataFrame,
     extractor: Extractor,
     settings: TrainingSettings,
-    patient_folds: DataFrame | None = None,
+    folds: int | None = None,
 ) -> Iterator[BagParts]:
     """Shuffle the cohort's vectors once into parts, and keep them cached for the block.
 
     A bag is dealt at random into as many parts as it holds multiples of the bag size, so a part
     is both a fair sample of its bag and a bounded unit of work. No tile is left out.
     """
-    whole_bag_part = WHOLE_BAG_PART_BYTES // (4 * extractor.num_features)
-    part_size = max(settings.bag_size or whole_bag_part, MIN_PART_TILES)
-    patients = bag_sizes(cohort, vectors, extractor).selectExpr(
-        "patient", "y_true", f"greatest(n_tiles DIV {part_size}, 1) AS n_parts"
-    )
-    if patient_folds is None:
-        patients = patients.selectExpr("*", f"{NO_FOLD} AS fold")
-    else:
-        patients = patients.join(patient_folds.select("patient", "fold"), "patient")
-    slides = join_splittable(cohort.select("slide", "patient"), patients, ["patient"])
-
     keys = ["patient", "y_true", "fold", "part", "n_parts"]
     grouped = (
-        Lookup.of(slides, "slide")
+        _bag_members(cohort, vectors, extractor, settings, folds)
         .attach(good_vectors(vectors, [extractor]), spread_by=NEIGHBOURHOOD)
         .selectExpr("*", f"{seeded_draw(settings.seed, *TILE_KEY)} AS draw")
         .selectExpr("*", "pmod(draw, n_parts) AS part")
@@ -179,6 +169,33 @@ def small_batches(batches: Batches) -> Batches:
             yield batch.slice(start, length)
 
 
+def _bag_members(
+    cohort: DataFrame,
+    vectors: DataFrame,
+    extractor: Extractor,
+    settings: TrainingSettings,
+    folds: int | None,
+) -> Lookup:
+    """Per cohort slide, its patient's label, fold and number of parts.
+
+    Parts are sized from the tile keys, good or not, which spares a scan of the vectors themselves.
+    """
+    whole_bag_part = WHOLE_BAG_PART_BYTES // (4 * extractor.num_features)
+    part_size = max(settings.bag_size or whole_bag_part, MIN_PART_TILES)
+    own = vectors.where(f"extractor = {literal(extractor.name)}")
+    slides = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
+    slides = materialise(slides.select("slide", "patient", "driver", "n_tiles"))
+    patients = slides.groupBy("patient").agg(
+        *named(y_true="max(driver)", n_parts=f"greatest(sum(n_tiles) DIV {part_size}, 1)")
+    )
+    if folds is None:
+        patients = patients.selectExpr("*", f"{NO_FOLD} AS fold")
+    else:
+        patients = with_folds(patients, folds, settings.seed)
+    members = join_splittable(slides.select("slide", "patient"), patients, ["patient"])
+    return Lookup.of(members, "slide")
+
+
 def _pack(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         sizes = batch["tiles"].value_lengths().to_numpy()
@@ -193,9 +210,9 @@ def _described(rows: DataFrame) -> BagParts:
         .groupBy("fold", "y_true")
         .agg(
             *named(
-                n_patients="count_if(part = 0)",
+                n_patients="count(DISTINCT patient)",
                 n_tiles="sum(n_tiles)",
-                n_split="count_if(part = 1)",
+                n_entire="count_if(n_parts = 1)",
                 last_partition="max(partition_id)",
             )
         )
@@ -204,6 +221,6 @@ def _described(rows: DataFrame) -> BagParts:
     return BagParts(
         rows,
         [ClassSize(*row[:4]) for row in classes],
-        n_split_bags=sum(row.n_split for row in classes),
+        n_split_bags=sum(row.n_patients - row.n_entire for row in classes),
         n_partitions=max((row.last_partition + 1 for row in classes), default=0),
     )

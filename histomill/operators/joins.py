@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 from histomill.workspace import materialise_and_measure
 
 BROADCAST_LIMIT_BYTES = 128 << 20
+ROW_OVERHEAD_BYTES = 64
 SALTS_PER_KEY = 4096
 
 
@@ -51,7 +52,6 @@ class Lookup:
 
     rows: DataFrame
     keys: tuple[str, ...]
-    n_rows: int
     fits_in_memory: bool
 
     @classmethod
@@ -69,7 +69,7 @@ class Lookup:
         """For rows that were counted before. A session that forbids broadcasts is respected."""
         allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
         is_small = n_rows * row_bytes <= BROADCAST_LIMIT_BYTES
-        return cls(rows, tuple(keys), n_rows, allowed and is_small)
+        return cls(rows, tuple(keys), allowed and is_small)
 
     @property
     def hinted(self) -> DataFrame:
@@ -98,7 +98,7 @@ class Lookup:
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the size of a row in a hash table, erring on the high side for collections."""
-    sizes = [f"{48 + 8 * len(schema)}L"]
+    sizes = [f"{ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({prefix}{field.name}), 0)")

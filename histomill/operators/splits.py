@@ -36,21 +36,23 @@ def balanced_sample(slides: DataFrame, per_class: int, seed: int = SEED) -> Data
 
 
 def stratified_folds(cohort: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Deal the cohort's patients, shuffled within their class, to folds 1, 2, ... in turn.
+    """The label and the fold of each of the cohort's patients."""
+    return with_folds(cohort_patients(cohort).select("patient", "y_true"), folds, seed)
+
+
+def with_folds(patients: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Deal patients, shuffled within their class ``y_true``, to ``fold`` 1, 2, ... in turn.
 
     The deal starts with the class of the smallest patient id and runs on through the other,
     so folds differ by at most one patient, overall and within each class.
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
-    order = shuffled(
-        cohort_patients(cohort), ["y_true"], "patient", seed, first_class="min_by(y_true, patient)"
-    )
+    order = shuffled(patients, ["y_true"], "patient", seed, first_class="min_by(y_true, patient)")
     first_class, n_patients = order.measures["first_class"] or 0, order.measures["n_rows"]
     dealt_before = f"if(y_true = {first_class}, 0, {n_patients} - place_total)"
-    return order.rows.selectExpr(
-        "patient", "y_true", f"int(({dealt_before} + place - 1) % {folds}) + 1 AS fold"
-    )
+    fold = f"int(({dealt_before} + place - 1) % {folds}) + 1"
+    return order.rows.select(*patients.columns, *named(fold=fold))
 
 
 def slide_roles(cohort: DataFrame, patient_folds: DataFrame, folds: int = FOLDS) -> DataFrame:

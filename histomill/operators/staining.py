@@ -5,7 +5,7 @@ reduces each block to its palette; palettes are merged in a salted tree and fitt
 second pass applies the fits. No task ever holds the pixels of more than a few blocks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,21 +20,27 @@ from histomill.functions.arrow import Batches, Columns, as_columns, map_batches,
 from histomill.functions.palettes import Palette
 from histomill.functions.sql import named
 from histomill.operators.tiles import TILE_COLUMNS, BlockBatch, blocks_with, tile_blocks
+from histomill.workspace import task_slots
 
 MIN_TISSUE_SHARE = 0.5
 
 # The blocks of one slide are merged by up to this many tasks before one task adds up theirs.
 MERGE_FAN_IN = 1024
 
+# Few enough for the double-precision intermediates to stay in the processor's cache.
+_PIXELS_PER_CALL = 4096
+
 _PALETTE_SCHEMA = "slide string, codes binary, counts binary"
 
+Recolour = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Normaliser(NamedTuple):
     """A stain normalisation: a fit per slide that yields a ``mapping``, and how to apply it."""
 
     fit: Callable[[Palette], tuple]
     fit_schema: str
-    recolour: Callable[[np.ndarray, Sequence[float]], np.ndarray] | None
+    recolour: Recolour | None
 
 
 NORMALISERS = {
@@ -124,7 +130,9 @@ def _fit_slides(
     per_block = map_batches(tile_blocks(tiles), count_colours, f"{_PALETTE_SCHEMA}, block long")
     salted = per_block.repartition("slide", F.expr(f"pmod(block, {MERGE_FAN_IN})"))
     per_salt = map_batches(salted.sortWithinPartitions("slide"), merge, _PALETTE_SCHEMA)
-    gathered = per_salt.repartition("slide").sortWithinPartitions("slide")
+    # A fixed count keeps Spark from packing these small but costly rows into a few tasks.
+    n_tasks = task_slots(tiles.sparkSession)
+    gathered = per_salt.repartition(n_tasks, "slide").sortWithinPartitions("slide")
     return map_batches(gathered, merge_and_fit, f"slide string, {fit_schema}")
 
 
@@ -156,7 +164,7 @@ def _apply(
                     kept.append(otsu.tissue_shares(block, threshold) >= min_share)
                 values = block[kept[-1]].reshape(-1, 3)
                 if mapping is not None:
-                    values = _to_bytes(recolour(values, mapping))
+                    _recolour_in_place(values, recolour, np.array(mapping))
                 pixels.append(values)
             keep = np.concatenate(kept)
             offsets = np.append(0, np.diff(blocks.tile_offsets)[keep].cumsum())
@@ -169,5 +177,9 @@ def _apply(
     return map_batches(blocks_with(tiles, fits), prepare, schema)
 
 
-def _to_bytes(values: np.ndarray) -> np.ndarray:
-    return np.rint(values.clip(0, 255, out=values), out=values).astype(np.uint8)
+def _recolour_in_place(pixels: np.ndarray, recolour: Recolour, mapping: np.ndarray) -> None:
+    for start in range(0, len(pixels), _PIXELS_PER_CALL):
+        planes = pixels[start : start + _PIXELS_PER_CALL].T
+        values = recolour(np.ascontiguousarray(planes), mapping)
+        for plane, rounded in zip(planes, np.rint(values.clip(0, 255))):
+            plane[:] = rounded

@@ -50,12 +50,15 @@ class BagStore:
 
     def vectors(self, extractor: str | None = None) -> DataFrame:
         """The vectors of the confirmed bags, of one extractor or all."""
-        bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
-        stored = self._read(self._complete_writes()).where(f"defect = '{_SOUND}'")
+        writes = self._complete_writes()
+        stored = self._read(writes).where(f"defect = '{_SOUND}'")
         if extractor is not None:
             stored = stored.where(f"extractor = {literal(extractor)}")
-        current = Lookup.of(bags, *bags.columns).attach(stored, "left_semi", NEIGHBOURHOOD)
-        return current.select(*VECTOR_COLUMNS)
+        # After one write and one commit, nothing can be unconfirmed or replaced.
+        if (len(writes), self._manifest.latest_version()) != (1, 0):
+            bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
+            stored = Lookup.of(bags, *bags.columns).attach(stored, "left_semi", NEIGHBOURHOOD)
+        return stored.select(*VECTOR_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rows that were staged with a ``defect``, each once."""

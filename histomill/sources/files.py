@@ -103,10 +103,11 @@ class Folder:
         written = set(staging.glob("target=*"))
         for index, target in enumerate(targets.values()):
             if f"target={index}" in written and not self.exists(target):
-                self._move_in(f"{staging.name}/target={index}", target)
+                self.publish(f"{staging.name}/target={index}", target)
         staging.discard()
 
-    def _move_in(self, source: str, target: str) -> None:
+    def publish(self, source: str, target: str) -> None:
+        """Give a finished dataset the name under which readers look for it."""
         destination = self._at(target)
         self._storage.mkdirs(destination.getParent())
         if not self._storage.rename(self._at(source), destination):

@@ -25,6 +25,8 @@ from histomill.models.extractors import Extractor
 from histomill.operators.predictions import IS_USABLE, OOF_COLUMNS, PREDICTIONS_FILE
 from histomill.sources.files import Folder, safe_name
 
+RunFold = tuple[str, int]
+
 MODEL_FILE = "model.parquet"
 POOLED_FILE = "oof_predictions.parquet"
 REJECTED_FILE = "rejected_predictions.parquet"
@@ -59,18 +61,17 @@ class RunFolders:
         """Write a JSON document into a run's folder."""
         self.folder.write_json(f"{safe_name(run)}/{name}", document)
 
-    def write_folds(
-        self, models: Mapping[tuple[str, int], BagModel], predictions: DataFrame, model_tag: str
-    ) -> None:
-        """Save the model and the predictions of each (``run``, ``fold``) in that fold's folder."""
+    def write_fold_models(self, models: Mapping[RunFold, BagModel], model_tag: str) -> None:
+        """Save each fold's model in its folder."""
         runs, folds = map(list, zip(*models))
-        outputs = {
-            MODEL_FILE: self._model_rows(list(models.values()), run=runs, fold=folds),
-            PREDICTIONS_FILE: predictions.select(*OOF_COLUMNS),
-        }
-        for name, rows in outputs.items():
-            targets = {(run, fold): f"{run}/fold{fold}/{model_tag}/{name}" for run, fold in models}
-            self.folder.write_apart(rows, ["run", "fold"], targets)
+        rows = self._model_rows(list(models.values()), run=runs, fold=folds)
+        self._write_per_fold(rows, models, f"{model_tag}/{MODEL_FILE}")
+
+    def write_fold_predictions(
+        self, rows: DataFrame, folds: Iterable[RunFold], model_tag: str
+    ) -> None:
+        """Save each fold's predictions in its folder."""
+        self._write_per_fold(rows.select(*OOF_COLUMNS), folds, f"{model_tag}/{PREDICTIONS_FILE}")
 
     def write_model(self, run: str, model: BagModel) -> None:
         """Save the one model of a run without folds."""
@@ -141,6 +142,10 @@ class RunFolders:
         paths = self.folder.for_reading([f"{name}.parquet"])
         return self.spark.read.parquet(*paths).drop("run_folder")
 
+    def _write_per_fold(self, rows: DataFrame, folds: Iterable[RunFold], name: str) -> None:
+        targets = {(run, fold): f"{run}/fold{fold}/{name}" for run, fold in folds}
+        self.folder.write_apart(rows, ["run", "fold"], targets)
+
     def _pooled_folders(self) -> list[str]:
         return self.folder.children_holding(POOLED_FILE)
 

@@ -1,16 +1,16 @@
-"""Scratch space and lineage cuts in the folder that the cluster shares.
+"""Running plans: scratch space, lineage cuts, measurements and concurrent actions.
 
 Intermediate results go below ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
-import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,14 +57,11 @@ def materialise_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     return materialise(rows), observation.get
 
 
-def collect_together(**reports: DataFrame) -> dict[str, list[dict[str, Any]]]:
-    """Fetch several small reports with one action, so that their stages run side by side."""
-    tagged = (
-        rows.selectExpr(f"'{name}'", "to_json(struct(*), map('ignoreNullFields', 'false'))")
-        for name, rows in reports.items()
-    )
-    fetched = sorted(reduce(DataFrame.union, tagged).collect())
-    return {name: [json.loads(row) for tag, row in fetched if tag == name] for name in reports}
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that the short stages of each fill the gaps."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
