@@ -120,6 +120,13 @@ _COMMANDS: dict[Callable, list[Option]] = {
     ],
     commands.train_final: [*_TRAINING, *_RATES, *_NETWORK, _RUN_NAME],
     commands.fine_tune: [*_TRAINING, *_RATES, _MODEL],
+    commands.predict: [
+        *_BAGS,
+        _OUTPUT,
+        *_COHORT,
+        _option("--model-folder", "folder that holds the model.parquet", required=True),
+        *_NETWORK,
+    ],
     commands.evaluate: [
         _option("--output", "folder that holds the run folders", required=True),
         _option("--model-tag", "preferred folder within a fold", default=defaults.MODEL_TAG),

@@ -11,19 +11,20 @@ from histomill.jobs import annotate as annotation
 from histomill.jobs import evaluate as evaluation
 from histomill.jobs import extract as extraction
 from histomill.jobs import maintain
+from histomill.jobs import predict as prediction
 from histomill.jobs import train as training
 from histomill.jobs.project import set_up_study
 from histomill.jobs.study import run_study
 from histomill.models.extractors import Extractor, pretrained_extractor
-from histomill.models.optimiser import TrainingSettings
-from histomill.operators.cohorts import training_cohort
+from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
+from histomill.operators.cohorts import training_cohort, unlabelled_cohort
 from histomill.operators.cutting import cut_tiles
 from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations
 from histomill.sources.images import read_tile_images
-from histomill.sources.runs import RunFolders
+from histomill.sources.runs import RunFolders, read_model
 from histomill.sources.tables import StudyTables
 from histomill.streaming import features, listing, predictions
 from histomill.streaming.feed import Feed
@@ -138,6 +139,17 @@ def fine_tune(spark: SparkSession, args: Namespace) -> None:
     training.fine_tune(*_bags(tables, args, model.extractor), model, folders, settings).show(1000)
 
 
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Score the cohort and the unlabelled patients with a model that a run has saved."""
+    tables, settings = StudyTables(spark, args.tables), _settings(TrainingSettings, args)
+    network = ARCHITECTURES[settings.architecture]
+    model = read_model(spark, args.model_folder, network, _extractor(tables, args))
+    cohort, vectors = _bags(tables, args, model.extractor)
+    unlabelled = unlabelled_cohort(read_annotations(spark, args.annotations))
+    scores = prediction.predict(cohort.union(unlabelled), vectors, model, settings)
+    scores.write.parquet(f"{args.output}/scores.parquet")
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Write pooled predictions, curves and a summary for every run."""
     folders = RunFolders(spark, args.output)

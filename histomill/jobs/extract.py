@@ -125,10 +125,11 @@ def extract_features(
         return Extraction(plan)
 
     records.remove_finished(store.manifest(extractor.name))
+    for path in store.unused_writes():
+        log.info("No bag refers to %s; it is not part of the store", path)
     if not plan.n_remaining:
         return Extraction(plan)
 
-    store.record_settings([extractor])
     rejected = _tiles_of(plan.batches(1, plan.n_batches), bad_tiles(tiles))
     n_bad_tiles = quarantine(rejected, store.folder.path, "tiles")
     n_new_bags = 0
@@ -178,6 +179,7 @@ def _extract_slides(
     if not fresh and not left_over:
         return 0
     prepared = reduce(DataFrame.unionByName, inputs, records.read(fresh))
+    store.record_settings([extractor])
     n_bags = store.put(embed_tiles(prepared, [extractor]))
     records.remove(fresh)
     if left_over:

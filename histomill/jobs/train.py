@@ -13,10 +13,10 @@ from histomill.jobs.evaluate import Evaluation, evaluate_runs
 from histomill.models.bags import BagModel
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
-from histomill.operators.bag_parts import cached_bag_parts
+from histomill.operators.bag_parts import bag_parts, cached
 from histomill.operators.bags import slides_with_all
 from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients, train
-from histomill.sources.runs import RunFolders
+from histomill.sources.runs import RunFolders, read_model
 from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
 
 log = logging.getLogger(__name__)
@@ -61,9 +61,9 @@ def train_folds(
             model = settings.fresh_model(f"{run}_fold{fold}", extractor)
             trials.append(Trial(model, settings, held_out=fold))
 
-    with cached_bag_parts(cohort, vectors, extractor, common, folds) as parts:
+    with cached(bag_parts(cohort, vectors, extractor, common, folds)) as parts:
         trials = train(parts, trials)
-        run = decode("trial", dict(enumerate(run_of_trial)))
+        run = decode("scorer", dict(enumerate(run_of_trial)))
         predictions = materialise(held_out_predictions(parts, trials).select("*", *named(run=run)))
     models = {(run, trial.held_out): trial.model for run, trial in zip(run_of_trial, trials)}
     side_by_side(
@@ -167,11 +167,11 @@ def train_final_model(
 ) -> BagModel:
     """Train one model on the whole cohort, save it with its settings, and return it as saved."""
     run = _start_run(folders, run_name, settings, extractor)
-    with cached_bag_parts(cohort, vectors, extractor, settings) as parts:
+    with cached(bag_parts(cohort, vectors, extractor, settings)) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
-    folders.write_model(run, trial.model)
-    log.info("Trained on %d patients and saved the model in %s", parts.count(), run)
-    return folders.read_model(run, trial.model.network, extractor)
+    folder = folders.write_model(run, trial.model)
+    log.info("Trained on %d patients and saved the model in %s", parts.count(), folder)
+    return read_model(folders.spark, folder, trial.model.network, extractor)
 
 
 def fine_tune(
@@ -188,14 +188,14 @@ def fine_tune(
     """
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
-    with cached_bag_parts(cohort, vectors, model.extractor, settings) as parts:
+    with cached(bag_parts(cohort, vectors, model.extractor, settings)) as parts:
         [trial] = train(parts, [Trial(replace(model, name=run), settings)])
         if trial.losses:
             [(final_loss, _)] = losses_and_gradients(parts, [trial])
             rates = [None, *map(settings.rate, range(len(trial.losses)))]
             curve = zip(range(len(rates)), rates, [*trial.losses, final_loss])
-    folders.write_model(run, trial.model)
-    log.info("Saved the tuned model in %s", run)
+    folder = folders.write_model(run, trial.model)
+    log.info("Saved the tuned model in %s", folder)
     return small_table(folders.spark, curve, "epoch int, rate double, weighted_loss double")
 
 

@@ -32,7 +32,9 @@ class AttentionMil:
         head, bias = _log_odds_head(weights)
 
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
-            slopes = (1 - hidden * hidden) * d_logits
+            slopes = hidden * hidden
+            slopes -= 1
+            slopes *= -d_logits
             d_head, d_bias = d_values[:, 0] @ bags.vectors, d_values.sum()
             gradient = {
                 "attn_v": weights["attn_w"][:, None] * (slopes.T @ bags.vectors),

@@ -119,6 +119,12 @@ def score_patients(cohort: DataFrame, vectors: DataFrame, models: Sequence[BagMo
     )
 
 
+def score_slides(vectors: DataFrame, model: BagModel) -> DataFrame:
+    """The driver score of every slide, taken as a bag of its own."""
+    slides = pool_terms(_tile_terms(vectors, model), ["slide"])
+    return slides.select("slide", "n_tiles", *named(y_pred1=class_chances("value")["y_pred1"]))
+
+
 def ensemble_calls(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per patient, the range and mean of the models' scores, and the class that the mean gives."""
     called = f"int(avg(y_pred1) >= {literal(float(threshold))})"

@@ -22,7 +22,7 @@ from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.joins import Lookup, join_splittable
-from histomill.operators.softmax import pool_terms
+from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import NEIGHBOURHOOD, count_tiles, good_vectors
@@ -75,15 +75,14 @@ class Scorer(NamedTuple):
     folds: Sequence[int]
 
 
-@contextmanager
-def cached_bag_parts(
+def bag_parts(
     cohort: DataFrame,
     vectors: DataFrame,
     extractor: Extractor,
     settings: TrainingSettings,
     folds: int | None = None,
-) -> Iterator[BagParts]:
-    """Shuffle the cohort's vectors once into parts, and keep them cached for the block.
+) -> DataFrame:
+    """The rows of `BagParts`, from one shuffle of the cohort's vectors.
 
     A bag is dealt at random into as many parts as it holds multiples of the bag size, so a part
     is both a fair sample of its bag and a bounded unit of work. No tile is left out.
@@ -98,7 +97,13 @@ def cached_bag_parts(
         .agg(*named(tiles="sort_array(collect_set(struct(draw, features))).features"))
     )
     schema = "patient string, y_true int, fold int, part long, n_parts long"
-    rows = map_batches(grouped, _pack, f"{schema}, n_tiles int, vectors binary").persist()
+    return map_batches(grouped, _pack, f"{schema}, n_tiles int, vectors binary")
+
+
+@contextmanager
+def cached(parts: DataFrame) -> Iterator[BagParts]:
+    """Keep `bag_parts` cached for the block. A lost executor's share is rebuilt from lineage."""
+    rows = parts.persist()
     try:
         yield _described(rows)
     finally:
@@ -133,6 +138,15 @@ def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     return pool_terms(terms, ["scorer", "patient", "y_true", "fold", "branch"])
 
 
+def bag_chances(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """Per ``scorer`` and patient of its folds, both class chances of the whole bag."""
+    return (
+        pooled_branches(rows, scorers)
+        .groupBy("scorer", "patient", "fold", "y_true")
+        .agg(*named(n_tiles="max(n_tiles)", **class_chances("sum(value)")))
+    )
+
+
 class PartBatch:
     """A task's view of a batch of parts."""
 

@@ -36,6 +36,7 @@ def join_salted(
 
     A lookup row is copied only to the salts that its facts use, so rare keys cost nothing
     extra. The facts' key columns are read twice: this suits wide rows straight from a scan.
+    Exact copies of one row share a salt; adaptive execution can still split those.
     """
     facts = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS_PER_KEY}) AS _salt")
     copies = facts.select(*keys, "_salt").distinct().join(lookup, list(keys))

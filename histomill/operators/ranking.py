@@ -7,11 +7,12 @@ neither a huge group nor a crowd of near-equal scores ends up in one task.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
 from histomill.functions.barcodes import tissue_site
-from histomill.functions.sql import named
+from histomill.functions.sql import literal, named
 from histomill.operators.ordering import Ordered
 
 POOLED_CURVE = "oof"
@@ -65,6 +66,33 @@ def site_metrics(oof: DataFrame) -> DataFrame:
     )
 
 
+def auc_intervals(sweep: Ordered, confidence: float = 0.95) -> DataFrame:
+    """Per group, the AUC with its standard error and confidence interval (DeLong et al. 1988).
+
+    The variance comes from each row's placement, the share of the other class that it beats.
+    Rows with one score share their placement, so the sweep holds all that is needed. The error
+    is null unless both classes have at least two rows.
+    """
+    placements = {
+        "pos": "try_divide(fp_total - fp + neg / 2, fp_total)",
+        "neg": "try_divide(tp - pos / 2, tp_total)",
+    }
+    squares = {f"{n}_squares": f"sum({n} * pow({share}, 2))" for n, share in placements.items()}
+    variance = " + ".join(
+        f"try_divide(try_divide({n}_squares, n_{n}) - auc * auc, n_{n} - 1)" for n in placements
+    )
+    margin = f"{literal(NormalDist().inv_cdf((1 + confidence) / 2))} * std_error"
+    return (
+        ranking_metrics(sweep, **squares)
+        .select(*sweep.group, "n_pos", "n_neg", "auc", *named(std_error=f"sqrt(abs({variance}))"))
+        .selectExpr(
+            "*",
+            f"if(auc - {margin} < 0, 0, auc - {margin}) AS auc_low",
+            f"if(auc + {margin} > 1, 1, auc + {margin}) AS auc_high",
+        )
+    )
+
+
 def confusion_counts(sweep: Ordered) -> DataFrame:
     """The four confusion counts at every threshold."""
     return sweep.rows.selectExpr(

@@ -92,6 +92,28 @@ def extraction_plan(
     )
 
 
+def batch_workloads(plan: DataFrame, shapes: DataFrame, tile_px: int = TILE_PX) -> DataFrame:
+    """Per batch of a plan: the slides that need tiling and the most disk their records can take.
+
+    `shapes` are the slides' `grid_shapes`. ``n_unsized`` slides need tiling but have no grid.
+    """
+    n_tiles = total("if(next_step = 'tile', n_across * n_down, 0)")
+    return (
+        plan.where("batch_no IS NOT NULL")
+        .join(shapes, "slide", "left")
+        .groupBy("batch_no")
+        .agg(
+            *named(
+                n_slides="count(*)",
+                n_to_tile="count_if(next_step = 'tile')",
+                n_unsized="count_if(next_step = 'tile' AND n_across IS NULL)",
+                n_grid_tiles=n_tiles,
+                max_record_bytes=f"{n_tiles} * {3 * tile_px**2}",
+            )
+        )
+    )
+
+
 def sighted_progress(sightings: DataFrame, extractor: str = EXTRACTOR) -> DataFrame:
     """The `progress` for `extraction_plan`, as far as the sightings show it."""
     states = slide_states(sightings, extractor)

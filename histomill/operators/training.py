@@ -21,13 +21,14 @@ from histomill.operators.bag_parts import (
     BagParts,
     PartBatch,
     Scorer,
+    bag_chances,
     pooled_branches,
     small_batches,
 )
 from histomill.operators.joins import Lookup
-from histomill.operators.softmax import POOLED_LOGIT, class_chances
+from histomill.operators.softmax import POOLED_LOGIT
 
-# The most partial gradients that any one process adds up.
+# About how many tasks' gradients any one process adds up.
 SUM_FAN_IN = 64
 
 _SUMS_SCHEMA = "trial int, sums binary"
@@ -95,13 +96,8 @@ def losses_and_gradients(
 
 
 def held_out_predictions(parts: BagParts, trials: Sequence[Trial]) -> DataFrame:
-    """Per ``trial`` (its index), the class chances of the whole bags that it has not seen."""
-    scorers = [_scorer(trial, [trial.held_out]) for trial in trials]
-    return (
-        pooled_branches(parts.rows, scorers)
-        .groupBy(*named(trial="scorer"), "patient", "fold", "y_true")
-        .agg(*named(**class_chances("sum(value)")))
-    )
+    """Per trial, whose index is the ``scorer``, the chances of the bags that it has not seen."""
+    return bag_chances(parts.rows, [_scorer(trial, [trial.held_out]) for trial in trials])
 
 
 def _scorer(trial: Trial, folds: Sequence[int]) -> Scorer:
@@ -165,7 +161,10 @@ def _tree_sum(sums: DataFrame, n_partitions: int) -> dict[int, np.ndarray]:
 
     while n_partitions > SUM_FAN_IN:
         n_partitions = math.ceil(n_partitions / SUM_FAN_IN)
-        sums = map_batches(sums.repartition(n_partitions), merge, _SUMS_SCHEMA)
+        # Routing by origin, not in turn, sends a retried task's sums where the first went.
+        routed = sums.selectExpr("*", "spark_partition_id() AS origin")
+        routed = routed.repartition(n_partitions, "origin").drop("origin")
+        sums = map_batches(routed, merge, _SUMS_SCHEMA)
     return _added(sums.collect())
 
 

@@ -63,6 +63,12 @@ def mil_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort_scores(StudyTables(spark, data_dir)).drop("log_odds")
 
 
+def slide_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's score of every slide, to see which of a patient's slides drive the call."""
+    tables = StudyTables(spark, data_dir)
+    return attention.score_slides(tables["tile_features"], tables.models[MODEL])
+
+
 def mil_validation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and class-weighted cross-entropy of every saved model on the cohort."""
     return attention.validation_loss(_cohort_scores(StudyTables(spark, data_dir)))

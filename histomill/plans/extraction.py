@@ -8,6 +8,7 @@ from histomill.operators import store_files
 from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.embedding import embed_tiles
 from histomill.operators.inventory import slide_lines
+from histomill.operators.scans import grid_shapes
 from histomill.operators.staining import prepare_tiles
 from histomill.operators.vectors import audit_bags
 from histomill.plans.cohort import PILOT_SLIDES_PER_CLASS
@@ -24,6 +25,12 @@ def extraction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.plan_extraction(extraction_cohort(tables.annotations()), progress).slides
 
 
+def extraction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiling work in each planned batch, and the disk that its tile records may need."""
+    shapes = grid_shapes(StudyTables(spark, data_dir)["slide_scans"])
+    return store_files.batch_workloads(extraction_plan(spark, data_dir), shapes)
+
+
 def extraction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Done, empty and missing bags per extractor and source folder."""
     tables = StudyTables(spark, data_dir)

@@ -33,6 +33,11 @@ def oof_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.ranking_metrics(_run_sweeps(spark, data_dir))
 
 
+def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's AUC with a 95% interval: with few driver patients, small gaps are noise."""
+    return ranking.auc_intervals(_run_sweeps(spark, data_dir))
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and average precision of each run, estimated without a sort."""
     return approximate_ranking_metrics(_out_of_fold(spark, data_dir))

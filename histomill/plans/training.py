@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from histomill.defaults import EXTRACTOR, MODEL
 from histomill.jobs import train
+from histomill.jobs.predict import predict
 from histomill.jobs.study import run_study
 from histomill.models.optimiser import TrainingSettings
-from histomill.operators.attention import score_patients
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
 from histomill.sources.runs import RunFolders
 from histomill.sources.tables import StudyTables
@@ -83,8 +83,7 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train.train_final_model(
         cohort, vectors, tables.extractors[EXTRACTOR], _new_folders(spark), FULL_BATCH
     )
-    scores = score_patients(cohort.union(unlabelled_cohort(annotations)), vectors, [model])
-    return scores.selectExpr("patient", "nullif(y_true, -1) AS y_true", "n_tiles", "y_pred1")
+    return predict(cohort.union(unlabelled_cohort(annotations)), vectors, model)
 
 
 def slides_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,15 @@ def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
     """
     roots = [(path.rstrip("/"), tag) for tag, path in sources.items()]
     folders = small_table(spark, roots, "gcs_path string, source_bucket string")
-    levels, n_folders = [], max(len(sources), 1)
-    while n_folders:
-        spread = folders.repartition(min(n_folders, task_slots(spark)))
+    levels, has_folders = [], True
+    while has_folders:
+        spread = folders.repartition(task_slots(spark), "gcs_path")
         entries, found = materialise_and_measure(
             map_batches(spread, _list_folders, _ENTRY_SCHEMA), n_folders="count_if(is_folder)"
         )
         levels.append(entries.where("NOT is_folder"))
         folders = entries.where("is_folder").select("gcs_path", "source_bucket")
-        n_folders = found["n_folders"]
+        has_folders = found["n_folders"] > 0
     files = reduce(DataFrame.union, levels).drop("is_folder")
     return files.selectExpr("*", "current_timestamp() AS listed_at")
 

@@ -51,14 +51,26 @@ class BagStore:
     def vectors(self, extractor: str | None = None) -> DataFrame:
         """The vectors of the confirmed bags, of one extractor or all."""
         writes = self._complete_writes()
-        stored = self._read(writes).where(f"defect = '{_SOUND}'")
-        if extractor is not None:
-            stored = stored.where(f"extractor = {literal(extractor)}")
         # After one write and one commit, nothing can be unconfirmed or replaced.
-        if (len(writes), self._manifest.latest_version()) != (1, 0):
+        if (len(writes), self._manifest.latest_version()) == (1, 0):
+            stored = self._read(writes)
+        else:
             bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
-            stored = Lookup.of(bags, *bags.columns).attach(stored, "left_semi", NEIGHBOURHOOD)
-        return stored.select(*VECTOR_COLUMNS)
+            current = Lookup.of(bags, *bags.columns)
+            candidates = self._read(_writes_of(current.rows))
+            stored = current.attach(candidates, "left_semi", spread_by=NEIGHBOURHOOD)
+        if extractor is not None:
+            stored = stored.where(f"extractor = {literal(extractor)}")
+        return stored.where(f"defect = '{_SOUND}'").select(*VECTOR_COLUMNS)
+
+    def unused_writes(self) -> list[str]:
+        """The folders of writes that were never confirmed or are wholly replaced.
+
+        Apart from their quarantined rows nothing reads them, so their owner may delete them.
+        """
+        writes = self._vectors.glob("write_id=*")
+        in_use = _writes_of(self.manifest()) if writes else []
+        return [self._vectors / name for name in writes if name not in in_use]
 
     def quarantine(self) -> DataFrame:
         """The rows that were staged with a ``defect``, each once."""
@@ -114,3 +126,8 @@ class BagStore:
 
     def _read(self, writes: list[str]) -> DataFrame:
         return self._vectors.read_parquet(writes, _VECTORS_SCHEMA, basePath=self._vectors.path)
+
+
+def _writes_of(bags: DataFrame) -> list[str]:
+    write_ids = bags.agg(*named(ids="sort_array(collect_set(write_id))")).first().ids
+    return [f"write_id={write_id}" for write_id in write_ids]

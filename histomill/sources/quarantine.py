@@ -4,16 +4,22 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from histomill.sources.files import Folder
 from histomill.workspace import observed
 
 log = logging.getLogger(__name__)
 
 
 def quarantine(rows: DataFrame, output_folder: str, kind: str) -> int:
-    """Write the rows to ``quarantine/KIND.parquet``, in place of the last run's; count them."""
-    path = f"{output_folder}/quarantine/{kind}.parquet"
+    """Add to ``quarantine/KIND.parquet`` the rows that no earlier run put there; count them."""
+    folder, name = Folder(rows.sparkSession, output_folder), f"quarantine/{kind}.parquet"
+    if folder.exists(name):
+        known = folder.read_parquet([name], rows.schema.toDDL())
+        rows = rows.distinct().subtract(known.distinct())
+        if rows.isEmpty():
+            return 0
     rows, counts = observed(rows, n_rows="count(*)")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("append").parquet(folder / name)
     if n_rows := counts.get["n_rows"]:
-        log.warning("Set aside %d bad %s in %s", n_rows, kind.replace("_", " "), path)
+        log.warning("Set aside %d bad %s in %s", n_rows, kind.replace("_", " "), folder / name)
     return n_rows

@@ -73,18 +73,10 @@ class RunFolders:
         """Save each fold's predictions in its folder."""
         self._write_per_fold(rows.select(*OOF_COLUMNS), folds, f"{model_tag}/{PREDICTIONS_FILE}")
 
-    def write_model(self, run: str, model: BagModel) -> None:
-        """Save the one model of a run without folds."""
+    def write_model(self, run: str, model: BagModel) -> str:
+        """Save the one model of a run without folds; return the folder for `read_model`."""
         self._model_rows([model]).write.parquet(self.folder / f"{run}/{MODEL_FILE}")
-
-    def read_model(self, place: str, network: BagNetwork, extractor: Extractor) -> BagModel:
-        """Load the model that is saved in a run's folder, or in a fold's folder below it."""
-        paths = self.folder.for_reading([f"{place}/{MODEL_FILE}"])
-        fields = self.spark.read.parquet(*paths).first().asDict()
-        name, trained_on = fields.pop("model"), fields.pop("extractor")
-        if trained_on != extractor.name:
-            raise ValueError(f"{name} takes vectors of {trained_on}, not of {extractor.name}")
-        return BagModel(name, extractor, network, {k: np.array(v) for k, v in fields.items()})
+        return self.folder / run
 
     def fold_predictions(self, runs: Sequence[str]) -> DataFrame:
         """The rows of every prediction file in these runs, laid out like ``fold_predictions``."""
@@ -157,3 +149,14 @@ class RunFolders:
             **{name: [m.weights[name].tolist() for m in models] for name in models[0].weights},
         }
         return self.spark.createDataFrame(pa.table({**table, **columns}))
+
+
+def read_model(
+    spark: SparkSession, folder: str, network: BagNetwork, extractor: Extractor
+) -> BagModel:
+    """Load the model that is saved in the folder of a run or a fold."""
+    fields = spark.read.parquet(*Folder(spark, folder).for_reading([MODEL_FILE])).first().asDict()
+    name, trained_on = fields.pop("model"), fields.pop("extractor")
+    if trained_on != extractor.name:
+        raise ValueError(f"{name} takes vectors of {trained_on}, not of {extractor.name}")
+    return BagModel(name, extractor, network, {k: np.array(v) for k, v in fields.items()})

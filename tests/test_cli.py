@@ -9,7 +9,7 @@ from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_csv
 from histomill.sources.schemas import SHEET_TABLES
 from tests import odd_study
-from tests.odd_study import THUMBNAIL, slide
+from tests.odd_study import THUMBNAIL, patient, slide
 from tests.pictures import encode_png
 from tests.support import keyed, write_table
 
@@ -55,7 +55,6 @@ def test_from_annotations_to_an_evaluated_run(odd, run, annotations, tmp_path, l
     ("command", "result"),
     [
         ("sweep --peak-rates 0.1 0.2 --weight-decays 0", "*_rate0.2_decay0.0/summary.json"),
-        ("train-final --architecture transmil", "*_transmil/model.parquet"),
         ("fine-tune --model giant_a", "*_giant_a_tuned/model.parquet"),
     ],
 )
@@ -64,6 +63,16 @@ def test_other_training_commands(run, annotations, tmp_path, command, result):
     assert len(list(tmp_path.glob(result))) == 1
 
 
+def test_a_saved_model_scores_unlabelled_patients(odd, run, annotations, tmp_path):
+    common = *annotations, "--output", tmp_path, "--architecture", "transmil"
+    run("train-final", *common, "--epochs", 2, "--peak-rate", 0.1)
+    [folder] = tmp_path.glob("*_transmil")
+    run("predict", *common, "--model-folder", folder)
+    scores = keyed(odd.spark.read.parquet(str(tmp_path / "scores.parquet")))
+    assert scores[patient(1)][:2] == (1, 152) and scores[patient(17)][:2] == (None, 3)
+    assert len({score for _, _, score in scores.values() if 0 < score < 1}) == len(scores)
+
+
 def test_from_archive_folders_and_sheet_exports_to_tiles(odd, run, tmp_path):
     for name in SHEET_TABLES:
         write_csv(odd[name], str(tmp_path), name)

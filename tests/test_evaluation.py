@@ -8,7 +8,9 @@ import pytest
 from histomill.jobs.evaluate import evaluate_runs, pool_runs
 from histomill.operators import ranking
 from histomill.operators.approximate_ranking import approximate_ranking_metrics
+from histomill.operators.predictions import out_of_fold
 from histomill.operators.thresholds import best_point
+from histomill.plans.catalogue import QUERIES
 from histomill.plans.definitions import definition
 from histomill.sources.runs import RunFolders
 from tests import brute_force
@@ -51,6 +53,24 @@ def test_metrics_equal_those_of_all_pairs(spark):
     assert metrics.auprc == pytest.approx(brute_force.average_precision(labels, scores))
 
 
+@pytest.mark.parametrize("study", ["shared", "odd"])
+def test_auc_intervals_equal_those_from_all_pairs(request, study):
+    tables = request.getfixturevalue(study)
+    found = keyed(QUERIES["auc_intervals"](tables.spark, tables.folder))
+    for run, rows in out_of_fold(tables["fold_predictions"]).toPandas().groupby("run"):
+        positives, negatives = (rows.y_pred1[rows.y_true == label].values for label in (1, 0))
+        n_pos, n_neg, _, *interval = found.pop(run)
+        assert (n_pos, n_neg) == (len(positives), len(negatives))
+        if min(n_pos, n_neg) < 2:
+            assert interval == [None] * 3
+            continue
+        wins = (np.sign(positives[:, None] - negatives) + 1) / 2
+        error = np.sqrt(wins.mean(1).var(ddof=1) / n_pos + wins.mean(0).var(ddof=1) / n_neg)
+        ends = (wins.mean() + np.array([-1.959964, 1.959964]) * error).clip(0, 1)
+        assert interval == pytest.approx([error, *ends], abs=1e-7)
+    assert not found
+
+
 def test_f1_values_too_close_for_doubles_are_told_apart(spark):
     tp, n_pos = 10**11, 15 * 10**10 + 1
     points = [(0.9, tp + 1, 5 * 10**10), (0.1, tp + 2, 5 * 10**10 + 2)]

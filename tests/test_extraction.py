@@ -41,9 +41,8 @@ def expected_vectors(tables, normaliser):
     return brute_force.extract(tiles, slides_to_do(tables), extractor, normaliser)
 
 
-def bag_files(folder):
-    files = [*folder.glob("vectors/**/*.parquet"), *folder.glob("manifest/**/*.parquet")]
-    return {path: path.stat().st_mtime_ns for path in files}
+def file_times(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def test_the_plan_fills_batches_and_is_the_same_each_time(shared):
@@ -55,6 +54,18 @@ def test_the_plan_fills_batches_and_is_the_same_each_time(shared):
     assert keyed(QUERIES["extraction_plan"](shared.spark, shared.folder)) == keyed(plan)
 
 
+def test_batch_workloads_add_up_the_grids_of_their_slides(shared):
+    grid_sizes = Counter(run_sql(definition("tile_grid"), shared.folder)["slide"].to_pylist())
+    plan = QUERIES["extraction_plan"](shared.spark, shared.folder).collect()
+    expected = {}
+    for batch_no in (1, 2):
+        slides = [row for row in plan if row.batch_no == batch_no]
+        sizes = [grid_sizes[row.slide] for row in slides if row.next_step == "tile"]
+        n_bytes = sum(sizes) * 3 * 256 * 256
+        expected[batch_no] = len(slides), len(sizes), sizes.count(0), sum(sizes), n_bytes
+    assert keyed(QUERIES["extraction_batches"](shared.spark, shared.folder)) == expected
+
+
 def test_extracted_bags_equal_those_made_slide_by_slide(shared):
     found = keyed(QUERIES["extract_feature_bags"](shared.spark, shared.folder), 3)
     brute_force.assert_same_arrays(found, expected_vectors(shared, "macenko"))
@@ -69,9 +80,9 @@ def test_extraction_reports_cleans_up_and_then_has_nothing_to_do(odd, tmp_path,
     assert "stay to do" in log.text and not list(tmp_path.glob("records/**/*.parquet"))
     assert json.loads((tmp_path / "extractors/vit_large.json").read_text())["input_px"] == 7
 
-    before = bag_files(tmp_path)
+    before = file_times(tmp_path)
     again = extract(odd, tmp_path)
-    assert again.n_new_bags == 0 and bag_files(tmp_path) == before
+    assert again.n_new_bags == 0 and file_times(tmp_path) == before
     assert again.plan.n_remaining == result.plan.n_remaining - result.n_new_bags > 0
 
 
@@ -97,14 +108,15 @@ def test_a_restart_ends_as_if_the_job_had_never_stopped(odd, tmp_path, monkeypat
         patch.setattr(owner, step, stop_the_second_time)
         extract(odd, tmp_path, normaliser="reinhard", slides_per_batch=7, batches_per_commit=1)
     records = TileRecords(odd.spark, str(tmp_path / "records/vit_large/reinhard"))
-    confirmed, before = stored_vectors(odd, tmp_path), bag_files(tmp_path)
+    confirmed, before = stored_vectors(odd, tmp_path), file_times(tmp_path / "vectors")
     assert confirmed and len(records.sets()) == 1
 
     result = extract(odd, tmp_path, normaliser="reinhard")
     expected = expected_vectors(odd, "reinhard")
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
     assert result.n_new_bags == len({key[0] for key in expected.keys() - confirmed.keys()})
-    assert before.items() <= bag_files(tmp_path).items() and not records.sets()
+    assert before.items() <= file_times(tmp_path).items() and not records.sets()
+    assert len(BagStore(odd.spark, str(tmp_path)).unused_writes()) == (step == "confirm")
 
 
 def test_a_pilot_extracts_only_its_sample(odd, tmp_path):
@@ -160,6 +172,7 @@ def test_the_whole_study_and_its_restart(shared, tmp_path):
     assert summary.oof_auc == pytest.approx(brute_force.auc(labels, scores))
     assert summary.oof_auc >= 0.7
 
-    before = bag_files(tmp_path / "store")
+    before = file_times(tmp_path / "store")
     again = run_study(shared, str(tmp_path), extractor, training=training).first()
-    assert tuple(again) == pytest.approx(tuple(summary)) and bag_files(tmp_path / "store") == before
+    assert tuple(again) == pytest.approx(tuple(summary))
+    assert file_times(tmp_path / "store") == before

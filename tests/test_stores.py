@@ -75,6 +75,16 @@ def test_staged_vectors_stay_invisible_until_confirmed(spark, tmp_path):
         store.confirm("never_written")
 
 
+@pytest.mark.parametrize("n_bags", [0, 2])
+def test_bags_are_counted_when_their_commit_is_a_snapshot(spark, tmp_path, monkeypatch, n_bags):
+    monkeypatch.setattr(upsert_table, "COMMITS_PER_SNAPSHOT", 1)
+    store = BagStore(spark, str(tmp_path))
+    for extractor in "ab":
+        rows = [(str(n), extractor, 0, 0, [1.0]) for n in range(n_bags)]
+        assert store.put(table(spark, "tile_features", rows)) == n_bags
+    assert store.vectors().count() == 2 * n_bags
+
+
 def test_cleaning_removes_exactly_the_returned_records(odd, tmp_path, log):
     cohort = extraction_cohort(odd.annotations())
     catalogue = FileCatalogue(odd.spark, str(tmp_path))
