@@ -22,7 +22,7 @@ from histomill.operators.cutting import cut_tiles
 from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.bag_store import BagStore
-from histomill.sources.csv_files import read_annotations
+from histomill.sources.csv_files import read_annotations, write_csv
 from histomill.sources.images import read_tile_images
 from histomill.sources.runs import RunFolders, read_model
 from histomill.sources.tables import StudyTables
@@ -65,10 +65,11 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivered listing and the current sheets into a stored annotations table."""
+    """Merge a delivered listing and the current sheets into stored annotations; export those."""
     tables = StudyTables(spark, args.tables)
     stored = annotation.AnnotationsTable(spark, f"{args.output}/annotations")
     stored.merge(tables["slide_listing"], _reports(tables, args))
+    write_csv(stored.read().drop("change_kind"), args.output, "annotations")
 
 
 def cut(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +107,13 @@ def import_vectors(spark: SparkSession, args: Namespace) -> None:
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
-    """Strike the tile records with a confirmed bag from the catalogue of the working store."""
+    """Strike tile records with a confirmed bag from the catalogue, and list them for deletion."""
     catalogue = maintain.FileCatalogue(spark, f"{args.output}/catalogue")
     catalogue.update(StudyTables(spark, args.tables)["store_files"])
     cohort = annotation.load_extraction_cohort(spark, args.annotations)
-    catalogue.clean_tile_records(cohort, args.extractor, args.dry_run).show(truncate=False)
+    removed = catalogue.clean_tile_records(cohort, args.extractor, args.dry_run)
+    if not args.dry_run:
+        removed.write.mode("append").parquet(f"{args.output}/removed_records.parquet")
 
 
 def train(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -72,9 +73,7 @@ def train_folds(
         lambda: folders.write_fold_predictions(predictions, models, model_tag),
         lambda: folders.write_pooled(predictions, runs),
     )
-    return TrainedFolds(
-        runs, model_tag, parts.count(), parts.count(y_true=1), parts.count("n_tiles")
-    )
+    return TrainedFolds(runs, model_tag, parts.n_patients, parts.n_driver, parts.n_tiles)
 
 
 def cross_validate(
@@ -141,10 +140,11 @@ def compare_extractors(
     shared, size = materialise_and_measure(
         slides_with_all(cohort, vectors, extractors), n_slides="count(*)"
     )
-    trained = [
-        train_folds(shared, vectors, extractor, folders, {extractor.name: settings}, folds)
+    trainings = (
+        partial(train_folds, shared, vectors, extractor, folders, {extractor.name: settings}, folds)
         for extractor in extractors
-    ]
+    )
+    trained = side_by_side(folders.spark, *trainings)
     scores = _auc_and_auprc(folders, [t.runs[0] for t in trained], trained[0].model_tag)
     rows = [
         (extractor.name, size["n_slides"], t.n_patients, t.n_driver, t.n_tiles, *score)
@@ -170,7 +170,7 @@ def train_final_model(
     with cached(bag_parts(cohort, vectors, extractor, settings)) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
     folder = folders.write_model(run, trial.model)
-    log.info("Trained on %d patients and saved the model in %s", parts.count(), folder)
+    log.info("Trained on %d patients and saved the model in %s", parts.n_patients, folder)
     return read_model(folders.spark, folder, trial.model.network, extractor)
 
 

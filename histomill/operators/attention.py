@@ -22,10 +22,11 @@ from histomill.functions.arrow import (
 from histomill.functions.sql import decode, literal, named
 from histomill.models.attention import AttentionMil
 from histomill.models.bags import BagModel
-from histomill.operators.joins import Lookup, join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import block_bags, good_vectors, vector_blocks
+from histomill.operators.vectors import NEIGHBOURHOOD, block_bags, good_vectors, vector_blocks
+from histomill.workspace import materialise
 
 TILES_TO_REVIEW = 8
 
@@ -57,9 +58,9 @@ def score_tiles(vectors: DataFrame, models: Sequence[BagModel]) -> DataFrame:
 
 def attention_weights(vectors: DataFrame, model: BagModel) -> DataFrame:
     """Every tile's logit, and its share of the attention within its slide."""
-    tiles = _tile_terms(vectors, model)
-    slides = pool_terms(tiles, ["slide"]).select("slide", "shift", "mass")
-    return join_splittable(tiles, slides, ["slide"]).select(
+    tiles = materialise(_tile_terms(vectors, model))
+    slides = Lookup.of(pool_terms(tiles, ["slide"]).select("slide", "shift", "mass"), "slide")
+    return slides.attach(tiles, spread_by=NEIGHBOURHOOD).select(
         *TILE_KEY, "logit", *named(attention=attention_of("logit"))
     )
 

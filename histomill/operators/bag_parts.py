@@ -62,9 +62,20 @@ class BagParts:
     n_split_bags: int
     n_partitions: int
 
-    def count(self, what: str = "n_patients", y_true: int | None = None) -> int:
-        """The total of ``n_patients`` or ``n_tiles``, in one class or both."""
-        return sum(getattr(s, what) for s in self.class_sizes if y_true in (None, s.y_true))
+    @property
+    def n_patients(self) -> int:
+        """The number of bags."""
+        return sum(size.n_patients for size in self.class_sizes)
+
+    @property
+    def n_driver(self) -> int:
+        """The number of bags with the label 1."""
+        return sum(size.n_patients for size in self.class_sizes if size.y_true == 1)
+
+    @property
+    def n_tiles(self) -> int:
+        """The number of vectors in all bags."""
+        return sum(size.n_tiles for size in self.class_sizes)
 
 
 class Scorer(NamedTuple):

@@ -8,7 +8,7 @@ from histomill.defaults import TILE_UM
 from histomill.functions.arrow import Batches, Columns, map_batches
 from histomill.functions.png import decode_png
 from histomill.functions.sql import named
-from histomill.operators.joins import join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.tiles import IS_GOOD_TILE, TILE_KEY
 from histomill.workspace import task_slots
 
@@ -68,7 +68,8 @@ def tile_audit(tiles: DataFrame, scans: DataFrame, tile_um: float = TILE_UM) ->
     on_grid = "(grid_x BETWEEN 0 AND n_across - 1 AND grid_y BETWEEN 0 AND n_down - 1)"
     expected = "coalesce(max(n_across * n_down), 0)"
     return (
-        join_splittable(positions, shapes, ["slide"], "left")
+        Lookup.of(shapes, "slide")
+        .attach(positions, "left", spread_by="grid_x")
         .groupBy("slide")
         .agg(
             *named(

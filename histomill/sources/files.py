@@ -97,7 +97,7 @@ class Folder:
         branches = " ".join(
             f"WHEN {_equal_to(by, values)} THEN {index}" for index, values in enumerate(targets)
         )
-        staging = TemporaryFolder(self, "_staging")
+        staging = OwnFolder(self, "_staging")
         routed = rows.selectExpr("*", f"CASE {branches} END AS target").drop(*by)
         routed.write.partitionBy("target").parquet(staging.path)
         written = set(staging.glob("target=*"))
@@ -117,7 +117,7 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
     """A subfolder under a new, random name: the only kind that this library ever deletes."""
 
     def __init__(self, parent: Folder, prefix: str):

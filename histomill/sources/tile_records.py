@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.functions.sql import named
 from histomill.operators.tiles import TILE_COLUMNS
 from histomill.sources import schemas
-from histomill.sources.files import COMPLETE_MARKER, Folder, TemporaryFolder
+from histomill.sources.files import COMPLETE_MARKER, Folder, OwnFolder
 from histomill.workspace import observed
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class TileRecords:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._own: dict[str, TemporaryFolder] = {}
+        self._own: dict[str, OwnFolder] = {}
 
     def sets(self) -> list[str]:
         """The names of the sets that are complete and not yet removed."""
@@ -39,7 +39,7 @@ class TileRecords:
 
     def write(self, tiles: DataFrame) -> list[str]:
         """Store the tiles as a new set and list its name; without tiles there is no set."""
-        folder = TemporaryFolder(self._folder, "set")
+        folder = OwnFolder(self._folder, "set")
         tiles, counts = observed(tiles.select(*TILE_COLUMNS), n_tiles="count(*)")
         tiles.write.parquet(folder.path)
         if not counts.get["n_tiles"]:

@@ -1,11 +1,10 @@
 """Upserts on plain Parquet: each writes only its own rows, and readers take the newest per key."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from histomill.sources.files import COMPLETE_MARKER, Folder
+from histomill.sources.files import COMPLETE_MARKER, Folder, OwnFolder
 
 # After this many commits the next one holds the whole table, so reads stay short.
 COMMITS_PER_SNAPSHOT = 16
@@ -15,13 +14,15 @@ class UpsertTable:
     """A table with one row per key, for one writer at a time.
 
     A commit is a new folder that counts once Spark has marked it complete. Nothing is changed
-    in place, so a writer that stops at any moment leaves the table whole, old or new.
+    in place, so a writer that stops at any moment leaves the table whole, old or new. A
+    long-lived writer deletes its own commits once two later snapshots have made them obsolete.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, version long"
         self._keys = list(keys)
+        self._own_commits: list[OwnFolder] = []
 
     def latest_version(self) -> int | None:
         """The version of the last commit, if there is one."""
@@ -45,11 +46,16 @@ class UpsertTable:
         if version is None:
             version = max(self._commits(), default=-1) + 1
         rows = rows.selectExpr("*", f"{version}L AS version")
-        n_earlier = len(self._since_snapshot(version))
-        if n_earlier >= COMMITS_PER_SNAPSHOT:
+        earlier = self._since_snapshot(version)
+        is_due = len(earlier) >= COMMITS_PER_SNAPSHOT
+        if is_due:
             rows = self._newest(rows.unionByName(self.read_with_versions(version)))
-        kind = "changes" if 0 < n_earlier < COMMITS_PER_SNAPSHOT else "snapshot"
-        rows.write.parquet(self._folder / f"{version:010d}-{kind}-{uuid.uuid4().hex}")
+        kind = "snapshot" if is_due or not earlier else "changes"
+        commit = OwnFolder(self._folder, f"{version:010d}-{kind}")
+        self._own_commits.append(commit)
+        rows.write.parquet(commit.path)
+        while is_due and self._own_commits[0].name < earlier[0]:
+            self._own_commits.pop(0).discard()
 
     def _commits(self) -> dict[int, str]:
         names = self._folder.children_holding(COMPLETE_MARKER)

@@ -25,8 +25,9 @@ class LiveTable:
     def wait(self) -> DataFrame:
         """Block until the queries end, and return the table. If one fails, all are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()
@@ -77,14 +78,14 @@ class Feed:
         A batch is stored under its own number and only sees earlier ones, so a replay after a
         stop gives the same rows again. `schema` is that of the rows that `finish` returns.
         """
-        path, schema = f"{self.output_folder}/{name}", schema or rows.schema.toDDL()
+        path = f"{self.output_folder}/{name}"
+        table = UpsertTable(self.spark, path, schema or rows.schema.toDDL(), keys)
 
         def store(batch: DataFrame, batch_no: int) -> None:
-            table = UpsertTable(batch.sparkSession, path, schema, keys)
             table.upsert(finish(batch, table.read(before=batch_no)) if finish else batch, batch_no)
 
         query = self._start(rows.writeStream.outputMode("update").foreachBatch(store), name)
-        return LiveTable([query], UpsertTable(self.spark, path, schema, keys).read)
+        return LiveTable([query], table.read)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -91,13 +91,13 @@ def test_from_archive_folders_and_sheet_exports_to_tiles(odd, run, tmp_path):
     assert tiles.where("length(pixels) = 192").count() == 12
 
 
-def test_small_commands(odd, run, annotations, tmp_path, log):
+def test_small_commands(odd, run, tmp_path, log):
     run("setup", "--study-folder", tmp_path / "study")
     assert (tmp_path / "study/datasets/primary.json").exists()
     run("merge", "--output", tmp_path)
     assert "'inserted': 31" in log.text
-    run("clean", *annotations, "--output", tmp_path, "--dry-run")
-    assert "Would remove 2 tile records" in log.text
+    run("clean", "--annotations", tmp_path / "annotations.csv", "--output", tmp_path)
+    assert odd.spark.read.parquet(str(tmp_path / "removed_records.parquet")).count() == 2
     run("query", "mutation_sheet_counts", "--output", tmp_path / "counts")
     assert odd.spark.read.parquet(str(tmp_path / "counts")).count() == 4
 

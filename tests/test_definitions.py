@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what its plain SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from histomill.plans.catalogue import QUERIES
@@ -24,37 +27,40 @@ SIZE_DEPENDENT = [
     "patient_decisions",
     "pr_curves",
     "roc_curves",
+    "tile_audit",
     "tissue_tiles",
     "top_attention_tiles",
 ]
 
-
-def check(name, tables):
-    assert_matches_sql(QUERIES[name](tables.spark, tables.folder), definition(name), tables.folder)
+ROWS_WITHOUT_INPUT = {"mil_option_sweep": 6, "extractor_comparison": 2, "slides_to_summary": 1}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_shared_tables(name, shared):
-    check(name, shared)
+def check_each(names, check, subtests):
+    """Small Spark jobs mostly wait for each other, so several queries are checked at a time."""
+    with ThreadPoolExecutor(4) as threads:
+        outcomes = {name: threads.submit(check, name) for name in names}
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(name, odd):
-    check(name, odd)
+def matches_definition(tables, name):
+    assert_matches_sql(QUERIES[name](tables.spark, tables.folder), definition(name), tables.folder)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_no_rows(name, empty):
-    check(name, empty)
+@pytest.mark.parametrize("study", ["shared", "odd", "empty"])
+def test_queries_match_their_definitions(request, subtests, study):
+    check_each(DEFINED, partial(matches_definition, request.getfixturevalue(study)), subtests)
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_the_plan_for_huge_input(name, odd):
-    check(name, odd)
+def test_the_plans_for_huge_input_match_too(odd, subtests):
+    check_each(SIZE_DEPENDENT, partial(matches_definition, odd), subtests)
+
 
+def test_the_other_queries_cope_with_no_rows(empty, subtests):
+    def check(name):
+        result = QUERIES[name](empty.spark, empty.folder)
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
-def test_the_other_queries_cope_with_no_rows(name, empty):
-    fixed_rows = {"mil_option_sweep": 6, "extractor_comparison": 2, "slides_to_summary": 1}
-    assert len(QUERIES[name](empty.spark, empty.folder).collect()) == fixed_rows.get(name, 0)
+    check_each(sorted(set(QUERIES) - set(DEFINED)), check, subtests)

@@ -104,7 +104,7 @@ def test_both_passes_over_the_pixels_share_one_shuffle(shared, name):
     assert plan.count("partial_collect_set") == 1 and "ReusedExchange" in plan
 
 
-@pytest.mark.parametrize("name", ["attention_weights", "top_attention_tiles", "mil_scores"])
+@pytest.mark.parametrize("name", ["slide_scores", "top_attention_tiles", "mil_scores"])
 def test_scoring_reads_vectors_once_and_shuffles_none(shared, name):
     plan = final_plan(QUERIES[name](shared.spark, shared.folder))
     [below_scoring] = re.findall(r"MapInArrow(.*?)FileScan", plan, re.DOTALL)

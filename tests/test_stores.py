@@ -24,6 +24,14 @@ def test_upserts_replace_by_key_across_snapshots_and_replays(spark, tmp_path, mo
         assert keyed(stored.read(before=version)) == expected
         expected |= changes
         assert keyed(stored.read()) == expected
+    assert {int(path.name[:10]) for path in (tmp_path / "t[1]").iterdir()} == {2, 3, 4}
+
+
+def test_a_writer_never_deletes_the_commits_of_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "COMMITS_PER_SNAPSHOT", 1)
+    for value in range(4):
+        UpsertTable(spark, str(tmp_path), PAIRS, ["k"]).upsert(table(spark, PAIRS, [("a", value)]))
+    assert len(list(tmp_path.iterdir())) == 4
 
 
 def test_a_write_that_stopped_is_not_part_of_the_table(spark, tmp_path):
