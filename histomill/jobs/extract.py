@@ -65,7 +65,7 @@ class Plan:
         """The names of the slides in a range of batches."""
         rows = self.slides.where(f"batch_no BETWEEN {first} AND {last}").select("slide")
         n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
-        return Lookup.of_known_size(rows, ["slide"], n_rows, ROW_OVERHEAD_BYTES + self.name_bytes)
+        return Lookup(rows, ["slide"], n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes))
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def extract_features(
     if not plan.n_remaining:
         return Extraction(plan)
 
-    rejected = _tiles_of(plan.batches(1, plan.n_batches), bad_tiles(tiles))
+    rejected = plan.batches(1, plan.n_batches).attach(bad_tiles(tiles), "left_semi", tiles)
     n_bad_tiles = quarantine(rejected, store.folder.path, "tiles")
     n_new_bags = 0
     for first in range(1, plan.n_batches + 1, options.batches_per_commit):
@@ -172,10 +172,10 @@ def _extract_slides(
     """Record, embed, confirm, clean up: in this order a stop loses nothing that is confirmed."""
     to_tile, inputs = slides, []
     if left_over := records.sets():
-        inputs.append(_tiles_of(slides, records.read(left_over)))
+        inputs.append(slides.attach(records.read(left_over), "left_semi"))
         recorded = records.read(left_over).select("slide").distinct()
         to_tile = Lookup.of(slides.rows.join(recorded, "slide", "left_anti"), "slide")
-    fresh = records.write(prepare_tiles(_tiles_of(to_tile, tiles), normaliser))
+    fresh = records.write(prepare_tiles(to_tile.attach(tiles, "left_semi"), normaliser))
     if not fresh and not left_over:
         return 0
     prepared = reduce(DataFrame.unionByName, inputs, records.read(fresh))
@@ -198,7 +198,3 @@ def _progress(
         signs.append(sighted_progress(sightings, extractor))
     per_slide = reduce(DataFrame.union, signs).groupBy("slide")
     return per_slide.agg(*named(is_done="any(is_done)", has_record="any(has_record)"))
-
-
-def _tiles_of(slides: Lookup, tiles: DataFrame) -> DataFrame:
-    return slides.attach(tiles, "left_semi", spread_by="grid_x, grid_y")

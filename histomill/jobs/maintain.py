@@ -10,7 +10,7 @@ from histomill.functions.sql import named, total
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
 from histomill.operators.store_files import current_files, removable_records
-from histomill.operators.vectors import BAG_KEY, NEIGHBOURHOOD, distinct_vectors, with_defect
+from histomill.operators.vectors import BAG_KEY, distinct_vectors, with_defect
 from histomill.sources import schemas
 from histomill.sources.bag_store import BagStore
 from histomill.sources.upsert_table import UpsertTable
@@ -24,7 +24,7 @@ def import_vectors(vectors: DataFrame, extractors: Iterable[Extractor], store: B
     extractors = list(extractors)
     if not store.is_empty():
         stored = Lookup.of(store.manifest().select(*BAG_KEY), *BAG_KEY)
-        vectors = stored.attach(vectors, "left_anti", spread_by=NEIGHBOURHOOD)
+        vectors = stored.attach(vectors, "left_anti")
     store.record_settings(extractors)
     n_bags = store.put(distinct_vectors(with_defect(vectors, extractors), ["defect", *BAG_KEY]))
     log.info("Imported %d bags into %s", n_bags, store.folder.path)

@@ -11,7 +11,6 @@ from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.joins import Lookup
-from histomill.operators.vectors import NEIGHBOURHOOD
 from histomill.sources.bag_store import BagStore
 from histomill.sources.runs import RunFolders
 from histomill.sources.tables import StudyTables
@@ -41,9 +40,8 @@ def run_study(
     ).plan
     own_bags = store.manifest(extractor.name)
     done_elsewhere = plan.slides.where("batch_no IS NULL").join(own_bags, "slide", "left_anti")
-    earlier_vectors = Lookup.of(done_elsewhere.select("slide"), "slide").attach(
-        tables["tile_features"], "left_semi", spread_by=NEIGHBOURHOOD
-    )
+    earlier_slides = Lookup.of(done_elsewhere.select("slide"), "slide")
+    earlier_vectors = earlier_slides.attach(tables["tile_features"], "left_semi")
     vectors = store.vectors(extractor.name).unionByName(earlier_vectors)
 
     folders = RunFolders(tables.spark, f"{output_folder}/runs")

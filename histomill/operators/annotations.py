@@ -12,7 +12,7 @@ from histomill.defaults import (
 )
 from histomill.functions.sql import literal, named, total
 from histomill.operators.inventory import INVENTORY_COLUMNS, best_copies
-from histomill.operators.joins import join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.labels import patient_labels
 
 IS_PRIMARY = f"sample_type_code = {literal(PRIMARY_TUMOUR)}"
@@ -33,15 +33,14 @@ def build_annotations(
     listing: DataFrame, reports: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY
 ) -> DataFrame:
     """Choose one file per listed slide and label it from the mutation reports."""
-    return label_slides(best_copies(listing, priority), patient_labels(reports))
+    labels = Lookup.for_one_join(patient_labels(reports), "patient")
+    return label_slides(best_copies(listing, priority), labels)
 
 
-def label_slides(slides: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each slide its patient's labels. A known patient's null cancer type stays null."""
-    labels = labels.selectExpr("*", "true AS is_known")
-    values = {name: f"if(is_known, {name}, {literal(v)})" for name, v in UNLABELLED.items()}
-    joined = join_splittable(slides, labels, ["patient"], "left")
-    return joined.select(*INVENTORY_COLUMNS, *named(**values))
+def label_slides(slides: DataFrame, labels: Lookup) -> DataFrame:
+    """Give each slide its `patient_labels`. A known patient's null cancer type stays null."""
+    values = {name: f"if(driver IS NULL, {literal(v)}, {name})" for name, v in UNLABELLED.items()}
+    return labels.attach(slides, "left").select(*INVENTORY_COLUMNS, *named(**values))
 
 
 def annotation_changes(

@@ -25,7 +25,7 @@ from histomill.models.bags import BagModel
 from histomill.operators.joins import Lookup
 from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import NEIGHBOURHOOD, block_bags, good_vectors, vector_blocks
+from histomill.operators.vectors import block_bags, good_vectors, vector_blocks
 from histomill.workspace import materialise
 
 TILES_TO_REVIEW = 8
@@ -60,7 +60,7 @@ def attention_weights(vectors: DataFrame, model: BagModel) -> DataFrame:
     """Every tile's logit, and its share of the attention within its slide."""
     tiles = materialise(_tile_terms(vectors, model))
     slides = Lookup.of(pool_terms(tiles, ["slide"]).select("slide", "shift", "mass"), "slide")
-    return slides.attach(tiles, spread_by=NEIGHBOURHOOD).select(
+    return slides.attach(tiles).select(
         *TILE_KEY, "logit", *named(attention=attention_of("logit"))
     )
 
@@ -70,7 +70,7 @@ def top_tiles(
 ) -> DataFrame:
     """The tiles of each patient that the model attends to most, ranked from 1."""
     slides = Lookup.of(cohort.select("slide", "patient"), "slide")
-    tiles = slides.attach(_tile_terms(slides.prefilter(vectors), model))
+    tiles = slides.attach(_tile_terms(slides.prefilter(vectors), model), keys_from=vectors)
     order = "PARTITION BY patient ORDER BY logit DESC, slide, grid_y, grid_x"
     # Spark applies the rank limit in every map task too, so no task sorts a whole bag.
     best = tiles.selectExpr("*", f"row_number() OVER ({order}) AS tile_rank").where(
@@ -97,8 +97,8 @@ def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> Da
     slides = Lookup.of(cohort.select("slide", "patient"), "slide")
     good = slides.prefilter(good_vectors(vectors, [model.extractor]))
     schema = "slide string, n_tiles int, top double, logit double, value array<double>"
-    blocks = slides.attach(map_batches(vector_blocks(good, ["slide"]), pool_blocks, schema))
-    return pool_terms(blocks, ["patient"], top="top").select(
+    blocks = map_batches(vector_blocks(good, ["slide"]), pool_blocks, schema)
+    return pool_terms(slides.attach(blocks, keys_from=vectors), ["patient"], top="top").select(
         "patient", "n_tiles", *named(max_attention=attention_of("top"), pooled="value")
     )
 
@@ -106,7 +106,7 @@ def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> Da
 def score_patients(cohort: DataFrame, vectors: DataFrame, models: Sequence[BagModel]) -> DataFrame:
     """Per model and patient with a bag: label, bag size, ``log_odds`` and both class chances."""
     slides = Lookup.of(cohort.select("slide", "patient", "driver"), "slide")
-    tiles = slides.attach(_distinct_scores(slides.prefilter(vectors), models))
+    tiles = slides.attach(_distinct_scores(slides.prefilter(vectors), models), keys_from=vectors)
     per_model = ", ".join(
         f"struct({literal(model.name)}, logit_{i} AS logit, value_{i} AS value)"
         for i, model in enumerate(models)

@@ -21,11 +21,11 @@ from histomill.functions.sql import literal, named, seeded_draw
 from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
-from histomill.operators.joins import Lookup, join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import NEIGHBOURHOOD, count_tiles, good_vectors
+from histomill.operators.vectors import count_tiles, good_vectors
 from histomill.workspace import materialise
 
 NO_FOLD = 0
@@ -101,7 +101,7 @@ def bag_parts(
     keys = ["patient", "y_true", "fold", "part", "n_parts"]
     grouped = (
         _bag_members(cohort, vectors, extractor, settings, folds)
-        .attach(good_vectors(vectors, [extractor]), spread_by=NEIGHBOURHOOD)
+        .attach(good_vectors(vectors, [extractor]), keys_from=vectors)
         .selectExpr("*", f"{seeded_draw(settings.seed, *TILE_KEY)} AS draw")
         .selectExpr("*", "pmod(draw, n_parts) AS part")
         .groupBy(*keys)
@@ -217,7 +217,7 @@ def _bag_members(
         patients = patients.selectExpr("*", f"{NO_FOLD} AS fold")
     else:
         patients = with_folds(patients, folds, settings.seed)
-    members = join_splittable(slides.select("slide", "patient"), patients, ["patient"])
+    members = Lookup.of(patients, "patient").attach(slides.select("slide", "patient"))
     return Lookup.of(members, "slide")
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from histomill.defaults import BAG_SIZE, SEED
 from histomill.functions.sql import named, seeded_draw, total
 from histomill.models.extractors import Extractor
-from histomill.operators.joins import Lookup, join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import NEIGHBOURHOOD, count_tiles, distinct_vectors, good_vectors
+from histomill.operators.vectors import count_tiles, distinct_vectors, good_vectors
 
 
 def bag_sizes(cohort: DataFrame, vectors: DataFrame, extractor: Extractor) -> DataFrame:
@@ -56,14 +56,13 @@ def capped_bags(
     slides = Lookup.of(cohort.select("slide", "patient"), "slide")
     ticket = f"struct({seeded_draw(seed, *TILE_KEY)} AS draw, {', '.join(TILE_KEY)})"
     cut_offs = (
-        slides.attach(slides.prefilter(tiles).select(*TILE_KEY).distinct())
+        slides.attach(slides.prefilter(tiles).select(*TILE_KEY).distinct(), keys_from=vectors)
         .selectExpr("patient", f"{ticket} AS cut_off")
         .selectExpr("*", "row_number() OVER (PARTITION BY patient ORDER BY cut_off) AS place")
         .where(f"place = {int(bag_size)}")
         .drop("place")
     )
-    limits = Lookup.of(join_splittable(slides.rows, cut_offs, ["patient"], "left"), "slide")
-    drawn = limits.attach(tiles, spread_by=NEIGHBOURHOOD).where(
-        f"cut_off IS NULL OR {ticket} <= cut_off"
-    )
+    limits = Lookup.of(Lookup.of(cut_offs, "patient").attach(slides.rows, "left"), "slide")
+    is_drawn = f"cut_off IS NULL OR {ticket} <= cut_off"
+    drawn = limits.attach(tiles, keys_from=vectors).where(is_drawn)
     return distinct_vectors(drawn, ["slide", "patient"]).select(*TILE_KEY, "patient", "features")

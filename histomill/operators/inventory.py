@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from histomill.defaults import SOURCE_PRIORITY
 from histomill.functions import barcodes
 from histomill.functions.sql import computed_once, decode, named, total
-from histomill.operators.joins import join_splittable
+from histomill.operators.joins import Lookup
 
 INVENTORY_COLUMNS = (
     "patient",
@@ -96,7 +96,8 @@ def redundant_copies(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORI
         "slide", "gcs_path AS kept_path", "source_bucket AS kept_bucket"
     )
     return (
-        join_splittable(files, kept, ["slide"])
+        Lookup.for_one_join(kept, "slide")
+        .attach(files)
         .where("gcs_path != kept_path OR source_bucket != kept_bucket")
         .select("gcs_path", "source_bucket", "slide", "size_bytes", "kept_path", "kept_bucket")
     )

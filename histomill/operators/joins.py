@@ -7,94 +7,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from histomill.workspace import materialise_and_measure
+from histomill.functions.sql import named, total
+from histomill.workspace import materialise_and_measure, task_slots
 
 BROADCAST_LIMIT_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 64
-SALTS_PER_KEY = 4096
 
+# Spark estimates sizes from compressed files, so an estimate is taken this many times over.
+ESTIMATE_MARGIN = 32
 
-def join_splittable(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join so that adaptive execution can split a hot key over many tasks.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing
-    later relies on its partitioning. That fails in the usual case, where the lookup was just
-    grouped by the key or the result is about to be. Joining on the key's hash as well gives
-    the join shuffles of its own. Spark still broadcasts a lookup that it finds to be small.
-    """
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    facts, lookup = facts.selectExpr("*", key_hash), lookup.selectExpr("*", key_hash)
-    return facts.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-def join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join with each key's facts spread over tasks by the expression `spread_by`.
-
-    A lookup row is copied only to the salts that its facts use, so rare keys cost nothing
-    extra. The facts' key columns are read twice: this suits wide rows straight from a scan.
-    Exact copies of one row share a salt; adaptive execution can still split those.
-    """
-    facts = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS_PER_KEY}) AS _salt")
-    copies = facts.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return facts.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, whose size has been measured.
+    """A table with one row per key and a known size: broadcast if small, else joined salted.
 
-    Spark cannot estimate the size of a table that comes out of joins, so it would shuffle
-    pixels or vectors before finding that it need not have. Measuring first avoids that.
+    Spark cannot tell the size of a table that comes out of joins, so it would shuffle pixels or
+    vectors by a skewed key before finding that it need not have. Measuring first avoids that.
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    fits_in_memory: bool
+    keys: Sequence[str]
+    n_bytes: float
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
         """Compute the rows once and measure them."""
-        rows, size = materialise_and_measure(
-            rows, n_rows="count(*)", row_bytes=f"coalesce(avg({_row_bytes(rows.schema)}), 0)"
-        )
-        return cls.of_known_size(rows, keys, **size)
+        rows, size = materialise_and_measure(rows, n_bytes=total(_row_bytes(rows.schema)))
+        return cls(rows, keys, size["n_bytes"])
 
     @classmethod
-    def of_known_size(
-        cls, rows: DataFrame, keys: Sequence[str], n_rows: int, row_bytes: float
-    ) -> "Lookup":
-        """For rows that were counted before. A session that forbids broadcasts is respected."""
-        allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] != "-"
-        is_small = n_rows * row_bytes <= BROADCAST_LIMIT_BYTES
-        return cls(rows, tuple(keys), allowed and is_small)
+    def for_one_join(cls, rows: DataFrame, *keys: str) -> "Lookup":
+        """Like `of`, but rows that are plainly small by their input files stay in the lazy plan."""
+        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        lazy = cls(rows, keys, ESTIMATE_MARGIN * int(str(estimate)))
+        return lazy if lazy.fits_in_memory else cls.of(rows, *keys)
 
     @property
-    def hinted(self) -> DataFrame:
-        """The rows for use in any join, marked for broadcast if they are small enough."""
-        return F.broadcast(self.rows) if self.fits_in_memory else self.rows
+    def fits_in_memory(self) -> bool:
+        """Whether to broadcast. A session that forbids broadcasts is respected."""
+        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.n_bytes <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
 
     def attach(
-        self, facts: DataFrame, how: str = "inner", spread_by: str | None = None
+        self, facts: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
     ) -> DataFrame:
-        """Join to the facts: by broadcast if small, else salted by `spread_by` or splittable."""
+        """Join to the facts, which are the left side.
+
+        Salting has to count the facts' keys first. If the facts are costly to compute,
+        `keys_from` names a table with about the same keys that is cheaper to read.
+        """
         if self.fits_in_memory:
-            return facts.join(self.hinted, list(self.keys), how)
-        if spread_by:
-            return join_salted(facts, self.rows, self.keys, spread_by, how)
-        return join_splittable(facts, self.rows, self.keys, how)
+            return facts.join(F.broadcast(self.rows), list(self.keys), how)
+        hot_keys = _hot_keys(facts if keys_from is None else keys_from, self.keys)
+        return _join_salted(facts, self.rows, list(self.keys), hot_keys, how)
 
     def prefilter(self, facts: DataFrame) -> DataFrame:
         """Drop facts without a match if that takes no shuffle, else keep them all.
 
         For wide rows that are first reduced, and only then joined with `attach`.
         """
-        if not self.fits_in_memory:
-            return facts
-        return facts.join(self.hinted, list(self.keys), "left_semi")
+        return self.attach(facts, "left_semi") if self.fits_in_memory else facts
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one salt should get, and ``_n_salts`` in proportion.
+
+    There cannot be more such keys than salts, so the result is small whatever the data.
+    """
+    counts, measured = materialise_and_measure(
+        facts.groupBy(*keys).agg(*named(_n_rows="count(*)")), n_facts=total("_n_rows")
+    )
+    rows_per_salt = measured["n_facts"] // (SALTS_PER_TASK * task_slots(facts.sparkSession)) + 1
+    return counts.where(f"_n_rows > {rows_per_salt}").select(
+        *keys, *named(_n_salts=f"int(ceil(_n_rows / {rows_per_salt}))")
+    )
+
+
+def _join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot_keys: DataFrame, how: str
+) -> DataFrame:
+    """Deal the facts of each hot key to its salts, and copy only those keys' lookup rows.
+
+    The salt is the partition that a fact comes from. Unlike a hash of the row, that also spreads
+    exact copies; unlike a random number, it is the same when a task is retried.
+    """
+    n_salts = "coalesce(_n_salts, 1)"
+    dealt, copied = (
+        rows.join(F.broadcast(hot_keys), keys, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+        for rows, salt in (
+            (facts, f"spark_partition_id() % {n_salts}"),
+            (lookup, f"explode(sequence(0, {n_salts} - 1))"),
+        )
+    )
+    return dealt.join(copied.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from histomill.defaults import FOLDS, SEED
 from histomill.functions.sql import named
 from histomill.operators.cohorts import cohort_patients
-from histomill.operators.joins import join_splittable
+from histomill.operators.joins import Lookup
 from histomill.operators.ordering import shuffled
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,8 @@ def slide_roles(cohort: DataFrame, patient_folds: DataFrame, folds: int = FOLDS)
     """One row per fold and slide: "val" in the fold of the slide's patient, else "train"."""
     own_folds = patient_folds.selectExpr("patient", "fold AS own_fold")
     return (
-        join_splittable(cohort, own_folds, ["patient"])
+        Lookup.of(own_folds, "patient")
+        .attach(cohort)
         .selectExpr("*", f"explode(sequence(1, {folds})) AS fold")
         .selectExpr(
             "fold",

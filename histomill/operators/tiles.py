@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from histomill.functions.arrow import joined_bytes
 from histomill.functions.sql import named
-from histomill.operators.joins import join_splittable
 
 TILE_KEY = ("slide", "grid_x", "grid_y")
 TILE_COLUMNS = (*TILE_KEY, "tile_px", "pixels")
@@ -60,7 +59,7 @@ def blocks_with(tiles: DataFrame, per_slide: DataFrame) -> DataFrame:
     pixels are neither shuffled again nor gathered by slide, and nothing has to be broadcast.
     """
     layout = _with_block(tiles).select(*_BLOCK_KEY).distinct()
-    per_block = join_splittable(layout, per_slide, ["slide"])
+    per_block = layout.join(per_slide, "slide")
     return tile_blocks(tiles).join(per_block.hint("shuffle_hash"), _BLOCK_KEY)
 
 

@@ -136,8 +136,7 @@ def _step_rows(
         .agg(*named(whole=terms))
     )
     row_bytes = 128 + 48 * sum(scorer.network.n_branches for scorer in scorers)
-    lookup = Lookup.of_known_size(whole_bags, ["patient"], parts.n_split_bags, row_bytes)
-    return lookup.attach(rows, "left", spread_by="part")
+    return Lookup(whole_bags, ["patient"], parts.n_split_bags * row_bytes).attach(rows, "left")
 
 
 def _whole_bag_terms(

@@ -30,7 +30,6 @@ NORM = "sqrt(aggregate(features, 0D, (squares, value) -> squares + double(value)
 
 # A block is a square of at most 2^4 by 2^4 neighbouring tiles.
 _BLOCK_BITS = 4
-NEIGHBOURHOOD = f"shiftright(grid_x, {_BLOCK_BITS}), shiftright(grid_y, {_BLOCK_BITS})"
 
 # NaN sorts above infinity, and array_contains gives null rather than false if an element is null.
 _IS_FINITE = "array_max(features) < float('inf') AND NOT array_contains(features, float('-inf'))"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.functions.sql import literal, named
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
-from histomill.operators.vectors import BAG_KEY, NEIGHBOURHOOD, NORM, VECTOR_COLUMNS
+from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS
 from histomill.sources import schemas
 from histomill.sources.files import COMPLETE_MARKER, Folder, safe_name
 from histomill.sources.upsert_table import UpsertTable
@@ -58,7 +58,7 @@ class BagStore:
             bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
             current = Lookup.of(bags, *bags.columns)
             candidates = self._read(_writes_of(current.rows))
-            stored = current.attach(candidates, "left_semi", spread_by=NEIGHBOURHOOD)
+            stored = current.attach(candidates, "left_semi")
         if extractor is not None:
             stored = stored.where(f"extractor = {literal(extractor)}")
         return stored.where(f"defect = '{_SOUND}'").select(*VECTOR_COLUMNS)

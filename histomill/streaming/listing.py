@@ -27,7 +27,7 @@ def keep_annotations(
 
     The state holds the best copy of each slide. Labels are read once, when the stream starts.
     """
-    labels = Lookup.of(patient_labels(reports), "patient").hinted
+    labels = Lookup.of(patient_labels(reports), "patient")
     return feed.upsert(
         inventory.best_copies(feed.read("slide_listing"), priority),
         "annotations",

@@ -7,10 +7,8 @@ import numpy as np
 import pytest
 
 from histomill.operators import joins, ordering
-from histomill.operators.annotations import label_slides
-from histomill.operators.inventory import best_copies
-from histomill.operators.joins import Lookup, join_salted
-from histomill.operators.labels import patient_labels
+from histomill.operators.annotations import build_annotations
+from histomill.operators.joins import Lookup
 from histomill.operators.ordering import Ordered
 from histomill.operators.softmax import POOLED_LOGIT, pool_terms
 from histomill.operators.tiles import tile_blocks
@@ -18,7 +16,12 @@ from histomill.operators.vectors import vector_blocks
 from histomill.plans.catalogue import QUERIES
 from tests.support import assert_same_rows, final_plan, keyed, rows_of, session_settings, table
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Without these, Spark itself would hide a skewed join of small tables.
+UNAIDED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def largest_share(rows, group="spark_partition_id()"):
@@ -27,40 +30,30 @@ def largest_share(rows, group="spark_partition_id()"):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("spread_by", [None, "id"])
-def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how, spread_by):
+@pytest.mark.parametrize("make", [Lookup.of, Lookup.for_one_join])
+def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how, make):
     facts = spark.range(200).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 9, 5)) AS k")
     rows = spark.range(6).selectExpr("id AS k", "string(id) AS name")
-    assert Lookup.of(rows, "k").fits_in_memory
+    assert make(rows, "k").fits_in_memory
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
-    lookup = Lookup.of(rows, "k")
+    lookup = make(rows, "k")
     assert not lookup.fits_in_memory and lookup.prefilter(facts) is facts
-    joined = lookup.attach(facts, how, spread_by)
-    assert_same_rows(rows_of(joined), rows_of(facts.join(rows, "k", how)))
+    assert_same_rows(rows_of(lookup.attach(facts, how)), rows_of(facts.join(rows, "k", how)))
 
 
-def test_salting_spreads_a_single_key_over_all_tasks(spark):
-    facts = spark.range(8000).selectExpr("id", "id DIV 8000 AS k")
-    settings = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, settings):
-        joined = join_salted(facts, spark.range(2).toDF("k"), ["k"], "id")
-        assert largest_share(joined) < 0.2
+def test_salting_spreads_even_exact_copies_of_one_row(spark):
+    facts = spark.range(0, 8000, numPartitions=40).selectExpr("id DIV 8000 AS k")
+    with session_settings(spark, UNAIDED):
+        joined = Lookup.of(spark.range(2).toDF("k"), "k").attach(facts)
+        assert joined.count() == 8000 and largest_share(joined) < 0.25
 
 
-def test_a_patient_with_most_slides_is_split_in_the_label_join(odd):
-    owner, file_id = "if(id % 2 = 0, 1, id % 9999)", "md5(string(id))"
-    path = f"format_string('TCGA-B1-%04d-01Z-00-DX1.%s.svs', {owner}, {file_id})"
+def test_a_patient_with_half_of_all_slides_is_spread_in_the_label_join(odd):
+    path = "format_string('TCGA-B1-%04d-01Z-00-DX%d.svs', if(id % 2 = 0, 1, id % 9999), id)"
     listing = odd.spark.range(60_000).selectExpr(f"{path} AS gcs_path", "'x' AS source_bucket")
-    settings = {
-        **NO_BROADCAST,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(odd.spark, settings):
-        labelled = label_slides(best_copies(listing), patient_labels(odd.reports()))
-        per_patient = labelled.groupBy("patient", "driver").agg({"slide": "max"})
-        assert "skew=true" in final_plan(per_patient)
+    with session_settings(odd.spark, UNAIDED):
+        annotations = build_annotations(listing, odd.reports()).checkpoint()
+        assert largest_share(annotations) < 0.15
 
 
 def test_slices_stay_even_when_keys_crowd_together(spark, monkeypatch):
@@ -117,4 +110,6 @@ def test_plans_for_huge_input_gather_nothing_in_one_place(odd, name):
     # The Bloom filters that Spark adds by itself are merged in one task, but have a fixed size.
     with session_settings(odd.spark, {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}):
         plan = final_plan(QUERIES[name](odd.spark, odd.folder))
-    assert not re.search("SinglePartition|Cartesian|Broadcast", plan)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+    broadcast_inputs = re.findall(r"- BroadcastExchange.*\n(.*)", plan)
+    assert all("_n_salts" in line for line in broadcast_inputs), "only hot keys may be broadcast"
