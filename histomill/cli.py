@@ -93,6 +93,7 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _TABLES,
         _ANNOTATIONS,
         _OUTPUT,
+        _option("--mount", "where executors see the archive", nargs=2, metavar=("URI", "FOLDER")),
         _option("--format", "kind of the slide files", choices=READERS, default="scanner"),
         _option("--tile-px", "side of a tile in pixels", type=int, default=defaults.TILE_PX),
         _option("--tile-um", "side of a tile in microns", type=float, default=defaults.TILE_UM),

@@ -18,11 +18,11 @@ from histomill.jobs.study import run_study
 from histomill.models.extractors import Extractor, pretrained_extractor
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
-from histomill.operators.cutting import cut_tiles
+from histomill.operators.cutting import cut_tiles, with_mounted_paths
 from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.bag_store import BagStore
-from histomill.sources.csv_files import read_annotations, write_csv
+from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.images import read_tile_images
 from histomill.sources.runs import RunFolders, read_model
 from histomill.sources.tables import StudyTables
@@ -69,12 +69,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     tables = StudyTables(spark, args.tables)
     stored = annotation.AnnotationsTable(spark, f"{args.output}/annotations")
     stored.merge(tables["slide_listing"], _reports(tables, args))
-    write_csv(stored.read().drop("change_kind"), args.output, "annotations")
+    write_annotations(stored.read(), args.output)
 
 
 def cut(spark: SparkSession, args: Namespace) -> None:
     """Cut the cohort's slide files into a new slide_tiles table."""
     cohort = annotation.load_extraction_cohort(spark, args.annotations)
+    if args.mount:
+        cohort = with_mounted_paths(cohort, *args.mount)
     scans = StudyTables(spark, args.tables)["slide_scans"]
     tiles = cut_tiles(cohort, scans, READERS[args.format], args.tile_px, args.tile_um)
     tiles.write.parquet(f"{args.output}/slide_tiles.parquet")

@@ -7,7 +7,7 @@ import numpy as np
 
 from histomill.functions.numerics import resampling_weights
 from histomill.functions.png import decode_png
-from histomill.functions.storage import open_storage, read_bytes
+from histomill.functions.storage import mounted_path, read_bytes
 
 
 class SlideImage(Protocol):
@@ -28,9 +28,11 @@ class ScannerFile:
     def __init__(self, location: str, width_px: int, height_px: int):
         import openslide
 
+        if not (path := mounted_path(location)):
+            raise ValueError(f"{location} must be mounted on the executors to be cut")
         self._damaged = openslide.OpenSlideError
         try:
-            self._slide = openslide.OpenSlide(open_storage(location)[1])
+            self._slide = openslide.OpenSlide(path)
         except self._damaged as error:
             raise OSError(f"Cannot open {location}") from error
 

@@ -2,16 +2,24 @@
 
 import os
 import re
+from urllib.parse import quote
 
 from pyarrow import fs
 
 
-def open_storage(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a mounted path or a URI, and the path within it."""
+def mounted_path(location: str) -> str | None:
+    """The path under which native libraries can open a file, or None if it is remote."""
     scheme, _, rest = location.partition("://")
     if rest and scheme != "file":
-        return fs.FileSystem.from_uri(re.sub(r"\As3a://", "s3://", location))
-    return fs.LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:/+", "/", location))
+        return None
+    return os.path.abspath(re.sub(r"\Afile:/+", "/", location))
+
+
+def open_storage(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a mounted path or a URI, and the path within it."""
+    if path := mounted_path(location):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3a://", "s3://", location), safe="/:@"))
 
 
 def read_bytes(location: str) -> bytes:
@@ -19,9 +27,3 @@ def read_bytes(location: str) -> bytes:
     storage, path = open_storage(location)
     with storage.open_input_file(path) as stream:
         return stream.read()
-
-
-def local_path_or_bytes(location: str) -> str | bytes:
-    """For libraries that take either: the path if it is mounted, else the file's content."""
-    storage, path = open_storage(location)
-    return path if isinstance(storage, fs.LocalFileSystem) else read_bytes(location)

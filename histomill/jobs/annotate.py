@@ -15,7 +15,7 @@ from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.labels import HAS_PATIENT, stack_sheets
 from histomill.sources import schemas
 from histomill.sources.archive import list_slide_files
-from histomill.sources.csv_files import read_annotations, read_sheets, write_csv
+from histomill.sources.csv_files import read_annotations, read_sheets, write_annotations
 from histomill.sources.quarantine import quarantine
 from histomill.sources.upsert_table import UpsertTable
 from histomill.workspace import observed, side_by_side
@@ -40,7 +40,7 @@ def annotate(
     priority: Sequence[str] = SOURCE_PRIORITY,
 ) -> Annotated:
     """Write ``annotations.csv``, replacing an earlier one, and report on the cohort."""
-    path = write_csv(build_annotations(listing, reports, priority), output_folder, "annotations")
+    path = write_annotations(build_annotations(listing, reports, priority), output_folder)
     rows = read_annotations(listing.sparkSession, path)
     totals, by_slide_type, by_cancer_type, n_files = side_by_side(
         listing.sparkSession,

@@ -17,7 +17,7 @@ from histomill.operators.staining import NORMALISERS, prepare_tiles
 from histomill.operators.store_files import extraction_plan, sighted_progress
 from histomill.operators.tiles import bad_tiles
 from histomill.sources.bag_store import BagStore
-from histomill.sources.csv_files import read_annotations, write_csv
+from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.files import safe_name
 from histomill.sources.quarantine import quarantine
 from histomill.sources.tile_records import TileRecords
@@ -65,7 +65,7 @@ class Plan:
         """The names of the slides in a range of batches."""
         rows = self.slides.where(f"batch_no BETWEEN {first} AND {last}").select("slide")
         n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
-        return Lookup(rows, ["slide"], n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes))
+        return Lookup.at_most(n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes), rows, "slide")
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def extract_features(
     if options.sample is not None:
         cohort = balanced_sample(cohort, options.sample, options.seed)
         if not options.dry_run:
-            path = write_csv(cohort, store.folder.path, "sampled_annotations")
+            path = write_annotations(cohort, store.folder.path, "sampled_annotations")
             cohort = read_annotations(spark, path)
     progress = _progress(store, records, sightings, extractor.name)
     plan = plan_extraction(cohort, progress, options.slides_per_batch)
@@ -190,6 +190,8 @@ def _extract_slides(
 def _progress(
     store: BagStore, records: TileRecords, sightings: DataFrame | None, extractor: str
 ) -> DataFrame:
+    if sightings is not None and store.is_empty() and not records.sets():
+        return sighted_progress(sightings, extractor)
     signs = [
         store.manifest(extractor).selectExpr("slide", "n_tiles > 0 is_done", "false has_record"),
         records.read().selectExpr("slide", "false", "true"),

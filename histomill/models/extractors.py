@@ -8,7 +8,7 @@ import numpy as np
 from pyspark import TaskContext
 
 from histomill.functions.numerics import project, resampling_weights
-from histomill.functions.storage import local_path_or_bytes
+from histomill.functions.storage import mounted_path, read_bytes
 
 Forward = Callable[[np.ndarray], np.ndarray]
 
@@ -52,7 +52,8 @@ class OnnxNetwork:
         task = TaskContext.get()
         options.intra_op_num_threads = task.cpus() if task else 1
         usable = [name for name in self.providers if name in onnxruntime.get_available_providers()]
-        session = onnxruntime.InferenceSession(local_path_or_bytes(self.path), options, usable)
+        model = mounted_path(self.path) or read_bytes(self.path)
+        session = onnxruntime.InferenceSession(model, options, usable)
         input_name = session.get_inputs()[0].name
 
         def forward(inputs: np.ndarray) -> np.ndarray:

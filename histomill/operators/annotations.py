@@ -33,7 +33,7 @@ def build_annotations(
     listing: DataFrame, reports: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY
 ) -> DataFrame:
     """Choose one file per listed slide and label it from the mutation reports."""
-    labels = Lookup.for_one_join(patient_labels(reports), "patient")
+    labels = Lookup.estimated(patient_labels(reports), "patient")
     return label_slides(best_copies(listing, priority), labels)
 
 

@@ -21,12 +21,12 @@ from histomill.functions.sql import literal, named, seeded_draw
 from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
+from histomill.operators.bags import with_patient_columns
 from histomill.operators.joins import Lookup
 from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import count_tiles, good_vectors
-from histomill.workspace import materialise
 
 NO_FOLD = 0
 
@@ -208,17 +208,16 @@ def _bag_members(
     whole_bag_part = WHOLE_BAG_PART_BYTES // (4 * extractor.num_features)
     part_size = max(settings.bag_size or whole_bag_part, MIN_PART_TILES)
     own = vectors.where(f"extractor = {literal(extractor.name)}")
-    slides = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
-    slides = materialise(slides.select("slide", "patient", "driver", "n_tiles"))
-    patients = slides.groupBy("patient").agg(
+    counted = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
+    slides = Lookup.of(counted.select("slide", "patient", "driver", "n_tiles"), "slide")
+    patients = slides.rows.groupBy("patient").agg(
         *named(y_true="max(driver)", n_parts=f"greatest(sum(n_tiles) DIV {part_size}, 1)")
     )
     if folds is None:
         patients = patients.selectExpr("*", f"{NO_FOLD} AS fold")
     else:
         patients = with_folds(patients, folds, settings.seed)
-    members = Lookup.of(patients, "patient").attach(slides.select("slide", "patient"))
-    return Lookup.of(members, "slide")
+    return with_patient_columns(slides, patients)
 
 
 def _pack(batches: Batches) -> Iterator[Columns]:

@@ -40,6 +40,16 @@ def slides_with_all(
     return cohort.join(covered, "slide", "left_semi")
 
 
+def with_patient_columns(slides: Lookup, patients: DataFrame) -> Lookup:
+    """A lookup from slide to patient, extended by a table derived from it, one row per patient.
+
+    The added columns may take as much room as a slide's own row; that bounds both joins.
+    """
+    per_patient = Lookup.at_most(slides.n_bytes, patients, "patient")
+    extended = per_patient.attach(slides.rows.select("slide", "patient"), "left")
+    return Lookup.at_most(2 * slides.n_bytes, extended, "slide")
+
+
 def capped_bags(
     cohort: DataFrame,
     vectors: DataFrame,
@@ -62,7 +72,7 @@ def capped_bags(
         .where(f"place = {int(bag_size)}")
         .drop("place")
     )
-    limits = Lookup.of(Lookup.of(cut_offs, "patient").attach(slides.rows, "left"), "slide")
+    limits = with_patient_columns(slides, cut_offs)
     is_drawn = f"cut_off IS NULL OR {ticket} <= cut_off"
     drawn = limits.attach(tiles, keys_from=vectors).where(is_drawn)
     return distinct_vectors(drawn, ["slide", "patient"]).select(*TILE_KEY, "patient", "features")

@@ -6,10 +6,12 @@ from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from histomill.defaults import TILE_PX, TILE_UM
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.slide_images import ScannerFile, SlideImage
+from histomill.functions.sql import literal
 from histomill.operators.scans import grid_patches, grid_shapes
 
 # A task opens a file once for up to 32 by 32 tiles, which are 200 MB at 256 pixels.
@@ -40,6 +42,14 @@ def cut_tiles(
     return map_batches(grid_patches(shapes, _PATCH_TILES), cut, schema)
 
 
+def with_mounted_paths(files: DataFrame, archive: str, mount_point: str) -> DataFrame:
+    """Rewrite each ``gcs_path`` below the URI `archive` to the folder where that is mounted."""
+    prefix, folder = (f"{location.rstrip('/')}/" for location in (archive, mount_point))
+    mounted = f"concat({literal(folder)}, substr(gcs_path, {len(prefix) + 1}))"
+    path = f"if(startswith(gcs_path, {literal(prefix)}), {mounted}, gcs_path)"
+    return files.withColumn("gcs_path", F.expr(path))
+
+
 def _cut_patch(patch: dict[str, Any], reader: type[SlideImage], tile_px: int) -> Iterator[tuple]:
     slide, step = patch["slide"], patch["step_px"]
     places = product(*(range(patch[f"first_{axis}"], patch[f"last_{axis}"] + 1) for axis in "yx"))

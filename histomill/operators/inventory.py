@@ -96,7 +96,7 @@ def redundant_copies(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORI
         "slide", "gcs_path AS kept_path", "source_bucket AS kept_bucket"
     )
     return (
-        Lookup.for_one_join(kept, "slide")
+        Lookup.estimated(kept, "slide")
         .attach(files)
         .where("gcs_path != kept_path OR source_bucket != kept_bucket")
         .select("gcs_path", "source_bucket", "slide", "size_bytes", "kept_path", "kept_bucket")

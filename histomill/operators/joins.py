@@ -38,12 +38,17 @@ class Lookup:
         return cls(rows, keys, size["n_bytes"])
 
     @classmethod
-    def for_one_join(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """Like `of`, but rows that are plainly small by their input files stay in the lazy plan."""
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        lazy = cls(rows, keys, ESTIMATE_MARGIN * int(str(estimate)))
+    def at_most(cls, n_bytes: float, rows: DataFrame, *keys: str) -> "Lookup":
+        """For rows with a known bound. If that is small enough, they stay in the lazy plan."""
+        lazy = cls(rows, keys, n_bytes)
         return lazy if lazy.fits_in_memory else cls.of(rows, *keys)
 
+    @classmethod
+    def estimated(cls, rows: DataFrame, *keys: str) -> "Lookup":
+        """For rows that are filtered or aggregated from files, whose size bounds theirs."""
+        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return cls.at_most(ESTIMATE_MARGIN * int(str(estimate)), rows, *keys)
+
     @property
     def fits_in_memory(self) -> bool:
         """Whether to broadcast. A session that forbids broadcasts is respected."""

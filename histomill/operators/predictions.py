@@ -49,7 +49,7 @@ def fold_files(predictions: DataFrame, model_tag: str = MODEL_TAG) -> DataFrame:
 def chosen_rows(predictions: DataFrame, model_tag: str = MODEL_TAG) -> DataFrame:
     """All rows of the `fold_files`, usable or not, each with its fold."""
     files = fold_files(predictions, model_tag).select("run", "file_path", "fold")
-    return Lookup.for_one_join(files, "run", "file_path").attach(predictions).select(*OOF_COLUMNS)
+    return Lookup.estimated(files, "run", "file_path").attach(predictions).select(*OOF_COLUMNS)
 
 
 def out_of_fold(predictions: DataFrame, model_tag: str = MODEL_TAG) -> DataFrame:

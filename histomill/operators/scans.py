@@ -68,7 +68,7 @@ def tile_audit(tiles: DataFrame, scans: DataFrame, tile_um: float = TILE_UM) ->
     on_grid = "(grid_x BETWEEN 0 AND n_across - 1 AND grid_y BETWEEN 0 AND n_down - 1)"
     expected = "coalesce(max(n_across * n_down), 0)"
     return (
-        Lookup.for_one_join(shapes, "slide")
+        Lookup.estimated(shapes, "slide")
         .attach(positions, "left", keys_from=tiles)
         .groupBy("slide")
         .agg(

@@ -136,7 +136,8 @@ def _step_rows(
         .agg(*named(whole=terms))
     )
     row_bytes = 128 + 48 * sum(scorer.network.n_branches for scorer in scorers)
-    return Lookup(whole_bags, ["patient"], parts.n_split_bags * row_bytes).attach(rows, "left")
+    lookup = Lookup.at_most(parts.n_split_bags * row_bytes, whole_bags, "patient")
+    return lookup.attach(rows, "left")
 
 
 def _whole_bag_terms(

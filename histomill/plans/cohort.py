@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from histomill.jobs import annotate, project
 from histomill.operators import annotations, cohorts, inventory, labels, splits
-from histomill.sources.csv_files import write_csv
+from histomill.sources.csv_files import write_annotations
 from histomill.sources.tables import StudyTables
 from histomill.workspace import materialise, scratch_folder
 
@@ -28,7 +28,7 @@ def build_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotations_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction cohort as the next job gets it, after the hand-over as CSV."""
     rows = StudyTables(spark, data_dir).annotations()
-    path = write_csv(rows, scratch_folder(spark, "annotations"), "annotations")
+    path = write_annotations(rows, scratch_folder(spark, "annotations"))
     return annotate.load_extraction_cohort(spark, path)
 
 

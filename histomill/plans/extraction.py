@@ -13,7 +13,7 @@ from histomill.operators.staining import prepare_tiles
 from histomill.operators.vectors import audit_bags
 from histomill.plans.cohort import PILOT_SLIDES_PER_CLASS
 from histomill.sources.bag_store import BagStore
-from histomill.sources.csv_files import read_annotations, write_csv
+from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.tables import StudyTables
 from histomill.workspace import scratch_folder
 
@@ -85,7 +85,7 @@ def _extract(
     tables: StudyTables, options: extract.ExtractionOptions
 ) -> tuple[BagStore, extract.Extraction]:
     folder = scratch_folder(tables.spark, "extraction")
-    path = write_csv(tables.annotations(), folder, "annotations")
+    path = write_annotations(tables.annotations(), folder)
     store = BagStore(tables.spark, f"{folder}/store")
     return store, extract.extract_features(
         read_annotations(tables.spark, path),

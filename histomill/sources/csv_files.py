@@ -28,6 +28,12 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def write_annotations(rows: DataFrame, folder: str, name: str = "annotations") -> str:
+    """Export annotations, each part sorted by patient and slide; return the path."""
+    ordered = rows.select(*schemas.ANNOTATION_COLUMNS).sortWithinPartitions("patient", "slide")
+    return write_csv(ordered, folder, name)
+
+
 def read_annotations(spark: SparkSession, path: str) -> DataFrame:
     """Read an annotations export. Its header must be exactly the annotation columns."""
     header = _header(spark, path)

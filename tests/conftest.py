@@ -4,7 +4,7 @@ import pytest
 
 from histomill.operators import bag_parts, ordering, tiles, training
 from histomill.sources.tables import StudyTables
-from tests import odd_study
+from tests import odd_study, planted_study
 from tests.support import local_session, session_settings, shared_tables, write_study
 
 
@@ -19,6 +19,13 @@ def odd(spark, tmp_path_factory) -> StudyTables:
     return StudyTables(spark, write_study(tmp_path_factory.mktemp("odd"), odd_study.TABLES))
 
 
+@pytest.fixture(scope="session")
+def planted(spark, tmp_path_factory) -> StudyTables:
+    """The odd study with enough further patients, and a signal, to learn from."""
+    folder = write_study(tmp_path_factory.mktemp("planted"), planted_study.tables())
+    return StudyTables(spark, folder)
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory) -> StudyTables:
     """A study that has its registries and documents, but no data yet."""

@@ -86,7 +86,7 @@ def test_annotate_writes_reports_and_replaces_its_output(odd, tmp_path, log):
     [part] = (tmp_path / "annotations.csv").glob("*.csv")
     with part.open(newline="", encoding="utf-8") as stream:
         header, *records = csv.reader(stream)
-    assert tuple(header) == ANNOTATION_COLUMNS
+    assert tuple(header) == ANNOTATION_COLUMNS and records == sorted(records)
     assert {record[5] for record in records} == {"01", "06", "07", "11"}
 
 

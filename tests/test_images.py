@@ -8,7 +8,7 @@ import pytest
 
 from histomill.functions.png import decode_png
 from histomill.functions.slide_images import FlatPicture, ScannerFile
-from histomill.operators.cutting import cut_tiles
+from histomill.operators.cutting import cut_tiles, with_mounted_paths
 from histomill.operators.scans import thumbnail_statistics, tile_audit
 from histomill.sources.images import read_tile_images
 from tests.odd_study import THUMBNAIL, slide
@@ -56,9 +56,10 @@ def test_tile_files_are_read_as_rgb(spark, tmp_path):
 
 def cut(spark, tmp_path, image, header, **sizes):
     (tmp_path / "scan.png").write_bytes(encode_png(image))
-    paths = [("s", str(tmp_path / "scan.png")), ("lost", str(tmp_path / "lost.png"))]
+    paths = [("s", "gs://archive.example/scan.png"), ("lost", str(tmp_path / "lost.png"))]
     scans = table(spark, "slide_scans", [(name, *header, None) for name in ("s", "lost")])
-    files = table(spark, "slide string, gcs_path string", paths)
+    listed = table(spark, "slide string, gcs_path string", paths)
+    files = with_mounted_paths(listed, "gs://archive.example", str(tmp_path))
     return cut_tiles(files, scans, FlatPicture, **sizes), scans
 
 
@@ -101,3 +102,5 @@ def test_scanner_files_are_read_from_the_nearest_pyramid_level(monkeypatch):
     tile = ScannerFile("scan.svs", 9999, 9999).square(1026, 0, side=1026, tile_px=256)
     assert requests == [((1026, 0), 1, (257, 257))]
     assert tile.shape == (256, 256, 3) and (tile[0] == 255).all() and (tile[-1] == 7).all()
+    with pytest.raises(ValueError, match="mounted"):
+        ScannerFile("gs://archive.example/scan.svs", 9999, 9999)

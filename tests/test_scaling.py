@@ -30,7 +30,7 @@ def largest_share(rows, group="spark_partition_id()"):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("make", [Lookup.of, Lookup.for_one_join])
+@pytest.mark.parametrize("make", [Lookup.of, Lookup.estimated])
 def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how, make):
     facts = spark.range(200).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 9, 5)) AS k")
     rows = spark.range(6).selectExpr("id AS k", "string(id) AS name")

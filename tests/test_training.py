@@ -142,12 +142,12 @@ def test_settings_that_cannot_share_steps_are_refused(odd, tmp_path):
 
 
 @pytest.mark.parametrize("model", ["mil", "clam_sb", "clam_mb", "transmil"])
-def test_every_architecture_ranks_unseen_patients_well(shared, model):
-    found = keyed(QUERIES[f"cross_validate_{model}"](shared.spark, shared.folder))
+def test_every_architecture_ranks_unseen_patients_well(planted, model):
+    found = keyed(QUERIES[f"cross_validate_{model}"](planted.spark, planted.folder))
     _, labels, chances_0, chances_1 = np.array(list(found.values())).T
-    assert found.keys() == whole_bags(shared).keys()
+    assert found.keys() == whole_bags(planted).keys()
     assert chances_0 + chances_1 == pytest.approx(1)
-    assert brute_force.auc(labels, chances_1) >= 0.8
+    assert brute_force.auc(labels, chances_1) >= 0.85
 
 
 def test_the_final_model_scores_labelled_and_unlabelled_patients(shared):
