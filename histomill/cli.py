@@ -18,7 +18,8 @@ Option = tuple[str, dict[str, Any]]
 
 
 def _option(flag: str, about: str, **settings: Any) -> Option:
-    return flag, {"help": about, **settings}
+    ending = "" if settings.get("default") is None else " (default: %(default)s)"
+    return flag, {"help": about + ending, **settings}
 
 
 def _setting(owner: type, name: str, kind: type, about: str, **settings: Any) -> Option:
@@ -157,12 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="histomill", description="Whole-slide studies on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        subparser = subcommands.add_parser(
-            command.__name__.replace("_", "-"),
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
+        name = command.__name__.replace("_", "-")
+        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)

@@ -17,7 +17,7 @@ from histomill.functions.arrow import (
     map_batches,
     split_bytes,
 )
-from histomill.functions.sql import literal, named, seeded_draw
+from histomill.functions.sql import literal, named, seeded_draw, total
 from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
@@ -27,6 +27,7 @@ from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import count_tiles, good_vectors
+from histomill.workspace import partitions_for
 
 NO_FOLD = 0
 
@@ -98,14 +99,24 @@ def bag_parts(
     A bag is dealt at random into as many parts as it holds multiples of the bag size, so a part
     is both a fair sample of its bag and a bounded unit of work. No tile is left out.
     """
+    own = vectors.where(f"extractor = {literal(extractor.name)}")
+    # Sizes come from the tile keys, good or not, which spares a scan of the vectors themselves.
+    counted = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
+    slides = Lookup.of(
+        counted.select("slide", "patient", "driver", "n_tiles"), "slide", n_tiles=total("n_tiles")
+    )
+    vector_bytes = 4 * extractor.num_features
+    part_size = max(settings.bag_size or WHOLE_BAG_PART_BYTES // vector_bytes, MIN_PART_TILES)
     keys = ["patient", "y_true", "fold", "part", "n_parts"]
     grouped = (
-        _bag_members(cohort, vectors, extractor, settings, folds)
-        .attach(good_vectors(vectors, [extractor]), keys_from=vectors)
+        with_patient_columns(slides, _patients(slides.rows, part_size, folds, settings.seed))
+        .attach(good_vectors(own, [extractor]), keys_from=own)
         .selectExpr("*", f"{seeded_draw(settings.seed, *TILE_KEY)} AS draw")
         .selectExpr("*", "pmod(draw, n_parts) AS part")
         .groupBy(*keys)
         .agg(*named(tiles="sort_array(collect_set(struct(draw, features))).features"))
+        # Spark does not adapt the partitions of a cached plan, and every step pays for each one.
+        .coalesce(partitions_for(vectors.sparkSession, slides.measures["n_tiles"] * vector_bytes))
     )
     schema = "patient string, y_true int, fold int, part long, n_parts long"
     return map_batches(grouped, _pack, f"{schema}, n_tiles int, vectors binary")
@@ -194,30 +205,14 @@ def small_batches(batches: Batches) -> Batches:
             yield batch.slice(start, length)
 
 
-def _bag_members(
-    cohort: DataFrame,
-    vectors: DataFrame,
-    extractor: Extractor,
-    settings: TrainingSettings,
-    folds: int | None,
-) -> Lookup:
-    """Per cohort slide, its patient's label, fold and number of parts.
-
-    Parts are sized from the tile keys, good or not, which spares a scan of the vectors themselves.
-    """
-    whole_bag_part = WHOLE_BAG_PART_BYTES // (4 * extractor.num_features)
-    part_size = max(settings.bag_size or whole_bag_part, MIN_PART_TILES)
-    own = vectors.where(f"extractor = {literal(extractor.name)}")
-    counted = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
-    slides = Lookup.of(counted.select("slide", "patient", "driver", "n_tiles"), "slide")
-    patients = slides.rows.groupBy("patient").agg(
+def _patients(slides: DataFrame, part_size: int, folds: int | None, seed: int) -> DataFrame:
+    """Every cohort patient's label, number of parts and fold, whether or not they have a bag."""
+    patients = slides.groupBy("patient").agg(
         *named(y_true="max(driver)", n_parts=f"greatest(sum(n_tiles) DIV {part_size}, 1)")
     )
     if folds is None:
-        patients = patients.selectExpr("*", f"{NO_FOLD} AS fold")
-    else:
-        patients = with_folds(patients, folds, settings.seed)
-    return with_patient_columns(slides, patients)
+        return patients.selectExpr("*", f"{NO_FOLD} AS fold")
+    return with_folds(patients, folds, seed)
 
 
 def _pack(batches: Batches) -> Iterator[Columns]:

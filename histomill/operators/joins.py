@@ -1,7 +1,8 @@
 """Joins of a large table to a table with one row per key, where one key may be very common."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ class Lookup:
     rows: DataFrame
     keys: Sequence[str]
     n_bytes: float
+    measures: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """Compute the rows once and measure them."""
-        rows, size = materialise_and_measure(rows, n_bytes=total(_row_bytes(rows.schema)))
-        return cls(rows, keys, size["n_bytes"])
+    def of(cls, rows: DataFrame, *keys: str, **measures: str) -> "Lookup":
+        """Compute the rows once; measure their size and any further SQL aggregates."""
+        size = total(_row_bytes(rows.schema))
+        rows, measured = materialise_and_measure(rows, n_bytes=size, **measures)
+        return cls(rows, keys, measured["n_bytes"], measured)
 
     @classmethod
     def at_most(cls, n_bytes: float, rows: DataFrame, *keys: str) -> "Lookup":
@@ -112,11 +115,11 @@ def _join_salted(
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     """SQL for the size of a row in a hash table, erring on the high side for collections."""
     sizes = [f"{ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({prefix}{field.name}), 0)")
-        elif isinstance(field.dataType, StructType):
-            sizes.append(_row_bytes(field.dataType, f"{prefix}{field.name}."))
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(4L * length(to_json({prefix}{field.name})), 0)")
+    for column in schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({prefix}{column.name}), 0)")
+        elif isinstance(column.dataType, StructType):
+            sizes.append(_row_bytes(column.dataType, f"{prefix}{column.name}."))
+        elif not isinstance(column.dataType, AtomicType):
+            sizes.append(f"coalesce(4L * length(to_json({prefix}{column.name})), 0)")
     return " + ".join(sizes)

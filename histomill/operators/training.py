@@ -5,6 +5,7 @@ sums, the size of the weights, come back for the optimiser. All models of a cros
 a sweep take their steps together, so they cost one pass over the data between them.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ from histomill.operators.bag_parts import (
 from histomill.operators.joins import Lookup
 from histomill.operators.softmax import POOLED_LOGIT
 
+log = logging.getLogger(__name__)
+
 # About how many tasks' gradients any one process adds up.
 SUM_FAN_IN = 64
 
@@ -61,6 +64,8 @@ def train(parts: BagParts, trials: Sequence[Trial]) -> list[Trial]:
                 weights = optimisers[index].step(trial.model.weights, gradient)
                 model = replace(trial.model, weights=weights)
                 trials[index] = replace(trial, model=model, losses=(*trial.losses, loss))
+        losses = ", ".join(f"{trial.losses[-1]:.4f}" for trial in trials)
+        log.info("Epoch %d of %d, training loss: %s", epoch + 1, schedule.epochs, losses)
     return trials
 
 

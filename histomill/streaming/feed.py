@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from histomill.sources import schemas
 from histomill.sources.upsert_table import UpsertTable
+from histomill.workspace import SHUFFLE_PARTITIONS, task_slots
 
 # From the rows that a micro-batch emits and the table as it stood before, the rows to upsert.
 Finish = Callable[[DataFrame, DataFrame], DataFrame]
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -43,7 +47,8 @@ class Feed:
     """Parquet deliveries that appear in `inbox`, and the folder for results and checkpoints.
 
     Without an `interval`, a stream takes in all that has arrived and then ends, which suits a
-    scheduler. There are no watermarks: a row counts however late it comes.
+    scheduler. There are no watermarks: a row counts however late it comes. The first start
+    fixes the number of `state_partitions` for good; by default it follows the cluster's size.
     """
 
     spark: SparkSession
@@ -51,6 +56,7 @@ class Feed:
     output_folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The deliveries as a stream with the declared schema of a study table."""
@@ -90,7 +96,14 @@ class Feed:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.output_folder}/checkpoints/{name}"
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with _STARTING:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or task_slots(self.spark))
+            try:
+                return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

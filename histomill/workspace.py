@@ -3,6 +3,7 @@
 Intermediate results go below ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -18,6 +19,10 @@ from pyspark.sql.types import StructType
 from histomill.functions.sql import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+TINY_PARTITION_BYTES = 256 << 10
+LARGE_PARTITION_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="histomill-")
     if not in_use:
@@ -72,6 +77,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def task_slots(spark: SparkSession) -> int:
-    """A partition count that keeps the cluster busy when few rows stand for much work."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """A partition count that keeps all cores busy, for where Spark cannot adapt it to the data.
+
+    A cluster may still be growing, so there the configured shuffle partitions count as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many partitions suit that much data: one per core, unless they get tiny or large."""
+    fewest, most = math.ceil(n_bytes / LARGE_PARTITION_BYTES), n_bytes // TINY_PARTITION_BYTES
+    return max(min(task_slots(spark), most), fewest, 1)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -14,7 +14,7 @@ from histomill.plans.catalogue import QUERIES
 from histomill.sources.runs import RunFolders
 from histomill.sources.tables import attention_models
 from tests import brute_force
-from tests.support import keyed, rows_of
+from tests.support import keyed, rows_of, session_settings
 
 SHORT = TrainingSettings(epochs=3, peak_rate=0.05)
 
@@ -87,6 +87,14 @@ def test_parts_hold_every_tile_once_and_a_step_sees_at_most_the_cap(odd):
     assert seen == set(map(tuple, expected))
 
 
+def test_small_bags_are_not_scattered_over_many_tasks(odd):
+    with (
+        session_settings(odd.spark, {"spark.sql.shuffle.partitions": "200"}),
+        cached(bag_parts(*inputs(odd), SHORT)) as parts,
+    ):
+        assert parts.n_partitions == 1
+
+
 def test_the_batches_of_an_epoch_add_up_to_the_whole_cohort(odd):
     model, settings = odd.models["large_a"], replace(SHORT, steps_per_epoch=3)
     with cached(bag_parts(*inputs(odd), settings)) as parts:
