@@ -14,7 +14,7 @@ from histomill.jobs.evaluate import Evaluation, evaluate_runs
 from histomill.models.bags import BagModel
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
-from histomill.operators.bag_parts import bag_parts, cached
+from histomill.operators.bag_parts import stored_bag_parts
 from histomill.operators.bags import slides_with_all
 from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients, train
 from histomill.sources.runs import RunFolders, read_model
@@ -62,7 +62,7 @@ def train_folds(
             model = settings.fresh_model(f"{run}_fold{fold}", extractor)
             trials.append(Trial(model, settings, held_out=fold))
 
-    with cached(bag_parts(cohort, vectors, extractor, common, folds)) as parts:
+    with stored_bag_parts(cohort, vectors, extractor, common, folds) as parts:
         trials = train(parts, trials)
         run = decode("scorer", dict(enumerate(run_of_trial)))
         predictions = materialise(held_out_predictions(parts, trials).select("*", *named(run=run)))
@@ -167,7 +167,7 @@ def train_final_model(
 ) -> BagModel:
     """Train one model on the whole cohort, save it with its settings, and return it as saved."""
     run = _start_run(folders, run_name, settings, extractor)
-    with cached(bag_parts(cohort, vectors, extractor, settings)) as parts:
+    with stored_bag_parts(cohort, vectors, extractor, settings) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
     folder = folders.write_model(run, trial.model)
     log.info("Trained on %d patients and saved the model in %s", parts.n_patients, folder)
@@ -188,7 +188,7 @@ def fine_tune(
     """
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
-    with cached(bag_parts(cohort, vectors, model.extractor, settings)) as parts:
+    with stored_bag_parts(cohort, vectors, model.extractor, settings) as parts:
         [trial] = train(parts, [Trial(replace(model, name=run), settings)])
         if trial.losses:
             [(final_loss, _)] = losses_and_gradients(parts, [trial])

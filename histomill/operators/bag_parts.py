@@ -1,4 +1,4 @@
-"""Patient bags laid out for training: cached once, in random parts of bounded size."""
+"""Patient bags laid out for training: shuffled once, into random parts of bounded size."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +17,7 @@ from histomill.functions.arrow import (
     map_batches,
     split_bytes,
 )
-from histomill.functions.sql import literal, named, seeded_draw, total
+from histomill.functions.sql import literal, named, seeded_draw
 from histomill.models.bags import BagNetwork, Bags, Weights
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
@@ -27,7 +27,7 @@ from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import count_tiles, good_vectors
-from histomill.workspace import partitions_for
+from histomill.workspace import temporary_table
 
 NO_FOLD = 0
 
@@ -59,6 +59,7 @@ class BagParts:
     """
 
     rows: DataFrame
+    in_training: DataFrame
     class_sizes: list[ClassSize]
     n_split_bags: int
     n_partitions: int
@@ -102,9 +103,7 @@ def bag_parts(
     own = vectors.where(f"extractor = {literal(extractor.name)}")
     # Sizes come from the tile keys, good or not, which spares a scan of the vectors themselves.
     counted = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
-    slides = Lookup.of(
-        counted.select("slide", "patient", "driver", "n_tiles"), "slide", n_tiles=total("n_tiles")
-    )
+    slides = Lookup.of(counted.select("slide", "patient", "driver", "n_tiles"), "slide")
     vector_bytes = 4 * extractor.num_features
     part_size = max(settings.bag_size or WHOLE_BAG_PART_BYTES // vector_bytes, MIN_PART_TILES)
     keys = ["patient", "y_true", "fold", "part", "n_parts"]
@@ -115,21 +114,29 @@ def bag_parts(
         .selectExpr("*", "pmod(draw, n_parts) AS part")
         .groupBy(*keys)
         .agg(*named(tiles="sort_array(collect_set(struct(draw, features))).features"))
-        # Spark does not adapt the partitions of a cached plan, and every step pays for each one.
-        .coalesce(partitions_for(vectors.sparkSession, slides.measures["n_tiles"] * vector_bytes))
     )
     schema = "patient string, y_true int, fold int, part long, n_parts long"
     return map_batches(grouped, _pack, f"{schema}, n_tiles int, vectors binary")
 
 
 @contextmanager
-def cached(parts: DataFrame) -> Iterator[BagParts]:
-    """Keep `bag_parts` cached for the block. A lost executor's share is rebuilt from lineage."""
-    rows = parts.persist()
-    try:
-        yield _described(rows)
-    finally:
-        rows.unpersist()
+def stored_bag_parts(
+    cohort: DataFrame,
+    vectors: DataFrame,
+    extractor: Extractor,
+    settings: TrainingSettings,
+    folds: int | None = None,
+) -> Iterator[BagParts]:
+    """For the block, keep all `bag_parts` in a table and cache those that some epoch will use.
+
+    What a lost executor held is simply read again, without repeating the shuffle.
+    """
+    with temporary_table(bag_parts(cohort, vectors, extractor, settings, folds)) as rows:
+        cached = rows.where(f"part < {settings.epochs}" if settings.bag_size else "true").persist()
+        try:
+            yield _described(rows, cached)
+        finally:
+            cached.unpersist()
 
 
 def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
@@ -223,7 +230,7 @@ def _pack(batches: Batches) -> Iterator[Columns]:
         yield *batch.drop_columns("tiles").columns, sizes, split_bytes(values, offsets)
 
 
-def _described(rows: DataFrame) -> BagParts:
+def _described(rows: DataFrame, cached: DataFrame) -> BagParts:
     classes = (
         rows.selectExpr("*", "spark_partition_id() AS partition_id")
         .groupBy("fold", "y_true")
@@ -239,6 +246,7 @@ def _described(rows: DataFrame) -> BagParts:
     )
     return BagParts(
         rows,
+        cached,
         [ClassSize(*row[:4]) for row in classes],
         n_split_bags=sum(row.n_patients - row.n_entire for row in classes),
         n_partitions=max((row.last_partition + 1 for row in classes), default=0),

@@ -126,7 +126,7 @@ def _step_rows(
     batch_no: int,
 ) -> DataFrame:
     """The parts of one step: one per bag if bags are capped, else all with their bag's terms."""
-    rows = parts.rows
+    rows = parts.in_training
     if schedule.steps_per_epoch > 1:
         draw = seeded_draw(schedule.seed, str(epoch), "patient")
         rows = rows.where(f"pmod({draw}, {schedule.steps_per_epoch}) = {batch_no}")

@@ -3,11 +3,11 @@
 Intermediate results go below ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
-import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,12 +17,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from histomill.functions.sql import named
+from histomill.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-TINY_PARTITION_BYTES = 256 << 10
-LARGE_PARTITION_BYTES = 128 << 20
+# For rows of up to several megabytes: small row groups, whose size is checked from the first row.
+_WIDE_ROW_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,6 +68,18 @@ def materialise_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     return materialise(rows), observation.get
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialise` for large results: a table in the shared folder, gone after the block."""
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    table = OwnFolder(shared, "table")
+    try:
+        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(table.path)
+        yield shared.read_parquet([table.name], rows.schema.toDDL())
+    finally:
+        table.discard()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the short stages of each fill the gaps."""
     with ThreadPoolExecutor(len(actions)) as threads:
@@ -85,11 +103,5 @@ def task_slots(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def partitions_for(spark: SparkSession, n_bytes: int) -> int:
-    """How many partitions suit that much data: one per core, unless they get tiny or large."""
-    fewest, most = math.ceil(n_bytes / LARGE_PARTITION_BYTES), n_bytes // TINY_PARTITION_BYTES
-    return max(min(task_slots(spark), most), fewest, 1)
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -2,7 +2,6 @@ import logging
 
 import pytest
 
-from histomill import workspace
 from histomill.operators import bag_parts, ordering, tiles, training
 from histomill.sources.tables import StudyTables
 from tests import odd_study, planted_study
@@ -47,7 +46,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_PX", 8)
     monkeypatch.setattr(bag_parts, "WHOLE_BAG_PART_BYTES", 1)
     monkeypatch.setattr(training, "SUM_FAN_IN", 3)
-    monkeypatch.setattr(workspace, "TINY_PARTITION_BYTES", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,5 +1,7 @@
 import json
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from histomill.jobs import train
 from histomill.models.bags import Bags, loss_and_gradient
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
-from histomill.operators.bag_parts import PartBatch, bag_parts, cached
+from histomill.operators.bag_parts import PartBatch, stored_bag_parts
 from histomill.operators.splits import stratified_folds
 from histomill.operators.training import Trial, losses_and_gradients
 from histomill.plans.catalogue import QUERIES
@@ -72,9 +74,12 @@ def test_fine_tuning_takes_exact_steps_even_on_split_bags(odd, tmp_path):
 
 
 def test_parts_hold_every_tile_once_and_a_step_sees_at_most_the_cap(odd):
-    with cached(bag_parts(*inputs(odd), replace(SHORT, bag_size=10))) as parts:
+    with stored_bag_parts(*inputs(odd), replace(SHORT, bag_size=10)) as parts:
         [batch] = parts.rows.toArrow().combine_chunks().to_batches()
-    assert not parts.rows.is_cached and parts.n_split_bags == 1
+        files = [Path(urlparse(uri).path) for uri in parts.rows.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not parts.in_training.is_cached and not any(map(Path.exists, files))
+    assert parts.n_split_bags == 1
     expected = [vector.tolist() for _, bag in whole_bags(odd).values() for vector in bag.values()]
     assert sorted(PartBatch(batch).vectors.tolist()) == sorted(expected)
 
@@ -90,14 +95,14 @@ def test_parts_hold_every_tile_once_and_a_step_sees_at_most_the_cap(odd):
 def test_small_bags_are_not_scattered_over_many_tasks(odd):
     with (
         session_settings(odd.spark, {"spark.sql.shuffle.partitions": "200"}),
-        cached(bag_parts(*inputs(odd), SHORT)) as parts,
+        stored_bag_parts(*inputs(odd), SHORT) as parts,
     ):
         assert parts.n_partitions == 1
 
 
 def test_the_batches_of_an_epoch_add_up_to_the_whole_cohort(odd):
     model, settings = odd.models["large_a"], replace(SHORT, steps_per_epoch=3)
-    with cached(bag_parts(*inputs(odd), settings)) as parts:
+    with stored_bag_parts(*inputs(odd), settings) as parts:
         steps = [losses_and_gradients(parts, [Trial(model, settings)], 0, n)[0] for n in range(3)]
     whole = brute_force.weighted_loss(model.weights, whole_bags(odd))
     assert np.mean([loss for loss, _ in steps]) == pytest.approx(whole)
