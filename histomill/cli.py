@@ -146,7 +146,7 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _MODEL,
     ],
     commands.query: [
-        _option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
+        _option("name", "one of those below", choices=QUERIES, metavar="NAME"),
         _TABLES,
         _option("--output", "new Parquet dataset for the result; by default show its start"),
     ],
@@ -163,6 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
+    query = subcommands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
     return parser
 
 

@@ -18,7 +18,7 @@ from histomill.sources.archive import list_slide_files
 from histomill.sources.csv_files import read_annotations, read_sheets, write_annotations
 from histomill.sources.quarantine import quarantine
 from histomill.sources.upsert_table import UpsertTable
-from histomill.workspace import observed, side_by_side
+from histomill.workspace import materialise, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +40,21 @@ def annotate(
     priority: Sequence[str] = SOURCE_PRIORITY,
 ) -> Annotated:
     """Write ``annotations.csv``, replacing an earlier one, and report on the cohort."""
-    path = write_annotations(build_annotations(listing, reports, priority), output_folder)
-    rows = read_annotations(listing.sparkSession, path)
-    totals, by_slide_type, by_cancer_type, n_files = side_by_side(
-        listing.sparkSession,
-        lambda: summaries.annotation_summary(rows).first(),
-        lambda: summaries.labels_by_slide_type(rows).collect(),
-        lambda: summaries.labels_by_cancer_type(rows).collect(),
+    spark, annotations = listing.sparkSession, build_annotations(listing, reports, priority)
+    # The reports need few columns; parsing the CSV for each would cost more than building it.
+    path, slides, n_files = side_by_side(
+        spark,
+        lambda: write_annotations(annotations, output_folder),
+        lambda: materialise(annotations.select(*summaries.SUMMARY_COLUMNS)),
         lambda: inventory.slide_inventory(listing).count(),
     )
+    rows, totals, by_slide_type, by_cancer_type = side_by_side(
+        spark,
+        lambda: read_annotations(spark, path),
+        lambda: summaries.annotation_summary(slides).first(),
+        lambda: summaries.labels_by_slide_type(slides).collect(),
+        lambda: summaries.labels_by_cancer_type(slides).collect(),
+    )
     summary, n_copies = totals.asDict(), n_files - totals.n_slides
     if totals.n_unmatched:
         log.warning("%d slides have no label and will not be trained on", totals.n_unmatched)

@@ -18,6 +18,9 @@ from histomill.operators.labels import patient_labels
 IS_PRIMARY = f"sample_type_code = {literal(PRIMARY_TUMOUR)}"
 IS_MAIN_TYPE = f"cancer_type = {literal(MAIN_CANCER_TYPE)}"
 
+# All that the summaries below read.
+SUMMARY_COLUMNS = ("patient", "sample_type_code", "slide_type", "cancer_type", "driver")
+
 # What a slide carries when no sheet knows its patient.
 UNLABELLED = {
     "cancer_type": "Unknown",

@@ -21,7 +21,7 @@ from histomill.functions.arrow import (
 )
 from histomill.functions.sql import decode, literal, named
 from histomill.models.attention import AttentionMil
-from histomill.models.bags import BagModel
+from histomill.models.bags import BagModel, Weights
 from histomill.operators.joins import Lookup
 from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
 from histomill.operators.tiles import TILE_KEY
@@ -39,7 +39,7 @@ def score_tiles(vectors: DataFrame, models: Sequence[BagModel]) -> DataFrame:
     This is a map-only step: copies remain, and it works on a stream.
     """
     extractors = {model.extractor.name: model.extractor for model in models}
-    scorers = [(model.extractor.name, model.weights) for model in models]
+    scorers = [(model.extractor.name, _checked_weights(model)) for model in models]
 
     def score(batches: Batches) -> Iterator[Columns]:
         for extractor, batch in split_by(batches, "extractor"):
@@ -60,9 +60,7 @@ def attention_weights(vectors: DataFrame, model: BagModel) -> DataFrame:
     """Every tile's logit, and its share of the attention within its slide."""
     tiles = materialise(_tile_terms(vectors, model))
     slides = Lookup.of(pool_terms(tiles, ["slide"]).select("slide", "shift", "mass"), "slide")
-    return slides.attach(tiles).select(
-        *TILE_KEY, "logit", *named(attention=attention_of("logit"))
-    )
+    return slides.attach(tiles).select(*TILE_KEY, "logit", *named(attention=attention_of("logit")))
 
 
 def top_tiles(
@@ -84,7 +82,7 @@ def top_tiles(
 
 def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> DataFrame:
     """Each patient's bag as one attention-weighted vector, with its largest attention."""
-    weights = model.weights
+    weights = _checked_weights(model)
 
     def pool_blocks(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -157,7 +155,14 @@ def validation_loss(scores: DataFrame) -> DataFrame:
     )
 
 
+def _checked_weights(model: BagModel) -> Weights:
+    if not isinstance(model.network, AttentionMil):
+        raise TypeError(f"{model.name} is not a plain attention model; score it with jobs.predict")
+    return model.weights
+
+
 def _distinct_scores(vectors: DataFrame, models: Sequence[BagModel]) -> DataFrame:
+    # A later join would add this filter to one use only, and so stop Spark sharing the shuffle.
     scored = score_tiles(vectors, models).where("slide IS NOT NULL")
     terms = {name: f"max({name})" for name in scored.columns if name not in TILE_KEY}
     return scored.groupBy(*TILE_KEY).agg(*named(n_tiles="1", **terms))

@@ -90,6 +90,6 @@ class BlockBatch:
 
 def _with_block(tiles: DataFrame) -> DataFrame:
     side = f"greatest({BLOCK_PX} DIV greatest(tile_px, 1), 1)"
-    return tiles.selectExpr("*", f"xxhash64(grid_x DIV {side}, grid_y DIV {side}) AS block").where(
-        "slide IS NOT NULL"
-    )
+    # The join would add this filter to one pass only, and so stop Spark sharing the shuffle.
+    named_tiles = tiles.where("slide IS NOT NULL")
+    return named_tiles.selectExpr("*", f"xxhash64(grid_x DIV {side}, grid_y DIV {side}) AS block")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from histomill.operators.labels import Sheets
 from histomill.sources import schemas
+from histomill.sources.files import Folder, OwnFolder, literal_path
 
 _UNUSED_SHEET_COLUMNS = {"curator_note"}
 
@@ -22,10 +23,12 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``FOLDER/NAME.csv`` as one part per task, replacing an earlier export of it."""
-    path = f"{folder}/{name}.csv"
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
-    return path
+    """Write ``FOLDER/NAME.csv``, a part per task; once whole, it replaces an earlier export."""
+    output = Folder(rows.sparkSession, folder)
+    staging = OwnFolder(output, "_staging")
+    rows.write.options(**_DIALECT).csv(staging.path)
+    output.publish(staging.name, f"{name}.csv")
+    return output / f"{name}.csv"
 
 
 def write_annotations(rows: DataFrame, folder: str, name: str = "annotations") -> str:
@@ -39,7 +42,7 @@ def read_annotations(spark: SparkSession, path: str) -> DataFrame:
     header = _header(spark, path)
     if tuple(header) != schemas.ANNOTATION_COLUMNS:
         raise ValueError(f"{path} has the header {header}, not {list(schemas.ANNOTATION_COLUMNS)}")
-    return _reader(spark).schema(schemas.ANNOTATIONS).csv(path)
+    return _reader(spark).schema(schemas.ANNOTATIONS).csv(literal_path(path))
 
 
 def read_sheets(spark: SparkSession, folder: str) -> Sheets:
@@ -58,11 +61,11 @@ def _read_sheet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if missing := [name for name in needed if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
     schema = ", ".join(f"`{c.replace('`', '``')}` {types.get(c, 'string')}" for c in header)
-    return _reader(spark).schema(schema).csv(path).select(*needed)
+    return _reader(spark).schema(schema).csv(literal_path(path)).select(*needed)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    return _reader(spark).csv(path).columns
+    return _reader(spark).csv(literal_path(path)).columns
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -5,23 +5,30 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from histomill.functions.sql import Scalar, literal
-
 COMPLETE_MARKER = "_SUCCESS"
-
-_MAX_NAME_BYTES = 200
+PREVIOUS_FOLDER = "_previous"
 
 
 def safe_name(name: str) -> str:
-    """A name from the data as one visible path segment. Ordinary names stay as they are."""
-    if re.fullmatch(r"(?![._])[^/\\:\x00-\x1f]+", name) and len(name.encode()) <= _MAX_NAME_BYTES:
+    """A name from the data as one visible path segment. Ordinary names stay as they are.
+
+    The result is ASCII, because a JVM started without a UTF-8 locale garbles other file names.
+    """
+    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.+-]{0,199}", name):
         return name
-    readable = re.sub(r"[^A-Za-z0-9_-]", "_", name)[:100]
-    return f"x{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+    readable = re.sub(r"[^A-Za-z0-9]+", "_", name).strip("_")[:100] or "unnamed"
+    return f"{readable}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and the like for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def decoded_uri(uri: str) -> str:
@@ -43,8 +50,8 @@ class Folder:
         return f"{self.path}/{name}"
 
     def for_reading(self, names: Iterable[str]) -> list[str]:
-        """Paths for Spark's readers, which would take brackets and the like for a pattern."""
-        return [_escape_pattern(self / name) for name in names]
+        """The `literal_path` of each name."""
+        return [literal_path(self / name) for name in names]
 
     def read_parquet(self, names: Iterable[str], schema: str, **options: str | bool) -> DataFrame:
         """Several datasets as one. No names give no rows."""
@@ -58,7 +65,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, sorted. Meant for runs and commits, not data files."""
-        whole_pattern = self._hadoop_path(f"{_escape_pattern(self.path)}/{pattern}")
+        whole_pattern = self._hadoop_path(f"{literal_path(self.path)}/{pattern}")
         matches = self._storage.globStatus(whole_pattern) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
@@ -84,36 +91,47 @@ class Folder:
         self.write_bytes(name, f"{json.dumps(document, indent=2, ensure_ascii=False)}\n".encode())
 
     def write_apart(
-        self, rows: DataFrame, by: Sequence[str], targets: Mapping[tuple[Scalar, ...], str]
+        self, rows: DataFrame, by: Sequence[str], targets: Mapping[tuple[str | int, ...], str]
     ) -> None:
         """Write, in one job, the rows with each value of the columns `by` to its own dataset.
 
-        As with partitioned writes, the place of a row then stands for those columns. A dataset
-        appears whole or not at all. One that exists already is left as it is, and a value
-        without rows gets none.
+        As with partitioned writes, the place of a row then stands for those columns. Each target
+        is replaced as by `publish`, and a value without rows is left without a dataset.
         """
         if not targets:
             return
-        branches = " ".join(
-            f"WHEN {_equal_to(by, values)} THEN {index}" for index, values in enumerate(targets)
-        )
         staging = OwnFolder(self, "_staging")
-        routed = rows.selectExpr("*", f"CASE {branches} END AS target").drop(*by)
+        joined = f"concat_ws('/', {', '.join(f'string({column})' for column in by)})"
+        routed = rows.selectExpr("*", f"md5({joined}) AS target").drop(*by)
         routed.write.partitionBy("target").parquet(staging.path)
         written = set(staging.glob("target=*"))
-        for index, target in enumerate(targets.values()):
-            if f"target={index}" in written and not self.exists(target):
-                self.publish(f"{staging.name}/target={index}", target)
+        for values, target in targets.items():
+            digest = hashlib.md5("/".join(map(str, values)).encode(), usedforsecurity=False)
+            if (part := f"target={digest.hexdigest()}") in written:
+                self.publish(f"{staging.name}/{part}", target)
+            else:
+                self._keep_previous(target)
         staging.discard()
 
     def publish(self, source: str, target: str) -> None:
-        """Give a finished dataset the name under which readers look for it."""
+        """Give a finished dataset the name under which readers look for it.
+
+        A previous dataset of that name is kept below ``_previous``, so a rerun destroys nothing.
+        """
+        self._keep_previous(target)
+        self._move(source, target)
+
+    def _keep_previous(self, name: str) -> None:
+        if self.exists(name):
+            self._move(name, f"{PREVIOUS_FOLDER}/{datetime.now(UTC):%Y%m%d_%H%M%S_%f}/{name}")
+
+    def _move(self, source: str, target: str) -> None:
         destination = self._at(target)
         self._storage.mkdirs(destination.getParent())
         if not self._storage.rename(self._at(source), destination):
-            raise OSError(f"Could not publish {self / target}")
+            raise OSError(f"Could not move {self / source} to {self / target}")
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
 
 
@@ -127,11 +145,3 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         """Delete the folder with all that has been written to it."""
         self._storage.delete(self._hadoop_path(self.path), True)
-
-
-def _escape_pattern(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _equal_to(columns: Sequence[str], values: Sequence[Scalar]) -> str:
-    return " AND ".join(f"{column} = {literal(value)}" for column, value in zip(columns, values))

@@ -4,8 +4,8 @@
     ROOT/RUN/foldN/MODEL_TAG/model.parquet         the model that made them
     ROOT/RUN/oof_predictions.parquet               all folds, pooled
     ROOT/RUN/rejected_predictions.parquet          fold rows with a bad label or score
+    ROOT/RUN/roc_curves.parquet, pr_curves.parquet the points of the pooled and per-fold curves
     ROOT/RUN/settings.json, summary.json
-    ROOT/roc_curves.parquet, pr_curves.parquet     the curves of all runs, partitioned by run
 
 Every kind of output is written for all runs in one job.
 """
@@ -34,6 +34,10 @@ REJECTED_FILE = "rejected_predictions.parquet"
 # Other tools write labels as 64-bit integers; narrower numbers are widened on reading.
 _SCORES_SCHEMA = "patient string, y_true long, y_pred0 double, y_pred1 double"
 _SCORE_COLUMNS = ("patient", "int(y_true) AS y_true", "y_pred0", "y_pred1")
+_CURVE_AXES = {
+    "roc_curves": "fpr double, tpr double",
+    "pr_curves": "recall double, ppv double, baseline double",
+}
 
 
 class RunFolders:
@@ -42,6 +46,7 @@ class RunFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._found = set(filter(_is_visible, self.folder.glob("*")))
 
     def start_run(self, architecture: str, name: str | None, settings: Mapping[str, Any]) -> str:
         """Make the folder ``TIME_ARCHITECTURE[_NAME]`` with the run's settings; return its name."""
@@ -55,11 +60,13 @@ class RunFolders:
     def runs(self) -> list[str]:
         """The runs that have fold folders or pooled predictions."""
         names = {*self.folder.children_holding("fold*"), *self._pooled_folders()}
-        return sorted(name for name in names if safe_name(name) == name)
+        runs = sorted(filter(_is_visible, names))
+        self._found.update(runs)
+        return runs
 
     def write_document(self, run: str, name: str, document: Any) -> None:
         """Write a JSON document into a run's folder."""
-        self.folder.write_json(f"{safe_name(run)}/{name}", document)
+        self.folder.write_json(f"{self._folder_of(run)}/{name}", document)
 
     def write_fold_models(self, models: Mapping[RunFold, BagModel], model_tag: str) -> None:
         """Save each fold's model in its folder."""
@@ -95,44 +102,46 @@ class RunFolders:
     def without_pooled(self, runs: Iterable[str]) -> list[str]:
         """Those of the runs that have no pooled predictions yet."""
         pooled = set(self._pooled_folders())
-        return [run for run in runs if safe_name(run) not in pooled]
+        return [run for run in runs if self._folder_of(run) not in pooled]
 
     def write_pooled(self, rows: DataFrame, runs: Iterable[str]) -> None:
         """Store each run's usable rows as its pooled predictions, and set the others aside."""
         targets = {
-            (run, is_usable): f"{safe_name(run)}/{file_name}"
+            (run, name): f"{self._folder_of(run)}/{name}"
             for run in runs
-            for is_usable, file_name in ((True, POOLED_FILE), (False, REJECTED_FILE))
+            for name in (POOLED_FILE, REJECTED_FILE)
         }
-        judged = rows.select(*OOF_COLUMNS, *named(is_usable=IS_USABLE))
-        self.folder.write_apart(judged, ["run", "is_usable"], targets)
+        name = f"if({IS_USABLE}, '{POOLED_FILE}', '{REJECTED_FILE}')"
+        judged = rows.select(*OOF_COLUMNS, *named(file_name=name))
+        self.folder.write_apart(judged, ["run", "file_name"], targets)
 
     def pooled(self, runs: Sequence[str]) -> DataFrame:
         """The stored pooled predictions of those runs that have them."""
-        missing = set(self.without_pooled(runs))
-        by_folder = {safe_name(run): run for run in runs if run not in missing}
-        files = [f"{name}/{POOLED_FILE}" for name in by_folder]
-        rows = self.folder.read_parquet(files, f"fold long, {_SCORES_SCHEMA}")
+        rows = self._read_per_run(runs, POOLED_FILE, f"fold long, {_SCORES_SCHEMA}")
+        return rows.selectExpr("run", "int(fold) AS fold", *_SCORE_COLUMNS)
+
+    def write_curves(self, points: DataFrame, runs: Iterable[str], kind: str) -> None:
+        """Replace the "roc_curves" or "pr_curves" of these runs."""
+        targets = {(run,): f"{self._folder_of(run)}/{kind}.parquet" for run in runs}
+        self.folder.write_apart(points, ["run"], targets)
+
+    def curves(self, runs: Iterable[str], kind: str) -> DataFrame:
+        """The stored "roc_curves" or "pr_curves" of those runs that have them."""
+        schema = f"curve string, point_no long, threshold double, {_CURVE_AXES[kind]}"
+        return self._read_per_run(runs, f"{kind}.parquet", schema)
+
+    def _folder_of(self, run: str) -> str:
+        """A folder that another tool made keeps its name; a new one gets a safe name."""
+        return run if run in self._found else safe_name(run)
+
+    def _read_per_run(self, runs: Iterable[str], name: str, schema: str) -> DataFrame:
+        present = set(self.folder.children_holding(name))
+        by_folder = {self._folder_of(run): run for run in runs}
+        files = [f"{folder}/{name}" for folder in by_folder if folder in present]
+        rows = self.folder.read_parquet(files, schema)
         own_folder = f"substring_index({self.folder.relative_file_path()}, '/', 1)"
-        renamed = {name: run for name, run in by_folder.items() if name != run}
-        run = decode(own_folder, renamed, default=own_folder)
-        return rows.selectExpr(f"{run} AS run", "int(fold) AS fold", *_SCORE_COLUMNS)
-
-    def write_curves(self, points: DataFrame, runs: Iterable[str], name: str) -> None:
-        """Write ``NAME.parquet``, replacing the curves of these runs and of no others."""
-        renamed = {run: safe_name(run) for run in runs if safe_name(run) != run}
-        (
-            points.select("*", *named(run_folder=decode("run", renamed, default="run")))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_folder")
-            .parquet(self.folder / f"{name}.parquet")
-        )
-
-    def curves(self, name: str) -> DataFrame:
-        """The points that `write_curves` has stored under that name, for all runs."""
-        paths = self.folder.for_reading([f"{name}.parquet"])
-        return self.spark.read.parquet(*paths).drop("run_folder")
+        renamed = {folder: run for folder, run in by_folder.items() if folder != run}
+        return rows.select(*named(run=decode(own_folder, renamed, default=own_folder)), "*")
 
     def _write_per_fold(self, rows: DataFrame, folds: Iterable[RunFold], name: str) -> None:
         targets = {(run, fold): f"{run}/fold{fold}/{name}" for run, fold in folds}
@@ -160,3 +169,7 @@ def read_model(
     if trained_on != extractor.name:
         raise ValueError(f"{name} takes vectors of {trained_on}, not of {extractor.name}")
     return BagModel(name, extractor, network, {k: np.array(v) for k, v in fields.items()})
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))

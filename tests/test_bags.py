@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from histomill.models.optimiser import TrainingSettings
 from histomill.operators import attention
 from histomill.operators.bags import capped_bags, slides_with_all
 from tests import brute_force
@@ -68,6 +69,12 @@ def test_scores_and_pooled_vectors_follow_the_formula(odd, name):
     brute_force.assert_same_arrays(chances, expected, tolerance=1e-9)
 
 
+def test_other_architectures_are_not_mistaken_for_plain_attention(odd):
+    model = TrainingSettings("clam_sb", hidden=4).fresh_model("clam", odd.extractors["vit_large"])
+    with pytest.raises(TypeError, match="predict"):
+        attention.score_slides(odd["tile_features"], model)
+
+
 def test_attention_adds_up_to_one_under_huge_logits(odd):
     weights = attention.attention_weights(odd["tile_features"], odd.models["large_sharp"])
     assert weights.selectExpr("max(abs(logit))").first()[0] > 1000

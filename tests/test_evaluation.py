@@ -127,7 +127,8 @@ def test_evaluation_writes_predictions_curves_and_summaries(odd, tmp_path, log):
 
     evaluate_runs(folders, ["plain"])
     for name in ("roc_curves", "pr_curves"):
-        assert_matches_sql(folders.curves(name), definition(name), odd.folder)
+        assert_matches_sql(folders.curves(runs, name), definition(name), odd.folder)
+        assert len(list(root.glob(f"_previous/*/plain/{name}.parquet"))) == 1
 
 
 def test_stored_pooled_predictions_are_reused(odd, tmp_path, log):

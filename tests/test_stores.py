@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from histomill.jobs.maintain import FileCatalogue, import_vectors, replace_bags
@@ -115,5 +117,6 @@ def test_names_from_the_data_cannot_leave_or_hide_in_a_folder():
     awkward = ["", "..", "../up", "a/b", "a:b", "_hidden", ".hidden", "é" * 200, "a\nb"]
     names = [safe_name(name) for name in awkward]
     assert len(set(names)) == len(awkward)
-    assert all(name.replace("-", "").isidentifier() and name[0].isalnum() for name in names)
-    assert safe_name("20250610_clam_mb_été") == "20250610_clam_mb_été"
+    assert all(re.fullmatch(r"[a-z0-9][a-z0-9_-]{,150}", name) for name in names)
+    assert list(map(safe_name, names)) == names
+    assert safe_name("20250610_clam_mb_rate1e-05") == "20250610_clam_mb_rate1e-05"
