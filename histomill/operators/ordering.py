@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from histomill.functions.sql import double_array, named, seeded_draw
 from histomill.operators.joins import Lookup
-from histomill.workspace import materialise, materialise_and_measure
+from histomill.workspace import materialise, materialise_and_measure, task_slots
 
 ROWS_PER_SLICE = 250_000
+SLICES_PER_TASK = 2
 MAX_SLICES = 20_000
 
 
@@ -21,7 +22,8 @@ class Ordered:
 
     A window only ever spans one slice of one group. What a slice needs to know of its
     neighbours comes from a small table with one row per slice. The cuts are quantiles of the
-    sort key, so slices stay even when keys crowd together or one group holds most rows.
+    sort key, so slices stay even when keys crowd together or one group holds most rows. Input
+    that is counted to fit one slice skips all this.
     """
 
     rows: DataFrame
@@ -41,10 +43,11 @@ class Ordered:
         """
         rows = rows.selectExpr("*", f"double({key}) AS _key")
         rows, measured = materialise_and_measure(rows, n_rows="count(*)", **measures)
-        n_slices = min(math.ceil(measured["n_rows"] / ROWS_PER_SLICE), MAX_SLICES)
-        if n_slices > 1:
-            rows = _with_slices(rows, n_slices)
-        return cls(rows, tuple(group), ("_key", *tie_break), n_slices > 1, measured)
+        needed = math.ceil(measured["n_rows"] / ROWS_PER_SLICE)
+        if needed > 1:
+            n_slices = max(needed, SLICES_PER_TASK * task_slots(rows.sparkSession))
+            rows = _with_slices(rows, min(n_slices, MAX_SLICES))
+        return cls(rows, tuple(group), ("_key", *tie_break), needed > 1, measured)
 
     def where(self, condition: str) -> "Ordered":
         """Keep some rows, in the same order."""

@@ -21,8 +21,9 @@ Rows = Iterable[Sequence[Any]]
 
 
 def local_session() -> SparkSession:
+    """All cores, and as on a cluster a failed task gets another attempt."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from histomill.operators import joins, ordering
 from histomill.operators.annotations import build_annotations
@@ -113,3 +114,22 @@ def test_plans_for_huge_input_gather_nothing_in_one_place(odd, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
     broadcast_inputs = re.findall(r"- BroadcastExchange.*\n(.*)", plan)
     assert all("_n_salts" in line for line in broadcast_inputs), "only hot keys may be broadcast"
+
+
+@pytest.mark.parametrize("name", ["extract_feature_bags", "top_attention_tiles"])
+def test_results_survive_the_loss_of_every_python_task(odd, request, monkeypatch, name):
+    expected = rows_of(QUERIES[name](odd.spark, odd.folder))
+    frame_class = type(odd.spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def losing_first_attempts(rows, task, schema):
+        def attempt(batches):
+            yield from task(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose, after all its output")
+
+        return map_in_arrow(rows, attempt, schema)
+
+    request.getfixturevalue("as_if_huge")
+    monkeypatch.setattr(frame_class, "mapInArrow", losing_first_attempts)
+    assert_same_rows(rows_of(QUERIES[name](odd.spark, odd.folder)), expected)
