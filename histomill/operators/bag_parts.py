@@ -56,6 +56,7 @@ class BagParts:
 
     A row has ``patient``, ``y_true``, ``fold``, ``part``, ``n_parts``, ``n_tiles`` and the
     float32 ``vectors`` end to end, which tasks can use without conversion in every epoch.
+    `in_training` are those of the `rows` that some epoch uses.
     """
 
     rows: DataFrame

@@ -8,6 +8,7 @@ from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import count_tiles, distinct_vectors, good_vectors
+from histomill.workspace import materialise
 
 
 def bag_sizes(cohort: DataFrame, vectors: DataFrame, extractor: Extractor) -> DataFrame:
@@ -72,7 +73,7 @@ def capped_bags(
         .where(f"place = {int(bag_size)}")
         .drop("place")
     )
-    limits = with_patient_columns(slides, cut_offs)
+    limits = with_patient_columns(slides, materialise(cut_offs))
     is_drawn = f"cut_off IS NULL OR {ticket} <= cut_off"
     drawn = limits.attach(tiles, keys_from=vectors).where(is_drawn)
     return distinct_vectors(drawn, ["slide", "patient"]).select(*TILE_KEY, "patient", "features")

@@ -2,7 +2,7 @@
 
 Whatever the combination of methods, pixels are shuffled once and read twice. The first pass
 reduces each block to its palette; palettes are merged in a salted tree and fitted exactly. The
-second pass applies the fits. No task ever holds the pixels of more than a few blocks.
+second pass applies the fits. No task ever holds more pixels than one batch of blocks.
 """
 
 from collections.abc import Callable, Iterator
