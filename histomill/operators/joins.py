@@ -1,7 +1,8 @@
 """Joins of a large table to a table with one row per key, where one key may be very common."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ class Lookup:
     rows: DataFrame
     keys: Sequence[str]
     n_bytes: float
+    measures: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """Compute the rows once and measure them."""
-        rows, size = materialise_and_measure(rows, n_bytes=total(_row_bytes(rows.schema)))
-        return cls(rows, keys, size["n_bytes"])
+    def of(cls, rows: DataFrame, *keys: str, **measures: str) -> "Lookup":
+        """Compute the rows once and measure their size, and any further SQL aggregates."""
+        size = total(_row_bytes(rows.schema))
+        rows, measured = materialise_and_measure(rows, n_bytes=size, **measures)
+        return cls(rows, keys, measured["n_bytes"], measured)
 
     @classmethod
     def at_most(cls, n_bytes: float, rows: DataFrame, *keys: str) -> "Lookup":
@@ -46,8 +49,7 @@ class Lookup:
     @classmethod
     def estimated(cls, rows: DataFrame, *keys: str) -> "Lookup":
         """For rows that are filtered or aggregated from files, whose size bounds theirs."""
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return cls.at_most(ESTIMATE_MARGIN * int(str(estimate)), rows, *keys)
+        return cls.at_most(ESTIMATE_MARGIN * estimated_bytes(rows), rows, *keys)
 
     @property
     def fits_in_memory(self) -> bool:
@@ -76,6 +78,11 @@ class Lookup:
         return self.attach(facts, "left_semi") if self.fits_in_memory else facts
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a plan's size. For a plain scan, that is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one salt should get, and ``_n_salts`` in proportion.
 
