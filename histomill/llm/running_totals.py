@@ -1,0 +1,38 @@
+"""Running totals along any sort order, however large a group is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from histomill.functions.sql import named
+from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
+from histomill.workspace import materialise_and_measure
+
+
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str
+) -> DataFrame:
+    """Add per amount ``NAME_before``, its sum over the group's earlier rows, and ``NAME_total``.
+
+    The group columns must be numbers that are never null. Rows are cut into ranges of group and
+    order; a window spans one range, and learns of the others from a table with a row per range.
+    The ranges come from a sample, so they are stored before they are used twice.
+    """
+    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranges, measured = materialise_and_measure(ranges, n_rows="count(*)")
+    keys = [*group, "_range"]
+    # Without group columns, this window spans one row per shuffle partition.
+    in_group = f"PARTITION BY {', '.join(group) or '_range < 0'}"
+    in_range = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    sums, borders, added = {}, {}, {}
+    for name, amount in amounts.items():
+        sums[name] = f"sum({amount})"
+        borders[f"_{name}"] = f"sum({name}) OVER ({in_group} ORDER BY _range) - {name}"
+        borders[f"{name}_total"] = f"sum({name}) OVER ({in_group})"
+        so_far = f"sum({amount}) OVER ({in_range} ROWS UNBOUNDED PRECEDING)"
+        added[f"{name}_before"] = f"_{name} + {so_far} - ({amount})"
+    per_range = ranges.groupBy(*keys).agg(*named(**sums)).select(*keys, *named(**borders))
+    most_bytes = measured["n_rows"] * (ROW_OVERHEAD_BYTES + 24 * len(per_range.columns))
+    joined = Lookup.at_most(most_bytes, per_range, *keys).attach(ranges)
+    return joined.select(*rows.columns, *named(**added), *(f"{name}_total" for name in amounts))
