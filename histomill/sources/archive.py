@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.barcodes import SLIDE_SUFFIX
 from histomill.functions.storage import open_storage
+from histomill.sources.files import qualified
 from histomill.workspace import materialise_and_measure, small_table, task_slots
 
 _ENTRY_SCHEMA = "gcs_path string, source_bucket string, size_bytes long, is_folder boolean"
@@ -19,9 +20,10 @@ def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
 
     Tasks list the tree level by level, so a deep, heavy branch is spread like any other. Spark's
     ``binaryFile`` source would gather all paths in one process and pass over empty files. No
-    file is opened, and a folder that does not exist is empty.
+    file is opened, and a folder that does not exist is empty. As everywhere in Spark, a path
+    without a scheme lies on the default file system.
     """
-    roots = [(path.rstrip("/"), tag) for tag, path in sources.items()]
+    roots = [(qualified(spark, path), tag) for tag, path in sources.items()]
     folders = small_table(spark, roots, "gcs_path string, source_bucket string")
     levels, has_folders = [], True
     while has_folders:

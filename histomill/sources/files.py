@@ -36,6 +36,19 @@ def decoded_uri(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path that means the same place to Spark and to code inside a task.
+
+    Tasks take a path without a scheme for a local one, so it gets that of the default file system
+    unless that is local too.
+    """
+    path = str(path).rstrip("/")
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if re.match(r"[A-Za-z][\w+.-]*:/", path) or default.startswith("file:"):
+        return path
+    return Folder(spark, path).path
+
+
 class Folder:
     """A folder on shared storage. Methods take paths relative to it."""
 
@@ -86,6 +99,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """A small JSON document."""
+        stream = self._storage.open(self._at(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     def write_json(self, name: str, document: Any) -> None:
         """Create or replace a JSON document that people will read."""
         self.write_bytes(name, f"{json.dumps(document, indent=2, ensure_ascii=False)}\n".encode())

@@ -3,6 +3,8 @@
 Intermediate results go below ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,7 +25,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # For rows of up to several megabytes: small row groups, whose size is checked from the first row.
-_WIDE_ROW_OPTIONS = {
+WIDE_ROW_OPTIONS = {
     "parquet.block.size": 32 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 16,
@@ -40,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="histomill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,9 +60,17 @@ def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, for several later uses."""
+    """Compute the rows once, into the shared folder, for several later uses.
+
+    Spark's cleaner removes these files once no plan refers to them. It is told of them directly,
+    because the option that does so would also cover the application's own checkpoints.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored, cleaner = rows.checkpoint(), rows.sparkSession._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        files = stored._jdf.logicalPlan().rdd()
+        cleaner.get().registerRDDCheckpointDataForCleanup(files, files.id())
+    return stored
 
 
 def materialise_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -74,7 +85,7 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
     table = OwnFolder(shared, "table")
     try:
-        rows.write.options(**_WIDE_ROW_OPTIONS).parquet(table.path)
+        rows.write.options(**WIDE_ROW_OPTIONS).parquet(table.path)
         yield shared.read_parquet([table.name], rows.schema.toDDL())
     finally:
         table.discard()

@@ -1,3 +1,5 @@
+import gc
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from histomill.functions.sql import literal
-from histomill.workspace import scratch_folder, shared_folder
+from histomill.sources.files import Folder, qualified
+from histomill.workspace import materialise, scratch_folder, shared_folder
 
 
 def session(master, configured=None):
@@ -36,6 +39,34 @@ def test_a_local_session_gets_one_temporary_folder():
     assert shared_folder(spark) == shared_folder(spark)
 
 
+def test_materialised_rows_are_removed_once_no_plan_needs_them(spark):
+    stored = materialise(spark.range(5))
+    name, derived = f"rdd-{stored._jdf.logicalPlan().rdd().id()}", [stored.where("id > 1")]
+    folder = Folder(spark, spark.sparkContext.getCheckpointDir())
+
+    def is_removed():
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+        return not folder.exists(name)
+
+    del stored
+    assert not is_removed() and derived.pop().columns == ["id"]
+    assert any(is_removed() for _ in range(20))
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    assert qualified(spark, "/data/x") == "/data/x"
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert qualified(spark, "/data/x") == "viewfs://cluster/data/x"
+        assert qualified(spark, "gs://archive.example/x") == "gs://archive.example/x"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("'\"\\$%_{}\n\x00u0é", max_size=8), min_size=20, max_size=20))
 def test_any_text_is_a_safe_literal(spark, texts):
