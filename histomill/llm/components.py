@@ -1,11 +1,13 @@
 """Connected components of links: inside one task, and across the cluster."""
 
+from contextlib import ExitStack
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from histomill.functions.sql import named
 from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
-from histomill.workspace import materialise_and_measure
+from histomill.workspace import materialise, observed, temporary_table
 
 _EDGE_BYTES = ROW_OVERHEAD_BYTES + 16
 
@@ -37,22 +39,24 @@ def connected_components(links: DataFrame) -> Lookup:
     edges = links.where("node != other").selectExpr(
         "greatest(node, other) AS high", "least(node, other) AS low", "true AS moved"
     )
-    while True:
-        edges, measured = materialise_and_measure(
-            edges.groupBy("high", "low").agg(*named(moved="bool_or(moved)")),
-            n_edges="count(*)",
-            n_moved="count_if(moved)",
-        )
-        most_bytes = measured["n_edges"] * _EDGE_BYTES
-        if not measured["n_moved"]:
-            stars = edges.selectExpr("high AS node", "low AS component")
-            return Lookup(stars, ["node"], most_bytes)
-        edges = _with_lowest_neighbour(edges, "high", most_bytes).selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
-        )
-        edges = _with_lowest_neighbour(edges, "low", most_bytes).selectExpr(
-            "high", "coalesce(lowest, low) AS low", "moved OR lowest IS NOT NULL AS moved"
-        )
+    # Rounds are stored as tables. A checkpoint would keep its plan's size estimate, which each
+    # round raises to the fourth power, until the planner spends minutes multiplying it.
+    with ExitStack() as tables:
+        while True:
+            merged = edges.groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
+            merged, counts = observed(merged, n_edges="count(*)", n_moved="count_if(moved)")
+            with tables.pop_all():
+                edges = tables.enter_context(temporary_table(merged))
+            most_bytes = counts.get["n_edges"] * _EDGE_BYTES
+            if not counts.get["n_moved"]:
+                stars = materialise(edges.selectExpr("high AS node", "low AS component"))
+                return Lookup(stars, ["node"], most_bytes)
+            edges = _with_lowest_neighbour(edges, "high", most_bytes).selectExpr(
+                "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
+            )
+            edges = _with_lowest_neighbour(edges, "low", most_bytes).selectExpr(
+                "high", "coalesce(lowest, low) AS low", "moved OR lowest IS NOT NULL AS moved"
+            )
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str, most_bytes: int) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from histomill.functions.sql import decode, literal, literals, named
 from histomill.llm.frames import column, packed, row_key, text_of
-from histomill.llm.running_totals import with_running_totals
 from histomill.llm.words import WORD_PATTERN
 from histomill.operators.joins import Lookup
+from histomill.operators.running_totals import with_running_totals
 from histomill.workspace import materialise
 
 log = logging.getLogger(__name__)
