@@ -28,7 +28,7 @@ class ByteGru:
     def untrained(cls, n_classes: int, n_units: int, random: np.random.Generator) -> "ByteGru":
         """Small random weights, with update gates that start out remembering."""
         inputs = random.normal(0, 0.3, (3, 2, PADDING + 1, n_units))
-        inputs[_UPDATE] -= np.linspace(-1, 3, n_units)
+        inputs[_UPDATE] -= np.linspace(-0.5, 2, n_units)
         # Padding shuts the update gate entirely: it leaves the state as it is and gets no gradient.
         inputs[_UPDATE, :, PADDING] = -1e4
         weights = {
@@ -85,8 +85,8 @@ class ByteGru:
             d_state = d_state + from_output[position]
             d_new = d_state * update
             d_given[_CANDIDATE] = d_new * (1 - candidate * candidate)
-            d_given[_UPDATE] = d_new * (candidate - previous) * (1 - update)
-            d_given[_RESET] = d_given[_CANDIDATE] * recalled * (1 - reset)
+            d_given[_UPDATE] = 2 * d_new * (candidate - previous) * (1 - update)
+            d_given[_RESET] = 2 * d_given[_CANDIDATE] * recalled * (1 - reset)
             d_carried = d_given.copy()
             d_carried[_CANDIDATE] *= reset
             d_recurrent += previous.mT @ d_carried
@@ -109,7 +109,8 @@ class ByteGru:
     def _step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, the gates, and what the reset gate let through of the old state.
 
-        This runs once per byte of the corpus, so it works in place.
+        This runs once per byte of the corpus, so it works in place, and its logistic gates take
+        the form (1 + tanh x) / 2.
         """
         gates = self.weights["input"].take(symbols, axis=1)
         carried = state @ self.weights["recurrent"]
