@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +115,8 @@ class SecretForest:
         forest = RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed
         )
-        stages = [*counters, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+        width = VectorSizeHint(inputCol="form", size=len(_form("", dictionary)))
+        stages = [width, *counters, VectorAssembler(inputCols=inputs, outputCol="features"), forest]
         # The copy leaves out the training summary, which holds the session and cannot go to tasks.
         return cls(dictionary, Pipeline(stages=stages).fit(examples).copy())
 
