@@ -20,9 +20,9 @@ _SHIFTS = range(-REACH, REACH + 1)
 
 # Feature numbers for anything not seen often enough in training, and for the gap between lines.
 _UNKNOWN, _GAP = 0, 1
-_MIN_FEATURE_COUNT = 4
+_MIN_FEATURE_COUNT = 8
 _IMPOSSIBLE = -1e4
-_LINES_PER_STEP = 96
+_LINES_PER_STEP = 64
 
 
 class Chain:
@@ -66,12 +66,17 @@ class WordCrf:
         features, kinds = crf.kinds_of_word(chain)
         wanted, random = chain.spread(states, OUTSIDE), np.random.default_rng(seed)
         optimiser = AdamW(TrainingSettings(epochs=n_steps, peak_rate=0.2, weight_decay=0.02))
+        by_length = chain.line_lengths.argsort(kind="stable")
+        reach = max(len(by_length) // 8, _LINES_PER_STEP)
         for _ in range(n_steps if len(states) else 0):
-            lines = random.integers(len(chain.line_starts), size=_LINES_PER_STEP)
+            # Lines of about one length, so that little of the batch is padding.
+            nearby = random.integers(len(by_length)) + random.integers(reach, size=_LINES_PER_STEP)
+            lines = by_length.take(nearby, mode="wrap")
             starts, lengths = chain.line_starts[lines], chain.line_lengths[lines]
             along = np.arange(-REACH, lengths.max() + REACH)[:, None]
             positions = np.where(along < lengths, starts + along, 0)
-            gradient = crf.gradient(features, kinds[positions], wanted[positions])
+            present, renumbered = np.unique(kinds[positions], return_inverse=True)
+            gradient = crf.gradient(features[present], renumbered, wanted[positions])
             crf = cls(known, optimiser.step(crf.weights, gradient))
         return crf
 
@@ -120,12 +125,11 @@ class WordCrf:
         d_steps = steps * (forward[:-1].reshape(-1, n_states).T @ ahead[1:].reshape(-1, n_states))
         np.subtract.at(d_steps, (wanted[:-1], wanted[1:]), 1)
 
-        errors = (forward * backward - np.eye(n_states)[wanted]).ravel()
-        d_emission = np.zeros_like(self.weights["emission"])
+        errors = forward * backward - np.eye(n_states)[wanted]
+        d_emission = np.empty_like(self.weights["emission"])
         for d_table, shift in zip(d_emission, _SHIFTS):
-            cells = np.roll(kinds, -shift, axis=0)[..., None] * n_states + np.arange(n_states)
-            by_kind = np.bincount(cells.ravel(), errors, len(features) * n_states)
-            np.add.at(d_table, features, by_kind.reshape(-1, 1, n_states))
+            by_kind = _added_rows(np.roll(kinds, -shift, axis=0), errors, len(features))
+            d_table[:] = _added_rows(features, by_kind.repeat(features.shape[1], 0), len(d_table))
         return {"emission": d_emission / kinds.shape[1], "transition": d_steps / kinds.shape[1]}
 
     def decode(self, words: Words) -> np.ndarray:
@@ -167,6 +171,13 @@ def viterbi(
     return path
 
 
+def _added_rows(targets: np.ndarray, rows: np.ndarray, n_targets: int) -> np.ndarray:
+    """A matrix in which each of the `rows` is added to the row that its target names."""
+    width = rows.shape[-1]
+    cells = targets[..., None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n_targets * width).reshape(-1, width)
+
+
 def _features(words: pa.Array) -> list[pa.Array]:
     """Of each word: its spelling and its fine and coarse shape, all without the punctuation
     around it, and the nearest punctuation mark before and after."""

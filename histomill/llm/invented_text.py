@@ -23,9 +23,9 @@ def invented_word(random: Random, min_syllables: int = 1) -> str:
     return "".join(map(random.choice, parts))
 
 
-def prose(random: Random, n_words: int) -> str:
+def prose(random: Random, n_words: int, opens_sentence: bool = True) -> str:
     """Common and invented words, with commas, full stops and capitals as in running text."""
-    words, opens_sentence = [], random.random() < 0.5
+    words = []
     for _ in range(n_words):
         word = random.choice(FUNCTION_WORDS) if random.random() < 0.35 else invented_word(random)
         if opens_sentence or random.random() < 0.03:

@@ -33,6 +33,8 @@ BASE_PATTERNS = {
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, is_base: boolean>>"
 
+TAGGED_CARD = "payment_card"
+
 MAX_EXAMPLE_CHARS = 2000
 
 # Punctuation that is no part of a span which it opens; phone numbers start with the other two.
@@ -57,7 +59,7 @@ class PersonalDataTagger:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, max_examples: int = 20_000, n_steps: int = 150, seed: int = 0
+        cls, examples: DataFrame, max_examples: int = 20_000, n_steps: int = 300, seed: int = 0
     ) -> "PersonalDataTagger":
         """Learn from a table of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
 
@@ -109,7 +111,7 @@ class PersonalDataTagger:
             end = start + len(phrase.rstrip(string.punctuation))
             start += len(phrase) - len(phrase.lstrip(_LEADING_MARKS))
             kind = self.kinds[kinds[first] - 1]
-            if start < end and (kind != "payment_card" or _passes_check("card", phrase)):
+            if start < end and passes_check(kind, phrase):
                 yield place, Span(kind, start - origin, end - origin, False)
 
 
@@ -121,8 +123,8 @@ def find_personal_data(
     Each base pattern is matched from the left without overlaps, and a match that fails its check
     is dropped: an address needs parts of at most 255, a card 12 to 19 digits that pass the Luhn
     check, a phone number 9 to 15 digits. Spans of different kinds may overlap. The tagger's spans
-    are added unless a base span holds them; one of the kind "payment_card" must also pass the
-    check for cards, since shape alone cannot tell it from a serial number.
+    are added unless a base span holds them; they face the same checks, `TAGGED_CARD` that for
+    cards, since shape alone cannot tell a card from a serial number.
 
     A null or empty text has no spans. Of spans with one start, the base kinds come first, in the
     order of `BASE_PATTERNS`. Repeated rows get equal results, no rows give no rows, and an input
@@ -154,22 +156,23 @@ def mask_personal_data(
     return rows.withColumn(text_column, F.coalesce(changed, column(text_column))).drop(changed)
 
 
+def passes_check(kind: str, value: str) -> bool:
+    """Whether a value can be of its kind. Kinds without a check always pass."""
+    if kind == "ip":
+        parts = regex.findall("[1-9][0-9]*", value)
+        return all(len(part) <= 3 and int(part) <= 255 for part in parts)
+    digits = [int(character) for character in reversed(value) if character in string.digits]
+    if kind in ("card", TAGGED_CARD):
+        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return kind != "phone" or 9 <= len(digits) <= 15
+
+
 def _base_spans(text: str) -> Iterator[Span]:
     for kind, pattern in BASE_PATTERNS.items():
         if kind != "email" or "@" in text:
             matches = regex.finditer(pattern, text)
-            yield from (Span(kind, *m.span(), True) for m in matches if _passes_check(kind, m[0]))
-
-
-def _passes_check(kind: str, match: str) -> bool:
-    if kind == "ip":
-        parts = (part.lstrip("0") for part in match.split("."))
-        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
-    digits = [int(character) for character in reversed(match) if character in string.digits]
-    if kind == "card":
-        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-        return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
-    return kind == "email" or 9 <= len(digits) <= 15
+            yield from (Span(kind, *m.span(), True) for m in matches if passes_check(kind, m[0]))
 
 
 def _not_within(base: list[Span], added: list[Span]) -> list[Span]:

@@ -10,6 +10,7 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.llm.invented_text import from_form, invented_word, prose
+from histomill.llm.personal_data import TAGGED_CARD, passes_check
 from histomill.workspace import small_table
 
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -48,7 +49,7 @@ _MENTIONS = [
         ["(%##) ###-####", "%##-###-####", "%##.###.####", "+% (%##) ###-####", "+%# ## #### ####"],
     ),
     ("national_id", ["", "SSN", "SSN:", "social security number"], ["###-##-####"]),
-    ("payment_card", ["", "", "card"], ["#" * 16, "#### #### #### ####", "####-####-####-####"]),
+    (TAGGED_CARD, ["", "", "card"], ["#" * 16, "#### #### #### ####", "####-####-####-####"]),
     ("bank_account", ["", "IBAN", "account"], ["DE" + "#" * 20, "ES" + "#" * 22, "FR" + "#" * 25]),
     ("birth_date", ["born", "born on", "DOB", "DOB:", "date of birth:", "geboren am"], _DATES),
 ]
@@ -59,12 +60,13 @@ _LOOK_ALIKES = [
     *["%", "%#", "%##", "19##", "20##", "%,###", "%##,###", "%.#", "%.##.#", "$%#.##", "1#:##"],
     *["19##-20##", "pages %#-%##", "Version %.0.", "version %.", "order %#####", "% {word}"],
     *["{word} {other}", "the {word} {other} {word},", "the {word} {street}", "in {month}"],
+    *["by. {word}", "by. {word}. {other}", "is. {word}", "by {word}", "is {word}", "name. {word}"],
     *["{word} {word} {word} {word}", "under the ABC {word} {other},", "AB CD-EF %.0."],
     *["a%f#c##e#b#d", "key=%#ab#c#d##", '= "%e#f##a#b#c#"', "ABCD%EF#GHIJ##KL", "a.b@c%.example"],
 ]
 
 
-def starter_examples(spark: SparkSession, n_examples: int = 4000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, n_examples: int = 5000, seed: int = 0) -> DataFrame:
     """Generated lines of `EXAMPLES_SCHEMA`, about half of them with personal data."""
     random = Random(seed)
     return small_table(spark, (_example(random) for _ in range(n_examples)), EXAMPLES_SCHEMA)
@@ -73,28 +75,30 @@ def starter_examples(spark: SparkSession, n_examples: int = 4000, seed: int = 0)
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans, style = "", [], random.random()
     for _ in range(random.randint(1, 2)):
-        text += _surroundings(random, style)
-        if random.random() < 0.45:
+        text = _continued(random, text, style)
+        if random.random() < 0.4:
             kind, cues, forms = random.choice(_MENTIONS)
             text += f"{random.choice(cues)} ".lstrip()
             value = _filled(random, random.choice(forms))
+            while kind == TAGGED_CARD and not passes_check(kind, value):
+                value = _filled(random, random.choice(forms))
             spans.append((kind, len(text), len(text) + len(value)))
         else:
             value = _filled(random, random.choice(_LOOK_ALIKES))
         text += value + random.choice(["", "", "", "", ",", ".", "!!", "***"]) + " "
-    return (text + _surroundings(random, style)).rstrip(), spans
+    return _continued(random, text, style).rstrip(), spans
 
 
-def _surroundings(random: Random, style: float) -> str:
-    """Up to eight words and a space: mostly prose, at times shouting, markup or a headline."""
-    words = prose(random, random.randint(0, 8)).split()
+def _continued(random: Random, text: str, style: float) -> str:
+    """Add up to six words and a space: mostly prose, at times shouting, markup or a headline."""
+    words = prose(random, random.randint(0, 6), text[-2:] in ("", ". ")).split()
     if style < 0.08:
         words = [word.upper() + random.choice(["", "!!"]) for word in words]
     elif style < 0.16:
         words = [word + random.choice(string.punctuation) * 3 for word in words]
     elif style < 0.28:
         words = [word.capitalize() for word in words]
-    return "".join(f"{word} " for word in words)
+    return text + "".join(f"{word} " for word in words)
 
 
 def _filled(random: Random, form: str) -> str:
