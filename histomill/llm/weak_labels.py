@@ -51,7 +51,7 @@ MAX_LABELLERS = 12
 
 # What labellers are believed to do before any is seen, and the weight of that belief as a share
 # of the corpus. It says which class is the good one, and holds where the corpus has only one.
-PRIOR_ACCURACY_ON_GOOD, PRIOR_ACCURACY_ON_BAD, PRIOR_WEIGHT = 0.98, 0.4, 0.02
+PRIOR_ACCURACY_ON_GOOD, PRIOR_ACCURACY_ON_BAD, PRIOR_WEIGHT = 0.98, 0.4, 0.005
 
 DOCS_PER_FIT = 1000
 _FIT_SETTINGS = TrainingSettings(epochs=60, peak_rate=0.5, weight_decay=0.0)
