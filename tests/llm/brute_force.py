@@ -62,12 +62,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    groups = {node: {node} for node in nodes}
-    for left, right in links:
-        if groups[left] is not groups[right]:
-            merged = groups[left] | groups[right]
-            groups |= dict.fromkeys(merged, merged)
-    return {node: min(group) for node, group in groups.items()}
+    parents = {node: node for node in nodes}
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for link in links:
+        lower, higher = sorted(map(root, link))
+        parents[higher] = lower
+    return {node: root(node) for node in parents}
 
 
 def fingerprint_components(fingerprints: dict[int, int], max_distance: int = 3) -> dict[int, int]:
