@@ -2,16 +2,46 @@
 
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Bit depth, colour type, compression, filter method and interlacing.
 _PLAIN_RGB = bytes([8, 2, 0, 0, 0])
+_PAETH = 4
+
+_BYTES_AT_ONCE = 16 << 20
 
 
 def decode_png(data: bytes) -> np.ndarray | None:
     """The image as ``(height, width, 3)`` bytes, or None unless it is whole and of that kind."""
+    return dict(decode_pngs([data])).get(0)
+
+
+def decode_pngs(files: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """The place and the image of each file that `decode_png` can read, in no fixed order.
+
+    Images of one size are decoded together, a bounded number of bytes at a time.
+    """
+    waiting, n_bytes = defaultdict(dict), 0
+    for place, lines in enumerate(map(_filtered_lines, files)):
+        if lines is not None:
+            waiting[lines.shape][place] = lines
+            n_bytes += lines.size
+        if n_bytes >= _BYTES_AT_ONCE:
+            yield from _decoded(waiting.values())
+            waiting, n_bytes = defaultdict(dict), 0
+    yield from _decoded(waiting.values())
+
+
+def _decoded(groups: Iterable[dict[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    for alike in groups:
+        yield from zip(alike, _unfilter(np.stack(list(alike.values()))))
+
+
+def _filtered_lines(data: bytes) -> np.ndarray | None:
     try:
         header, compressed = _read_chunks(data)
         width, height = struct.unpack(">II", header[:8])
@@ -21,7 +51,7 @@ def decode_png(data: bytes) -> np.ndarray | None:
         inflater = zlib.decompressobj()
         raw = inflater.decompress(compressed, height * line_bytes + 1)
         lines = np.frombuffer(raw, np.uint8).reshape(height, line_bytes)
-        return _unfilter(lines) if inflater.eof else None
+        return lines if inflater.eof and lines[:, 0].max() <= _PAETH else None
     except (ValueError, OverflowError, struct.error, zlib.error):
         return None
 
@@ -43,29 +73,30 @@ def _read_chunks(data: bytes) -> tuple[bytes, bytes]:
 
 
 def _unfilter(lines: np.ndarray) -> np.ndarray:
-    image = lines[:, 1:].reshape(len(lines), -1, 3).copy()
-    above = np.zeros_like(image[0])
-    for row, method in zip(image, lines[:, 0].tolist()):
-        if method == 1:
-            row.cumsum(axis=0, dtype=np.uint8, out=row)
-        elif method == 2:
-            row += above
-        elif method in (3, 4):
-            row.flat = _predict_in_sequence(row.ravel().tolist(), above.ravel().tolist(), method)
-        elif method:
-            raise ValueError("unknown filter")
-        above = row
-    return image
-
-
-def _predict_in_sequence(row: list[int], above: list[int], method: int) -> list[int]:
-    """Undo the average (3) or Paeth (4) filter, where each byte depends on the pixel before."""
-    for i, up in enumerate(above):
-        left, corner = (row[i - 3], above[i - 3]) if i >= 3 else (0, 0)
-        if method == 3:
-            guess = (left + up) // 2
-        else:
-            distances = [abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)]
-            guess = (left, up, corner)[distances.index(min(distances))]
-        row[i] = (row[i] + guess) % 256
-    return row
+    """Undo the row filters of images of one size, given as ``(images, height, bytes per line)``.
+
+    A pixel is predicted from its left, upper and upper left neighbours, so all pixels of one
+    anti-diagonal, in all the images, can be restored at once. With a border of zeros above and to
+    the left and the rows laid end to end, such a diagonal and its neighbours are plain slices.
+    """
+    n_images, height, width = *lines.shape[:2], lines.shape[2] // 3
+    grid = np.zeros((height + 1, width + 1, n_images, 3), np.uint8)
+    grid[1:, 1:] = lines[..., 1:].reshape(n_images, height, width, 3).transpose(1, 2, 0, 3)
+    flat, methods = grid.reshape(-1, 3 * n_images), lines[..., 0].T.repeat(3, axis=1)
+    # The filters none, left, up and average, as halves of the left and of the upper neighbour.
+    left_halves, up_halves = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16)[:, methods]
+    is_paeth = methods == _PAETH
+    for diagonal in range(height + width - 1):
+        rows = slice(max(diagonal - width + 1, 0), min(diagonal + 1, height))
+        start, length = (rows.start + 1) * width + diagonal + 2, (rows.stop - rows.start) * width
+        left, up, corner = (
+            flat[start - back : start - back + length : width].astype(np.int16)
+            for back in (1, width + 1, width + 2)
+        )
+        to_up, to_left = up - corner, left - corner
+        left_miss, up_miss, corner_miss = np.abs(to_up), np.abs(to_left), np.abs(to_up + to_left)
+        nearest = corner + to_up * (up_miss <= corner_miss)
+        nearest += (left - nearest) * (left_miss <= np.minimum(up_miss, corner_miss))
+        guess = (left * left_halves[rows] + up * up_halves[rows] >> 1) + nearest * is_paeth[rows]
+        flat[start : start + length : width] += guess.astype(np.uint8)
+    return grid[1:, 1:].transpose(2, 0, 1, 3)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from histomill.defaults import TILE_UM
 from histomill.functions.arrow import Batches, Columns, map_batches
-from histomill.functions.png import decode_png
+from histomill.functions.png import decode_pngs
 from histomill.functions.sql import named
 from histomill.operators.joins import Lookup
 from histomill.operators.tiles import IS_GOOD_TILE, TILE_KEY
@@ -68,7 +68,7 @@ def tile_audit(tiles: DataFrame, scans: DataFrame, tile_um: float = TILE_UM) ->
     on_grid = "(grid_x BETWEEN 0 AND n_across - 1 AND grid_y BETWEEN 0 AND n_down - 1)"
     expected = "coalesce(max(n_across * n_down), 0)"
     return (
-        Lookup.estimated(shapes, "slide")
+        Lookup.of(shapes, "slide")
         .attach(positions, "left", keys_from=tiles)
         .groupBy("slide")
         .agg(
@@ -89,7 +89,12 @@ def thumbnail_statistics(scans: DataFrame) -> DataFrame:
 
     def measure(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["slide"], *zip(*map(_image_statistics, batch["thumbnail"].to_pylist()))
+            rows = [(False, None, None, None, None, None)] * len(batch)
+            for place, image in decode_pngs(batch["thumbnail"].to_pylist()):
+                height, width, _ = image.shape
+                means = image.sum(axis=0, dtype=int).sum(axis=0) / (width * height)
+                rows[place] = True, width, height, *means.tolist()
+            yield batch["slide"], *zip(*rows)
 
     schema = """
         slide string, readable boolean, image_width int, image_height int,
@@ -97,11 +102,3 @@ def thumbnail_statistics(scans: DataFrame) -> DataFrame:
     """
     previews = scans.where("thumbnail IS NOT NULL").select("slide", "thumbnail")
     return map_batches(previews, measure, schema)
-
-
-def _image_statistics(data: bytes) -> tuple:
-    image = decode_png(data)
-    if image is None:
-        return False, None, None, None, None, None
-    height, width, _ = image.shape
-    return True, width, height, *(image.sum(axis=(0, 1)) / (width * height)).tolist()

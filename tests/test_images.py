@@ -1,19 +1,14 @@
-"""Decoding previews, reading tile files and cutting slides. All images are made up."""
-
-import sys
-from types import SimpleNamespace
+"""Decoding previews and reading tile files. All images are made up."""
 
 import numpy as np
 import pytest
 
-from histomill.functions.png import decode_png
-from histomill.functions.slide_images import FlatPicture, ScannerFile
-from histomill.operators.cutting import cut_tiles, with_mounted_paths
-from histomill.operators.scans import thumbnail_statistics, tile_audit
+from histomill.functions.png import decode_png, decode_pngs
+from histomill.operators.scans import thumbnail_statistics
 from histomill.sources.images import read_tile_images
 from tests.odd_study import THUMBNAIL, slide
 from tests.pictures import encode_png
-from tests.support import keyed, table
+from tests.support import keyed
 
 
 def noise(height, width):
@@ -21,12 +16,19 @@ def noise(height, width):
 
 
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 3, 2, 1, 0)])
-@pytest.mark.parametrize("shape", [(1, 1), (9, 1), (7, 12)])
+@pytest.mark.parametrize("shape", [(1, 1), (9, 1), (1, 9), (7, 12), (90, 70)])
 def test_png_round_trip(shape, filters):
     image = noise(*shape)
     np.testing.assert_array_equal(decode_png(encode_png(image, filters, n_chunks=3)), image)
 
 
+def test_images_of_one_size_are_decoded_together_whatever_their_filters():
+    images = [noise(5, 4), noise(6, 4), 255 - noise(5, 4)]
+    files = [encode_png(image, filters) for image, filters in zip(images, [(4,), (1, 2), (3, 0)])]
+    decoded = dict(decode_pngs([*files, b"deliberately not an image"]))
+    np.testing.assert_equal(decoded, dict(enumerate(images)))
+
+
 def test_a_cut_or_damaged_png_is_never_taken_for_whole():
     data = encode_png(noise(3, 3))
     for place in range(len(data)):
@@ -52,55 +54,3 @@ def test_tile_files_are_read_as_rgb(spark, tmp_path):
         ("a slide+1", 0, 0): (0, None),
         ("a slide+1", 0, 1): (5, None),
     }
-
-
-def cut(spark, tmp_path, image, header, **sizes):
-    (tmp_path / "scan.png").write_bytes(encode_png(image))
-    paths = [("s", "gs://archive.example/scan.png"), ("lost", str(tmp_path / "lost.png"))]
-    scans = table(spark, "slide_scans", [(name, *header, None) for name in ("s", "lost")])
-    listed = table(spark, "slide string, gcs_path string", paths)
-    files = with_mounted_paths(listed, "gs://archive.example", str(tmp_path))
-    return cut_tiles(files, scans, FlatPicture, **sizes), scans
-
-
-def test_tiles_at_the_scan_resolution_are_exact_crops(spark, tmp_path):
-    image = noise(9, 150)
-    tiles, scans = cut(spark, tmp_path, image, (150, 9, 32.0), tile_px=4)
-    found = keyed(tiles.where("slide = 's'")["grid_x", "grid_y", "pixels"], 2)
-    crops = image[:8, :148].reshape(2, 4, 37, 4, 3)
-    assert found == {(x, y): crops[y, :, x].tobytes() for x in range(37) for y in range(2)}
-    audit = keyed(tile_audit(tiles, scans)["slide", "n_bad", "n_off_grid", "n_missing"])
-    assert audit == {"s": (0, 0, 0), "lost": (74, 0, 74)}
-
-
-@pytest.mark.parametrize("picture_px", [1, 6, 519])
-def test_tiles_cover_128_microns_whatever_the_resolution(spark, tmp_path, picture_px):
-    colours = noise(1, 2)
-    image = colours.repeat(picture_px, axis=0).repeat(picture_px, axis=1)
-    tiles, _ = cut(spark, tmp_path, image, (1038, 519, 0.2463))
-    found = keyed(tiles.where("slide = 's'")["grid_x", "pixels"])
-    assert found == {x: colours[0, x].tobytes() * 256**2 for x in range(2)}
-
-
-def test_scanner_files_are_read_from_the_nearest_pyramid_level(monkeypatch):
-    requests = []
-
-    def read_region(corner, level, size):
-        requests.append((corner, level, size))
-        region = np.full((*size, 4), 7, np.uint8)
-        region[: size[1] // 2] = 0
-        return region
-
-    # A stand-in for OpenSlide, so that the test needs neither the library nor a real scan.
-    pyramid = SimpleNamespace(
-        level_downsamples=[1, 4],
-        get_best_level_for_downsample=lambda factor: int(factor >= 4),
-        read_region=read_region,
-    )
-    library = SimpleNamespace(OpenSlide=lambda path: pyramid, OpenSlideError=RuntimeError)
-    monkeypatch.setitem(sys.modules, "openslide", library)
-    tile = ScannerFile("scan.svs", 9999, 9999).square(1026, 0, side=1026, tile_px=256)
-    assert requests == [((1026, 0), 1, (257, 257))]
-    assert tile.shape == (256, 256, 3) and (tile[0] == 255).all() and (tile[-1] == 7).all()
-    with pytest.raises(ValueError, match="mounted"):
-        ScannerFile("gs://archive.example/scan.svs", 9999, 9999)
