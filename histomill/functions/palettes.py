@@ -5,7 +5,7 @@ from a slide's palette. Palettes of parts add up to the palette of the whole, in
 none can have more than 2^24 entries however large the slide is.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,13 @@ class Palette:
         count_type = f"<u{len(counts) // len(unpacked)}"
         return cls(unpacked, np.frombuffer(counts, count_type).astype(np.int64))
 
+    def split(self, n_shards: int) -> Iterator[tuple[int, "Palette"]]:
+        """The pieces that are not empty, each with its number. A colour has one fixed shard."""
+        shards = self.planes.sum(axis=0, dtype=np.uint16) % n_shards
+        order = shards.argsort(kind="stable")
+        for rows in np.split(order, _run_edges(shards[order])[1:-1]):
+            yield int(shards[rows[0]]), Palette(self.codes[rows], self.counts[rows])
+
     def to_bytes(self) -> tuple[bytes, bytes]:
         """Codes and counts for the shuffle, the counts no wider than they need to be."""
         count_type = np.min_scalar_type(self.counts.max()).newbyteorder("<")

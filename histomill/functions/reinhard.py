@@ -18,18 +18,37 @@ TARGET_DEVIATIONS = np.array([0.23, 0.045, 0.014])
 
 MIN_DEVIATION = 1e-5
 
+NO_MOMENTS = np.empty(0)
+
 _CONES_TO_RGB = np.linalg.inv(RGB_TO_CONES)
 
 
-def fit(palette: Palette) -> tuple[list[float]]:
+def moments(palette: Palette) -> np.ndarray:
+    """The number of pixels, then the means of l, alpha and beta, then their variances."""
+    components = CONES_TO_LAB @ np.log10(RGB_TO_CONES @ (palette.planes + 1.0))
+    n_pixels = palette.counts.sum()
+    shares = palette.counts / n_pixels
+    means = components @ shares
+    return np.concatenate([[n_pixels], means, (components - means[:, None]) ** 2 @ shares])
+
+
+def merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The `moments` of two sets of pixels together (Chan et al. 1979)."""
+    if not left.size or not right.size:
+        return left if left.size else right
+    share, gaps = right[0] / (left[0] + right[0]), right - left
+    whole = left + share * gaps
+    whole[0] = left[0] + right[0]
+    whole[4:] += share * (1 - share) * gaps[1:4] ** 2
+    return whole
+
+
+def fit(slide_moments: np.ndarray) -> tuple[list[float]]:
     """Two matrices that give a slide the target statistics: in log cone space, and back to RGB.
 
     A component that hardly varies is only shifted, since scaling it would amplify noise.
     """
-    components = CONES_TO_LAB @ np.log10(RGB_TO_CONES @ (palette.planes + 1.0))
-    shares = palette.counts / palette.counts.sum()
-    means = components @ shares
-    deviations = np.sqrt((components - means[:, None]) ** 2 @ shares)
+    means, deviations = slide_moments[1:4], np.sqrt(slide_moments[4:])
     scales = TARGET_DEVIATIONS / np.where(deviations < MIN_DEVIATION, TARGET_DEVIATIONS, deviations)
     # CONES_TO_LAB is orthonormal, so its transpose is the way back.
     mixing = (CONES_TO_LAB.T * scales) @ CONES_TO_LAB

@@ -1,79 +1,137 @@
 """Tissue detection and stain normalisation, fitted per slide and applied per tile.
 
-Whatever the combination of methods, pixels are shuffled once and read twice. The first pass
-reduces each block to its palette; palettes are merged in a salted tree and fitted exactly. The
-second pass applies the fits. No task ever holds more pixels than one batch of blocks.
+Whatever the combination of methods, pixels are read twice and never shuffled. In the first pass
+each task reduces all that it sees of a slide to one summary: a grey histogram for Otsu, seven
+moments for Reinhard, colour counts for Macenko. Summaries add up exactly, and large ones are
+added by many tasks, each taking its share of the colours. The second pass applies the fits.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from histomill.functions import macenko, otsu, reinhard
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches, split_bytes
 from histomill.functions.palettes import Palette
 from histomill.functions.sql import named
-from histomill.operators.tiles import TILE_COLUMNS, BlockBatch, blocks_with, tile_blocks
+from histomill.operators.joins import Lookup
+from histomill.operators.tiles import (
+    IS_GOOD_TILE,
+    TILE_COLUMNS,
+    TILE_DEFECT,
+    TILE_KEY,
+    TileRuns,
+    distinct_tiles,
+    good_tiles,
+)
 from histomill.workspace import task_slots
 
 MIN_TISSUE_SHARE = 0.5
 
-# The blocks of one slide are merged by up to this many tasks before one task adds up theirs.
-MERGE_FAN_IN = 1024
+# A slide's summaries are added by this many tasks. One with more colours than `SHARD_COLOURS` is
+# split among them by colour, so that their sums hardly overlap.
+MERGE_SHARDS = 256
+SHARD_COLOURS = 4096
+
+# A task sends its summaries on when they hold this many colours between them.
+HELD_COLOURS = 1 << 23
+
+_PIXELS_PER_PALETTE = 1 << 22
 
 # Few enough for the double-precision intermediates to stay in the processor's cache.
 _PIXELS_PER_CALL = 4096
 
-_PALETTE_SCHEMA = "slide string, codes binary, counts binary"
+_SUMMARY_SCHEMA = "slide string, shard int, codes binary, counts binary, moments binary"
 
 Recolour = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+class Summary(NamedTuple):
+    """What the fits need to know of some pixels. The palette is grey unless colours are needed."""
+
+    palette: Palette
+    moments: np.ndarray = reinhard.NO_MOMENTS
+
+    @classmethod
+    def merge(cls, parts: Iterable["Summary"]) -> "Summary":
+        """The summary of all the parts' pixels."""
+        moments = reinhard.NO_MOMENTS
+
+        def palettes() -> Iterator[Palette]:
+            nonlocal moments
+            for part in parts:
+                moments = reinhard.merged(moments, part.moments)
+                yield part.palette
+
+        return cls(Palette.merge(palettes()), moments)
+
+    def to_bytes(self) -> tuple[bytes, bytes, bytes]:
+        """The last columns of `_SUMMARY_SCHEMA`."""
+        return *self.palette.to_bytes(), self.moments.tobytes()
+
+
 class Normaliser(NamedTuple):
-    """A stain normalisation: a fit per slide that yields a ``mapping``, and how to apply it."""
+    """A stain normalisation: a summary of pixels, a fit that yields a ``mapping``, and its use."""
 
-    fit: Callable[[Palette], tuple]
+    summarise: Callable[[np.ndarray], Summary]
+    fit: Callable[[Summary], tuple]
     fit_schema: str
     recolour: Recolour | None
 
 
 NORMALISERS = {
-    "macenko": Normaliser(macenko.fit, macenko.FIT_SCHEMA, macenko.recolour),
-    "reinhard": Normaliser(reinhard.fit, reinhard.FIT_SCHEMA, reinhard.recolour),
-    "none": Normaliser(lambda palette: (None,), "mapping array<double>", None),
+    "macenko": Normaliser(
+        lambda pixels: Summary(Palette.of(pixels)),
+        lambda summary: macenko.fit(summary.palette),
+        macenko.FIT_SCHEMA,
+        macenko.recolour,
+    ),
+    "reinhard": Normaliser(
+        lambda pixels: Summary(Palette.of_greys(pixels), reinhard.moments(Palette.of(pixels))),
+        lambda summary: reinhard.fit(summary.moments),
+        reinhard.FIT_SCHEMA,
+        reinhard.recolour,
+    ),
+    "none": Normaliser(
+        lambda pixels: Summary(Palette.of_greys(pixels)),
+        lambda summary: (None,),
+        "mapping array<double>",
+        None,
+    ),
 }
 
 
 def otsu_thresholds(tiles: DataFrame) -> DataFrame:
     """Per slide, the grey level between tissue and background, and the share of tissue."""
-    return _fit_slides(tiles, Palette.of_greys, otsu.fit, otsu.FIT_SCHEMA)
+    return _fit_slides(good_tiles(tiles), _with_otsu(NORMALISERS["none"])).drop("mapping")
 
 
 def tissue_tiles(tiles: DataFrame, min_share: float = MIN_TISSUE_SHARE) -> DataFrame:
     """The tiles with at least `min_share` of tissue under their slide's Otsu threshold."""
 
     def measure(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            blocks = BlockBatch(batch)
-            shares = map(otsu.tissue_shares, blocks, batch["threshold"].to_pylist())
-            yield *blocks.tile_keys(), np.concatenate(list(shares))
-
-    thresholds = otsu_thresholds(tiles).where("threshold IS NOT NULL").select("slide", "threshold")
-    schema = "slide string, grid_x int, grid_y int, tissue_share double"
-    shares = map_batches(blocks_with(tiles, thresholds), measure, schema)
+        for runs in map(TileRuns, batches):
+            shares = map(otsu.tissue_shares, runs, runs.per_run("threshold"))
+            yield *runs.rows.select(list(TILE_KEY)).columns, np.concatenate(list(shares))
+
+    good = good_tiles(tiles)
+    fits = _fit_slides(good, _with_otsu(NORMALISERS["none"])).where("threshold IS NOT NULL")
+    rows = Lookup.of(fits.select("slide", "threshold"), "slide").attach(good, keys_from=tiles)
+    shares = map_batches(rows, measure, "slide string, grid_x int, grid_y int, tissue_share double")
     return shares.where(f"tissue_share >= {float(min_share)}D")
 
 
 def macenko_stains(tiles: DataFrame) -> DataFrame:
     """Per slide, the haematoxylin (h) and eosin (e) vectors and their robust maxima."""
     components = [f"{stain}_{channel}" for stain in "he" for channel in "rgb"]
-    return _fit_slides(tiles, Palette.of, macenko.fit, macenko.FIT_SCHEMA).select(
+    return _fit_slides(good_tiles(tiles), NORMALISERS["macenko"]).select(
         "slide",
         "n_stained",
         *named(**{name: f"stains[{index}]" for index, name in enumerate(components)}),
@@ -83,25 +141,26 @@ def macenko_stains(tiles: DataFrame) -> DataFrame:
 
 def normalise_tiles(tiles: DataFrame, method: str) -> DataFrame:
     """Every usable tile in the target staining; ``normalised`` is false if its slide has no fit."""
-    normaliser = _normaliser(method)
-    fits = _fit_slides(tiles, Palette.of, normaliser.fit, normaliser.fit_schema)
-    return _apply(tiles, fits.selectExpr("slide", "mapping", "int(NULL) AS threshold"), normaliser)
+    normaliser, good = _normaliser(method), good_tiles(tiles)
+    fits = _fit_slides(good, normaliser).selectExpr("slide", "mapping", "int(NULL) AS threshold")
+    rows = Lookup.of(fits, "slide").attach(good, keys_from=tiles)
+    return _apply(rows, normaliser).drop("defect")
 
 
-def prepare_tiles(tiles: DataFrame, method: str, min_share: float = MIN_TISSUE_SHARE) -> DataFrame:
+def prepare_tiles(
+    tiles: DataFrame, method: str, min_share: float = MIN_TISSUE_SHARE, with_bad: bool = False
+) -> DataFrame:
     """The tissue tiles, normalised: what an extractor gets to see.
 
     Threshold and staining are fitted together, on all raw tiles of the slide, kept or not.
+    `with_bad` also passes on the unusable tiles as they are, marked in a column ``defect``.
     """
-    normaliser = _normaliser(method)
-    fits = _fit_slides(
-        tiles,
-        Palette.of if normaliser.recolour else Palette.of_greys,
-        lambda palette: otsu.fit(palette) + normaliser.fit(palette),
-        f"{otsu.FIT_SCHEMA}, {normaliser.fit_schema}",
-    )
-    fits = fits.where("threshold IS NOT NULL").select("slide", "mapping", "threshold")
-    return _apply(tiles, fits, normaliser, min_share).select(*TILE_COLUMNS)
+    normaliser, distinct = _normaliser(method), distinct_tiles(tiles)
+    fits = _fit_slides(distinct.where(IS_GOOD_TILE), _with_otsu(normaliser))
+    fitted = Lookup.of(fits.select("slide", "mapping", "threshold"), "slide")
+    goes_on = f"if({IS_GOOD_TILE}, threshold IS NOT NULL, {with_bad})"
+    rows = fitted.attach(distinct, "left", keys_from=tiles).where(goes_on)
+    return _apply(rows, normaliser, min_share).select(*TILE_COLUMNS, *["defect"] * with_bad)
 
 
 def _normaliser(method: str) -> Normaliser:
@@ -110,71 +169,100 @@ def _normaliser(method: str) -> Normaliser:
     return NORMALISERS[method]
 
 
-def _fit_slides(
-    tiles: DataFrame,
-    palette_of: Callable[[np.ndarray], Palette],
-    fit: Callable[[Palette], tuple],
-    fit_schema: str,
-) -> DataFrame:
-    def count_colours(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            packed = [palette_of(block.reshape(-1, 3)).to_bytes() for block in BlockBatch(batch)]
-            yield batch["slide"], *zip(*packed), batch["block"]
+def _with_otsu(normaliser: Normaliser) -> Normaliser:
+    return normaliser._replace(
+        fit=lambda summary: otsu.fit(summary.palette) + normaliser.fit(summary),
+        fit_schema=f"{otsu.FIT_SCHEMA}, {normaliser.fit_schema}",
+    )
+
+
+def _fit_slides(good: DataFrame, normaliser: Normaliser) -> DataFrame:
+    def summarise(batches: Batches) -> Iterator[Columns]:
+        held, n_colours = defaultdict(list), 0
+        for runs in map(TileRuns, batches):
+            for slide, run in zip(runs.per_run("slide"), runs):
+                pixels = run.reshape(-1, 3)
+                for start in range(0, len(pixels), _PIXELS_PER_PALETTE):
+                    summary = normaliser.summarise(pixels[start : start + _PIXELS_PER_PALETTE])
+                    held[slide].append(summary)
+                    n_colours += len(summary.palette.codes)
+            if n_colours > HELD_COLOURS:
+                yield from as_columns(_sharded(held))
+                held, n_colours = defaultdict(list), 0
+        yield from as_columns(_sharded(held))
 
     def merge(batches: Batches) -> Iterator[Columns]:
-        return as_columns((slide, *whole.to_bytes()) for slide, whole in _merged(batches))
+        return as_columns((slide, 0, *whole.to_bytes()) for slide, whole in _merged(batches))
 
     def merge_and_fit(batches: Batches) -> Iterator[Columns]:
-        return as_columns((slide, *fit(whole)) for slide, whole in _merged(batches))
+        return as_columns((slide, *normaliser.fit(whole)) for slide, whole in _merged(batches))
 
-    per_block = map_batches(tile_blocks(tiles), count_colours, f"{_PALETTE_SCHEMA}, block long")
-    salted = per_block.repartition("slide", F.expr(f"pmod(block, {MERGE_FAN_IN})"))
-    per_salt = map_batches(salted.sortWithinPartitions("slide"), merge, _PALETTE_SCHEMA)
+    per_task = map_batches(good.select("slide", "tile_px", "pixels"), summarise, _SUMMARY_SCHEMA)
+    by_shard = per_task.repartition("slide", "shard").sortWithinPartitions("slide")
+    per_shard = map_batches(by_shard, merge, _SUMMARY_SCHEMA)
     # A fixed count keeps Spark from packing these small but costly rows into a few tasks.
-    n_tasks = task_slots(tiles.sparkSession)
-    gathered = per_salt.repartition(n_tasks, "slide").sortWithinPartitions("slide")
-    return map_batches(gathered, merge_and_fit, f"slide string, {fit_schema}")
-
-
-def _merged(batches: Batches) -> Iterator[tuple[str, Palette]]:
-    """Add up the palettes of each slide in a partition that is sorted by slide."""
-    rows = (
-        row
-        for batch in batches
-        for row in zip(*(batch[name].to_pylist() for name in ("slide", "codes", "counts")))
-    )
+    n_tasks = task_slots(good.sparkSession)
+    gathered = per_shard.repartition(n_tasks, "slide").sortWithinPartitions("slide")
+    return map_batches(gathered, merge_and_fit, f"slide string, {normaliser.fit_schema}")
+
+
+def _sharded(held: dict[str, list[Summary]]) -> Iterator[tuple]:
+    """Rows of `_SUMMARY_SCHEMA` for all that a task holds. Only grey summaries have moments, and
+    those are never large enough to be split."""
+    own_shard = TaskContext.get().partitionId() % MERGE_SHARDS
+    for slide, parts in held.items():
+        whole = Summary.merge(parts)
+        if whole.moments.size or len(whole.palette.codes) <= SHARD_COLOURS:
+            yield slide, own_shard, *whole.to_bytes()
+        else:
+            for shard, piece in whole.palette.split(MERGE_SHARDS):
+                yield slide, shard, *Summary(piece).to_bytes()
+
+
+def _merged(batches: Batches) -> Iterator[tuple[str, Summary]]:
+    """Add up the summaries of each slide in a partition that is sorted by slide."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for slide, parts in groupby(rows, key=itemgetter(0)):
-        yield slide, Palette.merge(Palette.from_bytes(codes, counts) for _, codes, counts in parts)
+        yield slide, Summary.merge(
+            Summary(Palette.from_bytes(codes, counts), np.frombuffer(moments))
+            for _, _, codes, counts, moments in parts
+        )
 
 
-def _apply(
-    tiles: DataFrame, fits: DataFrame, normaliser: Normaliser, min_share: float = 0.0
-) -> DataFrame:
-    """Keep the tiles that pass their slide's ``threshold`` and apply its ``mapping``, if any."""
-    recolour = normaliser.recolour
+def _apply(rows: DataFrame, normaliser: Normaliser, min_share: float = 0.0) -> DataFrame:
+    """Keep the tiles that pass their row's ``threshold`` and apply its ``mapping``, if any."""
+    about = [*TILE_KEY, "tile_px", "normalised", "defect"]
 
     def prepare(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            blocks, kept, pixels = BlockBatch(batch), [], []
-            thresholds, mappings = batch["threshold"].to_pylist(), batch["mapping"].to_pylist()
-            for block, threshold, mapping in zip(blocks, thresholds, mappings):
-                if threshold is None:
-                    kept.append(np.ones(len(block), bool))
-                else:
-                    kept.append(otsu.tissue_shares(block, threshold) >= min_share)
-                values = block[kept[-1]].reshape(-1, 3)
-                if mapping is not None:
-                    _recolour_in_place(values, recolour, np.array(mapping))
-                pixels.append(values)
-            keep = np.concatenate(kept)
-            offsets = np.append(0, np.diff(blocks.tile_offsets)[keep].cumsum())
-            about = blocks.tile_keys()
-            about += map(blocks.per_tile, [batch["tile_px"], batch["mapping"].is_valid()])
-            mask = pa.array(keep)
-            yield *(c.filter(mask) for c in about), split_bytes(np.concatenate(pixels), offsets)
-
-    schema = "slide string, grid_x int, grid_y int, tile_px int, normalised boolean, pixels binary"
-    return map_batches(blocks_with(tiles, fits), prepare, schema)
+            if batch["defect"].null_count < len(batch):
+                yield batch.filter(batch["defect"].is_valid()).select([*about, "pixels"]).columns
+                batch = batch.filter(batch["defect"].is_null())
+            if len(batch):
+                runs = TileRuns(batch)
+                keep, pixels = _prepared(runs, normaliser.recolour, min_share)
+                yield *runs.rows.select(about).filter(keep).columns, pixels
+
+    marked = rows.select("*", *named(normalised="mapping IS NOT NULL", defect=TILE_DEFECT))
+    return map_batches(marked, prepare, marked.select(*about, "pixels").schema.toDDL())
+
+
+def _prepared(
+    runs: TileRuns, recolour: Recolour | None, min_share: float
+) -> tuple[np.ndarray, pa.BinaryArray]:
+    """Which tiles are kept, and the new pixels of those."""
+    kept, pixels = [], []
+    for run, threshold, mapping in zip(runs, runs.per_run("threshold"), runs.per_run("mapping")):
+        if threshold is None:
+            kept.append(np.ones(len(run), bool))
+        else:
+            kept.append(otsu.tissue_shares(run, threshold) >= min_share)
+        pixels.append(run[kept[-1]].reshape(-1, 3))
+        if mapping is not None:
+            _recolour_in_place(pixels[-1], recolour, np.array(mapping))
+    keep = np.concatenate(kept)
+    offsets = np.append(0, np.diff(runs.tile_offsets)[keep].cumsum())
+    return keep, split_bytes(np.concatenate(pixels), offsets)
 
 
 def _recolour_in_place(pixels: np.ndarray, recolour: Recolour, mapping: np.ndarray) -> None:

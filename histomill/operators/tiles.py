@@ -1,6 +1,7 @@
-"""Raw tiles: which are usable, and their grouping into blocks of bounded size."""
+"""Raw tiles: which are usable, and how to drop copies without moving the others."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,14 @@ from pyspark.sql import DataFrame
 
 from histomill.functions.arrow import joined_bytes
 from histomill.functions.sql import named
+from histomill.operators.joins import Lookup
 
 TILE_KEY = ("slide", "grid_x", "grid_y")
 TILE_COLUMNS = (*TILE_KEY, "tile_px", "pixels")
 
+# An optional column of tile tables that differs between the copies of a row.
+ROW_ID = "row_id"
+
 IS_GOOD_TILE = "tile_px > 0 AND length(pixels) = 3D * tile_px * tile_px"
 
 TILE_DEFECT = f"""
@@ -23,15 +28,37 @@ TILE_DEFECT = f"""
     END
 """
 
-# A block is a square of neighbouring tiles with at most this many pixels a side: 3 MB.
-BLOCK_PX = 1024
 
-_BLOCK_KEY = ["slide", "tile_px", "block"]
+def with_row_ids(stored_tiles: DataFrame) -> DataFrame:
+    """Add `ROW_ID` to tiles straight from Parquet files: a digest of where each row is stored."""
+    address = "xxhash64(_metadata.file_path, _metadata.row_index)"
+    return stored_tiles.selectExpr("*", f"{address} AS {ROW_ID}")
+
+
+def distinct_tiles(tiles: DataFrame) -> DataFrame:
+    """Each tile once. Rows with one key are copies, so those are found from the keys alone.
+
+    With `ROW_ID`, the copy with the lowest id stays and no pixel is shuffled. Without, only the
+    repeated tiles are. All are shuffled only if the repeated keys are too many to broadcast.
+    """
+    has_ids = ROW_ID in tiles.columns
+    first = f"min({ROW_ID})" if has_ids else "0L"
+    counted = tiles.groupBy(*TILE_KEY).agg(*named(n_rows="count(*)", first_row=first))
+    repeated = Lookup.of(counted.where("n_rows > 1").drop("n_rows"), *TILE_KEY)
+    plain = tiles.select(*TILE_COLUMNS)
+    if not repeated.n_bytes:
+        return plain
+    if not repeated.fits_in_memory:
+        return plain.distinct()
+    if has_ids:
+        stays = f"first_row IS NULL OR first_row = {ROW_ID}"
+        return repeated.attach(tiles, "left").where(stays).select(*TILE_COLUMNS)
+    return repeated.attach(plain, "left_anti").union(repeated.attach(plain, "left_semi").distinct())
 
 
 def good_tiles(tiles: DataFrame) -> DataFrame:
-    """Each usable tile once. Copies meet in their map task first, so few of them are shuffled."""
-    return tiles.where(IS_GOOD_TILE).select(*TILE_COLUMNS).distinct()
+    """Each usable tile once."""
+    return distinct_tiles(tiles).where(IS_GOOD_TILE)
 
 
 def bad_tiles(tiles: DataFrame) -> DataFrame:
@@ -39,57 +66,23 @@ def bad_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.select("*", *named(defect=TILE_DEFECT)).where("defect IS NOT NULL")
 
 
-def tile_blocks(tiles: DataFrame) -> DataFrame:
-    """One row per block, holding its distinct usable ``tiles``.
-
-    A single shuffle removes copies, brings neighbours together and still spreads a huge slide
-    over the whole cluster.
-    """
-    return (
-        _with_block(tiles.where(IS_GOOD_TILE))
-        .groupBy(*_BLOCK_KEY)
-        .agg(*named(tiles="collect_set(struct(grid_x, grid_y, pixels))"))
-    )
-
-
-def blocks_with(tiles: DataFrame, per_slide: DataFrame) -> DataFrame:
-    """`tile_blocks`, each joined to its slide's row of `per_slide`; other slides are dropped.
-
-    The slide's row is copied to each block key and sent to where the block already lies. The
-    pixels are neither shuffled again nor gathered by slide, and nothing has to be broadcast.
-    """
-    layout = _with_block(tiles).select(*_BLOCK_KEY).distinct()
-    per_block = layout.join(per_slide, "slide")
-    return tile_blocks(tiles).join(per_block.hint("shuffle_hash"), _BLOCK_KEY)
-
-
-class BlockBatch:
-    """A task's view of a batch of `tile_blocks` rows."""
+class TileRuns:
+    """A task's view of a batch of usable tiles, sorted into runs of one slide and tile size."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self._batch = batch
-        self._tiles = batch["tiles"].flatten()
-        self._sizes = batch["tiles"].value_lengths().to_numpy()
-        self._bytes, self.tile_offsets = joined_bytes(self._tiles.field("pixels"))
+        slides = batch["slide"].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+        keys = slides << 32 | batch["tile_px"].to_numpy()
+        order = keys.argsort(kind="stable")
+        self.rows = batch if (np.diff(keys) >= 0).all() else batch.take(order)
+        self._edges = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
+        self._bytes, self.tile_offsets = joined_bytes(self.rows["pixels"])
 
     def __iter__(self) -> Iterator[np.ndarray]:
-        """Each block's RGB bytes, shaped ``(tiles, pixels per tile, 3)``."""
-        ends = self.tile_offsets[self._sizes.cumsum()].tolist()
-        for n_tiles, start, end in zip(self._sizes.tolist(), [0, *ends], ends):
+        """Each run's RGB bytes, shaped ``(tiles, pixels per tile, 3)``."""
+        byte_spans = pairwise(self.tile_offsets[self._edges].tolist())
+        for n_tiles, (start, end) in zip(np.diff(self._edges).tolist(), byte_spans):
             yield self._bytes[start:end].reshape(n_tiles, -1, 3)
 
-    def per_tile(self, per_block: pa.Array) -> pa.Array:
-        """A value of each block, repeated for each of its tiles."""
-        return per_block.take(np.repeat(np.arange(len(self._sizes)), self._sizes))
-
-    def tile_keys(self) -> list[pa.Array]:
-        """The columns of `TILE_KEY`, one row per tile."""
-        slides = self.per_tile(self._batch["slide"])
-        return [slides, self._tiles.field("grid_x"), self._tiles.field("grid_y")]
-
-
-def _with_block(tiles: DataFrame) -> DataFrame:
-    side = f"greatest({BLOCK_PX} DIV greatest(tile_px, 1), 1)"
-    # The join would add this filter to one pass only, and so stop Spark sharing the shuffle.
-    named_tiles = tiles.where("slide IS NOT NULL")
-    return named_tiles.selectExpr("*", f"xxhash64(grid_x DIV {side}, grid_y DIV {side}) AS block")
+    def per_run(self, column: str) -> list:
+        """The value that each run has in a column which depends only on the slide."""
+        return self.rows[column].take(self._edges[:-1]).to_pylist()

@@ -11,6 +11,7 @@ from histomill.models.extractors import DenseNetwork, Extractor, ExtractorRegist
 from histomill.operators.annotations import build_annotations
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.labels import Sheets, stack_sheets
+from histomill.operators.tiles import with_row_ids
 from histomill.sources import schemas
 from histomill.sources.configs import StudyConfig
 from histomill.sources.files import Folder
@@ -29,6 +30,10 @@ class StudyTables:
     def __contains__(self, name: str) -> bool:
         return Folder(self.spark, self.folder).exists(f"{name}.parquet")
 
+    def tiles(self) -> DataFrame:
+        """The raw tiles, with the ids that let copies be dropped without a shuffle."""
+        return with_row_ids(self["slide_tiles"])
+
     def reports(self) -> DataFrame:
         """The rows of all three mutation sheets."""
         return stack_sheets(Sheets(*(self[name] for name in schemas.SHEET_TABLES)))

@@ -2,7 +2,7 @@ import logging
 
 import pytest
 
-from histomill.operators import bag_parts, ordering, tiles, training
+from histomill.operators import bag_parts, ordering, staining, training
 from histomill.sources.tables import StudyTables
 from tests import odd_study, planted_study
 from tests.support import local_session, session_settings, shared_tables, write_study
@@ -43,7 +43,8 @@ def shared(spark) -> StudyTables:
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths meant for very many."""
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
-    monkeypatch.setattr(tiles, "BLOCK_PX", 8)
+    monkeypatch.setattr(staining, "SHARD_COLOURS", 20)
+    monkeypatch.setattr(staining, "HELD_COLOURS", 300)
     monkeypatch.setattr(bag_parts, "WHOLE_BAG_PART_BYTES", 1)
     monkeypatch.setattr(training, "SUM_FAN_IN", 3)
     settings = {

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from histomill.functions import otsu, palettes
+from histomill.functions import otsu, palettes, reinhard
 from histomill.functions.numerics import weighted_percentiles
 from histomill.functions.palettes import Palette
 from histomill.operators import staining
@@ -84,3 +84,17 @@ def test_palettes_of_parts_add_up_to_that_of_the_whole(monkeypatch):
     pixels = np.random.default_rng(0).integers(253, 256, (90_000, 3), dtype=np.uint8)
     parts = (Palette.from_bytes(*Palette.of(part).to_bytes()) for part in np.split(pixels, 9))
     assert Palette.merge(parts).to_bytes() == Palette.of(pixels).to_bytes()
+
+
+def test_the_shards_of_a_palette_are_even_and_hold_each_colour_once():
+    palette = Palette.of(np.random.default_rng(0).integers(0, 256, (90_000, 3), dtype=np.uint8))
+    shards = dict(palette.split(16))
+    assert max(len(shard.codes) for shard in shards.values()) < 1.1 * len(palette.codes) / 16
+    assert sum(len(shard.codes) for shard in shards.values()) == len(palette.codes)
+    assert Palette.merge(shards.values()).to_bytes() == palette.to_bytes()
+
+
+def test_moments_of_parts_add_up_to_those_of_the_whole():
+    pixels = np.sort(np.random.default_rng(0).integers(0, 256, (900, 3), dtype=np.uint8), axis=0)
+    parts = (reinhard.moments(Palette.of(part)) for part in np.split(pixels, [99]))
+    assert reinhard.merged(*parts) == pytest.approx(reinhard.moments(Palette.of(pixels)), rel=1e-12)
