@@ -18,8 +18,8 @@ def predict(
 ) -> DataFrame:
     """The driver chance of each whole bag; ``y_true`` is null for unlabelled patients.
 
-    The attention model scores vectors where they are read. The others get their bags in parts,
-    as under the `settings` that they were trained with.
+    The attention model scores vectors where they are read. The others get their bags in parts;
+    `settings` decide how the work is divided, and have no effect on the scores.
     """
     if isinstance(model.network, AttentionMil):
         scores = score_patients(cohort, vectors, [model])

@@ -14,6 +14,7 @@ class AttentionMil:
     """
 
     n_branches = 1
+    n_landmarks = 0
     weight_names = ("attn_v", "attn_b", "attn_w", "head_w", "head_b")
 
     def initial_weights(self, width: int, hidden: int, rng: np.random.Generator) -> Weights:

@@ -20,12 +20,17 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags, or parts of bags, end to end. `shares` is what each counts in the training loss."""
+    """Bags, or parts of bags, end to end.
+
+    `shares` is what each counts in the training loss. For parts, `landmarks` is what a network's
+    landmarks have found in the whole bag, shaped ``(parts, landmarks, hidden)``.
+    """
 
     vectors: np.ndarray
     sizes: np.ndarray
     labels: np.ndarray | None = None
     shares: np.ndarray | None = None
+    landmarks: np.ndarray | None = None
 
     @property
     def starts(self) -> np.ndarray:
@@ -58,9 +63,14 @@ class TileTerms(NamedTuple):
 
 
 class BagNetwork(Protocol):
-    """An architecture for classifying bags."""
+    """An architecture for classifying bags.
+
+    In one with landmarks, a tile's terms depend on its whole bag. It also has a method
+    ``landmark_terms``, whose results for the parts of a bag merge into `Bags.landmarks`.
+    """
 
     n_branches: int
+    n_landmarks: int
 
     def initial_weights(self, width: int, hidden: int, rng: np.random.Generator) -> Weights:
         """Untrained weights for vectors of `width` values."""

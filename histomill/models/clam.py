@@ -21,6 +21,7 @@ class Clam:
     """
 
     n_branches: int
+    n_landmarks = 0
 
     def initial_weights(self, width: int, hidden: int, rng: np.random.Generator) -> Weights:
         return {

@@ -1,7 +1,7 @@
 """Training settings, and AdamW (Loshchilov and Hutter 2019) on a one-cycle rate (Smith 2018)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -24,6 +24,11 @@ EPSILON = 1e-5
 WARM_UP_SHARE = 0.25
 WARM_UP_FACTOR = 25
 
+# A step is a Spark job, so more than this many in an epoch are merged into larger ones. Their
+# rate grows in proportion (Goyal et al. 2017), up to one at which all architectures are stable.
+MAX_DERIVED_STEPS = 2
+MAX_MERGED_RATE = 0.02
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -32,7 +37,8 @@ class TrainingSettings:
     `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags.
     `steps_per_epoch` splits the patients into that many random batches. Each step is one Spark
     job, so few large steps at a high rate use a cluster better than many small ones.
-    `hidden` defaults to half the vector width, within 16 and 256.
+    With `patients_per_step`, the rate is meant for batches of that size, and `for_cohort` derives
+    the steps from it. `hidden` defaults to half the vector width, within 16 and 256.
     """
 
     architecture: str = ARCHITECTURE
@@ -41,6 +47,7 @@ class TrainingSettings:
     weight_decay: float = 1e-5
     bag_size: int | None = BAG_SIZE
     steps_per_epoch: int = 1
+    patients_per_step: int | None = None
     hidden: int | None = None
     seed: int = SEED
 
@@ -49,6 +56,19 @@ class TrainingSettings:
             raise ValueError(f"Unknown model {self.architecture!r}; use one of {[*ARCHITECTURES]}")
         if self.epochs < 1 or self.steps_per_epoch < 1:
             raise ValueError("Training needs at least one epoch of at least one step")
+        if self.patients_per_step is not None and self.patients_per_step < 1:
+            raise ValueError("A step needs at least one patient")
+        if ARCHITECTURES[self.architecture].n_landmarks and not self.bag_size:
+            raise ValueError(f"{self.architecture} trains on samples of bags; give a bag size")
+
+    def for_cohort(self, n_patients: int) -> "TrainingSettings":
+        """The steps and rate that stand for batches of `patients_per_step`, if that is given."""
+        if self.patients_per_step is None:
+            return self
+        wanted = max(math.ceil(n_patients / self.patients_per_step), 1)
+        steps = min(wanted, MAX_DERIVED_STEPS)
+        rate = min(self.peak_rate * wanted / steps, max(self.peak_rate, MAX_MERGED_RATE))
+        return replace(self, steps_per_epoch=steps, peak_rate=rate, patients_per_step=None)
 
     def fresh_model(self, name: str, extractor: Extractor) -> BagModel:
         """An untrained model. Equal seeds give equal weights."""
@@ -65,6 +85,10 @@ class TrainingSettings:
         return _ease(self.peak_rate, 0.0, (progress - WARM_UP_SHARE) / (1 - WARM_UP_SHARE))
 
 
+# The default rate is one for steps of a single patient.
+DEFAULT_TRAINING = TrainingSettings(patients_per_step=1)
+
+
 class AdamW:
     """The optimiser state of one model."""
 

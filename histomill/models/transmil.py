@@ -1,12 +1,13 @@
 """A transformer bag model, after TransMIL (Shao et al. 2021).
 
-Tiles first attend to each other within a part of their bag, some hundreds of tiles drawn at
-random; this takes the place of the paper's Nystrom approximation in keeping the cost linear.
-A class token then attends to all tiles of the whole bag, one branch per head. The paper's
-convolutional position encoding is left out, as a random draw of tiles has no neighbourhoods.
+As in the paper, tiles attend to each other through a few landmarks, which keeps the cost linear.
+Here the landmarks are learned (Lee et al. 2019): each attends to all tiles of the bag, and each
+tile then attends to what they found. That is one formula for bags of every size, and the
+landmarks' softmax means merge exactly across the parts of a bag. A class token then attends to
+all tiles, one branch per head. The paper's convolutional position encoding is left out.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,27 +19,36 @@ Pullback = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class TransMil:
-    """An embedding, a pre-norm self-attention layer with a residual, and class-token attention."""
+    """An embedding, pre-norm landmark attention with a residual, and class-token attention."""
 
     n_branches: int = 2
+    n_landmarks: int = 8
 
     def initial_weights(self, width: int, hidden: int, rng: np.random.Generator) -> Weights:
-        if hidden % self.n_branches:
-            raise ValueError(f"{self.n_branches} heads cannot share a hidden width of {hidden}")
         return {
             "embed_w": random_layer(rng, hidden, width),
             "embed_b": np.zeros(hidden),
-            "qkv_w": 0.3 * random_layer(rng, 3 * hidden, hidden),
+            "landmark_w": random_layer(rng, self.n_landmarks, hidden),
+            "query_w": 0.3 * random_layer(rng, hidden, hidden),
             "mix_w": np.zeros((hidden, hidden)),
             "token_w": np.zeros((self.n_branches, hidden)),
             "head_w": np.zeros((self.n_branches, hidden)),
             "head_b": np.zeros(self.n_branches),
         }
 
+    def landmark_terms(self, weights: Weights, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """Per part and landmark, the log-sum-exp of its attention logits and the mean it finds."""
+        normed, _ = _layer_norm(_embedded(weights, bags))
+        logits = normed @ weights["landmark_w"].T
+        means = np.empty((len(bags.sizes), self.n_landmarks, normed.shape[1]))
+        for chosen, rows in _by_size(bags):
+            means[chosen] = _softmax(logits[rows], axis=1)[0].mT @ normed[rows]
+        return bags.pool(logits, logits)[0], means
+
     def forward(self, weights: Weights, bags: Bags) -> TileTerms:
-        embedded = np.maximum(bags.vectors @ weights["embed_w"].T + weights["embed_b"], 0)
+        embedded = _embedded(weights, bags)
         normed, through_first_norm = _layer_norm(embedded)
-        context, through_attention = self._self_attention(normed @ weights["qkv_w"].T, bags)
+        context, through_attention = _attend(weights, normed, bags)
         # Scaling by the width lets one learning rate suit narrow and wide models.
         scale = embedded.shape[1] ** -0.5
         mix = scale**2 * weights["mix_w"]
@@ -48,12 +58,11 @@ class TransMil:
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
             d_tokens = d_logits @ weights["token_w"] + d_values @ weights["head_w"]
             d_sum = through_last_norm(scale * d_tokens)
-            d_qkv = through_attention(d_sum @ mix)
-            d_embedded = (embedded > 0) * (d_sum + through_first_norm(d_qkv @ weights["qkv_w"]))
-            gradient = {
+            d_normed, gradient = through_attention(d_sum @ mix)
+            d_embedded = (embedded > 0) * (d_sum + through_first_norm(d_normed))
+            gradient |= {
                 "embed_w": d_embedded.T @ bags.vectors,
                 "embed_b": d_embedded.sum(axis=0),
-                "qkv_w": d_qkv.T @ normed,
                 "mix_w": scale**2 * (d_sum.T @ context),
                 "token_w": d_logits.T @ tokens,
                 "head_w": d_values.T @ tokens,
@@ -64,36 +73,50 @@ class TransMil:
         values = tokens @ weights["head_w"].T + weights["head_b"]
         return TileTerms(tokens @ weights["token_w"].T, values, backward)
 
-    def _self_attention(self, qkv: np.ndarray, bags: Bags) -> tuple[np.ndarray, Pullback]:
-        """Scaled dot-product attention inside each bag. Bags of one size share a product."""
-        n_tiles = len(qkv)
-        # The axes are: query, key or value; head; tile; feature.
-        split = qkv.reshape(n_tiles, 3, self.n_branches, -1).transpose(1, 2, 0, 3)
-        scale = split.shape[-1] ** -0.5
-        context, groups, starts = np.empty(split.shape[1:]), [], bags.starts
-        for size in np.unique(bags.sizes):
-            rows = starts[bags.sizes == size, None] + np.arange(size)
-            queries, keys, values = split[:, :, rows]
-            attention = (scale * queries) @ keys.mT
-            attention -= attention.max(axis=-1, keepdims=True)
-            np.exp(attention, out=attention)
-            attention /= attention.sum(axis=-1, keepdims=True)
-            context[:, rows] = attention @ values
-            groups.append((rows, queries, keys, values, attention))
-
-        def pullback(d_joined: np.ndarray) -> np.ndarray:
-            d_context = d_joined.reshape(n_tiles, self.n_branches, -1).swapaxes(0, 1)
-            centres = (d_context * context).sum(axis=-1, keepdims=True)
-            d_split = np.empty(split.shape)
-            for rows, queries, keys, values, attention in groups:
-                d_rows = d_context[:, rows]
-                d_scores = attention * (d_rows @ values.mT - centres[:, rows])
-                d_split[0][:, rows] = scale * (d_scores @ keys)
-                d_split[1][:, rows] = scale * (d_scores.mT @ queries)
-                d_split[2][:, rows] = attention.mT @ d_rows
-            return d_split.transpose(2, 0, 1, 3).reshape(n_tiles, -1)
-
-        return context.swapaxes(0, 1).reshape(n_tiles, -1), pullback
+
+def _embedded(weights: Weights, bags: Bags) -> np.ndarray:
+    return np.maximum(bags.vectors @ weights["embed_w"].T + weights["embed_b"], 0)
+
+
+def _by_size(bags: Bags) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bags of each size, and their tiles' rows as a matrix, so that they share products."""
+    for size in np.unique(bags.sizes):
+        chosen = bags.sizes == size
+        yield chosen, bags.starts[chosen, None] + np.arange(size)
+
+
+def _attend(
+    weights: Weights, tiles: np.ndarray, bags: Bags
+) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, Weights]]]:
+    """What each tile learns of its bag. The way back is for bags that are here in whole."""
+    scale = tiles.shape[1] ** -0.5
+    logits, queries = tiles @ weights["landmark_w"].T, scale * tiles @ weights["query_w"].T
+    context, groups = np.empty_like(tiles), []
+    for chosen, rows in _by_size(bags):
+        gather, through_gather = _softmax(logits[rows], axis=1)
+        found = gather.mT @ tiles[rows] if bags.landmarks is None else bags.landmarks[chosen]
+        spread, through_spread = _softmax(queries[rows] @ found.mT, axis=2)
+        context[rows] = spread @ found
+        groups.append((rows, gather, through_gather, found, spread, through_spread))
+
+    def pullback(d_context: np.ndarray) -> tuple[np.ndarray, Weights]:
+        d_tiles, d_queries, d_logits = map(np.empty_like, (tiles, queries, logits))
+        for rows, gather, through_gather, found, spread, through_spread in groups:
+            d_scores = through_spread(d_context[rows] @ found.mT)
+            d_found = spread.mT @ d_context[rows] + d_scores.mT @ queries[rows]
+            d_queries[rows] = scale * d_scores @ found
+            d_logits[rows] = through_gather(tiles[rows] @ d_found.mT)
+            d_tiles[rows] = gather @ d_found
+        d_tiles += d_logits @ weights["landmark_w"] + d_queries @ weights["query_w"]
+        return d_tiles, {"landmark_w": d_logits.T @ tiles, "query_w": d_queries.T @ tiles}
+
+    return context, pullback
+
+
+def _softmax(logits: np.ndarray, axis: int) -> tuple[np.ndarray, Pullback]:
+    shares = np.exp(logits - logits.max(axis=axis, keepdims=True))
+    shares /= shares.sum(axis=axis, keepdims=True)
+    return shares, lambda d: shares * (d - (d * shares).sum(axis=axis, keepdims=True))
 
 
 def _layer_norm(rows: np.ndarray) -> tuple[np.ndarray, Pullback]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from histomill.functions.arrow import (
     joined_bytes,
     map_batches,
     split_bytes,
+    to_matrix,
 )
 from histomill.functions.sql import literal, named, seeded_draw
 from histomill.models.bags import BagNetwork, Bags, Weights
@@ -31,8 +32,8 @@ from histomill.workspace import temporary_table
 
 NO_FOLD = 0
 
-# The size of a part when training sees whole bags.
-WHOLE_BAG_PART_BYTES = 1 << 20
+# The size of a part when training sees whole bags: most bags of real width are then one part.
+WHOLE_BAG_PART_BYTES = 8 << 20
 
 # With this many tiles to expect, chance leaves no part empty, so no bag misses an epoch.
 MIN_PART_TILES = 64
@@ -99,18 +100,19 @@ def bag_parts(
     """The rows of `BagParts`, from one shuffle of the cohort's vectors.
 
     A bag is dealt at random into as many parts as it holds multiples of the bag size, so a part
-    is both a fair sample of its bag and a bounded unit of work. No tile is left out.
+    is both a fair sample of its bag and a bounded unit of work. No good vector is left out, and
+    bad ones play no part.
     """
     own = vectors.where(f"extractor = {literal(extractor.name)}")
-    # Sizes come from the tile keys, good or not, which spares a scan of the vectors themselves.
-    counted = cohort.join(count_tiles(own, ["slide"], n_tiles="true"), "slide", "left")
+    good = good_vectors(own, [extractor])
+    counted = cohort.join(count_tiles(good, ["slide"], n_tiles="true"), "slide", "left")
     slides = Lookup.of(counted.select("slide", "patient", "driver", "n_tiles"), "slide")
     vector_bytes = 4 * extractor.num_features
     part_size = max(settings.bag_size or WHOLE_BAG_PART_BYTES // vector_bytes, MIN_PART_TILES)
     keys = ["patient", "y_true", "fold", "part", "n_parts"]
     grouped = (
         with_patient_columns(slides, _patients(slides.rows, part_size, folds, settings.seed))
-        .attach(good_vectors(own, [extractor]), keys_from=own)
+        .attach(good, keys_from=own)
         .selectExpr("*", f"{seeded_draw(settings.seed, *TILE_KEY)} AS draw")
         .selectExpr("*", "pmod(draw, n_parts) AS part")
         .groupBy(*keys)
@@ -151,6 +153,8 @@ def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
                 if not chosen.any():
                     continue
                 bags = parts.bags(chosen)
+                if network.n_landmarks:
+                    bags = replace(bags, landmarks=_landmarks_of(batch, chosen, index))
                 logits, values, _ = network.forward(weights, bags)
                 about = batch.select(["patient", "y_true", "fold", "n_tiles"]).filter(chosen)
                 pooled = map(from_matrix, bags.pool(logits, values))
@@ -160,6 +164,8 @@ def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
         scorer int, patient string, y_true int, fold int, n_tiles int,
         logits array<double>, means array<double>
     """
+    if any(scorer.network.n_landmarks for scorer in scorers):
+        rows = Lookup.of(_bag_landmarks(rows, scorers), "patient").attach(rows)
     terms = (
         map_batches(rows, pool_parts, schema)
         .selectExpr("*", "posexplode(logits) AS (branch, logit)")
@@ -213,6 +219,34 @@ def small_batches(batches: Batches) -> Batches:
             yield batch.slice(start, length)
 
 
+def _bag_landmarks(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """Per patient, what the ``landmarks`` of each scorer find in all parts of the bag together."""
+
+    def gather(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches):
+            parts = PartBatch(batch)
+            for index, (network, weights, folds) in enumerate(scorers):
+                if network.n_landmarks and (chosen := np.isin(parts.folds, folds)).any():
+                    logits, means = network.landmark_terms(weights, parts.bags(chosen))
+                    part, landmark = np.indices(logits.shape).reshape(2, -1)
+                    about = batch.select(["patient", "n_tiles"]).filter(chosen).take(part)
+                    terms = logits.ravel(), from_matrix(means.reshape(logits.size, -1))
+                    yield *about.columns, np.full(logits.size, index), landmark, *terms
+
+    schema = """
+        patient string, n_tiles int, scorer long, landmark long, logit double, value array<double>
+    """
+    pooled = pool_terms(map_batches(rows, gather, schema), ["patient", "scorer", "landmark"])
+    in_order = "sort_array(collect_list(struct(scorer, landmark, value)))"
+    return pooled.groupBy("patient").agg(*named(landmarks=in_order))
+
+
+def _landmarks_of(batch: pa.RecordBatch, chosen: np.ndarray, scorer: int) -> np.ndarray:
+    entries = batch["landmarks"].filter(chosen).flatten()
+    values = to_matrix(entries.field("value").filter(entries.field("scorer").to_numpy() == scorer))
+    return values.reshape(chosen.sum(), -1, values.shape[1])
+
+
 def _patients(slides: DataFrame, part_size: int, folds: int | None, seed: int) -> DataFrame:
     """Every cohort patient's label, number of parts and fold, whether or not they have a bag."""
     patients = slides.groupBy("patient").agg(

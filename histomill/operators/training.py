@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 # About how many tasks' gradients any one process adds up.
 SUM_FAN_IN = 64
 
+# A model whose loss falls by less than this share has learned next to nothing.
+MIN_LOSS_DROP = 0.01
+
 _SUMS_SCHEMA = "trial int, sums binary"
 
 
@@ -52,9 +55,11 @@ def train(parts: BagParts, trials: Sequence[Trial]) -> list[Trial]:
 
     Trials may differ in rate and decay, but share the first one's schedule of epochs and batches.
     """
-    trials, schedule = list(trials), trials[0].settings
     if not parts.class_sizes:
-        return trials
+        return list(trials)
+    trials = [replace(t, settings=t.settings.for_cohort(parts.n_patients)) for t in trials]
+    schedule, rates = trials[0].settings, sorted({t.settings.peak_rate for t in trials})
+    log.info("Training in %d steps per epoch at peak rates of %s", schedule.steps_per_epoch, rates)
     optimisers = [AdamW(trial.settings) for trial in trials]
     for epoch in range(schedule.epochs):
         for batch in range(schedule.steps_per_epoch):
@@ -66,6 +71,10 @@ def train(parts: BagParts, trials: Sequence[Trial]) -> list[Trial]:
                 trials[index] = replace(trial, model=model, losses=(*trial.losses, loss))
         losses = ", ".join(f"{trial.losses[-1]:.4f}" for trial in trials)
         log.info("Epoch %d of %d, training loss: %s", epoch + 1, schedule.epochs, losses)
+    for trial in trials:
+        by_epoch = np.reshape(trial.losses, (schedule.epochs, -1)).mean(axis=1)
+        if len(by_epoch) > 1 and by_epoch[-1] > (1 - MIN_LOSS_DROP) * by_epoch[0]:
+            log.warning("The loss of %s has hardly fallen; try a higher rate", trial.model.name)
     return trials
 
 
