@@ -7,7 +7,6 @@ from dataclasses import fields
 from typing import Any
 
 from histomill import commands, defaults
-from histomill.functions.slide_images import READERS
 from histomill.jobs.extract import ExtractionOptions
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.staining import NORMALISERS
@@ -32,10 +31,17 @@ def _switch(flag: str, about: str) -> Option:
     return _option(flag, about, action="store_true")
 
 
+def _or_from_study(*options: Option) -> list[Option]:
+    """Options that may be left out if a study folder is named instead."""
+    return [_STUDY_FOLDER, *((flag, settings | {"required": False}) for flag, settings in options)]
+
+
 _TABLES = _option("--tables", "folder of the study's Parquet tables", required=True)
 _OUTPUT = _option("--output", "folder to write to", required=True)
 _ANNOTATIONS = _option("--annotations", "the CSV that annotate wrote", required=True)
 _STORE = _option("--store", "folder of the bag store", required=True)
+_STUDY_FOLDER = _option("--study-folder", "study whose settings give the places not named here")
+_MOUNT = _option("--mount", "where executors see the archive", nargs=2, metavar=("URI", "FOLDER"))
 _DRY_RUN = _switch("--dry-run", "only report what would be done")
 _SEED = _option("--seed", "seed of samples, folds and weights", type=int, default=defaults.SEED)
 _FOLDS = _option("--folds", "cross-validation folds", type=int, default=defaults.FOLDS)
@@ -46,7 +52,7 @@ _EXTRACTOR = [
     _option("--extractor", "name of the feature extractor", default=defaults.EXTRACTOR),
     _option("--onnx", "weights of that pretrained extractor, instead of the extractors table"),
 ]
-_BAGS = [_TABLES, _ANNOTATIONS, _option("--store", "bag store to use instead of tile_features")]
+_BAGS = [_TABLES, _option("--store", "bag store to use instead of the study's or tile_features")]
 _COHORT = [
     _switch("--all-cancer-types", f"do not restrict the cohort to {defaults.MAIN_CANCER_TYPE}"),
     _switch("--dx-only", "use diagnostic slides only"),
@@ -56,30 +62,35 @@ _EXTRACTION = [
     _setting(ExtractionOptions, "normaliser", str, "stain normalisation", choices=NORMALISERS),
     _setting(ExtractionOptions, "sample", int, "extract only this many slides per class"),
     _SLIDES_PER_BATCH,
-    _setting(ExtractionOptions, "batches_per_commit", int, "batches to work on at once"),
+    _setting(ExtractionOptions, "commit_gb", float, "most raw tiles to work on at once, in GB"),
+    _setting(ExtractionOptions, "batches_per_commit", int, "most batches to work on at once"),
 ]
 _SCHEDULE = [
     _setting(TrainingSettings, "epochs", int, "passes over the patients"),
-    _setting(TrainingSettings, "steps_per_epoch", int, "batches of patients in an epoch"),
+    _option("--steps-per-epoch", "take exactly these steps, at the rate as given", type=int),
     _SEED,
 ]
 _RATES = [
     _setting(TrainingSettings, "peak_rate", float, "top of the one-cycle learning rate"),
     _setting(TrainingSettings, "weight_decay", float, "AdamW weight decay"),
 ]
+_FRESH_RATES = [
+    *_RATES,
+    _option("--patients-per-step", "batch size that the rate is meant for", type=int, default=1),
+]
 _NETWORK = [
     _setting(TrainingSettings, "architecture", str, "bag model", choices=ARCHITECTURES),
     _setting(TrainingSettings, "hidden", int, "hidden width; by default it follows the vectors"),
     _setting(TrainingSettings, "bag_size", int, "most tiles of one bag in a step"),
     *_EXTRACTOR,
 ]
-_TRAINING = [*_BAGS, _OUTPUT, *_COHORT, *_SCHEDULE]
+_TRAINING = [*_BAGS, *_or_from_study(_ANNOTATIONS, _OUTPUT), *_COHORT, *_SCHEDULE]
 
 _COMMANDS: dict[Callable, list[Option]] = {
     commands.setup: [_TABLES, _option("--study-folder", "folder to set up", required=True)],
     commands.annotate: [
         _TABLES,
-        _OUTPUT,
+        *_or_from_study(_OUTPUT),
         _SHEETS,
         _option(
             "--source",
@@ -92,27 +103,29 @@ _COMMANDS: dict[Callable, list[Option]] = {
     commands.merge: [_TABLES, _OUTPUT, _SHEETS],
     commands.cut: [
         _TABLES,
-        _ANNOTATIONS,
+        *_or_from_study(_ANNOTATIONS),
         _OUTPUT,
-        _option("--mount", "where executors see the archive", nargs=2, metavar=("URI", "FOLDER")),
-        _option("--format", "kind of the slide files", choices=READERS, default="scanner"),
+        _option("--files", "where the slide files are", choices=commands.FILES, default="archive"),
+        _MOUNT,
         _option("--tile-px", "side of a tile in pixels", type=int, default=defaults.TILE_PX),
         _option("--tile-um", "side of a tile in microns", type=float, default=defaults.TILE_UM),
     ],
-    commands.plan: [_TABLES, _ANNOTATIONS, _EXTRACTOR[0], _SLIDES_PER_BATCH],
+    commands.plan: [_TABLES, *_or_from_study(_ANNOTATIONS), _EXTRACTOR[0], _SLIDES_PER_BATCH],
     commands.extract: [
         _TABLES,
-        _ANNOTATIONS,
-        _STORE,
+        *_or_from_study(_ANNOTATIONS, _STORE),
+        _option("--files", "slide files to cut instead of slide_tiles", choices=commands.FILES),
+        _MOUNT,
         _option("--tile-images", "folder of SLIDE/X_Y images to use instead of slide_tiles"),
         *_EXTRACTOR,
         *_EXTRACTION,
         _SEED,
         _DRY_RUN,
     ],
+    commands.leftovers: [_STORE],
     commands.import_vectors: [_TABLES, _STORE],
     commands.clean: [_TABLES, _ANNOTATIONS, _OUTPUT, _EXTRACTOR[0], _DRY_RUN],
-    commands.train: [*_TRAINING, *_RATES, *_NETWORK, _FOLDS, _RUN_NAME],
+    commands.train: [*_TRAINING, *_FRESH_RATES, *_NETWORK, _FOLDS, _RUN_NAME],
     commands.sweep: [
         *_TRAINING,
         *_NETWORK,
@@ -120,21 +133,31 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _option("--peak-rates", "rates to try", type=float, nargs="+", required=True),
         _option("--weight-decays", "decays to try", type=float, nargs="+", required=True),
     ],
-    commands.train_final: [*_TRAINING, *_RATES, *_NETWORK, _RUN_NAME],
+    commands.train_final: [*_TRAINING, *_FRESH_RATES, *_NETWORK, _RUN_NAME],
     commands.fine_tune: [*_TRAINING, *_RATES, _MODEL],
     commands.predict: [
         *_BAGS,
+        *_or_from_study(_ANNOTATIONS),
         _OUTPUT,
         *_COHORT,
         _option("--model-folder", "folder that holds the model.parquet", required=True),
         *_NETWORK,
     ],
     commands.evaluate: [
-        _option("--output", "folder that holds the run folders", required=True),
+        *_or_from_study(_option("--output", "folder of one run, or one that holds runs")),
         _option("--model-tag", "preferred folder within a fold", default=defaults.MODEL_TAG),
         _option("--tables", "take the fold rows from fold_predictions here, not from files"),
     ],
-    commands.study: [_TABLES, _OUTPUT, *_EXTRACTION, *_SCHEDULE, *_RATES, *_NETWORK, _FOLDS],
+    commands.study: [
+        _TABLES,
+        _OUTPUT,
+        *_EXTRACTION,
+        *_COHORT,
+        *_SCHEDULE,
+        *_FRESH_RATES,
+        *_NETWORK,
+        _FOLDS,
+    ],
     commands.stream: [
         _option("name", "what to keep current", choices=commands.STREAMS),
         _TABLES,

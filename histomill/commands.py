@@ -6,7 +6,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from histomill.functions.slide_images import READERS
+from histomill.defaults import SOURCE_PRIORITY
 from histomill.jobs import annotate as annotation
 from histomill.jobs import evaluate as evaluation
 from histomill.jobs import extract as extraction
@@ -19,18 +19,26 @@ from histomill.models.extractors import Extractor, pretrained_extractor
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
 from histomill.operators.cutting import cut_tiles, with_mounted_paths
+from histomill.operators.joins import Lookup
 from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_annotations
+from histomill.sources.files import qualified
 from histomill.sources.images import read_tile_images
 from histomill.sources.runs import RunFolders, read_model
+from histomill.sources.study_folder import StudyFolder
 from histomill.sources.tables import StudyTables
+from histomill.sources.tile_sources import ScannerFiles, TileSource, TileTable
 from histomill.streaming import features, listing, predictions
 from histomill.streaming.feed import Feed
+from histomill.workspace import WIDE_ROW_OPTIONS
 
 Settings = TypeVar("Settings")
 
+# Slide files lie at the annotations' paths, or in the table slide_files.
+FILES = ("archive", "table")
+
 STREAMS = {
     "slide-intake": lambda feed, tables, args: listing.queue_new_slides(feed),
     "annotations": lambda feed, tables, args: listing.keep_annotations(feed, tables.reports()),
@@ -55,36 +63,36 @@ def setup(spark: SparkSession, args: Namespace) -> None:
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Write annotations.csv: one row per slide, labelled from the mutation sheets."""
     tables = StudyTables(spark, args.tables)
-    reports = _reports(tables, args)
-    if args.source:
-        sources = dict(args.source)
-        lines = annotation.scan_archive(spark, sources)
-        annotation.annotate(lines, reports, args.output, priority=list(sources))
+    sources = dict(args.source or [])
+    lines = annotation.scan_archive(spark, sources) if sources else tables["slide_listing"]
+    if args.output:
+        priority = list(sources) or SOURCE_PRIORITY
+        annotation.annotate(lines, _reports(tables, args, args.output), args.output, priority)
     else:
-        annotation.annotate(tables["slide_listing"], reports, args.output)
+        folder = _study_folder(spark, args, "--output")
+        annotation.annotate_study(folder, lines, _reports(tables, args, args.study_folder))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivered listing and the current sheets into stored annotations; export those."""
     tables = StudyTables(spark, args.tables)
     stored = annotation.AnnotationsTable(spark, f"{args.output}/annotations")
-    stored.merge(tables["slide_listing"], _reports(tables, args))
+    stored.merge(tables["slide_listing"], _reports(tables, args, args.output))
     write_annotations(stored.read(), args.output)
 
 
 def cut(spark: SparkSession, args: Namespace) -> None:
     """Cut the cohort's slide files into a new slide_tiles table."""
-    cohort = annotation.load_extraction_cohort(spark, args.annotations)
-    if args.mount:
-        cohort = with_mounted_paths(cohort, *args.mount)
-    scans = StudyTables(spark, args.tables)["slide_scans"]
-    tiles = cut_tiles(cohort, scans, READERS[args.format], args.tile_px, args.tile_um)
-    tiles.write.parquet(f"{args.output}/slide_tiles.parquet")
+    cohort = annotation.load_extraction_cohort(spark, _annotations_path(spark, args))
+    files = _slide_files(StudyTables(spark, args.tables), cohort, args)
+    wanted = Lookup.of(cohort.select("slide"), "slide").attach(files, "left_semi")
+    tiles = cut_tiles(wanted, args.tile_px, args.tile_um)
+    tiles.write.options(**WIDE_ROW_OPTIONS).parquet(f"{args.output}/slide_tiles.parquet")
 
 
 def plan(spark: SparkSession, args: Namespace) -> None:
     """Report from the working store's files how many slides are done and how many remain."""
-    cohort = annotation.load_extraction_cohort(spark, args.annotations)
+    cohort = annotation.load_extraction_cohort(spark, _annotations_path(spark, args))
     progress = sighted_progress(StudyTables(spark, args.tables)["store_files"], args.extractor)
     extraction.plan_extraction(cohort, progress, args.slides_per_batch)
 
@@ -92,16 +100,23 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Give every cohort slide a feature bag. Run it again to resume."""
     tables = StudyTables(spark, args.tables)
+    annotations = read_annotations(spark, _annotations_path(spark, args))
     extraction.extract_features(
-        read_annotations(spark, args.annotations),
-        read_tile_images(spark, args.tile_images) if args.tile_images else tables["slide_tiles"],
+        annotations,
+        _raw_tiles(tables, annotations, args),
         _extractor(tables, args),
-        BagStore(spark, args.store),
+        BagStore(spark, args.store or _study_folder(spark, args, "--store").store_path),
         tables["store_files"] if "store_files" in tables else None,
         _settings(extraction.ExtractionOptions, args),
     )
 
 
+def leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that stopped extractions have left in a store, for you to delete."""
+    for row in extraction.stale_folders(BagStore(spark, args.store)).collect():
+        print(row.path)
+
+
 def import_vectors(spark: SparkSession, args: Namespace) -> None:
     """Validate tile_features into a bag store."""
     tables = StudyTables(spark, args.tables)
@@ -127,7 +142,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a grid of learning rates and weight decays together."""
     grid, settings = (args.peak_rates, args.weight_decays), _settings(TrainingSettings, args)
-    training.sweep_options(*_training_inputs(spark, args), *grid, settings, args.folds).show()
+    results = training.sweep_options(*_training_inputs(spark, args), *grid, settings, args.folds)
+    results.show(results.count())
 
 
 def train_final(spark: SparkSession, args: Namespace) -> None:
@@ -139,9 +155,10 @@ def train_final(spark: SparkSession, args: Namespace) -> None:
 def fine_tune(spark: SparkSession, args: Namespace) -> None:
     """Train a saved attention model further, on whole bags, and save the result."""
     tables = StudyTables(spark, args.tables)
-    model, folders = tables.models[args.model], RunFolders(spark, args.output)
+    model, folders = tables.models[args.model], RunFolders(spark, _runs_path(spark, args))
     settings = _settings(TrainingSettings, args, bag_size=None)
-    training.fine_tune(*_bags(tables, args, model.extractor), model, folders, settings).show(1000)
+    curve = training.fine_tune(*_bags(tables, args, model.extractor), model, folders, settings)
+    curve.show(curve.count())
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -150,24 +167,28 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     network = ARCHITECTURES[settings.architecture]
     model = read_model(spark, args.model_folder, network, _extractor(tables, args))
     cohort, vectors = _bags(tables, args, model.extractor)
-    unlabelled = unlabelled_cohort(read_annotations(spark, args.annotations))
+    unlabelled = unlabelled_cohort(read_annotations(spark, _annotations_path(spark, args)))
     scores = prediction.predict(cohort.union(unlabelled), vectors, model, settings)
     scores.write.parquet(f"{args.output}/scores.parquet")
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
-    """Write pooled predictions, curves and a summary for every run."""
-    folders = RunFolders(spark, args.output)
-    rows = StudyTables(spark, args.tables)["fold_predictions"] if args.tables else None
-    runs = evaluation.pool_runs(folders, rows, args.model_tag)
-    evaluation.evaluate_runs(folders, runs, args.model_tag)
+    """Write pooled predictions, curves and a summary for one run, or for all in a folder."""
+    if args.tables:
+        folders = RunFolders(spark, _runs_path(spark, args))
+        rows = StudyTables(spark, args.tables)["fold_predictions"]
+        runs = evaluation.pool_runs(folders, rows, args.model_tag)
+        evaluation.evaluate_runs(folders, runs, args.model_tag)
+    else:
+        evaluation.evaluate_folder(spark, _runs_path(spark, args), args.model_tag)
 
 
 def study(spark: SparkSession, args: Namespace) -> None:
     """Annotate, extract, cross-validate and evaluate in one go."""
     tables = StudyTables(spark, args.tables)
     options = _settings(extraction.ExtractionOptions, args), _settings(TrainingSettings, args)
-    run_study(tables, args.output, _extractor(tables, args), *options, args.folds).show()
+    cohort = args.folds, args.all_cancer_types, args.dx_only
+    run_study(tables, args.output, _extractor(tables, args), *options, *cohort).show()
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -187,28 +208,62 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _settings(kind: type[Settings], args: Namespace, **fixed: object) -> Settings:
     given = {field.name: getattr(args, field.name) for field in fields(kind) if field.name in args}
-    return kind(**given, **fixed)
+    if given.get("steps_per_epoch"):
+        given["patients_per_step"] = None
+    return kind(**{name: value for name, value in given.items() if value is not None}, **fixed)
+
+
+def _study_folder(spark: SparkSession, args: Namespace, instead_of: str) -> StudyFolder:
+    if not args.study_folder:
+        raise SystemExit(f"Give {instead_of} or --study-folder")
+    return StudyFolder(spark, args.study_folder)
 
 
-def _reports(tables: StudyTables, args: Namespace) -> DataFrame:
+def _annotations_path(spark: SparkSession, args: Namespace) -> str:
+    return args.annotations or _study_folder(spark, args, "--annotations").annotations_path
+
+
+def _runs_path(spark: SparkSession, args: Namespace) -> str:
+    return args.output or _study_folder(spark, args, "--output").runs_path
+
+
+def _reports(tables: StudyTables, args: Namespace, output_folder: str) -> DataFrame:
     if args.sheets:
-        return annotation.load_sheet_exports(tables.spark, args.sheets, args.output)
+        return annotation.load_sheet_exports(tables.spark, args.sheets, output_folder)
     return tables.reports()
 
 
+def _slide_files(tables: StudyTables, annotations: DataFrame, args: Namespace) -> DataFrame:
+    if args.files == "table":
+        return tables["slide_files"]
+    return with_mounted_paths(annotations, *args.mount) if args.mount else annotations
+
+
+def _raw_tiles(tables: StudyTables, annotations: DataFrame, args: Namespace) -> TileSource:
+    if args.files:
+        return ScannerFiles(_slide_files(tables, annotations, args))
+    if args.tile_images:
+        return TileTable(read_tile_images(tables.spark, args.tile_images))
+    return TileTable(tables.tiles())
+
+
 def _extractor(tables: StudyTables, args: Namespace) -> Extractor:
     if args.onnx:
-        return pretrained_extractor(args.extractor, args.onnx)
+        return pretrained_extractor(args.extractor, qualified(tables.spark, args.onnx))
     return tables.extractors[args.extractor]
 
 
 def _bags(
     tables: StudyTables, args: Namespace, extractor: Extractor
 ) -> tuple[DataFrame, DataFrame]:
-    annotations = read_annotations(tables.spark, args.annotations)
+    annotations = read_annotations(tables.spark, _annotations_path(tables.spark, args))
     cohort = training_cohort(annotations, args.all_cancer_types, args.dx_only)
     if args.store:
         return cohort, BagStore(tables.spark, args.store).vectors(extractor.name)
+    if args.study_folder:
+        store = BagStore(tables.spark, StudyFolder(tables.spark, args.study_folder).store_path)
+        if not store.is_empty():
+            return cohort, store.vectors(extractor.name)
     return cohort, tables["tile_features"]
 
 
@@ -217,4 +272,4 @@ def _training_inputs(
 ) -> tuple[DataFrame, DataFrame, Extractor, RunFolders]:
     tables = StudyTables(spark, args.tables)
     extractor = _extractor(tables, args)
-    return *_bags(tables, args, extractor), extractor, RunFolders(spark, args.output)
+    return *_bags(tables, args, extractor), extractor, RunFolders(spark, _runs_path(spark, args))

@@ -8,20 +8,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.defaults import SOURCE_PRIORITY
+from histomill.functions.sql import total
 from histomill.operators import annotations as summaries
 from histomill.operators import inventory
-from histomill.operators.annotations import annotation_changes, build_annotations
+from histomill.operators.annotations import annotation_changes
 from histomill.operators.cohorts import extraction_cohort
-from histomill.operators.labels import HAS_PATIENT, stack_sheets
+from histomill.operators.joins import Lookup
+from histomill.operators.labels import HAS_PATIENT, patient_labels, stack_sheets
 from histomill.sources import schemas
 from histomill.sources.archive import list_slide_files
-from histomill.sources.csv_files import read_annotations, read_sheets, write_annotations
+from histomill.sources.csv_files import read_annotations, read_sheets, write_annotations, write_csv
 from histomill.sources.quarantine import quarantine
+from histomill.sources.study_folder import StudyFolder
 from histomill.sources.upsert_table import UpsertTable
-from histomill.workspace import materialise, observed, side_by_side
+from histomill.workspace import materialise_and_measure, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
+# The sheets' cancer types are typed by hand, so nothing bounds their number.
+MAX_LOGGED_CANCER_TYPES = 50
+
 
 @dataclass(frozen=True)
 class Annotated:
@@ -38,30 +44,43 @@ def annotate(
     reports: DataFrame,
     output_folder: str,
     priority: Sequence[str] = SOURCE_PRIORITY,
+    file_name: str = "annotations.csv",
 ) -> Annotated:
-    """Write ``annotations.csv``, replacing an earlier one, and report on the cohort."""
-    spark, annotations = listing.sparkSession, build_annotations(listing, reports, priority)
-    # The reports need few columns; parsing the CSV for each would cost more than building it.
-    path, slides, n_files = side_by_side(
+    """Write the annotations, replacing earlier ones, and report on the cohort.
+
+    The label counts by cancer type go to ``cancer_types.csv`` if they are too many to log.
+    """
+    spark = listing.sparkSession
+    copies = inventory.best_copies(listing, priority, n="count(DISTINCT gcs_path, source_bucket)")
+    (slides, counted), labels = side_by_side(
         spark,
-        lambda: write_annotations(annotations, output_folder),
-        lambda: materialise(annotations.select(*summaries.SUMMARY_COLUMNS)),
-        lambda: inventory.slide_inventory(listing).count(),
+        lambda: materialise_and_measure(copies, n_copies=total("n - 1")),
+        lambda: Lookup.of(patient_labels(reports), "patient"),
     )
-    rows, totals, by_slide_type, by_cancer_type = side_by_side(
+    annotations = summaries.label_slides(slides, labels)
+    cancer_types = summaries.labels_by_cancer_type(annotations)
+    path, totals, by_slide_type, by_cancer_type = side_by_side(
         spark,
-        lambda: read_annotations(spark, path),
-        lambda: summaries.annotation_summary(slides).first(),
-        lambda: summaries.labels_by_slide_type(slides).collect(),
-        lambda: summaries.labels_by_cancer_type(slides).collect(),
+        lambda: write_annotations(annotations, output_folder, file_name, suffix=""),
+        lambda: summaries.annotation_summary(annotations).first(),
+        lambda: summaries.labels_by_slide_type(annotations).collect(),
+        lambda: cancer_types.sort("cancer_type").take(MAX_LOGGED_CANCER_TYPES + 1),
     )
-    summary, n_copies = totals.asDict(), n_files - totals.n_slides
+    summary, n_copies = totals.asDict(), counted["n_copies"]
     if totals.n_unmatched:
         log.warning("%d slides have no label and will not be trained on", totals.n_unmatched)
     log.info("Wrote %s, dropping %d redundant copies: %s", path, n_copies, summary)
-    for line in sorted(by_slide_type) + sorted(by_cancer_type):
+    for line in sorted(by_slide_type) + by_cancer_type[:MAX_LOGGED_CANCER_TYPES]:
         log.info("Primary tumour slides: %s", line.asDict())
-    return Annotated(path, rows, summary, n_copies)
+    if len(by_cancer_type) > MAX_LOGGED_CANCER_TYPES:
+        log.info("All types are in %s", write_csv(cancer_types, output_folder, "cancer_types"))
+    return Annotated(path, read_annotations(spark, path), summary, n_copies)
+
+
+def annotate_study(study: StudyFolder, listing: DataFrame, reports: DataFrame) -> Annotated:
+    """`annotate` the slides of a study's active sources, at the place that its settings name."""
+    folder, _, file_name = study.annotations_path.rpartition("/")
+    return annotate(study.active_lines(listing), reports, folder, file_name=file_name)
 
 
 def load_extraction_cohort(spark: SparkSession, annotations_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from histomill.defaults import MODEL_TAG
 from histomill.functions.sql import literal, literals, named
@@ -13,7 +13,8 @@ from histomill.operators import ranking
 from histomill.operators.ordering import Ordered
 from histomill.operators.predictions import chosen_rows
 from histomill.operators.thresholds import best_point, with_error_rates
-from histomill.sources.runs import RunFolders
+from histomill.sources.files import Folder
+from histomill.sources.runs import RunFolders, is_run_folder
 from histomill.workspace import materialise, side_by_side
 
 log = logging.getLogger(__name__)
@@ -30,17 +31,39 @@ class Evaluation:
     by_run: dict[str, dict[str, Any]]
 
 
+def evaluate_folder(spark: SparkSession, path: str, model_tag: str = MODEL_TAG) -> Evaluation:
+    """Pool and evaluate the one run whose folder this is, or else all runs below it.
+
+    It is an error if there is no usable prediction; no summary is written then.
+    """
+    folder = Folder(spark, path)
+    if is_run_folder(folder):
+        parent, _, run = folder.path.rpartition("/")
+        folders, runs = RunFolders(spark, parent), [run]
+    else:
+        folders = RunFolders(spark, path)
+        runs = folders.runs()
+    if runs:
+        evaluation = evaluate_runs(folders, pool_runs(folders, None, model_tag, runs), model_tag)
+        if evaluation.by_run:
+            return evaluation
+    raise FileNotFoundError(f"{folder.path} holds no predictions; train a model first")
+
+
 def pool_runs(
-    folders: RunFolders, predictions: DataFrame | None = None, model_tag: str = MODEL_TAG
+    folders: RunFolders,
+    predictions: DataFrame | None = None,
+    model_tag: str = MODEL_TAG,
+    runs: list[str] | None = None,
 ) -> list[str]:
-    """Make sure that every run has its pooled predictions stored; return the runs.
+    """Make sure that the `runs`, by default all, have their pooled predictions; return them.
 
     Runs come from a table of `predictions` or else from the fold files in the folders. A run
     that is pooled already is not read again.
     """
-    if predictions is None:
+    if runs is None and predictions is None:
         runs = folders.runs()
-    else:
+    elif runs is None:
         runs = sorted(predictions.agg(*named(runs="collect_set(run)")).first().runs)
     if missing := folders.without_pooled(runs):
         if predictions is None:

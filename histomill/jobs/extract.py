@@ -1,13 +1,14 @@
 """Stage 2: give every cohort slide a feature bag, and be able to stop and resume at any point."""
 
 import logging
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from histomill.defaults import SEED, SLIDES_PER_BATCH
-from histomill.functions.sql import named
+from histomill.functions.sql import named, total
 from histomill.models.extractors import Extractor
 from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.embedding import embed_tiles
@@ -15,13 +16,14 @@ from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from histomill.operators.splits import balanced_sample
 from histomill.operators.staining import NORMALISERS, prepare_tiles
 from histomill.operators.store_files import extraction_plan, sighted_progress
-from histomill.operators.tiles import bad_tiles
+from histomill.operators.vectors import mean_pool
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.files import safe_name
-from histomill.sources.quarantine import quarantine
-from histomill.sources.tile_records import TileRecords
-from histomill.workspace import materialise_and_measure
+from histomill.sources.quarantine import quarantine, read_quarantine
+from histomill.sources.tile_records import RECORDS_SCHEMA, TileRecords
+from histomill.sources.tile_sources import ScannerFiles, SlideRange, TileSource, TileTable
+from histomill.workspace import materialise_and_measure, small_table
 
 log = logging.getLogger(__name__)
 
@@ -30,23 +32,36 @@ log = logging.getLogger(__name__)
 class ExtractionOptions:
     """How to extract.
 
-    `sample` limits the work to that many slides per class, for a pilot. A cluster works on
-    `batches_per_commit` batches at once and confirms them together; fewer of them need less
-    disk for tile records and lose less work to a crash, but scan the tiles more often.
+    `sample` limits the work to that many slides per class, for a pilot. A cluster works on as
+    many batches at once as have `commit_gb` of raw tiles between them, but on at least one and at
+    most `batches_per_commit`, and confirms them together. That bounds the tile records on disk
+    and the work lost to a crash.
     """
 
     normaliser: str = "macenko"
     sample: int | None = None
     seed: int = SEED
     slides_per_batch: int = SLIDES_PER_BATCH
+    commit_gb: float = 500.0
     batches_per_commit: int = 1000
     dry_run: bool = False
 
     def __post_init__(self) -> None:
         if self.normaliser not in NORMALISERS:
             raise ValueError(f"Unknown normaliser {self.normaliser!r}; use one of {[*NORMALISERS]}")
-        if self.batches_per_commit < 1:
-            raise ValueError("A commit needs at least one batch")
+        if self.batches_per_commit < 1 or not self.commit_gb > 0:
+            raise ValueError("A commit needs room for at least one batch")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """Consecutive batches that are confirmed together, their range of names and their raw size."""
+
+    first_batch: int
+    last_batch: int
+    first_slide: str
+    last_slide: str
+    n_bytes: float
 
 
 @dataclass(frozen=True)
@@ -67,6 +82,29 @@ class Plan:
         n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
         return Lookup.at_most(n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes), rows, "slide")
 
+    def commits(self, source: TileSource, options: ExtractionOptions) -> list[Commit]:
+        """Fill commits with batches, in order, as far as the options allow."""
+        sizes = source.sizes(self.batches(1, self.n_batches))
+        batches = (
+            self.slides.where("batch_no IS NOT NULL")
+            .join(sizes, "slide", "left")
+            .groupBy("batch_no")
+            .agg(*named(first="min(slide)", last="max(slide)", n_bytes=total("n_bytes")))
+        )
+        commits = []
+        for number, first, last, n_bytes in batches.coalesce(1).sort("batch_no").toLocalIterator():
+            commit = Commit(number, number, first, last, n_bytes)
+            if (
+                commits
+                and commits[-1].n_bytes + n_bytes <= options.commit_gb * 1e9
+                and number - commits[-1].first_batch < options.batches_per_commit
+            ):
+                opened = commits.pop()
+                n_bytes += opened.n_bytes
+                commit = replace(opened, last_batch=number, last_slide=last, n_bytes=n_bytes)
+            commits.append(commit)
+        return commits
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -74,6 +112,7 @@ class Extraction:
 
     plan: Plan
     n_new_bags: int = 0
+    n_refused_bags: int = 0
     n_bad_tiles: int = 0
 
 
@@ -99,7 +138,7 @@ def plan_extraction(
 
 def extract_features(
     annotations: DataFrame,
-    tiles: DataFrame,
+    tiles: DataFrame | TileSource,
     extractor: Extractor,
     store: BagStore,
     sightings: DataFrame | None = None,
@@ -108,43 +147,61 @@ def extract_features(
     """Filter, normalise and embed the tiles of each cohort slide that has no bag yet.
 
     A slide is done if the store has confirmed its bag, or if `sightings` of an existing file
-    store show one. Everything else about a stopped run is found again in the store alone.
+    store show one. Everything else about a stopped run is found again in the store alone. A store
+    whose bags of this extractor were made in another way is refused.
     """
-    spark = annotations.sparkSession
-    records_folder = f"records/{safe_name(extractor.name)}/{options.normaliser}"
-    records = TileRecords(spark, store.folder / records_folder)
+    source = TileTable(tiles) if isinstance(tiles, DataFrame) else tiles
+    records = _records(store, extractor, options.normaliser)
     cohort = extraction_cohort(annotations)
+    if not options.dry_run:
+        store.register(extractor, options.normaliser)
     if options.sample is not None:
         cohort = balanced_sample(cohort, options.sample, options.seed)
         if not options.dry_run:
             path = write_annotations(cohort, store.folder.path, "sampled_annotations")
-            cohort = read_annotations(spark, path)
+            cohort = read_annotations(annotations.sparkSession, path)
     progress = _progress(store, records, sightings, extractor.name)
     plan = plan_extraction(cohort, progress, options.slides_per_batch)
     if options.dry_run:
         return Extraction(plan)
 
     records.remove_finished(store.manifest(extractor.name))
-    for path in store.unused_writes():
-        log.info("No bag refers to %s; it is not part of the store", path)
-    if not plan.n_remaining:
-        return Extraction(plan)
-
-    rejected = plan.batches(1, plan.n_batches).attach(bad_tiles(tiles), "left_semi", tiles)
-    n_bad_tiles = quarantine(rejected, store.folder.path, "tiles")
-    n_new_bags = 0
-    for first in range(1, plan.n_batches + 1, options.batches_per_commit):
-        last = min(first + options.batches_per_commit - 1, plan.n_batches)
-        slides = plan.batches(first, last)
-        n_new_bags += _extract_slides(slides, tiles, extractor, store, records, options.normaliser)
-        log.info("Confirmed batches %d to %d of %d", first, last, plan.n_batches)
+    earlier_sets, counts = records.sets(), Counter()
+    for commit in plan.commits(source, options) if plan.n_remaining else ():
+        names = plan.batches(commit.first_batch, commit.last_batch)
+        slides = SlideRange(names, commit.first_slide, commit.last_slide)
+        made = _extract_slides(slides, source, extractor, store, records, earlier_sets, options)
+        counts.update(made)
+        log.info("Confirmed the batches up to %d of %d", commit.last_batch, plan.n_batches)
+        if made["n_refused_bags"] >= plan.slides_per_batch and not made["n_new_bags"]:
+            log.error("Stopping, since %s gave no usable bag in a whole commit", extractor.name)
+            break
+    if earlier_sets:
+        records.remove_finished(store.manifest(extractor.name))
+    result = Extraction(plan, **counts)
     log.info(
-        "Made %d bags, %d in total; %d slides have no tissue tile and stay to do",
-        n_new_bags,
-        plan.n_done + n_new_bags,
-        plan.n_remaining - n_new_bags,
+        "Made %d bags, %d in total; %d slides stay to do, %d of them for unusable vectors",
+        result.n_new_bags,
+        plan.n_done + result.n_new_bags,
+        plan.n_remaining - result.n_new_bags,
+        result.n_refused_bags,
     )
-    return Extraction(plan, n_new_bags, n_bad_tiles)
+    return result
+
+
+def stale_folders(store: BagStore) -> DataFrame:
+    """The ``kind`` and ``path`` of what stopped runs have left in a store and nothing will read.
+
+    A run deletes only what it wrote itself, so these are for the store's owner to delete.
+    """
+    released = [
+        path
+        for folder in store.folder.glob("records/*/*")
+        for path in TileRecords(store.folder.spark, store.folder / folder).released()
+    ]
+    rows = [("vectors", path) for path in store.unused_writes()]
+    rows += [("tile_records", path) for path in released]
+    return small_table(store.folder.spark, rows, "kind string, path string")
 
 
 def slide_outcomes(plan: Plan, bags: DataFrame) -> DataFrame:
@@ -161,30 +218,72 @@ def slide_outcomes(plan: Plan, bags: DataFrame) -> DataFrame:
     )
 
 
+def file_outcomes(
+    plan: Plan, source: ScannerFiles, store: BagStore, extractor: Extractor
+) -> DataFrame:
+    """Per planned slide, how far it came from its file to a new bag, with the bag's mean vector.
+
+    The ``outcome`` is "done" (before this run), "no_file", "no_tiles", "empty" (no tile was kept)
+    or "extracted". Of the ``n_cut`` tiles, ``n_damaged`` could not be decoded.
+    """
+    to_do = plan.batches(1, plan.n_batches)
+    damaged = read_quarantine(store.folder, "tiles", RECORDS_SCHEMA).groupBy("slide").count()
+    new_vectors = to_do.attach(store.vectors(extractor.name), "left_semi")
+    found = (
+        to_do.attach(source.files.selectExpr("slide", "true AS has_file"), "left_semi")
+        .join(source.sizes(to_do), "slide", "left")
+        .join(damaged, "slide", "left")
+        .join(mean_pool(new_vectors, [extractor]), "slide", "left")
+    )
+    outcome = """CASE
+        WHEN batch_no IS NULL THEN 'done'
+        WHEN has_file IS NULL THEN 'no_file'
+        WHEN n_cut IS NULL THEN 'no_tiles'
+        WHEN n_tiles IS NULL THEN 'empty'
+        ELSE 'extracted' END"""
+    counts = {"n_cut": "n_cut", "n_damaged": "count", "n_tiles": "n_tiles"}
+    return plan.slides.join(found, "slide", "left").select(
+        "slide",
+        *named(outcome=outcome, **{name: f"coalesce({c}, 0)" for name, c in counts.items()}),
+        "mean_features",
+    )
+
+
+def _records(store: BagStore, extractor: Extractor, normaliser: str) -> TileRecords:
+    path = store.folder / f"records/{safe_name(extractor.name)}/{normaliser}"
+    return TileRecords(store.folder.spark, path)
+
+
 def _extract_slides(
-    slides: Lookup,
-    tiles: DataFrame,
+    slides: SlideRange,
+    source: TileSource,
     extractor: Extractor,
     store: BagStore,
     records: TileRecords,
-    normaliser: str,
-) -> int:
+    earlier_sets: list[str],
+    options: ExtractionOptions,
+) -> Counter:
     """Record, embed, confirm, clean up: in this order a stop loses nothing that is confirmed."""
-    to_tile, inputs = slides, []
-    if left_over := records.sets():
-        inputs.append(slides.attach(records.read(left_over), "left_semi"))
-        recorded = records.read(left_over).select("slide").distinct()
-        to_tile = Lookup.of(slides.rows.join(recorded, "slide", "left_anti"), "slide")
-    fresh = records.write(prepare_tiles(to_tile.attach(tiles, "left_semi"), normaliser))
-    if not fresh and not left_over:
-        return 0
-    prepared = reduce(DataFrame.unionByName, inputs, records.read(fresh))
-    store.record_settings([extractor])
-    n_bags = store.put(embed_tiles(prepared, [extractor]))
-    records.remove(fresh)
-    if left_over:
-        records.remove_finished(store.manifest(extractor.name))
-    return n_bags
+    to_tile, inputs, counts = slides, [], Counter()
+    if earlier_sets:
+        inputs.append(slides.select(records.read(earlier_sets)))
+        recorded = inputs[0].select("slide").distinct()
+        lacking = slides.slides.rows.join(recorded, "slide", "left_anti")
+        to_tile = replace(slides, slides=Lookup.of(lacking, "slide"))
+    with source.tiles(to_tile) as raw:
+        fresh, n_tiles, n_bad = records.write(prepare_tiles(raw, options.normaliser, with_bad=True))
+    if n_bad or earlier_sets:
+        bad = slides.select(records.bad_tiles([fresh, *earlier_sets]))
+        counts["n_bad_tiles"] = quarantine(bad, store.folder.path, "tiles")
+    if n_tiles or earlier_sets:
+        prepared = reduce(DataFrame.unionByName, inputs, records.read([fresh]))
+        bags = store.put(embed_tiles(prepared, [extractor]), extractor, options.normaliser)
+        counts.update(n_new_bags=bags.n_confirmed, n_refused_bags=bags.n_refused)
+    if counts["n_refused_bags"] and n_tiles:
+        done = Lookup.of(store.manifest(extractor.name).select("slide"), "slide")
+        records.write(done.attach(records.read([fresh]), "left_anti"))
+    records.remove([fresh])
+    return counts
 
 
 def _progress(

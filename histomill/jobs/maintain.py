@@ -25,16 +25,21 @@ def import_vectors(vectors: DataFrame, extractors: Iterable[Extractor], store: B
     if not store.is_empty():
         stored = Lookup.of(store.manifest().select(*BAG_KEY), *BAG_KEY)
         vectors = stored.attach(vectors, "left_anti")
-    store.record_settings(extractors)
-    n_bags = store.put(distinct_vectors(with_defect(vectors, extractors), ["defect", *BAG_KEY]))
+    for extractor in extractors:
+        store.register(extractor)
+    checked = distinct_vectors(with_defect(vectors, extractors), ["defect", *BAG_KEY])
+    n_bags = store.confirm(store.stage(checked), allow_gaps=True).n_confirmed
     log.info("Imported %d bags into %s", n_bags, store.folder.path)
     return n_bags
 
 
-def replace_bags(fresh: DataFrame, store: BagStore) -> DataFrame:
+def replace_bags(
+    fresh: DataFrame, store: BagStore, extractor: Extractor, normaliser: str | None = None
+) -> DataFrame:
     """Put whole fresh bags into the store; return its manifest with the ``origin`` of each bag."""
     before = store.manifest().selectExpr(*BAG_KEY, "write_id AS old_write")
-    log.info("Merged %d fresh bags into %s", store.put(fresh), store.folder.path)
+    bags = store.put(fresh, extractor, normaliser)
+    log.info("Merged %d fresh bags, and refused %d, into %s", *bags, store.folder.path)
     origin = "if(old_write IS NULL, 'added', if(old_write = write_id, 'kept', 'replaced'))"
     return (
         store.manifest()

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 
 from histomill.defaults import FOLDS
-from histomill.jobs.annotate import annotate
-from histomill.jobs.evaluate import evaluate_runs
+from histomill.jobs.annotate import annotate, annotate_study
+from histomill.jobs.evaluate import evaluate_folder, evaluate_runs
 from histomill.jobs.extract import ExtractionOptions, extract_features
 from histomill.jobs.train import train_folds
 from histomill.models.extractors import Extractor
-from histomill.models.optimiser import TrainingSettings
+from histomill.models.optimiser import DEFAULT_TRAINING, TrainingSettings
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.joins import Lookup
 from histomill.sources.bag_store import BagStore
 from histomill.sources.runs import RunFolders
+from histomill.sources.study_folder import StudyFolder
 from histomill.sources.tables import StudyTables
 from histomill.workspace import small_table
 
@@ -24,8 +25,10 @@ def run_study(
     output_folder: str,
     extractor: Extractor,
     extraction: ExtractionOptions = ExtractionOptions(),
-    training: TrainingSettings = TrainingSettings(),
+    training: TrainingSettings = DEFAULT_TRAINING,
     folds: int = FOLDS,
+    all_cancer_types: bool = False,
+    dx_only: bool = False,
 ) -> DataFrame:
     """Run all four stages, each on what the one before wrote, and sum them up in one row.
 
@@ -36,7 +39,7 @@ def run_study(
 
     store = BagStore(tables.spark, f"{output_folder}/store")
     plan = extract_features(
-        annotated.rows, tables["slide_tiles"], extractor, store, tables["store_files"], extraction
+        annotated.rows, tables.tiles(), extractor, store, tables["store_files"], extraction
     ).plan
     own_bags = store.manifest(extractor.name)
     done_elsewhere = plan.slides.where("batch_no IS NULL").join(own_bags, "slide", "left_anti")
@@ -45,7 +48,7 @@ def run_study(
     vectors = store.vectors(extractor.name).unionByName(earlier_vectors)
 
     folders = RunFolders(tables.spark, f"{output_folder}/runs")
-    cohort = training_cohort(annotated.rows)
+    cohort = training_cohort(annotated.rows, all_cancer_types, dx_only)
     trained = train_folds(cohort, vectors, extractor, folders, {None: training}, folds)
     evaluation = evaluate_runs(folders, trained.runs, trained.model_tag)
 
@@ -61,3 +64,37 @@ def run_study(
     schema = [f"{name} long" for name in counts] + [f"{name} double" for name in _METRICS]
     row = *counts.values(), *map(summary.get, _METRICS)
     return small_table(tables.spark, [row], ", ".join(schema))
+
+
+def run_from_folder(
+    tables: StudyTables,
+    study: StudyFolder,
+    extractor: Extractor,
+    training: TrainingSettings = DEFAULT_TRAINING,
+    folds: int = FOLDS,
+    all_cancer_types: bool = False,
+    dx_only: bool = False,
+) -> DataFrame:
+    """Annotate, cross-validate on ``tile_features`` and evaluate, all as a study folder says.
+
+    Returns each fold's sizes as they were reported before training, with its AUC and the pooled
+    one. ``n_scored`` counts the patients who have a bag.
+    """
+    annotated = annotate_study(study, tables["slide_listing"], tables.reports())
+    cohort = training_cohort(annotated.rows, all_cancer_types, dx_only)
+    folders, vectors = RunFolders(tables.spark, study.runs_path), tables["tile_features"]
+    trained = train_folds(cohort, vectors, extractor, folders, {None: training}, folds)
+    [run], summary = trained.runs, {}
+    if trained.n_patients:
+        summary = evaluate_folder(tables.spark, folders.folder / run, trained.model_tag).by_run[run]
+
+    fold_aucs = {fold["fold"]: fold["auc"] for fold in summary.get("folds", [])}
+    rows = [
+        (*size, trained.n_patients, fold_aucs.get(size.fold), summary.get("oof_auc"))
+        for size in trained.fold_sizes
+    ]
+    schema = """
+        fold int, n_train long, n_train_driver long, n_val long, n_val_driver long,
+        lacks_class boolean, n_slides long, n_scored long, fold_auc double, oof_auc double
+    """
+    return small_table(tables.spark, rows, schema)

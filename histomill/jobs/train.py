@@ -6,16 +6,17 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from histomill.defaults import FOLDS, LABEL_COLUMN
 from histomill.functions.sql import decode, named
 from histomill.jobs.evaluate import Evaluation, evaluate_runs
 from histomill.models.bags import BagModel
 from histomill.models.extractors import Extractor
-from histomill.models.optimiser import TrainingSettings
+from histomill.models.optimiser import DEFAULT_TRAINING, TrainingSettings
 from histomill.operators.bag_parts import stored_bag_parts
 from histomill.operators.bags import slides_with_all
+from histomill.operators.splits import fold_report
 from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients, train
 from histomill.sources.runs import RunFolders, read_model
 from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
@@ -32,6 +33,7 @@ class TrainedFolds:
     n_patients: int
     n_driver: int
     n_tiles: int
+    fold_sizes: list[Row]
     evaluation: Evaluation | None = None
 
 
@@ -52,6 +54,8 @@ def train_folds(
         raise ValueError("Give one or more settings that differ in rate and decay only")
     common = shared.pop()
     model_tag = f"{common.architecture}-{LABEL_COLUMN}"
+    cohort = materialise(cohort)
+    sizes = _report_folds(cohort, folds, common.seed)
 
     runs, run_of_trial, trials = [], [], []
     for name, settings in named_settings.items():
@@ -73,7 +77,7 @@ def train_folds(
         lambda: folders.write_fold_predictions(predictions, models, model_tag),
         lambda: folders.write_pooled(predictions, runs),
     )
-    return TrainedFolds(runs, model_tag, parts.n_patients, parts.n_driver, parts.n_tiles)
+    return TrainedFolds(runs, model_tag, parts.n_patients, parts.n_driver, parts.n_tiles, sizes)
 
 
 def cross_validate(
@@ -81,7 +85,7 @@ def cross_validate(
     vectors: DataFrame,
     extractor: Extractor,
     folders: RunFolders,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_TRAINING,
     folds: int = FOLDS,
     run_name: str | None = None,
 ) -> TrainedFolds:
@@ -101,13 +105,15 @@ def sweep_options(
     folders: RunFolders,
     peak_rates: Sequence[float],
     weight_decays: Sequence[float],
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_TRAINING,
     folds: int = FOLDS,
 ) -> DataFrame:
     """Cross-validate every rate with every decay, from the same folds and starting weights.
 
-    The highest AUC ``is_best``; ties go to the lower rate, then the lower decay.
+    The highest AUC ``is_best``; ties go to the lower rate, then the lower decay. Rates are
+    used as they are given. The table is also stored beside the runs, in ``_sweeps``.
     """
+    settings = replace(settings, patients_per_step=None)
     grid = sorted(set(product(peak_rates, weight_decays)))
     named_settings = {
         f"rate{rate}_decay{decay}": replace(settings, peak_rate=rate, weight_decay=decay)
@@ -124,7 +130,9 @@ def sweep_options(
         peak_rate double, weight_decay double, n_patients long, n_driver long, oof_auc double,
         oof_auprc double, is_best boolean
     """
-    return small_table(folders.spark, rows, schema)
+    results = small_table(folders.spark, rows, schema)
+    results.coalesce(1).write.parquet(folders.folder / f"_sweeps/{trained.runs[0]}.parquet")
+    return results
 
 
 def compare_extractors(
@@ -132,7 +140,7 @@ def compare_extractors(
     vectors: DataFrame,
     extractors: Iterable[Extractor],
     folders: RunFolders,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_TRAINING,
     folds: int = FOLDS,
 ) -> DataFrame:
     """Cross-validate each extractor on the slides that all of them cover, in the same folds."""
@@ -162,7 +170,7 @@ def train_final_model(
     vectors: DataFrame,
     extractor: Extractor,
     folders: RunFolders,
-    settings: TrainingSettings = TrainingSettings(),
+    settings: TrainingSettings = DEFAULT_TRAINING,
     run_name: str = "final",
 ) -> BagModel:
     """Train one model on the whole cohort, save it with its settings, and return it as saved."""
@@ -199,6 +207,18 @@ def fine_tune(
     return small_table(folders.spark, curve, "epoch int, rate double, weighted_loss double")
 
 
+def _report_folds(cohort: DataFrame, folds: int, seed: int) -> list[Row]:
+    sizes = sorted(fold_report(cohort, folds, seed).collect())
+    first = sizes[0]
+    totals = first.n_train + first.n_val, first.n_train_driver + first.n_val_driver, first.n_slides
+    log.info("The cohort has %d patients, %d of them drivers, and %d slides", *totals)
+    for size in sizes:
+        log.info("Fold %d trains on %d patients (%d drivers) and validates on %d (%d)", *size[:5])
+        if size.lacks_class:
+            log.warning("Fold %d lacks a class on one side; its metrics mean little", size.fold)
+    return sizes
+
+
 def _start_run(
     folders: RunFolders,
     name: str | None,

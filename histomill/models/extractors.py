@@ -1,5 +1,6 @@
 """Feature extractors: frozen networks that turn a tile into a vector, looked up by name."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
@@ -14,7 +15,10 @@ Forward = Callable[[np.ndarray], np.ndarray]
 
 
 class TileNetwork(Protocol):
-    """A description of a network that is cheap to send to tasks."""
+    """A description of a network that is cheap to send to tasks.
+
+    Stores tell networks apart by their ``identity`` if they have one, and else by their class.
+    """
 
     precision: type[np.floating]
 
@@ -30,6 +34,11 @@ class DenseNetwork:
     bias: np.ndarray
     precision = np.float64
 
+    @property
+    def identity(self) -> str:
+        digest = hashlib.sha256(self.weights.tobytes() + self.bias.tobytes())
+        return f"dense-{digest.hexdigest()[:16]}"
+
     def load(self) -> Forward:
         return lambda x: np.tanh(project(x.reshape(len(x), -1), self.weights) + self.bias)
 
@@ -45,6 +54,10 @@ class OnnxNetwork:
     providers: tuple[str, ...] = ("CUDAExecutionProvider", "CPUExecutionProvider")
     precision = np.float32
 
+    @property
+    def identity(self) -> str:
+        return self.path
+
     def load(self) -> Forward:
         import onnxruntime
 
@@ -93,7 +106,7 @@ class Extractor:
             "input_px": self.input_px,
             "norm_mean": list(self.norm_mean),
             "norm_std": list(self.norm_std),
-            "network": getattr(self.network, "path", type(self.network).__name__),
+            "network": getattr(self.network, "identity", type(self.network).__name__),
         }
 
 

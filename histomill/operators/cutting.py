@@ -1,45 +1,89 @@
-"""Cut slide files into tiles."""
+"""Cut scanner files into tiles.
 
+A file is first taken apart into its compressed blocks. Spark sends each block to the patches of
+tiles that it overlaps, and only there is it decompressed. So a huge slide is cut by many tasks,
+and what crosses the network is about the size of the files.
+"""
+
+import zlib
 from collections.abc import Iterator
-from contextlib import closing, suppress
 from itertools import product
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histomill.defaults import TILE_PX, TILE_UM
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
-from histomill.functions.slide_images import ScannerFile, SlideImage
-from histomill.functions.sql import literal
-from histomill.operators.scans import grid_patches, grid_shapes
-
-# A task opens a file once for up to 32 by 32 tiles, which are 200 MB at 256 pixels.
-_PATCH_TILES = 32
-
-
-def cut_tiles(
-    files: DataFrame,
-    scans: DataFrame,
-    reader: type[SlideImage] = ScannerFile,
-    tile_px: int = TILE_PX,
-    tile_um: float = TILE_UM,
-) -> DataFrame:
-    """Every grid tile of the `files` (one ``gcs_path`` per ``slide``), like ``slide_tiles``.
-
-    Only the coordinates of patches are shuffled. Each task reads its own regions of a file, so
-    a huge slide is cut by many tasks at once. A tile that cannot be read has null ``pixels``,
-    which the tile audit reports and extraction sets aside.
+from histomill.functions.numerics import resampling_weights
+from histomill.functions.sql import literal, named
+from histomill.functions.storage import open_storage
+from histomill.functions.tiff import Scan, read_scan, read_span
+from histomill.operators.scans import grid_shapes
+from histomill.workspace import task_slots
+
+# A patch is a square of tiles with at most this many scan pixels and this many tiles a side.
+PATCH_PX, PATCH_TILES = 2560, 8
+
+_HEADER_SCHEMA = "slide string, width_px long, height_px long, mpp double, block_px long"
+
+
+def scan_headers(files: DataFrame) -> DataFrame:
+    """Size, microns per pixel and block size of each file; null where it holds no readable scan.
+
+    `files` has a ``slide`` and either the file's ``content`` or its ``gcs_path``.
+    """
+
+    def describe(batches: Batches) -> Iterator[Columns]:
+        return as_columns((slide, *(scan or [None] * 4)[:4]) for slide, scan, _ in _open(batches))
+
+    return map_batches(_sources(files), describe, _HEADER_SCHEMA)
+
+
+def cut_tiles(files: DataFrame, tile_px: int = TILE_PX, tile_um: float = TILE_UM) -> DataFrame:
+    """Every tile of `tile_um` microns that lies wholly on a scan, laid out like ``slide_tiles``.
+
+    `files` are as for `scan_headers`. Size and scale come from the file itself; one that is
+    missing, unreadable or without a scale gives no tiles. A tile that touches a damaged block has
+    null ``pixels``. Any other failure to read a file fails the task, which Spark then retries.
     """
 
+    def take_apart(batches: Batches) -> Iterator[Columns]:
+        return as_columns(
+            (slide, *scan[:4], number, read_span(file, *span))
+            for slide, scan, file in _open(batches)
+            if scan
+            for number, span in enumerate(zip(scan.block_offsets, scan.block_lengths))
+        )
+
     def cut(batches: Batches) -> Iterator[Columns]:
-        patches = (patch for batch in batches for patch in batch.to_pylist())
-        return as_columns(row for patch in patches for row in _cut_patch(patch, reader, tile_px))
+        patches = (patch.as_py() for batch in batches for patch in batch.to_struct_array())
+        return as_columns(row for patch in patches for row in _cut_patch(patch, tile_px))
 
-    headers = scans.select("slide", "width_px", "height_px", "mpp")
-    shapes = grid_shapes(headers, tile_um).join(files.select("slide", "gcs_path"), "slide")
+    blocks = map_batches(_sources(files), take_apart, f"{_HEADER_SCHEMA}, number long, data binary")
+    per_row = "((width_px + block_px - 1) DIV block_px)"
+    placed = grid_shapes(blocks, tile_um).select(
+        "*",
+        *named(x=f"number % {per_row} * block_px", y=f"number DIV {per_row} * block_px"),
+        *named(side=f"least(greatest({PATCH_PX} DIV step_px, 1), {PATCH_TILES})"),
+    )
+    for axis, n_tiles in (("x", "n_across"), ("y", "n_down")):
+        last_tile = f"least(({axis} + block_px - 1) DIV step_px, {n_tiles} - 1)"
+        patch_starts = f"sequence({axis} DIV step_px DIV side * side, {last_tile}, side)"
+        placed = (
+            placed.where(f"{axis} < {n_tiles} * step_px")
+            .selectExpr("*", f"explode({patch_starts}) AS first_{axis}")
+            .selectExpr("*", f"least(first_{axis} + side, {n_tiles}) AS end_{axis}")
+        )
+    patches = (
+        placed.repartition(task_slots(files.sparkSession), "slide", "first_x", "first_y")
+        .groupBy("slide", "first_x", "first_y", "end_x", "end_y", "step_px", "block_px")
+        .agg(*named(blocks="collect_list(struct(x, y, data))"))
+    )
     schema = "slide string, grid_x int, grid_y int, tile_px int, pixels binary"
-    return map_batches(grid_patches(shapes, _PATCH_TILES), cut, schema)
+    return map_batches(patches, cut, schema)
 
 
 def with_mounted_paths(files: DataFrame, archive: str, mount_point: str) -> DataFrame:
@@ -50,17 +94,56 @@ def with_mounted_paths(files: DataFrame, archive: str, mount_point: str) -> Data
     return files.withColumn("gcs_path", F.expr(path))
 
 
-def _cut_patch(patch: dict[str, Any], reader: type[SlideImage], tile_px: int) -> Iterator[tuple]:
-    slide, step = patch["slide"], patch["step_px"]
-    places = product(*(range(patch[f"first_{axis}"], patch[f"last_{axis}"] + 1) for axis in "yx"))
+def _sources(files: DataFrame) -> DataFrame:
+    if "content" in files.columns:
+        return files.select("slide", "content")
+    return files.select("slide", "gcs_path").repartition(task_slots(files.sparkSession), "slide")
+
+
+def _open(batches: Batches) -> Iterator[tuple[str, Scan | None, pa.NativeFile]]:
+    """Each file that exists, with its scan."""
+    for batch in batches:
+        for slide, source in zip(*batch.columns):
+            if "content" in batch.column_names:
+                file = pa.BufferReader(source.as_buffer() or b"")
+            else:
+                storage, path = open_storage(source.as_py())
+                try:
+                    file = storage.open_input_file(path)
+                except FileNotFoundError:
+                    continue
+            with file:
+                yield slide.as_py(), read_scan(file), file
+
+
+def _cut_patch(patch: dict[str, Any], tile_px: int) -> Iterator[tuple]:
+    step, side, blocks = patch["step_px"], patch["block_px"], patch["blocks"]
+    corners = np.array([(block["y"], block["x"]) for block in blocks])
+    origin = corners.min(axis=0)
+    canvas = np.zeros((*(corners.max(axis=0) - origin + side), 3), np.uint8)
+    is_whole = np.zeros(canvas.shape[:2], bool)
+    for (top, left), block in zip(corners - origin, blocks):
+        if pixels := _inflated(block["data"], 3 * side * side):
+            square = np.s_[top : top + side, left : left + side]
+            canvas[square] = np.frombuffer(pixels, np.uint8).reshape(side, side, 3)
+            is_whole[square] = True
+
+    weights = resampling_weights(step, tile_px, start=0, length=step)
+    for grid_y, grid_x in product(*(range(patch[f"first_{a}"], patch[f"end_{a}"]) for a in "yx")):
+        top, left = (grid_y * step, grid_x * step) - origin
+        square, pixels = np.s_[top : top + step, left : left + step], None
+        if is_whole[square].all():
+            planes = np.ascontiguousarray(canvas[square].transpose(2, 0, 1), float)
+            tile = np.rint(weights @ planes @ weights.T).astype(np.uint8)
+            pixels = tile.transpose(1, 2, 0).tobytes()
+        yield patch["slide"], grid_x, grid_y, tile_px, pixels
+
+
+def _inflated(data: bytes, n_bytes: int) -> bytes | None:
+    """A block's pixels, or None unless it decompresses to exactly `n_bytes`."""
+    inflater = zlib.decompressobj()
     try:
-        image = reader(patch["gcs_path"], patch["width_px"], patch["height_px"])
-    except OSError:
-        yield from ((slide, x, y, tile_px, None) for y, x in places)
-        return
-    with closing(image):
-        for y, x in places:
-            pixels = None
-            with suppress(OSError):
-                pixels = image.square(x * step, y * step, step, tile_px).tobytes()
-            yield slide, x, y, tile_px, pixels
+        pixels = inflater.decompress(data, n_bytes + 1)
+    except zlib.error:
+        return None
+    return pixels if inflater.eof and len(pixels) == n_bytes else None

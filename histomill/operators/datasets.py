@@ -39,13 +39,18 @@ def dataset_slides(annotations: DataFrame, datasets: Sequence[Dataset]) -> DataF
     )
 
 
+def lines_below(listing: DataFrame, sources: Sequence[SlideSource]) -> DataFrame:
+    """The listing lines at any depth below the slide folder of one of the sources."""
+    tests = [_is_below(barcodes.stripped("gcs_path"), source) for source in sources]
+    return listing.where(" OR ".join(tests) or "false")
+
+
 def source_file_counts(listing: DataFrame, sources: Sequence[SlideSource]) -> DataFrame:
     """One row per source, with the number of distinct slide files at any depth below it."""
     lines = []
     for source in sources:
-        prefix = None if source.slides is None else source.slides.rstrip("/") + "/"
         entries = [source.name, source.slides, source.roi, source.tiles, source.records]
-        n_files = f"count_if(startswith(path, {literal(prefix)}))"
+        n_files = f"count_if({_is_below('path', source)})"
         lines.append(f"struct({literals(entries)}, {source.active}, {n_files})")
     return (
         listing.select(*named(path=barcodes.stripped("gcs_path")))
@@ -54,3 +59,8 @@ def source_file_counts(listing: DataFrame, sources: Sequence[SlideSource]) -> Da
         .agg(*named(lines=f"CAST(array({', '.join(lines)}) AS {_SOURCE_LINES})"))
         .selectExpr("inline(lines)")
     )
+
+
+def _is_below(path: str, source: SlideSource) -> str:
+    prefix = None if source.slides is None else source.slides.rstrip("/") + "/"
+    return f"startswith({path}, {literal(prefix)})"

@@ -59,10 +59,11 @@ def rejected_lines(listing: DataFrame) -> DataFrame:
     return listing.select("*", *named(reason=REJECTION_REASON)).where("reason IS NOT NULL")
 
 
-def describe_slides(lines: DataFrame) -> DataFrame:
+def describe_slides(lines: DataFrame, *extra_columns: str) -> DataFrame:
     """Spell out the barcodes of `slide_lines` as the inventory columns."""
     fields = barcodes.barcode_fields("barcode", "gcs_path")
-    return lines.select(*named(**{name: fields.get(name, name) for name in INVENTORY_COLUMNS}))
+    columns = named(**{name: fields.get(name, name) for name in INVENTORY_COLUMNS})
+    return lines.select(*columns, *extra_columns)
 
 
 def slide_inventory(listing: DataFrame) -> DataFrame:
@@ -70,19 +71,22 @@ def slide_inventory(listing: DataFrame) -> DataFrame:
     return describe_slides(slide_lines(listing).distinct())
 
 
-def best_copies(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
+def best_copies(
+    listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY, **aggregates: str
+) -> DataFrame:
     """One inventory row per slide: the best-ranked folder, then the smallest path and tag.
 
-    Works on a stream too, where update mode emits the slides that a delivery touched.
+    `aggregates` add columns, as SQL over all the slide's lines. Works on a stream too, where
+    update mode emits the slides that a delivery touched.
     """
     ranks = {source: rank for rank, source in enumerate(priority)}
     rank = decode("source_bucket", ranks, default=str(len(ranks)))
     best = (
         slide_lines(listing)
         .groupBy("slide", "barcode")
-        .agg(*named(best=f"min(struct({rank} AS rank, gcs_path, source_bucket))"))
+        .agg(*named(best=f"min(struct({rank} AS rank, gcs_path, source_bucket))", **aggregates))
     )
-    return describe_slides(best.selectExpr("slide", "barcode", "best.*"))
+    return describe_slides(best.selectExpr("slide", "barcode", "best.*", *aggregates), *aggregates)
 
 
 def redundant_copies(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORITY) -> DataFrame:
@@ -96,7 +100,7 @@ def redundant_copies(listing: DataFrame, priority: Sequence[str] = SOURCE_PRIORI
         "slide", "gcs_path AS kept_path", "source_bucket AS kept_bucket"
     )
     return (
-        Lookup.estimated(kept, "slide")
+        Lookup.of(kept, "slide")
         .attach(files)
         .where("gcs_path != kept_path OR source_bucket != kept_bucket")
         .select("gcs_path", "source_bucket", "slide", "size_bytes", "kept_path", "kept_bucket")

@@ -14,9 +14,6 @@ from histomill.workspace import materialise_and_measure, task_slots
 BROADCAST_LIMIT_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 64
 
-# Spark estimates sizes from compressed files, so an estimate is taken this many times over.
-ESTIMATE_MARGIN = 32
-
 SALTS_PER_TASK = 4
 
 
@@ -46,11 +43,6 @@ class Lookup:
         lazy = cls(rows, keys, n_bytes)
         return lazy if lazy.fits_in_memory else cls.of(rows, *keys)
 
-    @classmethod
-    def estimated(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """For rows that are filtered or aggregated from files, whose size bounds theirs."""
-        return cls.at_most(ESTIMATE_MARGIN * estimated_bytes(rows), rows, *keys)
-
     @property
     def fits_in_memory(self) -> bool:
         """Whether to broadcast. A session that forbids broadcasts is respected."""

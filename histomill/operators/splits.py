@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from histomill.defaults import FOLDS, SEED
-from histomill.functions.sql import named
+from histomill.functions.sql import named, total
 from histomill.operators.cohorts import cohort_patients
 from histomill.operators.joins import Lookup
 from histomill.operators.ordering import shuffled
@@ -86,3 +86,26 @@ def fold_sizes(patient_folds: DataFrame, folds: int = FOLDS) -> DataFrame:
         for role, on_side in (("train", f"fold != {fold}"), ("val", f"fold = {fold}"))
     )
     return patient_folds.agg(*named(sides=f"array({sides})")).selectExpr("inline(sides)")
+
+
+def fold_report(cohort: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Per fold, the patients and drivers outside and inside it, and whether a side lacks a class.
+
+    Every row also has the cohort's ``n_slides``.
+    """
+    lines = ", ".join(
+        f"""struct(
+            {fold} AS fold,
+            count_if(fold != {fold}) AS n_train,
+            count_if(fold != {fold} AND y_true = 1) AS n_train_driver,
+            count_if(fold = {fold}) AS n_val,
+            count_if(fold = {fold} AND y_true = 1) AS n_val_driver
+        )"""
+        for fold in range(1, folds + 1)
+    )
+    totals = with_folds(cohort_patients(cohort), folds, seed).agg(
+        *named(lines=f"array({lines})", n_slides=total("n_slides"))
+    )
+    sizes = totals.selectExpr("inline(lines)", "n_slides")
+    lacks_class = "n_train_driver IN (0, n_train) OR n_val_driver IN (0, n_val)"
+    return sizes.select(*sizes.columns[:-1], *named(lacks_class=lacks_class), "n_slides")

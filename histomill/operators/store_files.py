@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from histomill.defaults import EXTRACTOR, SEED, SLIDES_PER_BATCH, TILE_PX, TILE_UM
+from histomill.defaults import EXTRACTOR, SLIDES_PER_BATCH, TILE_PX, TILE_UM
 from histomill.functions.sql import literal, literals, named, total
-from histomill.operators.ordering import shuffled
+from histomill.operators.running_totals import with_running_totals
 
 BAGS_FOLDER = "features"
 BAG_SUFFIX = ".pt"
@@ -71,7 +71,7 @@ def extraction_plan(
     """The next step for every cohort slide, and a batch for each that still lacks its bag.
 
     `progress` has one row per slide that it knows of, with ``is_done`` and ``has_record``.
-    Batches are drawn at random, so large and small slides mix evenly.
+    Batches follow the order of names, so the tiles of one can be read by a range filter.
     """
     if slides_per_batch < 1:
         raise ValueError(f"A batch needs at least one slide, not {slides_per_batch}")
@@ -83,12 +83,12 @@ def extraction_plan(
         "has_record IS TRUE AS has_record",
     )
     step = "if(is_done, if(has_record, 'clean', 'skip'), if(has_record, 'embed', 'tile'))"
-    return shuffled(slides, ["is_done"], "slide", SEED).rows.selectExpr(
+    return with_running_totals(slides, ["is_done"], ["slide"], slides="1").selectExpr(
         "slide",
         "patient",
         "driver",
         f"{step} AS next_step",
-        f"if(is_done, NULL, (place - 1) DIV {slides_per_batch} + 1) AS batch_no",
+        f"if(is_done, NULL, slides_before DIV {slides_per_batch} + 1) AS batch_no",
     )
 
 

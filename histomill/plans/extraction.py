@@ -15,6 +15,7 @@ from histomill.plans.cohort import PILOT_SLIDES_PER_CLASS
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.tables import StudyTables
+from histomill.sources.tile_sources import ScannerFiles
 from histomill.workspace import scratch_folder
 
 
@@ -52,6 +53,14 @@ def extract_sampled_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.slide_outcomes(extraction.plan, store.manifest(EXTRACTOR))
 
 
+def slide_files_to_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the missing bags straight from scanner files, and account for every cohort slide."""
+    tables = StudyTables(spark, data_dir)
+    files = ScannerFiles(tables["slide_files"])
+    store, extraction = _extract(tables, extract.ExtractionOptions(), files)
+    return extract.file_outcomes(extraction.plan, files, store, tables.extractors[EXTRACTOR])
+
+
 def feature_bag_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate all tile vectors into a new bag store, and return its manifest."""
     return _imported_store(StudyTables(spark, data_dir)).manifest().drop("write_id")
@@ -60,9 +69,9 @@ def feature_bag_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed all tissue tiles afresh and merge them, bag by bag, into the imported vectors."""
     tables = StudyTables(spark, data_dir)
-    tissue = prepare_tiles(tables["slide_tiles"], "none")
-    fresh = embed_tiles(tissue, [tables.extractors[EXTRACTOR]])
-    return maintain.replace_bags(fresh, _imported_store(tables))
+    extractor = tables.extractors[EXTRACTOR]
+    fresh = embed_tiles(prepare_tiles(tables.tiles(), "none"), [extractor])
+    return maintain.replace_bags(fresh, _imported_store(tables), extractor, "none")
 
 
 def tile_record_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +91,14 @@ def bag_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(
-    tables: StudyTables, options: extract.ExtractionOptions
+    tables: StudyTables, options: extract.ExtractionOptions, files: ScannerFiles | None = None
 ) -> tuple[BagStore, extract.Extraction]:
     folder = scratch_folder(tables.spark, "extraction")
     path = write_annotations(tables.annotations(), folder)
     store = BagStore(tables.spark, f"{folder}/store")
     return store, extract.extract_features(
         read_annotations(tables.spark, path),
-        tables["slide_tiles"],
+        files or tables.tiles(),
         tables.extractors[EXTRACTOR],
         store,
         tables["store_files"],

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.defaults import EXTRACTOR, MODEL
 from histomill.jobs import train
 from histomill.jobs.predict import predict
-from histomill.jobs.study import run_study
+from histomill.jobs.project import set_up_study
+from histomill.jobs.study import run_from_folder, run_study
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
 from histomill.sources.runs import RunFolders
+from histomill.sources.study_folder import StudyFolder
 from histomill.sources.tables import StudyTables
 from histomill.workspace import materialise, scratch_folder
 
@@ -92,6 +94,14 @@ def slides_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(tables, folder, tables.extractors[EXTRACTOR], training=FULL_BATCH)
 
 
+def study_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold sizes and AUCs of a study run from its folder, on DX slides of all cancer types."""
+    tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "study")
+    set_up_study(tables.config(), tables["slide_listing"], folder)
+    inputs = tables, StudyFolder(spark, folder), tables.extractors[EXTRACTOR]
+    return run_from_folder(*inputs, FULL_BATCH, all_cancer_types=True, dx_only=True)
+
+
 def _out_of_fold(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:
     tables, folders = StudyTables(spark, data_dir), _new_folders(spark)
     extractor = tables.extractors[EXTRACTOR]

@@ -10,14 +10,14 @@ see a partial write, and replacing a bag costs only its own size.
 """
 
 import uuid
-from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.functions.sql import literal, named
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
-from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS
+from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS, with_defect
 from histomill.sources import schemas
 from histomill.sources.files import COMPLETE_MARKER, Folder, safe_name
 from histomill.sources.upsert_table import UpsertTable
@@ -31,6 +31,13 @@ _MANIFEST_SCHEMA = """
 """
 
 
+class Confirmation(NamedTuple):
+    """The bags of a write that entered the manifest, and those kept out for a bad vector."""
+
+    n_confirmed: int
+    n_refused: int
+
+
 class BagStore:
     """One bag of tile vectors per extractor and slide."""
 
@@ -77,9 +84,15 @@ class BagStore:
         rejected = self._read(self._complete_writes()).where(f"defect != '{_SOUND}'")
         return rejected.select(*VECTOR_COLUMNS, "defect").dropDuplicates(VECTOR_COLUMNS[:4])
 
-    def put(self, vectors: DataFrame) -> int:
-        """Add whole bags, replacing stored ones of the same extractor and slide; count them."""
-        return self.confirm(self.stage(vectors))
+    def put(
+        self, vectors: DataFrame, extractor: Extractor, normaliser: str | None = None
+    ) -> Confirmation:
+        """Add an extractor's bags, replacing stored ones of the same slide.
+
+        A bag with a missing, misshapen or non-finite vector is not complete, and is refused.
+        """
+        self.register(extractor, normaliser)
+        return self.confirm(self.stage(with_defect(vectors, [extractor])))
 
     def stage(self, vectors: DataFrame) -> str:
         """Write whole bags, each tile once, and return the id under which to confirm them.
@@ -93,17 +106,22 @@ class BagStore:
         rows.write.partitionBy("defect", "extractor").parquet(path)
         return write_id
 
-    def confirm(self, write_id: str) -> int:
-        """Read a finished write back and enter its bags in the manifest; return their number."""
+    def confirm(self, write_id: str, allow_gaps: bool = False) -> Confirmation:
+        """Read a finished write back and enter its bags in the manifest.
+
+        Only with `allow_gaps` does a bag count that has lost some vectors to the quarantine.
+        """
         if not self._vectors.exists(f"write_id={write_id}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"The write {write_id} did not finish")
+        is_complete = "count(features) > 0" if allow_gaps else "count(features) = count(*)"
         bags = (
             self._read([f"write_id={write_id}"])
-            .where(f"defect = '{_SOUND}'")
+            .selectExpr(*BAG_KEY, f"if(defect = '{_SOUND}', features, NULL) AS features")
             .groupBy(*BAG_KEY)
             .agg(
                 *named(
-                    n_tiles="count(*)",
+                    is_complete=is_complete,
+                    n_tiles="count(features)",
                     num_features="max(array_size(features))",
                     payload_bytes="4 * sum(array_size(features))",
                     mean_norm=f"avg({NORM})",
@@ -111,15 +129,29 @@ class BagStore:
                 )
             )
         )
-        bags, counts = observed(bags, n_bags="count(*)")
-        self._manifest.upsert(bags)
-        return counts.get["n_bags"]
-
-    def record_settings(self, extractors: Iterable[Extractor]) -> None:
-        """Note how each extractor prepares its input, for whoever uses its vectors later."""
-        for extractor in extractors:
-            name = f"extractors/{safe_name(extractor.name)}.json"
-            self.folder.write_json(name, extractor.settings())
+        bags, counts = observed(
+            bags, n_confirmed="count_if(is_complete)", n_refused="count_if(NOT is_complete)"
+        )
+        self._manifest.upsert(bags.where("is_complete").drop("is_complete"))
+        return Confirmation(**counts.get)
+
+    def register(self, extractor: Extractor, normaliser: str | None = None) -> None:
+        """Record how an extractor's vectors are made, and refuse another way once it has bags.
+
+        Bags of different networks, widths or stain normalisations cannot be trained on together.
+        The normaliser of imported vectors is unknown, None, and so conflicts with no other.
+        """
+        name = f"extractors/{safe_name(extractor.name)}.json"
+        recorded = self.folder.read_json(name) if self.folder.exists(name) else {}
+        settings = extractor.settings() | {"normaliser": normaliser or recorded.get("normaliser")}
+        changed = {k: old for k, old in recorded.items() if old not in (None, settings.get(k))}
+        if changed and not self.manifest(extractor.name).isEmpty():
+            raise ValueError(
+                f"The bags of {extractor.name} in {self.folder.path} were made with {changed}; "
+                "use another store for other settings"
+            )
+        if settings != recorded:
+            self.folder.write_json(name, settings)
 
     def _complete_writes(self) -> list[str]:
         return self._vectors.children_holding(COMPLETE_MARKER)

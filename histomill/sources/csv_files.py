@@ -22,19 +22,21 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_csv(rows: DataFrame, folder: str, name: str, suffix: str = ".csv") -> str:
     """Write ``FOLDER/NAME.csv``, a part per task; once whole, it replaces an earlier export."""
     output = Folder(rows.sparkSession, folder)
     staging = OwnFolder(output, "_staging")
     rows.write.options(**_DIALECT).csv(staging.path)
-    output.publish(staging.name, f"{name}.csv")
-    return output / f"{name}.csv"
+    output.publish(staging.name, name + suffix)
+    return output / (name + suffix)
 
 
-def write_annotations(rows: DataFrame, folder: str, name: str = "annotations") -> str:
+def write_annotations(
+    rows: DataFrame, folder: str, name: str = "annotations", suffix: str = ".csv"
+) -> str:
     """Export annotations, each part sorted by patient and slide; return the path."""
     ordered = rows.select(*schemas.ANNOTATION_COLUMNS).sortWithinPartitions("patient", "slide")
-    return write_csv(ordered, folder, name)
+    return write_csv(ordered, folder, name, suffix)
 
 
 def read_annotations(spark: SparkSession, path: str) -> DataFrame:

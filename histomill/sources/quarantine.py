@@ -10,11 +10,16 @@ from histomill.workspace import observed
 log = logging.getLogger(__name__)
 
 
+def read_quarantine(folder: Folder, kind: str, schema: str) -> DataFrame:
+    """The rows of a kind that have been set aside in a folder, if any."""
+    return folder.read_parquet(folder.glob(f"quarantine/{kind}.parquet"), schema)
+
+
 def quarantine(rows: DataFrame, output_folder: str, kind: str) -> int:
     """Add to ``quarantine/KIND.parquet`` the rows that no earlier run put there; count them."""
     folder, name = Folder(rows.sparkSession, output_folder), f"quarantine/{kind}.parquet"
     if folder.exists(name):
-        known = folder.read_parquet([name], rows.schema.toDDL())
+        known = read_quarantine(folder, kind, rows.schema.toDDL())
         rows = rows.distinct().subtract(known.distinct())
         if rows.isEmpty():
             return 0

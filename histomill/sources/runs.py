@@ -160,6 +160,12 @@ class RunFolders:
         return self.spark.createDataFrame(pa.table({**table, **columns}))
 
 
+def is_run_folder(folder: Folder) -> bool:
+    """Whether this is the folder of one run, rather than one that holds runs."""
+    has_folds = any(name.removeprefix("fold").isdigit() for name in folder.glob("fold*"))
+    return has_folds or folder.exists(POOLED_FILE)
+
+
 def read_model(
     spark: SparkSession, folder: str, network: BagNetwork, extractor: Extractor
 ) -> BagModel:

@@ -18,6 +18,7 @@ TABLES = {
     """,
     "wild_type_patients": "sheet_row long, patient_id string",
     "slide_scans": "slide string, width_px int, height_px int, mpp double, thumbnail binary",
+    "slide_files": "slide string, content binary",
     "slide_tiles": "slide string, grid_x int, grid_y int, tile_px int, pixels binary",
     "tile_features": """
         slide string, extractor string, grid_x int, grid_y int, features array<float>

@@ -8,11 +8,12 @@ from histomill.functions.sql import named
 from histomill.operators.tiles import TILE_COLUMNS
 from histomill.sources import schemas
 from histomill.sources.files import COMPLETE_MARKER, Folder, OwnFolder
-from histomill.workspace import observed
+from histomill.workspace import WIDE_ROW_OPTIONS, observed
 
 log = logging.getLogger(__name__)
 
 RELEASED_MARKER = "_RELEASED"
+RECORDS_SCHEMA = f"{schemas.TABLES['slide_tiles']}, defect string"
 
 
 class TileRecords:
@@ -32,21 +33,27 @@ class TileRecords:
         released = self._folder.children_holding(RELEASED_MARKER)
         return [n for n in self._folder.children_holding(COMPLETE_MARKER) if n not in released]
 
+    def released(self) -> list[str]:
+        """The paths of the sets that are removed from the store, but still have their files."""
+        return [self._folder / name for name in self._folder.children_holding(RELEASED_MARKER)]
+
     def read(self, sets: list[str] | None = None) -> DataFrame:
-        """The tiles of the given sets, by default of all."""
+        """The usable tiles of the given sets, by default of all."""
         names = self.sets() if sets is None else sets
-        return self._folder.read_parquet(names, schemas.TABLES["slide_tiles"])
+        return self._folder.read_parquet(names, RECORDS_SCHEMA).where("defect IS NULL")
+
+    def bad_tiles(self, sets: list[str]) -> DataFrame:
+        """Their other tiles. Parquet's statistics spare this read the pages of the usable ones."""
+        return self._folder.read_parquet(sets, RECORDS_SCHEMA).where("defect IS NOT NULL")
 
-    def write(self, tiles: DataFrame) -> list[str]:
-        """Store the tiles as a new set and list its name; without tiles there is no set."""
+    def write(self, tiles: DataFrame) -> tuple[str, int, int]:
+        """Store rows of `RECORDS_SCHEMA` as a new set; return its name, usable and bad tiles."""
         folder = OwnFolder(self._folder, "set")
-        tiles, counts = observed(tiles.select(*TILE_COLUMNS), n_tiles="count(*)")
-        tiles.write.parquet(folder.path)
-        if not counts.get["n_tiles"]:
-            folder.discard()
-            return []
         self._own[folder.name] = folder
-        return [folder.name]
+        rows = tiles.select(*TILE_COLUMNS, "defect")
+        rows, counts = observed(rows, n_usable="count_if(defect IS NULL)", n_bad="count(defect)")
+        rows.write.options(**WIDE_ROW_OPTIONS).parquet(folder.path)
+        return folder.name, counts.get["n_usable"], counts.get["n_bad"]
 
     def remove_finished(self, done_slides: DataFrame) -> int:
         """Remove the sets in which every slide is among `done_slides`; return their number."""

@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 
-from tests.pictures import encode_png, stained_tile
+from tests.pictures import encode_png, encode_tiff, stained_scan, stained_tile
 
 NAN, INF = float("nan"), float("inf")
 ARCHIVE = "gs://wsi-archive.example"
@@ -107,6 +107,16 @@ _SCANS = [
     ("edge of int", 2**31 - 1, 2**31 - 1, 2**-23, None),
 ]
 
+_FILES = [
+    *((s, encode_tiff(stained_scan(1, 64), 4.0, 24)) for s in (slide(1), slide(3), "unlisted")),
+    (slide(2), encode_tiff(stained_scan(2, 64), 4.0, 24, damaged=(0,))),
+    # One colour; smaller than a tile; no scale; a scale of 0; no image; no content.
+    (slide(5), encode_tiff(np.full((40, 40, 3), 200, np.uint8), 4.0, 24)),
+    *((slide(n), encode_tiff(THUMBNAIL, mpp, 16)) for n, mpp in enumerate([4.0, None, 0], 9)),
+    (slide(12), b"no image"),
+    (slide(14), None),
+]
+
 _TILES = [
     *(
         (BIG_SLIDE, x, y, 8, stained_tile(_rng, 8, tissue=_rng.random()))
@@ -268,6 +278,7 @@ TABLES = {
     "other_mutations": _OTHER,
     "wild_type_patients": _WILD_TYPE,
     "slide_scans": _SCANS,
+    "slide_files": _FILES,
     "slide_tiles": _TILES,
     "tile_features": _FEATURES,
     "store_files": _STORE,

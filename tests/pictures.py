@@ -1,4 +1,4 @@
-"""Made-up tissue, and a PNG writer that can use every row filter."""
+"""Made-up tissue, a PNG writer that can use every row filter, and a writer of scanner files."""
 
 import struct
 import zlib
@@ -32,3 +32,34 @@ def encode_png(image: np.ndarray, filters: tuple[int, ...] = (0,), n_chunks: int
         struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
         for kind, body in [*chunks, (b"IEND", b"")]
     )
+
+
+def encode_tiff(image: np.ndarray, mpp: float | None, block_px: int, damaged: tuple = ()) -> bytes:
+    """A scanner file of the image. The blocks with the `damaged` numbers are cut short."""
+    height, width, _ = image.shape
+    padded = np.pad(image, ((0, -height % block_px), (0, -width % block_px), (0, 0)))
+    blocks = [
+        zlib.compress(padded[y : y + block_px, x : x + block_px].tobytes())
+        for y in range(0, height, block_px)
+        for x in range(0, width, block_px)
+    ]
+    blocks = [data[:-5] if number in damaged else data for number, data in enumerate(blocks)]
+    lengths = list(map(len, blocks))
+    tags = {256: [width], 257: [height], 258: [8, 8, 8], 259: [8], 262: [2], 277: [3]}
+    tags |= {270: b"made up|AppMag = 20" + (f"|MPP = {mpp}\0".encode() if mpp is not None else b"")}
+    tags |= {322: [block_px], 323: [block_px], 324: np.cumsum([8, *lengths[:-1]]), 325: lengths}
+    body, directory = b"".join(blocks), struct.pack("<H", len(tags))
+    for tag, values in sorted(tags.items()):
+        kind, data = (2, values) if tag == 270 else (4, np.array(values, "<u4").tobytes())
+        if len(data) > 4:
+            data, body = struct.pack("<I", 8 + len(body)), body + data
+        directory += struct.pack("<HHI4s", tag, kind, len(values), data)
+    return struct.pack("<4sI", b"II*\0", 8 + len(body)) + body + directory + bytes(4)
+
+
+def stained_scan(seed: int, side: int) -> np.ndarray:
+    """A square scan whose left half is tissue and whose right half is glass."""
+    rng = np.random.default_rng(seed)
+    tissue, glass = (np.frombuffer(stained_tile(rng, side, share), np.uint8) for share in (1, 0))
+    is_left = np.arange(side)[:, None] < side / 2
+    return np.where(is_left, tissue.reshape(side, side, 3), glass.reshape(side, side, 3))

@@ -90,6 +90,14 @@ def test_annotate_writes_reports_and_replaces_its_output(odd, tmp_path, log):
     assert {record[5] for record in records} == {"01", "06", "07", "11"}
 
 
+def test_cancer_types_that_are_too_many_to_log_are_written_out(odd, tmp_path, monkeypatch, log):
+    monkeypatch.setattr("histomill.jobs.annotate.MAX_LOGGED_CANCER_TYPES", 1)
+    annotate(odd["slide_listing"], odd.reports(), str(tmp_path))
+    written = odd.spark.read.csv(str(tmp_path / "cancer_types.csv"), header=True)
+    assert sorted(keyed(written)) == ["LUAD", "LUSC", "Unknown", "luad"]
+    assert log.text.count("'cancer_type'") == 1
+
+
 def test_rejected_lines_are_set_aside_with_a_reason(odd, tmp_path):
     audit_listing(odd["slide_listing"], str(tmp_path))
     rejected = odd.spark.read.parquet(str(tmp_path / "quarantine/listing_lines.parquet"))

@@ -7,10 +7,11 @@ import pytest
 from histomill.cli import main
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_csv
+from histomill.sources.files import Folder
 from histomill.sources.schemas import SHEET_TABLES
 from tests import odd_study
-from tests.odd_study import THUMBNAIL, patient, slide
-from tests.pictures import encode_png
+from tests.odd_study import patient, slide
+from tests.pictures import encode_tiff, stained_scan
 from tests.support import keyed, write_table
 
 
@@ -79,16 +80,44 @@ def test_from_archive_folders_and_sheet_exports_to_tiles(odd, run, tmp_path):
     sources = []
     for tag in ("z_best", "a_worse"):
         (tmp_path / tag).mkdir()
-        (tmp_path / tag / f"{slide(1)}.svs").write_bytes(encode_png(THUMBNAIL))
+        (tmp_path / tag / f"{slide(1)}.svs").write_bytes(encode_tiff(stained_scan(0, 64), 8, 24))
         sources += ["--source", tag, tmp_path / tag]
     run("annotate", "--output", tmp_path, "--sheets", tmp_path, *sources)
     path = tmp_path / "annotations.csv"
     rows = read_annotations(odd.spark, str(path))["slide", "source_bucket", "driver"]
     assert keyed(rows) == {slide(1): ("z_best", 1)}
 
-    run("cut", "--annotations", path, "--output", tmp_path, "--format", "png", "--tile-px", 8)
+    run("cut", "--annotations", path, "--output", tmp_path, "--tile-px", 8)
     tiles = odd.spark.read.parquet(str(tmp_path / "slide_tiles.parquet"))
-    assert tiles.where("length(pixels) = 192").count() == 12
+    assert tiles.where("length(pixels) = 192").count() == 16
+    run("extract", "--annotations", path, "--store", tmp_path / "store", "--files", "archive")
+    assert BagStore(odd.spark, str(tmp_path / "store")).vectors().count() == 8
+
+
+def test_a_study_folder_drives_the_stages_with_default_settings(planted, tmp_path):
+    for command in ("setup", "annotate", "train"):
+        main([command, "--tables", planted.folder, "--study-folder", str(tmp_path)])
+        settings = {"sources": ["lung_main"], "annotations": "in/slides.txt", "models_dir": "./m"}
+        Folder(planted.spark, tmp_path).write_json("settings.json", settings)
+    sources = read_annotations(planted.spark, str(tmp_path / "in/slides.txt"))["source_bucket",]
+    assert sources.distinct().collect() == [("lung_main",)]
+    [summary] = tmp_path.glob("m/*/summary.json")
+    pooled = planted.spark.read.parquet(str(summary.parent / "oof_predictions.parquet"))
+    lowest, highest = pooled.selectExpr("min(y_pred1)", "max(y_pred1)").first()
+    written = json.loads(summary.read_text())
+    assert highest - lowest > 0.25 and written["oof_auc"] >= 0.85
+
+    summary.write_text("")
+    main(["evaluate", "--output", str(summary.parent)])
+    assert json.loads(summary.read_text()) == written
+
+
+@pytest.mark.parametrize("content", ["notes", "fold1"])
+def test_evaluating_a_folder_without_predictions_fails(spark, tmp_path, content):
+    (tmp_path / content).mkdir()
+    with pytest.raises(FileNotFoundError, match="holds no predictions"):
+        main(["evaluate", "--output", str(tmp_path)])
+    assert not list(tmp_path.rglob("summary.json"))
 
 
 def test_small_commands(odd, run, tmp_path, log):
@@ -106,6 +135,8 @@ def test_small_commands(odd, run, tmp_path, log):
     assert odd.spark.read.parquet(str(tmp_path / "slide_intake")).count() == 31
 
 
-def test_the_whole_study_in_one_command(run, tmp_path, capsys):
-    run("study", "--output", tmp_path, "--epochs", 1, "--normaliser", "none")
+def test_the_whole_study_in_one_command(run, tmp_path, capsys, log):
+    options = "--epochs 1 --normaliser none --all-cancer-types --dx-only".split()
+    run("study", "--output", tmp_path, *options)
     assert "oof_auc" in capsys.readouterr().out and list(tmp_path.glob("runs/*/summary.json"))
+    assert "The cohort has 16 patients" in log.text

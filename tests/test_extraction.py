@@ -1,12 +1,20 @@
 import json
+import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from histomill.jobs.extract import ExtractionOptions, extract_features, slide_outcomes
+from histomill.jobs.extract import (
+    ExtractionOptions,
+    extract_features,
+    slide_outcomes,
+    stale_folders,
+)
 from histomill.jobs.study import run_study
 from histomill.models.optimiser import TrainingSettings
+from histomill.operators.tiles import bad_tiles
 from histomill.plans.catalogue import QUERIES
 from histomill.plans.definitions import definition
 from histomill.sources.bag_store import BagStore
@@ -14,16 +22,17 @@ from histomill.sources.csv_files import read_annotations
 from histomill.sources.runs import RunFolders
 from histomill.sources.tile_records import TileRecords
 from tests import brute_force
-from tests.support import assert_matches_sql, keyed, rows_of, run_sql
+from tests.odd_study import slide
+from tests.support import assert_matches_sql, keyed, rows_of, run_sql, session_settings
 
 
 class Stopped(Exception):
     """Stands for the process being killed."""
 
 
-def extract(tables, folder, **options):
+def extract(tables, folder, extractor=None, **options):
     store = BagStore(tables.spark, str(folder))
-    inputs = tables.annotations(), tables["slide_tiles"], tables.extractors["vit_large"]
+    inputs = tables.annotations(), tables.tiles(), extractor or tables.extractors["vit_large"]
     return extract_features(*inputs, store, tables["store_files"], ExtractionOptions(**options))
 
 
@@ -76,7 +85,9 @@ def test_extraction_reports_cleans_up_and_then_has_nothing_to_do(odd, tmp_path,
     result = extract(odd, tmp_path)
     expected = expected_vectors(odd, "macenko")
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
-    assert (result.n_new_bags, result.n_bad_tiles) == (len({key[0] for key in expected}), 7)
+    assert (result.n_new_bags, result.n_bad_tiles) == (len({key[0] for key in expected}), 5)
+    set_aside = odd.spark.read.parquet(str(tmp_path / "quarantine/tiles.parquet"))
+    assert keyed(set_aside, 3) == keyed(bad_tiles(odd["slide_tiles"]).distinct(), 3)
     assert "stay to do" in log.text and not list(tmp_path.glob("records/**/*.parquet"))
     assert json.loads((tmp_path / "extractors/vit_large.json").read_text())["input_px"] == 7
 
@@ -116,7 +127,50 @@ def test_a_restart_ends_as_if_the_job_had_never_stopped(odd, tmp_path, monkeypat
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
     assert result.n_new_bags == len({key[0] for key in expected.keys() - confirmed.keys()})
     assert before.items() <= file_times(tmp_path).items() and not records.sets()
-    assert len(BagStore(odd.spark, str(tmp_path)).unused_writes()) == (step == "confirm")
+    stale = keyed(stale_folders(BagStore(odd.spark, str(tmp_path))))
+    assert sorted(stale) == ["tile_records", *["vectors"] * (step == "confirm")]
+
+
+def test_commits_keep_to_their_budget_and_read_only_their_range(shared, tmp_path, monkeypatch):
+    write, on_disk, plans = TileRecords.write, [], []
+
+    def measured(records, tiles):
+        written = write(records, tiles)
+        on_disk.append(records.read().selectExpr("sum(length(pixels))").first()[0])
+        plans.append(tiles._jdf.queryExecution().executedPlan().toString())
+        return written
+
+    monkeypatch.setattr(TileRecords, "write", measured)
+    with session_settings(shared.spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        result = extract(shared, tmp_path, normaliser="none", slides_per_batch=9, commit_gb=1.5e-4)
+    assert result.n_new_bags == len({key[0] for key in expected_vectors(shared, "none")})
+    assert 1 < len(on_disk) < result.plan.n_batches and max(on_disk) <= 150_000
+    pushed = r"PushedFilters: \[[^]]*GreaterThanOrEqual\(slide[^]]*LessThanOrEqual\(slide"
+    assert all(re.search(pushed, plan) for plan in plans)
+
+
+def test_unusable_vectors_confirm_nothing_and_a_sound_extractor_redoes_all(odd, tmp_path):
+    sound = odd.extractors["vit_large"]
+    broken = replace(sound, network=replace(sound.network, bias=sound.network.bias * np.nan))
+    expected = expected_vectors(odd, "macenko")
+    result = extract(odd, tmp_path, broken)
+    assert (result.n_new_bags, result.n_refused_bags) == (0, len({key[0] for key in expected}))
+    assert not stored_vectors(odd, tmp_path)
+    assert extract(odd, tmp_path, sound).n_new_bags == result.n_refused_bags
+    brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
+
+
+def test_a_store_refuses_an_incomplete_bag_and_bags_made_in_another_way(odd, tmp_path):
+    large, store = odd.extractors["vit_large"], BagStore(odd.spark, str(tmp_path))
+    vectors = odd["tile_features"].where(f"slide IN ('{slide(4)}', '{slide(9)}')")
+    assert store.put(vectors.where("extractor = 'vit_large'"), large, "none") == (1, 1)
+    assert list(keyed(store.manifest().drop("extractor"))) == [slide(9)]
+    wider = replace(odd.extractors["vit_giant"], name="vit_large")
+    retrained = replace(large, network=replace(large.network, bias=large.network.bias + 1))
+    others = {"normaliser": (large, "macenko"), "num_features": (wider, "none")}
+    for difference, (extractor, normaliser) in (others | {"network": (retrained, "none")}).items():
+        with pytest.raises(ValueError, match=difference):
+            extract(odd, tmp_path, extractor, normaliser=normaliser)
 
 
 def test_a_pilot_extracts_only_its_sample(odd, tmp_path):

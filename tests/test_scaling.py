@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,8 +12,9 @@ from histomill.operators import joins, ordering
 from histomill.operators.annotations import build_annotations
 from histomill.operators.joins import Lookup
 from histomill.operators.ordering import Ordered
+from histomill.operators.running_totals import with_running_totals
 from histomill.operators.softmax import POOLED_LOGIT, pool_terms
-from histomill.operators.tiles import tile_blocks
+from histomill.operators.tiles import IS_GOOD_TILE, good_tiles
 from histomill.operators.vectors import vector_blocks
 from histomill.plans.catalogue import QUERIES
 from tests.support import assert_same_rows, final_plan, keyed, rows_of, session_settings, table
@@ -24,6 +26,17 @@ UNAIDED = {
     "spark.sql.shuffle.partitions": "32",
 }
 
+PIXEL_QUERIES = [
+    *["otsu_thresholds", "tissue_tiles", "macenko_stain_fit", "macenko_normalise"],
+    *["reinhard_normalise", "extractor_inputs", "embed_tiles"],
+]
+
+
+def exchanged_columns(rows):
+    execution, utilities = rows._jdf.queryExecution(), rows.sparkSession._jvm.PythonSQLUtils
+    plan = utilities.explainString(execution, "formatted")
+    return re.findall(r"Exchange\nInput \[\d+]: \[(.*)]", plan)
+
 
 def largest_share(rows, group="spark_partition_id()"):
     sizes = keyed(rows.selectExpr(f"{group} AS g").groupBy("g").count()).values()
@@ -31,7 +44,7 @@ def largest_share(rows, group="spark_partition_id()"):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("make", [Lookup.of, Lookup.estimated])
+@pytest.mark.parametrize("make", [Lookup.of, partial(Lookup.at_most, 1000)])
 def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how, make):
     facts = spark.range(200).selectExpr("id", "if(id % 3 = 0, 1, nullif(id % 9, 5)) AS k")
     rows = spark.range(6).selectExpr("id AS k", "string(id) AS name")
@@ -68,6 +81,14 @@ def test_slices_stay_even_when_keys_crowd_together(spark, monkeypatch):
     }
 
 
+def test_running_totals_equal_a_plain_window(spark, any_size):
+    rows = spark.range(300).selectExpr("md5(string(id)) AS name", "least(id % 9, 3) AS g", "id")
+    plain = rows.selectExpr(
+        "*", "sum(id) OVER (PARTITION BY g ORDER BY name) - id", "sum(id) OVER (PARTITION BY g)"
+    )
+    assert keyed(with_running_totals(rows, ["g"], ["name"], amount="id")) == keyed(plain)
+
+
 def test_blocks_are_bounded_however_large_or_repeated_a_slide_is(spark):
     places = spark.range(30_000).selectExpr(
         "'hot' slide", "int(if(id % 3 = 0, 0, id % 100)) grid_x", "int(id % 3 * id DIV 200) grid_y"
@@ -76,9 +97,6 @@ def test_blocks_are_bounded_however_large_or_repeated_a_slide_is(spark):
     vectors = places.selectExpr("*", "'x' extractor", "array(1F) features")
     sizes = [n for n, in rows_of(vector_blocks(vectors).selectExpr("size(tiles)"))]
     assert max(sizes) <= 256 and sum(sizes) == n_distinct
-    tiles = places.selectExpr("*", "64 tile_px", "binary(repeat('x', 3 * 64 * 64)) pixels")
-    sizes = [n for n, in rows_of(tile_blocks(tiles).selectExpr("size(tiles)"))]
-    assert max(sizes) <= 256 and sum(sizes) == n_distinct
 
 
 @pytest.mark.parametrize("centre", [0.0, 255.5, -1e6, 1e12])
@@ -92,10 +110,24 @@ def test_softmax_pooling_is_exact_for_logits_of_any_size(spark, centre):
     assert pooled == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("name", ["tissue_tiles", "macenko_normalise", "reinhard_normalise"])
-def test_both_passes_over_the_pixels_share_one_shuffle(shared, name):
-    plan = final_plan(QUERIES[name](shared.spark, shared.folder))
-    assert plan.count("partial_collect_set") == 1 and "ReusedExchange" in plan
+@pytest.mark.parametrize("name", PIXEL_QUERIES)
+def test_pixels_are_read_once_per_pass_and_never_shuffled(shared, name):
+    result = QUERIES[name](shared.spark, shared.folder)
+    assert not any(re.search(r"\bpixels#", columns) for columns in exchanged_columns(result))
+    assert len(re.findall(r"FileScan parquet \[[^]]*pixels#", final_plan(result))) == 1
+
+
+def test_without_row_ids_only_repeated_tiles_are_shuffled(odd):
+    plan = final_plan(good_tiles(odd["slide_tiles"]))
+    passed_on, shuffled = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in passed_on and "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+
+
+@pytest.mark.usefixtures("any_size")
+def test_copies_of_tiles_go_with_and_without_row_ids(odd):
+    expected = sorted(rows_of(odd["slide_tiles"].where(IS_GOOD_TILE).distinct()))
+    for tiles in (odd.tiles(), odd["slide_tiles"]):
+        assert sorted(rows_of(good_tiles(tiles))) == expected
 
 
 @pytest.mark.parametrize("name", ["slide_scores", "top_attention_tiles", "mil_scores"])

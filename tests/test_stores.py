@@ -3,6 +3,7 @@ import re
 import pytest
 
 from histomill.jobs.maintain import FileCatalogue, import_vectors, replace_bags
+from histomill.models.extractors import Extractor, OnnxNetwork
 from histomill.operators.cohorts import extraction_cohort
 from histomill.plans.definitions import definition
 from histomill.sources import upsert_table
@@ -67,11 +68,11 @@ def test_a_fresh_bag_replaces_the_stored_one_as_a_whole(odd, tmp_path):
     rows = [(name, "vit_large", 0, 0, [3.0, 0.0, 4.0, 0.0]) for name in (BIG_SLIDE, "new")]
     fresh = table(odd.spark, "tile_features", rows)
 
-    bags = keyed(replace_bags(fresh, store), 2)
+    bags = keyed(replace_bags(fresh, store, odd.extractors["vit_large"]), 2)
     assert bags.pop(("vit_large", BIG_SLIDE)) == ("replaced", 1, 5.0)
     assert bags.pop(("vit_large", "new")) == ("added", 1, 5.0)
     assert {origin for origin, _, _ in bags.values()} == {"kept"}
-    replace_bags(fresh, store)
+    replace_bags(fresh, store, odd.extractors["vit_large"])
     assert_same_rows(rows_of(store.vectors()), kept + [(e, s, *rest) for s, e, *rest in rows])
 
 
@@ -79,7 +80,7 @@ def test_staged_vectors_stay_invisible_until_confirmed(spark, tmp_path):
     store = BagStore(spark, str(tmp_path))
     write_id = store.stage(table(spark, "tile_features", [("s", "1.50", 0, 0, [1.0])]))
     assert store.vectors().count() == 0
-    assert store.confirm(write_id) == 1
+    assert store.confirm(write_id) == (1, 0)
     assert rows_of(store.vectors("1.50")) == [("1.50", "s", 0, 0, [1.0])]
     with pytest.raises(FileNotFoundError):
         store.confirm("never_written")
@@ -91,7 +92,8 @@ def test_bags_are_counted_when_their_commit_is_a_snapshot(spark, tmp_path, monke
     store = BagStore(spark, str(tmp_path))
     for extractor in "ab":
         rows = [(str(n), extractor, 0, 0, [1.0]) for n in range(n_bags)]
-        assert store.put(table(spark, "tile_features", rows)) == n_bags
+        made_by = Extractor(extractor, 1, 1, [0.5] * 3, [0.5] * 3, OnnxNetwork("unused"))
+        assert store.put(table(spark, "tile_features", rows), made_by) == (n_bags, 0)
     assert store.vectors().count() == 2 * n_bags
 
 

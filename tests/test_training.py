@@ -6,17 +6,23 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from histomill.functions.numerics import sigmoid
 from histomill.jobs import train
+from histomill.jobs.predict import predict
 from histomill.models.bags import Bags, loss_and_gradient
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
+from histomill.operators.annotations import build_annotations
 from histomill.operators.bag_parts import PartBatch, stored_bag_parts
+from histomill.operators.cohorts import training_cohort
 from histomill.operators.splits import stratified_folds
 from histomill.operators.training import Trial, losses_and_gradients
+from histomill.operators.training import train as train_trials
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.runs import RunFolders
 from histomill.sources.tables import attention_models
 from tests import brute_force
-from tests.support import keyed, rows_of, session_settings
+from tests.odd_study import ARCHIVE, slide
+from tests.support import keyed, rows_of, session_settings, table
 
 SHORT = TrainingSettings(epochs=3, peak_rate=0.05)
 
@@ -92,6 +98,51 @@ def test_parts_hold_every_tile_once_and_a_step_sees_at_most_the_cap(odd):
     assert seen == set(map(tuple, expected))
 
 
+def test_bad_vectors_leave_the_trained_weights_unchanged(odd):
+    cohort, vectors, extractor = inputs(odd)
+    bad = odd.spark.range(20_000).selectExpr(f"'{slide(2)}'", "'vit_large'", "int(id)", "9", "NULL")
+    settings, trained = replace(SHORT, bag_size=64), []
+    for rows in (vectors, vectors.union(bad)):
+        with stored_bag_parts(cohort, rows, extractor, settings) as parts:
+            trained += train_trials(parts, [Trial(settings.fresh_model("m", extractor), settings)])
+    brute_force.assert_same_arrays(*(trial.model.weights for trial in trained), tolerance=1e-12)
+
+
+@pytest.mark.parametrize(("seed", "bag_size"), [(42, 512), (1, 64), (1, 9999)])
+def test_the_transformer_scores_a_large_bag_as_in_one_process(odd, seed, bag_size):
+    rng, settings = np.random.default_rng(0), replace(SHORT, architecture="transmil")
+    model = settings.fresh_model("m", odd.extractors["vit_large"])
+    model = replace(model, weights={k: rng.normal(size=v.shape) for k, v in model.weights.items()})
+    tiles = rng.normal(size=(5000, 4)).astype(np.float32).astype(float)
+
+    def terms(vectors):
+        return model.network.forward(model.weights, Bags(vectors, np.array([len(vectors)])))[:2]
+
+    log_odds = Bags(tiles, np.array([5000])).pool(*terms(tiles))[1].sum()
+    assert not np.allclose(terms(tiles)[1][:9], terms(tiles[:9])[1]), "tiles must see each other"
+    rows = [("s", "vit_large", x, 0, vector) for x, vector in enumerate(tiles.tolist())]
+    cohort = table(odd.spark, "slide string, patient string, driver int", [("s", "p", 1)])
+    split = replace(settings, seed=seed, bag_size=bag_size)
+    found = predict(cohort, table(odd.spark, "tile_features", rows), model, split).first()
+    assert (found.n_tiles, found.y_pred1) == (5000, pytest.approx(sigmoid(log_odds), rel=1e-10))
+
+
+def test_small_steps_are_merged_into_few_with_a_higher_rate():
+    settings = TrainingSettings(patients_per_step=10)
+    schedules = [settings.for_cohort(n_patients) for n_patients in (0, 20, 400, 10**9)]
+    assert [s.steps_per_epoch for s in schedules] == [1, 2, 2, 2]
+    assert [s.peak_rate for s in schedules] == pytest.approx([1e-4, 1e-4, 2e-3, 2e-2])
+    assert SHORT.for_cohort(400) == SHORT
+
+
+def test_a_loss_that_stays_put_and_a_fold_without_a_class_are_warned_of(odd, tmp_path, log):
+    folders, slow = RunFolders(odd.spark, str(tmp_path)), replace(SHORT, peak_rate=1e-6)
+    train.train_folds(*inputs(odd), folders, {None: slow}, folds=5)
+    assert "4 of them drivers" in log.text and "hardly fallen" in log.text
+    assert log.text.count("lacks a class") == 1
+    assert log.text.index("lacks a class") < log.text.index("Epoch 1")
+
+
 def test_small_bags_are_not_scattered_over_many_tasks(odd):
     with (
         session_settings(odd.spark, {"spark.sql.shuffle.partitions": "200"}),
@@ -178,6 +229,8 @@ def test_a_sweep_marks_its_best_run(shared, tmp_path):
     sweep = train.sweep_options(*inputs(shared), folders, [1e-4, 5e-2], [1e-5, 1e-2], SHORT)
     rows = sorted(sweep.collect(), key=lambda row: (-row.oof_auc, row.peak_rate, row.weight_decay))
     assert [row.is_best for row in rows] == [True, False, False, False]
+    [stored] = tmp_path.glob("_sweeps/*.parquet")
+    assert sorted(shared.spark.read.parquet(str(stored)).collect()) == sorted(rows)
     for row in rows:
         [summary] = tmp_path.glob(f"*rate{row.peak_rate}_decay{row.weight_decay}/summary.json")
         labels, scores = zip(*rows_of(folders.pooled([summary.parent.name])["y_true", "y_pred1"]))
@@ -192,3 +245,35 @@ def test_extractors_are_compared_on_the_same_patients_and_folds(odd, tmp_path):
     assert found["vit_giant"][:4] == (7, 7, 4, 16) and found["vit_large"][:4] == (7, 7, 4, 167)
     first, second = (keyed(folders.pooled([run])["patient", "fold"]) for run in folders.runs())
     assert first == second
+
+
+def test_the_named_sweep_and_comparison_rank_unseen_patients_well(planted):
+    sweep = QUERIES["mil_option_sweep"](planted.spark, planted.folder).collect()
+    [best] = [row for row in sweep if row.is_best]
+    assert len(sweep) == 6 and best.oof_auc == max(row.oof_auc for row in sweep)
+    compared = QUERIES["extractor_comparison"](planted.spark, planted.folder).collect()
+    assert sorted(row.extractor for row in compared) == ["vit_giant", "vit_large"]
+    for row in (best, *compared):
+        assert min(row.n_driver, row.n_patients - row.n_driver) >= 30 and row.oof_auc >= 0.75
+
+
+def test_the_named_fine_tuning_gives_the_exact_curve_of_twenty_epochs(odd):
+    epochs, rates, losses = zip(*sorted(rows_of(QUERIES["mil_fine_tune"](odd.spark, odd.folder))))
+    assert epochs == tuple(range(21)) and (rates[0], rates[6]) == (None, pytest.approx(1e-4))
+    expected, _ = brute_force.fine_tune(odd.models["large_a"].weights, whole_bags(odd), rates[1:])
+    assert losses == pytest.approx(expected, rel=1e-10)
+
+
+def test_a_study_from_its_folder_uses_only_its_active_sources(planted):
+    active = planted["slide_listing"].where(f"gcs_path LIKE '%{ARCHIVE}/lung_main/%'")
+    cohort = training_cohort(build_annotations(active, planted.reports()), True, dx_only=True)
+    labels, folds = np.array(rows_of(stratified_folds(cohort)["y_true", "fold"])).T
+    _, vectors, extractor = inputs(planted)
+    bags = brute_force.patient_bags(rows_of(cohort), rows_of(vectors), extractor)
+    rows = sorted(QUERIES["study_from_folder"](planted.spark, planted.folder).collect())
+    assert [row.fold for row in rows] == [1, 2, 3]
+    for row in rows:
+        outside, inside = labels[folds != row.fold], labels[folds == row.fold]
+        assert row[1:6] == (len(outside), outside.sum(), len(inside), inside.sum(), False)
+        assert (row.n_slides, row.n_scored) == (cohort.count(), len(bags))
+        assert min(row.fold_auc, row.oof_auc) >= 0.75
