@@ -23,21 +23,19 @@ from histomill.llm.frames import bounded_sample, column, text_of, with_computed
 from histomill.llm.words import as_list
 from histomill.workspace import materialise_and_measure
 
-# What makes a candidate; the group named after the rule is its value. Earlier rules win a tie.
+# What makes a candidate, from the most to the least specific. The group is its value.
 RULES = {
-    "private_key": (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<private_key>[\w+/=][\w+/=\s]{30,})"
-    ),
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=][\w+/=\s]{30,})",
     "known_prefix": (
-        r"\b(?P<known_prefix>(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-"
-        r"|[sr]k_(?:live|test)_|sk-|npm_|hf_|eyJ)[\w-]{12,}(?:\.[\w-]{6,})*)"
+        r"\b((?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_"
+        r"|sk-|npm_|hf_|eyJ)[\w-]{12,}(?:\.[\w-]{6,})*)"
     ),
-    "url_password": r"://[^\s:/@]{1,64}:(?P<url_password>[^\s/@]{4,})@",
+    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,})@",
     "assignment": (
         r"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)["']?"""
-        r"""[ \t]{0,8}(?:=>|[:=])[ \t]{0,8}["']?(?P<assignment>[^\s"',;]{6,})"""
+        r"""[ \t]{0,8}(?:=>|[:=])[ \t]{0,8}["']?([^\s"',;]{6,})"""
     ),
-    "opaque_string": r"(?P<opaque_string>[\w+/-]{20,}={0,2})",
+    "opaque_string": r"([\w+/-]{20,}={0,2})",
 }
 
 FINDINGS_SCHEMA = "value string, before string, after string, path string, is_secret boolean"
@@ -141,8 +139,7 @@ def scan_secrets(
 
     The columns are ``doc_id``, ``rule``, ``start`` and ``end`` (in code points), ``score`` and
     ``is_secret``, which is true from `min_score` on. The value itself is left out, so that a
-    report spreads no secret. Candidates do not overlap; of those with one start, the first of
-    `RULES` counts.
+    report spreads no secret. Of overlapping values, the one of the earlier rule counts.
 
     A null or empty text has no candidate, a null path has no words, and a null id is passed on.
     Repeated rows give repeated findings, and no rows give no rows. Other columns are ignored.
@@ -165,13 +162,15 @@ def scan_secrets(
 
 def _candidates(text: str) -> Iterator[tuple]:
     """An opaque string needs a letter and a digit; else every long word or number would be one."""
-    for match in regex.finditer("(?a)" + "|".join(RULES.values()), text):
-        rule = match.lastgroup
-        value, (start, end) = match[rule], match.span(rule)
-        is_mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-        if is_mixed or rule != "opaque_string":
-            before = text[max(start - CONTEXT_CHARS, 0) : start]
-            yield rule, start, end, value, before, text[end : end + CONTEXT_CHARS]
+    taken = np.zeros(len(text), bool)
+    for rule, pattern in RULES.items():
+        for match in regex.finditer(f"(?a){pattern}", text):
+            value, (start, end) = match[1], match.span(1)
+            is_mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+            if (is_mixed or rule != "opaque_string") and not taken[start:end].any():
+                taken[start:end] = True
+                before = text[max(start - CONTEXT_CHARS, 0) : start]
+                yield rule, start, end, value, before, text[end : end + CONTEXT_CHARS]
 
 
 def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
