@@ -32,7 +32,12 @@ SIZE_DEPENDENT = [
     "top_attention_tiles",
 ]
 
-ROWS_WITHOUT_INPUT = {"mil_option_sweep": 6, "extractor_comparison": 2, "slides_to_summary": 1}
+ROWS_WITHOUT_INPUT = {
+    "mil_option_sweep": 6,
+    "extractor_comparison": 2,
+    "slides_to_summary": 1,
+    "study_from_folder": 3,
+}
 
 
 def check_each(names, check, subtests):
