@@ -70,8 +70,8 @@ def write_token_files(
     word is then encoded once per task, which is several times faster. Returns the manifest.
 
     A null or empty text is just the end id, and a long one runs over as many sequences as it
-    needs. Null ids come first. Rows with one id are all written, in the order of their texts. No
-    rows give an empty manifest, and other columns are ignored. A folder that already has a
+    needs. Null ids come first. Rows with one id are all written, ordered by a hash of the text.
+    No rows give an empty manifest, and other columns are ignored. A folder that already has a
     manifest is refused.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -84,6 +84,8 @@ def write_token_files(
     id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
     target, spec = Folder(docs.sparkSession, folder), tokenizer.to_str()
     location = target.path
+    if target.exists(MANIFEST):
+        raise FileExistsError(f"{target / MANIFEST} already exists")
 
     def write(batches: Batches) -> Iterator[Columns]:
         slices = (part for batch in batches for part in bounded_slices(batch))
@@ -96,7 +98,10 @@ def write_token_files(
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text")
     )
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The further keys let even a very common id, or row, be cut into several ranges.
+    order = ["doc_id", "digest", "origin"]
+    keyed = texts.selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     # This window spans one row per task.
     up_to_here = "OVER (PARTITION BY batch_sequences ORDER BY part)"
     map_batches(ordered, write, _FILE_FACTS).selectExpr(

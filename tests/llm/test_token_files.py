@@ -4,7 +4,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
@@ -60,13 +59,15 @@ def test_null_and_repeated_ids_and_wide_token_ids(spark, tmp_path):
     write_token_files(docs, tmp_path, tokenizer_path(BYTE_TOKENIZER), layout)
     found = rows_of(read_token_files(spark, tmp_path).sort("start").drop("start"))
     doc_ids, texts = zip(*rows)
-    assert found == list(zip(doc_ids, library_ids(BYTE_TOKENIZER, texts, 70_000)))
+    expected = zip(doc_ids, library_ids(BYTE_TOKENIZER, texts, 70_000))
+    assert tuple(doc_id for doc_id, _ in found) == doc_ids
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_no_rows_give_a_folder_without_sequences_that_is_not_overwritten(spark, no_docs, tmp_path):
     write_token_files(no_docs, tmp_path, tokenizer_path(WORD_TOKENIZER), TINY)
     assert read_token_files(spark, tmp_path).collect() == [] == list(TokenSequences(str(tmp_path)))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(no_docs, tmp_path, tokenizer_path(WORD_TOKENIZER), TINY)
 
 
