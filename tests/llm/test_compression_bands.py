@@ -42,7 +42,8 @@ def test_odd_documents_get_exact_statistics_and_ratios(spark, odd_folder):
 
 def test_whole_texts_and_chunks_each_catch_what_the_other_misses(spark):
     page, loop = prose(Random(3), 1500), "round and round we go, " * 330
-    texts = [page, page * 6, page + loop, noise(9000), page + noise(4200), page + loop[:1500]]
+    diluted_noise = page[:5000] * 2 + noise(4500)
+    texts = [page, page * 6, page + loop, noise(9000), diluted_noise, page + loop[:1500]]
     judged = apply_quality_rules(odd_corpus.from_texts(spark, texts), max_repeat_percent=100)
     verdicts = judged.selectExpr("doc_id", "band", "ratio BETWEEN min_ratio AND max_ratio", "kept")
     assert keyed(verdicts) == {
