@@ -24,12 +24,15 @@ from histomill.session import get_session
 from histomill.sources.files import Folder, OwnFolder
 from histomill.workspace import shared_folder
 
+# A text that is half in each of two known languages scores just under a half, and should stay.
+MIN_LANGUAGE_SCORE = 0.4
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that have a ``lang``, and keep the texts that are at
-    least half in one of them, labelled or not. Null, empty and letterless texts go; if no
-    document has a language, all go. Repeated rows stay or go together."""
-    return keep_identified(docs, LanguageModel.fit(docs), min_score=0.5)
+    """Learn the languages from the documents that have a ``lang``, and keep the texts that
+    reach `MIN_LANGUAGE_SCORE` for one of them, labelled or not. Null, empty and letterless texts
+    go; if no document has a language, all go. Repeated rows stay or go together."""
+    return keep_identified(docs, LanguageModel.fit(docs), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
