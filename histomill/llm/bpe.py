@@ -181,10 +181,12 @@ def encode_texts(
     merges with equal rank the leftmost goes first. Repeated rows get equal results, no rows give
     no rows, and input columns with the names of added ones are replaced.
     """
-    cache = PieceCache(bpe.encode)
+    # A worker keeps its copy of a broadcast value from task to task.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def kernel(texts: pa.Array) -> Columns:
-        ids, offsets = cache.encode(*_independent_pieces(texts))
+        cache = per_worker.value.setdefault("cache", PieceCache(bpe.encode))
+        ids, offsets = cache.encode(*independent_pieces(texts))
         columns = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids), np.diff(offsets)]
         return [*columns, bpe.decode(ids, offsets)] if and_decode else columns
 
@@ -206,7 +208,7 @@ def decode_ids(rows: DataFrame, bpe: ByteBpe, ids_column: str = "ids") -> DataFr
     return with_computed(rows, column(ids_column).try_cast("array<int>"), kernel, "decoded string")
 
 
-def _independent_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+def independent_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts where ASCII white space follows a character that is no white space.
 
     `SPLIT_PATTERN` always cuts there too, and never looks back, so the pieces encode alone as

@@ -1,48 +1,73 @@
-"""Encoding texts piece by piece, so that a piece which recurs is encoded only once."""
+"""Encoding texts piece by piece, so that a piece which recurs is seldom encoded again."""
 
-import itertools
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
 from histomill.functions.arrow import joined_bytes, split_bytes
-from histomill.llm.words import as_list
+from histomill.llm.words import as_list, offsets_of
 
-CACHE_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 150
-_ID_BYTES = 4
+# The cache takes 64 bytes a slot. Longer pieces, and those with more ids, are rare and pass it by.
+SLOT_BITS = 21
+MAX_PIECE_BYTES, MAX_PIECE_IDS = 23, 9
+
+# Odd multipliers that mix the three words of a key.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 # The ids of several texts end to end as 32-bit integers, and the offsets at which the texts meet.
 Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class PieceCache:
-    """Remembers what `encode` gave for each piece, within `CACHE_BYTES`."""
+    """Remembers what `encode` gave, in a table of fixed size that whole arrays are looked up in.
+
+    A piece has one slot, chosen by its hash, and displaces what was there. A slot holds the piece
+    itself, so a hit is never mistaken.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Encoded]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
-        self._half_full = (0, 0)
 
     def encode(self, pieces: pa.StringArray, text_offsets: np.ndarray) -> Encoded:
         """Encode texts, of which text ``i`` is ``pieces[text_offsets[i]:text_offsets[i + 1]]``."""
-        coded, known = pieces.dictionary_encode(), self._known
-        distinct = as_list(coded.dictionary)
-        if new := [piece for piece in distinct if piece not in known]:
-            ids, offsets = self._encode(new)
-            known.update(zip(new, as_list(split_bytes(ids, offsets * _ID_BYTES))))
-            self._n_bytes += ids.nbytes + sum(map(len, new)) + _ENTRY_OVERHEAD_BYTES * len(new)
-        per_piece = pa.array([known[piece] for piece in distinct], pa.large_binary())
-        self._make_room()
-        data, offsets = joined_bytes(per_piece.take(coded.indices))
-        return data.view(np.int32), offsets[text_offsets] // _ID_BYTES
-
-    def _make_room(self) -> None:
-        """Common pieces turn up early, so a full cache forgets its newer half."""
-        if self._n_bytes <= CACHE_BYTES // 2:
-            self._half_full = len(self._known), self._n_bytes
-        elif self._n_bytes > CACHE_BYTES:
-            n_entries, self._n_bytes = self._half_full
-            self._known = dict(itertools.islice(self._known.items(), n_entries))
+        coded = pieces.dictionary_encode()
+        keys, fits = _as_rows(*joined_bytes(coded.dictionary), MAX_PIECE_BYTES)
+        mixed = keys.view(np.uint64) @ _MIXERS
+        slots = ((mixed ^ mixed >> 32) * _MIXERS[0] >> 64 - SLOT_BITS).view(np.int64)
+        keys, found = keys.view(np.int32), self._table.take(slots, axis=0)
+        is_hit = fits & (found[:, : keys.shape[1]] == keys).all(axis=1)
+        hits, misses = np.flatnonzero(is_hit), np.flatnonzero(~is_hit)
+        ids, lengths = _from_rows(found[hits, keys.shape[1] :])
+        if len(misses):
+            new_ids, new_offsets = self._encode(as_list(coded.dictionary.take(misses)))
+            values, is_short = _as_rows(new_ids, new_offsets, MAX_PIECE_IDS)
+            stored = is_short & fits[misses]
+            self._table[slots[misses[stored]]] = np.hstack([keys[misses], values])[stored]
+            ids, lengths = np.append(ids, new_ids), np.append(lengths, np.diff(new_offsets))
+
+        places = np.empty(len(keys), np.int32)
+        places[np.append(hits, misses)] = np.arange(len(keys))
+        distinct = split_bytes(ids, offsets_of(lengths) * ids.itemsize)
+        data, offsets = joined_bytes(distinct.take(places.take(coded.indices.to_numpy())))
+        return data.view(np.int32), offsets[text_offsets].astype(np.int64) // ids.itemsize
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros((1 << SLOT_BITS, (MAX_PIECE_BYTES + 1) // 4 + MAX_PIECE_IDS + 1), np.int32)
+
+
+def _as_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Segments as rows of `width` values and then their length, and which of them fit in one."""
+    lengths = np.diff(offsets)
+    fits = lengths <= width
+    rows = np.zeros((len(lengths), width + 1), values.dtype)
+    rows[:, width] = lengths * fits
+    rows[np.arange(width + 1, dtype=rows.dtype) < rows[:, width:]] = values[fits.repeat(lengths)]
+    return rows, fits
+
+
+def _from_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of such rows end to end, and their lengths."""
+    return rows[np.arange(rows.shape[1]) < rows[:, -1:]], rows[:, -1]

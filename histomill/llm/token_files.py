@@ -14,9 +14,9 @@ so a task that is lost or run twice does no harm.
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,19 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from histomill.functions.arrow import Batches, Columns, map_batches, split_bytes
 from histomill.functions.storage import mounted_path, open_storage
 from histomill.llm.frames import bounded_slices, column, text_of
-from histomill.llm.piece_cache import Encoded, PieceCache
-from histomill.llm.words import Words, as_list, offsets_of
+from histomill.llm.piece_cache import Encoded
+from histomill.llm.text_encoder import TextEncoder, WordEncoder
+from histomill.llm.words import offsets_of
 from histomill.sources.files import Folder
 
 MANIFEST = "manifest.parquet"
 _FILE_FACTS = "part int, file string, n_tokens long, n_sequences long, batch_sequences int"
 _MANIFEST_SCHEMA = f"{_FILE_FACTS}, first_token long, first_sequence long"
 
-_WHITE_SPACE_PROBE = " It's  one\tword,\nthen\r\n\x0b2 more. "
-
 
 @dataclass(frozen=True)
 class SequenceLayout:
@@ -66,31 +64,33 @@ def write_token_files(
     """Encode every whole text, append the end id, and write all in rising order of id.
 
     Texts are shuffled once, into ranges of ids; each task then encodes and writes one file, a
-    batch at a time. Say `drops_white_space` of a tokenizer that only splits there: each distinct
-    word is then encoded once per task, which is several times faster. Returns the manifest.
+    batch at a time. Say `drops_white_space` of a tokenizer that only splits there, to get the
+    much faster `WordEncoder`. Returns the manifest.
 
     A null or empty text is just the end id, and a long one runs over as many sequences as it
     needs. Null ids come first. Rows with one id are all written, ordered by a hash of the text.
     No rows give an empty manifest, and other columns are ignored. A folder that already has a
     manifest is refused.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, by_word = _encode_texts(tokenizer, [_WHITE_SPACE_PROBE]), _WHITE_SPACE_PROBE.split()
-    if drops_white_space and not np.array_equal(whole[0], _encode_words(tokenizer, by_word)[0]):
-        raise ValueError(f"The ids of {tokenizer_path} depend on white space")
-    largest_id = max(*tokenizer.get_vocab().values(), layout.end_id, layout.pad_id)
+    spec = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder_type = WordEncoder if drops_white_space else TextEncoder
+    vocabulary = encoder_type(spec).tokenizer.get_vocab()
+    largest_id = max(*vocabulary.values(), layout.end_id, layout.pad_id)
     id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
-    target, spec = Folder(docs.sparkSession, folder), tokenizer.to_str()
+    target = Folder(docs.sparkSession, folder)
     location = target.path
     if target.exists(MANIFEST):
         raise FileExistsError(f"{target / MANIFEST} already exists")
+    # A worker keeps its copy of a broadcast value from task to task, and so its encoder.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"spec": spec})
 
     def write(batches: Batches) -> Iterator[Columns]:
         slices = (part for batch in batches for part in bounded_slices(batch))
         if (first := next(slices, None)) is not None:
-            encode = _encoder(Tokenizer.from_str(spec), drops_white_space)
+            kept = per_worker.value
+            if "encode" not in kept:
+                kept["encode"] = encoder_type(kept["spec"]).encode
+            encode = kept["encode"]
             encoded = ((p["doc_id"], encode(p["text"])) for p in itertools.chain([first], slices))
             facts = _write_file(location, _packed(encoded, layout, id_type))
             yield [[fact] for fact in (*facts, layout.batch_sequences)]
@@ -162,34 +162,6 @@ class TokenSequences:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], Encoded]:
-    cache = PieceCache(partial(_encode_words, tokenizer))
-
-    def encode(texts: pa.Array) -> Encoded:
-        if not by_word:
-            return _encode_texts(tokenizer, as_list(texts))
-        words = Words(texts)
-        return cache.encode(words.strings, words.offsets)
-
-    return encode
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
-    """One text at a time: the batch calls would start a thread for every core of the machine."""
-    ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.int32) for t in texts]
-    return np.concatenate(ids), offsets_of(list(map(len, ids)))
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str], per_call: int = 256) -> Encoded:
-    ids, lengths = [], []
-    for start in range(0, len(words), per_call):
-        some = words[start : start + per_call]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return np.array(ids, np.int32), offsets_of(np.concatenate(lengths))
-
-
 def _packed(
     encoded: Iterable[tuple[pa.Array, Encoded]], layout: SequenceLayout, id_type: type
 ) -> Iterator[pa.RecordBatch]:

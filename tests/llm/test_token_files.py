@@ -1,13 +1,17 @@
 import itertools
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from histomill.llm.queries import token_file_round_trip
+from histomill.llm.text_encoder import WordEncoder
 from histomill.llm.token_files import (
     SequenceLayout,
     TokenSequences,
@@ -19,6 +23,10 @@ from tests.support import keyed, rows_of, table
 
 TINY = SequenceLayout(end_id=1, pad_id=9, sequence_length=8, batch_sequences=3)
 
+FRAGMENTS = st.characters(max_codepoint=0x52F) | st.sampled_from(
+    [*"  \n\u00a0.,!'<=|$1\u0301\u0338İΣßé東", "'s", "'LL", "Word", "the", "<|endoftext|>"]
+)
+
 
 def library_ids(name: str, texts: list[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
@@ -26,6 +34,20 @@ def library_ids(name: str, texts: list[str | None], end_id: int) -> list[list[in
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
+@pytest.fixture(scope="module")
+def word_encoder() -> WordEncoder:
+    return WordEncoder(Path(tokenizer_path(WORD_TOKENIZER)).read_text(encoding="utf-8"))
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), min_size=1, max_size=4))
+@example([" ".join(f"{c}{mark} a{c}b" for c in map(chr, range(0x530)) for mark in ".:'")])
+def test_encoding_by_word_gives_the_ids_of_whole_texts(word_encoder, texts):
+    ids, offsets = word_encoder.encode(pa.array(texts, pa.string()))
+    found = [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
+    assert found == [word_encoder.tokenizer.encode(text).ids for text in texts]
+
+
 def test_odd_documents_come_back_as_the_library_encodes_them(spark, odd_folder):
     expected, start = {}, 0
     for row, ids in zip(odd_corpus.ROWS, library_ids(WORD_TOKENIZER, odd_corpus.TEXTS, 1)):
