@@ -23,7 +23,7 @@ from histomill.llm.components import connected_components, local_roots
 from histomill.llm.frames import packed, row_key, text_of, with_computed
 from histomill.llm.words import Words, offsets_of, owners, places
 from histomill.operators.joins import Lookup
-from histomill.workspace import materialise, materialise_and_measure
+from histomill.workspace import materialise, materialise_and_measure, task_slots
 
 BITS = 64
 HASH_SEED = 42
@@ -32,6 +32,10 @@ MAX_RADIUS = 8
 # The most variants that a task sorts at once. A bucket with more is split by further bits.
 BUCKET_VARIANTS = 1 << 21
 MIN_SPLIT_BITS = 8
+_MAX_DEPTH = BITS - 2
+
+# Each fingerprint becomes up to some hundred rows of the shuffle.
+FINGERPRINTS_PER_TASK = 100_000
 
 
 def near_duplicate_groups(
@@ -86,41 +90,47 @@ def close_fingerprints(nodes: DataFrame, n_nodes: int, max_distance: int) -> Dat
     `nodes` has `n_nodes` rows of a ``node`` number and a distinct ``fingerprint``.
     """
     reach = math.ceil(max_distance / 2)
-    # A stem is a variant whose flips all lie in the lowest `depth` bits. It stands for itself and
-    # for all variants that differ from it only above them.
-    stems, depth, buckets = nodes.selectExpr("node", "fingerprint", "fingerprint AS stem"), 0, []
-    heaviest = max(n_nodes, 1) * len(_flips(range(BITS), reach))
-    flips_left = f"{reach} - bit_count(stem ^ fingerprint)"
+    all_flips = _flips(range(BITS), reach)
+    n_tasks = max(task_slots(nodes.sparkSession), n_nodes // FINGERPRINTS_PER_TASK)
+    # A row stands for all variants of its fingerprint whose lowest `depth` bits equal ``bucket``.
+    pending = nodes.repartition(n_tasks, "node").selectExpr("node", "fingerprint", "0L AS bucket")
+    depth, heaviest, settled = 0, max(n_nodes, 1) * len(all_flips), []
     while heaviest:
-        more_bits = max(math.ceil(math.log2(4 * heaviest / BUCKET_VARIANTS)), MIN_SPLIT_BITS)
-        split_bits = range(depth, min(depth + more_bits, BITS))
-        depth = split_bits.stop
-        choices = ", ".join(_long_array(_flips(split_bits, n)) for n in range(reach + 1))
-        stems = stems.selectExpr(
-            "node", "fingerprint", "stem", f"explode(array({choices})[{flips_left}]) AS flip"
-        ).selectExpr(
-            "node",
-            "fingerprint",
-            "stem ^ flip AS stem",
-            f"{depth} AS depth",
-            f"(stem ^ flip) & shiftrightunsigned(-1L, {BITS - depth}) AS bucket",
-        )
+        more_bits = max(math.ceil(math.log2(2 * heaviest / BUCKET_VARIANTS)), MIN_SPLIT_BITS)
+        bits = range(depth, min(depth + more_bits, _MAX_DEPTH))
+        pending, depth = _split(pending, bits, reach), bits.stop
         sizes = literals(len(_flips(range(depth, BITS), n)) for n in range(reach + 1))
-        loads = stems.groupBy("bucket").agg(*named(load=f"sum(array({sizes})[{flips_left}])"))
-        overfull = loads.where(f"load > {BUCKET_VARIANTS} AND {depth} < {BITS}")
-        overfull = Lookup.of(overfull, "bucket", heaviest="max(load)")
-        if heaviest := overfull.measures["heaviest"]:
-            buckets.append(overfull.attach(stems, "left_anti"))
-            stems = overfull.attach(stems, "left_semi")
+        load = f"sum(array({sizes})[{_flips_left(depth, reach)}])"
+        loads = pending.groupBy("bucket").agg(*named(load=load))
+        is_overfull = f"load > {BUCKET_VARIANTS} AND {depth < _MAX_DEPTH}"
+        overfull = Lookup.of(loads.where(is_overfull), "bucket", heaviest="max(load)")
+        heaviest = overfull.measures["heaviest"]
+        fitting = overfull.attach(pending, "left_anti") if heaviest else pending
+        # A leading 1 marks the depth, which keeps the buckets of all rounds apart.
+        settled.append(fitting.selectExpr("node", "fingerprint", f"bucket | {1 << depth}L bucket"))
+        if heaviest:
+            pending = overfull.attach(pending, "left_semi")
 
     def collide(bucket: pa.Table) -> pa.Table:
         return _colliding_pairs(bucket, all_flips, max_distance)
 
-    all_flips = _flips(range(BITS), reach)
-    variants = reduce(DataFrame.unionByName, buckets, stems).groupBy("depth", "bucket")
+    variants = reduce(DataFrame.union, settled).groupBy("bucket")
     return variants.applyInArrow(collide, "node long, other long")
 
 
+def _split(rows: DataFrame, bits: range, reach: int) -> DataFrame:
+    """Extend each row's ``bucket`` by the next bits, in every way that its flips still allow."""
+    choices = ", ".join(_long_array(_flips(bits, n_flips)) for n_flips in range(reach + 1))
+    flips = f"explode(array({choices})[{_flips_left(bits.start, reach)}]) AS flip"
+    own_bits = f"fingerprint & {(1 << bits.stop) - (1 << bits.start)}L"
+    extended = f"bucket | (({own_bits}) ^ flip) AS bucket"
+    return rows.selectExpr("*", flips).selectExpr("node", "fingerprint", extended)
+
+
+def _flips_left(depth: int, reach: int) -> str:
+    return f"{reach} - bit_count((fingerprint & {(1 << depth) - 1}L) ^ bucket)"
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -184,8 +194,10 @@ def _colliding_pairs(bucket: pa.Table, all_flips: np.ndarray, max_distance: int)
     nothing: of two close fingerprints, one is within half the radius, rounded down, of a variant
     they share, so the nearest owner of that variant is close to both.
     """
-    stems, fingerprints = (bucket[c].to_numpy().view(np.uint64) for c in ("stem", "fingerprint"))
-    lower_bits = np.uint64((1 << bucket["depth"][0].as_py()) - 1)
+    fingerprints = bucket["fingerprint"].to_numpy().view(np.uint64)
+    key = bucket["bucket"][0].as_py()
+    lower_bits = np.uint64((1 << key.bit_length() - 1) - 1)
+    stems = (fingerprints & ~lower_bits) | (key & lower_bits)
     upper_flips = all_flips[(all_flips & lower_bits) == 0]
     flips_left = np.bitwise_count(all_flips).max() - np.bitwise_count(stems ^ fingerprints)
     variants, owner = [], []
@@ -218,4 +230,4 @@ def _flips(bits: range, most: int) -> np.ndarray:
 
 
 def _long_array(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{value}L' for value in values.view(np.int64).tolist())})"
+    return f"array({', '.join(f'{value}L' for value in values.tolist())})"
