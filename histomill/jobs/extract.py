@@ -17,13 +17,13 @@ from histomill.operators.splits import balanced_sample
 from histomill.operators.staining import NORMALISERS, prepare_tiles
 from histomill.operators.store_files import extraction_plan, sighted_progress
 from histomill.operators.vectors import mean_pool
-from histomill.sources.bag_store import BagStore
+from histomill.sources.bag_store import BagStore, Confirmation
 from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.files import safe_name
 from histomill.sources.quarantine import quarantine, read_quarantine
 from histomill.sources.tile_records import RECORDS_SCHEMA, TileRecords
 from histomill.sources.tile_sources import ScannerFiles, SlideRange, TileSource, TileTable
-from histomill.workspace import materialise_and_measure, small_table
+from histomill.workspace import materialise_and_measure, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
@@ -264,26 +264,34 @@ def _extract_slides(
     options: ExtractionOptions,
 ) -> Counter:
     """Record, embed, confirm, clean up: in this order a stop loses nothing that is confirmed."""
-    to_tile, inputs, counts = slides, [], Counter()
+    to_tile, usable, rejected = slides, [], []
     if earlier_sets:
-        inputs.append(slides.select(records.read(earlier_sets)))
-        recorded = inputs[0].select("slide").distinct()
+        usable.append(slides.select(records.read(earlier_sets)))
+        rejected.append(slides.select(records.bad_tiles(earlier_sets)))
+        recorded = usable[0].select("slide").distinct()
         lacking = slides.slides.rows.join(recorded, "slide", "left_anti")
         to_tile = replace(slides, slides=Lookup.of(lacking, "slide"))
     with source.tiles(to_tile) as raw:
         fresh, n_tiles, n_bad = records.write(prepare_tiles(raw, options.normaliser, with_bad=True))
-    if n_bad or earlier_sets:
-        bad = slides.select(records.bad_tiles([fresh, *earlier_sets]))
-        counts["n_bad_tiles"] = quarantine(bad, store.folder.path, "tiles")
-    if n_tiles or earlier_sets:
-        prepared = reduce(DataFrame.unionByName, inputs, records.read([fresh]))
-        bags = store.put(embed_tiles(prepared, [extractor]), extractor, options.normaliser)
-        counts.update(n_new_bags=bags.n_confirmed, n_refused_bags=bags.n_refused)
-    if counts["n_refused_bags"] and n_tiles:
+
+    def set_aside() -> int:
+        bad = reduce(DataFrame.union, rejected, records.bad_tiles([fresh]))
+        return quarantine(bad, store.folder.path, "tiles") if n_bad or rejected else 0
+
+    def embed() -> Confirmation:
+        if not n_tiles and not usable:
+            return Confirmation(0, 0)
+        prepared = reduce(DataFrame.union, usable, records.read([fresh]))
+        return store.put(embed_tiles(prepared, [extractor]), extractor, options.normaliser)
+
+    n_bad_tiles, bags = side_by_side(store.folder.spark, set_aside, embed)
+    if bags.n_refused and n_tiles:
         done = Lookup.of(store.manifest(extractor.name).select("slide"), "slide")
         records.write(done.attach(records.read([fresh]), "left_anti"))
     records.remove([fresh])
-    return counts
+    return Counter(
+        n_new_bags=bags.n_confirmed, n_refused_bags=bags.n_refused, n_bad_tiles=n_bad_tiles
+    )
 
 
 def _progress(
