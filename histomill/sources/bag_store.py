@@ -24,6 +24,7 @@ from histomill.sources.upsert_table import UpsertTable
 from histomill.workspace import observed
 
 _SOUND = "none"
+_ALL_CONFIRMED_MARKER = "_ALL_CONFIRMED"
 _VECTORS_SCHEMA = f"{schemas.TABLES['tile_features']}, write_id string, defect string"
 _MANIFEST_SCHEMA = """
     extractor string, slide string, n_tiles long, num_features int, payload_bytes long,
@@ -58,8 +59,8 @@ class BagStore:
     def vectors(self, extractor: str | None = None) -> DataFrame:
         """The vectors of the confirmed bags, of one extractor or all."""
         writes = self._complete_writes()
-        # After one write and one commit, nothing can be unconfirmed or replaced.
-        if (len(writes), self._manifest.latest_version()) == (1, 0):
+        # The only write needs no manifest to be read, if all its bags are in it.
+        if len(writes) == 1 and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}"):
             stored = self._read(writes)
         else:
             bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
@@ -133,6 +134,8 @@ class BagStore:
             bags, n_confirmed="count_if(is_complete)", n_refused="count_if(NOT is_complete)"
         )
         self._manifest.upsert(bags.where("is_complete").drop("is_complete"))
+        if not counts.get["n_refused"]:
+            self._vectors.write_bytes(f"write_id={write_id}/{_ALL_CONFIRMED_MARKER}", b"")
         return Confirmation(**counts.get)
 
     def register(self, extractor: Extractor, normaliser: str | None = None) -> None:

@@ -165,6 +165,7 @@ def test_a_store_refuses_an_incomplete_bag_and_bags_made_in_another_way(odd, tmp
     vectors = odd["tile_features"].where(f"slide IN ('{slide(4)}', '{slide(9)}')")
     assert store.put(vectors.where("extractor = 'vit_large'"), large, "none") == (1, 1)
     assert list(keyed(store.manifest().drop("extractor"))) == [slide(9)]
+    assert {key[0] for key in stored_vectors(odd, tmp_path)} == {slide(9)}
     wider = replace(odd.extractors["vit_giant"], name="vit_large")
     retrained = replace(large, network=replace(large.network, bias=large.network.bias + 1))
     others = {"normaliser": (large, "macenko"), "num_features": (wider, "none")}
