@@ -1,6 +1,7 @@
 """What the subcommands do: each turns parsed options into the arguments of a job."""
 
 from argparse import Namespace
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import fields
 from typing import TypeVar
 
@@ -29,10 +30,10 @@ from histomill.sources.images import read_tile_images
 from histomill.sources.runs import RunFolders, read_model
 from histomill.sources.study_folder import StudyFolder
 from histomill.sources.tables import StudyTables
-from histomill.sources.tile_sources import ScannerFiles, TileSource, TileTable
+from histomill.sources.tile_sources import ScannerFiles, TileSource
 from histomill.streaming import features, listing, predictions
 from histomill.streaming.feed import Feed
-from histomill.workspace import WIDE_ROW_OPTIONS
+from histomill.workspace import WIDE_ROW_OPTIONS, temporary_table
 
 Settings = TypeVar("Settings")
 
@@ -101,14 +102,15 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     """Give every cohort slide a feature bag. Run it again to resume."""
     tables = StudyTables(spark, args.tables)
     annotations = read_annotations(spark, _annotations_path(spark, args))
-    extraction.extract_features(
-        annotations,
-        _raw_tiles(tables, annotations, args),
-        _extractor(tables, args),
-        BagStore(spark, args.store or _study_folder(spark, args, "--store").store_path),
-        tables["store_files"] if "store_files" in tables else None,
-        _settings(extraction.ExtractionOptions, args),
-    )
+    with _raw_tiles(tables, annotations, args) as tiles:
+        extraction.extract_features(
+            annotations,
+            tiles,
+            _extractor(tables, args),
+            BagStore(spark, args.store or _study_folder(spark, args, "--store").store_path),
+            tables["store_files"] if "store_files" in tables else None,
+            _settings(extraction.ExtractionOptions, args),
+        )
 
 
 def leftovers(spark: SparkSession, args: Namespace) -> None:
@@ -239,12 +241,15 @@ def _slide_files(tables: StudyTables, annotations: DataFrame, args: Namespace) -
     return with_mounted_paths(annotations, *args.mount) if args.mount else annotations
 
 
-def _raw_tiles(tables: StudyTables, annotations: DataFrame, args: Namespace) -> TileSource:
+def _raw_tiles(
+    tables: StudyTables, annotations: DataFrame, args: Namespace
+) -> AbstractContextManager[DataFrame | TileSource]:
     if args.files:
-        return ScannerFiles(_slide_files(tables, annotations, args))
+        return nullcontext(ScannerFiles(_slide_files(tables, annotations, args)))
     if args.tile_images:
-        return TileTable(read_tile_images(tables.spark, args.tile_images))
-    return TileTable(tables.tiles())
+        # Extraction reads its tiles more than once, and the images should be decoded only once.
+        return temporary_table(read_tile_images(tables.spark, args.tile_images))
+    return nullcontext(tables.tiles())
 
 
 def _extractor(tables: StudyTables, args: Namespace) -> Extractor:

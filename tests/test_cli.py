@@ -11,7 +11,7 @@ from histomill.sources.files import Folder
 from histomill.sources.schemas import SHEET_TABLES
 from tests import odd_study
 from tests.odd_study import patient, slide
-from tests.pictures import encode_tiff, stained_scan
+from tests.pictures import encode_png, encode_tiff, stained_scan
 from tests.support import keyed, write_table
 
 
@@ -94,6 +94,16 @@ def test_from_archive_folders_and_sheet_exports_to_tiles(odd, run, tmp_path):
     assert BagStore(odd.spark, str(tmp_path / "store")).vectors().count() == 8
 
 
+def test_extraction_from_tile_images_leaves_nothing_over(odd, run, annotations, tmp_path, capsys):
+    images, store = tmp_path / "images", str(tmp_path / "store")
+    (images / slide(1)).mkdir(parents=True)
+    (images / slide(1) / "2_3.png").write_bytes(encode_png(stained_scan(0, 16)[:10, :10]))
+    run("extract", *annotations, "--store", store, "--tile-images", images)
+    assert list(keyed(BagStore(odd.spark, store).vectors(), 4)) == [("vit_large", slide(1), 2, 3)]
+    main(["leftovers", "--store", store])
+    assert capsys.readouterr().out == ""
+
+
 def test_a_study_folder_drives_the_stages_with_default_settings(planted, tmp_path):
     for command in ("setup", "annotate", "train"):
         main([command, "--tables", planted.folder, "--study-folder", str(tmp_path)])
