@@ -95,13 +95,15 @@ def _join_salted(
     """Deal the facts of each hot key to its salts, and copy only those keys' lookup rows.
 
     The salt is the partition that a fact comes from. Unlike a hash of the row, that also spreads
-    exact copies; unlike a random number, it is the same when a task is retried.
+    exact copies; unlike a random number, it is the same when a task is retried. Facts with a null
+    key match nothing, so they are spread without limit.
     """
-    n_salts = "coalesce(_n_salts, 1)"
+    n_salts, origin = "coalesce(_n_salts, 1)", "spark_partition_id()"
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     dealt, copied = (
         rows.join(F.broadcast(hot_keys), keys, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
         for rows, salt in (
-            (facts, f"spark_partition_id() % {n_salts}"),
+            (facts, f"if({has_null}, {origin}, {origin} % {n_salts})"),
             (lookup, f"explode(sequence(0, {n_salts} - 1))"),
         )
     )

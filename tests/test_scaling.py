@@ -55,10 +55,11 @@ def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how
     assert_same_rows(rows_of(lookup.attach(facts, how)), rows_of(facts.join(rows, "k", how)))
 
 
-def test_salting_spreads_even_exact_copies_of_one_row(spark):
-    facts = spark.range(0, 8000, numPartitions=40).selectExpr("id DIV 8000 AS k")
+@pytest.mark.parametrize(("key", "how"), [("0", "inner"), ("NULL", "left")])
+def test_salting_spreads_even_exact_copies_of_one_row(spark, key, how):
+    facts = spark.range(0, 8000, numPartitions=40).selectExpr(f"if(id < 0, id, {key}) AS k")
     with session_settings(spark, UNAIDED):
-        joined = Lookup.of(spark.range(2).toDF("k"), "k").attach(facts)
+        joined = Lookup.of(spark.range(2).toDF("k"), "k").attach(facts, how)
         assert joined.count() == 8000 and largest_share(joined) < 0.25
 
 
