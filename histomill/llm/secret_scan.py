@@ -122,7 +122,8 @@ class SecretForest:
         """Add ``score``, the trees' mean chance that a row's ``value`` is a secret."""
         if self.model is None:
             return candidates.withColumn("score", F.lit(1.0))
-        rows = candidates.select(F.struct("*").alias("row"), "value", "before", "after", "path")
+        whole_row = F.struct("*").alias("row")
+        rows = candidates.drop("score").select(whole_row, "value", "before", "after", "path")
         judged = self.model.transform(_described(rows, self.dictionary))
         return judged.select("row.*", vector_to_array("probability")[1].alias("score"))
 
@@ -179,7 +180,7 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     def kernel(values: pa.Array) -> Columns:
         return [[_form(value, dictionary) for value in as_list(values)]]
 
-    described = with_computed(findings, findings.value, kernel, "form array<double>")
+    described = with_computed(findings, text_of("value"), kernel, "form array<double>")
     return described.withColumn("form", array_to_vector("form")).select("*", *named(**_NEIGHBOURS))
 
 

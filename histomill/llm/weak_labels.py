@@ -113,16 +113,17 @@ class LabelModel:
         prior, for_good, for_bad = self._log_odds()
         return sigmoid(prior + (votes == 1) @ for_good + (votes == -1) @ for_bad)
 
-    def label(self, texts: DataFrame) -> DataFrame:
-        """Add ``posterior``, the `posterior` of the votes on the column ``text``."""
+    def label(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add, or replace, the column ``posterior``: the `posterior` of each text's votes."""
         prior, *evidence = self._log_odds()
         terms = [
             f"decode(votes[{place}], 1, {literal(good)}, -1, {literal(bad)}, 0D)"
             for place, (good, bad) in enumerate(np.transpose(evidence).tolist())
         ]
         chance = f"1 / (1 + exp(-({literal(prior)} + {' + '.join(terms)})))"
-        voted = _with_votes(texts, self.labellers)
-        return voted.selectExpr(*texts.columns, f"{chance} AS posterior")
+        rows = docs.drop("posterior").select(F.struct("*"), text_of(text_column))
+        voted = _with_votes(rows.toDF("row", "text"), self.labellers)
+        return voted.selectExpr("row.*", f"{chance} AS posterior")
 
     def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
         """Those of being good at all, and what a good and a bad vote of each labeller add."""

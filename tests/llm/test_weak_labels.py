@@ -57,7 +57,9 @@ def test_odd_documents_get_a_score(spark, odd_folder):
 
 
 def test_a_scorer_that_saw_nothing_is_undecided_and_a_tie_is_kept(odd_docs, no_docs):
-    scorer = QualityScorer.fit(no_docs, LabelModel.fit(no_docs))
+    label_model = LabelModel.fit(no_docs)
+    assert label_model.label(odd_docs).dtypes == [*odd_docs.dtypes, ("posterior", "double")]
+    scorer = QualityScorer.fit(no_docs, label_model)
     scored = score_quality(odd_docs, scorer)
     assert keyed(scored["score", "kept"].distinct()) == {0.0: False, 0.5: True}
     assert sorted(scored.columns) == sorted(odd_docs.columns)
