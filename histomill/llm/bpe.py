@@ -21,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Scanning for the lowest rank takes time quadratic in a word's length; longer words use a heap.
 SHORT_WORD_BYTES = 256
 
+# Merging in bulk is cheap, so 32 MB of cache per worker is enough.
+CACHE_SLOT_BITS = 19
+
 _NO_MERGE = np.iinfo(np.int32).max
 _NO_TOKEN = -1
 
@@ -185,7 +188,7 @@ def encode_texts(
     per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def kernel(texts: pa.Array) -> Columns:
-        cache = per_worker.value.setdefault("cache", PieceCache(bpe.encode))
+        cache = per_worker.value.setdefault("cache", PieceCache(bpe.encode, CACHE_SLOT_BITS))
         ids, offsets = cache.encode(*independent_pieces(texts))
         columns = [pa.ListArray.from_arrays(offsets.astype(np.int32), ids), np.diff(offsets)]
         return [*columns, bpe.decode(ids, offsets)] if and_decode else columns

@@ -10,7 +10,6 @@ from histomill.functions.arrow import joined_bytes, split_bytes
 from histomill.llm.words import as_list, offsets_of
 
 # The cache takes 64 bytes a slot. Longer pieces, and those with more ids, are rare and pass it by.
-SLOT_BITS = 21
 MAX_PIECE_BYTES, MAX_PIECE_IDS = 23, 9
 
 # Odd multipliers that mix the three words of a key.
@@ -23,19 +22,20 @@ Encoded = tuple[np.ndarray, np.ndarray]
 class PieceCache:
     """Remembers what `encode` gave, in a table of fixed size that whole arrays are looked up in.
 
-    A piece has one slot, chosen by its hash, and displaces what was there. A slot holds the piece
-    itself, so a hit is never mistaken.
+    A piece has one of ``2 ** slot_bits`` slots, chosen by its hash, and displaces what was there.
+    A slot holds the piece itself, so a hit is never mistaken.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded]):
+    def __init__(self, encode: Callable[[list[str]], Encoded], slot_bits: int):
         self._encode = encode
+        self._slot_bits = slot_bits
 
     def encode(self, pieces: pa.StringArray, text_offsets: np.ndarray) -> Encoded:
         """Encode texts, of which text ``i`` is ``pieces[text_offsets[i]:text_offsets[i + 1]]``."""
         coded = pieces.dictionary_encode()
         keys, fits = _as_rows(*joined_bytes(coded.dictionary), MAX_PIECE_BYTES)
         mixed = keys.view(np.uint64) @ _MIXERS
-        slots = ((mixed ^ mixed >> 32) * _MIXERS[0] >> 64 - SLOT_BITS).view(np.int64)
+        slots = ((mixed ^ mixed >> 32) * _MIXERS[0] >> 64 - self._slot_bits).view(np.int64)
         keys, found = keys.view(np.int32), self._table.take(slots, axis=0)
         is_hit = fits & (found[:, : keys.shape[1]] == keys).all(axis=1)
         hits, misses = np.flatnonzero(is_hit), np.flatnonzero(~is_hit)
@@ -55,7 +55,8 @@ class PieceCache:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        return np.zeros((1 << SLOT_BITS, (MAX_PIECE_BYTES + 1) // 4 + MAX_PIECE_IDS + 1), np.int32)
+        width = (MAX_PIECE_BYTES + 1) // 4 + MAX_PIECE_IDS + 1
+        return np.zeros((1 << self._slot_bits, width), np.int32)
 
 
 def _as_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,9 @@ from histomill.functions.arrow import joined_bytes
 from histomill.llm.piece_cache import Encoded, PieceCache
 from histomill.llm.words import Words, as_list, as_strings, offsets_of
 
+# A call to the library is costly, which is worth 128 MB of cache per worker.
+CACHE_SLOT_BITS = 21
+
 # The Latin, Greek and Cyrillic letters that have a case.
 _LETTERS = "".join(c for c in map(chr, range(0x500)) if c.isalpha() and c.lower() != c.upper())
 
@@ -55,7 +58,7 @@ class WordEncoder(TextEncoder):
         self._ends_in_letter = np.zeros((256, 256), bool)
         for point in self._spellings:
             self._ends_in_letter[..., *chr(point).encode()] = True
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = PieceCache(self._encode_pieces, CACHE_SLOT_BITS)
 
     def encode(self, texts: pa.Array) -> Encoded:
         words = Words(texts)

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from histomill.llm import piece_cache
 from histomill.llm.bpe import ByteBpe, decode_ids, encode_texts, independent_pieces
 from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from histomill.llm.piece_cache import PieceCache
 from histomill.llm.queries import bpe_round_trip
 from tests.llm import odd_corpus
 from tests.support import final_plan, keyed, rows_of, table
@@ -30,7 +30,7 @@ def library() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
 
 
-def encoded(cache: piece_cache.PieceCache, texts: list[str]) -> list[list[int]]:
+def encoded(cache: PieceCache, texts: list[str]) -> list[list[int]]:
     ids, offsets = cache.encode(*independent_pieces(pa.array(texts, pa.string())))
     return [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
 
@@ -42,7 +42,7 @@ def sha256(text: str) -> str:
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_those_of_the_library(bpe, library, texts):
-    found = encoded(piece_cache.PieceCache(bpe.encode), texts)
+    found = encoded(PieceCache(bpe.encode, slot_bits=8), texts)
     assert found == [library.encode(text).ids for text in texts]
 
 
@@ -50,14 +50,13 @@ def test_ids_equal_those_of_the_library(bpe, library, texts):
 @given(LONG_WORDS)
 def test_words_on_both_sides_of_the_length_limit_merge_alike(bpe, library, word):
     texts = [word[:255], word[:256], word[:257], word, "=" * len(word)]
-    found = encoded(piece_cache.PieceCache(bpe.encode), texts)
+    found = encoded(PieceCache(bpe.encode, slot_bits=8), texts)
     assert found == [library.encode(text).ids for text in texts]
 
 
-def test_a_full_cache_forgets_but_stays_right(bpe, library, monkeypatch):
-    monkeypatch.setattr(piece_cache, "SLOT_BITS", 6)
+def test_a_full_cache_forgets_but_stays_right(bpe, library):
     asked = []
-    cache = piece_cache.PieceCache(lambda pieces: asked.extend(pieces) or bpe.encode(pieces))
+    cache = PieceCache(lambda pieces: asked.extend(pieces) or bpe.encode(pieces), slot_bits=6)
     for sentence in odd_corpus.PROSE.split(".") * 2:
         assert encoded(cache, [sentence]) == [library.encode(sentence).ids]
     assert len(set(asked)) < len(asked) < 2 * odd_corpus.PROSE.count(" ")
