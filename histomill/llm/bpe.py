@@ -24,6 +24,8 @@ SHORT_WORD_BYTES = 256
 # Merging in bulk is cheap, so 32 MB of cache per worker is enough.
 CACHE_SLOT_BITS = 19
 
+READ_AHEAD_BYTES = 128 << 20
+
 _NO_MERGE = np.iinfo(np.int32).max
 _NO_TOKEN = -1
 
@@ -194,7 +196,7 @@ def encode_texts(
         return [*columns, bpe.decode(ids, offsets)] if and_decode else columns
 
     schema = "ids array<int>, n_tokens long" + ", decoded string" * and_decode
-    return with_computed(docs, text_of(text_column), kernel, schema)
+    return with_computed(docs, text_of(text_column), kernel, schema, READ_AHEAD_BYTES)
 
 
 def decode_ids(rows: DataFrame, bpe: ByteBpe, ids_column: str = "ids") -> DataFrame:
@@ -208,7 +210,8 @@ def decode_ids(rows: DataFrame, bpe: ByteBpe, ids_column: str = "ids") -> DataFr
         ids = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
         return [bpe.decode(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))]
 
-    return with_computed(rows, column(ids_column).try_cast("array<int>"), kernel, "decoded string")
+    lists = column(ids_column).try_cast("array<int>")
+    return with_computed(rows, lists, kernel, "decoded string", READ_AHEAD_BYTES)
 
 
 def independent_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:

@@ -60,13 +60,20 @@ def bounded_slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.
 
 
 def with_computed(
-    rows: DataFrame, source: Column, kernel: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame,
+    source: Column,
+    kernel: Callable[[pa.Array], Columns],
+    schema: str,
+    read_ahead_bytes: int = 0,
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from slices of `source`.
 
     Only `source` travels to Python. The result passes through a generator of one row, because
     Catalyst would otherwise run the kernel again for each later filter on its columns. A session
     that has no `BATCH_BYTES_SETTING` is given `BATCH_BYTES`.
+
+    A kernel whose output is larger than its input should take in `read_ahead_bytes` before it
+    answers: a worker's socket that is full in both directions at once can stall.
     """
     if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
@@ -75,7 +82,7 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _read_ahead(batches, read_ahead_bytes):
             for values in bounded_slices(batch):
                 yield pa.record_batch(list(kernel(values)), schema=arrow_schema).to_struct_array()
 
@@ -109,3 +116,13 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int, per: str | None = Non
         .selectExpr("row.*", "row_number() OVER (PARTITION BY stratum ORDER BY draw) AS place")
         .where(f"place <= {quota}")
     )
+
+
+def _read_ahead(batches: Iterator[pa.Array], n_bytes: int) -> Iterator[pa.Array]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(held.nbytes for held in waiting) >= n_bytes:
+            yield from waiting
+            waiting = []
+    yield from waiting
