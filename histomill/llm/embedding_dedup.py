@@ -31,8 +31,9 @@ RESIDENTS_PER_CELL = 64
 SAMPLE_ROWS_PER_CODE = 8
 RECALL_QUERIES = 2048
 
-# A cell with more entries than two blocks hold is compared a pair of blocks at a time.
-BLOCK_ROWS = 1024
+# A cell with more entries than three blocks hold is compared a pair of blocks at a time. A block
+# is half of what the busiest cell of an even grid would get, up to this many rows.
+MAX_BLOCK_ROWS = 1024
 
 _FINDINGS = "row long, node long, n_links long, other long"
 
@@ -153,18 +154,22 @@ def _search(distinct: DataFrame, index: MultiIndex, n_probes: int, min_cosine: f
         .selectExpr("*", "cell = cells[0] AS resident")
         .drop("cells", "digest")
     )
+    block_rows = min(RESIDENTS_PER_CELL * n_probes // 2, MAX_BLOCK_ROWS)
     sizes = entries.groupBy("scope", "cell").count()
-    crowded = Lookup.of(sizes.where(f"count > {2 * BLOCK_ROWS}"), "scope", "cell")
+    crowded = Lookup.of(sizes.where(f"count > {3 * block_rows}"), "scope", "cell")
     blocks = crowded.attach(entries, "left_anti").select("*", *named(block="0", low="0", high="0"))
     certain = []
     if crowded.n_bytes:
-        split, *certain = _split_crowds(crowded.attach(entries, "left_semi"), min_cosine)
+        crowds = crowded.attach(entries, "left_semi")
+        split, *certain = _split_crowds(crowds, min_cosine, block_rows)
         blocks = blocks.unionByName(split)
     verified = blocks.groupBy("scope", "cell", "low", "high").applyInArrow(verify, _FINDINGS)
     return verified.unionByName(*certain) if certain else verified
 
 
-def _split_crowds(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame]:
+def _split_crowds(
+    entries: DataFrame, min_cosine: float, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
     """The entries of crowded cells in pairs of blocks, and the findings that need no comparing.
 
     A crowd is mostly near copies of one vector. Its core is all entries within half the linking
@@ -185,8 +190,8 @@ def _split_crowds(entries: DataFrame, min_cosine: float) -> tuple[DataFrame, Dat
     marked = materialise(marked.drop("pivot"))
     totals = marked.groupBy(*cell).agg(
         *named(
-            n_outer=f"int(ceil(count_if(NOT core) / {BLOCK_ROWS}))",
-            n_inner=f"int(ceil(count_if(core) / {BLOCK_ROWS}))",
+            n_outer=f"int(ceil(count_if(NOT core) / {block_rows}))",
+            n_inner=f"int(ceil(count_if(core) / {block_rows}))",
             core_weight="sum(if(core, weight, 0))",
             core_residents="sum(if(core AND resident, weight, 0))",
             core_node="min(if(core, node, NULL))",

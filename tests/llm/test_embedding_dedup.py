@@ -57,7 +57,7 @@ def test_the_search_widens_until_the_measured_recall_suffices(spark, monkeypatch
 
 
 def test_a_crowded_cell_is_counted_exactly(spark, monkeypatch, any_size):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embedding_dedup, "MAX_BLOCK_ROWS", 16)
     random = np.random.default_rng(1)
     centre = unit_rows(random.normal(size=(1, 12)))
     cosines = np.concatenate([random.uniform(0.999, 1, 150), random.uniform(0.85, 0.999, 120)])
