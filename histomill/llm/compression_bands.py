@@ -1,22 +1,28 @@
 """Quality rules by compression: repetitive text shrinks too much, and noise hardly at all."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histomill.functions.arrow import Columns
+from histomill.functions.sql import named
 from histomill.llm.frames import text_of, with_computed
 from histomill.llm.text_stats import REPETITION_STATS, repetition_stats
 from histomill.llm.words import Words, offsets_of, owners, places, segment_sums
 
+Limits = Sequence[tuple[float, float, float]]
+
 # Bytes of text, and the lowest and highest ratio of compressed to plain size that prose of that
-# length has at level 3. The band is wide enough for scripts of one, two and three bytes a letter.
+# length has at level 3. The band is wide enough for scripts of one, two and three bytes a letter,
+# and so too wide for most junk: it serves only where a corpus has too few texts to learn from.
 PROSE_LIMITS = (
     (1, 0.50, 12.0),
     (16, 0.50, 1.70),
@@ -28,6 +34,21 @@ PROSE_LIMITS = (
     (1 << 20, 0.12, 0.56),
 )
 
+# Below this, a ratio tells more about the frame and its tables than about the text.
+MIN_FITTED_BYTES = 128
+# A row of limits rests on at least so many different lengths of text.
+LENGTHS_PER_ROW = 48
+# The least spread, as a share of the median, so that very uniform texts do not close the band.
+MIN_SPREAD = 0.01
+# A foreign passage or a key can raise a sound text's ratio by this share, whatever the spread.
+MIN_HEADROOM = 0.2
+
+_BINS_PER_DOUBLING = 8
+_LENGTH_WEIGHT = 1 << 20
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SPREAD_PER_DEVIATION = 1.4826
+
+_SIZES = "n_bytes long, ratio double, char_bytes long"
 _MEASURES = (
     "n_bytes long, ratio double, min_ratio double, max_ratio double, "
     "n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
@@ -41,33 +62,83 @@ class CompressionBands:
     `limits` holds (bytes, lowest ratio, highest ratio) by rising length. Between two rows the
     limits are interpolated on the logarithm of the length, and beyond the ends they stay level.
     A text may have `max_odd_share` of its chunks below their band, and as many above it.
+    `learned` narrows `limits` for texts with so many bytes a character, to the nearest whole.
     """
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Limits = PROSE_LIMITS
     chunk_bytes: int = 1024
     max_odd_share: float = 0.3
     level: int = 3
+    learned: Mapping[int, Limits] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         lengths = [length for length, _, _ in self.limits]
         if not lengths or lengths != sorted(set(lengths)) or min(lengths[0], self.chunk_bytes) < 1:
             raise ValueError("Bands need positive, rising lengths and a positive chunk size")
 
-    def at(self, n_bytes: np.ndarray | int) -> list[np.ndarray]:
-        """The lowest and the highest normal ratio for texts of these lengths."""
-        lengths, *sides = zip(*self.limits)
-        return [np.interp(np.log(np.maximum(n_bytes, 1)), np.log(lengths), side) for side in sides]
+    def at(self, n_bytes: np.ndarray | int, char_bytes: np.ndarray | int = 1) -> list[np.ndarray]:
+        """The lowest and the highest normal ratio for texts of these lengths and scripts."""
+        lowest, highest = _interpolated(self.limits, n_bytes)
+        for width, limits in self.learned.items():
+            floor, ceiling = _interpolated(limits, n_bytes)
+            lowest = np.where(char_bytes == width, np.maximum(lowest, floor), lowest)
+            highest = np.where(char_bytes == width, np.minimum(highest, ceiling), highest)
+        return [lowest, highest]
+
+    def fitted_to(
+        self,
+        docs: DataFrame,
+        spreads_below: float = 4.0,
+        spreads_above: float = 8.0,
+        max_repeat_percent: int = 50,
+        text_column: str = "text",
+    ) -> "CompressionBands":
+        """These bands, with limits so many robust spreads from each length's median ratio.
+
+        All texts count that have `MIN_FITTED_BYTES`, lie within `limits` and have at most
+        `max_repeat_percent` of their words in repeated windows; most of them must be sound. Only
+        a histogram is collected.
+
+        Each exact length has the same weight, so a large group of copies cannot become the norm.
+        The band reaches further up, since names, numbers and quotations raise the ratio of sound
+        text. Scripts of different widths compress differently, and are fitted apart.
+        """
+        texts = docs.select(text_of(text_column).alias("text"))
+        sizes = partial(_measure_whole, self.level)
+        log_length = f"(floor(log2(n_bytes) * {_BINS_PER_DOUBLING}) + 0.5D) / {_BINS_PER_DOUBLING}"
+        weight = f"count * {_LENGTH_WEIGHT} div sum(count) OVER (PARTITION BY char_bytes, n_bytes)"
+        histogram = (
+            with_computed(texts, texts.text, sizes, f"{REPETITION_STATS}, {_SIZES}")
+            .where(f"n_bytes >= {MIN_FITTED_BYTES} AND NOT ({_repeats(max_repeat_percent)})")
+            .groupBy("char_bytes", "n_bytes", *named(ratio="round(ratio, 3)"))
+            .count()
+            .select("char_bytes", "ratio", *named(log_length=log_length, weight=weight))
+            .groupBy("char_bytes", "log_length", "ratio")
+            .agg(*named(weight="sum(weight)"))
+            .toArrow()
+            .to_pandas()
+        )
+        lowest, highest = _interpolated(self.limits, 2 ** histogram.log_length.to_numpy())
+        plausible = histogram[histogram.ratio.between(lowest, highest)]
+        learned = {
+            int(width): _fit_limits(cells, spreads_below, spreads_above, self.limits)
+            for width, cells in plausible.groupby("char_bytes")
+            if cells.weight.sum() >= LENGTHS_PER_ROW * _LENGTH_WEIGHT
+        }
+        return replace(self, learned=learned)
 
 
 def apply_quality_rules(
     docs: DataFrame,
-    bands: CompressionBands = CompressionBands(),
+    bands: CompressionBands | None = None,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     text_column: str = "text",
 ) -> DataFrame:
     """Add word statistics, compression measures and a verdict to each document, without a shuffle.
 
+    Unless `bands` are given, they are first fitted to the documents, in a pass of its own.
+
     ``base_failed`` marks texts with under `min_words` words, or over `max_repeat_percent` of them
     in repeated windows. ``band`` is "repetitive" or "incompressible" if the whole text, or too
     many of its chunks, fall outside the band of their length, and else "normal". The whole text
@@ -76,10 +147,13 @@ def apply_quality_rules(
 
     A null or empty text has counts of 0, a null ``ratio`` and the band "empty". Texts of any
     length are measured whole; the last chunk overlaps the one before so that all are equally
-    long, and a text shorter than a chunk has none. A ratio on a limit is inside the band. Each
-    row is judged alone, so repeated rows get equal results and no rows give no rows. Input
-    columns with the names of added ones are replaced.
+    long, and a text shorter than a chunk has none. A ratio on a limit is inside the band.
+    Repeated rows get equal results and no rows give no rows. Input columns with the names of
+    added ones are replaced.
     """
+    bands = bands or CompressionBands().fitted_to(
+        docs, max_repeat_percent=max_repeat_percent, text_column=text_column
+    )
     schema = f"{REPETITION_STATS}, {_MEASURES}"
     measured = with_computed(docs, text_of(text_column), partial(_measure, bands), schema)
     too_many = f"{float(bands.max_odd_share)}D * n_chunks"
@@ -88,30 +162,90 @@ def apply_quality_rules(
         WHEN ratio < min_ratio OR n_repetitive_chunks > {too_many} THEN 'repetitive'
         WHEN ratio > max_ratio OR n_incompressible_chunks > {too_many} THEN 'incompressible'
         ELSE 'normal' END"""
-    base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    base_failed = f"n_words < {min_words} OR {_repeats(max_repeat_percent)}"
     judged = measured.withColumns({"base_failed": F.expr(base_failed), "band": F.expr(band)})
     return judged.withColumn("kept", F.expr("NOT base_failed AND band = 'normal'"))
 
 
-def _measure(bands: CompressionBands, texts: pa.Array) -> Columns:
+def _repeats(max_repeat_percent: int) -> str:
+    return f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+
+
+def _interpolated(limits: Limits, n_bytes: np.ndarray | float) -> list[np.ndarray]:
+    lengths, *sides = zip(*limits)
+    return [np.interp(np.log(np.maximum(n_bytes, 1)), np.log(lengths), side) for side in sides]
+
+
+def _fit_limits(cells: pd.DataFrame, below: float, above: float, fallback: Limits) -> Limits:
+    """A row for each run of bins that holds `LENGTHS_PER_ROW`, and rows for the lengths beyond."""
+    ratios, weights, log_lengths = cells[["ratio", "weight", "log_length"]].to_numpy().T
+    last_bins, held = [], 0
+    for log_length, weight in cells.groupby("log_length").weight.sum().items():
+        held += weight
+        if held >= LENGTHS_PER_ROW * _LENGTH_WEIGHT:
+            last_bins.append(log_length)
+            held = 0
+    runs = np.searchsorted(last_bins[:-1], log_lengths) == np.arange(len(last_bins))[:, None]
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        median = partial(np.quantile, q=0.5, method="inverted_cdf")
+        return np.array([median(values[run], weights=weights[run]) for run in runs])
+
+    knots, centres = medians(log_lengths), _smoothed(medians(ratios))
+    deviations = medians(np.abs(ratios - np.interp(log_lengths, knots, centres)))
+    spreads = np.maximum(_SPREAD_PER_DEVIATION * _smoothed(deviations), MIN_SPREAD * centres)
+    ceilings = centres + np.maximum(above * spreads, MIN_HEADROOM * centres)
+    rows = np.column_stack([2**knots, centres - below * spreads, ceilings]).tolist()
+    # Ratios go on falling with the length, so the last floor sinks as that of the fallback does.
+    longest, floor, ceiling = rows[-1]
+    scale = floor / max(float(_interpolated(fallback, longest)[0]), 1e-9)
+    return (
+        *(row for row in fallback if 2 * row[0] <= rows[0][0]),
+        *map(tuple, rows),
+        *((length, scale * low, ceiling) for length, low, _ in fallback if length > longest),
+    )
+
+
+def _smoothed(values: np.ndarray) -> np.ndarray:
+    """The running median of three, which keeps a trend and removes a lone outlier."""
+    padded = np.pad(values, 1, "edge")
+    return np.median([padded[:-2], values, padded[2:]], axis=0)
+
+
+def _ratios(level: int, words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    compress, data = zstandard.ZstdCompressor(level=level).compress, memoryview(words.data)
+    sizes = np.array([len(compress(data[a:b])) for a, b in zip(starts.tolist(), ends.tolist())])
+    return sizes / np.maximum(ends - starts, 1)
+
+
+def _sizes(level: int, texts: pa.Array, words: Words) -> Columns:
+    """The columns of `_SIZES`."""
+    starts, ends = words.text_offsets[:-1], words.text_offsets[1:]
+    n_bytes = (ends - starts).astype(np.int64)
+    char_bytes = np.rint(n_bytes / np.maximum(pc.utf8_length(texts).to_numpy(), 1))
+    ratios = pa.array(_ratios(level, words, starts, ends), mask=n_bytes == 0)
+    return [n_bytes, ratios, char_bytes.astype(np.int64)]
+
+
+def _measure_whole(level: int, texts: pa.Array) -> Columns:
     words = Words(texts)
-    compress, data = zstandard.ZstdCompressor(level=bands.level).compress, memoryview(words.data)
+    return [*repetition_stats(texts, words), *_sizes(level, texts, words)]
 
-    def compressed_sizes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.array([len(compress(data[a:b])) for a, b in zip(starts.tolist(), ends.tolist())])
 
+def _measure(bands: CompressionBands, texts: pa.Array) -> Columns:
+    words = Words(texts)
     starts, ends, width = words.text_offsets[:-1], words.text_offsets[1:], bands.chunk_bytes
-    n_bytes = (ends - starts).astype(np.int64)
+    n_bytes, ratios, char_bytes = _sizes(bands.level, texts, words)
     n_chunks = np.where(n_bytes < width, 0, -(-n_bytes // width))
     text = owners(n_chunks)
     chunk_starts = np.minimum(starts[text] + width * places(n_chunks), ends[text] - width)
-    chunk_ratios = compressed_sizes(chunk_starts, chunk_starts + width) / width
-    lowest, highest = bands.at(width)
+    chunk_ratios = _ratios(bands.level, words, chunk_starts, chunk_starts + width)
+    lowest, highest = bands.at(width, char_bytes[text])
     return [
         *repetition_stats(texts, words),
         n_bytes,
-        pa.array(compressed_sizes(starts, ends) / np.maximum(n_bytes, 1), mask=n_bytes == 0),
-        *bands.at(n_bytes),
+        ratios,
+        *bands.at(n_bytes, char_bytes),
         n_chunks,
         segment_sums(chunk_ratios < lowest, offsets_of(n_chunks)),
         segment_sums(chunk_ratios > highest, offsets_of(n_chunks)),

@@ -1,4 +1,5 @@
 import base64
+import string
 from random import Random
 
 import pyarrow as pa
@@ -75,6 +76,40 @@ def test_no_good_document_is_outside_its_band(spark, corpus, corpus_folder):
     assert list(keyed(bands)) == ["normal"]
 
 
+def verdicts_beside(spark, corpus, texts: list[str]) -> list[tuple]:
+    """Whether each text fails the base rules, and its band, once it is added to the corpus."""
+    added = odd_corpus.from_texts(spark, texts).selectExpr("-1 - doc_id AS doc_id", "text")
+    judged = apply_quality_rules(corpus["doc_id", "text"].union(added)).where("doc_id < 0")
+    found = keyed(judged["doc_id", "base_failed", "band"])
+    return [found[-1 - n] for n in range(len(texts))]
+
+
+def test_junk_and_short_noise_that_pass_the_base_rules_are_rejected(spark, corpus, corpus_folder):
+    good = corpus.join(read_table(spark, corpus_folder, "labels").where("quality = 1"), "doc_id")
+    text, random = good.where("n_chars > 4096").sort("doc_id").first().text, Random(0)
+    # The corrupted texts and the noise are made up for the test.
+    marked = " ".join(word + 3 * random.choice("#$&") for word in text.split())
+    alphabet = string.ascii_letters + string.digits + string.punctuation
+    short_noise = " ".join("".join(random.choices(alphabet, k=10)) for _ in range(55))
+    texts = [text, marked, " | ".join(text.split()), short_noise]
+    bands = ["normal", "repetitive", "repetitive", "incompressible"]
+    assert verdicts_beside(spark, corpus, texts) == [(False, band) for band in bands]
+
+
+def test_a_rare_script_is_not_held_to_the_band_of_the_common_one(spark, corpus):
+    # Made up for the test: invented prose in Cyrillic letters.
+    cyrillic = odd_corpus.PROSE.lower().translate({97 + n: 0x430 + n for n in range(26)})
+    assert verdicts_beside(spark, corpus, [cyrillic]) == [(False, "normal")]
+
+
+def test_a_large_group_of_copies_does_not_become_the_norm(spark, corpus):
+    texts, lengths = corpus.select("text"), [500, 1000, len(odd_corpus.PROSE.encode()), 5000]
+    copies = odd_corpus.from_texts(spark, [odd_corpus.PROSE] * 2000).select("text")
+    alone, crowded = (CompressionBands().fitted_to(docs) for docs in (texts, texts.union(copies)))
+    for expected, found in zip(alone.at(lengths), crowded.at(lengths)):
+        assert found == pytest.approx(expected, abs=0.03)
+
+
 def test_other_columns_stay_and_repeated_rows_agree(odd_docs, no_docs):
     judged = apply_quality_rules(odd_docs.union(odd_docs))
     assert dict(judged.dtypes).items() >= {"kept": "boolean", "a.b": "map<int,int>"}.items()
