@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,19 @@ from histomill.llm.components import connected_components, local_roots
 from histomill.llm.frames import bounded_sample, bounded_slices, column, with_computed
 from histomill.llm.multi_index import MultiIndex, unit_rows, with_width
 from histomill.operators.joins import Lookup
-from histomill.workspace import materialise
+from histomill.workspace import materialise, materialise_and_measure
 
 log = logging.getLogger(__name__)
 
 RESIDENTS_PER_CELL = 64
 SAMPLE_ROWS_PER_CODE = 8
+
+# Recall is measured on one vector in `ROWS_PER_QUERY`, and on about `RECALL_QUERIES` more.
+ROWS_PER_QUERY = 50
 RECALL_QUERIES = 2048
+# About so many queries are held in memory and compared with all rows in one pass.
+QUERIES_PER_PASS = 8192
+_QUERIES_AT_ONCE = 512
 
 # A cell with more entries than three blocks hold is compared a pair of blocks at a time. A block
 # is half of what the busiest cell of an even grid would get, up to this many rows.
@@ -40,11 +47,12 @@ _FINDINGS = "row long, node long, n_links long, other long"
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The result, the cells visited per vector, and the recall measured against brute force."""
+    """The result, the cells visited per vector, and the recall measured against brute force,
+    which is None if no query has a link."""
 
     rows: DataFrame
     n_probes: int
-    recall: float
+    recall: float | None
 
 
 def find_near_duplicates(
@@ -61,8 +69,9 @@ def find_near_duplicates(
 
     The codebooks are fitted on at most `max_sample` distinct vectors, and every vector is indexed.
     The traversal goes as far as pairs at the threshold need for `target_recall`. Then the links of
-    `RECALL_QUERIES` sampled vectors are counted by brute force over all rows; while the search has
-    found too few of them, it is repeated with twice the cells.
+    every vector whose id is divisible by `ROWS_PER_QUERY`, and of a seeded draw of others, are
+    counted by brute force over all rows. While the search has found too few of them, for all these
+    queries or for those with few neighbours, it is repeated with twice the cells.
 
     The result has a row for each input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its own).
@@ -77,21 +86,22 @@ def find_near_duplicates(
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
     chosen = column(id_column).cast("long"), column(vector_column), column(label_column)
     members = _members(vectors.select(*chosen).toDF("vec_id", "vector", "label"))
+    is_query = f"bool_or(vec_id % {ROWS_PER_QUERY} = 0)"
     distinct = materialise(
         members.where("digest IS NOT NULL")
         .groupBy("digest", "vector")
-        .agg(*named(node="min(vec_id)", weight="count(*)"))
+        .agg(*named(node="min(vec_id)", weight="count(*)", is_query=is_query))
         .select("*", *named(scope="digest.scope", row="monotonically_increasing_id()"))
     )
     sample = bounded_sample(distinct["scope", "node", "vector"], max_sample, seed).toArrow()
     sample, random = sample.sort_by("place"), np.random.default_rng(seed)
     index, n_probes = _fit_index(distinct, sample, min_cosine, target_recall, random)
-    expected = _brute_force_counts(distinct, sample.slice(0, RECALL_QUERIES), min_cosine)
+    expected = _brute_force_counts(distinct, _recall_queries(distinct, seed), min_cosine)
     while True:
         findings = materialise(_search(distinct, index, n_probes, min_cosine))
         recall = _recall(findings, expected)
-        log.info("Visiting %d of %d cells gives a recall of %.3f", n_probes, index.n_cells, recall)
-        if recall >= target_recall or n_probes == index.n_cells:
+        log.info("Visiting %d of %d cells gives a recall of %s", n_probes, index.n_cells, recall)
+        if recall is None or recall >= target_recall or n_probes == index.n_cells:
             return NearDuplicates(_per_member(members, distinct, findings), n_probes, recall)
         n_probes = min(2 * n_probes, index.n_cells)
 
@@ -152,7 +162,7 @@ def _search(distinct: DataFrame, index: MultiIndex, n_probes: int, min_cosine: f
         located.selectExpr("*", "explode(cells) AS cell")
         .where("cell >= cells[0]")
         .selectExpr("*", "cell = cells[0] AS resident")
-        .drop("cells", "digest")
+        .drop("cells", "digest", "is_query")
     )
     block_rows = min(RESIDENTS_PER_CELL * n_probes // 2, MAX_BLOCK_ROWS)
     sizes = entries.groupBy("scope", "cell").count()
@@ -231,35 +241,62 @@ def _verify(entries: pa.Table, min_cosine: float) -> pa.Table:
     return findings.filter(n_links > 0)
 
 
-def _brute_force_counts(distinct: DataFrame, queries: pa.Table, min_cosine: float) -> Lookup:
-    """``n_true``, the links to different vectors, of each query ``node`` that has any."""
+def _recall_queries(distinct: DataFrame, seed: int) -> Iterator[pa.Table]:
+    """The queries in blocks, at least one. The draw makes up for ids that are seldom divisible."""
+    n_rows, n_by_id = distinct.selectExpr("count(*)", "count_if(is_query)").first()
+    share = max(RECALL_QUERIES, n_rows / ROWS_PER_QUERY - n_by_id) / max(n_rows, 1)
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 32)) < share * (1 << 32)
+    chosen = distinct.where(distinct.is_query | is_drawn)["scope", "node", "vector"]
+    queries, measured = materialise_and_measure(chosen, n_queries="count(*)")
+    n_blocks = max(math.ceil(measured["n_queries"] / QUERIES_PER_PASS), 1)
+    for block in range(n_blocks):
+        yield queries.where(f"pmod(hash(node), {n_blocks}) = {block}").toArrow()
+
+
+def _brute_force_counts(
+    distinct: DataFrame, blocks: Iterator[pa.Table], min_cosine: float
+) -> Lookup:
+    """Per query ``node`` with a link: ``n_near`` different vectors, and their ``n_true`` rows."""
+    counts = [materialise(_count_links(distinct, queries, min_cosine)) for queries in blocks]
+    return Lookup.of(reduce(lambda left, right: left.union(right), counts), "node")
+
+
+def _count_links(distinct: DataFrame, queries: pa.Table, min_cosine: float) -> DataFrame:
     scopes, nodes = queries["scope"].to_numpy(), queries["node"].to_numpy()
     vectors = queries["vector"].take(np.arange(len(nodes))).combine_chunks()
 
     def count(batches: Batches) -> Iterator[Columns]:
-        n_true = np.zeros(len(nodes), np.int64)
+        n_near, n_true = np.zeros((2, len(nodes)), np.int64)
         for batch in (part for whole in batches for part in bounded_slices(whole)):
             batch_scopes = batch["scope"].to_numpy()
             for scope in np.intersect1d(batch_scopes, scopes):
-                asking, rows = np.flatnonzero(scopes == scope), batch.filter(batch_scopes == scope)
-                left, right = map(unit_rows, map(to_matrix, (vectors.take(asking), rows["vector"])))
-                linked = left @ right.T >= min_cosine
-                linked &= nodes[asking, None] != rows["node"].to_numpy()
-                n_true[asking] += linked @ rows["weight"].to_numpy()
-        yield nodes[n_true > 0], n_true[n_true > 0]
-
-    parts = map_batches(distinct["scope", "node", "weight", "vector"], count, "node long, n long")
-    counts = parts.groupBy("node").agg(*named(n_true="sum(n)"))
-    return Lookup.of(counts, "node", n_queries="count(*)")
-
-
-def _recall(findings: DataFrame, expected: Lookup) -> float:
-    """The mean share of a query's links that were found; 1 if the queries have none."""
-    if not expected.measures["n_queries"]:
-        return 1.0
-    found = expected.attach(findings).groupBy("node", "n_true").agg(*named(n_found="sum(n_links)"))
-    shares = found.selectExpr("sum(least(n_found / n_true, 1))").first()[0]
-    return (shares or 0.0) / expected.measures["n_queries"]
+                own, rows = np.flatnonzero(scopes == scope), batch.filter(batch_scopes == scope)
+                right = unit_rows(to_matrix(rows["vector"]))
+                for asking in np.array_split(own, math.ceil(len(own) / _QUERIES_AT_ONCE)):
+                    linked = unit_rows(to_matrix(vectors.take(asking))) @ right.T >= min_cosine
+                    linked &= nodes[asking, None] != rows["node"].to_numpy()
+                    n_near[asking] += linked.sum(axis=1)
+                    n_true[asking] += linked @ rows["weight"].to_numpy()
+        yield nodes[n_near > 0], n_near[n_near > 0], n_true[n_near > 0]
+
+    schema = "node long, n_near long, n_true long"
+    parts = map_batches(distinct["scope", "node", "weight", "vector"], count, schema)
+    return parts.groupBy("node").agg(*named(n_near="sum(n_near)", n_true="sum(n_true)"))
+
+
+def _recall(findings: DataFrame, expected: Lookup) -> float | None:
+    """The mean share of a query's links that were found; None if the queries have none.
+
+    It is the lowest of the means over queries with at most 1, 2, 4, ... neighbours, the last of
+    which covers all. So the easy queries of a large group cannot hide missed pairs.
+    """
+    found = expected.attach(findings).groupBy("node").agg(*named(n_found="sum(n_links)"))
+    sums = named(shares="sum(least(coalesce(n_found, 0) / n_true, 1))", n_queries="count(*)")
+    classes = expected.rows.join(found, "node", "left").groupBy(F.ceil(F.log2("n_near"))).agg(*sums)
+    if not (totals := sorted(classes.collect())):
+        return None
+    _, shares, n_queries = np.cumsum(totals, axis=0).T
+    return float((shares / n_queries).min())
 
 
 def _per_member(members: DataFrame, distinct: DataFrame, findings: DataFrame) -> DataFrame:

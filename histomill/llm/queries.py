@@ -58,7 +58,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The links and group of every embedding at a cosine of 0.93, with the measured recall."""
     found = find_near_duplicates(read_table(spark, folder, "embeddings"), min_cosine=0.93)
-    return found.rows.withColumn("measured_recall", F.lit(round(found.recall, 6)))
+    return found.rows.withColumn("measured_recall", F.round(F.lit(found.recall).cast("double"), 6))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,37 @@ def test_the_search_widens_until_the_measured_recall_suffices(spark, monkeypatch
     assert result.rows.where("NOT kept").count() == pytest.approx(1000 * result.recall)
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
+    rows, _ = planted_pairs(40, 0.931, 0.94)
+    random = np.random.default_rng(1)
+    others = unit_rows(random.normal(size=(500, 64)))
+    group = turned(others[:1], np.full(1500, 1 - 1e-9), random)
+    rows += [(100 + n, vector, 0) for n, vector in enumerate(np.vstack([others, group]).tolist())]
+    result = find_near_duplicates(table(spark, SCHEMA, rows))
+    share_found = result.rows.where("vec_id < 80 AND NOT kept").count() / 40
+    assert share_found >= 0.97 and result.recall == pytest.approx(share_found, abs=0.02)
+
+
+def test_every_fiftieth_id_is_a_query_however_small_the_draw(spark, monkeypatch):
+    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
+    monkeypatch.setattr(embedding_dedup, "RECALL_QUERIES", 1)
+    monkeypatch.setattr(embedding_dedup, "QUERIES_PER_PASS", 16)
+    pairs, _ = planted_pairs(30, 0.931, 0.94)
+    vectors = np.random.default_rng(1).normal(size=(1500, 64))
+    vectors[0::50], vectors[1::50] = np.split(np.array([row[1] for row in pairs]), 2)
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    result = find_near_duplicates(table(spark, SCHEMA, rows), target_recall=1)
+    assert result.recall == 1 and result.rows.where("NOT kept").count() == 30
+
+
+def test_recall_is_null_if_no_query_has_a_link(spark, tmp_path):
+    embeddings = table(spark, SCHEMA, [(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1)])
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embedding_duplicates(spark, tmp_path).select("measured_recall")
+    assert found.dtypes == [("measured_recall", "double")] and rows_of(found) == [(None,)] * 2
+
+
 def test_a_crowded_cell_is_counted_exactly(spark, monkeypatch, any_size):
     monkeypatch.setattr(embedding_dedup, "MAX_BLOCK_ROWS", 16)
     random = np.random.default_rng(1)
