@@ -30,9 +30,10 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and keep the texts that
-    reach `MIN_LANGUAGE_SCORE` for one of them, labelled or not. Null, empty and letterless texts
-    go; if no document has a language, all go. Repeated rows stay or go together."""
-    return keep_identified(docs, LanguageModel.fit(docs), MIN_LANGUAGE_SCORE)
+    reach `MIN_LANGUAGE_SCORE` for one of them, labelled or not. A class for noise competes with
+    the languages, so gibberish goes however few they are. Null, empty and letterless texts go; if
+    no document has a language, all go. Repeated rows stay or go together."""
+    return keep_identified(docs, LanguageModel.fit(docs, with_noise=True), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

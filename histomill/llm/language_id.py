@@ -1,6 +1,8 @@
 """Language identification: a recurrent network labels every byte, and a text gets their mean."""
 
+import string
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,20 @@ WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 384
 _TRAINING_WINDOWS_PER_TEXT = 8
 
+# With this margin, no text of up to 16 bytes counts as noise, and one of 400 from a share of 0.6.
+NOISE_MARGIN = 2.0
+_NOISE_WINDOWS = 8192
+_NOISE_ALPHABETS = (
+    string.ascii_lowercase,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + string.punctuation,
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, in sorted order, and a network with a class for each."""
+    """The languages, in sorted order, and a network with a class for each, and perhaps a last one
+    for noise."""
 
     languages: tuple[str, ...]
     network: ByteGru | None
@@ -38,12 +50,16 @@ class LanguageModel:
         seed: int = 0,
         text_column: str = "text",
         language_column: str = "lang",
+        with_noise: bool = False,
     ) -> "LanguageModel":
         """Learn from a sample of at most `max_windows` distinct windows, in equal parts for all
         languages and spread over the whole length of the texts.
 
         Rows without a language or a letter are left out. If none remains, the model knows no
         language. More languages want more `n_units` and `n_steps`.
+
+        The chances of the languages alone add up to 1, so one of few always scores high.
+        `with_noise` adds a class, learned from generated gibberish, for what is none of them.
         """
         n_taken = f"least(n_windows, {_TRAINING_WINDOWS_PER_TEXT})"
         start = f"int(number * n_windows div {n_taken}) * {WINDOW_BYTES} + 1"
@@ -64,19 +80,26 @@ class LanguageModel:
             return cls((), None)
         sample = sample.sort_by([("language", "ascending"), ("place", "ascending")])
         languages = sample["language"].combine_chunks().dictionary_encode()
-        data, offsets = joined_bytes(sample["window"].combine_chunks())
+        examples, labels = sample["window"].combine_chunks(), languages.indices.to_numpy()
+        if with_noise:
+            random = Random(seed)
+            models = random.choices(examples.to_pylist(), k=_NOISE_WINDOWS)
+            noise = pa.array([_noise_like(window, random) for window in models], examples.type)
+            examples = pa.concat_arrays([examples, noise])
+            labels = np.append(labels, np.full(len(noise), len(languages.dictionary)))
+        data, offsets = joined_bytes(examples)
         symbols = _windows(data, offsets[:-1], offsets[1:])
-        network = ByteGru.fit(symbols, languages.indices.to_numpy(), n_units, n_steps, seed)
+        network = ByteGru.fit(symbols, labels, n_units, n_steps, seed)
         return cls(tuple(languages.dictionary.to_pylist()), network)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the mean over all the text's bytes of the chance given to it."""
+        """Per text and class, the mean over all the text's bytes of the chance given to it."""
         data, offsets = joined_bytes(texts)
         n_bytes = np.diff(offsets)
         n_windows = -(-n_bytes // WINDOW_BYTES)
         text = owners(n_windows)
         starts, ends = offsets[text] + WINDOW_BYTES * places(n_windows), offsets[text + 1]
-        sums = np.empty((len(text), len(self.languages)), np.float32)
+        sums = np.empty((len(text), len(self.network.weights["bias"])), np.float32)
         for first in range(0, len(text), _WINDOWS_AT_ONCE):
             # Always a full block, so that a window's arithmetic does not depend on its neighbours.
             block = np.minimum(first + np.arange(_WINDOWS_AT_ONCE), len(text) - 1)
@@ -84,6 +107,20 @@ class LanguageModel:
             sums[block] = self.network.probabilities(symbols).sum(axis=0).T
         return segment_sums(sums, offsets_of(n_windows)) / np.maximum(n_bytes, 1)[:, None]
 
+    def apart_from_noise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, each language's share of what is not noise, and whether it is mostly noise.
+
+        A few odd words prove little, so noise must pass a half by `NOISE_MARGIN`, divided by the
+        square root of the bytes.
+        """
+        chances, n_languages = self.probabilities(texts), len(self.languages)
+        if chances.shape[1] == n_languages:
+            return chances, np.zeros(len(texts), bool)
+        n_bytes = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+        known, noise = chances[:, :n_languages], chances[:, n_languages]
+        shares = known / np.maximum(known.sum(axis=1, keepdims=True), 1e-30)
+        return shares, noise > 0.5 + NOISE_MARGIN / np.sqrt(n_bytes)
+
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text_column: str = "text"
@@ -94,8 +131,9 @@ def identify_languages(
     about the share of its main one.
 
     A text that is null, empty or without a letter gets "und" and 0, as does every text if the
-    model knows no language. A tie goes to the language that sorts first. Repeated rows get equal
-    results, no rows give no rows, and input columns with the two added names are replaced.
+    model knows no language, and a text that the model takes mostly for noise. A tie goes to the
+    language that sorts first. Repeated rows get equal results, no rows give no rows, and input
+    columns with the two added names are replaced.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -103,7 +141,8 @@ def identify_languages(
         best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
         if model.languages:
             rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\p{L}")).to_numpy()
-            chances = model.probabilities(texts.take(rows))
+            chances, is_noise = model.apart_from_noise(texts.take(rows))
+            rows, chances = rows[~is_noise], chances[~is_noise]
             best[rows], scores[rows] = chances.argmax(axis=1), chances.max(axis=1).clip(max=1)
         return names[best], scores
 
@@ -119,6 +158,23 @@ def keep_identified(
     return identify_languages(rows, model).where(identified).select("row.*")
 
 
+def _noise_like(window: bytes, random: Random) -> bytes:
+    """Gibberish as long as the window: its own characters shuffled, or random ones in words."""
+    characters, kind = list(window.decode(errors="replace")), random.random()
+    if kind < 0.5:
+        random.shuffle(characters)
+    else:
+        alphabet = random.choice(_NOISE_ALPHABETS)
+        if kind < 0.6:
+            alphabet = random.sample(string.ascii_lowercase, random.randint(4, 10))
+        elif kind < 0.75:
+            first = random.randrange(*random.choice([(0x370, 0x7C0), (0x900, 0xD700)]))
+            alphabet = [chr(first + n) for n in range(64)]
+        spaces = random.choice([0, 0.1, 0.2])
+        characters = [" " if random.random() < spaces else random.choice(alphabet) for _ in window]
+    return "".join(characters).encode()[: len(window)]
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes from each start on, padded from its end on, as (position, window)."""
     positions = starts + np.arange(WINDOW_BYTES)[:, None]

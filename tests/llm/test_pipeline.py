@@ -1,6 +1,8 @@
 """Each stage is held to its own input."""
 
+import string
 from collections import Counter
+from random import Random
 
 import pytest
 from tokenizers import Tokenizer
@@ -34,6 +36,25 @@ def test_the_language_filter_keeps_the_good_documents(spark, folder, results):
     assert good.where("n_chars > 30").join(results[1], "doc_id", "left_anti").count() == 0
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"], ["en", "de", "es", "fr"]])
+def test_gibberish_goes_however_few_the_languages(spark, corpus, corpus_folder, languages):
+    docs = corpus.where(corpus.lang.isin(languages))
+    good = docs.join(read_table(spark, corpus_folder, "labels").where("quality = 1"), "doc_id")
+    clean = {row.lang: row.text for row in good.where("n_chars > 1500").sort("doc_id").collect()}
+    first, last, random = clean[languages[0]][:1500], clean[languages[-1]][:1500], Random(0)
+    # The gibberish is made up for the test.
+    gibberish = [
+        " ".join("".join(random.choices(alphabet, k=random.randint(2, 9))) for _ in range(80))
+        for alphabet in (string.ascii_lowercase, "asdfghjkl", "абвгдежзиклмно")
+    ]
+    texts = [first, f"{first} {last}", *gibberish, "".join(random.sample(first, len(first)))]
+    added = odd_corpus.documents(spark, [(~n, text, None, "", 1) for n, text in enumerate(texts)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(added), corpus_folder)
+    ids = {row.doc_id for row in kept.select("doc_id").collect()}
+    assert [~n in ids for n in range(len(texts))] == [True, True, False, False, False, False]
+    assert ids >= {row.doc_id for row in good.where("n_chars > 30").select("doc_id").collect()}
+
+
 def test_one_document_of_each_group_stays(results):
     texts = keyed(results[1]["doc_id", "text"])
     fingerprints = {doc_id: brute_force.fingerprint(text) for doc_id, text in texts.items()}
