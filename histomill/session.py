@@ -3,6 +3,8 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What helps at scale. A value given to spark-submit or in spark-defaults.conf goes first.
 RECOMMENDED_SETTINGS = {
     # Streams remember every tile key, which belongs on disk rather than on the heap.
@@ -12,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A 256-pixel tile takes 200 KB, so the usual 4096 rows per batch would take 800 MB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Spark holds several copies of a batch for Python off the heap, by default of 64 MB each.
+    BATCH_BYTES_SETTING: str(5 << 20),
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -26,3 +30,12 @@ def get_session(job_name: str) -> SparkSession:
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session the recommended `BATCH_BYTES_SETTING`, unless it has one of its own.
+
+    This is for entry points that are handed a session. Operators never change settings.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, RECOMMENDED_SETTINGS[BATCH_BYTES_SETTING])
