@@ -1,5 +1,6 @@
 """Byte-level BPE encoding and decoding of a corpus, with merges on contiguous rank arrays."""
 
+import copy
 import heapq
 import itertools
 import json
@@ -9,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from histomill.functions.arrow import Columns, joined_bytes
-from histomill.llm.frames import column, text_of, with_computed
+from histomill.llm.frames import READ_AHEAD_BYTES, column, text_of, with_computed
 from histomill.llm.piece_cache import Encoded, PieceCache
 from histomill.llm.words import as_strings, is_space, offsets_of
 
@@ -24,8 +26,6 @@ SHORT_WORD_BYTES = 256
 # Merging in bulk is cheap, so 32 MB of cache per worker is enough.
 CACHE_SLOT_BITS = 19
 
-READ_AHEAD_BYTES = 128 << 20
-
 _NO_MERGE = np.iinfo(np.int32).max
 _NO_TOKEN = -1
 
@@ -36,8 +36,7 @@ _WIDE_SPACE_ENDINGS = [
 
 
 class ByteBpe:
-    """A byte-level BPE vocabulary. It gives the ids and texts that the tokenizers library gives,
-    for all characters in the Unicode versions of both that library and ``regex``."""
+    """A byte-level BPE vocabulary. It gives the ids and texts that the tokenizers library gives."""
 
     def __init__(
         self, vocabulary: dict[str, int], merges: list[list[str]], added_tokens: dict[str, int]
@@ -59,6 +58,7 @@ class ByteBpe:
             else:
                 spellings[token_id] = token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
+        self.byte_lengths = pc.binary_length(self._spellings).to_numpy()
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
@@ -80,6 +80,12 @@ class ByteBpe:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(model["vocab"], merges, {token["content"]: token["id"] for token in added})
 
+    def without_added_tokens(self) -> "ByteBpe":
+        """The same vocabulary, encoding the names of added tokens as plain text."""
+        plain = copy.copy(self)
+        plain._added = {}
+        return plain
+
     def encode(self, texts: list[str]) -> Encoded:
         """The ids of each text. An added token that a text spells out gets its own id."""
         split = self._split(texts)
@@ -108,7 +114,15 @@ class ByteBpe:
         return [str(data[start:end], "utf-8", "replace") for start, end in spans]
 
     def _split(self, texts: list[str]) -> list[list[str]]:
-        find_words = regex.compile(SPLIT_PATTERN).findall
+        in_ascii = regex.compile(SPLIT_PATTERN).findall
+        in_any_script = ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+        def find_words(text: str) -> list[str]:
+            if text.isascii():
+                return in_ascii(text)
+            # Which characters are letters and numbers depends on the library's Unicode version.
+            return [text[start:end] for _, (start, end) in in_any_script(text)]
+
         split = list(map(find_words, texts))
         added = regex.compile(f"({'|'.join(map(regex.escape, self._added)) or '(?!)'})")
         for place in itertools.compress(itertools.count(), map(added.search, texts)):

@@ -10,6 +10,7 @@ from histomill.workspace import task_slots
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 _ROW_GROUP_BYTES = 128 << 20
 

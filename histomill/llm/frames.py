@@ -16,9 +16,8 @@ from histomill.functions.sql import decode
 # Kernels need some tens of bytes of memory per byte of text, and run fastest within the CPU cache.
 SLICE_BYTES = 3 << 19
 
-# Spark sends Python 64 MB at a time unless told otherwise, and holds several copies of that off
-# the heap for each task. Kernels gain nothing from more than a few slices.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+# What a kernel whose output is larger than its input takes in before it answers.
+READ_AHEAD_BYTES = 128 << 20
 
 _DRAW_RANGE = 1 << 62
 
@@ -69,14 +68,11 @@ def with_computed(
     """Add the columns of `schema`, which `kernel` computes from slices of `source`.
 
     Only `source` travels to Python. The result passes through a generator of one row, because
-    Catalyst would otherwise run the kernel again for each later filter on its columns. A session
-    that has no `BATCH_BYTES_SETTING` is given `BATCH_BYTES`.
+    Catalyst would otherwise run the kernel again for each later filter on its columns.
 
     A kernel whose output is larger than its input should take in `read_ahead_bytes` before it
     answers: a worker's socket that is full in both directions at once can stall.
     """
-    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

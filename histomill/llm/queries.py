@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from histomill.functions.sql import named
 from histomill.llm.bpe import ByteBpe, encode_texts
 from histomill.llm.compression_bands import apply_quality_rules
-from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, tokenizer_path
+from histomill.llm.corpus import (
+    BYTE_TOKENIZER,
+    PIECE_TOKENIZER,
+    WORD_TOKENIZER,
+    read_table,
+    tokenizer_path,
+)
 from histomill.llm.embedding_dedup import find_near_duplicates
 from histomill.llm.entropy_balancing import plan_mix, weights_in_turn
 from histomill.llm.language_id import LanguageModel, identify_languages
@@ -14,10 +20,13 @@ from histomill.llm.personal_data import BASE_PATTERNS, PersonalDataTagger, find_
 from histomill.llm.personal_data_examples import starter_examples
 from histomill.llm.secret_examples import starter_findings
 from histomill.llm.secret_scan import SecretForest, dictionary_from_tokenizer, scan_secrets
+from histomill.llm.sentence_pieces import PieceBpe, encode_pieces
 from histomill.llm.simhash import near_duplicate_groups
+from histomill.llm.token_alignment import align_tokens, score_links
 from histomill.llm.token_files import SequenceLayout, read_token_files, write_token_files
 from histomill.llm.weak_labels import LabelModel, QualityScorer, score_quality
 from histomill.operators.joins import Lookup
+from histomill.session import use_small_batches
 from histomill.workspace import scratch_folder
 
 
@@ -64,12 +73,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     bpe = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
-    return encode_texts(_documents(spark, folder, "text"), bpe, and_decode=True).selectExpr(
-        "doc_id",
-        "n_tokens",
-        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return _digests(encode_texts(_documents(spark, folder, "text"), bpe, and_decode=True))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,10 +114,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's BPE and SentencePiece tokens align, and how usual their links are."""
+    a = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
+    b = PieceBpe.from_file(tokenizer_path(PIECE_TOKENIZER))
+    aligned = align_tokens(_documents(spark, folder, "text"), a, b, as_text=True)
+    counts = "doc_id", "n_a", "n_b", "n_groups"
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    scored = score_links(aligned.selectExpr(*counts, digest, "links"))
+    return scored.select(*counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document with SentencePiece, and give digests of both results."""
+    model = PieceBpe.from_file(tokenizer_path(PIECE_TOKENIZER))
+    return _digests(encode_pieces(_documents(spark, folder, "text"), model, and_decode=True))
+
+
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    use_small_batches(spark)
     return read_table(spark, folder, "documents").select("doc_id", *columns)
 
 
+def _digests(round_trips: DataFrame) -> DataFrame:
+    return round_trips.selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def _listed(spans: str) -> str:
     """SQL that writes an array of spans as "kind:start:end", joined by commas."""
     return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

@@ -1,6 +1,8 @@
 """The corpus operators' results, stated as plainly as possible and without regard for speed."""
 
+import hashlib
 import itertools
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -112,3 +114,53 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
             ):
                 spans.append((kind, *match.span()))
     return sorted(spans, key=lambda span: span[1])
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merged_pieces(word: str, scores: dict[str, float]) -> list[str]:
+    """Join the neighbours that give the piece with the highest score, leftmost first, and repeat."""
+    parts = list(word)
+    while True:
+        joined = enumerate(map("".join, itertools.pairwise(parts)))
+        if not (possible := [(-scores[piece], at) for at, piece in joined if piece in scores]):
+            return parts
+        _, at = min(possible)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
+def token_groups(*sides: list[tuple[int, int]]) -> list[tuple[list[int], list[int]]]:
+    """Two lists of (id, bytes), cut wherever both have spelled equally many bytes."""
+    tokens, spelled, groups = [side[::-1] for side in sides], [0, 0], []
+    while any(tokens):
+        if spelled[0] == spelled[1]:
+            groups.append(([], []))
+        behind = spelled[1] < spelled[0]
+        token, n_bytes = tokens[behind].pop()
+        groups[-1][behind].append(token)
+        spelled[behind] += n_bytes
+    return groups
+
+
+def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
+    """The sorted triples of (id, vector, label) rows, for anchors with ids divisible by `every`."""
+    usable = [
+        (vec_id, [math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and None not in vector and math.hypot(*vector) < 2**23
+    ]
+    found = []
+    for anchor_id, anchor, own_label in (row for row in usable if row[0] % every == 0):
+        ranked = sorted(
+            (-sum(x * y for x, y in zip(anchor, vector)), vec_id, label == own_label)
+            for vec_id, vector, label in usable
+            if vec_id != anchor_id and len(vector) == len(anchor)
+        )
+        alike, others = ([(n, -s) for s, n, same in ranked if same == want] for want in (True, False))
+        for positive_id, top in alike[:5]:
+            within = [(n, score) for n, score in others if 50 * top <= 100 * score <= 95 * top]
+            for rank, (negative_id, score) in enumerate(within[:3], 1):
+                found.append((anchor_id, positive_id, rank, negative_id, top, score))
+    return sorted(found)

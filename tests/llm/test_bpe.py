@@ -1,4 +1,3 @@
-import hashlib
 import itertools
 
 import numpy as np
@@ -6,13 +5,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from histomill.llm.bpe import ByteBpe, decode_ids, encode_texts, independent_pieces
 from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from histomill.llm.frames import READ_AHEAD_BYTES
 from histomill.llm.piece_cache import PieceCache
 from histomill.llm.queries import bpe_round_trip
+from histomill.session import use_small_batches
 from tests.llm import odd_corpus
+from tests.llm.brute_force import sha256
 from tests.support import final_plan, keyed, rows_of, table
 
 FRAGMENTS = [*"   \n\n\t 　\x1c'aeé東1.=", "'s", "the", "ing", "👩", "<|endoftext|>"]
@@ -35,10 +38,6 @@ def encoded(cache: PieceCache, texts: list[str]) -> list[list[int]]:
     return [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_equal_those_of_the_library(bpe, library, texts):
@@ -54,6 +53,30 @@ def test_words_on_both_sides_of_the_length_limit_merge_alike(bpe, library, word)
     assert found == [library.encode(text).ids for text in texts]
 
 
+def test_every_character_is_split_from_its_neighbours_as_in_the_library(spark, bpe):
+    path = tokenizer_path(BYTE_TOKENIZER)
+
+    def differing(batches):
+        library = Tokenizer.from_file(path)
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            characters = map(chr, range(first, first + 2048))
+            text = "".join(f"{c}'s{c}a{c}1{c} " for c in characters)
+            ids, _ = bpe.encode(independent_pieces(pa.array([text]))[0].to_pylist())
+            if ids.tolist() != library.encode(text).ids:
+                yield pa.record_batch({"first": [first]})
+
+    blocks = spark.range(0, 0x110000, 2048).where(f"id != {0xD800}")
+    assert blocks.mapInArrow(differing, "first long").collect() == []
+
+
+def test_a_partition_beyond_the_read_ahead_is_encoded_whole(spark, bpe, library):
+    use_small_batches(spark)
+    n_rows = int(1.2 * READ_AHEAD_BYTES / (20 * len(odd_corpus.PROSE)))
+    docs = spark.range(0, n_rows, numPartitions=1).withColumn("text", F.lit(odd_corpus.PROSE * 20))
+    n_ids = encode_texts(docs, bpe, and_decode=True).selectExpr("sum(size(ids))").first()[0]
+    assert n_ids == n_rows * len(library.encode(odd_corpus.PROSE * 20).ids)
+
+
 def test_a_full_cache_forgets_but_stays_right(bpe, library):
     asked = []
     cache = PieceCache(lambda pieces: asked.extend(pieces) or bpe.encode(pieces), slot_bits=6)

@@ -23,6 +23,8 @@ FOR_NULL_TEXT = {
     "secret_findings": (0, 0, ""),
     "simhash_duplicates": ("0" * 16, 1),
     "personal_data_spans": (0, 0, 0, 0),
+    "token_alignments": (0, 0, 0, 0, 0, 0, ""),
+    "sentencepiece_round_trip": (0,),
 }
 
 
