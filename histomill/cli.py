@@ -67,17 +67,18 @@ _EXTRACTION = [
 ]
 _SCHEDULE = [
     _setting(TrainingSettings, "epochs", int, "passes over the patients"),
-    _option("--steps-per-epoch", "take exactly these steps, at the rate as given", type=int),
+    _option("--steps-per-epoch", "take so many exact steps instead of mini-batches", type=int),
     _SEED,
 ]
 _RATES = [
     _setting(TrainingSettings, "peak_rate", float, "top of the one-cycle learning rate"),
     _setting(TrainingSettings, "weight_decay", float, "AdamW weight decay"),
 ]
-_FRESH_RATES = [
-    *_RATES,
-    _option("--patients-per-step", "batch size that the rate is meant for", type=int, default=1),
+_BATCHES = [
+    _option("--patients-per-step", "patients in a mini-batch", type=int, default=1),
+    _setting(TrainingSettings, "patients_per_task", int, "patients that one task steps through"),
 ]
+_FRESH_RATES = [*_RATES, *_BATCHES]
 _NETWORK = [
     _setting(TrainingSettings, "architecture", str, "bag model", choices=ARCHITECTURES),
     _setting(TrainingSettings, "hidden", int, "hidden width; by default it follows the vectors"),
@@ -125,9 +126,17 @@ _COMMANDS: dict[Callable, list[Option]] = {
     commands.leftovers: [_STORE],
     commands.import_vectors: [_TABLES, _STORE],
     commands.clean: [_TABLES, _ANNOTATIONS, _OUTPUT, _EXTRACTOR[0], _DRY_RUN],
-    commands.train: [*_TRAINING, *_FRESH_RATES, *_NETWORK, _FOLDS, _RUN_NAME],
+    commands.train: [
+        *_TRAINING,
+        *_FRESH_RATES,
+        *_NETWORK,
+        _FOLDS,
+        _RUN_NAME,
+        _switch("--learning-curves", "save each fold's training and held-out loss per epoch"),
+    ],
     commands.sweep: [
         *_TRAINING,
+        *_BATCHES,
         *_NETWORK,
         _FOLDS,
         _option("--peak-rates", "rates to try", type=float, nargs="+", required=True),

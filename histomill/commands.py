@@ -137,8 +137,8 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate a bag model, and write its models, predictions, curves and summary."""
-    settings = _settings(TrainingSettings, args)
-    training.cross_validate(*_training_inputs(spark, args), settings, args.folds, args.run_name)
+    options = _settings(TrainingSettings, args), args.folds, args.run_name, args.learning_curves
+    training.cross_validate(*_training_inputs(spark, args), *options)
 
 
 def sweep(spark: SparkSession, args: Namespace) -> None:

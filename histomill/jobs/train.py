@@ -16,8 +16,15 @@ from histomill.models.extractors import Extractor
 from histomill.models.optimiser import DEFAULT_TRAINING, TrainingSettings
 from histomill.operators.bag_parts import stored_bag_parts
 from histomill.operators.bags import slides_with_all
+from histomill.operators.learning_curves import learning_curves
 from histomill.operators.splits import fold_report
-from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients, train
+from histomill.operators.training import (
+    Trial,
+    held_out_predictions,
+    losses_and_gradients,
+    train,
+    train_by_epoch,
+)
 from histomill.sources.runs import RunFolders, read_model
 from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
 
@@ -44,10 +51,12 @@ def train_folds(
     folders: RunFolders,
     named_settings: Mapping[str | None, TrainingSettings],
     folds: int = FOLDS,
+    with_curves: bool = False,
 ) -> TrainedFolds:
     """Make one run per named setting: a model per fold, its predictions, and those pooled.
 
     The settings may differ in rate and decay only. All their models are trained together.
+    `with_curves` also scores the models of every epoch, and saves each fold's learning curve.
     """
     shared = {replace(s, peak_rate=0.0, weight_decay=0.0) for s in named_settings.values()}
     if len(shared) != 1:
@@ -67,10 +76,18 @@ def train_folds(
             trials.append(Trial(model, settings, held_out=fold))
 
     with stored_bag_parts(cohort, vectors, extractor, common, folds) as parts:
-        trials = train(parts, trials)
+        if with_curves:
+            stages = [stage for epoch in train_by_epoch(parts, trials) for stage in epoch]
+            trials = stages[-len(trials) :]
+            run_folds = {t.model.name: (run, t.held_out) for run, t in zip(run_of_trial, trials)}
+            folders.write_learning_curves(learning_curves(parts, stages), run_folds, model_tag)
+        else:
+            trials = train(parts, trials)
         run = decode("scorer", dict(enumerate(run_of_trial)))
         predictions = materialise(held_out_predictions(parts, trials).select("*", *named(run=run)))
     models = {(run, trial.held_out): trial.model for run, trial in zip(run_of_trial, trials)}
+    for run in runs:
+        _record_epochs(folders, run, [t for own, t in zip(run_of_trial, trials) if own == run])
     side_by_side(
         folders.spark,
         lambda: folders.write_fold_models(models, model_tag),
@@ -88,9 +105,11 @@ def cross_validate(
     settings: TrainingSettings = DEFAULT_TRAINING,
     folds: int = FOLDS,
     run_name: str | None = None,
+    with_curves: bool = False,
 ) -> TrainedFolds:
     """Train and evaluate one run. If only the evaluation fails, the run is kept without it."""
-    trained = train_folds(cohort, vectors, extractor, folders, {run_name: settings}, folds)
+    one_run = {run_name: settings}
+    trained = train_folds(cohort, vectors, extractor, folders, one_run, folds, with_curves)
     try:
         return replace(trained, evaluation=evaluate_runs(folders, trained.runs, trained.model_tag))
     except Exception:
@@ -110,10 +129,9 @@ def sweep_options(
 ) -> DataFrame:
     """Cross-validate every rate with every decay, from the same folds and starting weights.
 
-    The highest AUC ``is_best``; ties go to the lower rate, then the lower decay. Rates are
-    used as they are given. The table is also stored beside the runs, in ``_sweeps``.
+    The highest AUC ``is_best``; ties go to the lower rate, then the lower decay. Each run is
+    what `cross_validate` gives for its settings. The table is also stored in ``_sweeps``.
     """
-    settings = replace(settings, patients_per_step=None)
     grid = sorted(set(product(peak_rates, weight_decays)))
     named_settings = {
         f"rate{rate}_decay{decay}": replace(settings, peak_rate=rate, weight_decay=decay)
@@ -177,6 +195,7 @@ def train_final_model(
     run = _start_run(folders, run_name, settings, extractor)
     with stored_bag_parts(cohort, vectors, extractor, settings) as parts:
         [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
+    _record_epochs(folders, run, [trial])
     folder = folders.write_model(run, trial.model)
     log.info("Trained on %d patients and saved the model in %s", parts.n_patients, folder)
     return read_model(folders.spark, folder, trial.model.network, extractor)
@@ -192,7 +211,7 @@ def fine_tune(
     """Train a copy of a saved model further and save it; return the loss after every step.
 
     On whole bags and in one batch, as by default, nothing is left to chance. ``epoch`` counts
-    the steps, and 0 is the starting model.
+    the steps, or with mini-batches the epochs, and 0 is the starting model.
     """
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
@@ -201,7 +220,10 @@ def fine_tune(
         if trial.losses:
             [(final_loss, _)] = losses_and_gradients(parts, [trial])
             rates = [None, *map(settings.rate, range(len(trial.losses)))]
+            if settings.patients_per_step:
+                rates[1:] = [epoch.max_rate for epoch in trial.epochs]
             curve = zip(range(len(rates)), rates, [*trial.losses, final_loss])
+    _record_epochs(folders, run, [trial])
     folder = folders.write_model(run, trial.model)
     log.info("Saved the tuned model in %s", folder)
     return small_table(folders.spark, curve, "epoch int, rate double, weighted_loss double")
@@ -230,6 +252,16 @@ def _start_run(
     return folders.start_run(settings.architecture, name, document)
 
 
+def _record_epochs(folders: RunFolders, run: str, trials: Sequence[Trial]) -> None:
+    """Save the steps, batch sizes and rates that were really used, to hold against the settings."""
+    epochs = [
+        {"fold": trial.held_out, "epoch": number, **epoch._asdict()}
+        for trial in trials
+        for number, epoch in enumerate(trial.epochs, 1)
+    ]
+    folders.write_document(run, "epochs.json", epochs)
+
+
 def _auc_and_auprc(
     folders: RunFolders, runs: list[str], model_tag: str
 ) -> list[tuple[float | None, float | None]]:

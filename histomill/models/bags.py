@@ -37,6 +37,12 @@ class Bags:
         """The row at which each bag begins."""
         return self.sizes.cumsum() - self.sizes
 
+    def part(self, start: int, end: int) -> "Bags":
+        """The labelled bags from number `start` up to `end`, without a copy."""
+        first, sizes = self.sizes[:start].sum(), self.sizes[start:end]
+        vectors = self.vectors[first : first + sizes.sum()]
+        return Bags(vectors, sizes, self.labels[start:end], self.shares[start:end])
+
     def per_tile(self, per_bag: np.ndarray) -> np.ndarray:
         """Each bag's entry, repeated for its tiles."""
         return per_bag.repeat(self.sizes, axis=0)
@@ -117,6 +123,17 @@ def loss_and_gradient(
     return float(bags.shares @ (fractions * losses)) + own_loss, gradient
 
 
+def flattened(weights: Weights) -> np.ndarray:
+    """A copy of all values, end to end."""
+    return np.concatenate([values.ravel() for values in weights.values()])
+
+
+def shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
+    """The inverse of `flattened`, as views of `flat`."""
+    pieces = np.split(flat, np.cumsum([values.size for values in weights.values()])[:-1])
+    return {name: piece.reshape(weights[name].shape) for name, piece in zip(weights, pieces)}
+
+
 def random_layer(rng: np.random.Generator, n_out: int, n_in: int) -> np.ndarray:
     """Weights that roughly preserve the scale of their input."""
     return rng.normal(0, n_in**-0.5, (n_out, n_in))

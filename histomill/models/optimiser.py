@@ -1,7 +1,7 @@
 """Training settings, and AdamW (Loshchilov and Hutter 2019) on a one-cycle rate (Smith 2018)."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -24,21 +24,19 @@ EPSILON = 1e-5
 WARM_UP_SHARE = 0.25
 WARM_UP_FACTOR = 25
 
-# A step is a Spark job, so more than this many in an epoch are merged into larger ones. Their
-# rate grows in proportion (Goyal et al. 2017), up to one at which all architectures are stable.
-MAX_DERIVED_STEPS = 2
-MAX_MERGED_RATE = 0.02
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How a model is trained.
+    """How a model is trained. Every value is used as given, whatever the size of the cohort.
+
+    With `patients_per_step`, each task takes mini-batch steps of that size through about
+    `patients_per_task` of its own, and the tasks' models are averaged after every epoch. More
+    patients per task learn more in an epoch; fewer finish it sooner. Without it, a step is one
+    exact gradient over all patients, or over one of `steps_per_epoch` random batches of them, and
+    takes a Spark job.
 
-    `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags.
-    `steps_per_epoch` splits the patients into that many random batches. Each step is one Spark
-    job, so few large steps at a high rate use a cluster better than many small ones.
-    With `patients_per_step`, the rate is meant for batches of that size, and `for_cohort` derives
-    the steps from it. `hidden` defaults to half the vector width, within 16 and 256.
+    `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags. `hidden`
+    defaults to half the vector width, within 16 and 256.
     """
 
     architecture: str = ARCHITECTURE
@@ -48,6 +46,7 @@ class TrainingSettings:
     bag_size: int | None = BAG_SIZE
     steps_per_epoch: int = 1
     patients_per_step: int | None = None
+    patients_per_task: int = 256
     hidden: int | None = None
     seed: int = SEED
 
@@ -56,20 +55,14 @@ class TrainingSettings:
             raise ValueError(f"Unknown model {self.architecture!r}; use one of {[*ARCHITECTURES]}")
         if self.epochs < 1 or self.steps_per_epoch < 1:
             raise ValueError("Training needs at least one epoch of at least one step")
-        if self.patients_per_step is not None and self.patients_per_step < 1:
-            raise ValueError("A step needs at least one patient")
+        if self.patients_per_step is not None:
+            if min(self.patients_per_step, self.patients_per_task) < 1:
+                raise ValueError("A step and a task need at least one patient")
+            if self.steps_per_epoch > 1 or not self.bag_size:
+                raise ValueError("Mini-batches need a bag size, and set their own steps per epoch")
         if ARCHITECTURES[self.architecture].n_landmarks and not self.bag_size:
             raise ValueError(f"{self.architecture} trains on samples of bags; give a bag size")
 
-    def for_cohort(self, n_patients: int) -> "TrainingSettings":
-        """The steps and rate that stand for batches of `patients_per_step`, if that is given."""
-        if self.patients_per_step is None:
-            return self
-        wanted = max(math.ceil(n_patients / self.patients_per_step), 1)
-        steps = min(wanted, MAX_DERIVED_STEPS)
-        rate = min(self.peak_rate * wanted / steps, max(self.peak_rate, MAX_MERGED_RATE))
-        return replace(self, steps_per_epoch=steps, peak_rate=rate, patients_per_step=None)
-
     def fresh_model(self, name: str, extractor: Extractor) -> BagModel:
         """An untrained model. Equal seeds give equal weights."""
         network, width = ARCHITECTURES[self.architecture], extractor.num_features
@@ -78,8 +71,11 @@ class TrainingSettings:
         return BagModel(name, extractor, network, weights)
 
     def rate(self, step: int) -> float:
-        """The rate of a step, counted from 0: half a cosine up to the peak, another down to 0."""
-        progress = step / (self.epochs * self.steps_per_epoch)
+        """The rate of an exact step, counted from 0."""
+        return self.rate_at(step / (self.epochs * self.steps_per_epoch))
+
+    def rate_at(self, progress: float) -> float:
+        """The rate after this share of the training: half a cosine up, and another down to 0."""
         if progress < WARM_UP_SHARE:
             return _ease(self.peak_rate / WARM_UP_FACTOR, self.peak_rate, progress / WARM_UP_SHARE)
         return _ease(self.peak_rate, 0.0, (progress - WARM_UP_SHARE) / (1 - WARM_UP_SHARE))
@@ -89,19 +85,19 @@ class TrainingSettings:
 DEFAULT_TRAINING = TrainingSettings(patients_per_step=1)
 
 
+@dataclass
 class AdamW:
     """The optimiser state of one model."""
 
-    def __init__(self, settings: TrainingSettings):
-        self._settings = settings
-        self._moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        self._n_steps = 0
+    settings: TrainingSettings
+    moments: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    n_steps: float = 0
 
-    def step(self, weights: Weights, gradient: Weights) -> Weights:
-        """New weights after one more step. The given ones are not changed."""
-        rate = self._settings.rate(self._n_steps)
-        self._n_steps += 1
-        shrink = 1 - rate * self._settings.weight_decay
+    def step(self, weights: Weights, gradient: Weights, rate: float | None = None) -> Weights:
+        """New weights after one more step, by default at the rate that its number has."""
+        rate = self.settings.rate(self.n_steps) if rate is None else rate
+        self.n_steps += 1
+        shrink = 1 - rate * self.settings.weight_decay
         return {
             name: values * shrink - rate * self._direction(name, gradient[name])
             for name, values in weights.items()
@@ -109,12 +105,12 @@ class AdamW:
 
     def _direction(self, name: str, gradient: np.ndarray) -> np.ndarray:
         fast, slow = MOMENT_DECAYS
-        mean, square = self._moments.get(name, (0.0, 0.0))
+        mean, square = self.moments.get(name, (0.0, 0.0))
         mean = fast * mean + (1 - fast) * gradient
         square = slow * square + (1 - slow) * gradient**2
-        self._moments[name] = mean, square
-        deviation = np.sqrt(square / (1 - slow**self._n_steps))
-        return mean / (1 - fast**self._n_steps) / (deviation + EPSILON)
+        self.moments[name] = mean, square
+        deviation = np.sqrt(square / (1 - slow**self.n_steps))
+        return mean / (1 - fast**self.n_steps) / (deviation + EPSILON)
 
 
 def _ease(start: float, end: float, progress: float) -> float:

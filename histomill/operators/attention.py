@@ -138,12 +138,12 @@ def ensemble_calls(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def validation_loss(scores: DataFrame) -> DataFrame:
+def validation_loss(scores: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     """Per model, the mean cross-entropy of its scores: plain, and with both classes alike."""
     positive, negative = (f"avg(loss) FILTER (WHERE y_true = {label})" for label in (1, 0))
     return (
-        scores.select("model", "y_true", *named(loss=cross_entropy("log_odds", "y_true")))
-        .groupBy("model")
+        scores.select(*keys, "y_true", *named(loss=cross_entropy("log_odds", "y_true")))
+        .groupBy(*keys)
         .agg(
             *named(
                 n_patients="count(*)",

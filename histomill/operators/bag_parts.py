@@ -1,5 +1,6 @@
 """Patient bags laid out for training: shuffled once, into random parts of bounded size."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -8,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from histomill.functions.arrow import (
     Batches,
@@ -57,7 +59,8 @@ class BagParts:
 
     A row has ``patient``, ``y_true``, ``fold``, ``part``, ``n_parts``, ``n_tiles`` and the
     float32 ``vectors`` end to end, which tasks can use without conversion in every epoch.
-    `in_training` are those of the `rows` that some epoch uses.
+    `in_training` are those of the `rows` that some epoch uses, in `n_partitions`. For
+    mini-batches, each of those holds all parts of the patients that one task steps through.
     """
 
     rows: DataFrame
@@ -135,9 +138,13 @@ def stored_bag_parts(
     What a lost executor held is simply read again, without repeating the shuffle.
     """
     with temporary_table(bag_parts(cohort, vectors, extractor, settings, folds)) as rows:
-        cached = rows.where(f"part < {settings.epochs}" if settings.bag_size else "true").persist()
+        used = rows.where(f"part < {settings.epochs}" if settings.bag_size else "true")
+        if n_tasks := settings.patients_per_step and _count_tasks(cohort, settings):
+            draw = seeded_draw(settings.seed, "'task'", "patient")
+            used = used.repartitionById(n_tasks, F.expr(f"int(pmod({draw}, {n_tasks}))"))
+        cached = used.persist()
         try:
-            yield _described(rows, cached)
+            yield _described(rows, cached, n_tasks)
         finally:
             cached.unpersist()
 
@@ -175,11 +182,11 @@ def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
 
 
 def bag_chances(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
-    """Per ``scorer`` and patient of its folds, both class chances of the whole bag."""
+    """Per ``scorer`` and patient of its folds, the whole bag's ``log_odds`` and class chances."""
     return (
         pooled_branches(rows, scorers)
         .groupBy("scorer", "patient", "fold", "y_true")
-        .agg(*named(n_tiles="max(n_tiles)", **class_chances("sum(value)")))
+        .agg(*named(n_tiles="max(n_tiles)", log_odds="sum(value)", **class_chances("sum(value)")))
     )
 
 
@@ -265,7 +272,13 @@ def _pack(batches: Batches) -> Iterator[Columns]:
         yield *batch.drop_columns("tiles").columns, sizes, split_bytes(values, offsets)
 
 
-def _described(rows: DataFrame, cached: DataFrame) -> BagParts:
+def _count_tasks(cohort: DataFrame, settings: TrainingSettings) -> int:
+    """This follows from the cohort alone, so neither the cluster nor a held-out bag changes it."""
+    per_task = max(settings.patients_per_task, settings.patients_per_step)
+    return max(math.ceil(cohort.select("patient").distinct().count() / per_task), 1)
+
+
+def _described(rows: DataFrame, cached: DataFrame, n_partitions: int | None) -> BagParts:
     classes = (
         rows.selectExpr("*", "spark_partition_id() AS partition_id")
         .groupBy("fold", "y_true")
@@ -284,5 +297,5 @@ def _described(rows: DataFrame, cached: DataFrame) -> BagParts:
         cached,
         [ClassSize(*row[:4]) for row in classes],
         n_split_bags=sum(row.n_patients - row.n_entire for row in classes),
-        n_partitions=max((row.last_partition + 1 for row in classes), default=0),
+        n_partitions=n_partitions or max((row.last_partition + 1 for row in classes), default=0),
     )

@@ -1,12 +1,14 @@
-"""Data-parallel training of bag models.
+"""Data-parallel training of bag models, in mini-batches or in exact steps.
 
-A step is one Spark job: tasks add up exact gradients over their cached parts, and only those
-sums, the size of the weights, come back for the optimiser. All models of a cross-validation or
-a sweep take their steps together, so they cost one pass over the data between them.
+For mini-batches, an epoch is one Spark job: tasks step through their own cached patients, and
+their models are averaged. For exact steps, each is a job in which tasks add up gradients. Either
+way only sums the size of the weights come back, and all models of a cross-validation or a sweep
+share every pass over the data.
 """
 
 import logging
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from histomill.functions.arrow import Batches, Columns, map_batches
+from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.sql import named, seeded_draw
-from histomill.models.bags import BagModel, Weights, loss_and_gradient
+from histomill.models.bags import BagModel, Weights, flattened, loss_and_gradient, shaped_like
 from histomill.models.optimiser import AdamW, TrainingSettings
+from histomill.models.replica import Epoch, Moments, Replica, averaged
 from histomill.operators.bag_parts import (
     BagParts,
     PartBatch,
@@ -31,51 +34,65 @@ from histomill.operators.softmax import POOLED_LOGIT
 
 log = logging.getLogger(__name__)
 
-# About how many tasks' gradients any one process adds up.
+# About how many tasks' sums any one process adds up, and the most bytes of them that are collected.
 SUM_FAN_IN = 64
+COLLECTED_BYTES = 256 << 20
 
 # A model whose loss falls by less than this share has learned next to nothing.
 MIN_LOSS_DROP = 0.01
 
-_SUMS_SCHEMA = "trial int, sums binary"
+_SUMS_SCHEMA = "trial int, sums binary, maxima binary"
+
+# Per trial, values that are added over tasks, and values of which the largest counts.
+Totals = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A model in training, and the fold, if any, that it must not see."""
+    """A model in training, the fold, if any, that it must not see, and its `epochs` so far.
+
+    `losses` has the loss before each exact step or, with mini-batches, that of each epoch.
+    """
 
     model: BagModel
     settings: TrainingSettings
     held_out: int | None = None
     losses: tuple[float, ...] = ()
+    epochs: tuple[Epoch, ...] = ()
+
+    def moved_to(self, weights: Weights, loss: float) -> "Trial":
+        """The trial with new weights, and the loss that led to them."""
+        model = replace(self.model, weights=weights)
+        return replace(self, model=model, losses=(*self.losses, loss))
+
+    def after(self, epoch: Epoch) -> "Trial":
+        """The trial with one more epoch on record."""
+        return replace(self, epochs=(*self.epochs, epoch))
 
 
 def train(parts: BagParts, trials: Sequence[Trial]) -> list[Trial]:
-    """Train all trials; each comes back with its weights and the loss before each step.
+    """The trials as the last of `train_by_epoch` leaves them."""
+    return deque(train_by_epoch(parts, trials), maxlen=1).pop()
 
-    Trials may differ in rate and decay, but share the first one's schedule of epochs and batches.
+
+def train_by_epoch(parts: BagParts, trials: Sequence[Trial]) -> Iterator[list[Trial]]:
+    """Train all trials, and yield them as they are at the start and after every epoch.
+
+    Trials may differ in rate and decay, but share the first one's schedule of epochs and batches,
+    for which the `parts` must have been made.
     """
+    schedule, trials = trials[0].settings, list(trials)
+    yield trials
     if not parts.class_sizes:
-        return list(trials)
-    trials = [replace(t, settings=t.settings.for_cohort(parts.n_patients)) for t in trials]
-    schedule, rates = trials[0].settings, sorted({t.settings.peak_rate for t in trials})
-    log.info("Training in %d steps per epoch at peak rates of %s", schedule.steps_per_epoch, rates)
-    optimisers = [AdamW(trial.settings) for trial in trials]
-    for epoch in range(schedule.epochs):
-        for batch in range(schedule.steps_per_epoch):
-            results = losses_and_gradients(parts, trials, epoch, batch)
-            for index, (loss, gradient) in enumerate(results):
-                trial = trials[index]
-                weights = optimisers[index].step(trial.model.weights, gradient)
-                model = replace(trial.model, weights=weights)
-                trials[index] = replace(trial, model=model, losses=(*trial.losses, loss))
-        losses = ", ".join(f"{trial.losses[-1]:.4f}" for trial in trials)
-        log.info("Epoch %d of %d, training loss: %s", epoch + 1, schedule.epochs, losses)
-    for trial in trials:
-        by_epoch = np.reshape(trial.losses, (schedule.epochs, -1)).mean(axis=1)
-        if len(by_epoch) > 1 and by_epoch[-1] > (1 - MIN_LOSS_DROP) * by_epoch[0]:
+        return
+    epochs = _epochs_of_mini_batches if schedule.patients_per_step else _epochs_of_exact_steps
+    for number, trials in enumerate(epochs(parts, trials), 1):
+        losses = ", ".join(f"{trial.epochs[-1].loss:.4f}" for trial in trials)
+        log.info("Epoch %d of %d, training loss: %s", number, schedule.epochs, losses)
+        yield trials
+    for trial in trials if schedule.epochs > 1 else ():
+        if trial.epochs[-1].loss > (1 - MIN_LOSS_DROP) * trial.epochs[0].loss:
             log.warning("The loss of %s has hardly fallen; try a higher rate", trial.model.name)
-    return trials
 
 
 def losses_and_gradients(
@@ -83,17 +100,14 @@ def losses_and_gradients(
 ) -> list[tuple[float, Weights]]:
     """Each trial's class-weighted loss and its gradient, on the bags of one step."""
     schedule = trials[0].settings
-    bag_size = schedule.bag_size
     folds = sorted({size.fold for size in parts.class_sizes})
     scorers = [_scorer(trial, [f for f in folds if f != trial.held_out]) for trial in trials]
-    shares = [schedule.steps_per_epoch * _class_shares(parts, trial.held_out) for trial in trials]
+    shares = [schedule.steps_per_epoch * _class_shares(_class_sizes(parts, t)) for t in trials]
 
     def add_up(batches: Batches) -> Iterator[Columns]:
         totals = {}
         for batch in small_batches(batches):
-            view = PartBatch(batch)
-            if bag_size:
-                view.cap(bag_size, turns=epoch // batch["n_parts"].to_numpy())
+            view = _in_epoch(batch, schedule.bag_size, epoch)
             for index, (network, weights, own_folds) in enumerate(scorers):
                 chosen = np.isin(view.folds, own_folds)
                 if chosen.any():
@@ -102,11 +116,14 @@ def losses_and_gradients(
                     loss, gradient = loss_and_gradient(network, weights, bags, whole)
                     flat = np.concatenate([[loss], *(gradient[name].ravel() for name in weights)])
                     totals[index] = totals.get(index, 0) + flat
-        yield list(totals), [flat.tobytes() for flat in totals.values()]
+        return _as_rows({index: (flat, np.empty(0)) for index, flat in totals.items()})
 
     rows = _step_rows(parts, scorers, schedule, epoch, batch_no).drop("patient")
-    totals = _tree_sum(map_batches(rows, add_up, _SUMS_SCHEMA), parts.n_partitions)
-    return [_unflatten(totals.get(i), trial.model.weights) for i, trial in enumerate(trials)]
+    sums = [np.zeros(1 + len(flattened(trial.model.weights))) for trial in trials]
+    per_task = map_batches(rows, add_up, _SUMS_SCHEMA)
+    for index, (flat, _) in _tree_sum(per_task, parts.n_partitions, _weight_bytes(trials)).items():
+        sums[index] = flat
+    return [(float(s[0]), shaped_like(t.model.weights, s[1:])) for s, t in zip(sums, trials)]
 
 
 def held_out_predictions(parts: BagParts, trials: Sequence[Trial]) -> DataFrame:
@@ -114,19 +131,96 @@ def held_out_predictions(parts: BagParts, trials: Sequence[Trial]) -> DataFrame:
     return bag_chances(parts.rows, [_scorer(trial, [trial.held_out]) for trial in trials])
 
 
+def _epochs_of_mini_batches(parts: BagParts, trials: list[Trial]) -> Iterator[list[Trial]]:
+    moments = [Moments()] * len(trials)
+    for epoch in range(trials[0].settings.epochs):
+        totals, trials = _local_steps(parts, trials, moments, epoch), list(trials)
+        for index, trial in enumerate(trials):
+            weights, done = trial.model.weights, Epoch()
+            if index in totals:
+                flat, moments[index], done = averaged(*totals[index])
+                weights = shaped_like(weights, flat)
+            trials[index] = trial.moved_to(weights, done.loss).after(done)
+        yield trials
+
+
+def _local_steps(
+    parts: BagParts, trials: Sequence[Trial], moments: Sequence[Moments], epoch: int
+) -> Totals:
+    """One job in which every task steps through its patients, in an order of this epoch's own.
+
+    A patient's place in that order is a seeded draw between 0 and 1, which also tells how far the
+    epoch has come. So tasks follow one schedule of rates without knowing each other's sizes.
+    """
+    schedule = trials[0].settings
+    class_sizes = [_class_sizes(parts, trial) for trial in trials]
+    class_weights = [sizes.sum() * _class_shares(sizes) for sizes in class_sizes]
+
+    def step_through(batches: Batches) -> Iterator[Columns]:
+        replicas = [Replica(t.model, m, t.settings, epoch) for t, m in zip(trials, moments)]
+        for batch in small_batches(batches):
+            view = _in_epoch(batch, schedule.bag_size, epoch)
+            for replica, trial, weights in zip(replicas, trials, class_weights):
+                if (chosen := view.folds != trial.held_out).any():
+                    replica.learn(view.bags(chosen, weights), batch["progress"].to_numpy()[chosen])
+        results = (replica.finish() for replica in replicas)
+        return _as_rows({index: result for index, result in enumerate(results) if result})
+
+    draw = seeded_draw(schedule.seed, str(epoch), "patient")
+    rows = (
+        parts.in_training.where(f"part = {epoch} % n_parts")
+        .select("*", *named(progress=f"shiftrightunsigned({draw}, 11) / {float(1 << 53)}D"))
+        .sortWithinPartitions("progress", "patient")
+        .drop("patient")
+    )
+    per_task = map_batches(rows, step_through, _SUMS_SCHEMA)
+    return _tree_sum(per_task, parts.n_partitions, 3 * _weight_bytes(trials))
+
+
+def _epochs_of_exact_steps(parts: BagParts, trials: list[Trial]) -> Iterator[list[Trial]]:
+    optimisers = [AdamW(trial.settings) for trial in trials]
+    n_steps = trials[0].settings.steps_per_epoch
+
+    def summary(trial: Trial, epoch: int) -> Epoch:
+        n_patients, loss = int(_class_sizes(parts, trial).sum()), np.mean(trial.losses[-n_steps:])
+        rates = map(trial.settings.rate, range(epoch * n_steps, (epoch + 1) * n_steps))
+        return Epoch(n_patients, n_steps, max_rate=max(rates), loss=float(loss))
+
+    for epoch in range(trials[0].settings.epochs):
+        for batch_no in range(n_steps):
+            results = losses_and_gradients(parts, trials, epoch, batch_no)
+            trials = [
+                trial.moved_to(optimiser.step(trial.model.weights, gradient), loss)
+                for trial, optimiser, (loss, gradient) in zip(trials, optimisers, results)
+            ]
+        trials = [trial.after(summary(trial, epoch)) for trial in trials]
+        yield trials
+
+
 def _scorer(trial: Trial, folds: Sequence[int]) -> Scorer:
     return Scorer(trial.model.network, trial.model.weights, folds)
 
 
-def _class_shares(parts: BagParts, held_out: int | None) -> np.ndarray:
-    """What one patient of each class counts, so that the classes present weigh the same."""
+def _class_sizes(parts: BagParts, trial: Trial) -> np.ndarray:
     sizes = np.zeros(2)
     for size in parts.class_sizes:
-        if size.fold != held_out:
+        if size.fold != trial.held_out:
             sizes[size.y_true] += size.n_patients
+    return sizes
+
+
+def _class_shares(sizes: np.ndarray) -> np.ndarray:
+    """What one patient of each class counts, so that the classes present weigh the same."""
     return 1 / np.maximum(sizes * np.count_nonzero(sizes), 1)
 
 
+def _in_epoch(batch: pa.RecordBatch, bag_size: int | None, epoch: int) -> PartBatch:
+    view = PartBatch(batch)
+    if bag_size:
+        view.cap(bag_size, turns=epoch // batch["n_parts"].to_numpy())
+    return view
+
+
 def _step_rows(
     parts: BagParts,
     scorers: Sequence[Scorer],
@@ -168,28 +262,32 @@ def _whole_bag_terms(
     return whole[0, chosen], whole[1, chosen]
 
 
-def _tree_sum(sums: DataFrame, n_partitions: int) -> dict[int, np.ndarray]:
+def _weight_bytes(trials: Sequence[Trial]) -> int:
+    return sum(values.nbytes for trial in trials for values in trial.model.weights.values())
+
+
+def _tree_sum(per_task: DataFrame, n_tasks: int, bytes_per_task: int) -> Totals:
+    """Merge the tasks' totals in executors, until what is left is small enough to collect."""
+
     def merge(batches: Batches) -> Iterator[Columns]:
-        totals = _added(row for b in batches for row in zip(*b.to_pydict().values()))
-        yield list(totals), [flat.tobytes() for flat in totals.values()]
+        return _as_rows(_merged(row for b in batches for row in zip(*b.to_pydict().values())))
 
-    while n_partitions > SUM_FAN_IN:
-        n_partitions = math.ceil(n_partitions / SUM_FAN_IN)
+    while n_tasks > SUM_FAN_IN or (n_tasks > 1 and n_tasks * bytes_per_task > COLLECTED_BYTES):
+        n_tasks = math.ceil(n_tasks / SUM_FAN_IN)
         # Routing by origin, not in turn, sends a retried task's sums where the first went.
-        routed = sums.selectExpr("*", "spark_partition_id() AS origin")
-        routed = routed.repartition(n_partitions, "origin").drop("origin")
-        sums = map_batches(routed, merge, _SUMS_SCHEMA)
-    return _added(sums.collect())
+        routed = per_task.selectExpr("*", "spark_partition_id() AS origin")
+        routed = routed.repartition(n_tasks, "origin").drop("origin")
+        per_task = map_batches(routed, merge, _SUMS_SCHEMA)
+    return _merged(per_task.collect())
 
 
-def _added(rows: Iterable[tuple[int, bytes]]) -> dict[int, np.ndarray]:
-    totals = {}
-    for trial, packed in rows:
-        totals[trial] = totals.get(trial, 0) + np.frombuffer(packed)
-    return totals
+def _as_rows(totals: Totals) -> Iterator[Columns]:
+    return as_columns((trial, *map(np.ndarray.tobytes, both)) for trial, both in totals.items())
 
 
-def _unflatten(flat: np.ndarray | None, like: Weights) -> tuple[float, Weights]:
-    ends = np.cumsum([1, *(values.size for values in like.values())])
-    loss, *pieces = np.split(np.zeros(ends[-1]) if flat is None else flat, ends[:-1])
-    return float(loss[0]), {n: p.reshape(like[n].shape) for n, p in zip(like, pieces)}
+def _merged(rows: Iterable[tuple[int, bytes, bytes]]) -> Totals:
+    totals = {}
+    for trial, *packed in rows:
+        (sums, maxima), (earlier, largest) = map(np.frombuffer, packed), totals.get(trial, (0, 0))
+        totals[trial] = earlier + sums, np.maximum(largest, maxima)
+    return totals

@@ -16,9 +16,10 @@ from histomill.sources.study_folder import StudyFolder
 from histomill.sources.tables import StudyTables
 from histomill.workspace import materialise, scratch_folder
 
-# Twenty steps over the whole cohort call for a far higher rate than thousands of small ones.
-FULL_BATCH = TrainingSettings(peak_rate=5e-2)
-FULL_BATCH_DEEP = TrainingSettings(peak_rate=1e-2)
+# A few hundred steps call for a far higher rate than the default, which suits many thousands.
+TRAINING = TrainingSettings(peak_rate=2e-2, patients_per_step=32)
+DEEP_TRAINING = replace(TRAINING, peak_rate=5e-3)
+CAUTIOUS_TRAINING = TrainingSettings(peak_rate=1e-4, patients_per_step=64)
 
 SWEEP_RATES = (1e-4, 1e-2, 5e-2)
 SWEEP_DECAYS = (1e-5, 1e-2)
@@ -26,22 +27,30 @@ SWEEP_DECAYS = (1e-5, 1e-2)
 
 def cross_validate_mil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the attention model, from three patient-level folds."""
-    return _out_of_fold(spark, data_dir, FULL_BATCH)
+    return _out_of_fold(spark, data_dir, TRAINING)
 
 
 def cross_validate_clam_sb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the clustering-constrained model with a single branch."""
-    return _out_of_fold(spark, data_dir, replace(FULL_BATCH_DEEP, architecture="clam_sb"))
+    return _out_of_fold(spark, data_dir, replace(DEEP_TRAINING, architecture="clam_sb"))
 
 
 def cross_validate_clam_mb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the clustering-constrained model with a branch per class."""
-    return _out_of_fold(spark, data_dir, replace(FULL_BATCH_DEEP, architecture="clam_mb"))
+    return _out_of_fold(spark, data_dir, replace(DEEP_TRAINING, architecture="clam_mb"))
 
 
 def cross_validate_transmil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the transformer model, in which tiles attend to each other."""
-    return _out_of_fold(spark, data_dir, replace(FULL_BATCH_DEEP, architecture="transmil"))
+    return _out_of_fold(spark, data_dir, replace(DEEP_TRAINING, architecture="transmil"))
+
+
+def mil_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's training and held-out loss per epoch, at a rate of 1e-4 in steps of 64."""
+    tables, folders = StudyTables(spark, data_dir), _new_folders(spark)
+    inputs = tables.training_cohort(), tables["tile_features"], tables.extractors[EXTRACTOR]
+    trained = train.train_folds(*inputs, folders, {None: CAUTIOUS_TRAINING}, with_curves=True)
+    return folders.learning_curves(trained.runs[0])
 
 
 def mil_option_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +63,7 @@ def mil_option_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         _new_folders(spark),
         SWEEP_RATES,
         SWEEP_DECAYS,
+        TRAINING,
     )
 
 
@@ -65,7 +75,7 @@ def extractor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["tile_features"],
         tables.extractors,
         _new_folders(spark),
-        FULL_BATCH,
+        TRAINING,
     )
 
 
@@ -83,7 +93,7 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     annotations, vectors = materialise(tables.annotations()), tables["tile_features"]
     cohort = training_cohort(annotations)
     model = train.train_final_model(
-        cohort, vectors, tables.extractors[EXTRACTOR], _new_folders(spark), FULL_BATCH
+        cohort, vectors, tables.extractors[EXTRACTOR], _new_folders(spark), TRAINING
     )
     return predict(cohort.union(unlabelled_cohort(annotations)), vectors, model)
 
@@ -91,7 +101,7 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def slides_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from listing, sheets and raw tiles to one row of results."""
     tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "study")
-    return run_study(tables, folder, tables.extractors[EXTRACTOR], training=FULL_BATCH)
+    return run_study(tables, folder, tables.extractors[EXTRACTOR], training=TRAINING)
 
 
 def study_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +109,7 @@ def study_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "study")
     set_up_study(tables.config(), tables["slide_listing"], folder)
     inputs = tables, StudyFolder(spark, folder), tables.extractors[EXTRACTOR]
-    return run_from_folder(*inputs, FULL_BATCH, all_cancer_types=True, dx_only=True)
+    return run_from_folder(*inputs, TRAINING, all_cancer_types=True, dx_only=True)
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str, settings: TrainingSettings) -> DataFrame:

@@ -2,10 +2,12 @@
 
     ROOT/RUN/foldN/MODEL_TAG/predictions.parquet   held-out predictions of a fold
     ROOT/RUN/foldN/MODEL_TAG/model.parquet         the model that made them
+    ROOT/RUN/foldN/MODEL_TAG/learning.parquet      its losses after every epoch, if asked for
     ROOT/RUN/oof_predictions.parquet               all folds, pooled
     ROOT/RUN/rejected_predictions.parquet          fold rows with a bad label or score
     ROOT/RUN/roc_curves.parquet, pr_curves.parquet the points of the pooled and per-fold curves
-    ROOT/RUN/settings.json, summary.json
+    ROOT/RUN/settings.json, epochs.json            what was asked for, and the steps taken
+    ROOT/RUN/summary.json
 
 Every kind of output is written for all runs in one job.
 """
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.functions.sql import decode, literal, named
 from histomill.models.bags import BagModel, BagNetwork
 from histomill.models.extractors import Extractor
+from histomill.operators.learning_curves import CURVE_SCHEMA
 from histomill.operators.predictions import IS_USABLE, OOF_COLUMNS, PREDICTIONS_FILE
 from histomill.sources.files import Folder, safe_name
 
 RunFold = tuple[str, int]
 
 MODEL_FILE = "model.parquet"
+LEARNING_FILE = "learning.parquet"
 POOLED_FILE = "oof_predictions.parquet"
 REJECTED_FILE = "rejected_predictions.parquet"
 
@@ -80,6 +84,21 @@ class RunFolders:
         """Save each fold's predictions in its folder."""
         self._write_per_fold(rows.select(*OOF_COLUMNS), folds, f"{model_tag}/{PREDICTIONS_FILE}")
 
+    def write_learning_curves(
+        self, curves: DataFrame, run_folds: Mapping[str, RunFold], model_tag: str
+    ) -> None:
+        """Save the curve of each ``model`` in the folder of its run and fold."""
+        targets = {
+            (model,): f"{run}/fold{fold}/{model_tag}/{LEARNING_FILE}"
+            for model, (run, fold) in run_folds.items()
+        }
+        self.folder.write_apart(curves, ["model"], targets)
+
+    def learning_curves(self, run: str) -> DataFrame:
+        """The stored learning curves of a run's folds."""
+        own = Folder(self.spark, self.folder / self._folder_of(run))
+        return own.read_parquet(own.glob(f"fold*/*/{LEARNING_FILE}"), CURVE_SCHEMA)
+
     def write_model(self, run: str, model: BagModel) -> str:
         """Save the one model of a run without folds; return the folder for `read_model`."""
         self._model_rows([model]).write.parquet(self.folder / f"{run}/{MODEL_FILE}")

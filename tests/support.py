@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -53,6 +55,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the jobs and stages that it ran, and the bytes that it read from files."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+
+    def bytes_read() -> int:
+        return sum(counters.getBytesRead() for counters in file_systems.getAllStatistics())
+
+    before, tracker = bytes_read(), context.statusTracker()
+    context.addJobTag(tag)
+    try:
+        # Vectored reads pass the file system's counters by.
+        with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            yield work
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = [tracker.getStageInfo(n) for job in jobs for n in tracker.getJobInfo(job).stageIds]
+    n_stages = sum(bool(stage and stage.numCompletedTasks) for stage in stages)
+    work.update(jobs=len(jobs), stages=n_stages, bytes_read=bytes_read() - before)
+
+
 def table(spark: SparkSession, name_or_schema: str, rows: Rows) -> DataFrame:
     return small_table(spark, rows, TABLES.get(name_or_schema, name_or_schema))
 

@@ -127,14 +127,6 @@ def test_the_transformer_scores_a_large_bag_as_in_one_process(odd, seed, bag_siz
     assert (found.n_tiles, found.y_pred1) == (5000, pytest.approx(sigmoid(log_odds), rel=1e-10))
 
 
-def test_small_steps_are_merged_into_few_with_a_higher_rate():
-    settings = TrainingSettings(patients_per_step=10)
-    schedules = [settings.for_cohort(n_patients) for n_patients in (0, 20, 400, 10**9)]
-    assert [s.steps_per_epoch for s in schedules] == [1, 2, 2, 2]
-    assert [s.peak_rate for s in schedules] == pytest.approx([1e-4, 1e-4, 2e-3, 2e-2])
-    assert SHORT.for_cohort(400) == SHORT
-
-
 def test_a_loss_that_stays_put_and_a_fold_without_a_class_are_warned_of(odd, tmp_path, log):
     folders, slow = RunFolders(odd.spark, str(tmp_path)), replace(SHORT, peak_rate=1e-6)
     train.train_folds(*inputs(odd), folders, {None: slow}, folds=5)
