@@ -41,6 +41,7 @@ _OUTPUT = _option("--output", "folder to write to", required=True)
 _ANNOTATIONS = _option("--annotations", "the CSV that annotate wrote", required=True)
 _STORE = _option("--store", "folder of the bag store", required=True)
 _STUDY_FOLDER = _option("--study-folder", "study whose settings give the places not named here")
+_FILES = _option("--files", "where the slide files are", choices=commands.FILES, default="archive")
 _MOUNT = _option("--mount", "where executors see the archive", nargs=2, metavar=("URI", "FOLDER"))
 _DRY_RUN = _switch("--dry-run", "only report what would be done")
 _SEED = _option("--seed", "seed of samples, folds and weights", type=int, default=defaults.SEED)
@@ -58,9 +59,9 @@ _COHORT = [
     _switch("--dx-only", "use diagnostic slides only"),
 ]
 _SLIDES_PER_BATCH = _setting(ExtractionOptions, "slides_per_batch", int, "slides in a batch")
+_SAMPLE = _setting(ExtractionOptions, "sample", int, "extract only this many slides per class")
 _EXTRACTION = [
     _setting(ExtractionOptions, "normaliser", str, "stain normalisation", choices=NORMALISERS),
-    _setting(ExtractionOptions, "sample", int, "extract only this many slides per class"),
     _SLIDES_PER_BATCH,
     _setting(ExtractionOptions, "commit_gb", float, "most raw tiles to work on at once, in GB"),
     _setting(ExtractionOptions, "batches_per_commit", int, "most batches to work on at once"),
@@ -102,11 +103,12 @@ _COMMANDS: dict[Callable, list[Option]] = {
         ),
     ],
     commands.merge: [_TABLES, _OUTPUT, _SHEETS],
+    commands.audit_files: [_TABLES, _OUTPUT, _FILES, _MOUNT],
     commands.cut: [
         _TABLES,
         *_or_from_study(_ANNOTATIONS),
         _OUTPUT,
-        _option("--files", "where the slide files are", choices=commands.FILES, default="archive"),
+        _FILES,
         _MOUNT,
         _option("--tile-px", "side of a tile in pixels", type=int, default=defaults.TILE_PX),
         _option("--tile-um", "side of a tile in microns", type=float, default=defaults.TILE_UM),
@@ -120,11 +122,17 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _option("--tile-images", "folder of SLIDE/X_Y images to use instead of slide_tiles"),
         *_EXTRACTOR,
         *_EXTRACTION,
+        _SAMPLE,
         _SEED,
         _DRY_RUN,
     ],
     commands.leftovers: [_STORE],
     commands.import_vectors: [_TABLES, _STORE],
+    commands.compact: [
+        _STORE,
+        _OUTPUT,
+        _option("--tables", "also leave out the bags of slides that the listing here lacks"),
+    ],
     commands.clean: [_TABLES, _ANNOTATIONS, _OUTPUT, _EXTRACTOR[0], _DRY_RUN],
     commands.train: [
         *_TRAINING,
@@ -152,6 +160,17 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _option("--model-folder", "folder that holds the model.parquet", required=True),
         *_NETWORK,
     ],
+    commands.predict_files: [
+        _TABLES,
+        _OUTPUT,
+        _FILES,
+        _MOUNT,
+        _MODEL,
+        _option("--model-folder", "folder of a run's model.parquet, to use instead of --model"),
+        _NETWORK[0],
+        *_EXTRACTOR,
+        *_EXTRACTION,
+    ],
     commands.evaluate: [
         *_or_from_study(_option("--output", "folder of one run, or one that holds runs")),
         _option("--model-tag", "preferred folder within a fold", default=defaults.MODEL_TAG),
@@ -161,6 +180,7 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _TABLES,
         _OUTPUT,
         *_EXTRACTION,
+        _SAMPLE,
         *_COHORT,
         *_SCHEDULE,
         *_FRESH_RATES,

@@ -14,12 +14,14 @@ from histomill.jobs import extract as extraction
 from histomill.jobs import maintain
 from histomill.jobs import predict as prediction
 from histomill.jobs import train as training
+from histomill.jobs.audit_files import audit_slide_files, quarantine_files
 from histomill.jobs.project import set_up_study
 from histomill.jobs.study import run_study
 from histomill.models.extractors import Extractor, pretrained_extractor
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
-from histomill.operators.cutting import cut_tiles, with_mounted_paths
+from histomill.operators.cutting import cut_tiles, survey_files, with_mounted_paths
+from histomill.operators.inventory import best_copies
 from histomill.operators.joins import Lookup
 from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
@@ -82,11 +84,20 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     write_annotations(stored.read(), args.output)
 
 
+def audit_files(spark: SparkSession, args: Namespace) -> None:
+    """Check every slide file and all its blocks, and list the faulty ones with their reasons."""
+    tables = StudyTables(spark, args.tables)
+    files = _slide_files(tables, best_copies(tables["slide_listing"]), args)
+    audit = audit_slide_files(files, tables["slide_scans"], args.output)
+    audit.write.parquet(f"{args.output}/slide_file_audit.parquet")
+
+
 def cut(spark: SparkSession, args: Namespace) -> None:
     """Cut the cohort's slide files into a new slide_tiles table."""
     cohort = annotation.load_extraction_cohort(spark, _annotations_path(spark, args))
     files = _slide_files(StudyTables(spark, args.tables), cohort, args)
     wanted = Lookup.of(cohort.select("slide"), "slide").attach(files, "left_semi")
+    quarantine_files(survey_files(wanted, args.tile_um), args.output)
     tiles = cut_tiles(wanted, args.tile_px, args.tile_um)
     tiles.write.options(**WIDE_ROW_OPTIONS).parquet(f"{args.output}/slide_tiles.parquet")
 
@@ -122,7 +133,14 @@ def leftovers(spark: SparkSession, args: Namespace) -> None:
 def import_vectors(spark: SparkSession, args: Namespace) -> None:
     """Validate tile_features into a bag store."""
     tables = StudyTables(spark, args.tables)
-    maintain.import_vectors(tables["tile_features"], tables.extractors, BagStore(spark, args.store))
+    maintain.import_vectors(tables.vectors(), tables.extractors, BagStore(spark, args.store))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy a bag store into a new one without replaced bags, or those of unlisted slides."""
+    old, new = BagStore(spark, args.store), BagStore(spark, args.output)
+    listed = best_copies(StudyTables(spark, args.tables)["slide_listing"]) if args.tables else None
+    maintain.compact_store(old, new, listed).write.parquet(new.folder / "compaction.parquet")
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +192,19 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     scores.write.parquet(f"{args.output}/scores.parquet")
 
 
+def predict_files(spark: SparkSession, args: Namespace) -> None:
+    """Score patients straight from their slide files, without annotations. It can be resumed."""
+    tables = StudyTables(spark, args.tables)
+    if args.model_folder:
+        network = ARCHITECTURES[args.architecture]
+        model = read_model(spark, args.model_folder, network, _extractor(tables, args))
+    else:
+        model = tables.models[args.model]
+    listed, options = tables["slide_listing"], _settings(extraction.ExtractionOptions, args)
+    files = _slide_files(tables, best_copies(listed), args)
+    prediction.predict_from_files(listed, files, model, args.output, options)
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Write pooled predictions, curves and a summary for one run, or for all in a folder."""
     if args.tables:

@@ -21,6 +21,13 @@ _ENCODING = [
     (284, [1], [1]),
     (317, [1], [1]),
 ]
+_COMPRESSION = 259, 317
+
+# How the other kinds of TIFF begin.
+_OTHER_SIGNATURES = {b"MM\0*": "big_endian", b"II+\0": "big_tiff", b"MM\0+": "big_tiff"}
+
+# A task decodes whole blocks, so a header must not be able to claim any size for them.
+MAX_BLOCK_PX = 8192
 
 # The field types ASCII, SHORT and LONG.
 _FIELD_TYPES = {2: np.dtype("u1"), 3: np.dtype("<u2"), 4: np.dtype("<u4")}
@@ -37,21 +44,32 @@ class Scan(NamedTuple):
     block_lengths: list[int]
 
 
-def read_scan(file: pa.NativeFile) -> Scan | None:
-    """The scan's layout, or None if the file holds none of the supported kind.
+class UnreadableScan(Exception):
+    """A file holds no scan of the supported kind. The message is a short reason."""
+
 
-    A failure of the storage is no property of the file, and is raised.
-    """
+def read_scan(file: pa.NativeFile) -> Scan:
+    """The scan's layout. A failure of the storage is no `UnreadableScan`, and is raised as it is."""
+    if not file.size():
+        raise UnreadableScan("empty")
+    if (signature := read_span(file, 0, 4)) != b"II*\0":
+        raise UnreadableScan(_OTHER_SIGNATURES.get(signature, "not_tiff"))
     try:
         tags = _first_directory(file)
-        [width], [height], [side] = tags[_WIDTH], tags[_HEIGHT], tags[_BLOCK_WIDTH]
-        blocks = tags[_BLOCK_OFFSETS], tags[_BLOCK_LENGTHS]
+        [width], [height] = tags[_WIDTH], tags[_HEIGHT]
+        if _BLOCK_WIDTH not in tags:
+            raise UnreadableScan("not_tiled")
+        [side], blocks = tags[_BLOCK_WIDTH], (tags[_BLOCK_OFFSETS], tags[_BLOCK_LENGTHS])
         n_blocks = math.ceil(width / side) * math.ceil(height / side)
     except (KeyError, ValueError, ZeroDivisionError, struct.error):
-        return None
-    is_supported = all(tags.get(tag, default) == wanted for tag, default, wanted in _ENCODING)
-    if not is_supported or tags.get(_BLOCK_HEIGHT) != [side] or {*map(len, blocks)} != {n_blocks}:
-        return None
+        raise UnreadableScan("broken_directory") from None
+    for tag, default, wanted in _ENCODING:
+        if tags.get(tag, default) != wanted:
+            raise UnreadableScan("other_compression" if tag in _COMPRESSION else "not_rgb")
+    if {*map(len, blocks)} != {n_blocks} or max(width, height) >= 2**31:
+        raise UnreadableScan("broken_directory")
+    if tags.get(_BLOCK_HEIGHT) != [side] or side > MAX_BLOCK_PX:
+        raise UnreadableScan("odd_blocks")
     description = "".join(chr(code & 0xFF) for code in tags.get(_DESCRIPTION, []))
     mpp = re.search(r"(?:^|\|)\s*MPP\s*=\s*([0-9]*\.?[0-9]+)", description)
     return Scan(width, height, mpp and float(mpp[1]), side, *blocks)
@@ -64,9 +82,7 @@ def read_span(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def _first_directory(file: pa.NativeFile) -> dict[int, list[int]]:
-    signature, start = struct.unpack("<4sI", read_span(file, 0, 8))
-    if signature != b"II*\0":
-        raise ValueError("not a little-endian TIFF")
+    [start] = struct.unpack("<I", read_span(file, 4, 4))
     [n_entries], tags = struct.unpack("<H", read_span(file, start, 2)), {}
     [entries] = struct.unpack(f"{12 * n_entries}s", read_span(file, start + 2, 12 * n_entries))
     for tag, field_type, count, data in struct.iter_unpack("<HHI4s", entries):

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -9,25 +10,30 @@ from pyspark.sql import DataFrame
 
 from histomill.defaults import SEED, SLIDES_PER_BATCH
 from histomill.functions.sql import named, total
+from histomill.jobs.audit_files import quarantine_files
 from histomill.models.extractors import Extractor
 from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.embedding import embed_tiles
 from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
+from histomill.operators.pooling import mean_pool
 from histomill.operators.splits import balanced_sample
 from histomill.operators.staining import NORMALISERS, prepare_tiles
 from histomill.operators.store_files import extraction_plan, sighted_progress
-from histomill.operators.vectors import mean_pool
 from histomill.sources.bag_store import BagStore, Confirmation
 from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.files import safe_name
 from histomill.sources.quarantine import quarantine, read_quarantine
-from histomill.sources.tile_records import RECORDS_SCHEMA, TileRecords
-from histomill.sources.tile_sources import ScannerFiles, SlideRange, TileSource, TileTable
+from histomill.sources.tile_records import RECORDS_SCHEMA, TileRecords, is_in_store
+from histomill.sources.tile_sources import TileSource, TileTable, by_range
 from histomill.workspace import materialise_and_measure, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
 
+class ExtractorFailure(RuntimeError):
+    """An extractor gives only unusable vectors, so going on would waste the cluster's time."""
+
+
 @dataclass(frozen=True)
 class ExtractionOptions:
     """How to extract.
@@ -82,9 +88,8 @@ class Plan:
         n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
         return Lookup.at_most(n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes), rows, "slide")
 
-    def commits(self, source: TileSource, options: ExtractionOptions) -> list[Commit]:
-        """Fill commits with batches, in order, as far as the options allow."""
-        sizes = source.sizes(self.batches(1, self.n_batches))
+    def commits(self, sizes: DataFrame, options: ExtractionOptions) -> list[Commit]:
+        """Fill commits with batches, in order, as far as the options and slides' `sizes` allow."""
         batches = (
             self.slides.where("batch_no IS NOT NULL")
             .join(sizes, "slide", "left")
@@ -108,12 +113,18 @@ class Plan:
 
 @dataclass(frozen=True)
 class Extraction:
-    """The plan that an extraction started from, and what came of it."""
+    """The plan that an extraction started from, its source's `sizes`, and what came of it.
+
+    Recovered bags are those that a stopped run had written; the plan counts them as done.
+    """
 
     plan: Plan
+    sizes: DataFrame | None = None
     n_new_bags: int = 0
+    n_recovered_bags: int = 0
     n_refused_bags: int = 0
     n_bad_tiles: int = 0
+    n_bad_files: int = 0
 
 
 def plan_extraction(
@@ -143,42 +154,64 @@ def extract_features(
     store: BagStore,
     sightings: DataFrame | None = None,
     options: ExtractionOptions = ExtractionOptions(),
+) -> Extraction:
+    """`extract_slides` for the labelled primary tumour slides, or for a sample of them."""
+    cohort = extraction_cohort(annotations)
+    if options.sample is not None:
+        cohort = balanced_sample(cohort, options.sample, options.seed)
+        if not options.dry_run:
+            path = write_annotations(cohort, store.folder.path, "sampled_annotations")
+            cohort = read_annotations(annotations.sparkSession, path)
+    source = TileTable(tiles) if isinstance(tiles, DataFrame) else tiles
+    return extract_slides(cohort, source, extractor, store, sightings, options)
+
+
+def extract_slides(
+    cohort: DataFrame,
+    source: TileSource,
+    extractor: Extractor,
+    store: BagStore,
+    sightings: DataFrame | None = None,
+    options: ExtractionOptions = ExtractionOptions(),
 ) -> Extraction:
     """Filter, normalise and embed the tiles of each cohort slide that has no bag yet.
 
     A slide is done if the store has confirmed its bag, or if `sightings` of an existing file
     store show one. Everything else about a stopped run is found again in the store alone. A store
-    whose bags of this extractor were made in another way is refused.
+    whose bags of this extractor were made in another way is refused. A commit that refuses a
+    batch's worth of bags and confirms none raises `ExtractorFailure`; else every slide is tried.
     """
-    source = TileTable(tiles) if isinstance(tiles, DataFrame) else tiles
-    records = _records(store, extractor, options.normaliser)
-    cohort = extraction_cohort(annotations)
+    records = TileRecords(store.journal, f"records/{safe_name(extractor.name)}/{options.normaliser}")
+    counts = Counter()
     if not options.dry_run:
         store.register(extractor, options.normaliser)
-    if options.sample is not None:
-        cohort = balanced_sample(cohort, options.sample, options.seed)
-        if not options.dry_run:
-            path = write_annotations(cohort, store.folder.path, "sampled_annotations")
-            cohort = read_annotations(annotations.sparkSession, path)
+        counts["n_recovered_bags"] = store.recover().n_confirmed
     progress = _progress(store, records, sightings, extractor.name)
     plan = plan_extraction(cohort, progress, options.slides_per_batch)
     if options.dry_run:
         return Extraction(plan)
 
     records.remove_finished(store.manifest(extractor.name))
-    earlier_sets, counts = records.sets(), Counter()
-    for commit in plan.commits(source, options) if plan.n_remaining else ():
-        names = plan.batches(commit.first_batch, commit.last_batch)
-        slides = SlideRange(names, commit.first_slide, commit.last_slide)
-        made = _extract_slides(slides, source, extractor, store, records, earlier_sets, options)
-        counts.update(made)
-        log.info("Confirmed the batches up to %d of %d", commit.last_batch, plan.n_batches)
-        if made["n_refused_bags"] >= plan.slides_per_batch and not made["n_new_bags"]:
-            log.error("Stopping, since %s gave no usable bag in a whole commit", extractor.name)
-            break
+    earlier_sets, to_do = records.sets(), plan.batches(1, plan.n_batches)
+    sizes = source.sizes(to_do)
+    if "reason" in sizes.columns:
+        counts["n_bad_files"] = quarantine_files(sizes, store.folder.path)
+    commits = plan.commits(sizes, options) if plan.n_remaining else []
+    ranges = [(commit.first_slide, commit.last_slide) for commit in commits]
+    with closing(by_range(source.rows, ranges, to_do, store.journal)) as portions:
+        for commit, rows in zip(commits, portions):
+            slides = plan.batches(commit.first_batch, commit.last_batch)
+            made = _commit(slides, rows, source, extractor, store, records, earlier_sets, options)
+            counts.update(made)
+            if made["n_refused_bags"] >= plan.slides_per_batch and not made["n_new_bags"]:
+                raise ExtractorFailure(
+                    f"{extractor.name} gave {made['n_refused_bags']} unusable bags and no good one "
+                    f"in the batches {commit.first_batch} to {commit.last_batch}; mend it and resume"
+                )
+            log.info("Confirmed the batches up to %d of %d", commit.last_batch, plan.n_batches)
     if earlier_sets:
         records.remove_finished(store.manifest(extractor.name))
-    result = Extraction(plan, **counts)
+    result = Extraction(plan, sizes, **counts)
     log.info(
         "Made %d bags, %d in total; %d slides stay to do, %d of them for unusable vectors",
         result.n_new_bags,
@@ -190,72 +223,65 @@ def extract_features(
 
 
 def stale_folders(store: BagStore) -> DataFrame:
-    """The ``kind`` and ``path`` of what stopped runs have left in a store and nothing will read.
+    """The ``kind`` and ``path`` of what stopped runs have left in a store and no reader needs.
 
-    A run deletes only what it wrote itself, so these are for the store's owner to delete.
+    A run deletes only what it wrote itself, so these are for the store's owner to delete, while
+    no job is running. Resume first: a finished write is then confirmed instead of listed.
     """
-    released = [
-        path
-        for folder in store.folder.glob("records/*/*")
-        for path in TileRecords(store.folder.spark, store.folder / folder).released()
-    ]
     rows = [("vectors", path) for path in store.unused_writes()]
-    rows += [("tile_records", path) for path in released]
+    for kind, folder, _ in store.journal.unfinished():
+        if kind != "vectors" and not (kind == "tile_records" and is_in_store(store.folder, folder)):
+            rows.append((kind, store.folder / folder))
     return small_table(store.folder.spark, rows, "kind string, path string")
 
 
-def slide_outcomes(plan: Plan, bags: DataFrame) -> DataFrame:
-    """Per planned slide: "done" before, "extracted" into one of the manifest's `bags`, "empty"."""
-    is_new = "batch_no IS NOT NULL AND n_tiles IS NOT NULL"
-    return plan.slides.join(bags, "slide", "left").select(
-        "slide",
-        "driver",
-        *named(
-            outcome=f"if(batch_no IS NULL, 'done', if({is_new}, 'extracted', 'empty'))",
-            n_tiles=f"if({is_new}, n_tiles, 0)",
-            mean_norm=f"if({is_new}, mean_norm, NULL)",
-        ),
+def slide_outcomes(plan: Plan, store: BagStore, extractor: str) -> DataFrame:
+    """Per planned slide, its ``outcome`` and the size and mean vector length of its new bag.
+
+    The outcome is "done" (before this run), "extracted", "refused" (its bag had an unusable
+    vector) or "empty" (no tile was kept).
+    """
+    refused = store.tombstones(extractor).where("tombstone = 'refused'")["slide", "tombstone"]
+    outcome = "if(batch_no IS NULL, 'done', nvl2(n_tiles, 'extracted', nvl(tombstone, 'empty')))"
+    return (
+        plan.slides.join(store.manifest(extractor), "slide", "left")
+        .join(refused.distinct(), "slide", "left")
+        .select(
+            "slide",
+            "driver",
+            *named(
+                outcome=outcome,
+                n_tiles="if(batch_no IS NULL, 0, coalesce(n_tiles, 0))",
+                mean_norm="if(batch_no IS NULL, NULL, mean_norm)",
+            ),
+        )
     )
 
 
-def file_outcomes(
-    plan: Plan, source: ScannerFiles, store: BagStore, extractor: Extractor
-) -> DataFrame:
+def file_outcomes(extraction: Extraction, store: BagStore, extractor: Extractor) -> DataFrame:
     """Per planned slide, how far it came from its file to a new bag, with the bag's mean vector.
 
-    The ``outcome`` is "done" (before this run), "no_file", "no_tiles", "empty" (no tile was kept)
-    or "extracted". Of the ``n_cut`` tiles, ``n_damaged`` could not be decoded.
+    The ``outcome`` is as in `slide_outcomes`, or else "no_file" or "no_tiles", for which the
+    quarantine has the reasons. Of the ``n_cut`` tiles, ``n_damaged`` could not be decoded.
     """
-    to_do = plan.batches(1, plan.n_batches)
+    plan = extraction.plan
     damaged = read_quarantine(store.folder, "tiles", RECORDS_SCHEMA).groupBy("slide").count()
-    new_vectors = to_do.attach(store.vectors(extractor.name), "left_semi")
-    found = (
-        to_do.attach(source.files.selectExpr("slide", "true AS has_file"), "left_semi")
-        .join(source.sizes(to_do), "slide", "left")
-        .join(damaged, "slide", "left")
-        .join(mean_pool(new_vectors, [extractor]), "slide", "left")
-    )
+    vectors = plan.batches(1, plan.n_batches).prefilter(store.vectors(extractor.name))
+    means = mean_pool(vectors, [extractor])["slide", "mean_features"]
+    found = extraction.sizes.join(damaged, "slide", "left").join(means, "slide", "left")
     outcome = """CASE
-        WHEN batch_no IS NULL THEN 'done'
-        WHEN has_file IS NULL THEN 'no_file'
-        WHEN n_cut IS NULL THEN 'no_tiles'
-        WHEN n_tiles IS NULL THEN 'empty'
-        ELSE 'extracted' END"""
-    counts = {"n_cut": "n_cut", "n_damaged": "count", "n_tiles": "n_tiles"}
-    return plan.slides.join(found, "slide", "left").select(
-        "slide",
-        *named(outcome=outcome, **{name: f"coalesce({c}, 0)" for name, c in counts.items()}),
-        "mean_features",
-    )
-
-
-def _records(store: BagStore, extractor: Extractor, normaliser: str) -> TileRecords:
-    path = store.folder / f"records/{safe_name(extractor.name)}/{normaliser}"
-    return TileRecords(store.folder.spark, path)
-
-
-def _extract_slides(
-    slides: SlideRange,
+        WHEN outcome != 'empty' THEN outcome
+        WHEN n_cut IS NULL OR reason = 'missing' THEN 'no_file'
+        WHEN n_cut = 0 THEN 'no_tiles'
+        ELSE outcome END"""
+    counts = named(outcome=outcome, n_cut="coalesce(n_cut, 0)", n_damaged="coalesce(count, 0)")
+    slides = slide_outcomes(plan, store, extractor.name).join(found, "slide", "left")
+    return slides.select("slide", *counts, "n_tiles", "mean_features")
+
+
+def _commit(
+    slides: Lookup,
+    rows: DataFrame,
     source: TileSource,
     extractor: Extractor,
     store: BagStore,
@@ -266,12 +292,11 @@ def _extract_slides(
     """Record, embed, confirm, clean up: in this order a stop loses nothing that is confirmed."""
     to_tile, usable, rejected = slides, [], []
     if earlier_sets:
-        usable.append(slides.select(records.read(earlier_sets)))
-        rejected.append(slides.select(records.bad_tiles(earlier_sets)))
+        usable.append(slides.attach(records.read(earlier_sets), "left_semi"))
+        rejected.append(slides.attach(records.bad_tiles(earlier_sets), "left_semi"))
         recorded = usable[0].select("slide").distinct()
-        lacking = slides.slides.rows.join(recorded, "slide", "left_anti")
-        to_tile = replace(slides, slides=Lookup.of(lacking, "slide"))
-    with source.tiles(to_tile) as raw:
+        to_tile = Lookup.of(slides.rows.join(recorded, "slide", "left_anti"), "slide")
+    with source.tiles(to_tile.attach(rows, "left_semi")) as raw:
         fresh, n_tiles, n_bad = records.write(prepare_tiles(raw, options.normaliser, with_bad=True))
 
     def set_aside() -> int:

@@ -1,4 +1,4 @@
-"""Upkeep of stores: import existing vectors, replace bags, and free the space of tile records."""
+"""Upkeep of stores: import vectors, replace bags, compact, and free the space of tile records."""
 
 import logging
 from collections.abc import Iterable
@@ -10,11 +10,12 @@ from histomill.functions.sql import named, total
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
 from histomill.operators.store_files import current_files, removable_records
-from histomill.operators.vectors import BAG_KEY, distinct_vectors, with_defect
+from histomill.operators.vectors import BAG_KEY, VECTOR_KEY, with_defect
+from histomill.operators.wide_rows import without_copies
 from histomill.sources import schemas
 from histomill.sources.bag_store import BagStore
 from histomill.sources.upsert_table import UpsertTable
-from histomill.workspace import materialise_and_measure
+from histomill.workspace import materialise, materialise_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def import_vectors(vectors: DataFrame, extractors: Iterable[Extractor], store: B
         vectors = stored.attach(vectors, "left_anti")
     for extractor in extractors:
         store.register(extractor)
-    checked = distinct_vectors(with_defect(vectors, extractors), ["defect", *BAG_KEY])
+    checked = with_defect(without_copies(vectors, VECTOR_KEY), extractors)
     n_bags = store.confirm(store.stage(checked), allow_gaps=True).n_confirmed
     log.info("Imported %d bags into %s", n_bags, store.folder.path)
     return n_bags
@@ -48,6 +49,39 @@ def replace_bags(
     )
 
 
+def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None) -> DataFrame:
+    """Copy the current bags into a new store, as one write without tombstones; account for all.
+
+    With `slides`, the bags of any other ``slide`` are left behind as orphans. The old store is
+    only read. The new one stays empty until every copy has been counted against the old manifest.
+
+    Returns, per bag of the old store, whether it is ``kept``, its size and mean vector length as
+    read back, and ``n_dropped``, the vectors of it and of its replaced versions that stay behind.
+    """
+    if not new.is_empty():
+        raise FileExistsError(f"{new.folder.path} is a store already; compact into a new folder")
+    current = materialise(old.manifest())
+    known = (current if slides is None else slides).select("slide")
+    orphans = materialise(current.join(known, "slide", "left_anti"))
+    for name, settings in old.registrations().items():
+        new.folder.write_json(name, settings)
+    write_id = new.stage(old.vectors(but_for=orphans))
+
+    live = current.join(orphans, list(BAG_KEY), "left_anti")
+    copied = new.staged_sizes(write_id).withColumnRenamed("n_tiles", "n_copied")
+    differing = live.join(copied, list(BAG_KEY), "full").where("NOT n_tiles <=> n_copied")
+    if bag := differing.first():
+        raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
+    n_bags = new.confirm(write_id).n_confirmed
+    log.info("Compacted %s into %d bags in %s", old.folder.path, n_bags, new.folder.path)
+
+    versions = old.tombstones().where("tombstone = 'replaced'").drop("tombstone").union(current)
+    stored = versions.groupBy(*BAG_KEY).agg(*named(n_stored="sum(n_tiles)"))
+    n_tiles = "coalesce(n_tiles, 0)"
+    counts = named(kept="n_tiles IS NOT NULL", n_tiles=n_tiles, n_dropped=f"n_stored - {n_tiles}")
+    return stored.join(new.manifest(), list(BAG_KEY), "left").select(*BAG_KEY, *counts, "mean_norm")
+
+
 class FileCatalogue:
     """The files that a working store is meant to hold.
 

@@ -1,13 +1,25 @@
-"""Score patients with a trained model of any architecture."""
+"""Score patients with a trained model of any architecture, from their bags or their slide files."""
+
+import logging
 
 from pyspark.sql import DataFrame
 
-from histomill.functions.sql import named
+from histomill.defaults import PRIMARY_TUMOUR
+from histomill.functions.sql import literal, named, total
+from histomill.jobs.audit_files import quarantine_files
+from histomill.jobs.extract import ExtractionOptions, extract_slides, slide_outcomes
 from histomill.models.attention import AttentionMil
 from histomill.models.bags import BagModel
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.attention import score_patients
 from histomill.operators.bag_parts import NO_FOLD, Scorer, bag_chances, bag_parts
+from histomill.operators.inventory import best_copies
+from histomill.sources.bag_store import BagStore
+from histomill.sources.files import Folder, OwnFolder, safe_name
+from histomill.sources.tile_sources import ScannerFiles
+from histomill.workspace import observed
+
+log = logging.getLogger(__name__)
 
 
 def predict(
@@ -27,3 +39,46 @@ def predict(
         parts = bag_parts(cohort, vectors, model.extractor, settings)
         scores = bag_chances(parts, [Scorer(model.network, model.weights, [NO_FOLD])])
     return scores.select("patient", *named(y_true="nullif(y_true, -1)"), "n_tiles", "y_pred1")
+
+
+def predict_from_files(
+    listing: DataFrame,
+    files: DataFrame,
+    model: BagModel,
+    output_folder: str,
+    options: ExtractionOptions = ExtractionOptions(),
+) -> DataFrame:
+    """Score every patient who has a listed primary tumour file; no mutation sheet is needed.
+
+    `files` are as `cut_tiles` takes them. Their bags are made with the model's extractor, in a
+    ``store`` below the output folder, so a stopped run resumes and a second model reuses them.
+    A patient's bag is all vectors of their ``n_files``, of which ``n_slides`` bring any; without
+    one, ``y_pred1`` is null. The result is also written to ``predictions/MODEL.parquet``, and
+    each file without a vector to ``quarantine/slide_files.parquet`` with its reason.
+    """
+    output, extractor = Folder(listing.sparkSession, output_folder), model.extractor
+    store = BagStore(output.spark, output / "store")
+    chosen = (
+        best_copies(listing)
+        .where(f"sample_type_code = '{PRIMARY_TUMOUR}'")
+        .join(files.select("slide"), "slide", "left_semi")
+        .selectExpr("slide", "patient", "-1 AS driver")
+    )
+    extraction = extract_slides(chosen, ScannerFiles(files), extractor, store, options=options)
+    cohort, outcomes = extraction.plan.slides, slide_outcomes(extraction.plan, store, extractor.name)
+    reason = "coalesce(reason, decode(outcome, 'empty', 'no_tissue', 'refused', 'unusable_vectors'))"
+    lacking = outcomes.join(extraction.sizes, "slide").select("slide", *named(reason=reason))
+    quarantine_files(lacking, output.path)
+
+    counts = named(n_files="count(*)", n_slides="count(n_tiles)", n_tiles=total("n_tiles"))
+    bags = cohort.join(store.manifest(extractor.name), "slide", "left")
+    scores = predict(cohort, store.vectors(extractor.name), model)["patient", "y_pred1"]
+    rows = bags.groupBy("patient").agg(*counts).join(scores, "patient", "left")
+    rows = rows.select(*named(model=literal(model.name)), "*")
+
+    staged, name = OwnFolder(output, "_staging"), f"predictions/{safe_name(model.name)}.parquet"
+    rows, seen = observed(rows, n_scored="count(y_pred1)", n_patients="count(*)")
+    rows.write.parquet(staged.path)
+    output.publish(staged.name, name)
+    log.info("Scored %d of %d patients into %s", *seen.get.values(), output / name)
+    return output.read_parquet([name], rows.schema.toDDL())

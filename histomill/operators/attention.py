@@ -11,21 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from histomill.defaults import CLASS_NAMES
-from histomill.functions.arrow import (
-    Batches,
-    Columns,
-    from_matrix,
-    map_batches,
-    split_by,
-    to_matrix,
-)
+from histomill.functions.arrow import Batches, Columns, map_batches, split_by, to_matrix
 from histomill.functions.sql import decode, literal, named
 from histomill.models.attention import AttentionMil
 from histomill.models.bags import BagModel, Weights
 from histomill.operators.joins import Lookup
+from histomill.operators.pooling import pool_in_tasks
 from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
 from histomill.operators.tiles import TILE_KEY
-from histomill.operators.vectors import block_bags, good_vectors, vector_blocks
+from histomill.operators.vectors import good_vectors
 from histomill.workspace import materialise
 
 TILES_TO_REVIEW = 8
@@ -81,22 +75,17 @@ def top_tiles(
 
 
 def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> DataFrame:
-    """Each patient's bag as one attention-weighted vector, with its largest attention."""
-    weights = _checked_weights(model)
+    """Each patient's bag as one attention-weighted vector, with its largest attention.
 
-    def pool_blocks(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            bags = block_bags(batch)
-            logits, _ = AttentionMil.score_tiles(weights, bags.vectors)
-            log_masses, means = bags.pool(logits[:, None], bags.vectors)
-            peaks = np.maximum.reduceat(logits, bags.starts)
-            yield batch["slide"], bags.sizes, peaks, log_masses[:, 0], from_matrix(means)
+    Tasks send on one partial softmax sum per slide, however large the cohort is.
+    """
+    weights, slides = _checked_weights(model), Lookup.of(cohort.select("slide", "patient"), "slide")
 
-    slides = Lookup.of(cohort.select("slide", "patient"), "slide")
-    good = slides.prefilter(good_vectors(vectors, [model.extractor]))
-    schema = "slide string, n_tiles int, top double, logit double, value array<double>"
-    blocks = map_batches(vector_blocks(good, ["slide"]), pool_blocks, schema)
-    return pool_terms(slides.attach(blocks, keys_from=vectors), ["patient"], top="top").select(
+    def logits_of(matrix: np.ndarray) -> np.ndarray:
+        return AttentionMil.score_tiles(weights, matrix)[0]
+
+    terms = pool_in_tasks(slides.prefilter(vectors), [model.extractor], logits_of)
+    return pool_terms(slides.attach(terms, keys_from=vectors), ["patient"], top="top").select(
         "patient", "n_tiles", *named(max_attention=attention_of("top"), pooled="value")
     )
 

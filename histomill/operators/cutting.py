@@ -7,7 +7,7 @@ and what crosses the network is about the size of the files.
 
 import zlib
 from collections.abc import Iterator
-from itertools import product
+from itertools import product, starmap
 from typing import Any
 
 import numpy as np
@@ -20,32 +20,64 @@ from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.numerics import resampling_weights
 from histomill.functions.sql import literal, named
 from histomill.functions.storage import open_storage
-from histomill.functions.tiff import Scan, read_scan, read_span
-from histomill.operators.scans import grid_shapes
+from histomill.functions.tiff import Scan, UnreadableScan, read_scan, read_span
+from histomill.operators.scans import grid_shapes, step_px
 from histomill.workspace import task_slots
 
 # A patch is a square of tiles with at most this many scan pixels and this many tiles a side.
 PATCH_PX, PATCH_TILES = 2560, 8
 
+FILE_STATUSES = ("empty", "unreadable", "no_mpp", "no_tiles", "damaged", "ok")
+
+# Halves round up, and so do values that only rounding errors have put just below one.
+_HALF = 0.5 + 1e-9
+
 _HEADER_SCHEMA = "slide string, width_px long, height_px long, mpp double, block_px long"
 
 
-def scan_headers(files: DataFrame) -> DataFrame:
-    """Size, microns per pixel and block size of each file; null where it holds no readable scan.
+def survey_files(files: DataFrame, tile_um: float = TILE_UM, with_damage: bool = False) -> DataFrame:
+    """Per file: its scan's size, ``mpp`` and ``n_blocks``, and ``n_cut``, the tiles it would give.
 
-    `files` has a ``slide`` and either the file's ``content`` or its ``gcs_path``.
+    `files` has a ``slide`` and either the file's ``content`` or its ``gcs_path``. The ``status``
+    is the first of `FILE_STATUSES` that applies. Unless that is "ok" there is a ``reason``, which
+    tells unreadable files apart: "missing", "not_tiff", "other_compression" and so on. Only
+    headers are read, unless `with_damage` asks for ``n_damaged_blocks``.
     """
 
-    def describe(batches: Batches) -> Iterator[Columns]:
-        return as_columns((slide, *(scan or [None] * 4)[:4]) for slide, scan, _ in _open(batches))
-
-    return map_batches(_sources(files), describe, _HEADER_SCHEMA)
+    def describe(slide: str, scan: Scan | str, file: pa.NativeFile) -> tuple:
+        if not isinstance(scan, Scan):
+            return slide, scan, *[None] * 5
+        spans = zip(scan.block_offsets, scan.block_lengths)
+        blocks = (_inflated(read_span(file, *span), 3 * scan.block_px**2) for span in spans)
+        n_damaged = sum(pixels is None for pixels in blocks) if with_damage else None
+        return slide, None, *scan[:3], len(scan.block_offsets), n_damaged
+
+    schema = """
+        slide string, fault string, width_px int, height_px int, mpp double, n_blocks long,
+        n_damaged_blocks long
+    """
+    headers = map_batches(_sources(files), lambda b: as_columns(starmap(describe, _open(b))), schema)
+    step = f"nullif({step_px(tile_um)}, 0)"
+    status = """CASE
+        WHEN fault = 'empty' THEN fault
+        WHEN fault IS NOT NULL THEN 'unreadable'
+        WHEN (mpp > 0) IS NOT TRUE THEN 'no_mpp'
+        WHEN n_cut = 0 THEN 'no_tiles'
+        WHEN n_damaged_blocks > 0 THEN 'damaged'
+        ELSE 'ok' END"""
+    n_cut = f"coalesce((width_px DIV {step}) * (height_px DIV {step}), 0)"
+    return (
+        headers.select("*", *named(n_cut=n_cut))
+        .select("*", *named(status=status))
+        .select("*", *named(reason="coalesce(fault, nullif(status, 'ok'))"))
+        .drop("fault")
+    )
 
 
 def cut_tiles(files: DataFrame, tile_px: int = TILE_PX, tile_um: float = TILE_UM) -> DataFrame:
     """Every tile of `tile_um` microns that lies wholly on a scan, laid out like ``slide_tiles``.
 
-    `files` are as for `scan_headers`. Size and scale come from the file itself; one that is
+    `files` are as for `survey_files`. Size and scale come from the file itself; one that is
     missing, unreadable or without a scale gives no tiles. A tile that touches a damaged block has
     null ``pixels``. Any other failure to read a file fails the task, which Spark then retries.
     """
@@ -54,7 +86,7 @@ def cut_tiles(files: DataFrame, tile_px: int = TILE_PX, tile_um: float = TILE_UM
         return as_columns(
             (slide, *scan[:4], number, read_span(file, *span))
             for slide, scan, file in _open(batches)
-            if scan
+            if isinstance(scan, Scan)
             for number, span in enumerate(zip(scan.block_offsets, scan.block_lengths))
         )
 
@@ -100,8 +132,8 @@ def _sources(files: DataFrame) -> DataFrame:
     return files.select("slide", "gcs_path").repartition(task_slots(files.sparkSession), "slide")
 
 
-def _open(batches: Batches) -> Iterator[tuple[str, Scan | None, pa.NativeFile]]:
-    """Each file that exists, with its scan."""
+def _open(batches: Batches) -> Iterator[tuple[str, Scan | str, pa.NativeFile | None]]:
+    """Each file with its scan, or with the reason why it has none."""
     for batch in batches:
         for slide, source in zip(*batch.columns):
             if "content" in batch.column_names:
@@ -111,9 +143,14 @@ def _open(batches: Batches) -> Iterator[tuple[str, Scan | None, pa.NativeFile]]:
                 try:
                     file = storage.open_input_file(path)
                 except FileNotFoundError:
+                    yield slide.as_py(), "missing", None
                     continue
             with file:
-                yield slide.as_py(), read_scan(file), file
+                try:
+                    scan = read_scan(file)
+                except UnreadableScan as fault:
+                    scan = str(fault)
+                yield slide.as_py(), scan, file
 
 
 def _cut_patch(patch: dict[str, Any], tile_px: int) -> Iterator[tuple]:
@@ -134,7 +171,7 @@ def _cut_patch(patch: dict[str, Any], tile_px: int) -> Iterator[tuple]:
         square, pixels = np.s_[top : top + step, left : left + step], None
         if is_whole[square].all():
             planes = np.ascontiguousarray(canvas[square].transpose(2, 0, 1), float)
-            tile = np.rint(weights @ planes @ weights.T).astype(np.uint8)
+            tile = (weights @ planes @ weights.T + _HALF).astype(np.uint8)
             pixels = tile.transpose(1, 2, 0).tobytes()
         yield patch["slide"], grid_x, grid_y, tile_px, pixels
 

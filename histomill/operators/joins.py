@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from histomill.functions.sql import named, total
+from histomill.operators.bloom import BloomFilter
 from histomill.workspace import materialise_and_measure, task_slots
 
 BROADCAST_LIMIT_BYTES = 128 << 20
@@ -46,8 +48,7 @@ class Lookup:
     @property
     def fits_in_memory(self) -> bool:
         """Whether to broadcast. A session that forbids broadcasts is respected."""
-        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.n_bytes <= BROADCAST_LIMIT_BYTES and not threshold.startswith("-")
+        return self.n_bytes <= BROADCAST_LIMIT_BYTES and self._may_broadcast
 
     def attach(
         self, facts: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
@@ -63,11 +64,31 @@ class Lookup:
         return _join_salted(facts, self.rows, list(self.keys), hot_keys, how)
 
     def prefilter(self, facts: DataFrame) -> DataFrame:
-        """Drop facts without a match if that takes no shuffle, else keep them all.
+        """The facts that may have a match, as `split` finds them.
 
         For wide rows that are first reduced, and only then joined with `attach`.
         """
-        return self.attach(facts, "left_semi") if self.fits_in_memory else facts
+        return self.attach(facts, "left_semi") if self.fits_in_memory else self.split(facts)[0]
+
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle, the facts that may have a match, and those that have none.
+
+        A small table decides exactly, and a large one by a Bloom filter of bounded size. Where
+        broadcasts are forbidden, every fact may match.
+        """
+        if self.fits_in_memory:
+            matched, others = (self.attach(facts, how) for how in ("left_semi", "left_anti"))
+            return matched[facts.columns], others[facts.columns]
+        return self._bloom_filter.split(facts) if self._may_broadcast else (facts, facts.limit(0))
+
+    @property
+    def _may_broadcast(self) -> bool:
+        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return not threshold.startswith("-")
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter.of(self.rows, self.keys, n_keys=self.n_bytes / ROW_OVERHEAD_BYTES)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -15,13 +15,17 @@ from histomill.workspace import task_slots
 _PATCH_TILES = 128
 
 
+def step_px(tile_um: float) -> str:
+    """SQL for the side of a tile in pixels of a scan with this ``mpp``."""
+    # Capping the quotient keeps a vanishingly small mpp from overflowing.
+    return f"floor(least(try_divide({float(tile_um)}D, mpp), 1e12))"
+
+
 def grid_shapes(scans: DataFrame, tile_um: float = TILE_UM) -> DataFrame:
     """The scans that hold a whole tile, with its side ``step_px``, ``n_across`` and ``n_down``."""
-    # Capping the quotient keeps a vanishingly small mpp from overflowing.
-    step = f"floor(least(try_divide({float(tile_um)}D, mpp), 1e12))"
     return (
         scans.where("mpp > 0 AND NOT isnan(mpp)")
-        .selectExpr("*", f"{step} AS step_px")
+        .selectExpr("*", f"{step_px(tile_um)} AS step_px")
         .where("step_px > 0 AND width_px >= step_px AND height_px >= step_px")
         .selectExpr("*", "width_px DIV step_px AS n_across", "height_px DIV step_px AS n_down")
     )

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 
 from histomill.functions.arrow import joined_bytes
 from histomill.functions.sql import named
-from histomill.operators.joins import Lookup
+from histomill.operators.wide_rows import ADDRESS, without_copies
 
 TILE_KEY = ("slide", "grid_x", "grid_y")
 TILE_COLUMNS = (*TILE_KEY, "tile_px", "pixels")
 
-# An optional column of tile tables that differs between the copies of a row.
-ROW_ID = "row_id"
-
 IS_GOOD_TILE = "tile_px > 0 AND length(pixels) = 3D * tile_px * tile_px"
 
 TILE_DEFECT = f"""
@@ -29,31 +26,10 @@ TILE_DEFECT = f"""
 """
 
 
-def with_row_ids(stored_tiles: DataFrame) -> DataFrame:
-    """Add `ROW_ID` to tiles straight from Parquet files: a digest of where each row is stored."""
-    address = "xxhash64(_metadata.file_path, _metadata.row_index)"
-    return stored_tiles.selectExpr("*", f"{address} AS {ROW_ID}")
-
-
 def distinct_tiles(tiles: DataFrame) -> DataFrame:
-    """Each tile once. Rows with one key are copies, so those are found from the keys alone.
-
-    With `ROW_ID`, the copy with the lowest id stays and no pixel is shuffled. Without, only the
-    repeated tiles are. All are shuffled only if the repeated keys are too many to broadcast.
-    """
-    has_ids = ROW_ID in tiles.columns
-    first = f"min({ROW_ID})" if has_ids else "0L"
-    counted = tiles.groupBy(*TILE_KEY).agg(*named(n_rows="count(*)", first_row=first))
-    repeated = Lookup.of(counted.where("n_rows > 1").drop("n_rows"), *TILE_KEY)
-    plain = tiles.select(*TILE_COLUMNS)
-    if not repeated.n_bytes:
-        return plain
-    if not repeated.fits_in_memory:
-        return plain.distinct()
-    if has_ids:
-        stays = f"first_row IS NULL OR first_row = {ROW_ID}"
-        return repeated.attach(tiles, "left").where(stays).select(*TILE_COLUMNS)
-    return repeated.attach(plain, "left_anti").union(repeated.attach(plain, "left_semi").distinct())
+    """Each tile once. Copies are found from the keys, as `without_copies` describes."""
+    addresses = [name for name in ADDRESS if name in tiles.columns]
+    return without_copies(tiles.select(*TILE_COLUMNS, *addresses), TILE_KEY)
 
 
 def good_tiles(tiles: DataFrame) -> DataFrame:

@@ -1,30 +1,19 @@
-"""Tile vectors: validation, removal of copies, counting and mean pooling.
+"""Tile vectors: validation, counting and audits.
 
 This is the largest table of a study. Vectors cross the network only where their values are
-needed afterwards, and then once, in blocks of neighbouring tiles.
+needed afterwards, and then once.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from histomill.functions.arrow import (
-    Batches,
-    Columns,
-    from_matrix,
-    map_batches,
-    split_by,
-    to_matrix,
-)
 from histomill.functions.sql import decode, literals, named
-from histomill.models.bags import Bags
 from histomill.models.extractors import Extractor
-from histomill.operators.softmax import weighted_mean_vector
 
 BAG_KEY = ("extractor", "slide")
-VECTOR_COLUMNS = (*BAG_KEY, "grid_x", "grid_y", "features")
+VECTOR_KEY = (*BAG_KEY, "grid_x", "grid_y")
+VECTOR_COLUMNS = (*VECTOR_KEY, "features")
 
 NORM = "sqrt(aggregate(features, 0D, (squares, value) -> squares + double(value) * value))"
 
@@ -35,12 +24,18 @@ _BLOCK_BITS = 4
 _IS_FINITE = "array_max(features) < float('inf') AND NOT array_contains(features, float('-inf'))"
 
 
+def of_extractors(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
+    """The rows of these extractors."""
+    names = literals(extractor.name for extractor in extractors)
+    return vectors.where(f"extractor IN ({names})" if names else "false")
+
+
 def good_vectors(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
     """The rows of these extractors that have the right width and only finite values."""
-    widths = {extractor.name: extractor.num_features for extractor in extractors}
-    is_known = f"extractor IN ({literals(widths)})" if widths else "false"
-    fits = f"array_size(features) = {decode('extractor', widths)}"
-    return vectors.where(f"{is_known} AND {fits} AND {_IS_FINITE}").select(*VECTOR_COLUMNS)
+    extractors = list(extractors)
+    width = decode("extractor", {e.name: e.num_features for e in extractors})
+    is_good = f"array_size(features) = {width} AND {_IS_FINITE}"
+    return of_extractors(vectors, extractors).where(is_good).select(*VECTOR_COLUMNS)
 
 
 def with_defect(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
@@ -74,12 +69,6 @@ def distinct_vectors(vectors: DataFrame, keys: Sequence[str] = BAG_KEY) -> DataF
     return vector_blocks(vectors, keys).selectExpr(*keys, "inline(tiles)")
 
 
-def block_bags(batch: pa.RecordBatch) -> Bags:
-    """A task's view of a batch of `vector_blocks` rows."""
-    tiles = batch["tiles"]
-    return Bags(to_matrix(tiles.flatten().field("features")), tiles.value_lengths().to_numpy())
-
-
 def count_tiles(vectors: DataFrame, keys: Sequence[str], **conditions: str) -> DataFrame:
     """Per key and named condition, the number of distinct grid positions that meet it.
 
@@ -96,23 +85,6 @@ def count_tiles(vectors: DataFrame, keys: Sequence[str], **conditions: str) -> D
     )
 
 
-def mean_pool(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
-    """Per extractor and slide, the number of good vectors and their mean."""
-
-    def block_means(batches: Batches) -> Iterator[Columns]:
-        for _, batch in split_by(batches, "extractor"):
-            bags = block_bags(batch)
-            means = np.add.reduceat(bags.vectors, bags.starts) / bags.sizes[:, None]
-            yield batch["extractor"], batch["slide"], bags.sizes, from_matrix(means)
-
-    schema = "extractor string, slide string, n_tiles int, means array<double>"
-    blocks = map_batches(vector_blocks(good_vectors(vectors, extractors)), block_means, schema)
-    return blocks.groupBy(*BAG_KEY).agg(
-        *named(n_tiles="sum(n_tiles)"),
-        weighted_mean_vector("means", "n_tiles").alias("mean_features"),
-    )
-
-
 def audit_bags(
     vectors: DataFrame, bag_files: DataFrame, slides: DataFrame, extractors: Iterable[Extractor]
 ) -> DataFrame:

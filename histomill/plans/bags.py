@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from histomill.defaults import EXTRACTOR, MODEL
 from histomill.operators import attention, bags
 from histomill.operators.cohorts import unlabelled_cohort
-from histomill.operators.vectors import mean_pool
+from histomill.operators.pooling import mean_pool
 from histomill.sources.tables import StudyTables
 from histomill.workspace import materialise_and_measure
 
@@ -35,7 +35,7 @@ def capped_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean vector of every slide under every extractor."""
     tables = StudyTables(spark, data_dir)
-    return mean_pool(tables["tile_features"], tables.extractors)
+    return mean_pool(tables.vectors(), tables.extractors)
 
 
 def attention_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training patient's bag as one attention-weighted vector."""
     tables = StudyTables(spark, data_dir)
     model = tables.models[MODEL]
-    return attention.attention_pool(tables.training_cohort(), tables["tile_features"], model)
+    return attention.attention_pool(tables.training_cohort(), tables.vectors(), model)
 
 
 def mil_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from histomill.defaults import EXTRACTOR
+from histomill.defaults import EXTRACTOR, MODEL
 from histomill.jobs import extract, maintain
+from histomill.jobs.predict import predict_from_files
 from histomill.operators import store_files
 from histomill.operators.cohorts import extraction_cohort
 from histomill.operators.embedding import embed_tiles
@@ -50,7 +51,7 @@ def extract_sampled_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pilot extraction on a balanced sample, without stain normalisation, slide by slide."""
     options = extract.ExtractionOptions(normaliser="none", sample=PILOT_SLIDES_PER_CLASS)
     store, extraction = _extract(StudyTables(spark, data_dir), options)
-    return extract.slide_outcomes(extraction.plan, store.manifest(EXTRACTOR))
+    return extract.slide_outcomes(extraction.plan, store, EXTRACTOR)
 
 
 def slide_files_to_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def slide_files_to_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = StudyTables(spark, data_dir)
     files = ScannerFiles(tables["slide_files"])
     store, extraction = _extract(tables, extract.ExtractionOptions(), files)
-    return extract.file_outcomes(extraction.plan, files, store, tables.extractors[EXTRACTOR])
+    return extract.file_outcomes(extraction, store, tables.extractors[EXTRACTOR])
 
 
 def feature_bag_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +70,22 @@ def feature_bag_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed all tissue tiles afresh and merge them, bag by bag, into the imported vectors."""
     tables = StudyTables(spark, data_dir)
-    extractor = tables.extractors[EXTRACTOR]
-    fresh = embed_tiles(prepare_tiles(tables.tiles(), "none"), [extractor])
-    return maintain.replace_bags(fresh, _imported_store(tables), extractor, "none")
+    return _merge_fresh_bags(tables, _imported_store(tables))
+
+
+def bag_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact that merged store into a new one without replaced or unlisted bags, bag by bag."""
+    tables = StudyTables(spark, data_dir)
+    old, new = _imported_store(tables), BagStore(spark, scratch_folder(spark, "store"))
+    _merge_fresh_bags(tables, old)
+    return maintain.compact_store(old, new, slide_lines(tables["slide_listing"]))
+
+
+def predict_from_slide_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's driver score of each patient, straight from their scanner files."""
+    tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "prediction")
+    listing, files = tables["slide_listing"], tables["slide_files"]
+    return predict_from_files(listing, files, tables.models[MODEL], folder).drop("model")
 
 
 def tile_record_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +122,11 @@ def _extract(
 
 def _imported_store(tables: StudyTables) -> BagStore:
     store = BagStore(tables.spark, scratch_folder(tables.spark, "store"))
-    maintain.import_vectors(tables["tile_features"], tables.extractors, store)
+    maintain.import_vectors(tables.vectors(), tables.extractors, store)
     return store
+
+
+def _merge_fresh_bags(tables: StudyTables, store: BagStore) -> DataFrame:
+    extractor = tables.extractors[EXTRACTOR]
+    fresh = embed_tiles(prepare_tiles(tables.tiles(), "none"), [extractor])
+    return maintain.replace_bags(fresh, store, extractor, "none")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.jobs import evaluate
-from histomill.operators import predictions, ranking, thresholds
+from histomill.operators import predictions, ranking, run_comparison, thresholds
 from histomill.operators.approximate_ranking import approximate_ranking_metrics
 from histomill.operators.labels import patient_labels
 from histomill.operators.ordering import Ordered
@@ -38,6 +38,11 @@ def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.auc_intervals(_run_sweeps(spark, data_dir))
 
 
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two runs, whether one really ranks better on the patients that they share."""
+    return run_comparison.compare_runs(_out_of_fold(spark, data_dir))
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and average precision of each run, estimated without a sort."""
     return approximate_ranking_metrics(_out_of_fold(spark, data_dir))

@@ -1,6 +1,8 @@
 """List the slide archive itself, for when there is no listing table."""
 
+import os
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import reduce
 
 from pyarrow import fs
@@ -8,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.barcodes import SLIDE_SUFFIX
-from histomill.functions.storage import open_storage
+from histomill.functions.storage import mounted_path, open_storage
 from histomill.sources.files import qualified
-from histomill.workspace import materialise_and_measure, small_table, task_slots
+from histomill.workspace import materialise, materialise_and_measure, small_table, task_slots
 
-_ENTRY_SCHEMA = "gcs_path string, source_bucket string, size_bytes long, is_folder boolean"
+_FILE_SCHEMA = "gcs_path string, source_bucket string, size_bytes long"
 
 
 def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -22,30 +24,59 @@ def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
     ``binaryFile`` source would gather all paths in one process and pass over empty files. No
     file is opened, and a folder that does not exist is empty. As everywhere in Spark, a path
     without a scheme lies on the default file system.
+
+    A mounted folder is read a page of names at a time, and its files' sizes, which take a request
+    each, are then fetched by all tasks. A folder behind a URI arrives whole, so mount an archive
+    that has millions of files side by side.
     """
     roots = [(qualified(spark, path), tag) for tag, path in sources.items()]
     folders = small_table(spark, roots, "gcs_path string, source_bucket string")
     levels, has_folders = [], True
     while has_folders:
-        spread = folders.repartition(task_slots(spark), "gcs_path")
-        entries, found = materialise_and_measure(
-            map_batches(spread, _list_folders, _ENTRY_SCHEMA), n_folders="count_if(is_folder)"
-        )
+        listed = map_batches(_spread(folders), _list_folders, f"{_FILE_SCHEMA}, is_folder boolean")
+        entries, found = materialise_and_measure(listed, n_folders="count_if(is_folder)")
         levels.append(entries.where("NOT is_folder"))
         folders = entries.where("is_folder").select("gcs_path", "source_bucket")
         has_folders = found["n_folders"] > 0
-    files = reduce(DataFrame.union, levels).drop("is_folder")
-    return files.selectExpr("*", "current_timestamp() AS listed_at")
+    files = _spread(reduce(DataFrame.union, levels).drop("is_folder"))
+    sized = materialise(map_batches(files, _with_sizes, _FILE_SCHEMA))
+    return sized.selectExpr("*", "current_timestamp() AS listed_at")
+
+
+def folder_entries(location: str) -> Iterator[tuple[str, int | None, bool]]:
+    """The name of each entry, its size if the listing tells it, and whether it is a folder."""
+    if path := mounted_path(location):
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            yield from ((entry.name, None, entry.is_dir()) for entry in entries)
+        return
+    storage, path = open_storage(location)
+    for entry in storage.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        yield entry.base_name, entry.size, entry.type == fs.FileType.Directory
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    return paths.repartition(task_slots(paths.sparkSession), "gcs_path")
 
 
 def _list_folders(batches: Batches) -> Iterator[Columns]:
-    folders = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return as_columns(entry for location, tag in folders for entry in _entries(location, tag))
+    return as_columns(
+        (f"{location}/{name}", tag, size, is_folder)
+        for location, tag in _rows(batches)
+        for name, size, is_folder in folder_entries(location)
+        if is_folder or name.endswith(SLIDE_SUFFIX)
+    )
 
 
-def _entries(location: str, tag: str) -> Iterator[tuple[str, str, int | None, bool]]:
-    storage, path = open_storage(location)
-    for entry in storage.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        is_folder = entry.type == fs.FileType.Directory
-        if is_folder or entry.base_name.endswith(SLIDE_SUFFIX):
-            yield f"{location}/{entry.base_name}", tag, entry.size, is_folder
+def _with_sizes(batches: Batches) -> Iterator[Columns]:
+    """Files that have gone since they were listed, and links to nothing, are left out."""
+
+    def sized() -> Iterator[tuple[str, str, int]]:
+        for location, tag, size in _rows(batches):
+            with suppress(FileNotFoundError):
+                yield location, tag, os.stat(mounted_path(location)).st_size if size is None else size
+
+    return as_columns(sized())
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -1,34 +1,46 @@
 """Feature bags as Parquet, with a manifest of the complete ones.
 
-    STORE/vectors/write_id=ID/defect=none/extractor=NAME/   the vectors of one write
+    STORE/vectors/write_id=ID/defect=none/extractor=NAME/   the vectors of one write, by slide
     STORE/vectors/write_id=ID/defect=REASON/                what that write set aside
-    STORE/manifest/                                         per bag, the write that holds it
+    STORE/manifest/                                         per bag and write: size, files, state
     STORE/extractors/NAME.json                              how the vectors were made
+    STORE/journal/                                          the folders that are being written
 
-Vectors are staged first and confirmed afterwards. Readers follow the manifest, so they never
-see a partial write, and replacing a bag costs only its own size.
+Vectors are staged first and confirmed afterwards, in one commit of the manifest. That commit also
+puts a tombstone on every bag that it replaces or refuses. So readers never see a partial write,
+replacing a bag costs only its own size, and a write without tombstones is read as it is.
 """
 
-import uuid
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histomill.functions.sql import literal, named
+from histomill.functions.sql import computed_once, literal, named
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
-from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS, with_defect
+from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS, VECTOR_KEY, with_defect
+from histomill.operators.wide_rows import with_addresses, without_matches
 from histomill.sources import schemas
 from histomill.sources.files import COMPLETE_MARKER, Folder, safe_name
+from histomill.sources.journal import Journal
 from histomill.sources.upsert_table import UpsertTable
-from histomill.workspace import observed
+from histomill.workspace import materialise, observed
+
+log = logging.getLogger(__name__)
+
+# The tiles within a square of 2^7 a side share a file: 64 MB at most, for 1024 values each.
+CLUSTER_BITS = 7
 
 _SOUND = "none"
 _ALL_CONFIRMED_MARKER = "_ALL_CONFIRMED"
+_ENTRY_KEY = (*BAG_KEY, "write_id")
+_VECTOR_OPTIONS = {"parquet.block.size": 32 << 20}
 _VECTORS_SCHEMA = f"{schemas.TABLES['tile_features']}, write_id string, defect string"
 _MANIFEST_SCHEMA = """
     extractor string, slide string, n_tiles long, num_features int, payload_bytes long,
-    mean_norm double, write_id string
+    mean_norm double, write_id string, files array<string>, tombstone string
 """
 
 
@@ -44,8 +56,9 @@ class BagStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self.journal = Journal(self.folder)
         self._vectors = Folder(spark, self.folder / "vectors")
-        self._manifest = UpsertTable(spark, self.folder / "manifest", _MANIFEST_SCHEMA, BAG_KEY)
+        self._manifest = UpsertTable(spark, self.folder / "manifest", _MANIFEST_SCHEMA, _ENTRY_KEY)
 
     def is_empty(self) -> bool:
         """Whether nothing has been confirmed yet."""
@@ -53,37 +66,57 @@ class BagStore:
 
     def manifest(self, extractor: str | None = None) -> DataFrame:
         """The bags that are confirmed now: their size, their mean vector length and their write."""
-        bags = self._manifest.read()
-        return bags if extractor is None else bags.where(f"extractor = {literal(extractor)}")
+        return self._entries(extractor).where("tombstone IS NULL").drop("files", "tombstone")
+
+    def tombstones(self, extractor: str | None = None) -> DataFrame:
+        """The bags that are on disk but not read; the ``tombstone`` is "replaced" or "refused"."""
+        return self._entries(extractor).where("tombstone IS NOT NULL").drop("files")
+
+    def vectors(self, extractor: str | None = None, but_for: DataFrame | None = None) -> DataFrame:
+        """The vectors of the confirmed bags, of one extractor or all, without shuffling any.
 
-    def vectors(self, extractor: str | None = None) -> DataFrame:
-        """The vectors of the confirmed bags, of one extractor or all."""
-        writes = self._complete_writes()
+        `but_for` are rows of the `manifest` whose bags are to be left out.
+        """
+        writes = self._complete_writes() if not self.is_empty() else []
         # The only write needs no manifest to be read, if all its bags are in it.
-        if len(writes) == 1 and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}"):
-            stored = self._read(writes)
-        else:
-            bags = self.manifest(extractor).select(*BAG_KEY, "write_id")
-            current = Lookup.of(bags, *bags.columns)
-            candidates = self._read(_writes_of(current.rows))
-            stored = current.attach(candidates, "left_semi")
-        if extractor is not None:
-            stored = stored.where(f"extractor = {literal(extractor)}")
-        return stored.where(f"defect = '{_SOUND}'").select(*VECTOR_COLUMNS)
+        is_whole = len(writes) == 1 and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}")
+        if not writes or (is_whole and but_for is None):
+            return _sound(self._read(writes), extractor).select(*VECTOR_COLUMNS)
+
+        in_use = "collect_set(if(tombstone IS NULL, write_id, NULL))"
+        entries, seen = observed(self._entries(extractor).drop("files"), in_use=in_use)
+        gone = entries.where("tombstone IS NOT NULL").select(*_ENTRY_KEY)
+        gone = gone if but_for is None else gone.union(but_for.select(*_ENTRY_KEY))
+        gone = Lookup.of(gone, *_ENTRY_KEY, writes="collect_set(write_id)")
+        live, marked = (_folders_of(ids) for ids in (seen.get["in_use"], gone.measures["writes"]))
+        stored = _sound(self._read(sorted(live - marked)), extractor)
+        if live & marked:
+            mixed = _sound(with_addresses(self._read(sorted(live & marked))), extractor)
+            stored = stored.unionByName(without_matches(mixed, gone))
+        return stored.select(*VECTOR_COLUMNS)
+
+    def bag(self, extractor: str, slide: str) -> DataFrame:
+        """One bag's vectors, or none. Only its files are opened, and only its pages are read."""
+        is_own, paths = f"slide = {literal(slide)}", []
+        if entry := self._entries(extractor).where(f"{is_own} AND tombstone IS NULL").first():
+            folder = f"write_id={entry.write_id}/defect={_SOUND}/*"
+            paths = [path for name in entry.files for path in self._vectors.glob(f"{folder}/{name}")]
+        return _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
 
     def unused_writes(self) -> list[str]:
         """The folders of writes that were never confirmed or are wholly replaced.
 
         Apart from their quarantined rows nothing reads them, so their owner may delete them.
         """
-        writes = self._vectors.glob("write_id=*")
-        in_use = _writes_of(self.manifest()) if writes else []
+        if not (writes := self._vectors.glob("write_id=*")):
+            return []
+        in_use = _folders_of(self.manifest().agg(F.collect_set("write_id")).first()[0])
         return [self._vectors / name for name in writes if name not in in_use]
 
     def quarantine(self) -> DataFrame:
         """The rows that were staged with a ``defect``, each once."""
         rejected = self._read(self._complete_writes()).where(f"defect != '{_SOUND}'")
-        return rejected.select(*VECTOR_COLUMNS, "defect").dropDuplicates(VECTOR_COLUMNS[:4])
+        return rejected.select(*VECTOR_COLUMNS, "defect").dropDuplicates(VECTOR_KEY)
 
     def put(
         self, vectors: DataFrame, extractor: Extractor, normaliser: str | None = None
@@ -93,51 +126,74 @@ class BagStore:
         A bag with a missing, misshapen or non-finite vector is not complete, and is refused.
         """
         self.register(extractor, normaliser)
-        return self.confirm(self.stage(with_defect(vectors, [extractor])))
+        return self.confirm(self.stage(with_defect(vectors, [extractor]), is_final=True))
 
-    def stage(self, vectors: DataFrame) -> str:
+    def stage(self, vectors: DataFrame, is_final: bool = False) -> str:
         """Write whole bags, each tile once, and return the id under which to confirm them.
 
-        Rows that have a ``defect`` go to the quarantine in the same pass.
+        Rows that have a ``defect`` go to the quarantine in the same pass. A write that fails is
+        removed. One that `is_final` needs no check but that of `confirm`, so `recover` may take it.
         """
-        write_id = f"w{uuid.uuid4().hex}"
         defect = "defect" if "defect" in vectors.columns else "NULL"
-        rows = vectors.selectExpr(*VECTOR_COLUMNS, f"coalesce({defect}, '{_SOUND}') AS defect")
-        path = self._vectors / f"write_id={write_id}"
-        rows.write.partitionBy("defect", "extractor").parquet(path)
-        return write_id
+        squares = [F.expr(f"shiftright(grid_{axis}, {CLUSTER_BITS})") for axis in "xy"]
+        clustered = (
+            vectors.selectExpr(*VECTOR_COLUMNS, f"coalesce({defect}, '{_SOUND}') AS defect")
+            .repartition(*BAG_KEY, *squares)
+            .sortWithinPartitions("defect", *BAG_KEY, "grid_y", "grid_x")
+        )
+        intent = {"confirm_in": self._state()} if is_final else {}
+        folder = self.journal.new_folder("vectors", self._vectors, "write_id=w", **intent)
+        try:
+            writer = clustered.write.options(**_VECTOR_OPTIONS).partitionBy("defect", "extractor")
+            writer.parquet(folder.path)
+        except Exception:
+            self.journal.discard(folder)
+            raise
+        return folder.name.removeprefix("write_id=")
+
+    def staged_sizes(self, write_id: str) -> DataFrame:
+        """The ``n_tiles`` of each bag in the files of a write, counted from the keys alone."""
+        staged = _sound(self._read([f"write_id={write_id}"]))
+        return staged.groupBy(*BAG_KEY).agg(*named(n_tiles="count(*)"))
 
     def confirm(self, write_id: str, allow_gaps: bool = False) -> Confirmation:
         """Read a finished write back and enter its bags in the manifest.
 
         Only with `allow_gaps` does a bag count that has lost some vectors to the quarantine.
         """
-        if not self._vectors.exists(f"write_id={write_id}/{COMPLETE_MARKER}"):
+        name = f"write_id={write_id}"
+        if not self._vectors.exists(f"{name}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"The write {write_id} did not finish")
-        is_complete = "count(features) > 0" if allow_gaps else "count(features) = count(*)"
-        bags = (
-            self._read([f"write_id={write_id}"])
-            .selectExpr(*BAG_KEY, f"if(defect = '{_SOUND}', features, NULL) AS features")
-            .groupBy(*BAG_KEY)
-            .agg(
-                *named(
-                    is_complete=is_complete,
-                    n_tiles="count(features)",
-                    num_features="max(array_size(features))",
-                    payload_bytes="4 * sum(array_size(features))",
-                    mean_norm=f"avg({NORM})",
-                    write_id=literal(write_id),
-                )
-            )
+        entries, counts = observed(
+            _described(self._read([name]), allow_gaps),
+            n_confirmed="count_if(tombstone IS NULL)",
+            n_refused="count(tombstone)",
         )
-        bags, counts = observed(
-            bags, n_confirmed="count_if(is_complete)", n_refused="count_if(NOT is_complete)"
-        )
-        self._manifest.upsert(bags.where("is_complete").drop("is_complete"))
+        if not self.is_empty():
+            entries = materialise(entries)
+            earlier = self._entries().where(f"tombstone IS NULL AND write_id != {literal(write_id)}")
+            replaced = earlier.join(entries.where("tombstone IS NULL"), list(BAG_KEY), "left_semi")
+            entries = entries.unionByName(replaced.withColumn("tombstone", F.lit("replaced")))
+        self._manifest.upsert(entries)
         if not counts.get["n_refused"]:
-            self._vectors.write_bytes(f"write_id={write_id}/{_ALL_CONFIRMED_MARKER}", b"")
+            self._vectors.write_bytes(f"{name}/{_ALL_CONFIRMED_MARKER}", b"")
+        self.journal.settle(f"vectors/{name}")
         return Confirmation(**counts.get)
 
+    def recover(self) -> Confirmation:
+        """Confirm the write, if any, that a killed run had finished but not yet entered.
+
+        It is read back and checked like any other. It is passed over if the store has changed
+        since, as it might then replace newer bags or mix with bags made in another way.
+        """
+        for entry in self.journal.unfinished():
+            is_due = entry.intent.get("confirm_in") == self._state()
+            if is_due and self.folder.exists(f"{entry.folder}/{COMPLETE_MARKER}"):
+                bags = self.confirm(entry.folder.removeprefix("vectors/write_id="))
+                log.info("Recovered %d bags of a stopped run, and refused %d", *bags)
+                return bags
+        return Confirmation(0, 0)
+
     def register(self, extractor: Extractor, normaliser: str | None = None) -> None:
         """Record how an extractor's vectors are made, and refuse another way once it has bags.
 
@@ -156,13 +212,54 @@ class BagStore:
         if settings != recorded:
             self.folder.write_json(name, settings)
 
+    def registrations(self) -> dict[str, dict]:
+        """What `register` has recorded, by the path of its document."""
+        return {name: self.folder.read_json(name) for name in self.folder.glob("extractors/*.json")}
+
+    def _state(self) -> dict:
+        return {"version": self._manifest.latest_version(), "extractors": self.registrations()}
+
+    def _entries(self, extractor: str | None = None) -> DataFrame:
+        return _of_extractor(self._manifest.read(), extractor)
+
     def _complete_writes(self) -> list[str]:
         return self._vectors.children_holding(COMPLETE_MARKER)
 
-    def _read(self, writes: list[str]) -> DataFrame:
-        return self._vectors.read_parquet(writes, _VECTORS_SCHEMA, basePath=self._vectors.path)
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._vectors.read_parquet(paths, _VECTORS_SCHEMA, basePath=self._vectors.path)
+
+
+def _described(write: DataFrame, allow_gaps: bool) -> DataFrame:
+    """The manifest entries of one write."""
+    is_sound = f"defect = '{_SOUND}'"
+    measures = computed_once(
+        width=f"if({is_sound}, array_size(features), NULL)", norm=f"if({is_sound}, {NORM}, NULL)"
+    )
+    is_complete = "count(width) > 0" if allow_gaps else "count(width) = count(*)"
+    return (
+        write.selectExpr("*", "_metadata.file_name")
+        .selectExpr(*_ENTRY_KEY, "file_name", measures)
+        .groupBy(*_ENTRY_KEY)
+        .agg(
+            *named(
+                n_tiles="count(width)",
+                num_features="max(width)",
+                payload_bytes="4 * sum(width)",
+                mean_norm="avg(norm)",
+                files="collect_set(file_name)",
+                tombstone=f"if({is_complete}, NULL, 'refused')",
+            )
+        )
+    )
+
+
+def _folders_of(write_ids: list[str]) -> set[str]:
+    return {f"write_id={write_id}" for write_id in write_ids}
+
+
+def _of_extractor(rows: DataFrame, extractor: str | None) -> DataFrame:
+    return rows if extractor is None else rows.where(f"extractor = {literal(extractor)}")
 
 
-def _writes_of(bags: DataFrame) -> list[str]:
-    write_ids = bags.agg(*named(ids="sort_array(collect_set(write_id))")).first().ids
-    return [f"write_id={write_id}" for write_id in write_ids]
+def _sound(stored: DataFrame, extractor: str | None = None) -> DataFrame:
+    return _of_extractor(stored, extractor).where(f"defect = '{_SOUND}'")

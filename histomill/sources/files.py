@@ -163,6 +163,6 @@ class OwnFolder(Folder):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, parent / self.name)
 
-    def discard(self) -> None:
-        """Delete the folder with all that has been written to it."""
-        self._storage.delete(self._hadoop_path(self.path), True)
+    def discard(self, part: str = "") -> None:
+        """Delete the folder, or a `part` of it, with all that has been written there."""
+        self._storage.delete(self._at(part), True)

@@ -11,7 +11,7 @@ from histomill.models.extractors import DenseNetwork, Extractor, ExtractorRegist
 from histomill.operators.annotations import build_annotations
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.labels import Sheets, stack_sheets
-from histomill.operators.tiles import with_row_ids
+from histomill.operators.wide_rows import with_addresses
 from histomill.sources import schemas
 from histomill.sources.configs import StudyConfig
 from histomill.sources.files import Folder
@@ -31,8 +31,12 @@ class StudyTables:
         return Folder(self.spark, self.folder).exists(f"{name}.parquet")
 
     def tiles(self) -> DataFrame:
-        """The raw tiles, with the ids that let copies be dropped without a shuffle."""
-        return with_row_ids(self["slide_tiles"])
+        """The raw tiles, with the addresses that let copies be dropped without a shuffle."""
+        return with_addresses(self["slide_tiles"])
+
+    def vectors(self) -> DataFrame:
+        """The tile vectors, likewise."""
+        return with_addresses(self["tile_features"])
 
     def reports(self) -> DataFrame:
         """The rows of all three mutation sheets."""

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from histomill.functions.sql import named
 from histomill.operators.tiles import TILE_COLUMNS
 from histomill.sources import schemas
 from histomill.sources.files import COMPLETE_MARKER, Folder, OwnFolder
+from histomill.sources.journal import Journal
 from histomill.workspace import WIDE_ROW_OPTIONS, observed
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,9 @@ class TileRecords:
     library never deletes what it did not create, and leaves those files to their owner.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def __init__(self, journal: Journal, name: str):
+        """The records in the folder `name` of the store that keeps this journal."""
+        self._journal, self._folder = journal, Folder(journal.store.spark, journal.store / name)
         self._own: dict[str, OwnFolder] = {}
 
     def sets(self) -> list[str]:
@@ -33,10 +35,6 @@ class TileRecords:
         released = self._folder.children_holding(RELEASED_MARKER)
         return [n for n in self._folder.children_holding(COMPLETE_MARKER) if n not in released]
 
-    def released(self) -> list[str]:
-        """The paths of the sets that are removed from the store, but still have their files."""
-        return [self._folder / name for name in self._folder.children_holding(RELEASED_MARKER)]
-
     def read(self, sets: list[str] | None = None) -> DataFrame:
         """The usable tiles of the given sets, by default of all."""
         names = self.sets() if sets is None else sets
@@ -48,11 +46,15 @@ class TileRecords:
 
     def write(self, tiles: DataFrame) -> tuple[str, int, int]:
         """Store rows of `RECORDS_SCHEMA` as a new set; return its name, usable and bad tiles."""
-        folder = OwnFolder(self._folder, "set")
+        folder = self._journal.new_folder("tile_records", self._folder, "set")
         self._own[folder.name] = folder
         rows = tiles.select(*TILE_COLUMNS, "defect")
         rows, counts = observed(rows, n_usable="count_if(defect IS NULL)", n_bad="count(defect)")
-        rows.write.options(**WIDE_ROW_OPTIONS).parquet(folder.path)
+        try:
+            rows.write.options(**WIDE_ROW_OPTIONS).parquet(folder.path)
+        except Exception:
+            self._journal.discard(self._own.pop(folder.name))
+            raise
         return folder.name, counts.get["n_usable"], counts.get["n_bad"]
 
     def remove_finished(self, done_slides: DataFrame) -> int:
@@ -74,6 +76,11 @@ class TileRecords:
             # Marking comes first, so that a deletion cut short leaves no half set in the store.
             self._folder.write_bytes(f"{name}/{RELEASED_MARKER}", b"")
             if name in self._own:
-                self._own.pop(name).discard()
+                self._journal.discard(self._own.pop(name))
             else:
                 log.info("Released %s; its files are no longer needed", self._folder / name)
+
+
+def is_in_store(store: Folder, name: str) -> bool:
+    """Whether the folder of this name holds a set that is complete and not yet removed."""
+    return store.exists(f"{name}/{COMPLETE_MARKER}") and not store.exists(f"{name}/{RELEASED_MARKER}")

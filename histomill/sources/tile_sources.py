@@ -1,42 +1,46 @@
 """Where an extraction gets its raw tiles from, a range of slides at a time."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from histomill.defaults import TILE_PX, TILE_UM
-from histomill.functions.sql import literal, named
-from histomill.operators.cutting import cut_tiles, scan_headers
-from histomill.operators.joins import Lookup
-from histomill.operators.scans import grid_shapes
-from histomill.workspace import temporary_table
+from histomill.functions.sql import literal, literals, named
+from histomill.operators.cutting import cut_tiles, survey_files
+from histomill.operators.joins import Lookup, estimated_bytes
+from histomill.operators.wide_rows import ADDRESS, with_addresses
+from histomill.sources.files import Folder
+from histomill.sources.journal import Journal
+from histomill.workspace import WIDE_ROW_OPTIONS, materialise, task_slots, temporary_table
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class SlideRange:
-    """Some slides, and the first and last of their names."""
+# A table is staged if reading it range by range would read it more than this many times over.
+MAX_READS = 2
 
-    slides: Lookup
-    first: str
-    last: str
+_STAGED_FILE_BYTES = 64 << 20
 
-    def select(self, rows: DataFrame) -> DataFrame:
-        """Their rows. The range reaches the file scan, which skips other slides' row groups."""
-        in_range = rows.where(f"slide BETWEEN {literal(self.first)} AND {literal(self.last)}")
-        return self.slides.attach(in_range, "left_semi")
+# The first and the last name of some slides.
+NameRange = tuple[str, str]
 
 
 class TileSource(Protocol):
-    """Raw tiles by slide."""
+    """A table by ``slide``, from whose `rows` raw tiles can be had."""
+
+    rows: DataFrame
 
     def sizes(self, slides: Lookup) -> DataFrame:
-        """``n_bytes`` of tiles per ``slide``, for at least these slides, without making a pixel."""
+        """``n_bytes`` of tiles per ``slide``, for at least these slides, without making a pixel.
 
-    def tiles(self, slides: SlideRange) -> AbstractContextManager[DataFrame]:
-        """The tiles of these slides, cheap to read more than once within the block."""
+        A source that can tell why a slide has none also gives that ``reason``.
+        """
+
+    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The tiles of some of the rows, cheap to read more than once within the block."""
 
 
 @dataclass(frozen=True)
@@ -48,24 +52,67 @@ class TileTable:
     def sizes(self, slides: Lookup) -> DataFrame:
         return self.rows.groupBy("slide").agg(*named(n_bytes="sum(3D * tile_px * tile_px)"))
 
-    @contextmanager
-    def tiles(self, slides: SlideRange) -> Iterator[DataFrame]:
-        yield slides.select(self.rows)
+    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(rows)
 
 
 @dataclass(frozen=True)
 class ScannerFiles:
     """Files as `cut_tiles` takes them, each cut once, when its turn comes."""
 
-    files: DataFrame
+    rows: DataFrame
     tile_px: int = TILE_PX
     tile_um: float = TILE_UM
 
     def sizes(self, slides: Lookup) -> DataFrame:
         """Also gives ``n_cut``, the number of tiles."""
-        shapes = grid_shapes(scan_headers(slides.attach(self.files, "left_semi")), self.tile_um)
-        counted = shapes.selectExpr("slide", "n_across * n_down AS n_cut")
-        return counted.selectExpr("*", f"{3 * self.tile_px**2}D * n_cut AS n_bytes")
-
-    def tiles(self, slides: SlideRange) -> AbstractContextManager[DataFrame]:
-        return temporary_table(cut_tiles(slides.select(self.files), self.tile_px, self.tile_um))
+        files = survey_files(slides.attach(self.rows, "left_semi"), self.tile_um)
+        n_bytes = f"{3 * self.tile_px**2}D * n_cut"
+        return materialise(files.select("slide", "reason", "n_cut", *named(n_bytes=n_bytes)))
+
+    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        return temporary_table(cut_tiles(rows, self.tile_px, self.tile_um))
+
+
+def by_range(
+    rows: DataFrame, ranges: Sequence[NameRange], wanted: Lookup, journal: Journal
+) -> Iterator[DataFrame]:
+    """For each of the rising `ranges` in turn, at least the rows of its `wanted` slides.
+
+    The table is read a fixed number of times, however many ranges there are. If it is about sorted
+    by slide, each range is pushed into the scan. If not, the wanted rows are written once, into a
+    partition for each range, which is deleted as soon as the next one is asked for.
+    """
+    range_no = f"size(filter(array({literals(first for first, _ in ranges)}), s -> s <= slide))"
+    if len(ranges) <= MAX_READS or _count_reads(rows, range_no) <= MAX_READS:
+        for first, last in ranges:
+            yield rows.where(f"slide BETWEEN {literal(first)} AND {literal(last)}")
+        return
+
+    spark, plain = rows.sparkSession, rows.drop(*ADDRESS)
+    staging = journal.new_folder("staged_rows", Folder(spark, journal.store / "staging"), "rows")
+    log.info("The input is not sorted by slide; staging it in %s", staging.path)
+    # A task writes a file for every range, so it takes enough input to make those worth having.
+    n_files = min(estimated_bytes(rows) // _STAGED_FILE_BYTES, 2**31 - 1)
+    n_tasks = max(n_files // len(ranges), task_slots(spark))
+    try:
+        numbered = wanted.prefilter(plain).select("*", *named(range_no=range_no)).coalesce(n_tasks)
+        numbered.write.options(**WIDE_ROW_OPTIONS).partitionBy("range_no").parquet(staging.path)
+        for number in range(1, len(ranges) + 1):
+            partition = f"range_no={number}"
+            yield with_addresses(staging.read_parquet(staging.glob(partition), plain.schema.toDDL()))
+            staging.discard(partition)
+    finally:
+        journal.discard(staging)
+
+
+def _count_reads(rows: DataFrame, range_no: str) -> float:
+    """For how many ranges the mean row would be read, going by the names in its part of a file."""
+    file = [name for name in rows.columns if name == "file_id"]
+    parts = (
+        rows.select("slide", *file)
+        .groupBy(*file, *named(part="spark_partition_id()"))
+        .agg(*named(n_rows="count(*)", ends="array(min(slide), max(slide))"))
+        .selectExpr("n_rows", f"transform(ends, slide -> {range_no}) AS ends")
+    )
+    return parts.selectExpr("sum(n_rows * (ends[1] - ends[0] + 1)) / sum(n_rows)").first()[0] or 0

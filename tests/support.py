@@ -136,6 +136,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that all shuffles of the plan write between them."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fixed = result.select("*")
+        fixed.toArrow()
+    n_rows, nodes = 0, [fixed._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            n_rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
+
+
 def _unwrapped(values: tuple) -> Any:
     return values[0] if len(values) == 1 else values
 

@@ -1,6 +1,7 @@
 """Parsing, label precedence and the annotation jobs, against values worked out by hand."""
 
 import csv
+import tracemalloc
 
 import pytest
 
@@ -15,6 +16,7 @@ from histomill.operators import inventory
 from histomill.operators.annotations import build_annotations
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.labels import HAS_PATIENT, patient_labels
+from histomill.sources.archive import folder_entries
 from histomill.sources.csv_files import write_csv
 from histomill.sources.schemas import ANNOTATION_COLUMNS, SHEET_TABLES
 from tests.odd_study import day, line, patient, slide
@@ -141,3 +143,17 @@ def test_merged_deliveries_equal_a_build_from_everything(odd, tmp_path):
 
     assert stored.merge(listing, reports) == {"inserted": 0, "updated": 0}
     assert_same_rows(rows_of(stored.read().drop("change_kind")), expected)
+
+
+def test_a_flat_folder_is_listed_in_pages_and_sized_by_all_tasks(spark, tmp_path):
+    for number in range(20_000):
+        (tmp_path / f"{number:060d}.svs").write_bytes(b"x" * (number % 1000 == 0))
+    tracemalloc.start()
+    n_entries = sum(1 for _ in folder_entries(str(tmp_path)))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_entries == 20_000 and peak_bytes < 100_000
+    listing = scan_archive(spark, {"flat": str(tmp_path)})
+    sizes, tasks = zip(*listing.selectExpr("size_bytes", "spark_partition_id()").collect())
+    assert (len(sizes), sum(sizes)) == (20_000, 20)
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism

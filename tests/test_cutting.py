@@ -1,17 +1,22 @@
 """Cutting scanner files into tiles, and extracting straight from them. All scans are made up."""
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from histomill.functions.tiff import read_scan
+from histomill.cli import main
+from histomill.functions.tiff import UnreadableScan, read_scan
+from histomill.jobs.audit_files import audit_slide_files
+from histomill.jobs.predict import predict_from_files
 from histomill.operators import cutting
 from histomill.operators.cutting import cut_tiles, with_mounted_paths
 from histomill.plans.catalogue import QUERIES
 from tests import brute_force
-from tests.odd_study import slide
-from tests.pictures import encode_tiff
+from tests.odd_study import ARCHIVE, day, patient, slide
+from tests.pictures import encode_tiff, stained_scan
 from tests.support import keyed, rows_of, table
 from tests.test_extraction import slides_to_do
 from tests.test_images import noise
@@ -51,7 +56,9 @@ def test_only_the_tiles_on_a_damaged_block_lose_their_pixels(spark):
 def test_a_file_cut_short_anywhere_holds_no_scan():
     content = encode_tiff(noise(4, 9), 0.25, 4)
     assert read_scan(pa.BufferReader(content))[:4] == (9, 4, 0.25, 4)
-    assert not any(read_scan(pa.BufferReader(content[:n])) for n in range(len(content) - 4))
+    for length in range(len(content) - 4):
+        with pytest.raises(UnreadableScan):
+            read_scan(pa.BufferReader(content[:length]))
 
 
 def test_a_passing_read_error_is_retried_and_a_missing_file_skipped(spark, tmp_path, monkeypatch):
@@ -86,3 +93,102 @@ def test_every_cohort_slide_is_accounted_for_from_its_file_to_its_bag(odd):
         assert tuple(counts) == with_file.get(name, without_file)
         bag = [vector for key, vector in vectors.items() if key[0] == name]
         assert mean == (pytest.approx(np.mean(bag, axis=0), abs=1e-6) if bag else None)
+
+
+def test_halves_round_up(spark):
+    image = np.zeros((2, 4, 3), np.uint8)
+    image[0] = [[1], [1], [5], [5]]
+    found = cut(spark, encode_tiff(image, 64, 4), tile_px=1)
+    assert found == {(0, 0): bytes([1] * 3), (1, 0): bytes([3] * 3)}
+
+
+def test_the_audit_tells_every_fault_apart_and_lists_its_reason(spark, tmp_path, log):
+    image = noise(20, 30)
+    sound = encode_tiff(image, 16, 8)
+
+    def with_tag(tag, old, new):
+        return sound.replace(*(struct.pack("<HHII", tag, 4, 1, value) for value in (old, new)))
+
+    unreadable = {
+        "not_tiff": b"no image",
+        "big_tiff": b"II+\0" + sound[4:],
+        "broken_directory": sound[:-9],
+        "other_compression": with_tag(259, 8, 7),
+        "not_rgb": with_tag(262, 2, 6),
+        "odd_blocks": with_tag(323, 8, 16),
+    }
+    files = {
+        "agrees": sound,
+        "differs": sound,
+        "null": None,
+        "no bytes": b"",
+        "unscaled": encode_tiff(image, None, 8, damaged=(0,)),
+        "zero": encode_tiff(image, 0, 8),
+        "small": encode_tiff(image, 0.5, 8),
+        "coarse": encode_tiff(image, 500, 8),
+        "off the grid": encode_tiff(image, 16, 8, damaged=(3, 11)),
+    }
+    recorded = {"agrees": 16.0, "differs": None, "unscaled": None, "zero": None, "not_tiff": 1.0}
+    scans = table(spark, "slide_scans", [(s, 30, 20, mpp, None) for s, mpp in recorded.items()])
+    rows = table(spark, "slide_files", (files | unreadable).items())
+    found = keyed(audit_slide_files(rows, scans, str(tmp_path)))
+    assert found == {
+        "agrees": ("ok", 30, 20, 16.0, 12, 0, True),
+        "differs": ("ok", 30, 20, 16.0, 12, 0, False),
+        **dict.fromkeys(["null", "no bytes"], ("empty", *[None] * 6)),
+        "unscaled": ("no_mpp", 30, 20, None, 12, 1, True),
+        "zero": ("no_mpp", 30, 20, 0.0, 12, 0, False),
+        "small": ("no_tiles", 30, 20, 0.5, 12, 0, None),
+        "coarse": ("no_tiles", 30, 20, 500.0, 12, 0, None),
+        "off the grid": ("damaged", 30, 20, 16.0, 12, 2, None),
+        **dict.fromkeys(unreadable, ("unreadable", *[None] * 6)),
+    }
+    reasons = {s: s if s in unreadable else row[0] for s, row in found.items() if row[0] != "ok"}
+    assert keyed(spark.read.parquet(str(tmp_path / "quarantine/slide_files.parquet"))) == reasons
+    assert "'unreadable': 6, 'no_mpp': 2" in log.text
+
+
+def test_the_named_audit_agrees_with_what_cutting_gives(shared):
+    audit = keyed(QUERIES["slide_file_audit"](shared.spark, shared.folder)["slide", "status"])
+    tiles = QUERIES["cut_vendor_slides"](shared.spark, shared.folder)
+    cut_slides = set(rows_of(tiles.selectExpr("slide", "pixels IS NULL")))
+    assert len(audit) == shared["slide_files"].count()
+    assert {s for s in audit if audit[s] in ("ok", "damaged")} == {s for s, _ in cut_slides}
+    assert all(audit[name] == "damaged" for name, is_lost in cut_slides if is_lost)
+
+
+def test_a_file_that_is_listed_but_missing_is_quarantined(odd, tmp_path):
+    mount = "--mount", ARCHIVE, str(tmp_path / "archive")
+    main(["audit-files", "--tables", odd.folder, "--output", str(tmp_path), *mount])
+    reasons = keyed(odd.spark.read.parquet(str(tmp_path / "quarantine/slide_files.parquet")))
+    assert reasons[slide(1)] == "missing" and len(reasons) == odd.annotations().count()
+
+
+def test_patients_are_scored_from_their_files_and_every_file_is_accounted_for(odd, tmp_path):
+    model, listed = odd.models["large_a"], rows_of(odd["slide_listing"])
+    second, normal = slide(1).replace("DX1", "DX7"), slide(1).replace("-01Z", "-11A")
+    listed += [(f"{ARCHIVE}/x/{name}.svs", "x", 1, day(1)) for name in (second, normal)]
+    content = encode_tiff(stained_scan(7, 96), 4.0, 24)
+    files = [*rows_of(odd["slide_files"]), (second, content), (normal, content)]
+    listing, files = table(odd.spark, "slide_listing", listed), table(odd.spark, "slide_files", files)
+    found = predict_from_files(listing, files, model, str(tmp_path))
+
+    vectors = brute_force.extract(
+        rows_of(cut_tiles(files)), {second, *map(slide, (1, 2, 3))}, model.extractor, "macenko"
+    )
+    expected = {patient(n): (1, 0, 0, None) for n in (5, 9, 10, 11, 12, 14)}
+    for owner, n_files in ((patient(1), 2), (patient(2), 1), (patient(3), 1)):
+        bag = np.array([vector for key, vector in vectors.items() if key[0].startswith(owner)])
+        score = pytest.approx(brute_force.class_chances(model.weights, bag)[1], abs=1e-5)
+        expected[owner] = n_files, n_files, len(bag), score
+    assert keyed(found.drop("model")) == expected
+    written = odd.spark.read.parquet(str(tmp_path / "predictions/large_a.parquet"))
+    assert rows_of(written.select("model")) == [("large_a",)] * len(expected)
+    reasons = keyed(odd.spark.read.parquet(str(tmp_path / "quarantine/slide_files.parquet")))
+    faults = {5: "no_tissue", 9: "no_tiles", 10: "no_mpp", 11: "no_mpp", 12: "not_tiff", 14: "empty"}
+    assert reasons == {slide(n): reason for n, reason in faults.items()}
+
+    main(["predict-files", "--tables", odd.folder, "--output", str(tmp_path), "--files", "table"])
+    assert len(list(tmp_path.glob("store/vectors/*"))) == 1
+    rescored = keyed(odd.spark.read.parquet(str(tmp_path / "predictions/large_a.parquet")), 2)
+    assert rescored["large_a", patient(2)] == expected[patient(2)]

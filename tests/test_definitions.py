@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "bag_mean_pool",
     "best_f1_threshold",
     "build_annotations",
+    "compare_runs",
     "cumulative_confusion",
     "fold_stats",
     "held_out_threshold_metrics",

@@ -4,26 +4,32 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from histomill.jobs.extract import (
     ExtractionOptions,
+    ExtractorFailure,
     extract_features,
+    extract_slides,
     slide_outcomes,
     stale_folders,
 )
 from histomill.jobs.study import run_study
 from histomill.models.optimiser import TrainingSettings
+from histomill.operators.joins import Lookup
 from histomill.operators.tiles import bad_tiles
+from histomill.operators.wide_rows import with_addresses
 from histomill.plans.catalogue import QUERIES
 from histomill.plans.definitions import definition
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations
 from histomill.sources.runs import RunFolders
 from histomill.sources.tile_records import TileRecords
+from histomill.sources.tile_sources import TileTable, by_range
 from tests import brute_force
 from tests.odd_study import slide
-from tests.support import assert_matches_sql, keyed, rows_of, run_sql, session_settings
+from tests.support import assert_matches_sql, keyed, rows_of, run_sql, session_settings, work_done
 
 
 class Stopped(Exception):
@@ -54,6 +60,10 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def vectors_on_disk(store_folder):
+    return sum(pq.read_metadata(path).num_rows for path in store_folder.glob("vectors/**/*.parquet"))
+
+
 def test_the_plan_fills_batches_and_is_the_same_each_time(shared):
     plan = QUERIES["extraction_plan"](shared.spark, shared.folder)
     assert_matches_sql(plan.drop("batch_no"), definition("next_steps"), shared.folder)
@@ -109,44 +119,70 @@ def test_a_dry_run_writes_nothing(odd, tmp_path):
 def test_a_restart_ends_as_if_the_job_had_never_stopped(odd, tmp_path, monkeypatch, owner, step):
     original, calls = getattr(owner, step), []
 
-    def stop_the_second_time(self, *arguments):
+    def stop_the_second_time(self, *arguments, **options):
         calls.append(step)
         if len(calls) == 2:
             raise Stopped
-        return original(self, *arguments)
+        return original(self, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, step, stop_the_second_time)
         extract(odd, tmp_path, normaliser="reinhard", slides_per_batch=7, batches_per_commit=1)
-    records = TileRecords(odd.spark, str(tmp_path / "records/vit_large/reinhard"))
+    records = TileRecords(BagStore(odd.spark, str(tmp_path)).journal, "records/vit_large/reinhard")
     confirmed, before = stored_vectors(odd, tmp_path), file_times(tmp_path / "vectors")
     assert confirmed and len(records.sets()) == 1
 
     result = extract(odd, tmp_path, normaliser="reinhard")
     expected = expected_vectors(odd, "reinhard")
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
-    assert result.n_new_bags == len({key[0] for key in expected.keys() - confirmed.keys()})
+    n_added = len({key[0] for key in expected.keys() - confirmed.keys()})
+    assert result.n_new_bags + result.n_recovered_bags == n_added
+    assert bool(result.n_recovered_bags) == (step == "confirm")
     assert before.items() <= file_times(tmp_path).items() and not records.sets()
-    stale = keyed(stale_folders(BagStore(odd.spark, str(tmp_path))))
-    assert sorted(stale) == ["tile_records", *["vectors"] * (step == "confirm")]
+    assert vectors_on_disk(tmp_path) == len(expected)
+    assert list(keyed(stale_folders(BagStore(odd.spark, str(tmp_path))))) == ["tile_records"]
 
 
-def test_commits_keep_to_their_budget_and_read_only_their_range(shared, tmp_path, monkeypatch):
-    write, on_disk, plans = TileRecords.write, [], []
+def test_commits_keep_to_their_budget_and_read_only_their_own_tiles(shared, tmp_path, monkeypatch):
+    write, on_disk, read = TileRecords.write, [], []
 
     def measured(records, tiles):
         written = write(records, tiles)
         on_disk.append(records.read().selectExpr("sum(length(pixels))").first()[0])
-        plans.append(tiles._jdf.queryExecution().executedPlan().toString())
+        read.append({path.split("/")[-2] for path in tiles.inputFiles()})
         return written
 
     monkeypatch.setattr(TileRecords, "write", measured)
-    with session_settings(shared.spark, {"spark.sql.maxMetadataStringLength": "999"}):
-        result = extract(shared, tmp_path, normaliser="none", slides_per_batch=9, commit_gb=1.5e-4)
-    assert result.n_new_bags == len({key[0] for key in expected_vectors(shared, "none")})
+    result = extract(shared, tmp_path, normaliser="none", slides_per_batch=9, commit_gb=1.5e-4)
+    expected = expected_vectors(shared, "none")
+    brute_force.assert_same_arrays(stored_vectors(shared, tmp_path), expected)
+    assert result.n_new_bags == len({key[0] for key in expected})
     assert 1 < len(on_disk) < result.plan.n_batches and max(on_disk) <= 150_000
+    assert read == [{f"range_no={number + 1}"} for number in range(len(read))]
+    assert not list(tmp_path.glob("staging/*")) and not list(tmp_path.glob("journal/*"))
+
+
+@pytest.mark.parametrize("is_sorted", [False, True])
+def test_twenty_commits_read_the_tiles_a_fixed_number_of_times(spark, tmp_path, is_sorted):
+    names = f"format_string('s%03d', {'id DIV 20' if is_sorted else 'id % 200'}) AS slide"
+    noise = "unhex(array_join(transform(sequence(1, 48), n -> sha2(concat(id, ':', n), 512)), ''))"
+    rows = spark.range(0, 4000, numPartitions=20).selectExpr(names, "id", f"{noise} AS pixels")
+    rows.write.parquet(str(tmp_path / "tiles"))
+    table_bytes = sum(path.stat().st_size for path in tmp_path.glob("tiles/*.parquet"))
+    tiles = with_addresses(spark.read.parquet(str(tmp_path / "tiles")))
+    ranges = [(f"s{first:03d}", f"s{first + 9:03d}") for first in range(0, 200, 10)]
+    wanted, store = Lookup.of(tiles["slide",].distinct(), "slide"), BagStore(spark, tmp_path / "store")
+
     pushed = r"PushedFilters: \[[^]]*GreaterThanOrEqual\(slide[^]]*LessThanOrEqual\(slide"
-    assert all(re.search(pushed, plan) for plan in plans)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        with work_done(spark) as work:
+            for own, portion in zip(ranges, by_range(tiles, ranges, wanted, store.journal), strict=True):
+                slides = portion.toArrow()["slide"].to_pylist()
+                assert (min(slides), max(slides), len(slides)) == (*own, 200)
+                plan = portion._jdf.queryExecution().executedPlan().toString()
+                assert bool(re.search(pushed, plan)) == is_sorted
+    assert 0.9 < work["bytes_read"] / table_bytes < (1.5 if is_sorted else 2.5)
+    assert (tmp_path / "store").exists() != is_sorted and not list(tmp_path.glob("store/*/*"))
 
 
 def test_unusable_vectors_confirm_nothing_and_a_sound_extractor_redoes_all(odd, tmp_path):
@@ -156,10 +192,23 @@ def test_unusable_vectors_confirm_nothing_and_a_sound_extractor_redoes_all(odd,
     result = extract(odd, tmp_path, broken)
     assert (result.n_new_bags, result.n_refused_bags) == (0, len({key[0] for key in expected}))
     assert not stored_vectors(odd, tmp_path)
+    outcomes = slide_outcomes(result.plan, BagStore(odd.spark, str(tmp_path)), "vit_large")
+    assert keyed(outcomes.where("outcome = 'refused'")).keys() == {key[0] for key in expected}
     assert extract(odd, tmp_path, sound).n_new_bags == result.n_refused_bags
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
 
 
+def test_an_extractor_that_spoils_a_whole_commit_stops_the_run_loudly(odd, tmp_path):
+    sound = odd.extractors["vit_large"]
+    broken = replace(sound, network=replace(sound.network, bias=sound.network.bias * np.nan))
+    cohort = odd["slide_tiles"].selectExpr("slide", "'p' AS patient", "1 AS driver").distinct()
+    store = BagStore(odd.spark, str(tmp_path))
+    options = ExtractionOptions("none", slides_per_batch=1, batches_per_commit=3)
+    with pytest.raises(ExtractorFailure, match="no good one in the batches 1 to 3"):
+        extract_slides(cohort, TileTable(odd.tiles()), broken, store, options=options)
+    assert (tmp_path / "staging").exists() and not list(tmp_path.glob("staging/*"))
+
+
 def test_a_store_refuses_an_incomplete_bag_and_bags_made_in_another_way(odd, tmp_path):
     large, store = odd.extractors["vit_large"], BagStore(odd.spark, str(tmp_path))
     vectors = odd["tile_features"].where(f"slide IN ('{slide(4)}', '{slide(9)}')")
@@ -182,7 +231,7 @@ def test_a_pilot_extracts_only_its_sample(odd, tmp_path):
     expected = {key: v for key, v in expected_vectors(odd, "none").items() if key[0] in sample}
     brute_force.assert_same_arrays(stored_vectors(odd, tmp_path), expected)
 
-    outcomes = keyed(slide_outcomes(result.plan, BagStore(odd.spark, str(tmp_path)).manifest()))
+    outcomes = keyed(slide_outcomes(result.plan, BagStore(odd.spark, str(tmp_path)), "vit_large"))
     assert outcomes.keys() == sample.keys()
     assert {row[1] for row in outcomes.values()} == {"done", "extracted", "empty"}
     to_do = slides_to_do(odd)

@@ -51,7 +51,8 @@ def test_a_lookup_beyond_the_broadcast_limit_joins_alike(spark, monkeypatch, how
     assert make(rows, "k").fits_in_memory
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
     lookup = make(rows, "k")
-    assert not lookup.fits_in_memory and lookup.prefilter(facts) is facts
+    assert not lookup.fits_in_memory
+    assert set(rows_of(lookup.prefilter(facts))) == set(rows_of(facts.where("k < 6")))
     assert_same_rows(rows_of(lookup.attach(facts, how)), rows_of(facts.join(rows, "k", how)))
 
 
