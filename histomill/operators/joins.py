@@ -18,6 +18,9 @@ ROW_OVERHEAD_BYTES = 64
 
 SALTS_PER_TASK = 4
 
+# The optional column in which a row of `keys_from` says how many facts it stands for.
+N_FACTS = "_n_facts"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -101,8 +104,9 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There cannot be more such keys than salts, so the result is small whatever the data.
     """
+    n_rows = f"sum({N_FACTS})" if N_FACTS in facts.columns else "count(*)"
     counts, measured = materialise_and_measure(
-        facts.groupBy(*keys).agg(*named(_n_rows="count(*)")), n_facts=total("_n_rows")
+        facts.groupBy(*keys).agg(*named(_n_rows=n_rows)), n_facts=total("_n_rows")
     )
     rows_per_salt = measured["n_facts"] // (SALTS_PER_TASK * task_slots(facts.sparkSession)) + 1
     return counts.where(f"_n_rows > {rows_per_salt}").select(
