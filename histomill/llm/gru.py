@@ -12,6 +12,12 @@ PADDING = 256
 
 _UPDATE, _RESET, _CANDIDATE = range(3)
 
+# In training, the chances that a window begins a new text, and that its class is drawn afresh.
+_NEW_TEXT, _NEW_CLASS = 0.3, 0.7
+
+# What training charges for shut update gates, so that no unit remembers longer than is of use.
+MEMORY_COST = 0.1
+
 
 @dataclass(frozen=True)
 class ByteGru:
@@ -19,7 +25,7 @@ class ByteGru:
 
     Windows come as a matrix of symbols, (position, window). The weights are ``input`` (gate,
     direction and symbol, unit), ``recurrent`` (gate, direction, unit, unit), ``output``
-    (direction, class, unit) and ``bias`` (class, 1).
+    (direction, class, unit) and ``bias`` (class, 1). States are (direction, window, unit).
     """
 
     weights: Weights
@@ -28,7 +34,7 @@ class ByteGru:
     def untrained(cls, n_classes: int, n_units: int, random: np.random.Generator) -> "ByteGru":
         """Small random weights, with update gates that start out remembering."""
         inputs = random.normal(0, 0.3, (3, 2, PADDING + 1, n_units))
-        inputs[_UPDATE] -= np.linspace(-0.5, 2, n_units)
+        inputs[_UPDATE] -= np.linspace(-0.5, 1, n_units)
         # Padding shuts the update gate entirely: it leaves the state as it is and gets no gradient.
         inputs[_UPDATE, :, PADDING] = -1e4
         weights = {
@@ -43,29 +49,54 @@ class ByteGru:
     def fit(
         cls, windows: np.ndarray, labels: np.ndarray, n_units: int, n_steps: int, seed: int
     ) -> "ByteGru":
-        """Train on random batches in which all classes are equally likely."""
-        random, class_sizes = np.random.default_rng(seed), np.bincount(labels)
-        network = cls.untrained(len(class_sizes), n_units, random)
+        """Train on random batches in which all classes are equally likely.
+
+        Most windows start from the states in which the batch before ended, as in truncated
+        backpropagation. So the network meets the states of long texts, and learns to change its
+        mind where the language changes.
+        """
+        random, sizes = np.random.default_rng(seed), np.bincount(labels)
+        network = cls.untrained(len(sizes), n_units, random)
         optimiser = AdamW(TrainingSettings(epochs=n_steps, peak_rate=0.06))
-        chances = 1 / (len(class_sizes) * class_sizes[labels])
-        for batch in random.choice(len(labels), (n_steps, max(64, len(class_sizes))), p=chances):
-            gradient = network.gradient(windows[:, batch], labels[batch])
+        by_class, firsts = labels.argsort(kind="stable"), sizes.cumsum() - sizes
+        width = max(64, len(sizes))
+        classes, state = random.integers(len(sizes), size=width), network.first_state(width)
+        for _ in range(n_steps):
+            changes, goes_on = random.random((2, width)) < [[_NEW_CLASS], [1 - _NEW_TEXT]]
+            classes[changes] = random.integers(len(sizes), size=changes.sum())
+            batch = windows[:, by_class[firsts[classes] + random.integers(sizes[classes])]]
+            gradient, state = network.gradient(batch, classes, state * goes_on[:, None], MEMORY_COST)
             network = cls(optimiser.step(network.weights, gradient))
         return network
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The chance of each class at each byte, (position, class, window); 0 at padding."""
-        state = self._first_state(windows)
+    def first_state(self, n_windows: int) -> np.ndarray:
+        """The state in which each direction enters a text."""
+        recurrent = self.weights["recurrent"]
+        return np.zeros((2, n_windows, recurrent.shape[-1]), recurrent.dtype)
+
+    def read(self, windows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each class at each byte, (position, class, window) with 0 at padding, and
+        the state in which each direction leaves the windows that it has entered in `state`."""
         logits = []
-        for symbols in _both_ways(windows):
+        for symbols in _both_ways(windows, windows):
             state = self._step(symbols, state)[0]
             logits.append(self.weights["output"] @ state.mT)
-        return self._softmax(np.stack(logits), windows)
+        return self._softmax(np.stack(logits), windows), state
 
-    def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Weights:
-        """Backpropagation through time, for the mean cross-entropy over all bytes."""
-        symbols, recurrent = _both_ways(windows), self.weights["recurrent"]
-        states, steps = [self._first_state(windows)], []
+    def state_between(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """The state in which each direction arrives where the two halves of a text meet."""
+        state = self.first_state(before.shape[1])
+        for symbols in _both_ways(before, after):
+            state = self._step(symbols, state)[0]
+        return state
+
+    def gradient(
+        self, windows: np.ndarray, labels: np.ndarray, state: np.ndarray, memory_cost: float = 0.0
+    ) -> tuple[Weights, np.ndarray]:
+        """Backpropagation through time, for the mean cross-entropy over all bytes less
+        `memory_cost` times the mean logarithm of the update gates. The states are as in `read`."""
+        symbols, recurrent = _both_ways(windows, windows), self.weights["recurrent"]
+        states, steps = [state], []
         for at_position in symbols:
             state, *step = self._step(at_position, states[-1])
             states.append(state)
@@ -79,13 +110,16 @@ class ByteGru:
         from_output, d_state = d_logits.mT @ self.weights["output"], 0
         d_gates = np.empty((3, *from_output.shape), from_output.dtype)
         d_recurrent = np.zeros_like(recurrent)
+        charges = (symbols % (PADDING + 1) != PADDING)[..., None].astype(state.dtype)
+        charges *= memory_cost / (charges.sum() * state.shape[-1])
         for position in reversed(range(len(symbols))):
             (update, reset, candidate), recalled = steps[position]
             previous, d_given = states[position], d_gates[:, position]
             d_state = d_state + from_output[position]
             d_new = d_state * update
             d_given[_CANDIDATE] = d_new * (1 - candidate * candidate)
-            d_given[_UPDATE] = 2 * d_new * (candidate - previous) * (1 - update)
+            d_update = d_new * (candidate - previous) - charges[position]
+            d_given[_UPDATE] = 2 * d_update * (1 - update)
             d_given[_RESET] = 2 * d_given[_CANDIDATE] * recalled * (1 - reset)
             d_carried = d_given.copy()
             d_carried[_CANDIDATE] *= reset
@@ -95,16 +129,13 @@ class ByteGru:
         inputs, n_units = self.weights["input"], recurrent.shape[-1]
         cells = (symbols[..., None] * n_units + np.arange(n_units)).ravel()
         d_input = [np.bincount(cells, gate.ravel(), inputs[0].size) for gate in d_gates]
-        return {
+        gradient = {
             "input": np.reshape(d_input, inputs.shape).astype(inputs.dtype),
             "recurrent": d_recurrent,
             "output": (d_logits @ states[1:]).sum(axis=0),
             "bias": errors.sum(axis=(0, 2))[:, None],
         }
-
-    def _first_state(self, windows: np.ndarray) -> np.ndarray:
-        recurrent = self.weights["recurrent"]
-        return np.zeros((2, windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
+        return gradient, states[-1]
 
     def _step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, the gates, and what the reset gate let through of the old state.
@@ -136,6 +167,6 @@ class ByteGru:
         return values
 
 
-def _both_ways(windows: np.ndarray) -> np.ndarray:
+def _both_ways(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
     """The rows of the input weights that each direction reads, (position, direction, window)."""
-    return np.stack([windows, windows[::-1] + PADDING + 1], axis=1).astype(np.intp)
+    return np.stack([forwards, backwards[::-1] + PADDING + 1], axis=1).astype(np.intp)

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from histomill.functions.arrow import Columns, joined_bytes
 from histomill.llm.frames import bounded_sample, column, text_of, with_computed
-from histomill.llm.gru import PADDING, ByteGru
-from histomill.llm.words import offsets_of, owners, places, segment_sums
+from histomill.llm.gru import ByteGru
+from histomill.llm.whole_texts import mean_chances, padded_windows
 
 UNDETERMINED = "und"
 
-# The network reads a text in windows of this many bytes, so that it can read many side by side.
+# In training, errors are propagated back through this many bytes.
 WINDOW_BYTES = 64
-_WINDOWS_AT_ONCE = 384
-_TRAINING_WINDOWS_PER_TEXT = 8
 
 # With this margin, no text of up to 16 bytes counts as noise, and one of 400 from a share of 0.6.
 NOISE_MARGIN = 2.0
@@ -53,7 +51,7 @@ class LanguageModel:
         with_noise: bool = False,
     ) -> "LanguageModel":
         """Learn from a sample of at most `max_windows` distinct windows, in equal parts for all
-        languages and spread over the whole length of the texts.
+        languages. Every window of every text of a language has the same chance.
 
         Rows without a language or a letter are left out. If none remains, the model knows no
         language. More languages want more `n_units` and `n_steps`.
@@ -61,19 +59,13 @@ class LanguageModel:
         The chances of the languages alone add up to 1, so one of few always scores high.
         `with_noise` adds a class, learned from generated gibberish, for what is none of them.
         """
-        n_taken = f"least(n_windows, {_TRAINING_WINDOWS_PER_TEXT})"
-        start = f"int(number * n_windows div {n_taken}) * {WINDOW_BYTES} + 1"
         windows = (
             labelled.select(column(language_column).cast("string"), text_of(text_column))
             .toDF("language", "text")
             .where(r"language IS NOT NULL AND text RLIKE r'\p{L}'")
-            .selectExpr(
-                "language",
-                "binary(text) AS bytes",
-                f"ceil(octet_length(text) / {WINDOW_BYTES}) AS n_windows",
-            )
-            .selectExpr("*", f"explode(sequence(0, {n_taken} - 1)) AS number")
-            .selectExpr("language", f"substr(bytes, {start}, {WINDOW_BYTES}) AS window")
+            .selectExpr("language", "binary(text) AS bytes")
+            .selectExpr("*", f"explode(sequence(1, length(bytes), {WINDOW_BYTES})) AS start")
+            .selectExpr("language", f"substr(bytes, start, {WINDOW_BYTES}) AS window")
         )
         sample = bounded_sample(windows, max_windows, seed, per="language").toArrow()
         if not sample.num_rows:
@@ -88,24 +80,13 @@ class LanguageModel:
             examples = pa.concat_arrays([examples, noise])
             labels = np.append(labels, np.full(len(noise), len(languages.dictionary)))
         data, offsets = joined_bytes(examples)
-        symbols = _windows(data, offsets[:-1], offsets[1:])
+        symbols = padded_windows(data, offsets[:-1], offsets[1:], WINDOW_BYTES)
         network = ByteGru.fit(symbols, labels, n_units, n_steps, seed)
         return cls(tuple(languages.dictionary.to_pylist()), network)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per text and class, the mean over all the text's bytes of the chance given to it."""
-        data, offsets = joined_bytes(texts)
-        n_bytes = np.diff(offsets)
-        n_windows = -(-n_bytes // WINDOW_BYTES)
-        text = owners(n_windows)
-        starts, ends = offsets[text] + WINDOW_BYTES * places(n_windows), offsets[text + 1]
-        sums = np.empty((len(text), len(self.network.weights["bias"])), np.float32)
-        for first in range(0, len(text), _WINDOWS_AT_ONCE):
-            # Always a full block, so that a window's arithmetic does not depend on its neighbours.
-            block = np.minimum(first + np.arange(_WINDOWS_AT_ONCE), len(text) - 1)
-            symbols = _windows(data, starts[block], ends[block])
-            sums[block] = self.network.probabilities(symbols).sum(axis=0).T
-        return segment_sums(sums, offsets_of(n_windows)) / np.maximum(n_bytes, 1)[:, None]
+        return mean_chances(self.network, texts)
 
     def apart_from_noise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, each language's share of what is not noise, and whether it is mostly noise.
@@ -152,7 +133,14 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, for which `identify_languages` finds a language with `min_score`."""
+    """The rows, unchanged, for which `identify_languages` finds a language with `min_score`.
+
+    Null, empty and letterless texts go, and a score equal to the limit stays. Repeated rows stay
+    or go together, no rows give no rows, and other columns may have any name. A model that knows
+    no language would drop everything, and is refused.
+    """
+    if not model.languages:
+        raise ValueError("The model knows no language; fit it on documents that have one")
     rows = docs.select(F.struct("*").alias("row"), column(text_column).alias("text"))
     identified = f"lang_pred != '{UNDETERMINED}' AND score >= {float(min_score)}D"
     return identify_languages(rows, model).where(identified).select("row.*")
@@ -173,9 +161,3 @@ def _noise_like(window: bytes, random: Random) -> bytes:
         spaces = random.choice([0, 0.1, 0.2])
         characters = [" " if random.random() < spaces else random.choice(alphabet) for _ in window]
     return "".join(characters).encode()[: len(window)]
-
-
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The bytes from each start on, padded from its end on, as (position, window)."""
-    positions = starts + np.arange(WINDOW_BYTES)[:, None]
-    return np.where(positions < ends, data.take(positions, mode="clip"), np.int16(PADDING))

@@ -164,3 +164,37 @@ def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
             for rank, (negative_id, score) in enumerate(within[:3], 1):
                 found.append((anchor_id, positive_id, rank, negative_id, top, score))
     return sorted(found)
+
+
+def byte_chances(weights: dict[str, np.ndarray], text: str) -> np.ndarray:
+    """The class chances at each byte, from one step after another through the whole text."""
+    data = text.encode()
+    logits = np.tile(weights["bias"].T.astype(float), (len(data), 1))
+    for direction, order in enumerate([range(len(data)), reversed(range(len(data)))]):
+        recurrent, state = weights["recurrent"][:, direction], np.zeros(weights["input"].shape[2])
+        for at in order:
+            given, carried = weights["input"][:, 257 * direction + data[at]], state @ recurrent
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + carried[:2])))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            logits[at] += weights["output"][direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def label_chances(votes: list[list[int]], on_good: float, on_bad: float, weight: float) -> list:
+    """Each document's chance of being good, by expectation-maximisation document by document."""
+    labellers, belief = range(len(votes[0])), weight * len(votes)
+    share, right = 0.5, {1: [on_good for _ in labellers], -1: [on_bad for _ in labellers]}
+
+    def likelihood(row: list[int], truth: int) -> float:
+        return math.prod(p if vote == truth else 1 - p for vote, p in zip(row, right[truth]) if vote)
+
+    for _ in range(400):
+        joint = [(share * likelihood(row, 1), (1 - share) * likelihood(row, -1)) for row in votes]
+        chances = [good / (good + bad) for good, bad in joint]
+        share = (sum(chances) + belief / 2) / (len(votes) + belief)
+        for truth, prior, members in (1, on_good, chances), (-1, on_bad, [1 - c for c in chances]):
+            for n in labellers:
+                agreeing = sum(member for member, row in zip(members, votes) if row[n] == truth)
+                voting = sum(member for member, row in zip(members, votes) if row[n])
+                right[truth][n] = (agreeing + belief * prior) / (voting + belief)
+    return chances

@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from histomill.llm import whole_texts
 from histomill.llm.gru import PADDING, ByteGru
 from histomill.llm.language_id import LanguageModel, identify_languages, keep_identified
 from histomill.llm.queries import language_predictions
-from tests.llm import odd_corpus
+from tests.llm import brute_force, odd_corpus
 from tests.support import keyed, rows_of
 
 
@@ -29,13 +30,14 @@ def small_network() -> ByteGru:
 def test_backpropagation_agrees_with_finite_differences():
     random, network, labels = np.random.default_rng(1), small_network(), np.array([2, 0])
     windows = np.array([[5, 9, 5, 7, 200], [7, 7, 9, PADDING, PADDING]]).T
+    state = random.uniform(-1, 1, network.first_state(2).shape)
 
     def loss(weights: dict) -> float:
-        chances = ByteGru(weights).probabilities(windows)[:, labels, [0, 1]]
+        chances = ByteGru(weights).read(windows, state)[0][:, labels, [0, 1]]
         return -np.log(chances[windows != PADDING]).mean()
 
     weights = network.weights
-    for name, gradient in network.gradient(windows, labels).items():
+    for name, gradient in network.gradient(windows, labels, state)[0].items():
         step = 1e-6 * random.normal(size=gradient.shape)
         up, down = (loss(weights | {name: weights[name] + s}) for s in (step, -step))
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-5)
@@ -43,11 +45,40 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_a_byte_is_judged_by_both_sides_and_padding_changes_nothing():
     windows = np.array([[1, 2, 3, PADDING], [9, 2, 3, PADDING], [1, 2, 3, 4]]).T
-    chances = small_network().probabilities(windows)
-    assert chances[:3, :, :1] == pytest.approx(small_network().probabilities(windows[:3, :1]))
+    network = small_network()
+    chances, _ = network.read(windows, network.first_state(3))
+    alone, _ = network.read(windows[:3, :1], network.first_state(1))
+    assert chances[:3, :, :1] == pytest.approx(alone)
     assert chances[1, 0, 1] != chances[1, 0, 0] != chances[1, 0, 2] and not chances[3:, :, 0].any()
 
 
+def assert_equals_one_pass(network: ByteGru, texts: list[str], tolerance: float) -> None:
+    expected = [brute_force.byte_chances(network.weights, text).mean(axis=0) for text in texts]
+    found = whole_texts.mean_chances(network, pa.array(texts))
+    assert found == pytest.approx(np.array(expected), abs=tolerance)
+
+
+def test_stretches_give_the_result_of_one_pass_over_the_whole_text(model, corpus):
+    texts = [row.text for row in corpus.where("n_chars BETWEEN 1000 AND 3000").sort("doc_id").head(8)]
+    texts += [" ".join(texts), "é" * 700, "a", "b" * 512, "c" * 513, *odd_corpus.TEXTS[2:11]]
+    assert_equals_one_pass(model.network, texts, tolerance=1e-5)
+
+
+def test_a_network_that_remembers_beyond_every_guess_is_still_run_exactly(monkeypatch):
+    for name, value in {"STRETCH_BYTES": 16, "GUESS_BYTES": 2, "STATE_TOLERANCE": 1e-12}.items():
+        monkeypatch.setattr(whole_texts, name, value)
+    network = small_network()
+    network.weights["input"][0] -= 2
+    assert_equals_one_pass(network, [odd_corpus.PROSE[:500], "ñ" * 8, "x" * 17], tolerance=1e-10)
+
+
+def test_every_window_of_a_long_text_can_be_learned_from(spark, monkeypatch):
+    windows, seen = [f"window {n}".ljust(64) for n in range(300)], []
+    monkeypatch.setattr(ByteGru, "fit", lambda symbols, *_: seen.extend(symbols.T.tolist()))
+    LanguageModel.fit(odd_corpus.documents(spark, [(1, "".join(windows), "en", None, None)]))
+    assert sorted(bytes(window).decode() for window in seen) == sorted(windows)
+
+
 def test_held_out_documents_are_identified(predictions, corpus):
     languages = keyed(corpus["doc_id", "lang"])
     held_out = [n for n in languages if zlib.crc32(str(n).encode()) % 5 == 0]
@@ -98,3 +129,5 @@ def test_a_model_that_saw_nothing_identifies_nothing(odd_docs, no_docs, model):
     found = identify_languages(odd_docs, LanguageModel.fit(no_docs))["lang_pred", "score"]
     assert set(rows_of(found)) == {("und", 0)}
     assert identify_languages(no_docs, model).collect() == []
+    with pytest.raises(ValueError, match="knows no language"):
+        keep_identified(odd_docs, LanguageModel((), None))
