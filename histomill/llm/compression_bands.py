@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from histomill.functions.arrow import Columns
 from histomill.functions.sql import named
 from histomill.llm.frames import text_of, with_computed
+from histomill.llm.length_curves import BIN_LENGTHS, BIN_OF_LENGTH, MIN_BYTES, fit_curve
 from histomill.llm.text_stats import REPETITION_STATS, repetition_stats
 from histomill.llm.words import Words, offsets_of, owners, places, segment_sums
 
@@ -22,7 +23,7 @@ Limits = Sequence[tuple[float, float, float]]
 
 # Bytes of text, and the lowest and highest ratio of compressed to plain size that prose of that
 # length has at level 3. The band is wide enough for scripts of one, two and three bytes a letter,
-# and so too wide for most junk: it serves only where a corpus has too few texts to learn from.
+# and so too wide for most junk: it bounds the limits that are fitted to a corpus.
 PROSE_LIMITS = (
     (1, 0.50, 12.0),
     (16, 0.50, 1.70),
@@ -34,19 +35,10 @@ PROSE_LIMITS = (
     (1 << 20, 0.12, 0.56),
 )
 
-# Below this, a ratio tells more about the frame and its tables than about the text.
-MIN_FITTED_BYTES = 128
-# A row of limits rests on at least so many different lengths of text.
-LENGTHS_PER_ROW = 48
-# The least spread, as a share of the median, so that very uniform texts do not close the band.
-MIN_SPREAD = 0.01
 # A foreign passage or a key can raise a sound text's ratio by this share, whatever the spread.
 MIN_HEADROOM = 0.2
 
-_BINS_PER_DOUBLING = 8
 _LENGTH_WEIGHT = 1 << 20
-# The standard deviation of a normal distribution, in median absolute deviations.
-_SPREAD_PER_DEVIATION = 1.4826
 
 _SIZES = "n_bytes long, ratio double, char_bytes long"
 _MEASURES = (
@@ -93,11 +85,11 @@ class CompressionBands:
         max_repeat_percent: int = 50,
         text_column: str = "text",
     ) -> "CompressionBands":
-        """These bands, with limits so many robust spreads from each length's median ratio.
+        """These bands, with limits so many spreads from the ratio that `fit_curve` expects.
 
-        All texts count that have `MIN_FITTED_BYTES`, lie within `limits` and have at most
+        All texts count that have `MIN_BYTES`, lie within `limits` and have at most
         `max_repeat_percent` of their words in repeated windows; most of them must be sound. Only
-        a histogram is collected.
+        a histogram is collected. A few dozen texts give nearly the limits of very many.
 
         Each exact length has the same weight, so a large group of copies cannot become the norm.
         The band reaches further up, since names, numbers and quotations raise the ratio of sound
@@ -105,25 +97,24 @@ class CompressionBands:
         """
         texts = docs.select(text_of(text_column).alias("text"))
         sizes = partial(_measure_whole, self.level)
-        log_length = f"(floor(log2(n_bytes) * {_BINS_PER_DOUBLING}) + 0.5D) / {_BINS_PER_DOUBLING}"
         weight = f"count * {_LENGTH_WEIGHT} div sum(count) OVER (PARTITION BY char_bytes, n_bytes)"
         histogram = (
             with_computed(texts, texts.text, sizes, f"{REPETITION_STATS}, {_SIZES}")
-            .where(f"n_bytes >= {MIN_FITTED_BYTES} AND NOT ({_repeats(max_repeat_percent)})")
+            .where(f"n_bytes >= {MIN_BYTES} AND NOT ({_repeats(max_repeat_percent)})")
             .groupBy("char_bytes", "n_bytes", *named(ratio="round(ratio, 3)"))
             .count()
-            .select("char_bytes", "ratio", *named(log_length=log_length, weight=weight))
-            .groupBy("char_bytes", "log_length", "ratio")
+            .select("char_bytes", "ratio", *named(bin=BIN_OF_LENGTH, weight=weight))
+            .groupBy("char_bytes", "bin", "ratio")
             .agg(*named(weight="sum(weight)"))
             .toArrow()
             .to_pandas()
+            .sort_values(["char_bytes", "bin", "ratio"])
         )
-        lowest, highest = _interpolated(self.limits, 2 ** histogram.log_length.to_numpy())
-        plausible = histogram[histogram.ratio.between(lowest, highest)]
+        lowest, highest = _interpolated(self.limits, BIN_LENGTHS[histogram.bin])
+        plausible = histogram[histogram.ratio.between(lowest, highest) & (histogram.ratio > 0)]
         learned = {
             int(width): _fit_limits(cells, spreads_below, spreads_above, self.limits)
             for width, cells in plausible.groupby("char_bytes")
-            if cells.weight.sum() >= LENGTHS_PER_ROW * _LENGTH_WEIGHT
         }
         return replace(self, learned=learned)
 
@@ -176,40 +167,14 @@ def _interpolated(limits: Limits, n_bytes: np.ndarray | float) -> list[np.ndarra
     return [np.interp(np.log(np.maximum(n_bytes, 1)), np.log(lengths), side) for side in sides]
 
 
-def _fit_limits(cells: pd.DataFrame, below: float, above: float, fallback: Limits) -> Limits:
-    """A row for each run of bins that holds `LENGTHS_PER_ROW`, and rows for the lengths beyond."""
-    ratios, weights, log_lengths = cells[["ratio", "weight", "log_length"]].to_numpy().T
-    last_bins, held = [], 0
-    for log_length, weight in cells.groupby("log_length").weight.sum().items():
-        held += weight
-        if held >= LENGTHS_PER_ROW * _LENGTH_WEIGHT:
-            last_bins.append(log_length)
-            held = 0
-    runs = np.searchsorted(last_bins[:-1], log_lengths) == np.arange(len(last_bins))[:, None]
-
-    def medians(values: np.ndarray) -> np.ndarray:
-        median = partial(np.quantile, q=0.5, method="inverted_cdf")
-        return np.array([median(values[run], weights=weights[run]) for run in runs])
-
-    knots, centres = medians(log_lengths), _smoothed(medians(ratios))
-    deviations = medians(np.abs(ratios - np.interp(log_lengths, knots, centres)))
-    spreads = np.maximum(_SPREAD_PER_DEVIATION * _smoothed(deviations), MIN_SPREAD * centres)
-    ceilings = centres + np.maximum(above * spreads, MIN_HEADROOM * centres)
-    rows = np.column_stack([2**knots, centres - below * spreads, ceilings]).tolist()
-    # Ratios go on falling with the length, so the last floor sinks as that of the fallback does.
-    longest, floor, ceiling = rows[-1]
-    scale = floor / max(float(_interpolated(fallback, longest)[0]), 1e-9)
-    return (
-        *(row for row in fallback if 2 * row[0] <= rows[0][0]),
-        *map(tuple, rows),
-        *((length, scale * low, ceiling) for length, low, _ in fallback if length > longest),
-    )
-
-
-def _smoothed(values: np.ndarray) -> np.ndarray:
-    """The running median of three, which keeps a trend and removes a lone outlier."""
-    padded = np.pad(values, 1, "edge")
-    return np.median([padded[:-2], values, padded[2:]], axis=0)
+def _fit_limits(cells: pd.DataFrame, below: float, above: float, outer: Limits) -> Limits:
+    """A row for each bin, after those of the `outer` limits for texts too short to be fitted."""
+    weights = cells.weight.to_numpy() / _LENGTH_WEIGHT
+    centres, spreads = fit_curve(cells.bin.to_numpy(), cells.ratio.to_numpy(), weights)
+    floors = np.exp(centres - below * spreads)
+    ceilings = np.exp(centres) * (1 + np.maximum(above * spreads, MIN_HEADROOM))
+    fitted = np.column_stack([BIN_LENGTHS, floors, ceilings]).tolist()
+    return (*(row for row in outer if row[0] < MIN_BYTES), *map(tuple, fitted))
 
 
 def _ratios(level: int, words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

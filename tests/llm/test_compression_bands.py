@@ -2,6 +2,7 @@ import base64
 import string
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
@@ -11,11 +12,12 @@ from hypothesis import strategies as st
 from histomill.llm.compression_bands import CompressionBands, apply_quality_rules
 from histomill.llm.corpus import read_table
 from histomill.llm.invented_text import prose
+from histomill.llm.length_curves import fit_curve
 from histomill.llm.queries import quality_rules
 from histomill.llm.text_stats import repetition_stats
 from histomill.llm.words import Words
 from tests.llm import brute_force, odd_corpus
-from tests.support import final_plan, keyed
+from tests.support import final_plan, keyed, shared_tables
 
 
 def noise(n_bytes: int) -> str:
@@ -45,7 +47,10 @@ def test_whole_texts_and_chunks_each_catch_what_the_other_misses(spark):
     page, loop = prose(Random(3), 1500), "round and round we go, " * 330
     diluted_noise = page[:5000] * 2 + noise(4500)
     texts = [page, page * 6, page + loop, noise(9000), diluted_noise, page + loop[:1500]]
-    judged = apply_quality_rules(odd_corpus.from_texts(spark, texts), max_repeat_percent=100)
+    docs = odd_corpus.from_texts(spark, texts)
+    judged = apply_quality_rules(docs, CompressionBands(), max_repeat_percent=100)
+    fitted = apply_quality_rules(docs, max_repeat_percent=100)
+    assert keyed(fitted["doc_id", "band", "kept"]) == keyed(judged["doc_id", "band", "kept"])
     verdicts = judged.selectExpr("doc_id", "band", "ratio BETWEEN min_ratio AND max_ratio", "kept")
     assert keyed(verdicts) == {
         0: ("normal", True, True),
@@ -96,6 +101,45 @@ def test_junk_and_short_noise_that_pass_the_base_rules_are_rejected(spark, corpu
     assert verdicts_beside(spark, corpus, texts) == [(False, band) for band in bands]
 
 
+@pytest.mark.parametrize("n_others", [40, 300, 10_000])
+def test_the_same_junk_is_rejected_beside_few_and_many_documents(spark, n_others):
+    docs, labels = (read_table(spark, shared_tables("sf0.1"), n) for n in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 6000")
+    words, random = good.sort("doc_id").first().text.split()[:1000], Random(0)
+    # The corrupted texts are made up for the test.
+    marked = [word + 3 * random.choice("#$&") for word in words]
+    sound = [" ".join(words[:n]) for n in (100, 400, 1000)]
+    junk = [" ".join(marked[:500]), " ".join(marked), " | ".join(words[:400]), " | ".join(words)]
+    found = verdicts_beside(spark, docs.sort("doc_id").limit(n_others), sound + junk)
+    assert found == [(False, "normal")] * len(sound) + [(False, "repetitive")] * len(junk)
+
+
+def test_chunks_are_counted_as_by_compressing_each_in_turn(spark):
+    page, bands = prose(Random(3), 700), CompressionBands([(1, 0.55, 0.7)], chunk_bytes=700)
+    texts = ["é" * 349, "é" * 350, page, page + "la " * 900 + noise(2000) + "x"]
+    judged = apply_quality_rules(odd_corpus.from_texts(spark, texts), bands)
+    found = keyed(judged["doc_id", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"])
+    for doc_id, data in enumerate(map(str.encode, texts)):
+        chunks = [data[: start + 700][-700:] for start in range(0, len(data), 700)]
+        ratios = [len(zstandard.compress(chunk, 3)) / 700 for chunk in chunks if len(chunk) == 700]
+        n_low, n_high = sum(ratio < 0.55 for ratio in ratios), sum(ratio > 0.7 for ratio in ratios)
+        assert found[doc_id] == (len(ratios), n_low, n_high)
+    assert all(found[3])
+
+
+@pytest.mark.parametrize("n_texts, tolerance", [(60, 0.04), (6000, 0.01)])
+def test_the_curve_of_planted_ratios_is_found_among_junk(n_texts, tolerance):
+    random = np.random.default_rng(0)
+    bins, truth = random.integers(16, 48, n_texts), np.log(0.6) - 0.017 * np.arange(48)
+    spreads = np.linspace(0.07, 0.02, 48)
+    ratios = np.exp(random.normal(truth[bins], spreads[bins]))
+    ratios[::10] *= 0.7
+    curve = fit_curve(bins, ratios, np.ones(n_texts))
+    assert curve.centres[20:44] == pytest.approx(truth[20:44], abs=tolerance)
+    assert curve.spreads[20:44] == pytest.approx(spreads[20:44], abs=tolerance)
+    assert curve.spreads[120] > 2 * curve.spreads[32]
+
+
 def test_a_rare_script_is_not_held_to_the_band_of_the_common_one(spark, corpus):
     # Made up for the test: invented prose in Cyrillic letters.
     cyrillic = odd_corpus.PROSE.lower().translate({97 + n: 0x430 + n for n in range(26)})
