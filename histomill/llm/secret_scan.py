@@ -23,17 +23,18 @@ from histomill.llm.frames import bounded_sample, column, text_of, with_computed
 from histomill.llm.words import as_list
 from histomill.workspace import materialise_and_measure
 
-# What makes a candidate, from the most to the least specific. The group is its value.
+# What makes a candidate, from the most to the least specific. The group is its value. No run has
+# a longest length; possessive ones keep the time linear all the same.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=][\w+/=\s]{30,})",
+    "private_key": r"-----BEGIN [A-Z ]*?PRIVATE KEY-----\s*([\w+/=][\w+/=\s]{30,})",
     "known_prefix": (
         r"\b((?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_"
         r"|sk-|npm_|hf_|eyJ)[\w-]{12,}(?:\.[\w-]{6,})*)"
     ),
-    "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{4,})@",
+    "url_password": r"://[^\s:/@]*+:([^\s/@]{4,}+)@",
     "assignment": (
         r"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)["']?"""
-        r"""[ \t]{0,8}(?:=>|[:=])[ \t]{0,8}["']?([^\s"',;]{6,})"""
+        r"""[ \t]*+(?:=>|:=|[:=])[ \t]*+["']?([^\s"',;]{6,})"""
     ),
     "opaque_string": r"([\w+/-]{20,}={0,2})",
 }
@@ -119,7 +120,11 @@ class SecretForest:
         return cls(dictionary, Pipeline(stages=stages).fit(examples).copy())
 
     def judge(self, candidates: DataFrame) -> DataFrame:
-        """Add ``score``, the trees' mean chance that a row's ``value`` is a secret."""
+        """Add ``score``, the trees' mean chance that a row's ``value`` is a secret.
+
+        A null value, context or path counts as empty. Repeated rows get equal scores, no rows
+        give no rows, and an input column ``score`` is replaced.
+        """
         if self.model is None:
             return candidates.withColumn("score", F.lit(1.0))
         whole_row = F.struct("*").alias("row")
