@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histomill.functions.arrow import Columns
-from histomill.llm.crf import OUTSIDE, WordCrf
+from histomill.llm.crf import OUTSIDE, REACH, WordCrf
 from histomill.llm.frames import bounded_sample, column, text_of, unused_name, with_computed
-from histomill.llm.words import Words
+from histomill.llm.words import WORD_PATTERN, Words
 
 # The kinds with a fixed form. (*SKIP) only saves time: where a match fails after a run, it would
 # fail from any later start in that run too, and trying them all takes quadratic time.
@@ -35,7 +35,11 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, is_base: boolean>
 
 TAGGED_CARD = "payment_card"
 
-MAX_EXAMPLE_CHARS = 2000
+# An example is a line, or about so many words of a longer one.
+EXAMPLE_WORDS = 48
+
+_EXAMPLES = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+_HAS_SPAN = "string(size(spans) > 0)"
 
 # Punctuation that is no part of a span which it opens; phone numbers start with the other two.
 _LEADING_MARKS = string.punctuation.replace("+", "").replace("(", "")
@@ -59,18 +63,28 @@ class PersonalDataTagger:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, max_examples: int = 20_000, n_steps: int = 300, seed: int = 0
+        cls, examples: DataFrame, max_examples: int = 20_000, n_steps: int = 600, seed: int = 0
     ) -> "PersonalDataTagger":
         """Learn from a table of ``text`` and ``spans`` (``kind``, ``start``, ``end``).
 
-        At most `max_examples` distinct rows of at most `MAX_EXAMPLE_CHARS` are used. Null spans
-        count as none. A tagger that has seen no span finds none.
+        Texts of any length are cut into short examples, never within a span. At most
+        `max_examples` distinct ones are used, of which half are reserved for those with a span.
+        Null spans count as none. A tagger that has seen no span finds none.
         """
+
+        def kernel(rows: pa.StructArray) -> Columns:
+            return [[list(_examples(**row)) for row in rows.to_pylist()]]
+
         whole = "s -> s.kind IS NOT NULL AND s.start >= 0 AND s.start < s.end"
-        usable = examples.where(f"length(text) <= {MAX_EXAMPLE_CHARS}").selectExpr(
-            "text", f"filter(coalesce(spans, array()), {whole}) AS spans"
+        spans = F.expr(f"filter(coalesce(spans, array()), {whole}) AS spans")
+        labelled = F.struct(text_of("text").alias("text"), spans)
+        short = with_computed(examples, labelled, kernel, f"examples {_EXAMPLES}")
+        sample = (
+            bounded_sample(short.selectExpr("inline(examples)"), max_examples, seed, _HAS_SPAN)
+            .selectExpr("*", f"{_HAS_SPAN} AS has_span")
+            .toArrow()
+            .sort_by([("has_span", "ascending"), ("place", "ascending")])
         )
-        sample = bounded_sample(usable, max_examples, seed).toArrow().sort_by("place")
         words, rows = Words(sample["text"].combine_chunks()), sample.to_pylist()
         kinds = tuple(sorted({span["kind"] for row in rows for span in row["spans"]}))
         states = np.full(len(words.starts), OUTSIDE)
@@ -168,6 +182,26 @@ def passes_check(kind: str, value: str) -> bool:
     return kind != "phone" or 9 <= len(digits) <= 15
 
 
+def _examples(text: str, spans: list[dict]) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+    """The lines of a labelled text with their parts of its spans. A long line is cut further,
+    but only between words that are out of every span's `REACH`."""
+    places = np.array([word.span() for word in regex.finditer(WORD_PATTERN, text)], int)
+    starts, ends = places.reshape(-1, 2).T
+    span_of_word, may_cut = np.full(len(starts), -1), np.ones(len(starts), bool)
+    for number, span in enumerate(spans):
+        first, last = ends.searchsorted(span["start"], "right"), starts.searchsorted(span["end"])
+        span_of_word[first:last], may_cut[max(first - REACH, 0) : last + REACH] = number, False
+    first = 0
+    for word, end in enumerate(ends.tolist(), 1):
+        ends_line = word == len(starts) or "\n" in text[end : starts[word]]
+        if ends_line or (word - first >= EXAMPLE_WORDS and may_cut[word]):
+            start, numbers = int(starts[first]), np.unique(span_of_word[first:word])
+            own = [spans[number] for number in numbers[numbers >= 0]]
+            shifted = [(s["kind"], max(s["start"] - start, 0), s["end"] - start) for s in own]
+            yield text[start:end], shifted
+            first = word
+
+
 def _base_spans(text: str) -> Iterator[Span]:
     for kind, pattern in BASE_PATTERNS.items():
         if kind != "email" or "@" in text:

@@ -15,15 +15,38 @@ from histomill.workspace import small_table
 
 EXAMPLES_SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
+# Common given and family names from many countries.
 _GIVEN_NAMES = (
-    "Alice Anna Carlos David Elena Emma Hans James Jane John Julia Laura Maria Marie Mary "
-    "Michael Paul Peter Pierre Robert Sarah Sofia Thomas William"
+    "Ahmed Aisha Alice Amina Amit Andrea Andrew Angela Anita Anna Antonio Arjun Barbara Brian "
+    "Carlos Carmen Catherine Charles Chinedu Claire Daniel David Deepak Diego Dmitri Elena "
+    "Elizabeth Emily Emma Eric Fatima Francesca George Giovanni Hannah Hans Hassan Helen Hiroshi "
+    "Ibrahim Ingrid Isabel Ivan James Jane Jennifer Jessica Jing John Jorge Joseph Juan Julia "
+    "Karen Kenji Kevin Klaus Kwame Lars Laura Linda Lisa Lucas Luis Marco Margaret Maria Marie "
+    "Mary Matthew Mei Michael Miguel Mohammed Natalia Ngozi Nicolas Olga Oliver Omar Patricia "
+    "Paul Pedro Peter Pierre Priya Rachel Rahul Richard Robert Sarah Sofia Stefan Steven Susan "
+    "Thomas Wei William Yuki Yusuf"
+).split()
+_FAMILY_NAMES = (
+    "Anderson Brown Chen Clark Cohen Davis Dubois Fernandez Fischer Garcia Gonzalez Gupta "
+    "Hernandez Ivanov Jackson Johnson Jones Khan Kim Kowalski Kumar Lee Liu Lopez Martin Martinez "
+    "Miller Moore Müller Murphy Nguyen Novak Okafor Patel Perez Robinson Rodriguez Rossi Sanchez "
+    "Santos Sato Schmidt Sharma Silva Singh Smith Suzuki Tanaka Taylor Thompson Wang Weber "
+    "Williams Wilson Zhang"
+).split()
+# Words that are capitalised in the names of teams, places and documents.
+_TITLE_WORDS = (
+    "Annual Bank Board Central City Committee Company Council Customer Data Department Desk "
+    "Development European General Group Health Help Hospital Human Information Institute Legal "
+    "Management Marketing Medical National New North Office Policy Privacy Product Public Report "
+    "Research Resources Sales Security Service Services South States Support Systems Team "
+    "Technical United University"
 ).split()
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 _STREET_WORDS = "Street Road Avenue Lane Drive Boulevard Court Square Way Ave Rd".split()
 _DATES = ["19##-0%-1#", "1#/0%/19##", "2#.0%.20##", "% {month} 19##", "{month} 1#, 19##"]
+_NAME_CUES = "to|by|from|with|and|met|said|asked|thanks|contact|Dear|signed by".split("|")
 
 # Per kind of span: the words that may stand before it, where "" means none, and its forms.
 _MENTIONS = [
@@ -37,7 +60,10 @@ _MENTIONS = [
         "my name is|Name:|signed by|written by|contact|Contact:|Patient:|Regards,".split("|"),
         ["{word} {other}", "{given} {word}", "{given} {word} {other}"],
     ),
-    ("name", [""], ["{given} {word}"]),
+    ("name", _NAME_CUES, ["{given} {family}", "{word} {family}", "{given} {word}"]),
+    ("name", [""], ["{given} {word}", "{given} {word}", "{given} {word} {family}"]),
+    ("name", [""], ["{given} {word}", "{word} {family}"]),
+    ("name", [""], ["{given} {word}", "{word} {family}", "{given} {family}"]),
     (
         "address",
         ["", "", "lives at", "Address:", "send it to"],
@@ -61,12 +87,14 @@ _LOOK_ALIKES = [
     *["19##-20##", "pages %#-%##", "Version %.0.", "version %.", "order %#####", "% {word}"],
     *["{word} {other}", "the {word} {other} {word},", "the {word} {street}", "in {month}"],
     *["by. {word}", "by. {word}. {other}", "is. {word}", "by {word}", "is {word}", "name. {word}"],
+    *[f"{cue} {{title}} {{other_title}}" for cue in ("the", "to", "contact", "Dear", "signed by")],
+    *["{title} {other_title}", "Contact: {title} {other_title}", "written by {word} {title}"],
     *["{word} {word} {word} {word}", "under the ABC {word} {other},", "AB CD-EF %.0."],
     *["a%f#c##e#b#d", "key=%#ab#c#d##", '= "%e#f##a#b#c#"', "ABCD%EF#GHIJ##KL", "a.b@c%.example"],
 ]
 
 
-def starter_examples(spark: SparkSession, n_examples: int = 5000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, n_examples: int = 12_000, seed: int = 0) -> DataFrame:
     """Generated lines of `EXAMPLES_SCHEMA`, about half of them with personal data."""
     random = Random(seed)
     return small_table(spark, (_example(random) for _ in range(n_examples)), EXAMPLES_SCHEMA)
@@ -76,7 +104,7 @@ def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans, style = "", [], random.random()
     for _ in range(random.randint(1, 2)):
         text = _continued(random, text, style)
-        if random.random() < 0.4:
+        if random.random() < 0.5:
             kind, cues, forms = random.choice(_MENTIONS)
             text += f"{random.choice(cues)} ".lstrip()
             value = _filled(random, random.choice(forms))
@@ -106,6 +134,9 @@ def _filled(random: Random, form: str) -> str:
         word=invented_word(random, 2).capitalize(),
         other=invented_word(random, 2).capitalize(),
         given=random.choice(_GIVEN_NAMES),
+        family=random.choice(_FAMILY_NAMES),
+        title=random.choice(_TITLE_WORDS),
+        other_title=random.choice(_TITLE_WORDS),
         month=random.choice(_MONTHS),
         street=random.choice(_STREET_WORDS),
         house=random.randrange(1, 10 ** random.randint(1, 4)),

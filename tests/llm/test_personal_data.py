@@ -2,6 +2,8 @@
 
 import hashlib
 import itertools
+import re
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from histomill.llm.corpus import read_table
 from histomill.llm.crf import OUTSIDE, Chain, WordCrf, viterbi
+from histomill.llm.invented_text import prose
 from histomill.llm.personal_data import (
     PersonalDataTagger,
     find_personal_data,
@@ -24,6 +27,32 @@ from tests.support import final_plan, keyed, table
 
 FRAGMENTS = [*"é .-+@_(0a", "1.2.", "255.", "256", "b.c", "4111 1111 ", "11111111", "+44 20 794"]
 
+# Written by hand, not by the generator of the starter table. Brackets mark the names.
+HAND_WRITTEN = [
+    "The report was sent to [Kevin Murphy] yesterday.",
+    "[Priya Raman] met [Wei Zhang] and [Olumide Adeyemi] in the lobby.",
+    "Please forward the invoice to [Susan Whitfield] before Friday.",
+    "According to [Tobias Weber], the samples arrived late.",
+    "We thank [Fatima Benali] and [Gareth Jones] for their comments.",
+    "The biopsy was reviewed by Dr. [Halvorsen] on Monday.",
+    "Last week [Ingrid Solheim] moved to another ward.",
+    "Hello, my name is [Thandiwe Mokoena] and I would like a refund.",
+    "Kind Regards, [Bartholomew Ashdown]",
+    "The tenant, [Miguel Arroyo], has not replied.",
+    "Mrs. [Ottoline Featherstone] called twice.",
+    "A photograph of [Siobhan Gallagher] hung in the hall.",
+    "Der Antrag von [Stefan Brandhuber] liegt vor.",
+    "Le dossier de [Claire Vasseur] est complet.",
+    "Please contact Technical Support if the light stays red.",
+    "The letter was signed by Human Resources.",
+    "She flew from New York to Buenos Aires.",
+    "This software is released under the Apache License.",
+    "Dear Valued Customer, your parcel is on its way.",
+    "The meeting with General Motors was cancelled.",
+    "They walked from Central Park to Times Square.",
+    "Results were sent to Quality Assurance and Internal Audit.",
+]
+
 
 @pytest.fixture(scope="module")
 def tagger(spark) -> PersonalDataTagger:
@@ -99,6 +128,26 @@ def test_held_out_examples_are_tagged(spark, tagger):
     assert len(wanted & found) >= 0.95 * max(len(wanted), len(found))
 
 
+def test_names_in_hand_written_lines(tagger):
+    wanted = {name for line in HAND_WRITTEN for name in re.findall(r"\[(.*?)]", line)}
+    lines = [re.sub(r"[][]", "", line) for line in HAND_WRITTEN]
+    tagged = tagger.spans(pa.array(lines)).items()
+    found = {lines[n][span.start : span.end] for n, spans in tagged for span in spans}
+    assert len(found & wanted) >= 0.8 * max(len(found), len(wanted))
+
+
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_long_labelled_texts_are_learned_from(spark, gap):
+    rows, random = [], Random(0)
+    for n in range(40):
+        before, code = f"{prose(random, 800)}{gap}the badge ", f"QX-{1000 + 37 * n}"
+        span = "badge", len(before), len(before) + len(code)
+        rows.append((f"{before}{code}{gap}{prose(random, 100)}", [span]))
+    own = PersonalDataTagger.fit(table(spark, EXAMPLES_SCHEMA, rows), max_examples=100, n_steps=60)
+    assert span[1] > 5000
+    assert own.spans(pa.array([f"the badge QX-9021{gap}is lost"]))[0] == [("badge", 10, 17, False)]
+
+
 def test_good_documents_without_numbers_are_left_alone(spark, corpus, corpus_folder, tagger):
     good = read_table(spark, corpus_folder, "labels").where("quality = 1")
     clean = corpus.join(good, "doc_id").where(r"text NOT RLIKE r'@|\d{3}|\d\.\d+\.\d'")
