@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histomill.functions.arrow import Batches, Columns, from_matrix, map_batches, to_matrix
+from histomill.functions.arrow import Columns, from_matrix, to_matrix
 from histomill.functions.sql import named
+from histomill.llm.block_search import search_in_blocks
 from histomill.llm.components import connected_components, local_roots
-from histomill.llm.frames import bounded_sample, bounded_slices, column, with_computed
-from histomill.llm.multi_index import MultiIndex, unit_rows, with_width
+from histomill.llm.crowded_cells import plan_comparisons
+from histomill.llm.frames import bounded_sample, column, with_computed
+from histomill.llm.multi_index import MultiIndex, unit_matrix, unit_rows
 from histomill.operators.joins import Lookup
-from histomill.workspace import materialise, materialise_and_measure
+from histomill.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +36,10 @@ SAMPLE_ROWS_PER_CODE = 8
 # Recall is measured on one vector in `ROWS_PER_QUERY`, and on about `RECALL_QUERIES` more.
 ROWS_PER_QUERY = 50
 RECALL_QUERIES = 2048
-# About so many queries are held in memory and compared with all rows in one pass.
-QUERIES_PER_PASS = 8192
-_QUERIES_AT_ONCE = 512
+_COSINES_AT_ONCE = 1 << 21
 
-# A cell with more entries than three blocks hold is compared a pair of blocks at a time. A block
-# is half of what the busiest cell of an even grid would get, up to this many rows.
+# A crowded cell is compared a pair of blocks at a time. A block is half of what the busiest cell
+# of an even grid would get, up to this many rows.
 MAX_BLOCK_ROWS = 1024
 
 _FINDINGS = "row long, node long, n_links long, other long"
@@ -47,8 +47,8 @@ _FINDINGS = "row long, node long, n_links long, other long"
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The result, the cells visited per vector, and the recall measured against brute force,
-    which is None if no query has a link."""
+    """The result, the most cells that a vector could visit, and the recall measured against brute
+    force, which is None if no query has a link."""
 
     rows: DataFrame
     n_probes: int
@@ -64,14 +64,17 @@ def find_near_duplicates(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
+    exact: bool = False,
 ) -> NearDuplicates:
     """Link vectors of one label whose cosine, in double precision, is at least `min_cosine`.
 
     The codebooks are fitted on at most `max_sample` distinct vectors, and every vector is indexed.
     The traversal goes as far as pairs at the threshold need for `target_recall`. Then the links of
     every vector whose id is divisible by `ROWS_PER_QUERY`, and of a seeded draw of others, are
-    counted by brute force over all rows. While the search has found too few of them, for all these
-    queries or for those with few neighbours, it is repeated with twice the cells.
+    counted by brute force over all rows of their label, in one job. While the search has found too
+    few of them, for all these queries or for those with few neighbours, it is repeated with twice
+    the cells. An `exact` search instead visits every cell that can hold a link, and so loses none;
+    in many dimensions that can be most of the grid.
 
     The result has a row for each input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its own).
@@ -96,7 +99,8 @@ def find_near_duplicates(
     sample = bounded_sample(distinct["scope", "node", "vector"], max_sample, seed).toArrow()
     sample, random = sample.sort_by("place"), np.random.default_rng(seed)
     index, n_probes = _fit_index(distinct, sample, min_cosine, target_recall, random)
-    expected = _brute_force_counts(distinct, _recall_queries(distinct, seed), min_cosine)
+    n_probes = index.n_cells if exact else n_probes
+    expected = _brute_force_counts(distinct, min_cosine, seed)
     while True:
         findings = materialise(_search(distinct, index, n_probes, min_cosine))
         recall = _recall(findings, expected)
@@ -131,28 +135,25 @@ def _fit_index(
     points = np.ones((1, 2))
     if sample.num_rows:
         vectors = sample["vector"].combine_chunks()
-        points = _unit_matrix(vectors, pc.mode(vectors.value_lengths())[0]["mode"].as_py())
+        points = unit_matrix(vectors, pc.mode(vectors.value_lengths())[0]["mode"].as_py())
     largest = distinct.groupBy("scope").count().selectExpr("max(count)").first()[0] or 1
     n_codes = min(math.sqrt(largest / RESIDENTS_PER_CELL), len(points) / SAMPLE_ROWS_PER_CODE)
     index = MultiIndex.fit(points, max(math.ceil(n_codes), 2), min_cosine, random)
     return index, index.probes_for(recall, points, min_cosine, random)
 
 
-def _unit_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors of any lengths as unit rows, brought to one width."""
-    matrix, lengths = np.empty((len(vectors), width)), vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix[rows] = with_width(unit_rows(to_matrix(vectors.take(rows))), width)
-    return matrix
-
-
 def _search(distinct: DataFrame, index: MultiIndex, n_probes: int, min_cosine: float) -> DataFrame:
-    """`_FINDINGS`: the links that a vector has in one place, and a node it is connected to."""
+    """`_FINDINGS`: the links that a vector has in one place, and a node it is connected to.
+
+    A search of the whole grid skips the cells that are out of a vector's reach.
+    """
     width = sum(codebook.shape[1] for codebook in index.codebooks)
 
     def locate(vectors: pa.ListArray) -> Columns:
-        return [from_matrix(index.nearest_cells(_unit_matrix(vectors, width), n_probes))]
+        unit = unit_matrix(vectors, width)
+        if n_probes == index.n_cells:
+            return [list(index.reachable_cells(unit, min_cosine))]
+        return [from_matrix(index.nearest_cells(unit, n_probes))]
 
     def verify(entries: pa.Table) -> pa.Table:
         return _verify(entries, min_cosine)
@@ -165,60 +166,10 @@ def _search(distinct: DataFrame, index: MultiIndex, n_probes: int, min_cosine: f
         .drop("cells", "digest", "is_query")
     )
     block_rows = min(RESIDENTS_PER_CELL * n_probes // 2, MAX_BLOCK_ROWS)
-    sizes = entries.groupBy("scope", "cell").count()
-    crowded = Lookup.of(sizes.where(f"count > {3 * block_rows}"), "scope", "cell")
-    blocks = crowded.attach(entries, "left_anti").select("*", *named(block="0", low="0", high="0"))
-    certain = []
-    if crowded.n_bytes:
-        crowds = crowded.attach(entries, "left_semi")
-        split, *certain = _split_crowds(crowds, min_cosine, block_rows)
-        blocks = blocks.unionByName(split)
-    verified = blocks.groupBy("scope", "cell", "low", "high").applyInArrow(verify, _FINDINGS)
-    return verified.unionByName(*certain) if certain else verified
-
-
-def _split_crowds(
-    entries: DataFrame, min_cosine: float, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The entries of crowded cells in pairs of blocks, and the findings that need no comparing.
-
-    A crowd is mostly near copies of one vector. Its core is all entries within half the linking
-    angle of a random one; by the triangle inequality they all link with each other. So only
-    blocks outside the core are paired, and a group of near copies costs linear time.
-    """
-    cell = ["scope", "cell"]
-    pivots = entries.groupBy(*cell).agg(*named(pivot="min_by(vector, xxhash64(vector))"))
-    core_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-12
-
-    def in_core(pairs: pa.StructArray) -> Columns:
-        width = pc.max(pairs.field(0).value_lengths()).as_py()
-        vectors, centres = (_unit_matrix(side, width) for side in pairs.flatten())
-        return [(vectors * centres).sum(axis=1) >= core_cosine]
-
-    marked = Lookup.of(pivots, *cell).attach(entries)
-    marked = with_computed(marked, F.struct("vector", "pivot"), in_core, "core boolean")
-    marked = materialise(marked.drop("pivot"))
-    totals = marked.groupBy(*cell).agg(
-        *named(
-            n_outer=f"int(ceil(count_if(NOT core) / {block_rows}))",
-            n_inner=f"int(ceil(count_if(core) / {block_rows}))",
-            core_weight="sum(if(core, weight, 0))",
-            core_residents="sum(if(core AND resident, weight, 0))",
-            core_node="min(if(core, node, NULL))",
-        )
-    )
-    marked = Lookup.of(totals, *cell).attach(marked)
-    block = "if(core, n_outer + pmod(hash(row), n_inner), pmod(hash(row), n_outer))"
-    partners = "explode(sequence(0, if(core, n_outer, n_outer + n_inner) - 1))"
-    pair = named(low="least(block, partner)", high="greatest(block, partner)")
-    split = (
-        marked.where("n_outer > 0")
-        .select("*", *named(block=block, partner=partners))
-        .select(*entries.columns, "block", *pair)
-    )
-    n_links = "if(resident, core_weight - weight, core_residents)"
-    certain = marked.where(f"core AND {n_links} > 0")
-    return split, certain.select("row", "node", *named(n_links=n_links, other="core_node"))
+    blocks, certain = plan_comparisons(entries, min_cosine, block_rows)
+    pieces = blocks.groupBy("scope", "cell", "layer", "low", "high")
+    verified = pieces.applyInArrow(verify, _FINDINGS)
+    return reduce(lambda found, more: found.unionByName(more), certain, verified)
 
 
 def _verify(entries: pa.Table, min_cosine: float) -> pa.Table:
@@ -241,47 +192,30 @@ def _verify(entries: pa.Table, min_cosine: float) -> pa.Table:
     return findings.filter(n_links > 0)
 
 
-def _recall_queries(distinct: DataFrame, seed: int) -> Iterator[pa.Table]:
-    """The queries in blocks, at least one. The draw makes up for ids that are seldom divisible."""
+def _brute_force_counts(distinct: DataFrame, min_cosine: float, seed: int) -> Lookup:
+    """Per query ``node`` with a link: ``n_near`` different vectors, and their ``n_true`` rows.
+
+    The drawn queries make up for ids that are seldom divisible.
+    """
     n_rows, n_by_id = distinct.selectExpr("count(*)", "count_if(is_query)").first()
     share = max(RECALL_QUERIES, n_rows / ROWS_PER_QUERY - n_by_id) / max(n_rows, 1)
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 32)) < share * (1 << 32)
-    chosen = distinct.where(distinct.is_query | is_drawn)["scope", "node", "vector"]
-    queries, measured = materialise_and_measure(chosen, n_queries="count(*)")
-    n_blocks = max(math.ceil(measured["n_queries"] / QUERIES_PER_PASS), 1)
-    for block in range(n_blocks):
-        yield queries.where(f"pmod(hash(node), {n_blocks}) = {block}").toArrow()
-
-
-def _brute_force_counts(
-    distinct: DataFrame, blocks: Iterator[pa.Table], min_cosine: float
-) -> Lookup:
-    """Per query ``node`` with a link: ``n_near`` different vectors, and their ``n_true`` rows."""
-    counts = [materialise(_count_links(distinct, queries, min_cosine)) for queries in blocks]
-    return Lookup.of(reduce(lambda left, right: left.union(right), counts), "node")
-
-
-def _count_links(distinct: DataFrame, queries: pa.Table, min_cosine: float) -> DataFrame:
-    scopes, nodes = queries["scope"].to_numpy(), queries["node"].to_numpy()
-    vectors = queries["vector"].take(np.arange(len(nodes))).combine_chunks()
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        n_near, n_true = np.zeros((2, len(nodes)), np.int64)
-        for batch in (part for whole in batches for part in bounded_slices(whole)):
-            batch_scopes = batch["scope"].to_numpy()
-            for scope in np.intersect1d(batch_scopes, scopes):
-                own, rows = np.flatnonzero(scopes == scope), batch.filter(batch_scopes == scope)
-                right = unit_rows(to_matrix(rows["vector"]))
-                for asking in np.array_split(own, math.ceil(len(own) / _QUERIES_AT_ONCE)):
-                    linked = unit_rows(to_matrix(vectors.take(asking))) @ right.T >= min_cosine
-                    linked &= nodes[asking, None] != rows["node"].to_numpy()
-                    n_near[asking] += linked.sum(axis=1)
-                    n_true[asking] += linked @ rows["weight"].to_numpy()
-        yield nodes[n_near > 0], n_near[n_near > 0], n_true[n_near > 0]
-
+    columns = ["scope", "row", "node", "weight", "vector"]
+    queries, count = distinct.where(distinct.is_query | is_drawn), partial(_count_links, min_cosine)
     schema = "node long, n_near long, n_true long"
-    parts = map_batches(distinct["scope", "node", "weight", "vector"], count, schema)
-    return parts.groupBy("node").agg(*named(n_near="sum(n_near)", n_true="sum(n_true)"))
+    parts = search_in_blocks(queries[columns], distinct[columns], count, schema)
+    totals = parts.groupBy("node").agg(*named(n_near="sum(n_near)", n_true="sum(n_true)"))
+    return Lookup.of(totals, "node")
+
+
+def _count_links(min_cosine: float, queries: pa.Table, rows: pa.Table) -> Iterator[Columns]:
+    asking, listed = (unit_rows(to_matrix(t["vector"].combine_chunks())) for t in (queries, rows))
+    nodes, others, weights = map(np.asarray, (queries["node"], rows["node"], rows["weight"]))
+    step = max(_COSINES_AT_ONCE // len(rows), 1)
+    for part in (slice(start, start + step) for start in range(0, len(nodes), step)):
+        linked = (asking[part] @ listed.T >= min_cosine) & (nodes[part, None] != others)
+        has_link = linked.any(axis=1)
+        yield nodes[part][has_link], linked[has_link].sum(axis=1), linked[has_link] @ weights
 
 
 def _recall(findings: DataFrame, expected: Lookup) -> float | None:

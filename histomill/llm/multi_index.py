@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from histomill.functions.arrow import to_matrix
 
 _LLOYD_ROUNDS = 8
 _ROWS_AT_ONCE = 2048
@@ -58,6 +61,22 @@ class MultiIndex:
         blocks = (itertools.islice(self.traverse(block), n_probes) for block in _blocks(vectors))
         return np.vstack([np.column_stack(list(cells)) for cells in blocks])
 
+    def reachable_cells(self, vectors: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
+        """For each unit vector, its home and every other cell that can hold a vector it links to.
+
+        A half must cross the plane between its own code and another to get that one. The squared
+        distances to these planes add up over the halves, and cannot exceed that of a link.
+        """
+        vectors = with_width(vectors, sum(codebook.shape[1] for codebook in self.codebooks))
+        reach, n_columns = 2 - 2 * min_cosine + 1e-9, len(self.codebooks[1])
+        for block in _blocks(vectors):
+            halves = map(_squared_margins, np.array_split(block, 2, axis=1), self.codebooks)
+            for home, to_row, to_column in zip(next(self.traverse(block)), *halves):
+                rows, columns = np.flatnonzero(to_row <= reach), np.flatnonzero(to_column <= reach)
+                cells = rows[:, None] * n_columns + columns
+                is_near = to_row[rows, None] + to_column[columns] <= reach
+                yield np.append(home, cells[is_near & (cells != home)])
+
     def probes_for(
         self, recall: float, sample: np.ndarray, min_cosine: float, random: np.random.Generator
     ) -> int:
@@ -87,6 +106,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def unit_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors of any lengths as unit rows, brought to one width."""
+    matrix, lengths = np.empty((len(vectors), width)), vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix[rows] = with_width(unit_rows(to_matrix(vectors.take(rows))), width)
+    return matrix
+
+
 def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     """Rows cut or filled with zeros to one width, for finding cells; never for comparing."""
     return np.pad(matrix[:, :width], ((0, 0), (0, max(width - matrix.shape[1], 0))))
@@ -118,5 +146,13 @@ def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.square(codes).sum(axis=1) - 2 * points @ codes.T
 
 
+def _squared_margins(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """From each point to the plane halfway between its nearest code and each other one."""
+    distances = _distances(points, codes)
+    nearest = codes[distances.argmin(axis=1)]
+    apart = _distances(nearest, codes) + np.square(nearest).sum(axis=1, keepdims=True)
+    return np.square(distances - distances.min(axis=1, keepdims=True)) / (4 * apart + 1e-9)
+
+
 def _blocks(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))

@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from histomill.llm import embedding_dedup
+from histomill.llm import block_search, embedding_dedup
+from histomill.llm.crowded_cells import plan_comparisons
 from histomill.llm.embedding_dedup import find_near_duplicates
 from histomill.llm.multi_index import MultiIndex, unit_rows
 from histomill.llm.queries import embedding_duplicates
@@ -71,7 +72,7 @@ def test_a_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
 def test_every_fiftieth_id_is_a_query_however_small_the_draw(spark, monkeypatch):
     monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
     monkeypatch.setattr(embedding_dedup, "RECALL_QUERIES", 1)
-    monkeypatch.setattr(embedding_dedup, "QUERIES_PER_PASS", 16)
+    monkeypatch.setattr(block_search, "MAX_BLOCK_VALUES", 16 * 72)
     pairs, _ = planted_pairs(30, 0.931, 0.94)
     vectors = np.random.default_rng(1).normal(size=(1500, 64))
     vectors[0::50], vectors[1::50] = np.split(np.array([row[1] for row in pairs]), 2)
@@ -98,6 +99,50 @@ def test_a_crowded_cell_is_counted_exactly(spark, monkeypatch, any_size):
     assert keyed(found) == brute_force.cosine_groups(rows)
 
 
+def test_the_exact_search_loses_no_link_that_no_query_would_miss(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RECALL_QUERIES", 1)
+    rows, cosines = planted_pairs(600, 0.929, 0.932)
+    found = keyed(find_near_duplicates(table(spark, SCHEMA, rows), exact=True).rows)
+    assert [found[n][0] for n in range(600)] == (cosines >= 0.93).tolist()
+
+
+def test_cells_out_of_reach_hold_no_link():
+    random = np.random.default_rng(0)
+    vectors = unit_rows(random.normal(size=(1500, 5)))
+    index = MultiIndex.fit(vectors, 12, 0.93, random)
+    reachable, homes = list(index.reachable_cells(vectors, 0.93)), next(index.traverse(vectors))
+    for cells, home, is_linked in zip(reachable, homes, vectors @ vectors.T >= 0.93):
+        assert cells[0] == home and set(homes[is_linked]) <= set(cells)
+    assert np.mean([*map(len, reachable)]) < index.n_cells / 4
+
+
+def test_several_groups_in_one_cell_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_BLOCK_ROWS", 8)
+    monkeypatch.setattr(MultiIndex, "fit", lambda *_: MultiIndex((np.zeros((1, 6)),) * 2))
+    random = np.random.default_rng(2)
+    first = unit_rows(random.normal(size=(1, 12)))
+    centres = [first[0], *turned(first, np.array([0.96, 0.93, 0.5]), random)]
+    vectors = turned(np.repeat(centres, 60, axis=0), random.uniform(0.9998, 1, 240), random)
+    rows = [(n, vector, 0) for n, vector in enumerate(2 * vectors[::40].tolist() + vectors.tolist())]
+    found = find_near_duplicates(table(spark, SCHEMA, rows)).rows
+    assert keyed(found) == brute_force.cosine_groups(rows)
+
+
+def test_two_large_groups_in_one_cell_are_not_compared_at_all(spark):
+    random = np.random.default_rng(3)
+    centres = np.repeat(unit_rows(random.normal(size=(22, 16))), [2000, 1500] + [1] * 20, axis=0)
+    vectors = turned(centres, np.full(len(centres), 0.999), random).tolist()
+    entries = table(spark, "row long, vector array<double>", enumerate(vectors)).selectExpr(
+        "*", "0L scope", "0L cell", "row AS node", "1L weight", "true resident"
+    )
+    blocks, certain = plan_comparisons(entries, 0.93, block_rows=16)
+    assert blocks.count() == 20
+    assert [keyed(links.groupBy("n_links").count()) for links in certain] in (
+        [{1999: 2000}, {1499: 1500}],
+        [{1499: 1500}, {1999: 2000}],
+    )
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1, math.nan, 1], [1, -math.inf, 1]]
     usable = [[1.0, 2.0, 3.0], [2.0, 4.0, 6.1], [-1.0, -2.0, -3.0], [1.0, 2.0], [3e38, 3e38], [5.0]]
