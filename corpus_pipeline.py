@@ -8,6 +8,7 @@ no rows give no rows. Texts are always processed whole.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,44 +21,57 @@ from histomill.llm.personal_data import PersonalDataTagger, mask_personal_data
 from histomill.llm.personal_data_examples import starter_examples
 from histomill.llm.queries import standard_mix
 from histomill.llm.simhash import drop_near_duplicates
-from histomill.session import get_session
+from histomill.session import get_session, use_small_batches
 from histomill.sources.files import Folder, OwnFolder
 from histomill.workspace import shared_folder
 
-# A text that is half in each of two known languages scores just under a half, and should stay.
-MIN_LANGUAGE_SCORE = 0.4
+log = logging.getLogger("histomill.corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that have a ``lang``, and keep the texts that
-    reach `MIN_LANGUAGE_SCORE` for one of them, labelled or not. A class for noise competes with
-    the languages, so gibberish goes however few they are. Null, empty and letterless texts go; if
-    no document has a language, all go. Repeated rows stay or go together."""
-    return keep_identified(docs, LanguageModel.fit(docs, with_noise=True), MIN_LANGUAGE_SCORE)
+    """Learn the languages from the documents that have a ``lang``, and keep the texts that are in
+    one or several of them, labelled or not. A class for noise competes with the languages, so
+    gibberish goes however few they are; a text on the border stays. Null, empty and letterless
+    texts go, and repeated rows stay or go together. If no document has a language, there is
+    nothing to judge by: all texts with a letter stay, with a warning."""
+    use_small_batches(spark)
+    model = LanguageModel.fit(docs, with_noise=True)
+    if not model.languages:
+        log.warning("No document has a language, so gibberish cannot be told apart and stays")
+        return docs.where(r"text RLIKE r'\p{L}'")
+    return keep_identified(docs, model, min_score=0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the lowest id, and that once if its row is repeated.
     Null and empty texts form one group. Rows without an id are in no group and stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count ``n_chars`` anew. Every row stays, and a null
-    text stays null."""
+    """Replace personal data by its kind, and count ``n_chars`` anew if there is such a column.
+    Every row stays, a null text stays null, and overlapping spans take the first one's kind.
+    Passwords and keys are no personal data and stay: find them with `scan_secrets` beforehand."""
+    use_small_batches(spark)
     masked = mask_personal_data(docs, PersonalDataTagger.fit(starter_examples(spark)))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents so that the sources reach their weights. Copies keep their id.
-    Null is a source too, repeated rows all count, and texts without a word go."""
+    Null is a source too, repeated rows all count, and texts without a word go. Documents of equal
+    size are ordered by a seeded hash, so reruns agree."""
     return take_mix(docs, standard_mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``ids`` and ``n_tokens``; ``round_trips`` says that they
-    decode to the text again. A null text counts as empty, and columns of these names give way."""
+    decode to the text again. A null text counts as empty, and repeated rows get equal ids. Input
+    columns of these three names are replaced, and one named ``decoded`` is dropped."""
+    use_small_batches(spark)
     bpe = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
     encoded = encode_texts(docs, bpe, and_decode=True)
     round_trips = F.expr("decoded = coalesce(text, '')")
