@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from histomill.functions.sql import decode, literal, literals, named
 from histomill.llm.frames import column, packed, row_key, text_of
 from histomill.llm.words import WORD_PATTERN
-from histomill.operators.joins import Lookup
+from histomill.operators.joins import N_FACTS, Lookup
 from histomill.operators.running_totals import with_running_totals
 from histomill.workspace import materialise
 
@@ -109,9 +109,14 @@ def take_mix(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Each row of `docs`, with all its columns unchanged, as often as its `plan_mix` says."""
+    """Each row of `docs`, with all its columns unchanged, as often as its `plan_mix` says.
+
+    Null ids, sources and texts are matched like any other value. Each of some repeated rows is
+    taken equally often, a row that the plan lacks stays once, and no rows give no rows.
+    """
     changes = Lookup.of(plan.where("copies != 1").select("key", "copies"), "key")
-    rows = changes.attach(packed(docs, row_key(id_column, source_column, text_column)), "left")
+    keyed = packed(docs, row_key(id_column, source_column, text_column))
+    rows = changes.attach(keyed, "left", keys_from=plan.selectExpr("key", f"n_rows {N_FACTS}"))
     return rows.selectExpr("row", "explode(array_repeat(0, coalesce(copies, 1)))").select("row.*")
 
 

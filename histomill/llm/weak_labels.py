@@ -114,7 +114,11 @@ class LabelModel:
         return sigmoid(prior + (votes == 1) @ for_good + (votes == -1) @ for_bad)
 
     def label(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add, or replace, the column ``posterior``: the `posterior` of each text's votes."""
+        """Add, or replace, the column ``posterior``: the `posterior` of each text's votes.
+
+        A null text counts as empty, and where all labellers abstain the chance is `good_share`.
+        Repeated rows get equal chances, and no rows give no rows.
+        """
         prior, *evidence = self._log_odds()
         terms = [
             f"decode(votes[{place}], 1, {literal(good)}, -1, {literal(bad)}, 0D)"

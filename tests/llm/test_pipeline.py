@@ -47,14 +47,22 @@ def test_gibberish_goes_however_few_the_languages(spark, corpus, corpus_folder,
         " ".join("".join(random.choices(alphabet, k=random.randint(2, 9))) for _ in range(80))
         for alphabet in (string.ascii_lowercase, "asdfghjkl", "абвгдежзиклмно")
     ]
-    texts = [first, f"{first} {last}", *gibberish, "".join(random.sample(first, len(first)))]
+    sound = [first, f"{first} {last}", " ".join(text[:1500] for text in clean.values())]
+    texts = [*sound, *gibberish, "".join(random.sample(first, len(first)))]
     added = odd_corpus.documents(spark, [(~n, text, None, "", 1) for n, text in enumerate(texts)])
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(added), corpus_folder)
     ids = {row.doc_id for row in kept.select("doc_id").collect()}
-    assert [~n in ids for n in range(len(texts))] == [True, True, False, False, False, False]
+    assert [~n in ids for n in range(len(texts))] == [True] * 3 + [False] * 4
     assert ids >= {row.doc_id for row in good.where("n_chars > 30").select("doc_id").collect()}
 
 
+def test_a_corpus_without_labels_keeps_its_texts_with_a_warning(spark, folder, log):
+    docs = odd_corpus.from_texts(spark, ["a text", "12", None]).selectExpr("*", "string(NULL) lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert rows_of(kept) == [(0, "a text", None)] and "No document has a language" in log.text
+    assert corpus_pipeline.mask_people(spark, kept, folder).columns == docs.columns
+
+
 def test_one_document_of_each_group_stays(results):
     texts = keyed(results[1]["doc_id", "text"])
     fingerprints = {doc_id: brute_force.fingerprint(text) for doc_id, text in texts.items()}

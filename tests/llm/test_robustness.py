@@ -41,7 +41,15 @@ def test_a_corpus_of_one_null_text(spark, tmp_path, subtests):
     assert identify_languages(docs, model).first()[-2:] == ("und", 0.0)
 
 
-@pytest.mark.parametrize("query", [queries.token_file_round_trip, queries.simhash_duplicates])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.token_file_round_trip,
+        queries.simhash_duplicates,
+        queries.quality_rules,
+        queries.token_alignments,
+    ],
+)
 def test_results_survive_the_loss_of_tasks_after_their_work(spark, monkeypatch, query):
     expected = keyed(query(spark, shared_tables("sf0.001")))
     frame_class = type(spark.range(0))

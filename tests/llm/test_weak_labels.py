@@ -1,6 +1,10 @@
+import re
+import zlib
+
 import numpy as np
 import pytest
 
+from histomill.llm import weak_labels
 from histomill.llm.corpus import read_table
 from histomill.llm.queries import quality_scores
 from histomill.llm.weak_labels import DOCS_PER_FIT, LabelModel, QualityScorer, score_quality
@@ -23,6 +27,46 @@ def test_expectation_maximisation_recovers_planted_accuracies():
     assert (weighed == (truth[:, 0] > 0)).mean() > (counted == (truth[:, 0] > 0)).mean() + 0.02
 
 
+def test_posteriors_equal_those_of_plain_expectation_maximisation():
+    random = np.random.default_rng(1)
+    truth = random.choice([1, 1, -1], (150, 1))
+    votes = truth * random.choice([1, -1, 0], (150, 5), p=[0.7, 0.1, 0.2])
+    patterns = np.unique(votes, axis=0, return_counts=True)
+    model = LabelModel.from_counts(dict.fromkeys("abcde", ""), *patterns)
+    beliefs = weak_labels.PRIOR_ACCURACY_ON_GOOD, weak_labels.PRIOR_ACCURACY_ON_BAD
+    expected = brute_force.label_chances(votes.tolist(), *beliefs, weak_labels.PRIOR_WEIGHT)
+    assert model.posterior(votes) == pytest.approx(expected, abs=1e-6)
+
+
+def plain_score(scorer: QualityScorer, text: str | None) -> float:
+    words, total, word_before, shape_before = brute_force.words_of(text), 0.0, None, 0
+    for word in words:
+        letters = ("Xx"[not c.isupper()] if c.isalpha() else "d" if c.isdigit() else c for c in word)
+        written = re.sub("[^\x00-\x7f]", "~", "".join(letters))
+        shape = zlib.crc32(re.sub(r"(?s)(.)\1+", r"\1\1", written).encode())
+        spelling = zlib.crc32(word.lower().encode())
+        for feature in spelling, 1_000_003 * shape_before + shape + (word == word_before):
+            total += scorer.weights[feature % len(scorer.weights)]
+        word_before, shape_before = word, shape
+    return 1 / (1 + np.exp(-scorer.bias - total / (len(words) + 5))) if words else 0.0
+
+
+def test_scores_equal_a_sum_word_by_word(spark):
+    scorer = QualityScorer(np.random.default_rng(0).normal(0, 3, 1 << 10), 0.2)
+    texts = [*odd_corpus.TEXTS[:8], *odd_corpus.TEXTS[9:16], "so so so. Émile's 東京 – 1984!!!"]
+    found = keyed(score_quality(odd_corpus.from_texts(spark, texts), scorer)["doc_id", "score"])
+    assert found == pytest.approx({n: plain_score(scorer, text) for n, text in enumerate(texts)})
+
+
+def test_repeating_every_row_changes_no_score(spark):
+    once = odd_corpus.documents(spark, odd_corpus.ROWS[:-1])
+    single, double = (
+        score_quality(docs, QualityScorer.fit(docs, LabelModel.fit(docs)))["doc_id", "score"]
+        for docs in (once, once.union(once))
+    )
+    assert sorted(double.collect()) == sorted(2 * single.collect())
+
+
 def test_a_corpus_without_junk_is_not_split_by_who_abstains():
     votes = np.array([[1, 1, 1], [1, 0, 0], [0, 0, 0]])
     model = LabelModel.from_counts(dict.fromkeys("abc", ""), votes, np.array([500, 400, 100]))
