@@ -12,12 +12,15 @@ from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.barcodes import SLIDE_SUFFIX
 from histomill.functions.storage import mounted_path, open_storage
 from histomill.sources.files import qualified
+from histomill.sources.object_listing import KeyLister, installed_listers, list_objects
 from histomill.workspace import materialise, materialise_and_measure, small_table, task_slots
 
 _FILE_SCHEMA = "gcs_path string, source_bucket string, size_bytes long"
 
 
-def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+def list_slide_files(
+    spark: SparkSession, sources: Mapping[str, str], listers: Mapping[str, KeyLister] | None = None
+) -> DataFrame:
     """The slide files at any depth below tagged folders, laid out like ``slide_listing``.
 
     Tasks list the tree level by level, so a deep, heavy branch is spread like any other. Spark's
@@ -26,10 +29,21 @@ def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
     without a scheme lies on the default file system.
 
     A mounted folder is read a page of names at a time, and its files' sizes, which take a request
-    each, are then fetched by all tasks. A folder behind a URI arrives whole, so mount an archive
-    that has millions of files side by side.
+    each, are then fetched by all tasks. A folder whose scheme has one of the `listers`, by default
+    the `installed_listers`, is paged by many tasks at once. Behind any other URI, each folder's
+    own entries arrive whole.
     """
-    roots = [(qualified(spark, path), tag) for tag, path in sources.items()]
+    listers = installed_listers() if listers is None else listers
+    folders = {tag: qualified(spark, path) for tag, path in sources.items()}
+    paged = {tag: path for tag, path in folders.items() if path.partition("://")[0] in listers}
+    files = _walk(spark, {tag: path for tag, path in folders.items() if tag not in paged})
+    if paged:
+        files = files.union(list_objects(spark, paged, SLIDE_SUFFIX, listers))
+    return files.selectExpr("*", "current_timestamp() AS listed_at")
+
+
+def _walk(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+    roots = [(path, tag) for tag, path in sources.items()]
     folders = small_table(spark, roots, "gcs_path string, source_bucket string")
     levels, has_folders = [], True
     while has_folders:
@@ -39,8 +53,7 @@ def list_slide_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFra
         folders = entries.where("is_folder").select("gcs_path", "source_bucket")
         has_folders = found["n_folders"] > 0
     files = _spread(reduce(DataFrame.union, levels).drop("is_folder"))
-    sized = materialise(map_batches(files, _with_sizes, _FILE_SCHEMA))
-    return sized.selectExpr("*", "current_timestamp() AS listed_at")
+    return materialise(map_batches(files, _with_sizes, _FILE_SCHEMA))
 
 
 def folder_entries(location: str) -> Iterator[tuple[str, int | None, bool]]:
