@@ -4,13 +4,14 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, Row
 
 from histomill.defaults import FOLDS, LABEL_COLUMN
 from histomill.functions.sql import decode, named
 from histomill.jobs.evaluate import Evaluation, evaluate_runs
+from histomill.jobs.resumable import ResumableTraining
 from histomill.models.bags import BagModel
 from histomill.models.extractors import Extractor
 from histomill.models.optimiser import DEFAULT_TRAINING, TrainingSettings
@@ -18,13 +19,7 @@ from histomill.operators.bag_parts import stored_bag_parts
 from histomill.operators.bags import slides_with_all
 from histomill.operators.learning_curves import learning_curves
 from histomill.operators.splits import fold_report
-from histomill.operators.training import (
-    Trial,
-    held_out_predictions,
-    losses_and_gradients,
-    train,
-    train_by_epoch,
-)
+from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients
 from histomill.sources.runs import RunFolders, read_model
 from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
 
@@ -57,6 +52,7 @@ def train_folds(
 
     The settings may differ in rate and decay only. All their models are trained together.
     `with_curves` also scores the models of every epoch, and saves each fold's learning curve.
+    Like all training here, a call that was stopped is resumed by making it again.
     """
     shared = {replace(s, peak_rate=0.0, weight_decay=0.0) for s in named_settings.values()}
     if len(shared) != 1:
@@ -76,13 +72,13 @@ def train_folds(
             trials.append(Trial(model, settings, held_out=fold))
 
     with stored_bag_parts(cohort, vectors, extractor, common, folds) as parts:
+        training = ResumableTraining(folders.folder, parts, trials, keep_all=with_curves)
+        stages = training.run()
+        trials = stages[-1]
         if with_curves:
-            stages = [stage for epoch in train_by_epoch(parts, trials) for stage in epoch]
-            trials = stages[-len(trials) :]
             run_folds = {t.model.name: (run, t.held_out) for run, t in zip(run_of_trial, trials)}
-            folders.write_learning_curves(learning_curves(parts, stages), run_folds, model_tag)
-        else:
-            trials = train(parts, trials)
+            curves = learning_curves(parts, list(chain.from_iterable(stages)))
+            folders.write_learning_curves(curves, run_folds, model_tag)
         run = decode("scorer", dict(enumerate(run_of_trial)))
         predictions = materialise(held_out_predictions(parts, trials).select("*", *named(run=run)))
     models = {(run, trial.held_out): trial.model for run, trial in zip(run_of_trial, trials)}
@@ -94,6 +90,7 @@ def train_folds(
         lambda: folders.write_fold_predictions(predictions, models, model_tag),
         lambda: folders.write_pooled(predictions, runs),
     )
+    training.discard()
     return TrainedFolds(runs, model_tag, parts.n_patients, parts.n_driver, parts.n_tiles, sizes)
 
 
@@ -194,9 +191,12 @@ def train_final_model(
     """Train one model on the whole cohort, save it with its settings, and return it as saved."""
     run = _start_run(folders, run_name, settings, extractor)
     with stored_bag_parts(cohort, vectors, extractor, settings) as parts:
-        [trial] = train(parts, [Trial(settings.fresh_model(run, extractor), settings)])
+        start = Trial(settings.fresh_model(run, extractor), settings)
+        training = ResumableTraining(folders.folder, parts, [start])
+        [[trial]] = training.run()
     _record_epochs(folders, run, [trial])
     folder = folders.write_model(run, trial.model)
+    training.discard()
     log.info("Trained on %d patients and saved the model in %s", parts.n_patients, folder)
     return read_model(folders.spark, folder, trial.model.network, extractor)
 
@@ -216,7 +216,9 @@ def fine_tune(
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
     with stored_bag_parts(cohort, vectors, model.extractor, settings) as parts:
-        [trial] = train(parts, [Trial(replace(model, name=run), settings)])
+        start = Trial(replace(model, name=run), settings)
+        training = ResumableTraining(folders.folder, parts, [start])
+        [[trial]] = training.run()
         if trial.losses:
             [(final_loss, _)] = losses_and_gradients(parts, [trial])
             rates = [None, *map(settings.rate, range(len(trial.losses)))]
@@ -225,6 +227,7 @@ def fine_tune(
             curve = zip(range(len(rates)), rates, [*trial.losses, final_loss])
     _record_epochs(folders, run, [trial])
     folder = folders.write_model(run, trial.model)
+    training.discard()
     log.info("Saved the tuned model in %s", folder)
     return small_table(folders.spark, curve, "epoch int, rate double, weighted_loss double")
 

@@ -35,6 +35,9 @@ class TrainingSettings:
     exact gradient over all patients, or over one of `steps_per_epoch` random batches of them, and
     takes a Spark job.
 
+    The mean of many tasks moves only as far as one of them does. `merge_momentum` makes up for
+    that by adding this share of each epoch's move to the next (Chen and Huo 2016).
+
     `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags. `hidden`
     defaults to half the vector width, within 16 and 256.
     """
@@ -47,6 +50,7 @@ class TrainingSettings:
     steps_per_epoch: int = 1
     patients_per_step: int | None = None
     patients_per_task: int = 256
+    merge_momentum: float = 0.0
     hidden: int | None = None
     seed: int = SEED
 
@@ -60,6 +64,8 @@ class TrainingSettings:
                 raise ValueError("A step and a task need at least one patient")
             if self.steps_per_epoch > 1 or not self.bag_size:
                 raise ValueError("Mini-batches need a bag size, and set their own steps per epoch")
+        if not 0 <= self.merge_momentum < 1 or (self.merge_momentum and not self.patients_per_step):
+            raise ValueError("A merge momentum needs mini-batches, and must be from 0 to below 1")
         if ARCHITECTURES[self.architecture].n_landmarks and not self.bag_size:
             raise ValueError(f"{self.architecture} trains on samples of bags; give a bag size")
 

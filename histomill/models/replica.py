@@ -35,15 +35,22 @@ class Moments(NamedTuple):
     square: np.ndarray | float = 0.0
     n_steps: float = 0.0
 
+    def step(
+        self, settings: TrainingSettings, weights: np.ndarray, gradient: np.ndarray, rate: float
+    ) -> tuple[np.ndarray, "Moments"]:
+        """The flattened weights and the state after one more step."""
+        optimiser = AdamW(settings, {_ALL: self[:2]}, self.n_steps)
+        moved = optimiser.step({_ALL: weights}, {_ALL: gradient}, rate)[_ALL]
+        return moved, Moments(*optimiser.moments[_ALL], optimiser.n_steps)
+
 
 class Replica:
     """One task's copy of a model and its optimiser, for the length of an epoch."""
 
     def __init__(self, model: BagModel, moments: Moments, settings: TrainingSettings, epoch: int):
         self._network, self._settings, self._epoch = model.network, settings, epoch
-        self._flat = flattened(model.weights)
+        self._flat, self._moments = flattened(model.weights), moments
         self._weights = shaped_like(model.weights, self._flat)
-        self._optimiser = AdamW(settings, {_ALL: moments[:2]}, moments.n_steps)
         self._gradient, self._n_waiting, self._progress = 0.0, 0, 0.0
         self._loss, self._step_sizes, self._rates = 0.0, [], []
 
@@ -72,15 +79,16 @@ class Replica:
             self._step()
         if not (n_patients := sum(self._step_sizes)):
             return None
-        state = [self._optimiser.n_steps], self._flat, *self._optimiser.moments[_ALL]
+        state = [self._moments.n_steps], self._flat, self._moments.mean, self._moments.square
         counts = n_patients, len(self._step_sizes), self._loss
         sums = np.append(counts, n_patients * np.concatenate(state))
         return sums, np.array([max(self._step_sizes), max(self._rates)], float)
 
     def _step(self) -> None:
         rate = self._settings.rate_at((self._epoch + self._progress) / self._settings.epochs)
-        gradient = {_ALL: self._gradient / self._n_waiting}
-        self._flat[:] = self._optimiser.step({_ALL: self._flat}, gradient, rate)[_ALL]
+        gradient = self._gradient / self._n_waiting
+        moved, self._moments = self._moments.step(self._settings, self._flat, gradient, rate)
+        self._flat[:] = moved
         self._step_sizes.append(self._n_waiting)
         self._rates.append(rate)
         self._gradient, self._n_waiting = 0.0, 0

@@ -30,7 +30,7 @@ from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import count_tiles, good_vectors
-from histomill.workspace import temporary_table
+from histomill.workspace import observed, temporary_table
 
 NO_FOLD = 0
 
@@ -60,7 +60,8 @@ class BagParts:
     A row has ``patient``, ``y_true``, ``fold``, ``part``, ``n_parts``, ``n_tiles`` and the
     float32 ``vectors`` end to end, which tasks can use without conversion in every epoch.
     `in_training` are those of the `rows` that some epoch uses, in `n_partitions`. For
-    mini-batches, each of those holds all parts of the patients that one task steps through.
+    mini-batches, each of those holds all parts of the patients that one task steps through. The
+    `checksum` covers all values of all rows, in any order.
     """
 
     rows: DataFrame
@@ -68,6 +69,7 @@ class BagParts:
     class_sizes: list[ClassSize]
     n_split_bags: int
     n_partitions: int
+    checksum: int | None
 
     @property
     def n_patients(self) -> int:
@@ -137,14 +139,16 @@ def stored_bag_parts(
 
     What a lost executor held is simply read again, without repeating the shuffle.
     """
-    with temporary_table(bag_parts(cohort, vectors, extractor, settings, folds)) as rows:
+    parts = bag_parts(cohort, vectors, extractor, settings, folds)
+    parts, seen = observed(parts, checksum=f"bit_xor(xxhash64({', '.join(parts.columns)}))")
+    with temporary_table(parts) as rows:
         used = rows.where(f"part < {settings.epochs}" if settings.bag_size else "true")
         if n_tasks := settings.patients_per_step and _count_tasks(cohort, settings):
             draw = seeded_draw(settings.seed, "'task'", "patient")
             used = used.repartitionById(n_tasks, F.expr(f"int(pmod({draw}, {n_tasks}))"))
         cached = used.persist()
         try:
-            yield _described(rows, cached, n_tasks)
+            yield _described(rows, cached, n_tasks, seen.get["checksum"])
         finally:
             cached.unpersist()
 
@@ -278,7 +282,9 @@ def _count_tasks(cohort: DataFrame, settings: TrainingSettings) -> int:
     return max(math.ceil(cohort.select("patient").distinct().count() / per_task), 1)
 
 
-def _described(rows: DataFrame, cached: DataFrame, n_partitions: int | None) -> BagParts:
+def _described(
+    rows: DataFrame, cached: DataFrame, n_partitions: int | None, checksum: int | None
+) -> BagParts:
     classes = (
         rows.selectExpr("*", "spark_partition_id() AS partition_id")
         .groupBy("fold", "y_true")
@@ -298,4 +304,5 @@ def _described(rows: DataFrame, cached: DataFrame, n_partitions: int | None) ->
         [ClassSize(*row[:4]) for row in classes],
         n_split_bags=sum(row.n_patients - row.n_entire for row in classes),
         n_partitions=n_partitions or max((row.last_partition + 1 for row in classes), default=0),
+        checksum=checksum,
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.sql import named, seeded_draw
 from histomill.models.bags import BagModel, Weights, flattened, loss_and_gradient, shaped_like
-from histomill.models.optimiser import AdamW, TrainingSettings
+from histomill.models.optimiser import TrainingSettings
 from histomill.models.replica import Epoch, Moments, Replica, averaged
 from histomill.operators.bag_parts import (
     BagParts,
@@ -51,7 +51,9 @@ Totals = dict[int, tuple[np.ndarray, np.ndarray]]
 class Trial:
     """A model in training, the fold, if any, that it must not see, and its `epochs` so far.
 
-    `losses` has the loss before each exact step or, with mini-batches, that of each epoch.
+    `losses` has the loss before each exact step or, with mini-batches, that of each epoch. The
+    optimiser's `moments` and the `last_move` of the flattened weights are all that further epochs
+    need to know besides.
     """
 
     model: BagModel
@@ -59,6 +61,8 @@ class Trial:
     held_out: int | None = None
     losses: tuple[float, ...] = ()
     epochs: tuple[Epoch, ...] = ()
+    moments: Moments = Moments()
+    last_move: np.ndarray | float = 0.0
 
     def moved_to(self, weights: Weights, loss: float) -> "Trial":
         """The trial with new weights, and the loss that led to them."""
@@ -79,16 +83,17 @@ def train_by_epoch(parts: BagParts, trials: Sequence[Trial]) -> Iterator[list[Tr
     """Train all trials, and yield them as they are at the start and after every epoch.
 
     Trials may differ in rate and decay, but share the first one's schedule of epochs and batches,
-    for which the `parts` must have been made.
+    for which the `parts` must have been made. Trials that have had some epochs go on from there.
     """
     schedule, trials = trials[0].settings, list(trials)
     yield trials
     if not parts.class_sizes:
         return
-    epochs = _epochs_of_mini_batches if schedule.patients_per_step else _epochs_of_exact_steps
-    for number, trials in enumerate(epochs(parts, trials), 1):
+    take_epoch = _epoch_of_mini_batches if schedule.patients_per_step else _epoch_of_exact_steps
+    for epoch in range(len(trials[0].epochs), schedule.epochs):
+        trials = take_epoch(parts, trials, epoch)
         losses = ", ".join(f"{trial.epochs[-1].loss:.4f}" for trial in trials)
-        log.info("Epoch %d of %d, training loss: %s", number, schedule.epochs, losses)
+        log.info("Epoch %d of %d, training loss: %s", epoch + 1, schedule.epochs, losses)
         yield trials
     for trial in trials if schedule.epochs > 1 else ():
         if trial.epochs[-1].loss > (1 - MIN_LOSS_DROP) * trial.epochs[0].loss:
@@ -131,33 +136,31 @@ def held_out_predictions(parts: BagParts, trials: Sequence[Trial]) -> DataFrame:
     return bag_chances(parts.rows, [_scorer(trial, [trial.held_out]) for trial in trials])
 
 
-def _epochs_of_mini_batches(parts: BagParts, trials: list[Trial]) -> Iterator[list[Trial]]:
-    moments = [Moments()] * len(trials)
-    for epoch in range(trials[0].settings.epochs):
-        totals, trials = _local_steps(parts, trials, moments, epoch), list(trials)
-        for index, trial in enumerate(trials):
-            weights, done = trial.model.weights, Epoch()
-            if index in totals:
-                flat, moments[index], done = averaged(*totals[index])
-                weights = shaped_like(weights, flat)
-            trials[index] = trial.moved_to(weights, done.loss).after(done)
-        yield trials
+def _epoch_of_mini_batches(parts: BagParts, trials: list[Trial], epoch: int) -> list[Trial]:
+    def merged(trial: Trial, totals: tuple[np.ndarray, np.ndarray] | None) -> Trial:
+        if totals is None:
+            return trial.moved_to(trial.model.weights, 0.0).after(Epoch())
+        flat, moments, done = averaged(*totals)
+        flat = flat + trial.settings.merge_momentum * trial.last_move
+        trial = replace(trial, moments=moments, last_move=flat - flattened(trial.model.weights))
+        return trial.moved_to(shaped_like(trial.model.weights, flat), done.loss).after(done)
+
+    by_trial = _local_steps(parts, trials, epoch)
+    return [merged(trial, by_trial.get(index)) for index, trial in enumerate(trials)]
 
 
-def _local_steps(
-    parts: BagParts, trials: Sequence[Trial], moments: Sequence[Moments], epoch: int
-) -> Totals:
+def _local_steps(parts: BagParts, trials: Sequence[Trial], epoch: int) -> Totals:
     """One job in which every task steps through its patients, in an order of this epoch's own.
 
     A patient's place in that order is a seeded draw between 0 and 1, which also tells how far the
     epoch has come. So tasks follow one schedule of rates without knowing each other's sizes.
     """
-    schedule = trials[0].settings
+    schedule, trials = trials[0].settings, [replace(trial, last_move=0.0) for trial in trials]
     class_sizes = [_class_sizes(parts, trial) for trial in trials]
     class_weights = [sizes.sum() * _class_shares(sizes) for sizes in class_sizes]
 
     def step_through(batches: Batches) -> Iterator[Columns]:
-        replicas = [Replica(t.model, m, t.settings, epoch) for t, m in zip(trials, moments)]
+        replicas = [Replica(trial.model, trial.moments, trial.settings, epoch) for trial in trials]
         for batch in small_batches(batches):
             view = _in_epoch(batch, schedule.bag_size, epoch)
             for replica, trial, weights in zip(replicas, trials, class_weights):
@@ -177,24 +180,24 @@ def _local_steps(
     return _tree_sum(per_task, parts.n_partitions, 3 * _weight_bytes(trials))
 
 
-def _epochs_of_exact_steps(parts: BagParts, trials: list[Trial]) -> Iterator[list[Trial]]:
-    optimisers = [AdamW(trial.settings) for trial in trials]
+def _epoch_of_exact_steps(parts: BagParts, trials: list[Trial], epoch: int) -> list[Trial]:
     n_steps = trials[0].settings.steps_per_epoch
 
-    def summary(trial: Trial, epoch: int) -> Epoch:
+    def stepped(trial: Trial, loss: float, gradient: Weights) -> Trial:
+        weights, rate = trial.model.weights, trial.settings.rate(trial.moments.n_steps)
+        flat, slopes = flattened(weights), flattened(gradient)
+        flat, moments = trial.moments.step(trial.settings, flat, slopes, rate)
+        return replace(trial, moments=moments).moved_to(shaped_like(weights, flat), loss)
+
+    def summary(trial: Trial) -> Epoch:
         n_patients, loss = int(_class_sizes(parts, trial).sum()), np.mean(trial.losses[-n_steps:])
         rates = map(trial.settings.rate, range(epoch * n_steps, (epoch + 1) * n_steps))
         return Epoch(n_patients, n_steps, max_rate=max(rates), loss=float(loss))
 
-    for epoch in range(trials[0].settings.epochs):
-        for batch_no in range(n_steps):
-            results = losses_and_gradients(parts, trials, epoch, batch_no)
-            trials = [
-                trial.moved_to(optimiser.step(trial.model.weights, gradient), loss)
-                for trial, optimiser, (loss, gradient) in zip(trials, optimisers, results)
-            ]
-        trials = [trial.after(summary(trial, epoch)) for trial in trials]
-        yield trials
+    for batch_no in range(n_steps):
+        results = losses_and_gradients(parts, trials, epoch, batch_no)
+        trials = [stepped(trial, *result) for trial, result in zip(trials, results)]
+    return [trial.after(summary(trial)) for trial in trials]
 
 
 def _scorer(trial: Trial, folds: Sequence[int]) -> Scorer:

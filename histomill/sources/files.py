@@ -99,14 +99,18 @@ class Folder:
         finally:
             stream.close()
 
-    def read_json(self, name: str) -> Any:
-        """A small JSON document."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._storage.open(self._at(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """A small JSON document."""
+        return json.loads(self.read_bytes(name))
+
     def write_json(self, name: str, document: Any) -> None:
         """Create or replace a JSON document that people will read."""
         self.write_bytes(name, f"{json.dumps(document, indent=2, ensure_ascii=False)}\n".encode())

@@ -43,7 +43,7 @@ def local_steps_by_hand(tables, settings, n_tasks):
     class_weights = len(bags) / (2 * np.bincount([label for label, _ in bags.values()]))
     patients = table(tables.spark, "patient string", zip(bags))
     task = seeded_draw(settings.seed, "'task'", "patient")
-    weights, shared = model.weights, AdamW(settings)
+    weights, shared, moves = model.weights, AdamW(settings), dict.fromkeys(model.weights, 0)
     for epoch in range(settings.epochs):
         draws = rows_of(patients.selectExpr(seeded_draw(42, str(epoch), "patient"), task, "*"))
         ends, sizes = [], []
@@ -62,7 +62,9 @@ def local_steps_by_hand(tables, settings, n_tasks):
             if own:
                 ends.append((local, optimiser))
                 sizes.append(len(own))
-        weights = {n: np.average([w[n] for w, _ in ends], 0, sizes) for n in weights}
+        means = {n: np.average([w[n] for w, _ in ends], 0, sizes) for n in weights}
+        moves = {n: means[n] - weights[n] + settings.merge_momentum * moves[n] for n in weights}
+        weights = {n: weights[n] + moves[n] for n in weights}
         moments = {n: np.average([o.moments[n] for _, o in ends], 0, sizes) for n in weights}
         shared = AdamW(settings, moments, np.average([o.n_steps for _, o in ends], 0, sizes))
     return weights
@@ -78,6 +80,23 @@ def test_tasks_take_real_steps_and_are_averaged(odd, monkeypatch):
     brute_force.assert_same_arrays(trained(*inputs(odd), settings).model.weights, expected, 1e-9)
 
 
+def test_momentum_carries_each_move_into_the_next_epoch(odd):
+    settings = replace(SHORT, patients_per_step=2, patients_per_task=5, merge_momentum=0.6)
+    n_tasks = math.ceil(len(keyed(stratified_folds(odd.training_cohort()))) / 5)
+    expected = local_steps_by_hand(odd, settings, n_tasks)
+    brute_force.assert_same_arrays(trained(*inputs(odd), settings).model.weights, expected, 1e-9)
+
+
+def test_momentum_wins_back_what_spreading_over_tasks_loses(odd):
+    cohort = made_up_cohort(odd, 400)
+    spread = TrainingSettings(epochs=10, peak_rate=1e-3, patients_per_step=2, patients_per_task=100)
+    one_task, plain, carried = (
+        trained(*cohort, replace(spread, **change)).losses[-1]
+        for change in ({"patients_per_task": 400}, {}, {"merge_momentum": 0.8})
+    )
+    assert one_task < plain and carried < (one_task + plain) / 2
+
+
 def test_one_mini_batch_of_everyone_is_the_exact_step(odd):
     cohort = made_up_cohort(odd, 12)
     exact, local = (trained(*cohort, replace(SHORT, patients_per_step=n)) for n in (None, 12))
