@@ -8,6 +8,7 @@ from typing import Any
 
 from histomill import commands, defaults
 from histomill.jobs.extract import ExtractionOptions
+from histomill.jobs.maintain import MAX_DEAD_SHARE, MIN_WRITE_GB
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.staining import NORMALISERS
 from histomill.plans.catalogue import QUERIES
@@ -78,6 +79,7 @@ _RATES = [
 _BATCHES = [
     _option("--patients-per-step", "patients in a mini-batch", type=int, default=1),
     _setting(TrainingSettings, "patients_per_task", int, "patients that one task steps through"),
+    _setting(TrainingSettings, "merge_momentum", float, "share of a move that carries over"),
 ]
 _FRESH_RATES = [*_RATES, *_BATCHES]
 _NETWORK = [
@@ -133,6 +135,11 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _OUTPUT,
         _option("--tables", "also leave out the bags of slides that the listing here lacks"),
     ],
+    commands.repack: [
+        _STORE,
+        _option("--max-dead-share", "waste a write may keep", type=float, default=MAX_DEAD_SHARE),
+        _option("--min-write-gb", "smaller writes are merged", type=float, default=MIN_WRITE_GB),
+    ],
     commands.clean: [_TABLES, _ANNOTATIONS, _OUTPUT, _EXTRACTOR[0], _DRY_RUN],
     commands.train: [
         *_TRAINING,

@@ -125,7 +125,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def leftovers(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that stopped extractions have left in a store, for you to delete."""
+    """Print the folders of a store that no reader needs any more, for you to delete."""
     for row in extraction.stale_folders(BagStore(spark, args.store)).collect():
         print(row.path)
 
@@ -143,6 +143,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintain.compact_store(old, new, listed).write.parquet(new.folder / "compaction.parquet")
 
 
+def repack(spark: SparkSession, args: Namespace) -> None:
+    """Merge a bag store's small and partly replaced writes in place; see leftovers afterwards."""
+    maintain.repack_store(BagStore(spark, args.store), args.max_dead_share, args.min_write_gb)
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Strike tile records with a confirmed bag from the catalogue, and list them for deletion."""
     catalogue = maintain.FileCatalogue(spark, f"{args.output}/catalogue")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.defaults import EXTRACTOR
-from histomill.functions.sql import named, total
+from histomill.functions.sql import literals, named, total
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
 from histomill.operators.store_files import current_files, removable_records
@@ -19,16 +19,16 @@ from histomill.workspace import materialise, materialise_and_measure
 
 log = logging.getLogger(__name__)
 
+MAX_DEAD_SHARE, MIN_WRITE_GB = 0.2, 1.0
+
 
 def import_vectors(vectors: DataFrame, extractors: Iterable[Extractor], store: BagStore) -> int:
     """Store the bags that the store lacks and quarantine bad vectors, in one pass; count bags."""
     extractors = list(extractors)
-    if not store.is_empty():
-        stored = Lookup.of(store.manifest().select(*BAG_KEY), *BAG_KEY)
-        vectors = stored.attach(vectors, "left_anti")
+    stored = None if store.is_empty() else Lookup.of(store.manifest().select(*BAG_KEY), *BAG_KEY)
     for extractor in extractors:
         store.register(extractor)
-    checked = with_defect(without_copies(vectors, VECTOR_KEY), extractors)
+    checked = with_defect(without_copies(vectors, VECTOR_KEY, unwanted=stored), extractors)
     n_bags = store.confirm(store.stage(checked), allow_gaps=True).n_confirmed
     log.info("Imported %d bags into %s", n_bags, store.folder.path)
     return n_bags
@@ -65,14 +65,8 @@ def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None)
     orphans = materialise(current.join(known, "slide", "left_anti"))
     for name, settings in old.registrations().items():
         new.folder.write_json(name, settings)
-    write_id = new.stage(old.vectors(but_for=orphans))
-
     live = current.join(orphans, list(BAG_KEY), "left_anti")
-    copied = new.staged_sizes(write_id).withColumnRenamed("n_tiles", "n_copied")
-    differing = live.join(copied, list(BAG_KEY), "full").where("NOT n_tiles <=> n_copied")
-    if bag := differing.first():
-        raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
-    n_bags = new.confirm(write_id).n_confirmed
+    n_bags = _copy_bags(old.vectors(but_for=orphans), live, new)
     log.info("Compacted %s into %d bags in %s", old.folder.path, n_bags, new.folder.path)
 
     versions = old.tombstones().where("tombstone = 'replaced'").drop("tombstone").union(current)
@@ -82,6 +76,48 @@ def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None)
     return stored.join(new.manifest(), list(BAG_KEY), "left").select(*BAG_KEY, *counts, "mean_norm")
 
 
+def repack_store(
+    store: BagStore, max_dead_share: float = MAX_DEAD_SHARE, min_write_gb: float = MIN_WRITE_GB
+) -> DataFrame:
+    """Move the current bags of a store's wasteful writes into one new write of the same store.
+
+    A write is wasteful if over `max_dead_share` of its vectors are under tombstones, which readers
+    scan only to drop them, or if it is one of several below `min_write_gb`. The others are not
+    opened, so unlike `compact_store` this costs what has changed, not what is stored. The bags
+    move in one commit, after their copies have been counted; a stop before it changes nothing.
+    The emptied writes stay readable for running jobs, and are listed by `BagStore.unused_writes`.
+
+    Returns the size and mean vector length of every current bag, and whether it has ``moved``.
+    """
+    worn, small = set(), set()
+    for write_id, live_bytes, dead_bytes in store.usage().where("live_bytes > 0").collect():
+        if dead_bytes > max_dead_share * (live_bytes + dead_bytes):
+            worn.add(write_id)
+        elif live_bytes < min_write_gb * 1e9:
+            small.add(write_id)
+    before = store.manifest()
+    if worn or len(small) > 1:
+        chosen = sorted(worn | small)
+        moving = before.where(f"write_id IN ({literals(chosen)})")
+        n_bags = _copy_bags(store.vectors(write_ids=chosen), moving, store)
+        log.info("Moved %d bags out of %d writes of %s", n_bags, len(chosen), store.folder.path)
+    return (
+        store.manifest()
+        .join(before.selectExpr(*BAG_KEY, "write_id AS old_write"), list(BAG_KEY))
+        .select(*BAG_KEY, *named(moved="old_write != write_id"), "n_tiles", "mean_norm")
+    )
+
+
+def _copy_bags(vectors: DataFrame, expected: DataFrame, target: BagStore) -> int:
+    """Write the vectors, and confirm them if they are just the bags of the `expected` manifest."""
+    write_id = target.stage(vectors)
+    copied = target.staged_sizes(write_id).withColumnRenamed("n_tiles", "n_copied")
+    differing = expected.join(copied, list(BAG_KEY), "full").where("NOT n_tiles <=> n_copied")
+    if bag := differing.first():
+        raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
+    return target.confirm(write_id).n_confirmed
+
+
 class FileCatalogue:
     """The files that a working store is meant to hold.
 

@@ -33,25 +33,34 @@ def with_addresses(stored: DataFrame) -> DataFrame:
     return stored.select("*", *address)
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_copies(
+    rows: DataFrame, keys: Sequence[str], unwanted: Lookup | None = None
+) -> DataFrame:
     """One row for each key, given that rows with one key are copies. The `ADDRESS` is dropped.
 
     Rows with an address are never shuffled. Of others, only those with a repeated key are, and
-    if such keys are very many, also the few that a Bloom filter mistakes for them.
+    if such keys are very many, also the few that a Bloom filter mistakes for them. Rows that
+    match `unwanted` on some of the keys go altogether, in the same pass.
     """
-    plain, has_addresses = rows.drop(*ADDRESS), set(ADDRESS) <= set(rows.columns)
-    place = f"xxhash64({', '.join(ADDRESS)})" if has_addresses else "0L"
+    has_addresses = set(ADDRESS) <= set(rows.columns)
+    if unwanted and (unwanted.fits_in_memory or not has_addresses):
+        rows, unwanted = unwanted.attach(rows, "left_anti")[rows.columns], None
+    plain, place = rows.drop(*ADDRESS), f"xxhash64({', '.join(ADDRESS)})" if has_addresses else "0L"
     counted = rows.groupBy(*keys).agg(*named(n_rows="count(*)", _first=f"min({place})"))
     repeated = Lookup.of(counted.where("n_rows > 1").drop("n_rows"), *keys)
-    if not repeated.n_bytes:
+    if not repeated.n_bytes and not unwanted:
         return plain
     if not has_addresses:
         suspects, singles = repeated.split(plain)
         return singles.union(suspects.distinct())
-    if repeated.fits_in_memory:
+    if repeated.fits_in_memory and not unwanted:
         stays = f"_first IS NULL OR _first = {place}"
         return repeated.attach(rows, "left").where(stays)[plain.columns]
-    return _masked(rows, repeated.attach(rows.select(*keys, *ADDRESS)).where(f"_first != {place}"))
+    narrow = rows.select(*keys, *ADDRESS)
+    going = repeated.attach(narrow).where(f"_first != {place}").select(*ADDRESS)
+    if unwanted:
+        going = going.union(unwanted.attach(narrow, "left_semi").select(*ADDRESS))
+    return _masked(rows, going)
 
 
 def without_matches(rows: DataFrame, unwanted: Lookup) -> DataFrame:

@@ -81,6 +81,14 @@ def bag_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.compact_store(old, new, slide_lines(tables["slide_listing"]))
 
 
+def bag_store_repack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rid that merged store of replaced bags in place, moving only the writes that hold some."""
+    tables = StudyTables(spark, data_dir)
+    store = _imported_store(tables)
+    _merge_fresh_bags(tables, store)
+    return maintain.repack_store(store, max_dead_share=0, min_write_gb=0).drop("mean_norm")
+
+
 def predict_from_slide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's driver score of each patient, straight from their scanner files."""
     tables, folder = StudyTables(spark, data_dir), scratch_folder(spark, "prediction")

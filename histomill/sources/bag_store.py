@@ -12,12 +12,13 @@ replacing a bag costs only its own size, and a write without tombstones is read
 """
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histomill.functions.sql import computed_once, literal, named
+from histomill.functions.sql import computed_once, literal, literals, named
 from histomill.models.extractors import Extractor
 from histomill.operators.joins import Lookup
 from histomill.operators.vectors import BAG_KEY, NORM, VECTOR_COLUMNS, VECTOR_KEY, with_defect
@@ -36,7 +37,9 @@ CLUSTER_BITS = 7
 _SOUND = "none"
 _ALL_CONFIRMED_MARKER = "_ALL_CONFIRMED"
 _ENTRY_KEY = (*BAG_KEY, "write_id")
-_VECTOR_OPTIONS = {"parquet.block.size": 32 << 20}
+# Readers skip rows by the statistics of the pages of slide names. Those are so narrow that, unless
+# its rows are limited, one page spans a whole row group.
+_VECTOR_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 128}
 _VECTORS_SCHEMA = f"{schemas.TABLES['tile_features']}, write_id string, defect string"
 _MANIFEST_SCHEMA = """
     extractor string, slide string, n_tiles long, num_features int, payload_bytes long,
@@ -72,19 +75,27 @@ class BagStore:
         """The bags that are on disk but not read; the ``tombstone`` is "replaced" or "refused"."""
         return self._entries(extractor).where("tombstone IS NOT NULL").drop("files")
 
-    def vectors(self, extractor: str | None = None, but_for: DataFrame | None = None) -> DataFrame:
+    def vectors(
+        self,
+        extractor: str | None = None,
+        but_for: DataFrame | None = None,
+        write_ids: Collection[str] = (),
+    ) -> DataFrame:
         """The vectors of the confirmed bags, of one extractor or all, without shuffling any.
 
-        `but_for` are rows of the `manifest` whose bags are to be left out.
+        `but_for` are rows of the `manifest` whose bags are to be left out. Given `write_ids`,
+        only those writes are opened.
         """
         writes = self._complete_writes() if not self.is_empty() else []
         # The only write needs no manifest to be read, if all its bags are in it.
         is_whole = len(writes) == 1 and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}")
-        if not writes or (is_whole and but_for is None):
+        if not writes or (is_whole and but_for is None and not write_ids):
             return _sound(self._read(writes), extractor).select(*VECTOR_COLUMNS)
 
+        entries = self._entries(extractor).drop("files")
+        entries = entries.where(f"write_id IN ({literals(write_ids)})") if write_ids else entries
         in_use = "collect_set(if(tombstone IS NULL, write_id, NULL))"
-        entries, seen = observed(self._entries(extractor).drop("files"), in_use=in_use)
+        entries, seen = observed(entries, in_use=in_use)
         gone = entries.where("tombstone IS NOT NULL").select(*_ENTRY_KEY)
         gone = gone if but_for is None else gone.union(but_for.select(*_ENTRY_KEY))
         gone = Lookup.of(gone, *_ENTRY_KEY, writes="collect_set(write_id)")
@@ -103,6 +114,14 @@ class BagStore:
             paths = [path for name in entry.files for path in self._vectors.glob(f"{folder}/{name}")]
         return _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
 
+    def usage(self) -> DataFrame:
+        """Per confirmed write, the ``live_bytes`` of current bags and the ``dead_bytes`` of others."""
+        sizes = {
+            "live_bytes": "sum(if(tombstone IS NULL, payload_bytes, 0))",
+            "dead_bytes": "sum(if(tombstone IS NULL, 0, coalesce(payload_bytes, 0)))",
+        }
+        return self._entries().groupBy("write_id").agg(*named(**sizes))
+
     def unused_writes(self) -> list[str]:
         """The folders of writes that were never confirmed or are wholly replaced.
 

@@ -8,14 +8,22 @@ import pytest
 
 from histomill.cli import main
 from histomill.jobs.extract import stale_folders
-from histomill.jobs.maintain import compact_store
+from histomill.jobs.maintain import compact_store, import_vectors, repack_store
 from histomill.operators import joins
 from histomill.plans.catalogue import QUERIES
 from histomill.plans.definitions import definition
 from histomill.sources.bag_store import BagStore
 from histomill.sources.files import Folder
 from tests import brute_force
-from tests.support import keyed, rows_of, run_sql, session_settings, table
+from tests.support import (
+    assert_matches_sql,
+    keyed,
+    rows_of,
+    run_sql,
+    session_settings,
+    table,
+    work_done,
+)
 from tests.test_extraction import Stopped, file_times, vectors_on_disk
 from tests.test_wide_rows import shuffles
 
@@ -75,6 +83,60 @@ def test_one_bag_is_read_from_its_own_files_alone(grown):
     assert grown.bag("vit_large", "d").collect() == []
 
 
+def test_one_bag_is_read_without_the_others_in_its_file(spark, tmp_path):
+    vectors = spark.range(10_000).selectExpr(
+        *["string(id % 40) AS slide", "'wide' AS extractor", "int(id DIV 40) AS grid_x", "0 grid_y"],
+        "transform(sequence(1, 128), n -> float(hash(id, n))) AS features",
+    )
+    store = BagStore(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        store.confirm(store.stage(vectors))
+    [file] = tmp_path.glob("vectors/**/*.parquet")
+    with work_done(spark) as work:
+        assert store.bag("wide", "17").toArrow().num_rows == 250
+    assert work["bytes_read"] < file.stat().st_size / 10
+
+
+def test_repacking_moves_only_the_wasteful_writes(odd, tmp_path, monkeypatch):
+    spark, extractor = odd.spark, odd.extractors["vit_large"]
+    store = BagStore(spark, str(tmp_path))
+    for value, sizes in enumerate([{"a": 90, "b": 9}, {"b": 40, "c": 20}, {"b": 2}, {"d": 3}]):
+        store.put(bags(spark, float(value), **sizes), extractor)
+    running_job, limits = store.vectors(), {"max_dead_share": 0.2, "min_write_gb": 100e-9}
+    expected = {"a": (90, 0.0), "b": (2, 2.0), "c": (20, 1.0), "d": (3, 3.0)}
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(BagStore, "confirm", stop)
+        repack_store(BagStore(spark, str(tmp_path)), **limits)
+    assert store.recover() == (0, 0) and len(store.unused_writes()) == 1
+
+    moved = keyed(repack_store(store, **limits)["slide", "moved"])
+    assert moved == {"a": False, "b": True, "c": True, "d": True}
+    assert contents(store.vectors()) == contents(running_job) == expected
+    in_use = store.usage().where("live_bytes > 0").drop("write_id")
+    assert sorted(rows_of(in_use)) == [(25 * 16, 0), (90 * 16, 9 * 16)]
+    assert len(store.unused_writes()) == 4
+
+    before = file_times(tmp_path)
+    main(["repack", "--store", str(tmp_path), "--min-write-gb", "1e-6"])
+    assert file_times(tmp_path) == before
+
+
+def test_a_second_import_drops_stored_bags_at_the_scan(odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 9)
+    store, stage = BagStore(odd.spark, str(tmp_path)), BagStore.stage
+    assert import_vectors(odd.vectors().where("hash(slide) > 0"), odd.extractors, store)
+
+    def checked_stage(self, vectors):
+        assert not shuffles(vectors, "features")
+        return stage(self, vectors)
+
+    monkeypatch.setattr(BagStore, "stage", checked_stage)
+    assert import_vectors(odd.vectors(), odd.extractors, store)
+    assert_matches_sql(store.manifest().drop("write_id"), definition("feature_bag_store"), odd.folder)
+    assert store.tombstones().where("tombstone = 'replaced'").isEmpty()
+
+
 def test_compaction_keeps_only_live_vectors_and_accounts_for_the_others(spark, grown, tmp_path):
     old_folder, new = Path(grown.folder.path.removeprefix("file:")), BagStore(spark, tmp_path / "new")
     before, listed = file_times(old_folder), table(spark, "slide string", zip([*"abbdE", "huge"]))
