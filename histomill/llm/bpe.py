@@ -4,8 +4,10 @@ import copy
 import heapq
 import itertools
 import json
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -29,6 +31,9 @@ CACHE_SLOT_BITS = 19
 _NO_MERGE = np.iinfo(np.int32).max
 _NO_TOKEN = -1
 
+# A letter, a number and a mark. The fourth class of characters is white space.
+_CLASS_SAMPLES = "a1!"
+
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
@@ -45,9 +50,8 @@ class ByteBpe:
         self._byte_ids = np.array([vocabulary[letter] for letter in alphabet], np.int32)
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int32)
         ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
-        ranks[np.iinfo(np.int64).max] = _NO_MERGE
-        self._pair_keys = np.array(sorted(ranks), np.int64)
-        self._pair_ranks = np.array([ranks[key] for key in self._pair_keys.tolist()], np.int32)
+        self._pair_keys = pd.Index(list(ranks), np.int64)
+        self._pair_ranks = np.array([*ranks.values(), _NO_MERGE], np.int32)
         self._added = dict(sorted(added_tokens.items(), key=lambda token: -len(token[0])))
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
         letters = set(alphabet)
@@ -88,8 +92,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> Encoded:
         """The ids of each text. An added token that a text spells out gets its own id."""
-        split = self._split(texts)
-        words = pa.array(itertools.chain.from_iterable(split), pa.string())
+        words, text_offsets = self._split(texts)
         data, offsets = joined_bytes(words)
         # A part's token stands at its first byte; one more slot serves as the edge of all words.
         tokens = np.append(self._byte_ids[data], np.int32(_NO_TOKEN))
@@ -103,7 +106,7 @@ class ByteBpe:
         if not is_short.all():
             self._merge_long(tokens, starts[~is_short], lengths[~is_short])
         left = np.flatnonzero(tokens != _NO_TOKEN)
-        return tokens[left], left.searchsorted(offsets[offsets_of(list(map(len, split)))])
+        return tokens[left], left.searchsorted(text_offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts of `Encoded` ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -113,7 +116,35 @@ class ByteBpe:
         spans = itertools.pairwise(byte_offsets[offsets].tolist())
         return [str(data[start:end], "utf-8", "replace") for start, end in spans]
 
-    def _split(self, texts: list[str]) -> list[list[str]]:
+    def _split(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of all texts, and the bytes at which the texts meet.
+
+        Apart from contractions, `SPLIT_PATTERN` cuts where the class of character changes, unless
+        after a space, and before the last of some white space. That is done for all texts at once.
+        """
+        joined, text_offsets = "".join(texts), offsets_of(list(map(len, texts)))
+        points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+        known = np.minimum(np.bincount(points), 1).astype(np.int8)
+        known[known > 0] = list(map(_class_of, np.flatnonzero(known).tolist()))
+        classes, opens = known[points], np.zeros(len(points) + 1, bool)
+        opens[text_offsets] = True
+        changes = (classes[1:] != classes[:-1]) & ~opens[1:-1]
+        opens[1:-1] |= changes & (points[:-1] != 0x20)
+        opens[:-2] |= changes & (classes[:-1] == len(_CLASS_SAMPLES))
+
+        signs = "|".join(map(regex.escape, ["'", *self._added]))
+        special = regex.finditer(signs, joined, overlapped=True)
+        owners = text_offsets.searchsorted([match.start() for match in special], "right") - 1
+        owners = np.unique(owners).tolist()
+        for owner, words in zip(owners, self._split_each([texts[owner] for owner in owners])):
+            opens[text_offsets[owner] : text_offsets[owner + 1]] = False
+            opens[text_offsets[owner] + offsets_of(list(map(len, words)))] = True
+
+        data = np.frombuffer(joined.encode(), np.uint8)
+        byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        return as_strings(data, byte_of[opens]), byte_of[text_offsets]
+
+    def _split_each(self, texts: list[str]) -> list[list[str]]:
         in_ascii = regex.compile(SPLIT_PATTERN).findall
         in_any_script = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
@@ -132,8 +163,7 @@ class ByteBpe:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
-        found = self._pair_keys.searchsorted(keys)
-        return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], _NO_MERGE)
+        return self._pair_ranks[self._pair_keys.get_indexer(keys.ravel())].reshape(keys.shape)
 
     def _merge_short(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Apply all merges in place, to many words at once.
@@ -244,6 +274,13 @@ def independent_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return as_strings(data, offsets), offsets.searchsorted(text_offsets)
 
 
+@cache
+def _class_of(point: int) -> int:
+    """The first of the `_CLASS_SAMPLES` that forms a word with a character, as the library says."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return [*(len(split(sample + chr(point))) for sample in _CLASS_SAMPLES), 1].index(1)
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else the next
     unused one from U+0100 on."""

@@ -60,7 +60,7 @@ def test_every_character_is_split_from_its_neighbours_as_in_the_library(spark, b
         library = Tokenizer.from_file(path)
         for first in (first for batch in batches for first in batch["id"].to_pylist()):
             characters = map(chr, range(first, first + 2048))
-            text = "".join(f"{c}'s{c}a{c}1{c} " for c in characters)
+            text = "".join(f"{c}'s{c}a{c}1{c} a{c}1{c}!{c} " for c in characters)
             ids, _ = bpe.encode(independent_pieces(pa.array([text]))[0].to_pylist())
             if ids.tolist() != library.encode(text).ids:
                 yield pa.record_batch({"first": [first]})
