@@ -80,6 +80,12 @@ _BATCHES = [
     _option("--patients-per-step", "patients in a mini-batch", type=int, default=1),
     _setting(TrainingSettings, "patients_per_task", int, "patients that one task steps through"),
     _setting(TrainingSettings, "merge_momentum", float, "share of a move that carries over"),
+    _option(
+        "--warm-start",
+        "set the head by a linear probe before the first step",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+    ),
 ]
 _FRESH_RATES = [*_RATES, *_BATCHES]
 _NETWORK = [

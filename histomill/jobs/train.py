@@ -213,6 +213,8 @@ def fine_tune(
     On whole bags and in one batch, as by default, nothing is left to chance. ``epoch`` counts
     the steps, or with mini-batches the epochs, and 0 is the starting model.
     """
+    if settings.warm_start:
+        raise ValueError("A warm start would replace the head that the saved model has learned")
     run = _start_run(folders, f"{model.name}_tuned", settings, model.extractor, start=model.name)
     curve = []
     with stored_bag_parts(cohort, vectors, model.extractor, settings) as parts:

@@ -39,7 +39,8 @@ class TrainingSettings:
     that by adding this share of each epoch's move to the next (Chen and Huo 2016).
 
     `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags. `hidden`
-    defaults to half the vector width, within 16 and 256.
+    defaults to half the vector width, within 16 and 256. With `warm_start`, a fresh model's head
+    is set by a linear probe of its training bags before the first step.
     """
 
     architecture: str = ARCHITECTURE
@@ -52,6 +53,7 @@ class TrainingSettings:
     patients_per_task: int = 256
     merge_momentum: float = 0.0
     hidden: int | None = None
+    warm_start: bool = False
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -88,7 +90,7 @@ class TrainingSettings:
 
 
 # The default rate is one for steps of a single patient.
-DEFAULT_TRAINING = TrainingSettings(patients_per_step=1)
+DEFAULT_TRAINING = TrainingSettings(patients_per_step=1, warm_start=True)
 
 
 @dataclass

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
 from histomill.functions.sql import named, seeded_draw
 from histomill.models.bags import BagModel, Weights, flattened, loss_and_gradient, shaped_like
+from histomill.models.linear_probe import ClassSpread, head_inputs, probed_weights
 from histomill.models.optimiser import TrainingSettings
 from histomill.models.replica import Epoch, Moments, Replica, averaged
 from histomill.operators.bag_parts import (
@@ -89,6 +90,8 @@ def train_by_epoch(parts: BagParts, trials: Sequence[Trial]) -> Iterator[list[Tr
     yield trials
     if not parts.class_sizes:
         return
+    if schedule.warm_start and not trials[0].epochs:
+        trials = warm_started(parts, trials)
     take_epoch = _epoch_of_mini_batches if schedule.patients_per_step else _epoch_of_exact_steps
     for epoch in range(len(trials[0].epochs), schedule.epochs):
         trials = take_epoch(parts, trials, epoch)
@@ -96,10 +99,42 @@ def train_by_epoch(parts: BagParts, trials: Sequence[Trial]) -> Iterator[list[Tr
         log.info("Epoch %d of %d, training loss: %s", epoch + 1, schedule.epochs, losses)
         yield trials
     for trial in trials if schedule.epochs > 1 else ():
-        if trial.epochs[-1].loss > (1 - MIN_LOSS_DROP) * trial.epochs[0].loss:
+        at_first = math.log(2) if schedule.warm_start else 0
+        if trial.epochs[-1].loss > (1 - MIN_LOSS_DROP) * max(at_first, trial.epochs[0].loss):
             log.warning("The loss of %s has hardly fallen; try a higher rate", trial.model.name)
 
 
+def warm_started(parts: BagParts, trials: Sequence[Trial]) -> list[Trial]:
+    """Fresh trials of one model, each with the head that a linear probe of its own folds gives.
+
+    This takes two jobs for all trials: one for the probes' directions, and one for their scales.
+    """
+    model = trials[0].model
+
+    def spreads(directions: np.ndarray | None = None) -> list[ClassSpread]:
+        def add_up(batches: Batches) -> Iterator[Columns]:
+            by_fold = {}
+            for view in map(PartBatch, small_batches(batches)):
+                values = head_inputs(model, view.bags(view.sizes > 0, np.ones(2)))
+                values = values if directions is None else values @ directions
+                powers = values[:, None] ** np.arange(3)[:, None]
+                for fold in np.unique(view.folds).tolist():
+                    members = (view.labels == [[0], [1]]) & (view.folds == fold)
+                    by_fold[fold] = by_fold.get(fold, 0) + np.tensordot(members, powers, 1).ravel()
+            return _as_rows({fold: (sums, np.empty(0)) for fold, sums in by_fold.items()})
+
+        per_task = map_batches(parts.in_training.where("part = 0"), add_up, _SUMS_SCHEMA)
+        totals = _tree_sum(per_task, parts.n_partitions, _weight_bytes(trials))
+        folds, sums = np.array(list(totals)), np.array([sums for sums, _ in totals.values()])
+        seen = (sums[folds != trial.held_out].sum(axis=0) for trial in trials)
+        return [ClassSpread.of(own.reshape(2, 3, -1)) for own in seen]
+
+    inputs = spreads()
+    along = spreads(np.column_stack([spread.direction() for spread in inputs]))
+    heads = [probed_weights(model, inputs[n], along[n].variance[n]) for n in range(len(trials))]
+    return [replace(t, model=replace(t.model, weights=w)) for t, w in zip(trials, heads)]
+
+
 def losses_and_gradients(
     parts: BagParts, trials: Sequence[Trial], epoch: int = 0, batch_no: int = 0
 ) -> list[tuple[float, Weights]]:
