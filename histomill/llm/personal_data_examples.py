@@ -89,6 +89,7 @@ _LOOK_ALIKES = [
     *["by. {word}", "by. {word}. {other}", "is. {word}", "by {word}", "is {word}", "name. {word}"],
     *[f"{cue} {{title}} {{other_title}}" for cue in ("the", "to", "contact", "Dear", "signed by")],
     *["{title} {other_title}", "Contact: {title} {other_title}", "written by {word} {title}"],
+    *["{word} {lower_name}", "is. {word} {lower_name}", "{lower_name} {word}", "{lower_name}"],
     *["{word} {word} {word} {word}", "under the ABC {word} {other},", "AB CD-EF %.0."],
     *["a%f#c##e#b#d", "key=%#ab#c#d##", '= "%e#f##a#b#c#"', "ABCD%EF#GHIJ##KL", "a.b@c%.example"],
 ]
@@ -135,6 +136,7 @@ def _filled(random: Random, form: str) -> str:
         other=invented_word(random, 2).capitalize(),
         given=random.choice(_GIVEN_NAMES),
         family=random.choice(_FAMILY_NAMES),
+        lower_name=random.choice(random.choice([_GIVEN_NAMES, _FAMILY_NAMES])).lower(),
         title=random.choice(_TITLE_WORDS),
         other_title=random.choice(_TITLE_WORDS),
         month=random.choice(_MONTHS),
