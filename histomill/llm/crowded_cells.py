@@ -1,12 +1,13 @@
 """Cut the cells of a vector index into bounded pieces of work, however crowded they are.
 
 A crowd is mostly groups of near copies, and these are peeled off one by one. A group's *core* is
-all entries within half the linking angle of a pivot. By the triangle inequality they all link with
-each other, an entry *near* the core links with all of it, and one far from it with none. Only the
-*rim* in between has to be compared with the core, so a group costs linear time and shuffle.
+the entries around a pivot, up to half the linking angle. By the triangle inequality they all link
+with each other, an entry *near* the core links with all of it, and one far from it with none. Only
+the *rim* in between has to be compared with the core, so a group costs linear time and shuffle.
 """
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histomill.functions.arrow import Columns, to_matrix
-from histomill.functions.sql import literal, named
+from histomill.functions.sql import named
 from histomill.llm.frames import with_computed
 from histomill.llm.multi_index import unit_matrix, unit_rows
 from histomill.operators.joins import Lookup
@@ -27,6 +28,7 @@ BLOCKS_PER_TASK = 3
 
 # The pivot is the one of so many drawn entries that has most of the others in its core.
 PIVOT_DRAWS = 64
+_RADIUS_SLACK = 1.5
 
 # Peeling goes on while a core holds at least this share of some cell that stays crowded.
 MIN_CORE_SHARE = 1 / 16
@@ -48,75 +50,48 @@ def plan_comparisons(
     and the certain links cover each pair of a cell that can link exactly once.
     """
     columns, blocks, certain = entries.columns, [], []
-    limit, goes_on = BLOCKS_PER_TASK * block_rows, True
+    is_crowded = f"n_left > {BLOCKS_PER_TASK * block_rows}"
+    sizes = entries.groupBy(*_CELL).agg(*named(n_left="count(*)")).where(is_crowded)
+    cells, goes_on = Lookup.of(sizes, *_CELL, n_crowded="count(*)"), True
     while True:
-        layer, sizes = len(certain), entries.groupBy(*_CELL).agg(*named(n_entries="count(*)"))
-        crowded = Lookup.of(sizes.where(f"n_entries > {limit}"), *_CELL)
+        layer, crowded = len(certain), replace(cells, rows=cells.rows.where(is_crowded))
         whole = named(layer=str(layer), block="0", low="0", high="0")
         blocks.append(crowded.attach(entries, "left_anti").select(*columns, *whole))
-        if not crowded.n_bytes:
+        if not cells.measures["n_crowded"]:
             break
         crowds = crowded.attach(entries)
         if not goes_on:
-            n_blocks = f"int(ceil(n_entries / {block_rows}))"
+            n_blocks = f"int(ceil(n_left / {block_rows}))"
             own, partners = f"pmod(hash(row), {n_blocks})", f"sequence(0, {n_blocks} - 1)"
             blocks.append(_paired(crowds, columns, layer, own, partners))
             break
-        zoned, goes_on = _zoned(crowds.select(*columns), min_cosine, block_rows, layer)
-        blocks.append(_core_with_rim(zoned, columns, layer))
-        certain.append(_certain_links(zoned))
-        entries = zoned.where("zone != 'core'").select(*columns)
+        zoned = materialise(_zoned(crowds.select(*columns), min_cosine, layer))
+        cells = Lookup.of(
+            _totals(zoned, block_rows),
+            *_CELL,
+            n_crowded=f"count_if({is_crowded})",
+            goes_on=f"any({is_crowded} AND n_core >= {MIN_CORE_SHARE} * (n_core + n_left))",
+        )
+        blocks.append(_core_with_rim(cells.attach(zoned), columns, layer))
+        certain.append(_certain_links(cells.attach(zoned)))
+        entries, goes_on = zoned.where("zone != 'core'").select(*columns), cells.measures["goes_on"]
     return reduce(lambda earlier, later: earlier.union(later), blocks), certain
 
 
-def _zoned(
-    crowds: DataFrame, min_cosine: float, block_rows: int, layer: int
-) -> tuple[DataFrame, bool]:
-    """The entries with their ``zone`` and their cell's totals, and whether to peel again."""
-
-    def angles(pairs: pa.StructArray) -> Columns:
-        width = pc.max(pairs.field(0).value_lengths()).as_py()
-        vectors, pivots = (unit_matrix(side, width) for side in pairs.flatten())
-        return [np.arccos((vectors * pivots).sum(axis=1).clip(-1, 1))]
-
-    placed = Lookup.of(_pivots(crowds, min_cosine, layer), *_CELL).attach(crowds)
-    placed = with_computed(placed, F.struct("vector", "pivot"), angles, "angle double")
-    placed = materialise(placed.drop("pivot"))
-
-    surely, possibly = (literal(math.acos(min_cosine) + sign * _ANGLE_MARGIN) for sign in (-1, 1))
-    in_core = f"2 * angle <= {surely}"
-    radii = placed.groupBy(*_CELL).agg(*named(radius=f"max(if({in_core}, angle, NULL))"))
-    zone = f"""CASE
-        WHEN {in_core} THEN 'core'
-        WHEN angle + radius <= {surely} THEN 'near'
-        WHEN angle - radius <= {possibly} THEN 'rim'
-        ELSE 'far' END"""
-    zoned = Lookup.of(radii, *_CELL).attach(placed).select("*", *named(zone=zone))
-    totals = zoned.groupBy(*_CELL).agg(
-        *named(n_core="count_if(zone = 'core')", n_rest="count_if(zone != 'core')"),
-        *named(core_node="min(if(zone = 'core', node, NULL))"),
-        *(
-            F.expr(f"int(ceil(count_if(zone = '{name}') / {block_rows})) AS {name}_blocks")
-            for name in ("core", "rim")
-        ),
-        *(
-            F.expr(f"sum(if(zone = '{name}' AND {counts}, weight, 0)) AS {name}_{who}")
-            for name in ("core", "near")
-            for who, counts in (("weight", "true"), ("residents", "resident"))
-        ),
-    )
-    is_large = f"n_core >= {MIN_CORE_SHARE} * (n_core + n_rest)"
-    goes_on = f"any({is_large} AND n_rest > {BLOCKS_PER_TASK * block_rows})"
-    totals = Lookup.of(totals, *_CELL, goes_on=goes_on)
-    return totals.attach(zoned), totals.measures["goes_on"]
-
-
-def _pivots(crowds: DataFrame, min_cosine: float, layer: int) -> DataFrame:
-    core_cosine = math.sqrt((1 + min_cosine) / 2)
+def _zoned(crowds: DataFrame, min_cosine: float, layer: int) -> DataFrame:
+    """The entries with their ``zone`` around a pivot of their cell."""
+    surely, possibly = (math.acos(min_cosine) + sign * _ANGLE_MARGIN for sign in (-1, 1))
 
     def densest(draws: pa.ListArray) -> Columns:
-        units = (unit_rows(to_matrix(vectors.values)) for vectors in draws)
-        return [[(unit @ unit.T >= core_cosine).sum(axis=1).argmax() for unit in units]]
+        return zip(*(_densest(to_matrix(vectors.values), surely / 2) for vectors in draws))
+
+    def zones(placed: pa.StructArray) -> Columns:
+        *sides, radius = placed.flatten()
+        width, radius = pc.max(sides[0].value_lengths()).as_py(), radius.to_numpy()
+        vectors, pivots = (unit_matrix(side, width) for side in sides)
+        angle = np.arccos((vectors * pivots).sum(axis=1).clip(-1, 1))
+        within = [angle <= radius, angle + radius <= surely, angle - radius <= possibly]
+        return [np.select(within, ["core", "near", "rim"], "far")]
 
     draw = f"xxhash64({layer}, vector)"
     drawn = (
@@ -125,8 +100,32 @@ def _pivots(crowds: DataFrame, min_cosine: float, layer: int) -> DataFrame:
         .groupBy(*_CELL)
         .agg(*named(draws="sort_array(collect_list(vector))"))
     )
-    chosen = with_computed(drawn, drawn.draws, densest, "best int")
-    return chosen.select(*_CELL, *named(pivot="draws[best]"))
+    chosen = with_computed(drawn, drawn.draws, densest, "best int, radius double")
+    pivots = Lookup.of(chosen.select(*_CELL, "radius", *named(pivot="draws[best]")), *_CELL)
+    placed = F.struct("vector", "pivot", "radius")
+    return with_computed(pivots.attach(crowds), placed, zones, "zone string").drop("pivot", "radius")
+
+
+def _densest(vectors: np.ndarray, max_radius: float) -> tuple[int, float]:
+    """The vector with most others within `max_radius`, and a radius that amply holds those."""
+    angles = np.arccos((unit_rows(vectors) @ unit_rows(vectors).T).clip(-1, 1))
+    best = int((angles <= max_radius).sum(axis=1).argmax())
+    widest = angles[best].max(where=angles[best] <= max_radius, initial=0)
+    return best, min(_RADIUS_SLACK * widest + _ANGLE_MARGIN, max_radius)
+
+
+def _totals(zoned: DataFrame, block_rows: int) -> DataFrame:
+    totals = {
+        "n_core": "count_if(zone = 'core')",
+        "n_left": "count_if(zone != 'core')",
+        "core_node": "min(if(zone = 'core', node, NULL))",
+    }
+    for name in ("core", "rim"):
+        totals[f"{name}_blocks"] = f"int(ceil(count_if(zone = '{name}') / {block_rows}))"
+    for name in ("core", "near"):
+        totals[f"{name}_weight"] = f"sum(if(zone = '{name}', weight, 0))"
+        totals[f"{name}_residents"] = f"sum(if(zone = '{name}' AND resident, weight, 0))"
+    return zoned.groupBy(*_CELL).agg(*named(**totals))
 
 
 def _core_with_rim(zoned: DataFrame, columns: list[str], layer: int) -> DataFrame:
