@@ -77,11 +77,14 @@ class ByteGru:
     def read(self, windows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of each class at each byte, (position, class, window) with 0 at padding, and
         the state in which each direction leaves the windows that it has entered in `state`."""
-        logits = []
-        for symbols in _both_ways(windows, windows):
+        output = self.weights["output"]
+        logits = np.zeros((len(windows), output.shape[1], windows.shape[1]), output.dtype)
+        for position, symbols in enumerate(_both_ways(windows, windows)):
             state = self._step(symbols, state)[0]
-            logits.append(self.weights["output"] @ state.mT)
-        return self._softmax(np.stack(logits), windows), state
+            forwards, backwards = output @ state.mT
+            logits[position] += forwards
+            logits[-1 - position] += backwards
+        return self._softmax(logits, windows), state
 
     def state_between(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """The state in which each direction arrives where the two halves of a text meet."""
@@ -102,7 +105,8 @@ class ByteGru:
             states.append(state)
             steps.append(step)
         states, is_byte = np.stack(states), windows != PADDING
-        errors = self._softmax(self.weights["output"] @ states[1:].mT, windows)
+        by_direction = self.weights["output"] @ states[1:].mT
+        errors = self._softmax(by_direction[:, 0] + by_direction[::-1, 1], windows)
         errors[:, labels, np.arange(len(labels))] -= is_byte
         errors /= is_byte.sum()
         d_logits = np.stack([errors, errors[::-1]], axis=1)
@@ -127,7 +131,7 @@ class ByteGru:
             d_state = d_state - d_new + (d_carried @ recurrent.mT).sum(axis=0)
 
         inputs, n_units = self.weights["input"], recurrent.shape[-1]
-        cells = (symbols[..., None] * n_units + np.arange(n_units)).ravel()
+        cells = (symbols[..., None].astype(np.intp) * n_units + np.arange(n_units)).ravel()
         d_input = [np.bincount(cells, gate.ravel(), inputs[0].size) for gate in d_gates]
         gradient = {
             "input": np.reshape(d_input, inputs.shape).astype(inputs.dtype),
@@ -158,8 +162,7 @@ class ByteGru:
         next_state += state
         return next_state, gates, recalled
 
-    def _softmax(self, by_direction: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        values = by_direction[:, 0] + by_direction[::-1, 1]
+    def _softmax(self, values: np.ndarray, windows: np.ndarray) -> np.ndarray:
         values += self.weights["bias"]
         values -= values.max(axis=1, keepdims=True)
         np.exp(values, out=values)
@@ -169,4 +172,4 @@ class ByteGru:
 
 def _both_ways(forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
     """The rows of the input weights that each direction reads, (position, direction, window)."""
-    return np.stack([forwards, backwards[::-1] + PADDING + 1], axis=1).astype(np.intp)
+    return np.stack([forwards, backwards[::-1] + PADDING + 1], axis=1)

@@ -15,12 +15,12 @@ from histomill.functions.arrow import joined_bytes
 from histomill.llm.gru import PADDING, ByteGru
 from histomill.llm.words import offsets_of, owners, places, segment_sums
 
-STRETCH_BYTES, GUESS_BYTES = 512, 128
+STRETCH_BYTES, GUESS_BYTES = 512, 80
 
 # States lie within -1 and 1, and agree if no unit differs by more than this.
 STATE_TOLERANCE = 1e-4
 
-_STRETCHES_AT_ONCE, _BLOCK_MULTIPLE = 384, 16
+_STRETCHES_AT_ONCE, _BLOCK_MULTIPLE = 256, 16
 
 
 def mean_chances(network: ByteGru, texts: pa.Array) -> np.ndarray:
