@@ -24,10 +24,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histomill.functions.arrow import Batches, Columns, map_batches, split_bytes
 from histomill.functions.storage import mounted_path, open_storage
 from histomill.llm.frames import bounded_slices, column, text_of
+from histomill.llm.id_ranges import by_id_ranges
 from histomill.llm.piece_cache import Encoded
 from histomill.llm.text_encoder import TextEncoder, WordEncoder
 from histomill.llm.words import offsets_of
@@ -60,17 +62,19 @@ def write_token_files(
     drops_white_space: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
+    input_bytes_per_file: int = 256 << 20,
 ) -> DataFrame:
     """Encode every whole text, append the end id, and write all in rising order of id.
 
-    Texts are shuffled once, into ranges of ids; each task then encodes and writes one file, a
-    batch at a time. Say `drops_white_space` of a tokenizer that only splits there, to get the
-    much faster `WordEncoder`. Returns the manifest.
+    Texts are read once and shuffled once, into ranges of ids that take about
+    `input_bytes_per_file` as stored; each task then encodes and writes one file, a batch at a
+    time. Say `drops_white_space` of a tokenizer that only splits there, to get the much faster
+    `WordEncoder`. Returns the manifest.
 
     A null or empty text is just the end id, and a long one runs over as many sequences as it
-    needs. Null ids come first. Rows with one id are all written, ordered by a hash of the text.
-    No rows give an empty manifest, and other columns are ignored. A folder that already has a
-    manifest is refused.
+    needs. Null ids come first. Rows with one id are all written, within a file ordered by a hash
+    of the text. No rows give an empty manifest, and other columns are ignored. A folder that
+    already has a manifest is refused.
     """
     spec = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder_type = WordEncoder if drops_white_space else TextEncoder
@@ -98,10 +102,8 @@ def write_token_files(
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text")
     )
-    # The further keys let even a very common id, or row, be cut into several ranges.
-    order = ["doc_id", "digest", "origin"]
-    keyed = texts.selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = by_id_ranges(texts, input_bytes_per_file)
+    ordered = ranges.sortWithinPartitions("doc_id", F.xxhash64("text"))
     # This window spans one row per task.
     up_to_here = "OVER (PARTITION BY batch_sequences ORDER BY part)"
     map_batches(ordered, write, _FILE_FACTS).selectExpr(

@@ -9,6 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from histomill.llm import id_ranges
 from histomill.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from histomill.llm.queries import token_file_round_trip
 from histomill.llm.text_encoder import WordEncoder
@@ -19,7 +20,7 @@ from histomill.llm.token_files import (
     write_token_files,
 )
 from tests.llm import odd_corpus
-from tests.support import keyed, rows_of, table
+from tests.support import keyed, rows_of, table, work_done
 
 TINY = SequenceLayout(end_id=1, pad_id=9, sequence_length=8, batch_sequences=3)
 
@@ -86,6 +87,34 @@ def test_null_and_repeated_ids_and_wide_token_ids(spark, tmp_path):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_texts_are_read_once_and_the_files_follow_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_ranges, "MIN_ROWS_PER_RANGE", 10)
+    words = "array_join(transform(sequence(1, 400), n -> string(hash(id, n) % 1000)), ' ')"
+    spark.range(3000).selectExpr("bigint(hash(id)) AS doc_id", f"{words} AS text").write.parquet(
+        str(tmp_path / "docs")
+    )
+    n_bytes = sum(path.stat().st_size for path in tmp_path.glob("docs/*.parquet"))
+    docs, tokenizer = spark.read.parquet(str(tmp_path / "docs")), tokenizer_path(WORD_TOKENIZER)
+    with work_done(spark) as work:
+        manifest = write_token_files(
+            docs, tmp_path, tokenizer, SequenceLayout(1), True, input_bytes_per_file=n_bytes // 20
+        )
+    assert n_bytes / 2 < work["bytes_read"] < 1.3 * n_bytes and manifest.count() >= 20
+    doc_ids = [n for _, n in sorted(rows_of(read_token_files(spark, tmp_path)["start", "doc_id"]))]
+    assert doc_ids == sorted(doc_ids) and len(doc_ids) == 3000
+
+
+@pytest.mark.parametrize("common", ["bigint(NULL)", "7000L", f"{2**63 - 1}L"])
+def test_an_id_with_half_of_the_rows_is_spread_over_ranges_in_order(spark, monkeypatch, common):
+    monkeypatch.setattr(id_ranges, "task_slots", lambda _: 16)
+    rows = spark.range(0, 64_000, 1, 32).selectExpr(f"if(id % 2 = 0, {common}, id) AS doc_id")
+    dealt = id_ranges.by_id_ranges(rows, 1 << 30)
+    keys = dealt.selectExpr("spark_partition_id() AS part", "coalesce(doc_id, -1) AS id")
+    parts, ids = zip(*sorted(rows_of(keys)))
+    assert list(ids) == sorted(ids) and len(ids) == 64_000
+    assert np.bincount(parts).max() < 2.5 * 64_000 / 16
+
+
 def test_no_rows_give_a_folder_without_sequences_that_is_not_overwritten(spark, no_docs, tmp_path):
     write_token_files(no_docs, tmp_path, tokenizer_path(WORD_TOKENIZER), TINY)
     assert read_token_files(spark, tmp_path).collect() == [] == list(TokenSequences(str(tmp_path)))
