@@ -1,10 +1,11 @@
 """Stage 2: give every cohort slide a feature bag, and be able to stop and resume at any point."""
 
 import logging
+import math
 from collections import Counter
 from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +19,14 @@ from histomill.operators.joins import ROW_OVERHEAD_BYTES, Lookup
 from histomill.operators.pooling import mean_pool
 from histomill.operators.splits import balanced_sample
 from histomill.operators.staining import NORMALISERS, prepare_tiles
-from histomill.operators.store_files import extraction_plan, sighted_progress
+from histomill.operators.store_files import next_steps, sighted_progress, with_batches
 from histomill.sources.bag_store import BagStore, Confirmation
 from histomill.sources.csv_files import read_annotations, write_annotations
 from histomill.sources.files import safe_name
 from histomill.sources.quarantine import quarantine, read_quarantine
 from histomill.sources.tile_records import RECORDS_SCHEMA, TileRecords, is_in_store
 from histomill.sources.tile_sources import TileSource, TileTable, by_range
-from histomill.workspace import materialise_and_measure, side_by_side, small_table
+from histomill.workspace import materialise, materialise_and_measure, side_by_side, small_table
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ class ExtractionOptions:
 
 @dataclass(frozen=True)
 class Commit:
-    """Consecutive batches that are confirmed together, their range of names and their raw size."""
+    """Consecutive batches that are confirmed together, their range of names, their most bytes."""
 
     first_batch: int
     last_batch: int
@@ -72,24 +73,38 @@ class Commit:
 
 @dataclass(frozen=True)
 class Plan:
-    """The ``next_step`` and ``batch_no`` of every slide, and how much there is to do."""
+    """The `next_steps` of all slides, how much there is to do, and between which names."""
 
-    slides: DataFrame
+    steps: DataFrame
     n_done: int
     n_remaining: int
     n_stale_records: int
     n_batches: int
     slides_per_batch: int
     name_bytes: int
+    first_slide: str | None
+    last_slide: str | None
+
+    @cached_property
+    def slides(self) -> DataFrame:
+        """The steps with each slide's ``batch_no``. That takes a sort, which one commit saves."""
+        return materialise(with_batches(self.steps, self.slides_per_batch))
 
     def batches(self, first: int, last: int) -> Lookup:
         """The names of the slides in a range of batches."""
-        rows = self.slides.where(f"batch_no BETWEEN {first} AND {last}").select("slide")
+        if first <= 1 and last >= self.n_batches:
+            rows = self.steps.where("NOT is_done").select("slide")
+        else:
+            rows = self.slides.where(f"batch_no BETWEEN {first} AND {last}").select("slide")
         n_rows = min((last - first + 1) * self.slides_per_batch, self.n_remaining)
         return Lookup.at_most(n_rows * (ROW_OVERHEAD_BYTES + self.name_bytes), rows, "slide")
 
     def commits(self, sizes: DataFrame, options: ExtractionOptions) -> list[Commit]:
         """Fill commits with batches, in order, as far as the options and slides' `sizes` allow."""
+        if self.n_batches <= options.batches_per_commit:
+            n_bytes = sizes.selectExpr(total("n_bytes")).first()[0]
+            if n_bytes <= options.commit_gb * 1e9:
+                return [Commit(1, self.n_batches, self.first_slide, self.last_slide, n_bytes)]
         batches = (
             self.slides.where("batch_no IS NOT NULL")
             .join(sizes, "slide", "left")
@@ -131,20 +146,24 @@ def plan_extraction(
     cohort: DataFrame, progress: DataFrame, slides_per_batch: int = SLIDES_PER_BATCH
 ) -> Plan:
     """Fix and report what remains to be done. This changes no store."""
-    slides, counts = materialise_and_measure(
-        extraction_plan(cohort, progress, slides_per_batch),
-        n_done="count_if(batch_no IS NULL)",
-        n_remaining="count(batch_no)",
+    if slides_per_batch < 1:
+        raise ValueError(f"A batch needs at least one slide, not {slides_per_batch}")
+    steps, counts = materialise_and_measure(
+        next_steps(cohort, progress),
+        n_done="count_if(is_done)",
+        n_remaining="count_if(NOT is_done)",
         n_stale_records="count_if(next_step = 'clean')",
-        n_batches="coalesce(max(batch_no), 0)",
         name_bytes="coalesce(max(octet_length(slide)), 0)",
+        first_slide="min(if(is_done, NULL, slide))",
+        last_slide="max(if(is_done, NULL, slide))",
     )
+    counts["n_batches"] = math.ceil(counts["n_remaining"] / slides_per_batch)
     log.info(
         "%(n_done)d slides are done, %(n_stale_records)d of them with a stale tile record; "
         "%(n_remaining)d remain, in %(n_batches)d batches",
         counts,
     )
-    return Plan(slides, slides_per_batch=slides_per_batch, **counts)
+    return Plan(steps, slides_per_batch=slides_per_batch, **counts)
 
 
 def extract_features(
@@ -242,17 +261,17 @@ def slide_outcomes(plan: Plan, store: BagStore, extractor: str) -> DataFrame:
     vector) or "empty" (no tile was kept).
     """
     refused = store.tombstones(extractor).where("tombstone = 'refused'")["slide", "tombstone"]
-    outcome = "if(batch_no IS NULL, 'done', nvl2(n_tiles, 'extracted', nvl(tombstone, 'empty')))"
+    outcome = "if(is_done, 'done', nvl2(n_tiles, 'extracted', nvl(tombstone, 'empty')))"
     return (
-        plan.slides.join(store.manifest(extractor), "slide", "left")
+        plan.steps.join(store.manifest(extractor), "slide", "left")
         .join(refused.distinct(), "slide", "left")
         .select(
             "slide",
             "driver",
             *named(
                 outcome=outcome,
-                n_tiles="if(batch_no IS NULL, 0, coalesce(n_tiles, 0))",
-                mean_norm="if(batch_no IS NULL, NULL, mean_norm)",
+                n_tiles="if(is_done, 0, coalesce(n_tiles, 0))",
+                mean_norm="if(is_done, NULL, mean_norm)",
             ),
         )
     )

@@ -65,7 +65,7 @@ def predict_from_files(
         .selectExpr("slide", "patient", "-1 AS driver")
     )
     extraction = extract_slides(chosen, ScannerFiles(files), extractor, store, options=options)
-    cohort, outcomes = extraction.plan.slides, slide_outcomes(extraction.plan, store, extractor.name)
+    cohort, outcomes = extraction.plan.steps, slide_outcomes(extraction.plan, store, extractor.name)
     reason = "coalesce(reason, decode(outcome, 'empty', 'no_tissue', 'refused', 'unusable_vectors'))"
     lacking = outcomes.join(extraction.sizes, "slide").select("slide", *named(reason=reason))
     quarantine_files(lacking, output.path)

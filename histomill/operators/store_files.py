@@ -65,29 +65,27 @@ def slide_states(sightings: DataFrame, extractor: str = EXTRACTOR) -> DataFrame:
     )
 
 
-def extraction_plan(
-    cohort: DataFrame, progress: DataFrame, slides_per_batch: int = SLIDES_PER_BATCH
-) -> DataFrame:
-    """The next step for every cohort slide, and a batch for each that still lacks its bag.
+def next_steps(cohort: DataFrame, progress: DataFrame) -> DataFrame:
+    """For every cohort slide, whether it ``is_done``, and its ``next_step``.
 
     `progress` has one row per slide that it knows of, with ``is_done`` and ``has_record``.
-    Batches follow the order of names, so the tiles of one can be read by a range filter.
     """
-    if slides_per_batch < 1:
-        raise ValueError(f"A batch needs at least one slide, not {slides_per_batch}")
-    slides = cohort.join(progress, "slide", "left").selectExpr(
-        "slide",
-        "patient",
-        "driver",
-        "is_done IS TRUE AS is_done",
-        "has_record IS TRUE AS has_record",
-    )
     step = "if(is_done, if(has_record, 'clean', 'skip'), if(has_record, 'embed', 'tile'))"
-    return with_running_totals(slides, ["is_done"], ["slide"], slides="1").selectExpr(
+    return cohort.join(progress, "slide", "left").select(
+        "slide", "patient", "driver", *named(next_step=step, is_done="is_done IS TRUE")
+    )
+
+
+def with_batches(steps: DataFrame, slides_per_batch: int = SLIDES_PER_BATCH) -> DataFrame:
+    """The `next_steps` with a ``batch_no`` for each slide that still lacks its bag.
+
+    Batches follow the order of names, so the tiles of one can be read by a range filter.
+    """
+    return with_running_totals(steps, ["is_done"], ["slide"], slides="1").selectExpr(
         "slide",
         "patient",
         "driver",
-        f"{step} AS next_step",
+        "next_step",
         f"if(is_done, NULL, slides_before DIV {slides_per_batch} + 1) AS batch_no",
     )
 
