@@ -53,7 +53,7 @@ def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None)
     """Copy the current bags into a new store, as one write without tombstones; account for all.
 
     With `slides`, the bags of any other ``slide`` are left behind as orphans. The old store is
-    only read. The new one stays empty until every copy has been counted against the old manifest.
+    only read. The new one stays empty until every copy has the size and checksum of its original.
 
     Returns, per bag of the old store, whether it is ``kept``, its size and mean vector length as
     read back, and ``n_dropped``, the vectors of it and of its replaced versions that stay behind.
@@ -65,8 +65,8 @@ def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None)
     orphans = materialise(current.join(known, "slide", "left_anti"))
     for name, settings in old.registrations().items():
         new.folder.write_json(name, settings)
-    live = current.join(orphans, list(BAG_KEY), "left_anti")
-    n_bags = _copy_bags(old.vectors(but_for=orphans), live, new)
+    live = old.inventory().join(orphans, list(BAG_KEY), "left_anti")
+    n_bags = copy_bags(old.vectors(but_for=orphans), live, new)
     log.info("Compacted %s into %d bags in %s", old.folder.path, n_bags, new.folder.path)
 
     versions = old.tombstones().where("tombstone = 'replaced'").drop("tombstone").union(current)
@@ -84,7 +84,7 @@ def repack_store(
     A write is wasteful if over `max_dead_share` of its vectors are under tombstones, which readers
     scan only to drop them, or if it is one of several below `min_write_gb`. The others are not
     opened, so unlike `compact_store` this costs what has changed, not what is stored. The bags
-    move in one commit, after their copies have been counted; a stop before it changes nothing.
+    move in one commit, after their copies have been checked; a stop before it changes nothing.
     The emptied writes stay readable for running jobs, and are listed by `BagStore.unused_writes`.
 
     Returns the size and mean vector length of every current bag, and whether it has ``moved``.
@@ -98,8 +98,8 @@ def repack_store(
     before = store.manifest()
     if worn or len(small) > 1:
         chosen = sorted(worn | small)
-        moving = before.where(f"write_id IN ({literals(chosen)})")
-        n_bags = _copy_bags(store.vectors(write_ids=chosen), moving, store)
+        moving = store.inventory().where(f"write_id IN ({literals(chosen)})")
+        n_bags = copy_bags(store.vectors(write_ids=chosen), moving, store)
         log.info("Moved %d bags out of %d writes of %s", n_bags, len(chosen), store.folder.path)
     return (
         store.manifest()
@@ -108,14 +108,9 @@ def repack_store(
     )
 
 
-def _copy_bags(vectors: DataFrame, expected: DataFrame, target: BagStore) -> int:
-    """Write the vectors, and confirm them if they are just the bags of the `expected` manifest."""
-    write_id = target.stage(vectors)
-    copied = target.staged_sizes(write_id).withColumnRenamed("n_tiles", "n_copied")
-    differing = expected.join(copied, list(BAG_KEY), "full").where("NOT n_tiles <=> n_copied")
-    if bag := differing.first():
-        raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
-    return target.confirm(write_id).n_confirmed
+def copy_bags(vectors: DataFrame, originals: DataFrame, target: BagStore) -> int:
+    """Write the vectors, and confirm them if they are just the bags listed in `originals`."""
+    return target.confirm(target.stage(vectors), originals).n_confirmed
 
 
 class FileCatalogue:

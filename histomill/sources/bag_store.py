@@ -2,7 +2,7 @@
 
     STORE/vectors/write_id=ID/defect=none/extractor=NAME/   the vectors of one write, by slide
     STORE/vectors/write_id=ID/defect=REASON/                what that write set aside
-    STORE/manifest/                                         per bag and write: size, files, state
+    STORE/manifest/                                         per bag and write: size, checksum, files
     STORE/extractors/NAME.json                              how the vectors were made
     STORE/journal/                                          the folders that are being written
 
@@ -43,8 +43,10 @@ _VECTOR_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit
 _VECTORS_SCHEMA = f"{schemas.TABLES['tile_features']}, write_id string, defect string"
 _MANIFEST_SCHEMA = """
     extractor string, slide string, n_tiles long, num_features int, payload_bytes long,
-    mean_norm double, write_id string, files array<string>, tombstone string
+    mean_norm double, write_id string, checksum long, files array<string>, tombstone string
 """
+# A bag's checksum is the exclusive or of these, so it does not depend on order, files or write.
+_TILE_DIGEST = "xxhash64(grid_x, grid_y, features)"
 
 
 class Confirmation(NamedTuple):
@@ -69,11 +71,18 @@ class BagStore:
 
     def manifest(self, extractor: str | None = None) -> DataFrame:
         """The bags that are confirmed now: their size, their mean vector length and their write."""
-        return self._entries(extractor).where("tombstone IS NULL").drop("files", "tombstone")
+        return self.inventory(extractor).drop("checksum", "files")
+
+    def inventory(self, extractor: str | None = None) -> DataFrame:
+        """The `manifest`, with the names of each bag's ``files`` and the ``checksum`` of its tiles.
+
+        The checksum is null for a bag that was confirmed before stores kept one.
+        """
+        return self._entries(extractor).where("tombstone IS NULL").drop("tombstone")
 
     def tombstones(self, extractor: str | None = None) -> DataFrame:
-        """The bags that are on disk but not read; the ``tombstone`` is "replaced" or "refused"."""
-        return self._entries(extractor).where("tombstone IS NOT NULL").drop("files")
+        """The bags that are not read; the ``tombstone`` is "replaced", "refused" or "damaged"."""
+        return self._entries(extractor).where("tombstone IS NOT NULL").drop("checksum", "files")
 
     def vectors(
         self,
@@ -88,21 +97,29 @@ class BagStore:
         """
         writes = self._complete_writes() if not self.is_empty() else []
         # The only write needs no manifest to be read, if all its bags are in it.
-        is_whole = len(writes) == 1 and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}")
+        is_whole = (
+            len(writes) == 1
+            and self._manifest.latest_version() == 0
+            and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}")
+        )
         if not writes or (is_whole and but_for is None and not write_ids):
             return _sound(self._read(writes), extractor).select(*VECTOR_COLUMNS)
 
         entries = self._entries(extractor).drop("files")
         entries = entries.where(f"write_id IN ({literals(write_ids)})") if write_ids else entries
         in_use = "collect_set(if(tombstone IS NULL, write_id, NULL))"
-        entries, seen = observed(entries, in_use=in_use)
+        damaged = "collect_set(if(tombstone = 'damaged', write_id, NULL))"
+        entries, seen = observed(entries, in_use=in_use, damaged=damaged)
         gone = entries.where("tombstone IS NOT NULL").select(*_ENTRY_KEY)
         gone = gone if but_for is None else gone.union(but_for.select(*_ENTRY_KEY))
         gone = Lookup.of(gone, *_ENTRY_KEY, writes="collect_set(write_id)")
         live, marked = (_folders_of(ids) for ids in (seen.get["in_use"], gone.measures["writes"]))
         stored = _sound(self._read(sorted(live - marked)), extractor)
         if live & marked:
-            mixed = _sound(with_addresses(self._read(sorted(live & marked))), extractor)
+            mixed = self._read(sorted(live & marked))
+            if spoilt := self._spoilt_files(set(seen.get["damaged"]) & set(seen.get["in_use"])):
+                mixed = mixed.where(f"NOT {_is_in(spoilt)}")
+            mixed = _sound(with_addresses(mixed), extractor)
             stored = stored.unionByName(without_matches(mixed, gone))
         return stored.select(*VECTOR_COLUMNS)
 
@@ -114,6 +131,45 @@ class BagStore:
             paths = [path for name in entry.files for path in self._vectors.glob(f"{folder}/{name}")]
         return _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
 
+    def remains(self, bags: DataFrame | None = None) -> DataFrame:
+        """Whatever can still be read of the writes in use, each vector with its ``write_id``.
+
+        A file that is gone or corrupt gives the rows up to the damage instead of an error. Given
+        `bags`, which are rows of the `inventory`, only their files are opened. Other bags in the
+        same files are not left out.
+        """
+        chosen = self.inventory() if bags is None else bags
+        in_use = _folders_of(chosen.agg(F.collect_set("write_id")).first()[0])
+        writes = sorted(in_use.intersection(self._vectors.glob("write_id=*")))
+        rows = self._read(writes, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        rows = rows if bags is None else rows.where(_is_in(_files_of(bags)))
+        return _sound(rows).select(*VECTOR_COLUMNS, "write_id")
+
+    def recount(self, bags: DataFrame | None = None) -> DataFrame:
+        """The `inventory`, or these rows of it, with the ``n_found`` tiles and the
+        ``found_checksum`` of their `remains`. Tasks send on two numbers for each bag."""
+        sums = named(n_found="count(*)", found_checksum=f"bit_xor({_TILE_DIGEST})")
+        found = self.remains(bags).groupBy(*_ENTRY_KEY).agg(*sums)
+        chosen = self.inventory() if bags is None else bags
+        return chosen.join(found, list(_ENTRY_KEY), "left").fillna({"n_found": 0})
+
+    def give_up(self, bags: DataFrame) -> None:
+        """Mark these rows of the `inventory` as damaged, so that their files are never opened.
+
+        All other bags must have been moved out of those files first.
+        """
+        if stranded := self.neighbours(bags).first():
+            raise ValueError(f"{stranded.slide} still shares a file with a damaged bag")
+        entries = self._entries().join(bags, list(_ENTRY_KEY), "left_semi")
+        self._manifest.upsert(entries.withColumn("tombstone", F.lit("damaged")))
+
+    def neighbours(self, bags: DataFrame) -> DataFrame:
+        """The other rows of the `inventory` that have a file name in common with these."""
+        names = bags.selectExpr("explode(files) AS file").distinct()
+        others = self.inventory().join(bags, list(_ENTRY_KEY), "left_anti")
+        sharing = others.selectExpr("*", "explode(files) AS file").join(names, "file", "left_semi")
+        return sharing.drop("file").dropDuplicates(list(_ENTRY_KEY))
+
     def usage(self) -> DataFrame:
         """Per confirmed write, the ``live_bytes`` of current bags and the ``dead_bytes`` of others."""
         sizes = {
@@ -170,15 +226,14 @@ class BagStore:
             raise
         return folder.name.removeprefix("write_id=")
 
-    def staged_sizes(self, write_id: str) -> DataFrame:
-        """The ``n_tiles`` of each bag in the files of a write, counted from the keys alone."""
-        staged = _sound(self._read([f"write_id={write_id}"]))
-        return staged.groupBy(*BAG_KEY).agg(*named(n_tiles="count(*)"))
-
-    def confirm(self, write_id: str, allow_gaps: bool = False) -> Confirmation:
+    def confirm(
+        self, write_id: str, originals: DataFrame | None = None, allow_gaps: bool = False
+    ) -> Confirmation:
         """Read a finished write back and enter its bags in the manifest.
 
-        Only with `allow_gaps` does a bag count that has lost some vectors to the quarantine.
+        A write that copies `originals`, rows of an `inventory`, must hold just those bags, with
+        their sizes and checksums; else nothing is entered. Only with `allow_gaps` does a bag count
+        that has lost some vectors to the quarantine.
         """
         name = f"write_id={write_id}"
         if not self._vectors.exists(f"{name}/{COMPLETE_MARKER}"):
@@ -188,8 +243,12 @@ class BagStore:
             n_confirmed="count_if(tombstone IS NULL)",
             n_refused="count(tombstone)",
         )
-        if not self.is_empty():
+        is_first = self.is_empty()
+        if originals is not None or not is_first:
             entries = materialise(entries)
+        if originals is not None:
+            _check_copies(originals, entries)
+        if not is_first:
             earlier = self._entries().where(f"tombstone IS NULL AND write_id != {literal(write_id)}")
             replaced = earlier.join(entries.where("tombstone IS NULL"), list(BAG_KEY), "left_semi")
             entries = entries.unionByName(replaced.withColumn("tombstone", F.lit("replaced")))
@@ -244,15 +303,24 @@ class BagStore:
     def _complete_writes(self) -> list[str]:
         return self._vectors.children_holding(COMPLETE_MARKER)
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self._vectors.read_parquet(paths, _VECTORS_SCHEMA, basePath=self._vectors.path)
+    def _spoilt_files(self, write_ids: Collection[str]) -> list[str]:
+        if not write_ids:
+            return []
+        is_damaged = f"tombstone = 'damaged' AND write_id IN ({literals(write_ids)})"
+        return _files_of(self._entries().where(is_damaged))
+
+    def _read(self, paths: list[str], **options: bool) -> DataFrame:
+        root = self._vectors
+        return root.read_parquet(paths, _VECTORS_SCHEMA, basePath=root.path, **options)
 
 
 def _described(write: DataFrame, allow_gaps: bool) -> DataFrame:
     """The manifest entries of one write."""
     is_sound = f"defect = '{_SOUND}'"
     measures = computed_once(
-        width=f"if({is_sound}, array_size(features), NULL)", norm=f"if({is_sound}, {NORM}, NULL)"
+        width=f"if({is_sound}, array_size(features), NULL)",
+        norm=f"if({is_sound}, {NORM}, NULL)",
+        digest=f"if({is_sound}, {_TILE_DIGEST}, NULL)",
     )
     is_complete = "count(width) > 0" if allow_gaps else "count(width) = count(*)"
     return (
@@ -265,6 +333,7 @@ def _described(write: DataFrame, allow_gaps: bool) -> DataFrame:
                 num_features="max(width)",
                 payload_bytes="4 * sum(width)",
                 mean_norm="avg(norm)",
+                checksum="bit_xor(digest)",
                 files="collect_set(file_name)",
                 tombstone=f"if({is_complete}, NULL, 'refused')",
             )
@@ -272,6 +341,25 @@ def _described(write: DataFrame, allow_gaps: bool) -> DataFrame:
     )
 
 
+def _check_copies(originals: DataFrame, copies: DataFrame) -> None:
+    copies = copies.selectExpr(*BAG_KEY, "n_tiles AS n_copied", "checksum AS copied_checksum")
+    differs = "NOT n_tiles <=> n_copied OR checksum != copied_checksum"
+    if bag := originals.join(copies, list(BAG_KEY), "full").where(differs).first():
+        if bag.n_tiles == bag.n_copied:
+            raise OSError(f"The vectors of {bag.slide} are not those that were confirmed")
+        raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
+
+
+def _files_of(entries: DataFrame) -> list[str]:
+    """These are no more names than Spark lists itself to scan the same writes."""
+    return sorted(name for [name] in entries.selectExpr("explode(files)").distinct().collect())
+
+
+def _is_in(files: Collection[str]) -> str:
+    """A condition that Spark applies to its list of files, before it opens any."""
+    return f"_metadata.file_name IN ({literals(files)})" if files else "false"
+
+
 def _folders_of(write_ids: list[str]) -> set[str]:
     return {f"write_id={write_id}" for write_id in write_ids}
 
