@@ -30,7 +30,7 @@ class AttentionMil:
         hidden = bags.vectors @ weights["attn_v"].T
         hidden += weights["attn_b"]
         np.tanh(hidden, out=hidden)
-        head, bias = _log_odds_head(weights)
+        head, bias = log_odds_head(weights)
 
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
             slopes = hidden * hidden
@@ -53,10 +53,11 @@ class AttentionMil:
     def score_tiles(weights: Weights, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logit and value of each vector, bit-equal for equal vectors so that they tie."""
         hidden = np.tanh(project(vectors, weights["attn_v"]) + weights["attn_b"])
-        head, bias = _log_odds_head(weights)
+        head, bias = log_odds_head(weights)
         logits = np.einsum("ij,j->i", hidden, weights["attn_w"])
         return logits, np.einsum("ij,j->i", vectors, head[0]) + bias
 
 
-def _log_odds_head(weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+def log_odds_head(weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """The one row of weights and the one bias that give the log-odds of class 1."""
     return np.diff(weights["head_w"], axis=0), np.diff(weights["head_b"])

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from histomill.defaults import CLASS_NAMES
 from histomill.functions.arrow import Batches, Columns, map_batches, split_by, to_matrix
-from histomill.functions.sql import decode, literal, named
-from histomill.models.attention import AttentionMil
+from histomill.functions.sql import decode, double_array, literal, named
+from histomill.models.attention import AttentionMil, log_odds_head
 from histomill.models.bags import BagModel, Weights
 from histomill.operators.joins import Lookup
 from histomill.operators.pooling import pool_in_tasks
@@ -74,17 +74,30 @@ def top_tiles(
     )
 
 
+def attention_terms(vectors: DataFrame, model: BagModel, are_distinct: bool = False) -> DataFrame:
+    """The terms of `pool_in_tasks` under the model's attention."""
+    weights = _checked_weights(model)
+
+    def logits_of(matrix: np.ndarray) -> np.ndarray:
+        return AttentionMil.score_tiles(weights, matrix)[0]
+
+    return pool_in_tasks(vectors, [model.extractor], logits_of, are_distinct)
+
+
+def log_odds_of(pooled: str, model: BagModel) -> str:
+    """SQL for what the model's head makes of a pooled vector."""
+    [head], [bias] = log_odds_head(_checked_weights(model))
+    products = f"zip_with({pooled}, {double_array(head.tolist())}, (x, weight) -> x * weight)"
+    return f"aggregate({products}, {literal(float(bias))}, (sum, product) -> sum + product)"
+
+
 def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> DataFrame:
     """Each patient's bag as one attention-weighted vector, with its largest attention.
 
     Tasks send on one partial softmax sum per slide, however large the cohort is.
     """
-    weights, slides = _checked_weights(model), Lookup.of(cohort.select("slide", "patient"), "slide")
-
-    def logits_of(matrix: np.ndarray) -> np.ndarray:
-        return AttentionMil.score_tiles(weights, matrix)[0]
-
-    terms = pool_in_tasks(slides.prefilter(vectors), [model.extractor], logits_of)
+    slides = Lookup.of(cohort.select("slide", "patient"), "slide")
+    terms = attention_terms(slides.prefilter(vectors), model)
     return pool_terms(slides.attach(terms, keys_from=vectors), ["patient"], top="top").select(
         "patient", "n_tiles", *named(max_attention=attention_of("top"), pooled="value")
     )

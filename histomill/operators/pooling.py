@@ -59,11 +59,13 @@ def pool_in_tasks(
     vectors: DataFrame,
     extractors: Iterable[Extractor],
     logits_of: Callable[[np.ndarray], np.ndarray],
+    are_distinct: bool = False,
 ) -> DataFrame:
     """The good vectors, each tile once, as softmax terms: about one per bag and scanning task.
 
     `logits_of` weighs the rows of a matrix. A term has ``n_tiles``, their ``top`` logit, their
-    log-sum-exp ``logit`` and their weighted mean ``value``. Only keys are shuffled to find copies.
+    log-sum-exp ``logit`` and their weighted mean ``value``. Only keys are shuffled to find copies,
+    and not even those for vectors that `are_distinct`, like those of a bag store.
     """
 
     def pool(batches: Batches) -> Iterator[Columns]:
@@ -81,8 +83,9 @@ def pool_in_tasks(
             yield _as_terms(extractor, SoftmaxSums.merge(parts))
 
     extractors = list(extractors)
-    distinct = without_copies(of_extractors(vectors, extractors), VECTOR_KEY)
-    return map_batches(good_vectors(distinct, extractors), pool, _SUMS_SCHEMA)
+    if not are_distinct:
+        vectors = without_copies(of_extractors(vectors, extractors), VECTOR_KEY)
+    return map_batches(good_vectors(vectors, extractors), pool, _SUMS_SCHEMA)
 
 
 def mean_pool(vectors: DataFrame, extractors: Iterable[Extractor]) -> DataFrame:
