@@ -49,6 +49,7 @@ _SEED = _option("--seed", "seed of samples, folds and weights", type=int, defaul
 _FOLDS = _option("--folds", "cross-validation folds", type=int, default=defaults.FOLDS)
 _RUN_NAME = _option("--run-name", "ending of the run folder's name")
 _MODEL = _option("--model", "name of a model in mil_models", default=defaults.MODEL)
+_MODEL_FOLDER = _option("--model-folder", "folder of a run's model.parquet, instead of --model")
 _SHEETS = _option("--sheets", "folder of CSV exports to use instead of the sheet tables")
 _EXTRACTOR = [
     _option("--extractor", "name of the feature extractor", default=defaults.EXTRACTOR),
@@ -146,6 +147,7 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _option("--max-dead-share", "waste a write may keep", type=float, default=MAX_DEAD_SHARE),
         _option("--min-write-gb", "smaller writes are merged", type=float, default=MIN_WRITE_GB),
     ],
+    commands.repair: [_STORE, _DRY_RUN],
     commands.clean: [_TABLES, _ANNOTATIONS, _OUTPUT, _EXTRACTOR[0], _DRY_RUN],
     commands.train: [
         *_TRAINING,
@@ -173,13 +175,23 @@ _COMMANDS: dict[Callable, list[Option]] = {
         _option("--model-folder", "folder that holds the model.parquet", required=True),
         *_NETWORK,
     ],
+    commands.rescore: [
+        _TABLES,
+        _STORE,
+        _ANNOTATIONS,
+        _OUTPUT,
+        *_COHORT,
+        _MODEL,
+        _MODEL_FOLDER,
+        *_EXTRACTOR,
+    ],
     commands.predict_files: [
         _TABLES,
         _OUTPUT,
         _FILES,
         _MOUNT,
         _MODEL,
-        _option("--model-folder", "folder of a run's model.parquet, to use instead of --model"),
+        _MODEL_FOLDER,
         _NETWORK[0],
         *_EXTRACTOR,
         *_EXTRACTION,

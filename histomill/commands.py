@@ -16,7 +16,10 @@ from histomill.jobs import predict as prediction
 from histomill.jobs import train as training
 from histomill.jobs.audit_files import audit_slide_files, quarantine_files
 from histomill.jobs.project import set_up_study
+from histomill.jobs.repair import repair_store, verify_store
+from histomill.jobs.rescore import PooledSlides
 from histomill.jobs.study import run_study
+from histomill.models.attention import AttentionMil
 from histomill.models.extractors import Extractor, pretrained_extractor
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
 from histomill.operators.cohorts import training_cohort, unlabelled_cohort
@@ -27,7 +30,7 @@ from histomill.operators.store_files import sighted_progress
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations, write_annotations
-from histomill.sources.files import qualified
+from histomill.sources.files import Folder, OwnFolder, qualified, safe_name
 from histomill.sources.images import read_tile_images
 from histomill.sources.runs import RunFolders, read_model
 from histomill.sources.study_folder import StudyFolder
@@ -148,6 +151,13 @@ def repack(spark: SparkSession, args: Namespace) -> None:
     maintain.repack_store(BagStore(spark, args.store), args.max_dead_share, args.min_write_gb)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Read a bag store back, and take out the damaged bags so that extract makes them again."""
+    store = BagStore(spark, args.store)
+    bags = verify_store(store) if args.dry_run else repair_store(store)
+    bags.groupBy("extractor", "state").count().sort("extractor", "state").show(truncate=False)
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Strike tile records with a confirmed bag from the catalogue, and list them for deletion."""
     catalogue = maintain.FileCatalogue(spark, f"{args.output}/catalogue")
@@ -197,6 +207,22 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     scores.write.parquet(f"{args.output}/scores.parquet")
 
 
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Bring an attention model's scores up to date, reading only the bags that have changed."""
+    tables, output = StudyTables(spark, args.tables), Folder(spark, args.output)
+    if args.model_folder:
+        model = read_model(spark, args.model_folder, AttentionMil(), _extractor(tables, args))
+    else:
+        model = tables.models[args.model]
+    slides = PooledSlides(spark, output / "pooled_slides", model)
+    slides.refresh(BagStore(spark, args.store))
+    annotations = read_annotations(spark, args.annotations)
+    cohort = training_cohort(annotations, args.all_cancer_types, args.dx_only)
+    staged = OwnFolder(output, "_staging")
+    slides.score_patients(cohort.union(unlabelled_cohort(annotations))).write.parquet(staged.path)
+    output.publish(staged.name, f"scores/{safe_name(model.name)}.parquet")
+
+
 def predict_files(spark: SparkSession, args: Namespace) -> None:
     """Score patients straight from their slide files, without annotations. It can be resumed."""
     tables = StudyTables(spark, args.tables)
