@@ -9,11 +9,10 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 
-from histomill.operators.joins import estimated_bytes
 from histomill.operators.ordering import with_cuts_passed
 from histomill.workspace import task_slots
 
-# Spark's estimate of a size can be far too high after joins, so ranges also have a fewest rows.
+# Spark takes a source of unknown size for endless, so ranges also have a least number of rows.
 MIN_ROWS_PER_RANGE = 10_000
 MAX_RANGES = 100_000
 
@@ -31,7 +30,7 @@ def by_id_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
     that each row comes from. The cuts are constants, so a retried task deals as the first did.
     """
     n_rows = rows.count()
-    by_size = math.ceil(estimated_bytes(rows) / range_bytes)
+    by_size = math.ceil(_source_bytes(rows) / range_bytes)
     n_ranges = min(by_size, n_rows // MIN_ROWS_PER_RANGE, MAX_RANGES)
     cuts = _cuts(rows, n_rows, max(n_ranges, task_slots(rows.sparkSession)))
     if not cuts:
@@ -45,6 +44,12 @@ def by_id_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
     return numbered.repartitionById(len(cuts) + 1, "_range").drop("_range")
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all sources of a plan. Its own estimate takes every string for 20 bytes."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def _cuts(rows: DataFrame, n_rows: int, n_ranges: int) -> list[int]:
     """The ids at which the ranges after the first begin. A very common one is repeated."""
     step = max(n_rows // max(n_ranges * _IDS_PER_RANGE, _FEWEST_IDS), 1)

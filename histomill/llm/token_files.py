@@ -62,7 +62,7 @@ def write_token_files(
     drops_white_space: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
-    input_bytes_per_file: int = 256 << 20,
+    input_bytes_per_file: int = 32 << 20,
 ) -> DataFrame:
     """Encode every whole text, append the end id, and write all in rising order of id.
 
