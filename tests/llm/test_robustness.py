@@ -48,6 +48,7 @@ def test_a_corpus_of_one_null_text(spark, tmp_path, subtests):
         queries.simhash_duplicates,
         queries.quality_rules,
         queries.token_alignments,
+        queries.sentencepiece_round_trip,
     ],
 )
 def test_results_survive_the_loss_of_tasks_after_their_work(spark, monkeypatch, query):

@@ -110,6 +110,14 @@ def test_groups_and_links_are_real_columns(spark, vocabularies, plain_groups):
         assert [((a, b), n) for a, b, n in row.links] == sorted(links_of(expected).items())
 
 
+def test_characters_that_both_sides_cut_into_bytes_are_grouped(spark, vocabularies, plain_groups):
+    points = [*range(0xD800), *range(0xE000, 0x110000, 61)]
+    texts = ["".join(map(chr, points[start : start + 128])) for start in range(0, len(points), 128)]
+    aligned = align_tokens(odd_corpus.from_texts(spark, texts), *vocabularies)
+    found = {n: [tuple(g.values()) for g in gs] for n, gs in rows_of(aligned["doc_id", "groups"])}
+    assert found == dict(enumerate(map(plain_groups, texts)))
+
+
 def test_a_group_with_billions_of_links_is_counted_not_listed(spark, vocabularies, plain_groups):
     text = "er" * 110_000
     expected = links_of(plain_groups(text))
