@@ -7,10 +7,10 @@ and it takes the number of ranges from a setting rather than from the size of th
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from histomill.operators.ordering import with_cuts_passed
-from histomill.workspace import task_slots
+from histomill.workspace import SHUFFLE_PARTITIONS, task_slots
 
 # Spark takes a source of unknown size for endless, so ranges also have a least number of rows.
 MIN_ROWS_PER_RANGE = 10_000
@@ -32,7 +32,7 @@ def by_id_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
     n_rows = rows.count()
     by_size = math.ceil(_source_bytes(rows) / range_bytes)
     n_ranges = min(by_size, n_rows // MIN_ROWS_PER_RANGE, MAX_RANGES)
-    cuts = _cuts(rows, n_rows, max(n_ranges, task_slots(rows.sparkSession)))
+    cuts = _cuts(rows, n_rows, max(n_ranges, _fewest_ranges(rows.sparkSession)))
     if not cuts:
         return rows.repartition(1)
     listed = f"CAST(split('{' '.join(map(str, cuts))}', ' ') AS array<long>)"
@@ -44,6 +44,12 @@ def by_id_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
     return numbered.repartitionById(len(cuts) + 1, "_range").drop("_range")
 
 
+def _fewest_ranges(spark: SparkSession) -> int:
+    """A session that forbids merging small partitions gets as many as it has asked for."""
+    may_merge = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    return max(task_slots(spark), 1 if may_merge else int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of all sources of a plan. Its own estimate takes every string for 20 bytes."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
