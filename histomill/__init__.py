@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Task functions travel with their code, so executors need not have this package installed.
+# A top-level function under functools.cache would travel by name, so tasks must not use one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ rest by the prefixes that it has seen and hands those ranges to other tasks.
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from importlib import import_module
 from itertools import islice, pairwise, takewhile
 from os.path import commonprefix
@@ -123,6 +123,17 @@ def _cuts(first: str, recent: Sequence[str], keys_after: Callable) -> Iterator[s
         yield from (stem + character for character in {lowest, *alphabet} if character >= lowest)
 
 
-@cache
+class _Clients(dict):
+    """Clients by library. They hold connections, so the copy that a task gets starts empty."""
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_clients = _Clients()
+
+
 def _client(module: str, factory: str, *arguments: str) -> object:
-    return getattr(import_module(module), factory)(*arguments)
+    if module not in _clients:
+        _clients[module] = getattr(import_module(module), factory)(*arguments)
+    return _clients[module]
