@@ -4,7 +4,6 @@ import copy
 import heapq
 import itertools
 import json
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -63,6 +62,7 @@ class ByteBpe:
                 spellings[token_id] = token.encode()
         self._spellings = pa.array(spellings, pa.large_binary())
         self.byte_lengths = pc.binary_length(self._spellings).to_numpy()
+        self._classes: dict[int, int] = {}
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
@@ -125,7 +125,9 @@ class ByteBpe:
         joined, text_offsets = "".join(texts), offsets_of(list(map(len, texts)))
         points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
         known = np.minimum(np.bincount(points), 1).astype(np.int8)
-        known[known > 0] = list(map(_class_of, np.flatnonzero(known).tolist()))
+        present = np.flatnonzero(known).tolist()
+        self._classes |= {point: _class_of(point) for point in present if point not in self._classes}
+        known[present] = list(map(self._classes.get, present))
         classes, opens = known[points], np.zeros(len(points) + 1, bool)
         opens[text_offsets] = True
         changes = (classes[1:] != classes[:-1]) & ~opens[1:-1]
@@ -274,7 +276,6 @@ def independent_pieces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return as_strings(data, offsets), offsets.searchsorted(text_offsets)
 
 
-@cache
 def _class_of(point: int) -> int:
     """The first of the `_CLASS_SAMPLES` that forms a word with a character, as the library says."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str

@@ -1,4 +1,4 @@
-"""What every operator has to withstand: batches without a word, and tasks that are lost."""
+"""What every operator has to withstand: batches without a word, lost tasks, and bare executors."""
 
 from collections.abc import Iterator
 
@@ -12,6 +12,7 @@ from histomill.llm.language_id import LanguageModel, identify_languages
 from tests.llm import odd_corpus
 from tests.support import keyed, rows_of, shared_tables
 from tests.test_definitions import check_each
+from tests.test_shipping import assert_travels_by_value
 
 # What each query gives for a null text, after its id.
 FOR_NULL_TEXT = {
@@ -67,3 +68,7 @@ def test_results_survive_the_loss_of_tasks_after_their_work(spark, monkeypatch,
     monkeypatch.setattr(frame_class, "mapInArrow", lambda d, f, s: map_in_arrow(d, lost_once(f), s))
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda task: arrow_udf(lost_once(task), kind))
     assert keyed(query(spark, shared_tables("sf0.001"))) == expected
+
+
+def test_the_operators_load_on_executors_that_lack_the_package():
+    assert_travels_by_value("histomill.llm")
