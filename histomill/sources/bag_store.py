@@ -9,6 +9,9 @@
 Vectors are staged first and confirmed afterwards, in one commit of the manifest. That commit also
 puts a tombstone on every bag that it replaces or refuses. So readers never see a partial write,
 replacing a bag costs only its own size, and a write without tombstones is read as it is.
+
+A write also records how many files it has. Readers hold Spark's own listing against that number,
+so a lost file stops a job instead of quietly shrinking its bags.
 """
 
 import logging
@@ -36,6 +39,8 @@ CLUSTER_BITS = 7
 
 _SOUND = "none"
 _ALL_CONFIRMED_MARKER = "_ALL_CONFIRMED"
+# The number follows in the name, so that one listing tells those of all writes.
+_FILE_COUNT_MARKER = "_FILES-"
 _ENTRY_KEY = (*BAG_KEY, "write_id")
 # Readers skip rows by the statistics of the pages of slide names. Those are so narrow that, unless
 # its rows are limited, one page spans a whole row group.
@@ -49,6 +54,13 @@ _MANIFEST_SCHEMA = """
 _TILE_DIGEST = "xxhash64(grid_x, grid_y, features)"
 
 
+class LostVectors(OSError):
+    """A confirmed bag is no longer whole on disk."""
+
+    def __init__(self, store: str, slide: str, n_found: int, n_tiles: int):
+        super().__init__(f"{slide} has {n_found} of its {n_tiles} vectors; repair the store {store}")
+
+
 class Confirmation(NamedTuple):
     """The bags of a write that entered the manifest, and those kept out for a bad vector."""
 
@@ -93,17 +105,19 @@ class BagStore:
         """The vectors of the confirmed bags, of one extractor or all, without shuffling any.
 
         `but_for` are rows of the `manifest` whose bags are to be left out. Given `write_ids`,
-        only those writes are opened.
+        only those writes are opened. Raises `LostVectors` if one of the bags has lost a file.
         """
-        writes = self._complete_writes() if not self.is_empty() else []
+        if self.is_empty():
+            return self._read([]).select(*VECTOR_COLUMNS)
+        writes = self._complete_writes()
         # The only write needs no manifest to be read, if all its bags are in it.
         is_whole = (
             len(writes) == 1
             and self._manifest.latest_version() == 0
             and self._vectors.exists(f"{writes[0]}/{_ALL_CONFIRMED_MARKER}")
         )
-        if not writes or (is_whole and but_for is None and not write_ids):
-            return _sound(self._read(writes), extractor).select(*VECTOR_COLUMNS)
+        if is_whole and but_for is None and not write_ids:
+            return _sound(self._read_whole(writes, extractor), extractor).select(*VECTOR_COLUMNS)
 
         entries = self._entries(extractor).drop("files")
         entries = entries.where(f"write_id IN ({literals(write_ids)})") if write_ids else entries
@@ -114,9 +128,9 @@ class BagStore:
         gone = gone if but_for is None else gone.union(but_for.select(*_ENTRY_KEY))
         gone = Lookup.of(gone, *_ENTRY_KEY, writes="collect_set(write_id)")
         live, marked = (_folders_of(ids) for ids in (seen.get["in_use"], gone.measures["writes"]))
-        stored = _sound(self._read(sorted(live - marked)), extractor)
+        stored = _sound(self._read_whole(live - marked, extractor, but_for), extractor)
         if live & marked:
-            mixed = self._read(sorted(live & marked))
+            mixed = self._read_whole(live & marked, extractor, but_for)
             if spoilt := self._spoilt_files(set(seen.get["damaged"]) & set(seen.get["in_use"])):
                 mixed = mixed.where(f"NOT {_is_in(spoilt)}")
             mixed = _sound(with_addresses(mixed), extractor)
@@ -124,12 +138,18 @@ class BagStore:
         return stored.select(*VECTOR_COLUMNS)
 
     def bag(self, extractor: str, slide: str) -> DataFrame:
-        """One bag's vectors, or none. Only its files are opened, and only its pages are read."""
+        """One bag's vectors, or none. Only its files are opened, and only its pages are read.
+
+        Raises `LostVectors` if the bag is not whole.
+        """
         is_own, paths = f"slide = {literal(slide)}", []
         if entry := self._entries(extractor).where(f"{is_own} AND tombstone IS NULL").first():
             folder = f"write_id={entry.write_id}/defect={_SOUND}/*"
             paths = [path for name in entry.files for path in self._vectors.glob(f"{folder}/{name}")]
-        return _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
+        rows = _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
+        if entry and (n_found := rows.count()) < entry.n_tiles:
+            raise LostVectors(self.folder.path, slide, n_found, entry.n_tiles)
+        return rows
 
     def remains(self, bags: DataFrame | None = None) -> DataFrame:
         """Whatever can still be read of the writes in use, each vector with its ``write_id``.
@@ -238,8 +258,10 @@ class BagStore:
         name = f"write_id={write_id}"
         if not self._vectors.exists(f"{name}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"The write {write_id} did not finish")
+        write = self._read([name])
+        self._vectors.write_bytes(f"{name}/{_FILE_COUNT_MARKER}{_count_files(write)}", b"")
         entries, counts = observed(
-            _described(self._read([name]), allow_gaps),
+            _described(write, allow_gaps),
             n_confirmed="count_if(tombstone IS NULL)",
             n_refused="count(tombstone)",
         )
@@ -309,6 +331,29 @@ class BagStore:
         is_damaged = f"tombstone = 'damaged' AND write_id IN ({literals(write_ids)})"
         return _files_of(self._entries().where(is_damaged))
 
+    def _read_whole(
+        self, writes: Collection[str], extractor: str | None, but_for: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some writes, unless a current bag in them has lost a file.
+
+        While the writes have all their files this takes no job. Else the bags of those that do
+        not are counted from their keys, since what is gone may have held no current bag.
+        """
+        markers = self._vectors.glob(f"*/{_FILE_COUNT_MARKER}*") if writes else []
+        recorded = {w: int(n) for w, n in (m.split(f"/{_FILE_COUNT_MARKER}") for m in markers)}
+        present = sorted(w for w in writes if w in recorded or self._vectors.exists(w))
+        rows, doubtful = self._read(present), set(writes) - set(recorded)
+        if doubtful or _count_files(rows) != sum(map(recorded.get, writes)):
+            doubtful |= {w for w in present if _count_files(self._read([w])) != recorded.get(w)}
+        if doubtful:
+            ids = literals(write.removeprefix("write_id=") for write in doubtful)
+            bags = self.inventory(extractor).where(f"write_id IN ({ids})")
+            bags = bags if but_for is None else bags.join(but_for, list(_ENTRY_KEY), "left_anti")
+            short = self.recount(bags).where("n_found < n_tiles")["slide", "n_found", "n_tiles"]
+            if bag := short.first():
+                raise LostVectors(self.folder.path, *bag)
+        return rows
+
     def _read(self, paths: list[str], **options: bool) -> DataFrame:
         root = self._vectors
         return root.read_parquet(paths, _VECTORS_SCHEMA, basePath=root.path, **options)
@@ -350,6 +395,11 @@ def _check_copies(originals: DataFrame, copies: DataFrame) -> None:
         raise OSError(f"{bag.slide} should have {bag.n_tiles} vectors, but has {bag.n_copied or 0}")
 
 
+def _count_files(rows: DataFrame) -> int:
+    """Counted where Spark has listed them, so no name is sent to Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def _files_of(entries: DataFrame) -> list[str]:
     """These are no more names than Spark lists itself to scan the same writes."""
     return sorted(name for [name] in entries.selectExpr("explode(files)").distinct().collect())

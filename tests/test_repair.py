@@ -10,9 +10,9 @@ from histomill.cli import main
 from histomill.jobs.maintain import compact_store, repack_store
 from histomill.jobs.repair import repair_store, verify_store
 from histomill.operators import joins
-from histomill.sources.bag_store import BagStore
+from histomill.sources.bag_store import BagStore, LostVectors
 from tests import brute_force
-from tests.support import keyed, session_settings
+from tests.support import keyed, session_settings, work_done
 from tests.test_extraction import Stopped, expected_vectors, extract, file_times, stored_vectors
 from tests.test_store_upkeep import SCATTERED, bags, contents, stop
 from tests.test_wide_rows import shuffles
@@ -91,6 +91,46 @@ def test_a_lost_file_costs_only_its_own_bags(store, tmp_path, monkeypatch, damag
     assert store.bag("vit_large", "huge").isEmpty() and not states(verify_store(store))
 
 
+@pytest.mark.parametrize("history", ["one write", "further writes", "no recorded count"])
+def test_reading_a_bag_that_lost_a_file_raises(odd, store, tmp_path, history):
+    path, lost = file_with("huge", tmp_path)
+    if history == "further writes":
+        store.put(bags(odd.spark, 1.0, s0=1), odd.extractors["vit_large"])
+    elif history == "no recorded count":
+        next(tmp_path.glob("store/vectors/*/_FILES-*")).unlink()
+        assert contents(store.vectors()) == whole_but_for()
+    path.unlink()
+    with pytest.raises(LostVectors, match="repair the store"):
+        store.vectors()
+    with pytest.raises(LostVectors, match=r"huge has \d+ of its 300 vectors"):
+        store.bag("vit_large", "huge")
+    spared = min(SIZES.keys() - lost)
+    assert store.bag("vit_large", spared).count() == SIZES[spared]
+    assert store.vectors("vit_giant").isEmpty()
+
+
+def test_a_store_that_lost_its_only_write_is_not_taken_for_empty(store, tmp_path):
+    for path in sorted(tmp_path.glob("store/vectors/**/*"), reverse=True):
+        path.rmdir() if path.is_dir() else path.unlink()
+    with pytest.raises(LostVectors, match="has 0 of its"):
+        store.vectors()
+    assert states(repair_store(store)) == dict.fromkeys(SIZES, "missing")
+    assert store.vectors().isEmpty()
+
+
+def test_a_lost_file_of_replaced_bags_stops_no_reader(odd, store, tmp_path):
+    path, slides = file_with("s7", tmp_path)
+    store.put(bags(odd.spark, 1.0, **{s: SIZES[s] for s in slides}), odd.extractors["vit_large"])
+    path.unlink()
+    assert contents(store.vectors()) == whole_but_for()
+
+
+def test_opening_a_write_that_has_all_its_files_takes_no_job(spark, store):
+    with work_done(spark) as work:
+        store.vectors()
+    assert work["jobs"] == 0
+
+
 def test_one_changed_value_is_found_and_a_stopped_repair_can_go_on(store, tmp_path, monkeypatch):
     neighbours = change_one_value("s7", tmp_path) - {"s7"}
     with pytest.raises(ValueError, match="still shares a file"):
