@@ -17,6 +17,7 @@ so a lost file stops a job instead of quietly shrinking its bags.
 import logging
 from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,7 +148,9 @@ class BagStore:
             folder = f"write_id={entry.write_id}/defect={_SOUND}/*"
             paths = [path for name in entry.files for path in self._vectors.glob(f"{folder}/{name}")]
         rows = _sound(self._read(paths), extractor).where(is_own).select(*VECTOR_COLUMNS)
-        if entry and (n_found := rows.count()) < entry.n_tiles:
+        # A listed file may hold only rows that were set aside, so a missing name proves no loss.
+        n_files = sum(f"/extractor={extractor}/" in unquote(path) for path in paths)
+        if entry and n_files < len(entry.files) and (n_found := rows.count()) < entry.n_tiles:
             raise LostVectors(self.folder.path, slide, n_found, entry.n_tiles)
         return rows
 
