@@ -79,7 +79,7 @@ _RATES = [
 ]
 _BATCHES = [
     _option("--patients-per-step", "patients in a mini-batch", type=int, default=1),
-    _setting(TrainingSettings, "patients_per_task", int, "patients that one task steps through"),
+    _setting(TrainingSettings, "patients_per_task", int, "patients that one replica steps through"),
     _setting(TrainingSettings, "merge_momentum", float, "share of a move that carries over"),
     _option(
         "--warm-start",

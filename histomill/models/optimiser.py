@@ -29,13 +29,13 @@ WARM_UP_FACTOR = 25
 class TrainingSettings:
     """How a model is trained. Every value is used as given, whatever the size of the cohort.
 
-    With `patients_per_step`, each task takes mini-batch steps of that size through about
-    `patients_per_task` of its own, and the tasks' models are averaged after every epoch. More
-    patients per task learn more in an epoch; fewer finish it sooner. Without it, a step is one
-    exact gradient over all patients, or over one of `steps_per_epoch` random batches of them, and
-    takes a Spark job.
+    With `patients_per_step`, each replica of the model takes mini-batch steps of that size through
+    about `patients_per_task` of its own, and the replicas are averaged after every epoch. Larger
+    replicas learn more in an epoch; smaller ones can use more cores. How many of them share a Spark
+    task does not affect the model. Without it, a step is one exact gradient over all patients, or
+    over one of `steps_per_epoch` random batches of them, and takes a Spark job.
 
-    The mean of many tasks moves only as far as one of them does. `merge_momentum` makes up for
+    The mean of many replicas moves only as far as one of them does. `merge_momentum` makes up for
     that by adding this share of each epoch's move to the next (Chen and Huo 2016).
 
     `bag_size` is the most tiles of one bag that a step sees; None trains on whole bags. `hidden`

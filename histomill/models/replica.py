@@ -1,6 +1,6 @@
 """Local steps with model averaging (McDonald et al. 2010; Stich 2019).
 
-Every task starts an epoch from the same weights and optimiser state, and takes real mini-batch
+Every replica starts an epoch from the same weights and optimiser state, and takes real mini-batch
 steps through its own patients. The next epoch starts from the mean of where they all end.
 """
 
@@ -45,7 +45,7 @@ class Moments(NamedTuple):
 
 
 class Replica:
-    """One task's copy of a model and its optimiser, for the length of an epoch."""
+    """One copy of a model and its optimiser, for the length of an epoch."""
 
     def __init__(self, model: BagModel, moments: Moments, settings: TrainingSettings, epoch: int):
         self._network, self._settings, self._epoch = model.network, settings, epoch

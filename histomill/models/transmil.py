@@ -7,8 +7,9 @@ landmarks' softmax means merge exactly across the parts of a bag. A class token
 all tiles, one branch per head. The paper's convolutional position encoding is left out.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -40,9 +41,7 @@ class TransMil:
         """Per part and landmark, the log-sum-exp of its attention logits and the mean it finds."""
         normed, _ = _layer_norm(_embedded(weights, bags))
         logits = normed @ weights["landmark_w"].T
-        means = np.empty((len(bags.sizes), self.n_landmarks, normed.shape[1]))
-        for chosen, rows in _by_size(bags):
-            means[chosen] = _softmax(logits[rows], axis=1)[0].mT @ normed[rows]
+        means = _Spans(bags).summed(_softmax_over_tiles(logits, bags)[0], normed)
         return bags.pool(logits, logits)[0], means
 
     def forward(self, weights: Weights, bags: Bags) -> TileTerms:
@@ -53,81 +52,109 @@ class TransMil:
         scale = embedded.shape[1] ** -0.5
         mix = scale**2 * weights["mix_w"]
         tokens, through_last_norm = _layer_norm(embedded + context @ mix.T)
-        tokens = scale * tokens
+        token, head = scale * weights["token_w"], scale * weights["head_w"]
 
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
-            d_tokens = d_logits @ weights["token_w"] + d_values @ weights["head_w"]
-            d_sum = through_last_norm(scale * d_tokens)
+            d_sum = through_last_norm(d_logits @ token + d_values @ head)
             d_normed, gradient = through_attention(d_sum @ mix)
-            d_embedded = (embedded > 0) * (d_sum + through_first_norm(d_normed))
+            d_embedded = through_first_norm(d_normed)
+            d_embedded += d_sum
+            d_embedded *= embedded > 0
             gradient |= {
                 "embed_w": d_embedded.T @ bags.vectors,
                 "embed_b": d_embedded.sum(axis=0),
                 "mix_w": scale**2 * (d_sum.T @ context),
-                "token_w": d_logits.T @ tokens,
-                "head_w": d_values.T @ tokens,
+                "token_w": scale * (d_logits.T @ tokens),
+                "head_w": scale * (d_values.T @ tokens),
                 "head_b": d_values.sum(axis=0),
             }
             return gradient, 0.0
 
-        values = tokens @ weights["head_w"].T + weights["head_b"]
-        return TileTerms(tokens @ weights["token_w"].T, values, backward)
+        return TileTerms(tokens @ token.T, tokens @ head.T + weights["head_b"], backward)
 
 
-def _embedded(weights: Weights, bags: Bags) -> np.ndarray:
-    return np.maximum(bags.vectors @ weights["embed_w"].T + weights["embed_b"], 0)
+class _Spans:
+    """The products that stay within a bag. All else is done for the tiles of all bags at once."""
+
+    def __init__(self, bags: Bags):
+        self._rows = [slice(*ends) for ends in pairwise([0, *bags.sizes.cumsum().tolist()])]
+
+    def summed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Per bag, ``left.T @ right`` over its tiles."""
+        sums = np.empty((len(self._rows), left.shape[1], right.shape[1]))
+        for rows, own in zip(self._rows, sums):
+            left[rows].T.dot(right[rows], own)
+        return sums
 
+    def applied(self, tiles: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+        """Each tile's row times the matrix of its bag."""
+        products = np.empty((len(tiles), matrices.shape[2]))
+        for rows, matrix in zip(self._rows, matrices):
+            tiles[rows].dot(matrix, products[rows])
+        return products
 
-def _by_size(bags: Bags) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bags of each size, and their tiles' rows as a matrix, so that they share products."""
-    for size in np.unique(bags.sizes):
-        chosen = bags.sizes == size
-        yield chosen, bags.starts[chosen, None] + np.arange(size)
+
+def _embedded(weights: Weights, bags: Bags) -> np.ndarray:
+    embedded = bags.vectors @ weights["embed_w"].T
+    embedded += weights["embed_b"]
+    return np.maximum(embedded, 0, out=embedded)
 
 
 def _attend(
     weights: Weights, tiles: np.ndarray, bags: Bags
 ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, Weights]]]:
     """What each tile learns of its bag. The way back is for bags that are here in whole."""
-    scale = tiles.shape[1] ** -0.5
-    logits, queries = tiles @ weights["landmark_w"].T, scale * tiles @ weights["query_w"].T
-    context, groups = np.empty_like(tiles), []
-    for chosen, rows in _by_size(bags):
-        gather, through_gather = _softmax(logits[rows], axis=1)
-        found = gather.mT @ tiles[rows] if bags.landmarks is None else bags.landmarks[chosen]
-        spread, through_spread = _softmax(queries[rows] @ found.mT, axis=2)
-        context[rows] = spread @ found
-        groups.append((rows, gather, through_gather, found, spread, through_spread))
+    scale, spans = tiles.shape[1] ** -0.5, _Spans(bags)
+    gather, through_gather = _softmax_over_tiles(tiles @ weights["landmark_w"].T, bags)
+    found = spans.summed(gather, tiles) if bags.landmarks is None else bags.landmarks
+    # The query map is applied to a bag's few landmarks instead of its many tiles.
+    query = scale * weights["query_w"]
+    keys = found @ query
+    spread, through_spread = _softmax_over_landmarks(spans.applied(tiles, keys.mT))
 
     def pullback(d_context: np.ndarray) -> tuple[np.ndarray, Weights]:
-        d_tiles, d_queries, d_logits = map(np.empty_like, (tiles, queries, logits))
-        for rows, gather, through_gather, found, spread, through_spread in groups:
-            d_scores = through_spread(d_context[rows] @ found.mT)
-            d_found = spread.mT @ d_context[rows] + d_scores.mT @ queries[rows]
-            d_queries[rows] = scale * d_scores @ found
-            d_logits[rows] = through_gather(tiles[rows] @ d_found.mT)
-            d_tiles[rows] = gather @ d_found
-        d_tiles += d_logits @ weights["landmark_w"] + d_queries @ weights["query_w"]
-        return d_tiles, {"landmark_w": d_logits.T @ tiles, "query_w": d_queries.T @ tiles}
+        d_scores = through_spread(spans.applied(d_context, found.mT))
+        d_keys = spans.summed(d_scores, tiles)
+        d_found = spans.summed(spread, d_context) + d_keys @ query.T
+        d_logits = through_gather(spans.applied(tiles, d_found.mT))
+        d_tiles = spans.applied(np.hstack([gather, d_scores]), np.hstack([d_found, keys]))
+        d_tiles += d_logits @ weights["landmark_w"]
+        d_query = found.reshape(-1, len(query)).T @ d_keys.reshape(-1, len(query))
+        return d_tiles, {"landmark_w": d_logits.T @ tiles, "query_w": scale * d_query}
+
+    return spans.applied(spread, found), pullback
+
+
+def _softmax_over_tiles(logits: np.ndarray, bags: Bags) -> tuple[np.ndarray, Pullback]:
+    starts = bags.starts
+    peaks = bags.per_tile(np.maximum.reduceat(logits, starts))
+    return _softmax(logits - peaks, lambda values: bags.per_tile(np.add.reduceat(values, starts)))
+
 
-    return context, pullback
+def _softmax_over_landmarks(logits: np.ndarray) -> tuple[np.ndarray, Pullback]:
+    # Numpy is slow to reduce along a short last axis, hence the copy and the product.
+    peaks, ones = logits.T.copy().max(axis=0), np.ones((logits.shape[1],) * 2)
+    return _softmax(logits - peaks[:, None], lambda values: values @ ones)
 
 
-def _softmax(logits: np.ndarray, axis: int) -> tuple[np.ndarray, Pullback]:
-    shares = np.exp(logits - logits.max(axis=axis, keepdims=True))
-    shares /= shares.sum(axis=axis, keepdims=True)
-    return shares, lambda d: shares * (d - (d * shares).sum(axis=axis, keepdims=True))
+def _softmax(shifted: np.ndarray, totals: Pullback) -> tuple[np.ndarray, Pullback]:
+    """Of logits less their group's largest. `totals` gives each value the sum of its group."""
+    shares = np.exp(shifted)
+    shares /= totals(shares)
+    return shares, lambda d: shares * (d - totals(d * shares))
 
 
 def _layer_norm(rows: np.ndarray) -> tuple[np.ndarray, Pullback]:
     """Standardise each row. Gain and bias are left to the linear maps that follow."""
     averaging = np.full((rows.shape[1], 1), 1 / rows.shape[1])
-    centred = rows - rows @ averaging
-    inverse_deviation = ((centred * centred) @ averaging + 1e-5) ** -0.5
-    normed = centred * inverse_deviation
+    normed = rows - rows @ averaging
+    inverse_deviation = 1 / np.sqrt((normed * normed) @ averaging + 1e-5)
+    normed *= inverse_deviation
 
     def pullback(d_normed: np.ndarray) -> np.ndarray:
-        along = normed * ((d_normed * normed) @ averaging)
-        return inverse_deviation * (d_normed - d_normed @ averaging - along)
+        d_rows = d_normed - d_normed @ averaging
+        d_rows -= normed * ((d_normed * normed) @ averaging)
+        d_rows *= inverse_deviation
+        return d_rows
 
     return normed, pullback

@@ -1,6 +1,7 @@
 """Patient bags laid out for training: shuffled once, into random parts of bounded size."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -40,9 +41,16 @@ WHOLE_BAG_PART_BYTES = 8 << 20
 # With this many tiles to expect, chance leaves no part empty, so no bag misses an epoch.
 MIN_PART_TILES = 64
 
+# Starting a task costs more than a small replica's epoch, so a task runs many replicas: as many as
+# leave every core this number of tasks, but only about this many bytes of vectors.
+TASKS_PER_CORE = 2
+TASK_BYTES = 128 << 20
+
 # Tiles per numpy call: enough to hide its overhead, few enough to stay in the processor's cache.
 _TILES_PER_CALL = 4096
 
+_SCORED_PART = "scorer int, patient string, fold int, y_true int, n_tiles long"
+
 
 class ClassSize(NamedTuple):
     """The patients with a bag, and their tiles, in one class of one fold."""
@@ -60,8 +68,8 @@ class BagParts:
     A row has ``patient``, ``y_true``, ``fold``, ``part``, ``n_parts``, ``n_tiles`` and the
     float32 ``vectors`` end to end, which tasks can use without conversion in every epoch.
     `in_training` are those of the `rows` that some epoch uses, in `n_partitions`. For
-    mini-batches, each of those holds all parts of the patients that one task steps through. The
-    `checksum` covers all values of all rows, in any order.
+    mini-batches they also name the ``replica`` that steps through their patient, and a partition
+    holds whole replicas. The `checksum` covers all values of all rows, in any order.
     """
 
     rows: DataFrame
@@ -143,38 +151,24 @@ def stored_bag_parts(
     parts, seen = observed(parts, checksum=f"bit_xor(xxhash64({', '.join(parts.columns)}))")
     with temporary_table(parts) as rows:
         used = rows.where(f"part < {settings.epochs}" if settings.bag_size else "true")
-        if n_tasks := settings.patients_per_step and _count_tasks(cohort, settings):
-            draw = seeded_draw(settings.seed, "'task'", "patient")
-            used = used.repartitionById(n_tasks, F.expr(f"int(pmod({draw}, {n_tasks}))"))
-        cached = used.persist()
+        stored = _described(rows, used, seen.get["checksum"])
+        if settings.patients_per_step:
+            stored = _dealt(stored, _count_replicas(cohort, settings), extractor, settings.seed)
+        stored.in_training.persist()
         try:
-            yield _described(rows, cached, n_tasks, seen.get["checksum"])
+            yield stored
         finally:
-            cached.unpersist()
+            stored.in_training.unpersist()
 
 
 def pooled_branches(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """Per ``scorer`` (its index), patient and ``branch``, the terms pooled over the whole bag."""
 
     def pool_parts(batches: Batches) -> Iterator[Columns]:
-        for batch in small_batches(batches):
-            parts = PartBatch(batch)
-            for index, (network, weights, folds) in enumerate(scorers):
-                chosen = np.isin(parts.folds, folds)
-                if not chosen.any():
-                    continue
-                bags = parts.bags(chosen)
-                if network.n_landmarks:
-                    bags = replace(bags, landmarks=_landmarks_of(batch, chosen, index))
-                logits, values, _ = network.forward(weights, bags)
-                about = batch.select(["patient", "y_true", "fold", "n_tiles"]).filter(chosen)
-                pooled = map(from_matrix, bags.pool(logits, values))
-                yield np.full(len(about), index, np.int32), *about.columns, *pooled
+        for *about, logits, means in _scored_parts(batches, scorers):
+            yield *about, from_matrix(logits), from_matrix(means)
 
-    schema = """
-        scorer int, patient string, y_true int, fold int, n_tiles int,
-        logits array<double>, means array<double>
-    """
+    schema = f"{_SCORED_PART}, logits array<double>, means array<double>"
     if any(scorer.network.n_landmarks for scorer in scorers):
         rows = Lookup.of(_bag_landmarks(rows, scorers), "patient").attach(rows)
     terms = (
@@ -194,6 +188,20 @@ def bag_chances(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     )
 
 
+def stored_chances(parts: BagParts, scorers: Sequence[Scorer]) -> DataFrame:
+    """The `bag_chances` of stored parts. A bag of one part is finished where it is read."""
+
+    def score_bags(batches: Batches) -> Iterator[Columns]:
+        for *about, _, means in _scored_parts(batches, scorers):
+            yield *about, means.sum(axis=1)
+
+    entire, schema = parts.rows.where("n_parts = 1"), f"{_SCORED_PART}, log_odds double"
+    scores = map_batches(entire, score_bags, schema).select("*", *named(**class_chances("log_odds")))
+    if not parts.n_split_bags:
+        return scores
+    return scores.unionByName(bag_chances(parts.rows.where("n_parts > 1"), scorers))
+
+
 class PartBatch:
     """A task's view of a batch of parts."""
 
@@ -230,6 +238,26 @@ def small_batches(batches: Batches) -> Batches:
             yield batch.slice(start, length)
 
 
+def _scored_parts(batches: Batches, scorers: Sequence[Scorer]) -> Iterator[Columns]:
+    """The columns of `_SCORED_PART`, and matrices of each part's pooled logits and means."""
+    alike = defaultdict(list)
+    for index, scorer in enumerate(scorers):
+        alike[tuple(scorer.folds), scorer.network.n_branches].append(index)
+    for batch in small_batches(batches):
+        parts, keys = PartBatch(batch), batch.select(["patient", "fold", "y_true", "n_tiles"])
+        for (folds, _), indexes in alike.items():
+            if not (chosen := np.isin(parts.folds, folds)).any():
+                continue
+            bags, pooled = parts.bags(chosen), []
+            for index in indexes:
+                network, weights, _ = scorers[index]
+                if network.n_landmarks and "landmarks" in batch.column_names:
+                    bags = replace(bags, landmarks=_landmarks_of(batch, chosen, index))
+                pooled.append(bags.pool(*network.forward(weights, bags)[:2]))
+            about = keys.take(np.tile(np.flatnonzero(chosen), len(indexes)))
+            yield np.int32(indexes).repeat(chosen.sum()), *about.columns, *np.hstack(pooled)
+
+
 def _bag_landmarks(rows: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """Per patient, what the ``landmarks`` of each scorer find in all parts of the bag together."""
 
@@ -276,15 +304,23 @@ def _pack(batches: Batches) -> Iterator[Columns]:
         yield *batch.drop_columns("tiles").columns, sizes, split_bytes(values, offsets)
 
 
-def _count_tasks(cohort: DataFrame, settings: TrainingSettings) -> int:
+def _count_replicas(cohort: DataFrame, settings: TrainingSettings) -> int:
     """This follows from the cohort alone, so neither the cluster nor a held-out bag changes it."""
-    per_task = max(settings.patients_per_task, settings.patients_per_step)
-    return max(math.ceil(cohort.select("patient").distinct().count() / per_task), 1)
+    per_replica = max(settings.patients_per_task, settings.patients_per_step)
+    return max(math.ceil(cohort.select("patient").distinct().count() / per_replica), 1)
+
+
+def _dealt(parts: BagParts, n_replicas: int, extractor: Extractor, seed: int) -> BagParts:
+    """Deal patients to replicas, which decides the result, and those to tasks, which does not."""
+    per_wave = TASKS_PER_CORE * parts.rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = 1 + 4 * extractor.num_features * parts.n_tiles // (per_wave * TASK_BYTES)
+    n_tasks, draw = min(n_waves * per_wave, n_replicas), seeded_draw(seed, "'task'", "patient")
+    rows = parts.in_training.select("*", *named(replica=f"int(pmod({draw}, {n_replicas}))"))
+    rows = rows.repartitionById(n_tasks, F.expr(f"replica % {n_tasks}"))
+    return replace(parts, in_training=rows, n_partitions=n_tasks)
 
 
-def _described(
-    rows: DataFrame, cached: DataFrame, n_partitions: int | None, checksum: int | None
-) -> BagParts:
+def _described(rows: DataFrame, used: DataFrame, checksum: int | None) -> BagParts:
     classes = (
         rows.selectExpr("*", "spark_partition_id() AS partition_id")
         .groupBy("fold", "y_true")
@@ -300,9 +336,9 @@ def _described(
     )
     return BagParts(
         rows,
-        cached,
+        used,
         [ClassSize(*row[:4]) for row in classes],
         n_split_bags=sum(row.n_patients - row.n_entire for row in classes),
-        n_partitions=n_partitions or max((row.last_partition + 1 for row in classes), default=0),
+        n_partitions=max((row.last_partition + 1 for row in classes), default=0),
         checksum=checksum,
     )

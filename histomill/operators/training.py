@@ -1,9 +1,9 @@
 """Data-parallel training of bag models, in mini-batches or in exact steps.
 
-For mini-batches, an epoch is one Spark job: tasks step through their own cached patients, and
-their models are averaged. For exact steps, each is a job in which tasks add up gradients. Either
-way only sums the size of the weights come back, and all models of a cross-validation or a sweep
-share every pass over the data.
+For mini-batches, an epoch is one Spark job: replicas of a model step through their own cached
+patients, many to a task, and are averaged. For exact steps, each is a job in which tasks add up
+gradients. Either way only sums the size of the weights come back, and all models of a
+cross-validation or a sweep share every pass over the data.
 """
 
 import logging
@@ -11,12 +11,14 @@ import math
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from histomill.functions.arrow import Batches, Columns, as_columns, map_batches
+from histomill.functions.arrow import Batches, Columns, as_columns, map_batches, split_runs
 from histomill.functions.sql import named, seeded_draw
 from histomill.models.bags import BagModel, Weights, flattened, loss_and_gradient, shaped_like
 from histomill.models.linear_probe import ClassSpread, head_inputs, probed_weights
@@ -26,9 +28,9 @@ from histomill.operators.bag_parts import (
     BagParts,
     PartBatch,
     Scorer,
-    bag_chances,
     pooled_branches,
     small_batches,
+    stored_chances,
 )
 from histomill.operators.joins import Lookup
 from histomill.operators.softmax import POOLED_LOGIT
@@ -37,7 +39,7 @@ log = logging.getLogger(__name__)
 
 # About how many tasks' sums any one process adds up, and the most bytes of them that are collected.
 SUM_FAN_IN = 64
-COLLECTED_BYTES = 256 << 20
+COLLECTED_BYTES = 1 << 20
 
 # A model whose loss falls by less than this share has learned next to nothing.
 MIN_LOSS_DROP = 0.01
@@ -168,7 +170,7 @@ def losses_and_gradients(
 
 def held_out_predictions(parts: BagParts, trials: Sequence[Trial]) -> DataFrame:
     """Per trial, whose index is the ``scorer``, the chances of the bags that it has not seen."""
-    return bag_chances(parts.rows, [_scorer(trial, [trial.held_out]) for trial in trials])
+    return stored_chances(parts, [_scorer(trial, [trial.held_out]) for trial in trials])
 
 
 def _epoch_of_mini_batches(parts: BagParts, trials: list[Trial], epoch: int) -> list[Trial]:
@@ -185,16 +187,16 @@ def _epoch_of_mini_batches(parts: BagParts, trials: list[Trial], epoch: int) ->
 
 
 def _local_steps(parts: BagParts, trials: Sequence[Trial], epoch: int) -> Totals:
-    """One job in which every task steps through its patients, in an order of this epoch's own.
+    """One job in which every replica steps through its patients, in an order of this epoch's own.
 
     A patient's place in that order is a seeded draw between 0 and 1, which also tells how far the
-    epoch has come. So tasks follow one schedule of rates without knowing each other's sizes.
+    epoch has come. So replicas follow one schedule of rates without knowing each other's sizes.
     """
     schedule, trials = trials[0].settings, [replace(trial, last_move=0.0) for trial in trials]
     class_sizes = [_class_sizes(parts, trial) for trial in trials]
     class_weights = [sizes.sum() * _class_shares(sizes) for sizes in class_sizes]
 
-    def step_through(batches: Batches) -> Iterator[Columns]:
+    def step_through(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         replicas = [Replica(trial.model, trial.moments, trial.settings, epoch) for trial in trials]
         for batch in small_batches(batches):
             view = _in_epoch(batch, schedule.bag_size, epoch)
@@ -202,16 +204,21 @@ def _local_steps(parts: BagParts, trials: Sequence[Trial], epoch: int) -> Totals
                 if (chosen := view.folds != trial.held_out).any():
                     replica.learn(view.bags(chosen, weights), batch["progress"].to_numpy()[chosen])
         results = (replica.finish() for replica in replicas)
-        return _as_rows({index: result for index, result in enumerate(results) if result})
+        return ((index, *result) for index, result in enumerate(results) if result)
+
+    def run_replicas(batches: Batches) -> Iterator[Columns]:
+        runs = groupby(split_runs(batches, "replica"), key=itemgetter(0))
+        ends = (end for _, own in runs for end in step_through(map(itemgetter(1), own)))
+        return _as_rows(_merged(ends))
 
     draw = seeded_draw(schedule.seed, str(epoch), "patient")
     rows = (
         parts.in_training.where(f"part = {epoch} % n_parts")
         .select("*", *named(progress=f"shiftrightunsigned({draw}, 11) / {float(1 << 53)}D"))
-        .sortWithinPartitions("progress", "patient")
+        .sortWithinPartitions("replica", "progress", "patient")
         .drop("patient")
     )
-    per_task = map_batches(rows, step_through, _SUMS_SCHEMA)
+    per_task = map_batches(rows, run_replicas, _SUMS_SCHEMA)
     return _tree_sum(per_task, parts.n_partitions, 3 * _weight_bytes(trials))
 
 
@@ -323,7 +330,7 @@ def _as_rows(totals: Totals) -> Iterator[Columns]:
     return as_columns((trial, *map(np.ndarray.tobytes, both)) for trial, both in totals.items())
 
 
-def _merged(rows: Iterable[tuple[int, bytes, bytes]]) -> Totals:
+def _merged(rows: Iterable[tuple[int, bytes | np.ndarray, bytes | np.ndarray]]) -> Totals:
     totals = {}
     for trial, *packed in rows:
         (sums, maxima), (earlier, largest) = map(np.frombuffer, packed), totals.get(trial, (0, 0))

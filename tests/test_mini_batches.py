@@ -80,6 +80,17 @@ def test_tasks_take_real_steps_and_are_averaged(odd, monkeypatch):
     brute_force.assert_same_arrays(trained(*inputs(odd), settings).model.weights, expected, 1e-9)
 
 
+def test_many_replicas_share_a_task_and_still_step_on_their_own(planted):
+    settings = replace(SHORT, patients_per_step=2, patients_per_task=2)
+    n_replicas = math.ceil(len(keyed(stratified_folds(planted.training_cohort()))) / 2)
+    model = settings.fresh_model("m", planted.extractors["vit_large"])
+    with stored_bag_parts(*inputs(planted), settings) as parts:
+        [trial] = training.train(parts, [Trial(model, settings)])
+    assert n_replicas > 32 and parts.n_partitions <= 2 * planted.spark.sparkContext.defaultParallelism
+    expected = local_steps_by_hand(planted, settings, n_replicas)
+    brute_force.assert_same_arrays(trial.model.weights, expected, 1e-9)
+
+
 def test_momentum_carries_each_move_into_the_next_epoch(odd):
     settings = replace(SHORT, patients_per_step=2, patients_per_task=5, merge_momentum=0.6)
     n_tasks = math.ceil(len(keyed(stratified_folds(odd.training_cohort()))) / 5)
