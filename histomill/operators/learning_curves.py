@@ -1,6 +1,6 @@
 """Losses on both sides of each fold after every epoch, which show underfitting and overfitting."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from histomill.functions.sql import named
 from histomill.models.bags import flattened
 from histomill.models.replica import Epoch
 from histomill.operators.attention import validation_loss
-from histomill.operators.bag_parts import BagParts, Scorer, bag_chances
+from histomill.operators.bag_parts import BagParts, Scorer, stored_chances
 from histomill.operators.ranking import ranking_metrics, sweep_scores
 from histomill.operators.training import Trial
 from histomill.workspace import materialise, small_table
@@ -27,34 +27,22 @@ def learning_curves(parts: BagParts, stages: Sequence[Trial]) -> DataFrame:
     """A row of `CURVE_SCHEMA` for each fold model at each of its `stages`, beside its ``model``.
 
     Losses are class-weighted and, like the AUC, over whole bags. The stages of all epochs share
-    their passes over the bags. A fold without bags on one of its sides has no curve.
+    their passes over the bags. Only the held-out scores are stored, for the AUC; tasks add up the
+    training losses as they go. A fold without bags on one of its sides has no curve.
     """
-    folds = sorted({size.fold for size in parts.class_sizes})
-    scorers = [Scorer(stage.model.network, stage.model.weights, folds) for stage in stages]
-    per_pass = max(WEIGHT_BYTES_PER_PASS // flattened(stages[0].model.weights).nbytes, 1)
-
-    def one_pass(first: int) -> DataFrame:
-        held_out = ", ".join(str(stage.held_out) for stage in stages[first : first + per_pass])
-        return bag_chances(parts.rows, scorers[first : first + per_pass]).select(
-            *named(stage=f"scorer + {first}", is_held_out=f"fold = array({held_out})[scorer]"),
-            *["y_true", "y_pred1", "log_odds"],
-        )
-
-    passes = (materialise(one_pass(first)) for first in range(0, len(stages), per_pass))
-    scores = reduce(lambda earlier, later: earlier.union(later), passes)
-    sides = {"train": "NOT is_held_out", "val": "is_held_out"}
-    losses = (
-        validation_loss(scores, ["stage", "is_held_out"])
-        .groupBy("stage")
-        .agg(
-            *named(**{f"n_{s}": f"max(n_patients) FILTER (WHERE {c})" for s, c in sides.items()}),
-            *named(**{f"{s}_loss": f"max(if({c}, weighted_loss, NULL))" for s, c in sides.items()}),
-        )
-        .where("n_train > 0 AND n_val > 0")
+    held_out = _stored(_scores(parts, stages, is_held_out=True))
+    seen = _scores(parts, stages, is_held_out=False)
+    sides = {
+        "train": _stored(validation_loss(scores, ["stage"]) for scores in seen),
+        "val": validation_loss(held_out, ["stage"]),
+    }
+    train, val = (
+        losses.selectExpr("stage", f"n_patients AS n_{side}", f"weighted_loss AS {side}_loss")
+        for side, losses in sides.items()
     )
-    aucs = ranking_metrics(sweep_scores(scores.where("is_held_out"), ["stage"]))
     return (
-        losses.join(aucs, "stage")
+        train.join(val, "stage")
+        .join(ranking_metrics(sweep_scores(held_out, ["stage"])), "stage")
         .join(_described(parts, stages), "stage")
         .selectExpr(
             *["model", "fold", "epoch", "n_train + n_val AS n_patients", "n_train", "n_val"],
@@ -63,6 +51,22 @@ def learning_curves(parts: BagParts, stages: Sequence[Trial]) -> DataFrame:
     )
 
 
+def _scores(parts: BagParts, stages: Sequence[Trial], is_held_out: bool) -> Iterator[DataFrame]:
+    """Pass by pass, what each ``stage`` makes of the bags on one side of its fold."""
+    folds, scorers = sorted({size.fold for size in parts.class_sizes}), []
+    for stage in stages:
+        side = [fold for fold in folds if (fold == stage.held_out) == is_held_out]
+        scorers.append(Scorer(stage.model.network, stage.model.weights, side))
+    per_pass = max(WEIGHT_BYTES_PER_PASS // flattened(stages[0].model.weights).nbytes, 1)
+    for first in range(0, len(stages), per_pass):
+        chances = stored_chances(parts, scorers[first : first + per_pass])
+        yield chances.selectExpr(f"scorer + {first} AS stage", "y_true", "y_pred1", "log_odds")
+
+
+def _stored(passes: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda earlier, later: earlier.union(later), map(materialise, passes))
+
+
 def _described(parts: BagParts, stages: Sequence[Trial]) -> DataFrame:
     rows = []
     for number, stage in enumerate(stages):
