@@ -193,16 +193,20 @@ def _local_steps(parts: BagParts, trials: Sequence[Trial], epoch: int) -> Totals
     epoch has come. So replicas follow one schedule of rates without knowing each other's sizes.
     """
     schedule, trials = trials[0].settings, [replace(trial, last_move=0.0) for trial in trials]
-    class_sizes = [_class_sizes(parts, trial) for trial in trials]
-    class_weights = [sizes.sum() * _class_shares(sizes) for sizes in class_sizes]
+    class_sizes = {trial.held_out: _class_sizes(parts, trial) for trial in trials}
+    class_weights = {fold: sizes.sum() * _class_shares(sizes) for fold, sizes in class_sizes.items()}
 
     def step_through(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         replicas = [Replica(trial.model, trial.moments, trial.settings, epoch) for trial in trials]
         for batch in small_batches(batches):
             view = _in_epoch(batch, schedule.bag_size, epoch)
-            for replica, trial, weights in zip(replicas, trials, class_weights):
-                if (chosen := view.folds != trial.held_out).any():
-                    replica.learn(view.bags(chosen, weights), batch["progress"].to_numpy()[chosen])
+            for held_out, weights in class_weights.items():
+                if not (chosen := view.folds != held_out).any():
+                    continue
+                bags, progress = view.bags(chosen, weights), batch["progress"].to_numpy()[chosen]
+                for replica, trial in zip(replicas, trials):
+                    if trial.held_out == held_out:
+                        replica.learn(bags, progress)
         results = (replica.finish() for replica in replicas)
         return ((index, *result) for index, result in enumerate(results) if result)
 
