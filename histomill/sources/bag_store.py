@@ -59,7 +59,10 @@ class LostVectors(OSError):
     """A confirmed bag is no longer whole on disk."""
 
     def __init__(self, store: str, slide: str, n_found: int, n_tiles: int):
-        super().__init__(f"{slide} has {n_found} of its {n_tiles} vectors; repair the store {store}")
+        super().__init__(
+            f"The bag of {slide} is not whole: {slide} has {n_found} of its {n_tiles} vectors; "
+            f"repair the store {store}"
+        )
 
 
 class Confirmation(NamedTuple):
