@@ -1,6 +1,7 @@
 """Clustering-constrained attention multiple-instance learning (Lu et al. 2021)."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +13,15 @@ CLUSTER_TILES = 8
 CLUSTER_LOSS_WEIGHT = 0.3 / 0.7
 
 
+class _Ends(NamedTuple):
+    """The rows of the most and least attended tiles, with their bags' labels and loss shares."""
+
+    tiles: np.ndarray
+    is_top: np.ndarray
+    labels: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class Clam:
     """Gated attention over a learned compression of the vectors, in one branch or one per class.
@@ -39,23 +49,26 @@ class Clam:
         }
 
     def forward(self, weights: Weights, bags: Bags) -> TileTerms:
-        embedded = np.maximum(bags.vectors @ weights["embed_w"].T + weights["embed_b"], 0)
-        content = np.tanh(embedded @ weights["attn_v"].T + weights["attn_b"])
-        gate = sigmoid(embedded @ weights["gate_v"].T + weights["gate_b"])
+        embedded = _layer(bags.vectors, weights["embed_w"], weights["embed_b"])
+        np.maximum(embedded, 0, out=embedded)
+        content = _layer(embedded, weights["attn_v"], weights["attn_b"])
+        np.tanh(content, out=content)
+        gate = sigmoid(_layer(embedded, weights["gate_v"], weights["gate_b"]))
         gated = content * gate
         logits = gated @ weights["attn_w"].T
 
         def backward(d_logits: np.ndarray, d_values: np.ndarray) -> tuple[Weights, float]:
-            d_gated = d_logits @ weights["attn_w"]
+            d_gated = d_logits.dot(weights["attn_w"])
             d_content = d_gated * (gate - gated * content)
             d_gate = d_gated * gated * (1 - gate)
-            cluster_loss, d_cluster = self._cluster_loss(weights, bags, embedded, logits)
-            d_embedded = (embedded > 0) * (
-                d_content @ weights["attn_v"]
-                + d_gate @ weights["gate_v"]
-                + d_values @ weights["head_w"]
-                + d_cluster @ weights["cluster_w"]
-            )
+            ends = self._attention_ends(bags, logits)
+            at_ends = embedded[ends.tiles]
+            cluster_loss, d_cluster = _cluster_loss(weights, ends, at_ends)
+            d_embedded = d_content @ weights["attn_v"]
+            d_embedded += d_gate @ weights["gate_v"]
+            d_embedded += d_values.dot(weights["head_w"])
+            d_embedded[ends.tiles] += d_cluster @ weights["cluster_w"]
+            d_embedded *= embedded > 0
             gradient = {
                 "embed_w": d_embedded.T @ bags.vectors,
                 "embed_b": d_embedded.sum(axis=0),
@@ -66,30 +79,40 @@ class Clam:
                 "attn_w": d_logits.T @ gated,
                 "head_w": d_values.T @ embedded,
                 "head_b": d_values.sum(axis=0),
-                "cluster_w": d_cluster.T @ embedded,
+                "cluster_w": d_cluster.T @ at_ends,
                 "cluster_b": d_cluster.sum(axis=0),
             }
             return gradient, cluster_loss
 
         return TileTerms(logits, embedded @ weights["head_w"].T + weights["head_b"], backward)
 
-    def _cluster_loss(
-        self, weights: Weights, bags: Bags, embedded: np.ndarray, logits: np.ndarray
-    ) -> tuple[float, np.ndarray]:
-        """The clustering loss, and its gradient by the ``(tiles, classes)`` classifier outputs."""
-        tiles, labels = np.arange(len(embedded)), bags.per_tile(bags.labels)
-        own_logits = logits[tiles, np.minimum(labels, self.n_branches - 1)]
-        starts = bags.per_tile(bags.starts)
-        ranks = np.empty_like(tiles)
-        ranks[np.lexsort((-own_logits, starts))] = tiles - starts
+    def _attention_ends(self, bags: Bags, logits: np.ndarray) -> _Ends:
+        own_logits = logits[:, 0]
+        if self.n_branches > 1:
+            own_logits = np.where(bags.per_tile(bags.labels), logits[:, 1], own_logits)
+        numbers = np.arange(len(bags.sizes), dtype=np.min_scalar_type(len(bags.sizes)))
+        order = np.lexsort((-own_logits, bags.per_tile(numbers)))
 
         per_end = np.minimum(CLUSTER_TILES, bags.sizes // 2)
-        is_top = ranks < bags.per_tile(per_end)
-        is_bottom = ranks >= bags.per_tile(bags.sizes - per_end)
-        shares = bags.per_tile(CLUSTER_LOSS_WEIGHT * bags.shares / np.maximum(2 * per_end, 1))
-        shares = shares * (is_top | is_bottom)
-
-        outputs = (embedded @ weights["cluster_w"].T + weights["cluster_b"])[tiles, labels]
-        d_outputs = np.zeros((len(tiles), 2))
-        d_outputs[tiles, labels] = shares * (sigmoid(outputs) - is_top)
-        return float(shares @ np.logaddexp(0, np.where(is_top, -outputs, outputs))), d_outputs
+        owners, ranks = np.nonzero(np.arange(CLUSTER_TILES) < per_end[:, None])
+        starts = bags.starts[owners]
+        places = np.concatenate([starts + ranks, starts + bags.sizes[owners] - 1 - ranks])
+        is_top, owners = np.arange(len(places)) < len(owners), np.concatenate([owners, owners])
+        shares = CLUSTER_LOSS_WEIGHT * bags.shares / np.maximum(2 * per_end, 1)
+        return _Ends(order[places], is_top, bags.labels[owners], shares[owners])
+
+
+def _cluster_loss(weights: Weights, ends: _Ends, embedded: np.ndarray) -> tuple[float, np.ndarray]:
+    """The clustering loss, and its gradient by the ``(ends, classes)`` classifier outputs."""
+    own = np.arange(len(embedded)), ends.labels
+    outputs = _layer(embedded, weights["cluster_w"], weights["cluster_b"])[own]
+    d_outputs = np.zeros((len(embedded), 2))
+    d_outputs[own] = ends.shares * (sigmoid(outputs) - ends.is_top)
+    losses = np.logaddexp(0, np.where(ends.is_top, -outputs, outputs))
+    return float(ends.shares @ losses), d_outputs
+
+
+def _layer(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    outputs = rows @ weights.T
+    outputs += bias
+    return outputs
