@@ -11,6 +11,8 @@ from histomill.models.extractors import Extractor
 from histomill.models.optimiser import DEFAULT_TRAINING, TrainingSettings
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.joins import Lookup
+from histomill.operators.vectors import of_extractors
+from histomill.operators.wide_rows import without_matches
 from histomill.sources.bag_store import BagStore
 from histomill.sources.runs import RunFolders
 from histomill.sources.study_folder import StudyFolder
@@ -42,13 +44,14 @@ def run_study(
         annotated.rows, tables.tiles(), extractor, store, tables["store_files"], extraction
     ).plan
     own_bags = store.manifest(extractor.name)
-    done_elsewhere = plan.slides.where("batch_no IS NULL").join(own_bags, "slide", "left_anti")
-    earlier_slides = Lookup.of(done_elsewhere.select("slide"), "slide")
-    earlier_vectors = earlier_slides.attach(tables["tile_features"], "left_semi")
+    done_elsewhere = plan.steps.where("is_done").join(own_bags, "slide", "left_anti")
+    cohort = training_cohort(annotated.rows, all_cancer_types, dx_only)
+    # Leaving slides out shuffles no vector however many they are, unlike joining the others.
+    others = Lookup.of(cohort.select("slide").join(done_elsewhere, "slide", "left_anti"), "slide")
+    earlier_vectors = without_matches(of_extractors(tables.vectors(), [extractor]), others)
     vectors = store.vectors(extractor.name).unionByName(earlier_vectors)
 
     folders = RunFolders(tables.spark, f"{output_folder}/runs")
-    cohort = training_cohort(annotated.rows, all_cancer_types, dx_only)
     trained = train_folds(cohort, vectors, extractor, folders, {None: training}, folds)
     evaluation = evaluate_runs(folders, trained.runs, trained.model_tag)
 
