@@ -54,6 +54,22 @@ def test_slides_without_two_stains_are_flagged(odd):
     assert not any(is_normalised[name] for name in (slide(10), slide(11), slide(12), "one stain"))
 
 
+def test_a_task_holds_few_summaries_however_many_slides_it_reads(spark, monkeypatch):
+    sharded = staining._sharded
+
+    def bounded(held):
+        if sum(map(len, held.values())) > 5000:
+            raise MemoryError("too many summaries are held")
+        return sharded(held)
+
+    monkeypatch.setattr(staining, "_sharded", bounded)
+    tiles = spark.range(0, 12_000, numPartitions=1).selectExpr(
+        *["string(id % 6000) AS slide", "int(id) AS grid_x", "0 AS grid_y", "1 AS tile_px"],
+        "unhex(if(id < 6000, '101010', 'F0F0F0')) AS pixels",
+    )
+    assert keyed(staining.otsu_thresholds(tiles)) == {str(n): (2, 16, 0.5) for n in range(6000)}
+
+
 def test_an_unknown_method_is_refused(odd):
     with pytest.raises(ValueError, match="vahadane"):
         staining.normalise_tiles(odd["slide_tiles"], "vahadane")
