@@ -11,18 +11,19 @@ from histomill.jobs import train
 from histomill.jobs.predict import predict
 from histomill.models.bags import Bags, loss_and_gradient
 from histomill.models.optimiser import ARCHITECTURES, TrainingSettings
+from histomill.operators import bag_parts
 from histomill.operators.annotations import build_annotations
 from histomill.operators.bag_parts import PartBatch, stored_bag_parts
 from histomill.operators.cohorts import training_cohort
 from histomill.operators.splits import stratified_folds
-from histomill.operators.training import Trial, losses_and_gradients
+from histomill.operators.training import Trial, held_out_predictions, losses_and_gradients
 from histomill.operators.training import train as train_trials
 from histomill.plans.catalogue import QUERIES
 from histomill.sources.runs import RunFolders
 from histomill.sources.tables import attention_models
 from tests import brute_force
 from tests.odd_study import ARCHIVE, slide
-from tests.support import keyed, rows_of, session_settings, table
+from tests.support import keyed, rows_of, session_settings, shuffled_rows, table
 
 SHORT = TrainingSettings(epochs=3, peak_rate=0.05)
 
@@ -180,6 +181,20 @@ def test_a_run_holds_everything_and_no_fold_model_has_seen_its_patients(odd, tmp
     assert not np.allclose(fold_weights(other, 2)["head_w"], models[2]["head_w"])
 
 
+def test_held_out_scores_need_no_shuffle_and_do_not_depend_on_the_tasks(planted, monkeypatch):
+    settings, found = replace(SHORT, patients_per_step=2, patients_per_task=2), []
+    model = settings.fresh_model("m", planted.extractors["vit_large"])
+    for task_bytes in (bag_parts.TASK_BYTES, 1):
+        monkeypatch.setattr(bag_parts, "TASK_BYTES", task_bytes)
+        with stored_bag_parts(*inputs(planted), settings, folds=2) as parts:
+            trials = train_trials(parts, [Trial(model, settings, fold) for fold in (1, 2)])
+            scores = held_out_predictions(parts, trials)["patient", "y_pred1"]
+            assert shuffled_rows(scores) == 0
+            found.append(keyed(scores))
+    assert parts.n_partitions > 32 and found[0].keys() == whole_bags(planted).keys()
+    assert found[0] == pytest.approx(found[1], rel=1e-9)
+
+
 def test_a_failed_evaluation_leaves_models_and_predictions(odd, tmp_path, monkeypatch, log):
     monkeypatch.setattr(train, "evaluate_runs", lambda *_: 1 / 0)
     folders = RunFolders(odd.spark, str(tmp_path))
