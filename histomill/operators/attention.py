@@ -17,7 +17,13 @@ from histomill.models.attention import AttentionMil, log_odds_head
 from histomill.models.bags import BagModel, Weights
 from histomill.operators.joins import Lookup
 from histomill.operators.pooling import pool_in_tasks
-from histomill.operators.softmax import attention_of, class_chances, cross_entropy, pool_terms
+from histomill.operators.softmax import (
+    POOLED_LOGIT,
+    attention_of,
+    class_chances,
+    cross_entropy,
+    pool_terms,
+)
 from histomill.operators.tiles import TILE_KEY
 from histomill.operators.vectors import good_vectors
 from histomill.workspace import materialise
@@ -104,17 +110,23 @@ def attention_pool(cohort: DataFrame, vectors: DataFrame, model: BagModel) -> Da
 
 
 def score_patients(cohort: DataFrame, vectors: DataFrame, models: Sequence[BagModel]) -> DataFrame:
-    """Per model and patient with a bag: label, bag size, ``log_odds`` and both class chances."""
+    """Per model and patient with a bag: label, bag size, ``log_odds`` and both class chances.
+
+    Slides are pooled before they meet their patients, so that join needs no broadcast or salt.
+    """
     slides = Lookup.of(cohort.select("slide", "patient", "driver"), "slide")
-    tiles = slides.attach(_distinct_scores(slides.prefilter(vectors), models), keys_from=vectors)
+    tiles = _distinct_scores(slides.prefilter(vectors), models)
     per_model = ", ".join(
         f"struct({literal(model.name)}, logit_{i} AS logit, value_{i} AS value)"
         for i, model in enumerate(models)
     )
     terms = tiles.selectExpr(
-        "patient", "driver", "n_tiles", f"inline(CAST(array({per_model}) AS {_MODEL_TERMS}))"
+        "slide", "n_tiles", f"inline(CAST(array({per_model}) AS {_MODEL_TERMS}))"
+    )
+    pooled = pool_terms(terms.where("logit IS NOT NULL"), ["model", "slide"]).select(
+        "model", "slide", "n_tiles", "value", *named(logit=POOLED_LOGIT)
     )
-    bags = pool_terms(terms.where("logit IS NOT NULL"), ["model", "patient"], y_true="driver")
+    bags = pool_terms(pooled.join(slides.rows, "slide"), ["model", "patient"], y_true="driver")
     return bags.select(
         "model", "patient", "y_true", "n_tiles", *named(log_odds="value", **class_chances("value"))
     )

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 
 from histomill.operators import joins, ordering
 from histomill.operators.annotations import build_annotations
+from histomill.operators.attention import score_patients
 from histomill.operators.joins import Lookup
 from histomill.operators.ordering import Ordered
 from histomill.operators.running_totals import with_running_totals
@@ -139,6 +140,16 @@ def test_scoring_reads_vectors_once_and_shuffles_none(shared, name):
     assert "Exchange" not in below_scoring
 
 
+def test_scoring_a_large_cohort_sends_no_slide_name_through_the_driver(odd):
+    cohort = odd.training_cohort()["slide", "patient", "driver"]
+    without_bags = odd.spark.range(100_000).selectExpr("sha2(string(id), 256)", "string(id)", "0")
+    inputs = odd["tile_features"], [odd.models["large_a"]]
+    with session_settings(odd.spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        scores = score_patients(cohort.union(without_bags), *inputs)
+        assert set(re.findall(r"BroadcastHashJoin \[(\w+)", final_plan(scores))) == {"_shard"}
+    assert_same_rows(rows_of(scores), rows_of(score_patients(cohort, *inputs)))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", ["stratified_folds", "roc_curves", "mil_scores", "capped_bags"])
 def test_plans_for_huge_input_gather_nothing_in_one_place(odd, name):
