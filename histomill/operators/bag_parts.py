@@ -18,7 +18,6 @@ from histomill.functions.arrow import (
     from_matrix,
     joined_bytes,
     map_batches,
-    split_bytes,
     to_matrix,
 )
 from histomill.functions.sql import literal, named, seeded_draw
@@ -27,6 +26,7 @@ from histomill.models.extractors import Extractor
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.bags import with_patient_columns
 from histomill.operators.joins import Lookup
+from histomill.operators.part_packing import packed_parts
 from histomill.operators.softmax import class_chances, pool_terms
 from histomill.operators.splits import with_folds
 from histomill.operators.tiles import TILE_KEY
@@ -114,7 +114,8 @@ def bag_parts(
 
     A bag is dealt at random into as many parts as it holds multiples of the bag size, so a part
     is both a fair sample of its bag and a bounded unit of work. No good vector is left out, and
-    bad ones play no part.
+    bad ones play no part. Slides too many to broadcast take one more shuffle, which the vectors
+    of other slides are kept out of.
     """
     own = vectors.where(f"extractor = {literal(extractor.name)}")
     good = good_vectors(own, [extractor])
@@ -122,17 +123,13 @@ def bag_parts(
     slides = Lookup.of(counted.select("slide", "patient", "driver", "n_tiles"), "slide")
     vector_bytes = 4 * extractor.num_features
     part_size = max(settings.bag_size or WHOLE_BAG_PART_BYTES // vector_bytes, MIN_PART_TILES)
-    keys = ["patient", "y_true", "fold", "part", "n_parts"]
-    grouped = (
-        with_patient_columns(slides, _patients(slides.rows, part_size, folds, settings.seed))
-        .attach(good, keys_from=own)
+    owners = with_patient_columns(slides, _patients(slides.rows, part_size, folds, settings.seed))
+    candidates = good if owners.fits_in_memory else slides.prefilter(good)
+    return packed_parts(
+        owners.attach(candidates, keys_from=own)
         .selectExpr("*", f"{seeded_draw(settings.seed, *TILE_KEY)} AS draw")
         .selectExpr("*", "pmod(draw, n_parts) AS part")
-        .groupBy(*keys)
-        .agg(*named(tiles="sort_array(collect_set(struct(draw, features))).features"))
     )
-    schema = "patient string, y_true int, fold int, part long, n_parts long"
-    return map_batches(grouped, _pack, f"{schema}, n_tiles int, vectors binary")
 
 
 @contextmanager
@@ -296,14 +293,6 @@ def _patients(slides: DataFrame, part_size: int, folds: int | None, seed: int) -
     return with_folds(patients, folds, seed)
 
 
-def _pack(batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        sizes = batch["tiles"].value_lengths().to_numpy()
-        values = batch["tiles"].flatten().flatten().to_numpy().astype("<f4", copy=False)
-        offsets = np.append(0, sizes.cumsum()) * (values.nbytes // sizes.sum())
-        yield *batch.drop_columns("tiles").columns, sizes, split_bytes(values, offsets)
-
-
 def _count_replicas(cohort: DataFrame, settings: TrainingSettings) -> int:
     """This follows from the cohort alone, so neither the cluster nor a held-out bag changes it."""
     per_replica = max(settings.patients_per_task, settings.patients_per_step)
