simhash_duplicates (op9): send each fingerprint to fewer buckets

Symptom: The shuffle of the near-duplicate search grew faster than the corpus, from 28 MB at 0.10 GB to 204 MB at 0.51 GB (power 1.23).
Evidence: One stage wrote 193 MB of that, 46 rows per fingerprint. Every pair of the bits that choose a bucket cost a row, and a larger corpus needs more such bits.
Fix: Of three differing bits two share a half, so variants flip pairs only in the half that does not choose the bucket, once for each half. Close fingerprints still meet at a shared variant and no link is lost.
Effect: at 0.6 GB of input CPU 446 -> 401 s, shuffle 0.40 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 168 -> 51 MB; at 6 GB of input CPU 2888 -> 1881 s, shuffle 6.55 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 0.6 GB of input CPU 442 -> 324 s, shuffle 0.35 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -1,10 +1,15 @@
 """Near-duplicate texts by SimHash (Charikar 2002), paired by meet-in-the-middle ball hashing.
 
 Two fingerprints within a radius of each other share a variant that is within half that radius,
-rounded up, of both. So every fingerprint emits all those variants, 2081 for a radius of 3, and
-they are shuffled by their value. Only the lowest bits of a variant choose its task. The variants
-of one fingerprint that agree in these bits travel as one row and are spelled out on arrival,
-which makes the shuffle tens of times smaller than with a row for each.
+rounded up, of both. So every fingerprint emits such variants, and they are shuffled by their
+value. Only the lowest bits of a variant choose its task. The variants of one fingerprint that
+agree in these bits travel as one row and are spelled out on arrival, which makes the shuffle tens
+of times smaller than with a row for each.
+
+A larger corpus needs more of those bits, and each way to flip them costs a row. But of three bits
+that differ, two lie in the same half of the fingerprint. So pairs of bits are flipped only in the
+upper half, where they cost no row, and each fingerprint takes part again with its halves swapped.
+The same holds for the farthest variants of any odd radius.
 """
 
 import itertools
@@ -34,7 +39,10 @@ BUCKET_VARIANTS = 1 << 21
 MIN_SPLIT_BITS = 8
 _MAX_DEPTH = BITS - 2
 
-# Each fingerprint becomes up to some hundred rows of the shuffle.
+_HALF = BITS // 2
+_LOWER_HALF = (1 << _HALF) - 1
+
+# Each fingerprint becomes some tens of rows of the shuffle.
 FINGERPRINTS_PER_TASK = 100_000
 
 
@@ -89,25 +97,30 @@ def close_fingerprints(nodes: DataFrame, n_nodes: int, max_distance: int) -> Dat
 
     `nodes` has `n_nodes` rows of a ``node`` number and a distinct ``fingerprint``.
     """
-    reach = math.ceil(max_distance / 2)
-    all_flips = _flips(range(BITS), reach)
+    near, far = _reaches(max_distance)
+    all_flips = np.union1d(_flips(range(BITS), near), _flips(range(_HALF, BITS), far))
     n_tasks = max(task_slots(nodes.sparkSession), n_nodes // FINGERPRINTS_PER_TASK)
+    swapped = f"shiftleft(fingerprint, {_HALF}) | shiftrightunsigned(fingerprint, {_HALF})"
+    sides = f"stack(2, 1, fingerprint, -1, {swapped})" if near < far else "stack(1, 1, fingerprint)"
     # A row stands for all variants of its fingerprint whose lowest `depth` bits equal ``bucket``.
-    pending = nodes.repartition(n_tasks, "node").selectExpr("node", "fingerprint", "0L AS bucket")
+    pending = nodes.repartition(n_tasks, "node").selectExpr(
+        "node", f"{sides} AS (side, fingerprint)", "0L AS bucket"
+    )
     depth, heaviest, settled = 0, max(n_nodes, 1) * len(all_flips), []
     while heaviest:
         more_bits = max(math.ceil(math.log2(2 * heaviest / BUCKET_VARIANTS)), MIN_SPLIT_BITS)
         bits = range(depth, min(depth + more_bits, _MAX_DEPTH))
-        pending, depth = _split(pending, bits, reach), bits.stop
-        sizes = literals(len(_flips(range(depth, BITS), n)) for n in range(reach + 1))
-        load = f"sum(array({sizes})[{_flips_left(depth, reach)}])"
-        loads = pending.groupBy("bucket").agg(*named(load=load))
+        pending, depth = _split(pending, bits, all_flips, max_distance), bits.stop
+        sizes = literals(len(_among(all_flips, range(depth, BITS), n)) for n in range(far + 1))
+        load = f"sum(array({sizes})[{_flips_left(depth, max_distance)}])"
+        loads = pending.groupBy("side", "bucket").agg(*named(load=load))
         is_overfull = f"load > {BUCKET_VARIANTS} AND {depth < _MAX_DEPTH}"
-        overfull = Lookup.of(loads.where(is_overfull), "bucket", heaviest="max(load)")
+        overfull = Lookup.of(loads.where(is_overfull), "side", "bucket", heaviest="max(load)")
         heaviest = overfull.measures["heaviest"]
         fitting = overfull.attach(pending, "left_anti") if heaviest else pending
-        # A leading 1 marks the depth, which keeps the buckets of all rounds apart.
-        settled.append(fitting.selectExpr("node", "fingerprint", f"bucket | {1 << depth}L bucket"))
+        # A leading 1 marks the depth and the sign the side, which keeps all their buckets apart.
+        key = f"side * (bucket | {1 << depth}L) AS bucket"
+        settled.append(fitting.selectExpr("node", "fingerprint", key))
         if heaviest:
             pending = overfull.attach(pending, "left_semi")
 
@@ -118,17 +131,25 @@ def close_fingerprints(nodes: DataFrame, n_nodes: int, max_distance: int) -> Dat
     return variants.applyInArrow(collide, "node long, other long")
 
 
-def _split(rows: DataFrame, bits: range, reach: int) -> DataFrame:
+def _reaches(max_distance: int) -> tuple[int, int]:
+    """How many bits a variant may flip: anywhere, and if all of them are in the upper half."""
+    return max_distance // 2, math.ceil(max_distance / 2)
+
+
+def _split(rows: DataFrame, bits: range, all_flips: np.ndarray, max_distance: int) -> DataFrame:
     """Extend each row's ``bucket`` by the next bits, in every way that its flips still allow."""
-    choices = ", ".join(_long_array(_flips(bits, n_flips)) for n_flips in range(reach + 1))
-    flips = f"explode(array({choices})[{_flips_left(bits.start, reach)}]) AS flip"
+    _, far = _reaches(max_distance)
+    choices = ", ".join(_long_array(_among(all_flips, bits, n)) for n in range(far + 1))
+    flips = f"explode(array({choices})[{_flips_left(bits.start, max_distance)}]) AS flip"
     own_bits = f"fingerprint & {(1 << bits.stop) - (1 << bits.start)}L"
     extended = f"bucket | (({own_bits}) ^ flip) AS bucket"
-    return rows.selectExpr("*", flips).selectExpr("node", "fingerprint", extended)
+    return rows.selectExpr("*", flips).selectExpr("node", "side", "fingerprint", extended)
 
 
-def _flips_left(depth: int, reach: int) -> str:
-    return f"{reach} - bit_count((fingerprint & {(1 << depth) - 1}L) ^ bucket)"
+def _flips_left(depth: int, max_distance: int) -> str:
+    near, far = _reaches(max_distance)
+    flipped = f"((fingerprint & {(1 << depth) - 1}L) ^ bucket)"
+    return f"if(({flipped} & {_LOWER_HALF}L) = 0, {far}, {near}) - bit_count({flipped})"
 
 
 def _grouped(
@@ -195,11 +216,13 @@ def _colliding_pairs(bucket: pa.Table, all_flips: np.ndarray, max_distance: int)
     they share, so the nearest owner of that variant is close to both.
     """
     fingerprints = bucket["fingerprint"].to_numpy().view(np.uint64)
-    key = bucket["bucket"][0].as_py()
+    key = abs(bucket["bucket"][0].as_py())
     lower_bits = np.uint64((1 << key.bit_length() - 1) - 1)
     stems = (fingerprints & ~lower_bits) | (key & lower_bits)
     upper_flips = all_flips[(all_flips & lower_bits) == 0]
-    flips_left = np.bitwise_count(all_flips).max() - np.bitwise_count(stems ^ fingerprints)
+    near, far = _reaches(max_distance)
+    flipped = stems ^ fingerprints
+    flips_left = np.where(flipped & _LOWER_HALF, near, far) - np.bitwise_count(flipped)
     variants, owner = [], []
     for n_flips in np.unique(flips_left):
         rows = np.flatnonzero(flips_left == n_flips).astype(np.int32)
@@ -229,5 +252,11 @@ def _flips(bits: range, most: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in choice) for choice in chosen], np.uint64)
 
 
+def _among(flips: np.ndarray, bits: range, most: int) -> np.ndarray:
+    """Those of the masks that have at most `most` of these bits set, and no other."""
+    other_bits = ~np.uint64((1 << bits.stop) - (1 << bits.start))
+    return flips[((flips & other_bits) == 0) & (np.bitwise_count(flips) <= most)]
+
+
 def _long_array(values: np.ndarray) -> str:
     return f"array({', '.join(f'{value}L' for value in values.tolist())})"

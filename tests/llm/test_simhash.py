@@ -1,3 +1,4 @@
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from histomill.llm import simhash
 from histomill.llm.queries import simhash_duplicates
 from tests.llm import brute_force, odd_corpus
-from tests.support import keyed, rows_of, table
+from tests.support import keyed, rows_of, shuffled_rows, table
 
 
 def expected_groups(texts: dict[int, str | None]) -> dict:
@@ -53,6 +54,42 @@ def test_the_buckets_of_a_dense_crowd_are_split_without_losing_a_link(spark, mon
     assert_same_components(spark, {flipped(centre, n % 6, random) for n in range(40)}, 3)
 
 
+def test_a_pair_links_wherever_its_differing_bits_lie(spark):
+    bits = [1 << place for place in range(64)]
+    masks = [sum(chosen) for n_bits in (1, 2, 3) for chosen in combinations(bits, n_bits)]
+    firsts = np.random.default_rng(0).integers(2**64, size=len(masks), dtype=np.uint64)
+    fingerprints = np.append(firsts, firsts ^ np.array(masks, np.uint64)).view(np.int64)
+    nodes = table(spark, "node long, fingerprint long", enumerate(fingerprints.tolist()))
+    links = rows_of(simhash.close_fingerprints(nodes, len(fingerprints), 3))
+    expected = {(first, first + len(masks)) for first in range(len(masks))}
+    assert {tuple(sorted(link)) for link in links} == expected
+
+
+def test_a_fingerprint_does_not_link_with_its_halves_swapped(spark):
+    assert_same_components(spark, {0x0123456789ABCDEF, 0x89ABCDEF01234567, 0x89ABCDEF01234566}, 3)
+
+
+def test_buckets_are_split_into_the_upper_half_if_the_lower_is_shared(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BUCKET_VARIANTS", 20_000)
+    random = Random(1)
+    firsts = [random.getrandbits(32) << 32 for _ in range(80)]
+    seconds = [flipped(first, 3 + place % 2, random) for place, first in enumerate(firsts)]
+    assert_same_components(spark, {*firsts, *seconds}, 3)
+
+
+@pytest.mark.parametrize(("corpus_size", "most_rows"), [(10**3, 18), (10**6, 22), (10**9, 42)])
+def test_a_fingerprint_is_shuffled_in_few_rows_at_any_corpus_size(spark, corpus_size, most_rows):
+    nodes = spark.range(50).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    assert shuffled_rows(simhash.close_fingerprints(nodes, corpus_size, 3)) <= 50 * (1 + most_rows)
+
+
+def test_null_and_repeated_rows_each_get_their_group(spark):
+    rows = [(5, "a b"), (5, "a b"), (6, "a b"), (6, "other"), (8, None), (7, ""), (None, "a b")]
+    groups = simhash.near_duplicate_groups(table(spark, "doc_id long, text string", rows))
+    expected = [(5, 5), (5, 5), (6, 5), (6, 6), (7, 7), (8, 7), (None, None)]
+    assert sorted(rows_of(groups["doc_id", "component_id"]), key=str) == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (6, "A  b"), (6, "other"), (8, None), (7, ""), (None, "a b")]
     docs = odd_corpus.with_clashing_columns(table(spark, "doc_id long, text string", rows))
