@@ -10,7 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 
 from histomill.defaults import SEED, SLIDES_PER_BATCH
-from histomill.functions.sql import named, total
+from histomill.functions.sql import literal, named, total
 from histomill.jobs.audit_files import quarantine_files
 from histomill.models.extractors import Extractor
 from histomill.operators.cohorts import extraction_cohort
@@ -62,13 +62,17 @@ class ExtractionOptions:
 
 @dataclass(frozen=True)
 class Commit:
-    """Consecutive batches that are confirmed together, their range of names, their most bytes."""
+    """Consecutive batches that are confirmed together, their range of names, their most bytes.
+
+    Their slides have at most that `share` of the bytes of all slides in the range.
+    """
 
     first_batch: int
     last_batch: int
     first_slide: str
     last_slide: str
     n_bytes: float
+    share: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -102,9 +106,9 @@ class Plan:
     def commits(self, sizes: DataFrame, options: ExtractionOptions) -> list[Commit]:
         """Fill commits with batches, in order, as far as the options and slides' `sizes` allow."""
         if self.n_batches <= options.batches_per_commit:
-            n_bytes = sizes.selectExpr(total("n_bytes")).first()[0]
-            if n_bytes <= options.commit_gb * 1e9:
-                return [Commit(1, self.n_batches, self.first_slide, self.last_slide, n_bytes)]
+            whole = self._as_one_commit(sizes)
+            if whole.n_bytes <= options.commit_gb * 1e9:
+                return [whole]
         batches = (
             self.slides.where("batch_no IS NOT NULL")
             .join(sizes, "slide", "left")
@@ -125,6 +129,18 @@ class Plan:
             commits.append(commit)
         return commits
 
+    def _as_one_commit(self, sizes: DataFrame) -> Commit:
+        first, last, to_do = self.first_slide, self.last_slide, self.batches(1, self.n_batches)
+        to_do = replace(to_do, rows=to_do.rows.selectExpr("slide", "true AS is_wanted"))
+        in_range = sizes.where(f"slide BETWEEN {literal(first)} AND {literal(last)}")
+        n_bytes, range_bytes = (
+            to_do.attach(in_range, "left", keys_from=to_do.rows)
+            .selectExpr(total("if(is_wanted, n_bytes, 0)"), total("n_bytes"))
+            .first()
+        )
+        share = n_bytes / range_bytes if range_bytes else 1.0
+        return Commit(1, self.n_batches, first, last, n_bytes, share)
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -220,7 +236,9 @@ def extract_slides(
     with closing(by_range(source.rows, ranges, to_do, store.journal)) as portions:
         for commit, rows in zip(commits, portions):
             slides = plan.batches(commit.first_batch, commit.last_batch)
-            made = _commit(slides, rows, source, extractor, store, records, earlier_sets, options)
+            made = _commit(
+                slides, rows, commit.share, source, extractor, store, records, earlier_sets, options
+            )
             counts.update(made)
             if made["n_refused_bags"] >= plan.slides_per_batch and not made["n_new_bags"]:
                 raise ExtractorFailure(
@@ -301,6 +319,7 @@ def file_outcomes(extraction: Extraction, store: BagStore, extractor: Extractor)
 def _commit(
     slides: Lookup,
     rows: DataFrame,
+    share: float,
     source: TileSource,
     extractor: Extractor,
     store: BagStore,
@@ -315,7 +334,7 @@ def _commit(
         rejected.append(slides.attach(records.bad_tiles(earlier_sets), "left_semi"))
         recorded = usable[0].select("slide").distinct()
         to_tile = Lookup.of(slides.rows.join(recorded, "slide", "left_anti"), "slide")
-    with source.tiles(to_tile.attach(rows, "left_semi")) as raw:
+    with source.tiles(to_tile.attach(rows, "left_semi"), share) as raw:
         fresh, n_tiles, n_bad = records.write(prepare_tiles(raw, options.normaliser, with_bad=True))
 
     def set_aside() -> int:

@@ -12,6 +12,7 @@ from histomill.defaults import TILE_PX, TILE_UM
 from histomill.functions.sql import literal, literals, named
 from histomill.operators.cutting import cut_tiles, survey_files
 from histomill.operators.joins import Lookup, estimated_bytes
+from histomill.operators.tiles import TILE_COLUMNS
 from histomill.operators.wide_rows import ADDRESS, with_addresses
 from histomill.sources.files import Folder
 from histomill.sources.journal import Journal
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 # A table is staged if reading it range by range would read it more than this many times over.
 MAX_READS = 2
 
+# Pixels are read twice, so copying out the wanted ones saves one read of their range, for a write
+# and two reads of the copy. Below this share that pays even if a write costs three reads.
+MAX_COPIED_SHARE = 0.2
+
 _STAGED_FILE_BYTES = 64 << 20
 
 # The first and the last name of some slides.
@@ -39,8 +44,11 @@ class TileSource(Protocol):
         A source that can tell why a slide has none also gives that ``reason``.
         """
 
-    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The tiles of some of the rows, cheap to read more than once within the block."""
+    def tiles(self, rows: DataFrame, share: float = 1.0) -> AbstractContextManager[DataFrame]:
+        """The tiles of some of the rows, cheap to read more than once within the block.
+
+        The rows are at most that `share` of what has to be read to find them.
+        """
 
 
 @dataclass(frozen=True)
@@ -52,8 +60,11 @@ class TileTable:
     def sizes(self, slides: Lookup) -> DataFrame:
         return self.rows.groupBy("slide").agg(*named(n_bytes="sum(3D * tile_px * tile_px)"))
 
-    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(rows)
+    def tiles(self, rows: DataFrame, share: float = 1.0) -> AbstractContextManager[DataFrame]:
+        if share >= MAX_COPIED_SHARE:
+            return nullcontext(rows)
+        addresses = [name for name in ADDRESS if name in rows.columns]
+        return temporary_table(rows.select(*TILE_COLUMNS, *addresses))
 
 
 @dataclass(frozen=True)
@@ -70,7 +81,7 @@ class ScannerFiles:
         n_bytes = f"{3 * self.tile_px**2}D * n_cut"
         return materialise(files.select("slide", "reason", "n_cut", *named(n_bytes=n_bytes)))
 
-    def tiles(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    def tiles(self, rows: DataFrame, share: float = 1.0) -> AbstractContextManager[DataFrame]:
         return temporary_table(cut_tiles(rows, self.tile_px, self.tile_um))
 
 

@@ -12,16 +12,19 @@ from histomill.jobs.extract import (
     ExtractorFailure,
     extract_features,
     extract_slides,
+    plan_extraction,
     slide_outcomes,
     stale_folders,
 )
 from histomill.jobs.study import run_study
 from histomill.models.optimiser import TrainingSettings
 from histomill.operators.joins import Lookup
+from histomill.operators.store_files import sighted_progress
 from histomill.operators.tiles import bad_tiles
 from histomill.operators.wide_rows import with_addresses
 from histomill.plans.catalogue import QUERIES
 from histomill.plans.definitions import definition
+from histomill.sources import tile_sources
 from histomill.sources.bag_store import BagStore
 from histomill.sources.csv_files import read_annotations
 from histomill.sources.runs import RunFolders
@@ -185,6 +188,47 @@ def test_twenty_commits_read_the_tiles_a_fixed_number_of_times(spark, tmp_path,
     assert (tmp_path / "store").exists() != is_sorted and not list(tmp_path.glob("store/*/*"))
 
 
+def test_a_few_scattered_slides_cost_one_read_of_the_pixels(odd, tmp_path):
+    spark, name = odd.spark, "format_string('s%02d', id % 40) AS slide"
+    noise = "unhex(array_join(transform(sequence(1, 48), n -> sha2(concat(id, ':', n), 512)), ''))"
+    place = ["int(id) AS grid_x", "0 AS grid_y", "32 AS tile_px"]
+    rows = spark.range(0, 4000, numPartitions=2).selectExpr(name, *place, f"{noise} AS pixels")
+    rows.write.parquet(str(tmp_path / "tiles"))
+    table_bytes = sum(path.stat().st_size for path in tmp_path.glob("tiles/*.parquet"))
+    source = TileTable(with_addresses(spark.read.parquet(str(tmp_path / "tiles"))))
+    first_and_last = spark.range(0, 40, 39).selectExpr(name, "'p' AS patient", "1 AS driver")
+    inputs = source, odd.extractors["vit_large"], BagStore(spark, tmp_path / "store")
+    with work_done(spark) as work:
+        result = extract_slides(first_and_last, *inputs, options=ExtractionOptions("none"))
+    assert result.n_new_bags == 2 and 0.9 < work["bytes_read"] / table_bytes < 1.5
+
+
+@pytest.mark.parametrize("has_addresses", [True, False])
+def test_copying_tiles_out_changes_nothing_for_repeated_bad_or_nameless_ones(
+    odd, tmp_path, monkeypatch, has_addresses
+):
+    plain = odd["slide_tiles"]
+    nameless = plain.selectExpr("string(NULL) AS slide", *plain.columns[1:])
+    plain.union(plain).union(nameless).write.parquet(str(tmp_path / "tiles"))
+    tiles = odd.spark.read.parquet(str(tmp_path / "tiles"))
+    tiles = with_addresses(tiles) if has_addresses else tiles
+    monkeypatch.setattr(tile_sources, "MAX_COPIED_SHARE", 2)
+    inputs = odd.annotations(), tiles, odd.extractors["vit_large"]
+    result = extract_features(*inputs, BagStore(odd.spark, tmp_path / "store"), odd["store_files"])
+    found = stored_vectors(odd, tmp_path / "store")
+    brute_force.assert_same_arrays(found, expected_vectors(odd, "macenko"))
+    assert result.n_bad_tiles == 5
+
+
+def test_tiles_that_fill_their_range_are_read_where_they_are(odd):
+    source = TileTable(odd.tiles())
+    cohort = source.rows.selectExpr("slide", "'p' AS patient", "1 AS driver").distinct()
+    plan = plan_extraction(cohort, sighted_progress(odd["store_files"].limit(0)))
+    [commit] = plan.commits(source.sizes(plan.batches(1, plan.n_batches)), ExtractionOptions())
+    with source.tiles(source.rows, commit.share) as tiles:
+        assert commit.share == 1 and tiles.inputFiles() == source.rows.inputFiles()
+
+
 def test_unusable_vectors_confirm_nothing_and_a_sound_extractor_redoes_all(odd, tmp_path):
     sound = odd.extractors["vit_large"]
     broken = replace(sound, network=replace(sound.network, bias=sound.network.bias * np.nan))
