@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histomill.defaults import EXTRACTOR
 from histomill.functions.sql import literals, named, total
@@ -60,16 +61,17 @@ def compact_store(old: BagStore, new: BagStore, slides: DataFrame | None = None)
     """
     if not new.is_empty():
         raise FileExistsError(f"{new.folder.path} is a store already; compact into a new folder")
-    current = materialise(old.manifest())
-    known = (current if slides is None else slides).select("slide")
-    orphans = materialise(current.join(known, "slide", "left_anti"))
+    old = old.frozen()
+    current = old.inventory().select(*BAG_KEY, "write_id", "n_tiles", "checksum")
+    current = _mark_listed(current, slides)
+    live, orphans = current.where("is_listed"), current.where("NOT is_listed")
     for name, settings in old.registrations().items():
         new.folder.write_json(name, settings)
-    live = old.inventory().join(orphans, list(BAG_KEY), "left_anti")
     n_bags = copy_bags(old.vectors(but_for=orphans), live, new)
     log.info("Compacted %s into %d bags in %s", old.folder.path, n_bags, new.folder.path)
 
-    versions = old.tombstones().where("tombstone = 'replaced'").drop("tombstone").union(current)
+    replaced = old.tombstones().where("tombstone = 'replaced'")
+    versions = replaced.select(*BAG_KEY, "n_tiles").union(current.select(*BAG_KEY, "n_tiles"))
     stored = versions.groupBy(*BAG_KEY).agg(*named(n_stored="sum(n_tiles)"))
     n_tiles = "coalesce(n_tiles, 0)"
     counts = named(kept="n_tiles IS NOT NULL", n_tiles=n_tiles, n_dropped=f"n_stored - {n_tiles}")
@@ -113,6 +115,14 @@ def copy_bags(vectors: DataFrame, originals: DataFrame, target: BagStore) -> int
     return target.confirm(target.stage(vectors), originals).n_confirmed
 
 
+def _mark_listed(bags: DataFrame, slides: DataFrame | None) -> DataFrame:
+    """Add ``is_listed``, computed once: whether `slides`, if given, name the bag's slide."""
+    if slides is None:
+        return bags.withColumn("is_listed", F.lit(True))
+    mentions = slides.alias("listed").where(F.col("listed.slide") == F.col("bag.slide").outer())
+    return materialise(bags.alias("bag").select("*", mentions.exists().alias("is_listed")))
+
+
 class FileCatalogue:
     """The files that a working store is meant to hold.
 

@@ -16,6 +16,7 @@ so a lost file stops a job instead of quietly shrinking its bags.
 
 import logging
 from collections.abc import Collection
+from copy import copy
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -85,6 +86,12 @@ class BagStore:
         """Whether nothing has been confirmed yet."""
         return self._manifest.latest_version() is None
 
+    def frozen(self) -> "BagStore":
+        """The store as it is now, for reading only. All reads share one pass over the manifest."""
+        store = copy(self)
+        store._manifest = self._manifest.frozen()
+        return store
+
     def manifest(self, extractor: str | None = None) -> DataFrame:
         """The bags that are confirmed now: their size, their mean vector length and their write."""
         return self.inventory(extractor).drop("checksum", "files")

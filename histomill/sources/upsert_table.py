@@ -5,11 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from histomill.sources.files import COMPLETE_MARKER, Folder, OwnFolder
+from histomill.workspace import materialise
 
 # After this many commits the next one holds the whole table, so reads stay short.
 COMMITS_PER_SNAPSHOT = 16
 
 
+class FrozenTable:
+    """One version of an `UpsertTable`, already computed. It can only be read."""
+
+    def __init__(self, version: int | None, rows: DataFrame):
+        self._version = version
+        self._rows = rows
+
+    def latest_version(self) -> int | None:
+        """The version that the table had when it was frozen, if it had one."""
+        return self._version
+
+    def read(self) -> DataFrame:
+        """The rows that were current then."""
+        return self._rows
+
+
 class UpsertTable:
     """A table with one row per key, for one writer at a time.
 
@@ -38,6 +55,10 @@ class UpsertTable:
         rows = self._folder.read_parquet(commits, self._schema)
         return self._newest(rows) if len(commits) > 1 else rows
 
+    def frozen(self) -> FrozenTable:
+        """The table as it is now, with its commits scanned and merged once for all later reads."""
+        return FrozenTable(self.latest_version(), materialise(self.read()))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows or replace those with their keys.
 

@@ -17,6 +17,7 @@ from histomill.sources.files import Folder
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
+    final_plan,
     keyed,
     rows_of,
     run_sql,
@@ -158,6 +159,55 @@ def test_compaction_keeps_only_live_vectors_and_accounts_for_the_others(spark, g
         compact_store(grown, new)
 
 
+def test_compaction_reads_the_old_manifest_once(spark, grown, tmp_path, monkeypatch):
+    opened, read = Counter(), Folder.read_parquet
+
+    def counted_read(folder, *args, **options):
+        opened[folder.path] += 1
+        return read(folder, *args, **options)
+
+    monkeypatch.setattr(Folder, "read_parquet", counted_read)
+    listed = table(spark, "slide string", zip("ab"))
+    report = compact_store(grown, BagStore(spark, str(tmp_path)), listed)
+    assert opened[grown.folder / "manifest"] == 1
+    assert "Window" not in final_plan(report)
+
+
+@pytest.mark.parametrize("names", [[], [None], [None, *"b" * 50, "A", "a ", "d"]])
+def test_compaction_takes_empty_null_and_repeated_listings(spark, grown, tmp_path, names):
+    new, listed = BagStore(spark, str(tmp_path)), table(spark, "slide string", zip(names))
+    n_stored = {"a": 3, "b": 12, "c": 5, "e": 1, "huge": 700}
+    expected = {slide: (False, 0, n_vectors, None) for slide, n_vectors in n_stored.items()}
+    if "b" in names:
+        expected["b"] = (True, 2, 10, 3.0)
+    assert keyed(compact_store(grown, new, listed).drop("extractor")) == expected
+
+
+def test_compaction_of_an_empty_store_reports_nothing(spark, tmp_path):
+    old, new = (BagStore(spark, str(tmp_path / name)) for name in ("old", "new"))
+    listed = table(spark, "slide string", zip("a"))
+    assert compact_store(old, new, listed).collect() == []
+    assert compact_store(new, BagStore(spark, str(tmp_path / "again")), listed).collect() == []
+
+
+def test_compaction_stops_at_a_bag_without_a_slide(spark, tmp_path):
+    old, new = (BagStore(spark, str(tmp_path / name)) for name in ("old", "new"))
+    nameless = table(spark, "tile_features", [(None, "vit_large", 0, 0, [1.0, 0, 0, 0])])
+    old.confirm(old.stage(bags(spark, 1.0, a=2).union(nameless)))
+    with pytest.raises(OSError, match="None should have"):
+        compact_store(old, new)
+    assert new.is_empty()
+
+
+def test_a_frozen_store_stays_as_it_was_while_the_store_moves_on(odd, tmp_path):
+    store, extractor = BagStore(odd.spark, str(tmp_path)), odd.extractors["vit_large"]
+    store.put(bags(odd.spark, 1.0, a=3), extractor)
+    frozen = store.frozen()
+    store.put(bags(odd.spark, 2.0, a=1), extractor)
+    assert contents(frozen.vectors()) == {"a": (3, 1.0)}
+    assert contents(store.vectors()) == {"a": (1, 2.0)}
+
+
 def test_a_compaction_that_loses_a_vector_leaves_no_store(spark, grown, tmp_path, monkeypatch):
     new, read = BagStore(spark, str(tmp_path)), grown.vectors
     monkeypatch.setattr(grown, "vectors", lambda **options: read(**options).where("grid_x != 699"))
