@@ -64,14 +64,15 @@ class ExtractionOptions:
 class Commit:
     """Consecutive batches that are confirmed together, their range of names, their most bytes.
 
-    Their slides have at most that `share` of the bytes of all slides in the range.
+    Their slides have at most that `share` of the bytes of all slides in the range. `n_bytes` is
+    None where the batches were not measured, because each had to be a commit of its own anyway.
     """
 
     first_batch: int
     last_batch: int
     first_slide: str
     last_slide: str
-    n_bytes: float
+    n_bytes: float | None
     share: float = 1.0
 
 
@@ -109,19 +110,20 @@ class Plan:
             whole = self._as_one_commit(sizes)
             if whole.n_bytes <= options.commit_gb * 1e9:
                 return [whole]
-        batches = (
-            self.slides.where("batch_no IS NOT NULL")
-            .join(sizes, "slide", "left")
-            .groupBy("batch_no")
-            .agg(*named(first="min(slide)", last="max(slide)", n_bytes=total("n_bytes")))
+        slides, size = self.slides.where("batch_no IS NOT NULL"), "double(NULL)"
+        # Sizes cost a scan of the source, and only decide which batches share a commit.
+        if options.batches_per_commit > 1:
+            slides, size = slides.join(sizes, "slide", "left"), total("n_bytes")
+        batches = slides.groupBy("batch_no").agg(
+            *named(first="min(slide)", last="max(slide)", n_bytes=size)
         )
         commits = []
         for number, first, last, n_bytes in batches.coalesce(1).sort("batch_no").toLocalIterator():
             commit = Commit(number, number, first, last, n_bytes)
             if (
                 commits
-                and commits[-1].n_bytes + n_bytes <= options.commit_gb * 1e9
                 and number - commits[-1].first_batch < options.batches_per_commit
+                and commits[-1].n_bytes + n_bytes <= options.commit_gb * 1e9
             ):
                 opened = commits.pop()
                 n_bytes += opened.n_bytes

@@ -32,7 +32,15 @@ from histomill.sources.tile_records import TileRecords
 from histomill.sources.tile_sources import TileTable, by_range
 from tests import brute_force
 from tests.odd_study import slide
-from tests.support import assert_matches_sql, keyed, rows_of, run_sql, session_settings, work_done
+from tests.support import (
+    assert_matches_sql,
+    keyed,
+    rows_of,
+    run_sql,
+    session_settings,
+    table,
+    work_done,
+)
 
 
 class Stopped(Exception):
@@ -220,6 +228,28 @@ def test_copying_tiles_out_changes_nothing_for_repeated_bad_or_nameless_ones(
     assert result.n_bad_tiles == 5
 
 
+def single_batch_commits(odd, names: list, sizes) -> list[tuple]:
+    cohort = table(odd.spark, "slide string", zip(names))
+    cohort = cohort.selectExpr("slide", "'p' AS patient", "1 AS driver")
+    plan = plan_extraction(cohort, sighted_progress(odd["store_files"].limit(0)), 2)
+    commits = plan.commits(sizes, ExtractionOptions(batches_per_commit=1))
+    return [(c.first_batch, c.last_batch, c.first_slide, c.last_slide, c.share) for c in commits]
+
+
+def test_commits_of_one_batch_are_planned_without_reading_the_tiles(odd):
+    sizes = odd.tiles().selectExpr("slide", "double(raise_error('tiles were read')) AS n_bytes")
+    names = sorted({slide for [slide] in rows_of(odd.tiles().select("slide"))})[:3]
+    expected = [(1, 1, names[0], names[1], 1.0), (2, 2, names[2], names[2], 1.0)]
+    assert single_batch_commits(odd, names, sizes) == expected
+
+
+def test_commits_of_one_batch_take_nameless_repeated_and_unsized_slides(odd):
+    rows = [(None, 1.0), ("a", None), ("b", 1e15)]
+    sizes = table(odd.spark, "slide string, n_bytes double", rows)
+    expected = [(1, 1, "a", "a", 1.0), (2, 2, "b", "b", 1.0), (3, 3, "c", "c", 1.0)]
+    assert single_batch_commits(odd, [None, *"abbc"], sizes) == expected
+
+
 def test_tiles_that_fill_their_range_are_read_where_they_are(odd):
     source = TileTable(odd.tiles())
     cohort = source.rows.selectExpr("slide", "'p' AS patient", "1 AS driver").distinct()
